@@ -39,7 +39,7 @@ def lookup_join(
 
     weighted = lookup if weight else rows.groupBy(*keys).count()
     commonest = weighted.orderBy(F.desc(weight or "count"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(materialize(commonest.select(F.col(k).alias(f"_hot_{k}") for k in keys)))
+    hot = F.broadcast(materialize(commonest.select(keys).toDF(*(f"_hot_{k}" for k in keys))))
     is_hot = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys))
 
     hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
