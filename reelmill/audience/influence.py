@@ -19,16 +19,13 @@ def walk_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0.85) -
     """
     likes = materialize(views.likes(ratings))
     fans = materialize(likes.groupBy("movieId").agg(F.count("*").alias("fan_count")))
-    film_count, like_count = fans.agg(F.count("*"), F.sum("fan_count")).first()
+    film_count = fans.count()
     scores = fans.withColumn("score", F.lit(1 / max(film_count, 1)))
     if film_count == 0:
         return scores
 
     score = (1 - damping) / film_count + damping * F.sum("share")
-    with (
-        RepeatedJoin(likes, "movieId", like_count) as by_film,
-        RepeatedJoin(likes, "userId", like_count) as by_user,
-    ):
+    with RepeatedJoin(likes, "movieId") as by_film, RepeatedJoin(likes, "userId") as by_user:
         for done in range(1, iterations + 1):
             sent = scores.select("movieId", (F.col("score") / F.col("fan_count")).alias("share"))
             held = by_film.join(sent).groupBy("userId").agg(F.avg("share").alias("share"))

@@ -10,8 +10,43 @@ from pyspark.sql import functions as F
 from reelmill.operators.sizing import shuffle_partitions, spark_would_broadcast, spread
 from reelmill.sources.scratch import materialize
 
-HOT_KEYS = 10_000
-ROWS_WORTH_SPLITTING = 200_000
+PARTS_PER_PARTITION = 8
+ROWS_WORTH_SPLITTING = 100_000
+
+
+class Salt:
+    """Cuts the commonest keys of a join into parts of an eighth of an average partition.
+
+    `weighted` has one row per key, and in `weight` a number that is proportional to its rows. A key
+    is cut only if it outweighs such a part, so there are fewer than eight of them per partition,
+    whatever the size of the data. That bound is what allows them to be broadcast.
+    """
+
+    def __init__(self, weighted: DataFrame, keys: Sequence[str], weight: str):
+        self.keys = list(keys)
+        share = F.try_divide(weight, weighted.agg(F.sum(weight)).scalar())
+        parts = F.ceil(share * shuffle_partitions(weighted) * PARTS_PER_PARTITION)
+        hot = weighted.select(*keys, parts.alias("_parts")).where(F.col("_parts") > 1)
+        self.hot = F.broadcast(materialize(hot))
+
+    def _with_parts(self, table: DataFrame) -> DataFrame:
+        return table.join(self.hot, self.keys, "left")
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row a `_part`. Rows with a null key match nothing and may go anywhere.
+
+        The partition number separates exact copies. Unlike a random number or a row counter, it is
+        the same when a lost task is run again.
+        """
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        has_null = reduce(operator.or_, map(F.isnull, self.keys))
+        part = F.when(has_null, draw).when(F.isnotnull("_parts"), F.pmod(draw, "_parts"))
+        return self._with_parts(rows).select(*rows.columns, part.otherwise(0).alias("_part"))
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every `_part` of its key."""
+        parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+        return self._with_parts(lookup).select(*lookup.columns, F.explode(parts).alias("_part"))
 
 
 def lookup_join(
@@ -24,28 +59,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has at most one row per key; `how` is 'inner' or 'left'.
 
-    A lookup that is small enough is left to Spark, which broadcasts it. Otherwise the rows of the
-    `HOT_KEYS` commonest keys meet a broadcast of just those lookup rows and never move, and the
-    others are shuffled, where no key has more than one row in `HOT_KEYS`.
-
-    If a column of the lookup already tells how common each key is, name it as `weight` to save
-    the pass that counts them.
+    A lookup within the session's broadcast threshold is left to Spark. A larger one is joined by a
+    shuffle with the commonest keys salted. If a column of the lookup already tells how common each
+    key is, name it as `weight` to save the pass that counts them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not spark_would_broadcast(lookup):
         lookup = materialize(lookup)
     if spark_would_broadcast(lookup):
         return rows.join(lookup, keys, how)
-
-    weighted = lookup if weight else rows.groupBy(*keys).count()
-    commonest = weighted.orderBy(F.desc(weight or "count"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(materialize(commonest.select(keys).toDF(*(f"_hot_{k}" for k in keys))))
-    is_hot = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys))
-
-    hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
-    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
-    other_rows = rows.join(hot, is_hot, "left_anti").join(lookup, keys, how)
-    return hot_rows.unionByName(other_rows)
+    salt = Salt(lookup, keys, weight) if weight else Salt(rows.groupBy(keys).count(), keys, "count")
+    return salt.scatter(rows).join(salt.replicate(lookup), [*keys, "_part"], how).drop("_part")
 
 
 def member_join(
@@ -63,34 +87,18 @@ def member_join(
 
 
 class RepeatedJoin:
-    """A table that an iterative job joins again and again on one key.
-
-    The table is shuffled and cached once, so that each join moves only the other side. A key with
-    more rows than an average partition is cut into parts, and its partner row goes to all of them.
-    There are fewer such keys than partitions. The table's rows must be distinct.
+    """A stored table that an iterative job joins again and again on one key.
 
-    Use it in a `with` block, and materialize what is to outlive the block.
+    The table is salted, shuffled and cached once, so that each join moves only the other side. A
+    lost block is rebuilt from the stored table. Use it in a `with` block, and materialize what is
+    to outlive the block.
     """
 
-    def __init__(self, table: DataFrame, key: str, row_count: int):
-        self.key = key
-        part_size = max(ROWS_WORTH_SPLITTING, row_count // shuffle_partitions(table) + 1)
-        self.hot = self._hot_keys(table, part_size) if row_count > part_size else None
-        if self.hot is None:
-            self.keys = [key]
-        else:
-            self.keys = [key, "_part"]
-            part = F.pmod(F.xxhash64(*table.columns), F.coalesce("_parts", F.lit(1)))
-            table = table.join(self.hot, key, "left").select(*table.columns, part.alias("_part"))
-        self.table = spread(table, *self.keys)
-
-    def _hot_keys(self, table: DataFrame, part_size: int) -> DataFrame | None:
-        large = table.groupBy(self.key).count().where(F.col("count") > part_size)
-        parts = large.select(self.key, F.ceil(F.col("count") / part_size).alias("_parts"))
-        found = parts.collect()
-        if not found:
-            return None
-        return F.broadcast(table.sparkSession.createDataFrame(found, parts.schema))
+    def __init__(self, table: DataFrame, key: str):
+        is_small = spark_would_broadcast(table)
+        self.salt = None if is_small else Salt(table.groupBy(key).count(), [key], "count")
+        self.keys = [key] if is_small else [key, "_part"]
+        self.table = spread(table if is_small else self.salt.scatter(table), *self.keys)
 
     def __enter__(self) -> "RepeatedJoin":
         self.table.persist().count()
@@ -101,9 +109,6 @@ class RepeatedJoin:
 
     def join(self, values: DataFrame) -> DataFrame:
         """Inner-join a table that has at most one row per key."""
-        if self.hot is not None:
-            parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
-            values = values.join(self.hot, self.key, "left").select(
-                *values.columns, F.explode(parts).alias("_part")
-            )
+        if self.salt:
+            values = self.salt.replicate(values)
         return self.table.join(values.hint("shuffle_hash"), self.keys).drop("_part")

@@ -10,7 +10,7 @@ from reelmill.sources.scratch import materialize
 
 
 def top_per_group(
-    table: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
+    table: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `place`.
 

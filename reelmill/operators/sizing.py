@@ -20,3 +20,12 @@ def spark_would_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= threshold
+
+
+def column_labels(labels: DataFrame) -> list:
+    """Fetch an ordered column of labels, unless there are more than Spark allows a pivot."""
+    most = int(labels.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = [label for (label,) in labels.limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"over {most} labels would each need a column (spark.sql.pivotMaxValues)")
+    return found

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.list_cells import genre_elements, genre_names
+from reelmill.operators.sizing import column_labels
 from reelmill.sources.columns import require_columns
 from reelmill.sources.scratch import materialize
 
@@ -34,15 +35,6 @@ def genre_counts(films: DataFrame) -> DataFrame:
     return names.groupBy("genre").agg(F.count("*").alias("movie_count"))
 
 
-def _column_labels(labels: DataFrame) -> list[str | None]:
-    """Fetch an ordered column of labels, unless there are more than Spark allows a pivot."""
-    most = int(labels.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = [label for (label,) in labels.limit(most + 1).collect()]
-    if len(found) > most:
-        raise ValueError(f"the catalog has over {most} genres; use the long form, genre_counts")
-    return found
-
-
 def genre_counts_wide(films: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
     """One row with a count column per genre, such as `drama movies`.
 
@@ -55,7 +47,7 @@ def genre_counts_wide(films: DataFrame, labels: Sequence[str] | None = None) ->
     if labels is None:
         counts = materialize(counts)
         spellings = counts.groupBy("column").agg(F.min(F.struct("genre")).alias("smallest"))
-        names = _column_labels(spellings.orderBy("smallest").select("column"))
+        names = column_labels(spellings.orderBy("smallest").select("column"))
     else:
         names = list(dict.fromkeys(label.lower() + COLUMN_SUFFIX for label in labels))
     if not names:
@@ -89,7 +81,7 @@ def genre_matrix(films: DataFrame, labels: Sequence[str | None] | None = None) -
     """
     names = films.select("id", F.explode(genre_names()).alias("genre"))
     if labels is None:
-        labels = _column_labels(names.select("genre").distinct().orderBy("genre"))
+        labels = column_labels(names.select("genre").distinct().orderBy("genre"))
     if not labels:
         return names.select("id").distinct()
     counts = (F.count_if(F.col("genre").eqNullSafe(label)) for label in labels)
