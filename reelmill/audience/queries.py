@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.audience import influence, lookalikes, neighbours
+from reelmill.audience import communities, influence, lookalikes, neighbours
 from reelmill.sources.tables import ratings
 
 
@@ -24,3 +24,8 @@ def approx_lookalike_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films by influence: high if their fans also like other influential films."""
     return influence.walk_rank(ratings(spark, data_dir))
+
+
+def film_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated films, divided into communities that share an audience."""
+    return communities.film_communities(ratings(spark, data_dir))

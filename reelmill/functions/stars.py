@@ -7,6 +7,7 @@ from reelmill.functions.text import as_column
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
+MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 
 # The numbers from 0.5 to 5 and from 4 to 5. As patterns they cost one match per row, where a range
 # check on the parsed value is evaluated once for each bound.

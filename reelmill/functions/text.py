@@ -1,4 +1,4 @@
-"""Numbers and dates in unchecked text.
+"""Numbers, dates and words in unchecked text.
 
 Spark's casts accept more than these definitions do ('NaN', '1e1', '1999' as a date) and, under
 ANSI mode, raise on the rest. So every value is matched first and converted second, which gives
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def as_column(column: Column | str) -> Column:
@@ -49,3 +50,12 @@ def valid_date(text: Column | str) -> Column:
     """A real day of the years 0001 to 9999, written exactly as yyyy-MM-dd, else null."""
     text = as_column(text)
     return F.when(text.rlike(DATE), text.try_cast("date"))
+
+
+def has_letter(text: Column | str) -> Column:
+    return as_column(text).rlike(r"\p{L}")
+
+
+def words(text: Column | str) -> Column:
+    """The runs of letters and digits in any script, without regard to case; null for null."""
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(WORD), 0)

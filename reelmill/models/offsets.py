@@ -1,72 +1,48 @@
-"""How far each film and each user lies from the overall mean rating."""
-
-from dataclasses import dataclass
+"""Average ratings corrected for how far each rater lies from the overall mean."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.functions.stars import HIGHEST_RATING, LOWEST_RATING, POINTS_PER_STAR
+from reelmill.functions.stars import MIDDLE_RATING, POINTS_PER_STAR
 from reelmill.operators.joins import RepeatedJoin
 from reelmill.sources.scratch import materialize
 
 ITERATIONS_PER_PLAN = 2
 
 
-@dataclass(frozen=True)
-class Offsets:
-    """The overall `mean`, and tables of `offset` and a tally per `movieId` and per `userId`."""
-
-    mean: float
-    films: DataFrame
-    users: DataFrame
-
+def centred_pairs(ratings: DataFrame) -> tuple[float, DataFrame]:
+    """The mean valid rating, and a stored table with a row per user and film.
 
-def pair_tallies(ratings: DataFrame) -> DataFrame:
-    """The valid ratings as a stored table with one tally per user and film."""
-    return materialize(views.tally(views.attributed(views.scored(ratings)), "userId", "movieId"))
+    A row has the `rating_count` of the pair and its `excess`: the sum of its ratings less the mean.
+    """
+    pairs = materialize(views.tally(views.attributed(views.scored(ratings)), "userId", "movieId"))
+    mean = pairs.agg(views.pooled_mean()).first().mean_rating or MIDDLE_RATING
+    excess = F.col("points") / POINTS_PER_STAR - F.col("rating_count") * mean
+    return mean, pairs.select("userId", "movieId", "rating_count", excess.alias("excess"))
 
 
-def fit_offsets(pairs: DataFrame, iterations: int, damping: float) -> Offsets:
-    """Set the films' offsets given the users', then the users' given the films', and repeat.
+def debiased_film_ratings(ratings: DataFrame, iterations: int = 10, damping: float = 10) -> DataFrame:
+    """Each film's plain `mean_rating`, and `adjusted_rating`, corrected for who rated it.
 
-    An offset is the sum of what the other side leaves unexplained, over its number of ratings plus
-    `damping`. The ratings stay where they are; only per-film and per-user sums are shuffled.
+    Films and users take turns to set their offset from the overall mean: the sum of what the other
+    side leaves unexplained, over their number of ratings plus `damping`. The ratings stay where
+    they are; only per-film and per-user sums are shuffled.
     """
-    pair_count, mean = pairs.agg(F.count("*"), views.pooled_mean()).first()
-    if mean is None:
-        mean = (LOWEST_RATING + HIGHEST_RATING) / 2
-
-    def refit(with_other_offsets: DataFrame, side: str) -> DataFrame:
-        explained = F.col("rating_count") * (mean + F.col("offset"))
-        unexplained = F.sum(F.col("points") / POINTS_PER_STAR - explained)
-        return with_other_offsets.groupBy(side).agg(
+    mean, pairs = centred_pairs(ratings)
+    unexplained = F.sum(F.col("excess") - F.col("rating_count") * F.col("offset"))
+    offset = (unexplained / (F.sum("rating_count") + damping)).alias("offset")
+
+    with RepeatedJoin(pairs, "movieId") as by_film, RepeatedJoin(pairs, "userId") as by_user:
+        with_user_offsets = pairs.withColumn("offset", F.lit(0.0))
+        for done in range(1, iterations):
+            films = with_user_offsets.groupBy("movieId").agg(offset)
+            if done % ITERATIONS_PER_PLAN == 0:
+                films = materialize(films)
+            with_user_offsets = by_user.join(by_film.join(films).groupBy("userId").agg(offset))
+        films = with_user_offsets.groupBy("movieId").agg(
             views.pooled_count(),
-            F.sum("points").alias("points"),
-            (unexplained / (F.sum("rating_count") + damping)).alias("offset"),
+            (mean + F.sum("excess") / F.sum("rating_count")).alias("mean_rating"),
+            (mean + offset).alias("adjusted_rating"),
         )
-
-    with (
-        RepeatedJoin(pairs, "movieId", pair_count) as by_film,
-        RepeatedJoin(pairs, "userId", pair_count) as by_user,
-    ):
-        films = refit(by_film.table.withColumn("offset", F.lit(0.0)), "movieId")
-        for done in range(2, iterations + 1):
-            users = refit(by_film.join(films.select("movieId", "offset")), "userId")
-            films = refit(by_user.join(users.select("userId", "offset")), "movieId")
-            if done % ITERATIONS_PER_PLAN == 0 and done < iterations:
-                films = materialize(films)
-        films = materialize(films)
-        users = materialize(refit(by_film.join(films.select("movieId", "offset")), "userId"))
-    return Offsets(mean, films, users)
-
-
-def debiased_film_ratings(ratings: DataFrame, iterations: int = 10, damping: float = 10) -> DataFrame:
-    """Each film's plain `mean_rating`, and `adjusted_rating`, corrected for who rated it."""
-    offsets = fit_offsets(pair_tallies(ratings), iterations, damping)
-    return offsets.films.select(
-        "movieId",
-        "rating_count",
-        views.tally_mean().alias("mean_rating"),
-        (offsets.mean + F.col("offset")).alias("adjusted_rating"),
-    )
+        return materialize(films)

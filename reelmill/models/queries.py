@@ -1,11 +1,68 @@
-"""The models, trained and applied on the tables of a data folder."""
+"""The models, trained and applied on the tables of a data folder.
+
+What a job stores beside its result goes to `store_path`, or without one to the scratch folder.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.models import offsets
-from reelmill.sources.tables import ratings
+from reelmill import views
+from reelmill.models import debuts, genre_classifier, offsets, overviews, recommendations, segments, themes
+from reelmill.models.tastes import RatingModel
+from reelmill.sources.folders import join_path
+from reelmill.sources.scratch import scratch_path, store
+from reelmill.sources.tables import films, rating_feed, ratings
+
+log = logging.getLogger(__name__)
 
 
 def debiased_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average ratings corrected for harsh and generous raters."""
     return offsets.debiased_film_ratings(ratings(spark, data_dir))
+
+
+def rating_prediction(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The rating that a model of the history, which is stored, expects for each delivery."""
+    model = RatingModel.train(ratings(spark, data_dir), store_path or scratch_path(spark, "model"))
+    deliveries = views.attributed(rating_feed(spark, data_dir))
+    return model.predict(deliveries.select("delivery_id", "userId", "movieId"))
+
+
+def film_recommendations(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """Ten unrated films for every user, stored as `lists` beside their `hits` in the feed."""
+    store_path = store_path or scratch_path(spark, "recommendations")
+    lists = recommendations.recommend_films(films(spark, data_dir), ratings(spark, data_dir))
+    lists = store(lists, join_path(store_path, "lists"))
+    hits = recommendations.count_hits(lists, rating_feed(spark, data_dir))
+    log.info("recommendations: %s", store(hits, join_path(store_path, "hits")).first().asDict())
+    return lists
+
+
+def genre_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A genre from the text of every film that is recent, undated or without one."""
+    return genre_classifier.predict_genres(films(spark, data_dir))
+
+
+def new_film_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average rating to expect of each recent film, from its catalog entry alone."""
+    return debuts.predict_debuts(films(spark, data_dir), ratings(spark, data_dir))
+
+
+def similar_films_by_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's five nearest films by overview."""
+    return overviews.similar_overviews(films(spark, data_dir))
+
+
+def rater_segments(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Active users in eight segments by genre. Each segment's size and mean profile is stored."""
+    segmented = segments.segment_raters(films(spark, data_dir), ratings(spark, data_dir))
+    store(segments.describe_segments(segmented), store_path)
+    return segmented.select("userId", "film_count", "segment")
+
+
+def overview_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's mix of the themes that run through the overviews."""
+    return themes.find_themes(films(spark, data_dir))

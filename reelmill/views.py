@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.list_cells import genre_names
 from reelmill.functions.stars import is_liking, is_valid_rating, mean_stars, to_points
-from reelmill.functions.text import positive, valid_date, whole_number
+from reelmill.functions.text import has_letter, positive, valid_date, whole_number, words
 from reelmill.functions.times import is_valid_timestamp
 
 
@@ -49,6 +49,12 @@ def genre_sets(films: DataFrame) -> DataFrame:
     return listed.withColumnRenamed("id", "movieId")
 
 
+def overview_words(films: DataFrame) -> DataFrame:
+    """`id` and all `words` of the films whose overview holds a letter; of several, the smallest."""
+    described = per_film(films.where(has_letter("overview")), F.min("overview").alias("overview"))
+    return described.select("id", words("overview").alias("words"))
+
+
 def attributed(ratings: DataFrame) -> DataFrame:
     """The rows that name both a user and a film."""
     return ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
