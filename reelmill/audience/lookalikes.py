@@ -5,6 +5,8 @@ until its pairs are listed. MinHash bands then propose pairs of the remaining fi
 proposal is checked against the real films.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,23 @@ from reelmill.operators.expansion import MEMBERS_PER_BLOCK, tiled_pairs
 from reelmill.operators.joins import ROWS_WORTH_SPLITTING, lookup_join, member_join
 from reelmill.sources.scratch import materialize
 
-# Two sets of similarity s meet in some band with probability 1 - (1 - s^6)^16: 99.2% at 0.8,
-# 99.99% at 0.9, and 0.1% at 0.2.
-BANDS = 16
-HASHES_PER_BAND = 6
+LEAST_HASHES_PER_BAND = 6
+
+# How alike unrelated accounts can be through popular films, and the share of true pairs to miss.
+CHANCE_SIMILARITY = 0.15
+MISS_RATE = 0.01
+
+
+def banding(set_count: int, least_similarity: float) -> tuple[int, int]:
+    """How many bands to use, and how many hashes in each.
+
+    Sets of similarity s agree on a band of w hashes with probability s^w. Bands widen with the
+    number of sets, so that a set meets about one stranger per band however many there are, and
+    there are as many bands as it then takes to keep to `MISS_RATE`.
+    """
+    width = max(LEAST_HASHES_PER_BAND, math.ceil(math.log(set_count + 1, 1 / CHANCE_SIMILARITY)))
+    miss_per_band = max(1 - least_similarity**width, MISS_RATE)
+    return math.ceil(math.log(MISS_RATE, miss_per_band)), width
 
 
 def _accounts(rated: DataFrame, least_films: int) -> DataFrame:
@@ -30,13 +45,12 @@ def _accounts(rated: DataFrame, least_films: int) -> DataFrame:
     )
 
 
-def _proposals(set_films: DataFrame, least_similarity: float) -> DataFrame:
+def _proposals(set_films: DataFrame, set_count: int, least_similarity: float) -> DataFrame:
     """Distinct pairs of film sets that agree on a whole band and are near enough in size."""
     hashed = set_films.withColumn("hash", F.xxhash64("movieId"))
-    least = [f"min(xxhash64(hash, {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = ", ".join(
-        f"xxhash64({', '.join(least[band::BANDS])})" for band in range(BANDS)
-    )
+    count, width = banding(set_count, least_similarity)
+    least = [f"min(xxhash64(hash, {seed}))" for seed in range(count * width)]
+    bands = ", ".join(f"xxhash64({', '.join(least[band::count])})" for band in range(count))
     buckets = materialize(
         hashed.groupBy("leader", "size", "copies")
         .agg(F.expr(f"array({bands})").alias("buckets"))
@@ -85,8 +99,8 @@ def lookalike_raters(
 ) -> DataFrame:
     """Pairs of accounts whose rated films have a Jaccard similarity of at least `least_similarity`.
 
-    Every pair is true and carries exact values. Under 1% of those at 0.8 are missed, fewer above,
-    and never one with identical films.
+    Every pair is true and carries exact values. About 1% of those right at the threshold are
+    missed, fewer above it, and never one with identical films.
     """
     rated = materialize(views.rated_pairs(ratings))
     accounts = materialize(_accounts(rated, least_films))
@@ -103,7 +117,8 @@ def lookalike_raters(
             weight="size",
         )
     )
-    near = _verified(_proposals(set_films, least_similarity), set_films, least_similarity)
+    proposals = _proposals(set_films, film_sets.count(), least_similarity)
+    near = _verified(proposals, set_films, least_similarity)
     itself = F.struct("leader", "size", "copies")
     identical = film_sets.where("copies > 1").select(itself, itself, "size", F.lit(1.0))
 

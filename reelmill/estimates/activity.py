@@ -26,7 +26,8 @@ def most_rated(ratings: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, on which a global combine would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -59,3 +59,11 @@ def rounded_mean(total: Column | str, count: Column | str) -> Column:
     total, count = as_column(total).cast("decimal(31,6)"), as_column(count)
     hundredths = F.call_function("div", F.abs(total) * 200 + count, count * 2)
     return F.when(count > 0, F.when(total < 0, -hundredths).otherwise(hundredths) / 100)
+
+
+def recency(seconds: Column | str, rating: Column | str) -> Column:
+    """One number that orders valid ratings by time, and those of one second by rating.
+
+    Unlike a struct of the two, it lets `max_by` run as a hash aggregate, without sorting the rows.
+    """
+    return as_column(seconds) * int(10 * POINTS_PER_STAR) + to_points(rating).cast("bigint")

@@ -58,4 +58,5 @@ def has_letter(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in any script, without regard to case; null for null."""
-    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(WORD), 0)
+    # Going up first makes 'ß' equal 'SS'. The trim keeps Spark from dropping that step as idle.
+    return F.regexp_extract_all(F.lower(F.trim(F.upper(text))), F.lit(WORD), 0)

@@ -11,11 +11,11 @@ from reelmill.sources.scratch import materialize
 
 def genre_rating_summary(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each genre's films, ratings and distinct raters, its mean rating and its mean film."""
-    genre_sets = materialize(views.genre_sets(films))
     tallies = views.film_tallies(ratings).withColumnRenamed("id", "movieId")
+    # Rated films without a genre stay in, so that the join below knows how common they are.
+    tallied = materialize(views.genre_sets(films).join(tallies, "movieId", "full"))
     by_film = (
-        genre_sets.join(tallies, "movieId", "left")
-        .withColumn("genre", F.explode("genres"))
+        tallied.withColumn("genre", F.explode("genres"))
         .groupBy("genre")
         .agg(
             F.count("*").alias("film_count"),
@@ -27,7 +27,7 @@ def genre_rating_summary(films: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     votes = views.attributed(views.scored(ratings)).select("userId", "movieId")
     by_rater = (
-        lookup_join(votes, genre_sets, "movieId")
+        lookup_join(votes, tallied.drop("points"), "movieId", weight="rating_count")
         .withColumn("genre", F.explode("genres"))
         .groupBy("genre")
         .agg(F.count_distinct("userId").alias("rater_count"))

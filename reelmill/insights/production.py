@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill import views
 from reelmill.functions.list_cells import collection_id, company_elements, list_cell
 from reelmill.operators.joins import lookup_join
-from reelmill.operators.ordering import number_rows
+from reelmill.operators.ordering import number_rows, with_neighbour
 
 
 def company_scorecard(films: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -47,12 +47,8 @@ def collection_sequels(films: DataFrame, ratings: DataFrame) -> DataFrame:
     episodes = number_rows(
         lookup_join(members, facts, "id"), ["collection_id"], release_order, "episode"
     )
-    previous = episodes.select(
-        "collection_id",
-        (F.col("episode") + 1).alias("episode"),
-        F.col("mean_rating").alias("previous_mean"),
-    )
-    return episodes.join(previous, ["collection_id", "episode"], "left").select(
+    compared = with_neighbour(episodes, ["collection_id"], "episode", -1, previous_mean="mean_rating")
+    return compared.select(
         "collection_id",
         "id",
         F.col("episode").cast("int"),

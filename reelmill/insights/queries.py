@@ -63,6 +63,11 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reception.rating_bursts(ratings(spark, data_dir))
 
 
+def burst_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each flood of ratings came from accounts that were new that day."""
+    return reception.burst_newcomers(ratings(spark, data_dir))
+
+
 def rating_by_film_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings by the film's age when it was rated."""
     return reception.rating_by_film_age(films(spark, data_dir), ratings(spark, data_dir))
@@ -101,3 +106,8 @@ def rater_favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new raters are still rating in later months."""
     return raters.cohort_retention(ratings(spark, data_dir))
+
+
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users change their minds when they rate a film again."""
+    return raters.rating_revisions(ratings(spark, data_dir))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.functions.times import month_number, unix_seconds, utc_day, utc_month
+from reelmill.functions.stars import recency
+from reelmill.functions.times import SECONDS_PER_DAY, month_number, unix_seconds, utc_day, utc_month
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import top_per_group
 from reelmill.sources.scratch import materialize
@@ -89,3 +90,21 @@ def cohort_retention(ratings: DataFrame) -> DataFrame:
         .withColumn("cohort_size", everyone)
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
+
+
+def rating_revisions(ratings: DataFrame) -> DataFrame:
+    """Users who rated a film again at a later time, by their first and their last whole stars."""
+    in_time = recency("seconds", "stars")
+    days = (F.max("seconds") - F.min("seconds")) / SECONDS_PER_DAY
+    return (
+        views.timed(views.scored(views.attributed(ratings)))
+        .groupBy("userId", "movieId")
+        .agg(
+            F.min_by("stars", in_time).cast("int").alias("first_stars"),
+            F.max_by("stars", in_time).cast("int").alias("last_stars"),
+            days.alias("days"),
+        )
+        .where(F.col("days") > 0)
+        .groupBy("first_stars", "last_stars")
+        .agg(F.count("*").alias("revision_count"), F.avg("days").alias("mean_days_between"))
+    )

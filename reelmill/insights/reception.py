@@ -90,6 +90,34 @@ def rating_bursts(
     )
 
 
+def burst_newcomers(ratings: DataFrame) -> DataFrame:
+    """For each of the `rating_bursts`, how much came from accounts that were first seen that day.
+
+    A premiere draws known raters, and vote stuffing fresh accounts with a mean of their own.
+    """
+    dated = views.timed(ratings).withColumn("day", utc_day("seconds"))
+    first_days = dated.groupBy("userId").agg(
+        F.min("day").alias("first_day"), F.count("*").alias("rows")
+    )
+    votes = _film_ratings(dated).select("movieId", "day", "userId", "points")
+    in_bursts = lookup_join(votes, rating_bursts(ratings).select("movieId", "day"), ["movieId", "day"])
+    is_new = F.col("day").eqNullSafe(F.col("first_day"))
+
+    def mean_where(condition: Column) -> Column:
+        return mean_stars(F.sum(F.when(condition, F.col("points"))), F.count_if(condition))
+
+    return (
+        lookup_join(in_bursts, first_days, "userId", "left", weight="rows")
+        .groupBy("movieId", "day")
+        .agg(
+            F.count("*").alias("rating_count"),
+            (F.count_if(is_new) / F.count("*")).alias("newcomer_share"),
+            mean_where(is_new).alias("newcomer_mean"),
+            mean_where(~is_new).alias("others_mean"),
+        )
+    )
+
+
 def rating_by_film_age(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings by calendar years since the film's release; -1 holds those given before it."""
     releases = views.per_film(films, views.first_release()).dropna().toDF("movieId", "released")

@@ -56,6 +56,18 @@ def number_rows(
     return running_total(table, group, order, F.lit(1), name)
 
 
+def with_neighbour(
+    numbered: DataFrame, group: Sequence[str], number: str, offset: int, **columns: str
+) -> DataFrame:
+    """`lead` for numbered groups of any size: add `name=column` of the row `offset` places on."""
+    neighbours = numbered.select(
+        *group,
+        (F.col(number) - offset).alias(number),
+        *(F.col(column).alias(name) for name, column in columns.items()),
+    )
+    return numbered.join(neighbours, [*group, number], "left")
+
+
 def exact_median(table: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Each group's median of a non-null value: the mean of the middle two for an even count."""
     histogram = materialize(table.groupBy(group, value).agg(F.count("*").alias("_rows")))

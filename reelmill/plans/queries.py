@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.plans import report_job, typed_loads
+from reelmill.plans import report_job, typed_loads, upserts
 from reelmill.sources import tables
 from reelmill.sources.scratch import scratch_path
 
@@ -32,3 +32,8 @@ def typed_ratings_load(
     """The ratings as a typed table stored by month, with bad and repeated rows in a quarantine."""
     store_path = store_path or scratch_path(spark, "ratings")
     return typed_loads.load_ratings(tables.ratings(spark, data_dir), store_path)
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the catalog said about each edited film, and from when until when."""
+    return upserts.catalog_history(tables.film_changes(spark, data_dir))

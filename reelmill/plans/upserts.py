@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import views
+from reelmill.functions.stars import recency
 from reelmill.operators.joins import lookup_join
+from reelmill.operators.ordering import number_rows, with_neighbour
 from reelmill.plans.report_job import AVERAGES
 from reelmill.reports.ratings import (
     SUMMARY_SCHEMA,
@@ -29,9 +31,10 @@ CHANGE_FIELDS = ("changed_at", "change_id", "is_delete")
 
 
 def _latest_ratings(ratings: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
-    per_pair = ratings.groupBy("userId", "movieId").agg(latest)
-    return per_pair.select("userId", "movieId", "latest.rating", "latest.rated_at")
+    return ratings.groupBy("userId", "movieId").agg(
+        F.max_by("rating", recency(F.unix_seconds("rated_at"), "rating")).alias("rating"),
+        F.max("rated_at").alias("rated_at"),
+    )
 
 
 class CurrentRatings:
@@ -74,6 +77,24 @@ def present_films(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("is_delete")).select("id", *FILM_FIELDS, "change_id")
 
 
+def catalog_history(changes: DataFrame) -> DataFrame:
+    """Each change as a numbered `version` of its film, in force from `valid_from` until `valid_to`.
+
+    The last version has no `valid_to`. One that was overruled at the same instant has an empty span.
+    """
+    edits = usable_changes(changes).distinct()
+    versions = number_rows(edits, ["id"], ["changed_at", "change_id"], "version")
+    return with_neighbour(versions, ["id"], "version", 1, valid_to="changed_at").select(
+        "id",
+        "version",
+        "change_id",
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
+        "is_delete",
+        *FILM_FIELDS,
+    )
+
+
 class StoredCatalog:
     """The catalog under inserts, corrections and deletes.
 

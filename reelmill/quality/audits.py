@@ -1,11 +1,15 @@
-"""Gaps, repeats and mismatches in the raw tables."""
+"""Gaps, repeats, delays and mismatches in the raw tables."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.list_cells import genre_names
-from reelmill.functions.text import is_blank
+from reelmill.functions.stars import rounded_mean
+from reelmill.functions.text import is_blank, number, whole_part
+from reelmill.functions.times import unix_seconds, utc_day
 from reelmill.operators.joins import lookup_join
+from reelmill.plans.typed_loads import rating_fault
+from reelmill.sources.columns import RATING_COLUMNS
 from reelmill.views import identified
 
 
@@ -93,3 +97,43 @@ def unmatched_ids(films: DataFrame, ratings: DataFrame) -> DataFrame:
             "near_match",
         )
     )
+
+
+def truncation_loss(ratings: DataFrame) -> DataFrame:
+    """Per film, its reported average, that with the fractions kept, and the difference."""
+    both = ratings.select(
+        "movieId", whole_part("rating").alias("cut"), number("rating", "decimal(18,6)").alias("kept")
+    )
+    return (
+        both.where(F.col("cut").isNotNull())
+        .groupBy("movieId")
+        .agg(
+            F.count("*").alias("rating_count"),
+            rounded_mean(F.sum("cut"), F.count("*")).alias("avg_rating"),
+            rounded_mean(F.sum("kept"), F.count("*")).alias("exact_rating"),
+        )
+        .withColumn("understated_by", F.round(F.col("exact_rating") - F.col("avg_rating"), 2))
+    )
+
+
+def feed_health(feed: DataFrame, late_after: int = 3_600) -> DataFrame:
+    """Per UTC day of arrival, the deliveries that were faulty, sent again, late or early.
+
+    A sound delivery is late if it came over `late_after` seconds after its own timestamp, and early
+    if it came before it. Of several equal ones, all but the first were sent again.
+    """
+    arrival, is_sound = F.unix_seconds("received_at"), F.col("is_sound")
+    checked = feed.withColumns({"day": utc_day(arrival), "is_sound": rating_fault().isNull()})
+    delay = F.when(is_sound, arrival - unix_seconds("timestamp"))
+    days = checked.groupBy("day").agg(
+        F.count("*").alias("delivery_count"),
+        F.count_if(~is_sound).alias("faulty_count"),
+        F.count_if(delay > late_after).alias("late_count"),
+        F.count_if(delay < 0).alias("early_count"),
+        F.max(delay).alias("longest_delay"),
+    )
+    firsts = checked.where(is_sound).groupBy(*RATING_COLUMNS).agg(F.min("day").alias("day"))
+    sound_count = F.col("delivery_count") - F.col("faulty_count")
+    return days.join(firsts.groupBy("day").count(), "day", "left").select(
+        *days.columns, (sound_count - F.coalesce("count", F.lit(0))).alias("sent_again_count")
+    )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill import views
+from reelmill.functions.stars import mean_stars, recency
 from reelmill.functions.text import is_blank, valid_date
 from reelmill.operators.components import connected_components
 from reelmill.operators.joins import lookup_join
 from reelmill.sources.scratch import materialize
-from reelmill.views import identified
 
 OUTSIDE_ID = r"^tt[0-9]+\z"
 
@@ -30,7 +31,7 @@ def duplicate_groups(films: DataFrame) -> DataFrame:
     surrounding spaces. A group is everything that any chain of links reaches. The ids that share
     an identity are linked only to the smallest of them, so links stay linear in the rows.
     """
-    films = identified(films)
+    films = views.identified(films)
     identities = materialize(_identities(films))
     shared = (
         identities.groupBy("identity")
@@ -46,3 +47,21 @@ def duplicate_groups(films: DataFrame) -> DataFrame:
     return lookup_join(grouped, sizes, "group_id", "left", weight="group_size").select(
         "id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
+
+
+def merged_film_ratings(films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Ratings per real film: the ids of a group are pooled, and each user has their latest vote."""
+    groups = duplicate_groups(films).withColumnRenamed("id", "movieId")
+    votes = views.timed(views.scored(views.attributed(ratings)))
+    votes = votes.select("userId", "movieId", "points", recency("seconds", "stars").alias("recency"))
+    return (
+        lookup_join(votes, groups, "movieId")
+        .groupBy("group_id", "group_size", "userId")
+        .agg(F.max_by("points", "recency").alias("points"), F.count("*").alias("rows"))
+        .groupBy("group_id", "group_size")
+        .agg(
+            F.sum("rows").alias("rating_count"),
+            F.count("*").alias("rater_count"),
+            mean_stars(F.sum("points"), F.count("*")).alias("mean_rating"),
+        )
+    )

@@ -29,3 +29,19 @@ def unmatched_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_film_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of catalog ids that stand for one film."""
     return duplicates.duplicate_groups(tables.films(spark, data_dir))
+
+
+def merged_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each real film's mean rating, with its duplicate ids pooled and one vote per user."""
+    films, ratings = tables.films(spark, data_dir), tables.ratings(spark, data_dir)
+    return duplicates.merged_film_ratings(films, ratings)
+
+
+def truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much cutting ratings to whole stars understates each film's average."""
+    return audits.truncation_loss(tables.ratings(spark, data_dir))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating feed's faulty, repeated, late and early deliveries, day by day."""
+    return audits.feed_health(tables.rating_feed(spark, data_dir))

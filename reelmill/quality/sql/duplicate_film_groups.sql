@@ -1,16 +1 @@
-WITH RECURSIVE links AS (
-    SELECT a.id AS one, b.id AS other
-    FROM catalog_rows AS a JOIN catalog_rows AS b USING (imdb_id)
-    WHERE regexp_full_match(imdb_id, 'tt[0-9]+')
-    UNION
-    SELECT a.id, b.id
-    FROM catalog_rows AS a JOIN catalog_rows AS b
-        ON a.released = b.released AND lower(trim(a.title, ' ')) = lower(trim(b.title, ' '))
-    WHERE trim(a.title, ' ') <> ''
-),
-reached AS (
-    SELECT id, id AS member FROM film
-    UNION
-    SELECT id, other FROM reached JOIN links ON one = member WHERE other IS NOT NULL
-)
-SELECT id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY id
+SELECT id, group_id, group_size FROM film_groups

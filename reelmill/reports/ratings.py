@@ -7,7 +7,7 @@ from reelmill.functions.stars import rounded_mean
 from reelmill.functions.text import number, whole_number, whole_part
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import top_per_group
-from reelmill.sources.columns import checked_ratings
+from reelmill.sources.columns import checked_ratings, require_columns
 
 TOTALS_SCHEMA = "movieId string, star_total bigint, scored_count bigint, count_of_ratings bigint"
 SUMMARY_SCHEMA = "movieId string, avg_rating double, count_of_ratings bigint"
@@ -53,13 +53,17 @@ def rating_summary(ratings: DataFrame, exact: bool = False) -> DataFrame:
     return summarize_totals(rating_totals(ratings, exact))
 
 
+def _titled(films: DataFrame) -> DataFrame:
+    return require_columns(films, ["id", "title"], "catalog").select("id", "title")
+
+
 def _summary_by_id(summary: DataFrame) -> DataFrame:
     return summary.withColumn("id", F.col("movieId"))
 
 
 def catalog_with_ratings(films: DataFrame, summary: DataFrame) -> DataFrame:
     """Every catalog row with its film's line of a rating summary, or nulls if there is none."""
-    rated = lookup_join(films.select("id", "title"), _summary_by_id(summary), "id", "left")
+    rated = lookup_join(_titled(films), _summary_by_id(summary), "id", "left")
     return rated.select(*RATED_CATALOG_COLUMNS)
 
 
@@ -80,6 +84,6 @@ def top_rated(films: DataFrame, summary: DataFrame, k: int = 5) -> DataFrame:
     an id with very many rows from overloading a task.
     """
     by_title = F.asc_nulls_last("title")
-    contenders = top_per_group(films.select("id", "title"), ["id"], [by_title], k)
+    contenders = top_per_group(_titled(films), ["id"], [by_title], k)
     rated = contenders.join(_summary_by_id(summary), "id", "left")
     return rated.select(*RATED_CATALOG_COLUMNS).orderBy(*best_first(), by_title).limit(k)

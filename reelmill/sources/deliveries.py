@@ -148,12 +148,16 @@ class Delivery:
         Empty cells, cells past a record's end and columns that a header lacks are null.
         """
         positions = F.array(*(F.array_position("names", name) - 1 for name in columns))
-        layouts = self._headers.where(F.size(self._lacking(required)) == 0).select(
-            "file_id", "header_no", "records", positions.cast("array<int>").alias("positions")
+        layouts = self._headers.select(
+            "file_id",
+            "header_no",
+            "records",
+            positions.cast("array<int>").alias("positions"),
+            (F.size(self._lacking(required)) == 0).alias("accepted"),
         )
         body = lookup_join(
             self._records.where(~is_blank("line")), layouts, "file_id", weight="records"
-        ).where(F.col("line_no") > F.col("header_no"))
+        ).where(F.col("accepted") & (F.col("line_no") > F.col("header_no")))
         cells = (
             F.nullif(F.get("cells", F.col("positions")[index]), F.lit("")).alias(name)
             for index, name in enumerate(columns)

@@ -23,3 +23,8 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that arrived after the history, with `delivery_id` and `received_at`."""
     return checked_ratings(table(spark, data_dir, "rating_feed"), "rating feed")
+
+
+def film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits and deletes that were made to the catalog."""
+    return table(spark, data_dir, "film_changes")

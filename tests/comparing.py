@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 import duckdb
 from pyspark.sql import DataFrame
 
+from reelmill.definitions import TERMS
+
 TABLES = ("films", "ratings", "rating_feed", "film_changes", "film_file_lines", "rating_file_lines")
 
 SPARK_TYPES = {
@@ -66,3 +68,9 @@ def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
         schema = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
         assert table.dtypes == schema, f"{table.dtypes} is not {schema}"
         assert_rows(table, result.fetchall())
+
+
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the terms of the SQL definitions."""
+    with connect(data_dir) as connection:
+        return connection.sql(f"WITH {TERMS}SELECT * FROM ({sql})").fetchall()
