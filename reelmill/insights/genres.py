@@ -10,7 +10,11 @@ from reelmill.sources.scratch import materialize
 
 
 def genre_rating_summary(films: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each genre's films, ratings and distinct raters, its mean rating and its mean film."""
+    """Each genre's films, ratings and distinct raters, its mean rating and its mean film.
+
+    A user's genres are unpacked only after the shuffle, and are bounded by the catalog's
+    combinations of genres however much they rate.
+    """
     tallies = views.film_tallies(ratings).withColumnRenamed("id", "movieId")
     # Rated films without a genre stay in, so that the join below knows how common they are.
     tallied = materialize(views.genre_sets(films).join(tallies, "movieId", "full"))
@@ -28,9 +32,11 @@ def genre_rating_summary(films: DataFrame, ratings: DataFrame) -> DataFrame:
     votes = views.attributed(views.scored(ratings)).select("userId", "movieId")
     by_rater = (
         lookup_join(votes, tallied.drop("points"), "movieId", weight="rating_count")
-        .withColumn("genre", F.explode("genres"))
+        .groupBy("userId")
+        .agg(F.collect_set("genres").alias("combinations"))
+        .select(F.explode(F.array_distinct(F.flatten("combinations"))).alias("genre"))
         .groupBy("genre")
-        .agg(F.count_distinct("userId").alias("rater_count"))
+        .agg(F.count("*").alias("rater_count"))
     )
     return by_film.join(by_rater, "genre", "left").select(
         "genre",

@@ -48,15 +48,17 @@ def rater_profile(ratings: DataFrame) -> DataFrame:
 def films_per_genre(user_films: DataFrame, films: DataFrame) -> DataFrame:
     """From distinct users and films: `genre_films` per user and genre, and the user's `film_count`.
 
-    Films without a genre are left out of both counts.
+    Films without a genre are left out of both counts. A user's films are first counted by their
+    combination of genres, which bounds the rows of a user, and are unpacked after the last shuffle.
     """
     return (
         lookup_join(user_films, views.genre_sets(films), "movieId")
-        .select("userId", F.posexplode("genres").alias("index", "genre"))
-        .groupBy("userId", "genre")
-        .agg(F.count("*").alias("genre_films"), F.count_if(F.col("index") == 0).alias("firsts"))
-        .withColumn("film_count", F.sum("firsts").over(Window.partitionBy("userId")))
-        .drop("firsts")
+        .groupBy("userId", "genres")
+        .count()
+        .withColumn("film_count", F.sum("count").over(Window.partitionBy("userId")))
+        .withColumn("genre", F.explode("genres"))
+        .groupBy("userId", "film_count", "genre")
+        .agg(F.sum("count").alias("genre_films"))
     )
 
 

@@ -15,6 +15,7 @@ from reelmill.functions.stars import is_valid_rating
 from reelmill.operators.expansion import count_up
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows, top_per_group
+from reelmill.operators.sizing import spread
 from reelmill.sources.scratch import materialize
 
 # Every user is assumed to have rated this many films like everyone else, which tempers the boost.
@@ -61,12 +62,20 @@ def _stock(candidates: DataFrame) -> DataFrame:
 
 
 def _browsed_shelves(seen: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each user's two shelves, with their `interest` in each and the number of its films `seen`."""
-    interest = F.round(F.sum(F.when(F.col("is_scored"), F.col("part"))), 6)
+    """Each user's two shelves, with their `interest` in each and the number of its films `seen`.
+
+    Counting by combination of genres first bounds the rows of a user, who can then go to one task.
+    """
+    combinations = (
+        lookup_join(seen, candidates, "movieId", "left", weight="raters")
+        .groupBy("userId", "genres")
+        .agg(F.count_if("is_scored").alias("scored"), F.count("raters").alias("seen"))
+    )
+    interest = F.round(F.sum(F.col("scored") * F.col("part")), 6)
     visits = (
-        _on_shelves(lookup_join(seen, candidates, "movieId", "left", weight="raters"))
+        _on_shelves(spread(combinations, "userId"))
         .groupBy("userId", "shelf")
-        .agg(interest.alias("interest"), F.count("raters").alias("seen"))
+        .agg(interest.alias("interest"), F.sum("seen").alias("seen"))
         .where(F.col("interest") > 0)
     )
     favourites = top_per_group(visits, ["userId", _is_genre_shelf()], [F.desc("interest"), "shelf"], 1)

@@ -12,40 +12,42 @@ from reelmill.operators.joins import lookup_join
 from reelmill.sources.scratch import materialize
 
 
-def _parents(edges: DataFrame, node: str) -> DataFrame:
-    """Each node's smallest neighbour below it."""
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("parent"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `parent`, the smallest neighbour below it, and its edges `up` and `down`."""
+    high_end = F.struct(F.col("high").alias("node"), F.col("low").alias("below"))
+    low_end = F.struct(F.col("low").alias("node"), F.lit(None).alias("below"))
+    return (
+        edges.select(F.inline(F.array(high_end, low_end)))
+        .groupBy("node")
+        .agg(
+            F.min("below").alias("parent"),
+            F.count_if(F.col("below").isNull()).alias("up"),
+            F.count("below").alias("down"),
+        )
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours on its parent."""
-    linked = lookup_join(edges, _parents(edges, "low"), "low", "left")
+    linked = lookup_join(edges, nodes.withColumnRenamed("node", "low"), "low", weight="up")
     return linked.select("high", F.coalesce("parent", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node, and its smaller neighbours, on its parent."""
-    linked = lookup_join(edges, _parents(edges, "high"), "high")
+    parents = edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("down"))
+    linked = lookup_join(edges, parents, "high", weight="down")
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     return linked.select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has an edge downward has no other edge."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    degrees = ends.groupBy("node").agg(
-        F.count("*").alias("edges"), F.count_if(F.col("end") == "high").alias("downward")
-    )
-    return degrees.where((F.col("downward") > 0) & (F.col("edges") > 1)).isEmpty()
-
-
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every node that isn't a root."""
-    edges = materialize(
-        links.where(F.col(one_end) != F.col(other_end))
-        .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
+    edges = materialize(links.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
+    while True:
+        nodes = materialize(_nodes(edges))
+        # In a star, a node with an edge downward has no other edge.
+        if nodes.where("down > 0 AND down + up > 1").isEmpty():
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        edges = materialize(_small_star(materialize(_large_star(edges, nodes))))

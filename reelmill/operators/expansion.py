@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.sizing import spread
 
-ROWS_PER_CHUNK = 1 << 20
+ROWS_PER_CHUNK = 1 << 16
 MEMBERS_PER_BLOCK = 512
 
 
