@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.operators.joins import RepeatedJoin
+from reelmill.operators.iteration import Links, iterate
 from reelmill.sources.scratch import materialize
 
-ITERATIONS_PER_PLAN = 2
-
 
 def walk_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each liked film's `fan_count` and `score`. Scores add up to 1.
@@ -18,22 +16,17 @@ def walk_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0.85) -
     Likes stay where they are; only per-film and per-user sums are shuffled.
     """
     likes = materialize(views.likes(ratings))
-    fans = materialize(likes.groupBy("movieId").agg(F.count("*").alias("fan_count")))
-    film_count = fans.count()
-    scores = fans.withColumn("score", F.lit(1 / max(film_count, 1)))
-    if film_count == 0:
-        return scores
-
-    score = (1 - damping) / film_count + damping * F.sum("share")
-    with RepeatedJoin(likes, "movieId") as by_film, RepeatedJoin(likes, "userId") as by_user:
-        for done in range(1, iterations + 1):
-            sent = scores.select("movieId", (F.col("score") / F.col("fan_count")).alias("share"))
-            held = by_film.join(sent).groupBy("userId").agg(F.avg("share").alias("share"))
-            scores = (
-                by_user.join(held)
-                .groupBy("movieId")
-                .agg(F.count("*").alias("fan_count"), score.alias("score"))
-            )
-            if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
-                scores = materialize(scores)
-    return scores
+    fan_count = F.count("*").alias("fan_count")
+    fans = materialize(likes.groupBy("movieId").agg(fan_count))
+    even_share = 1 / max(fans.count(), 1)
+    sent = (F.col("score") / F.col("fan_count")).alias("share")
+    passed_on = F.avg("share").alias("share")
+    score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
+
+    with Links(likes, ("movieId", "userId"), width=1) as links:
+
+        def walk(films: DataFrame) -> DataFrame:
+            users = links.join(films.select("movieId", sent)).groupBy("userId").agg(passed_on)
+            return links.join(users).groupBy("movieId").agg(fan_count, score)
+
+        return iterate(fans.withColumn("score", F.lit(even_share)), walk, iterations)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.operators.expansion import MEMBERS_PER_BLOCK, tiled_pairs
-from reelmill.operators.joins import ROWS_WORTH_SPLITTING, lookup_join, member_join
+from reelmill.operators.joins import lookup_join, member_join
 from reelmill.sources.scratch import materialize
 
+FILMS_PER_BLOCK = 16_384
 LEAST_HASHES_PER_BAND = 6
 
 # How alike unrelated accounts can be through popular films, and the share of true pairs to miss.
@@ -74,7 +75,7 @@ def _verified(proposals: DataFrame, set_films: DataFrame, least_similarity: floa
         on="leader",
         member="movieId",
         group_size="size",
-        block_size=ROWS_WORTH_SPLITTING,
+        block_size=FILMS_PER_BLOCK,
     )
     shared = F.col("shared_films")
     return (

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.functions.stars import MIDDLE_RATING, POINTS_PER_STAR
-from reelmill.operators.joins import RepeatedJoin
+from reelmill.operators.iteration import Links, iterate
 from reelmill.sources.scratch import materialize
 
-ITERATIONS_PER_PLAN = 2
-
 
 def centred_pairs(ratings: DataFrame) -> tuple[float, DataFrame]:
     """The mean valid rating, and a stored table with a row per user and film.
@@ -32,17 +30,15 @@ def debiased_film_ratings(ratings: DataFrame, iterations: int = 10, damping: flo
     mean, pairs = centred_pairs(ratings)
     unexplained = F.sum(F.col("excess") - F.col("rating_count") * F.col("offset"))
     offset = (unexplained / (F.sum("rating_count") + damping)).alias("offset")
+    plain_mean = (mean + F.sum("excess") / F.sum("rating_count")).alias("mean_rating")
+    film_line = [views.pooled_count(), plain_mean, offset]
+
+    with Links(pairs, ("movieId", "userId"), width=1) as links:
+
+        def refit(films: DataFrame) -> DataFrame:
+            users = links.join(films.select("movieId", "offset")).groupBy("userId").agg(offset)
+            return links.join(users).groupBy("movieId").agg(*film_line)
 
-    with RepeatedJoin(pairs, "movieId") as by_film, RepeatedJoin(pairs, "userId") as by_user:
-        with_user_offsets = pairs.withColumn("offset", F.lit(0.0))
-        for done in range(1, iterations):
-            films = with_user_offsets.groupBy("movieId").agg(offset)
-            if done % ITERATIONS_PER_PLAN == 0:
-                films = materialize(films)
-            with_user_offsets = by_user.join(by_film.join(films).groupBy("userId").agg(offset))
-        films = with_user_offsets.groupBy("movieId").agg(
-            views.pooled_count(),
-            (mean + F.sum("excess") / F.sum("rating_count")).alias("mean_rating"),
-            (mean + offset).alias("adjusted_rating"),
-        )
-        return materialize(films)
+        first = pairs.withColumn("offset", F.lit(0.0)).groupBy("movieId").agg(*film_line)
+        films = iterate(first, refit, iterations - 1)
+    return films.withColumn("adjusted_rating", mean + F.col("offset")).drop("offset")

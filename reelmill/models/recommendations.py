@@ -43,10 +43,17 @@ def _seen_films(ratings: DataFrame) -> DataFrame:
     return views.attributed(ratings).groupBy("userId", "movieId").agg(is_scored.alias("is_scored"))
 
 
-def _candidates(films: DataFrame, seen: DataFrame) -> DataFrame:
-    """`movieId`, `genres` and `raters` of the catalog films that have a valid rating."""
-    raters = seen.where("is_scored").groupBy("movieId").agg(F.count("*").alias("raters"))
-    return views.per_film_with_genres(films).withColumnRenamed("id", "movieId").join(raters, "movieId")
+def _known_films(films: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each seen `movieId` with its `viewers`, its `raters`, and `genres` if it is a candidate.
+
+    A candidate is a catalog film with a valid rating.
+    """
+    counts = seen.groupBy("movieId").agg(
+        F.count("*").alias("viewers"), F.count_if("is_scored").alias("raters")
+    )
+    listed = views.per_film_with_genres(films).withColumnRenamed("id", "movieId")
+    known = counts.join(listed, "movieId", "left")
+    return known.withColumn("genres", F.when(F.col("raters") > 0, F.col("genres")))
 
 
 def _stock(candidates: DataFrame) -> DataFrame:
@@ -61,15 +68,15 @@ def _stock(candidates: DataFrame) -> DataFrame:
     return lookup_join(ordered, shelves, "shelf", weight="films").drop("films")
 
 
-def _browsed_shelves(seen: DataFrame, candidates: DataFrame) -> DataFrame:
+def _browsed_shelves(seen: DataFrame, known: DataFrame) -> DataFrame:
     """Each user's two shelves, with their `interest` in each and the number of its films `seen`.
 
     Counting by combination of genres first bounds the rows of a user, who can then go to one task.
     """
     combinations = (
-        lookup_join(seen, candidates, "movieId", "left", weight="raters")
+        lookup_join(seen, known, "movieId", weight="viewers")
         .groupBy("userId", "genres")
-        .agg(F.count_if("is_scored").alias("scored"), F.count("raters").alias("seen"))
+        .agg(F.count_if("is_scored").alias("scored"), F.count("genres").alias("seen"))
     )
     interest = F.round(F.sum(F.col("scored") * F.col("part")), 6)
     visits = (
@@ -85,11 +92,12 @@ def _browsed_shelves(seen: DataFrame, candidates: DataFrame) -> DataFrame:
 def recommend_films(films: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For every user with a valid rating, the `k` best catalog films that they haven't rated."""
     seen = materialize(_seen_films(ratings))
-    candidates = materialize(_candidates(films, seen))
-    reached = count_up(materialize(_browsed_shelves(seen, candidates)), F.col("seen") + k, "position")
+    known = materialize(_known_films(films, seen))
+    stock = materialize(_stock(known.where(F.col("genres").isNotNull())))
+    reached = count_up(materialize(_browsed_shelves(seen, known)), F.col("seen") + k, "position")
     score = F.col("appeal") * (1 + F.col("interest") * F.col("boost"))
     offers = (
-        lookup_join(reached, materialize(_stock(candidates)), ["shelf", "position"])
+        lookup_join(reached, stock, ["shelf", "position"])
         .select("userId", "movieId", score.alias("score"))
         .join(seen, ["userId", "movieId"], "left_anti")
     )

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from reelmill.functions.stars import clip_stars, is_valid_rating
 from reelmill.functions.vectors import dot, hashed_vector
 from reelmill.models.offsets import centred_pairs
-from reelmill.operators.joins import RepeatedJoin, lookup_join
+from reelmill.operators.iteration import Links, iterate
+from reelmill.operators.joins import lookup_join
 from reelmill.sources.folders import join_path
 from reelmill.sources.parallel import run_together
-from reelmill.sources.scratch import materialize, store
+from reelmill.sources.scratch import store
 
 # The ridge penalties, in ratings: how many it takes to move an offset or a taste halfway.
 OFFSET_PENALTY = 3.0
@@ -65,17 +66,18 @@ class RatingModel:
         best_fit = _best_fit(rank)
         offset = F.sum("excess") / (F.sum("rating_count") + OFFSET_PENALTY)
         start = F.array_prepend(F.array(*hashed_vector("movieId", rank, STARTING_TASTE)), offset)
-        films = pairs.groupBy("movieId").agg(start.alias("fit"))
-
-        with RepeatedJoin(pairs, "movieId") as by_film, RepeatedJoin(pairs, "userId") as by_user:
-            for _ in range(iterations):
-                users = by_film.join(films).groupBy("userId").agg(best_fit)
-                films = materialize(by_user.join(users).groupBy("movieId").agg(best_fit))
-            tables = {
-                "overall": spark.range(1).select(F.lit(mean).alias("mean")),
-                "films": films,
-                "users": by_film.join(films).groupBy("userId").agg(best_fit),
-            }
+
+        with Links(pairs, ("movieId", "userId"), width=rank + 3) as links:
+
+            def fit_users(films: DataFrame) -> DataFrame:
+                return links.join(films).groupBy("userId").agg(best_fit)
+
+            def refit(films: DataFrame) -> DataFrame:
+                return links.join(fit_users(films)).groupBy("movieId").agg(best_fit)
+
+            films = iterate(pairs.groupBy("movieId").agg(start.alias("fit")), refit, iterations)
+            overall = spark.range(1).select(F.lit(mean).alias("mean"))
+            tables = {"overall": overall, "films": films, "users": fit_users(films)}
             _, films, users = run_together(
                 partial(store, table, join_path(path, name)) for name, table in tables.items()
             )

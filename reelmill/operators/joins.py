@@ -11,23 +11,27 @@ from reelmill.operators.sizing import shuffle_partitions, spark_would_broadcast,
 from reelmill.sources.scratch import materialize
 
 PARTS_PER_PARTITION = 8
-ROWS_WORTH_SPLITTING = 100_000
 
 
 class Salt:
     """Cuts the commonest keys of a join into parts of an eighth of an average partition.
 
-    `weighted` has one row per key, and in `weight` a number that is proportional to its rows. A key
-    is cut only if it outweighs such a part, so there are fewer than eight of them per partition,
-    whatever the size of the data. That bound is what allows them to be broadcast.
+    A key is cut only if it outweighs such a part, so there are fewer than eight of them per
+    partition, whatever the size of the data. That bound is what allows them to be broadcast.
     """
 
-    def __init__(self, weighted: DataFrame, keys: Sequence[str], weight: str):
+    def __init__(self, hot: DataFrame, keys: Sequence[str]):
+        self.hot = F.broadcast(hot)
         self.keys = list(keys)
+
+    @classmethod
+    def if_needed(cls, weighted: DataFrame, keys: Sequence[str], weight: str) -> "Salt | None":
+        """`weighted` has one row per key, and in `weight` a number proportional to its rows."""
         share = F.try_divide(weight, weighted.agg(F.sum(weight)).scalar())
         parts = F.ceil(share * shuffle_partitions(weighted) * PARTS_PER_PARTITION)
         hot = weighted.select(*keys, parts.alias("_parts")).where(F.col("_parts") > 1)
-        self.hot = F.broadcast(materialize(hot))
+        found = hot.toArrow()
+        return cls(hot.sparkSession.createDataFrame(found, hot.schema), keys) if len(found) else None
 
     def _with_parts(self, table: DataFrame) -> DataFrame:
         return table.join(self.hot, self.keys, "left")
@@ -60,15 +64,17 @@ def lookup_join(
     """Join `rows` to a `lookup` that has at most one row per key; `how` is 'inner' or 'left'.
 
     A lookup within the session's broadcast threshold is left to Spark. A larger one is joined by a
-    shuffle with the commonest keys salted. If a column of the lookup already tells how common each
-    key is, name it as `weight` to save the pass that counts them.
+    shuffle with the commonest keys salted. If the lookup has all keys that can be common, and a
+    column that tells how common, name it as `weight` to save the pass that counts them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not spark_would_broadcast(lookup):
         lookup = materialize(lookup)
     if spark_would_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    salt = Salt(lookup, keys, weight) if weight else Salt(rows.groupBy(keys).count(), keys, "count")
+    salt = Salt.if_needed(lookup if weight else rows.groupBy(keys).count(), keys, weight or "count")
+    if salt is None:
+        return rows.join(lookup, keys, how)
     return salt.scatter(rows).join(salt.replicate(lookup), [*keys, "_part"], how).drop("_part")
 
 
@@ -84,31 +90,3 @@ def member_join(
     rows = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     members = members.withColumn("_block", F.pmod(F.xxhash64(member), blocks)).drop(group_size)
     return spread(rows, on, "_block").join(members, [on, "_block"]).drop("_block")
-
-
-class RepeatedJoin:
-    """A stored table that an iterative job joins again and again on one key.
-
-    The table is salted, shuffled and cached once, so that each join moves only the other side. A
-    lost block is rebuilt from the stored table. Use it in a `with` block, and materialize what is
-    to outlive the block.
-    """
-
-    def __init__(self, table: DataFrame, key: str):
-        is_small = spark_would_broadcast(table)
-        self.salt = None if is_small else Salt(table.groupBy(key).count(), [key], "count")
-        self.keys = [key] if is_small else [key, "_part"]
-        self.table = spread(table if is_small else self.salt.scatter(table), *self.keys)
-
-    def __enter__(self) -> "RepeatedJoin":
-        self.table.persist().count()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.table.unpersist()
-
-    def join(self, values: DataFrame) -> DataFrame:
-        """Inner-join a table that has at most one row per key."""
-        if self.salt:
-            values = self.salt.replicate(values)
-        return self.table.join(values.hint("shuffle_hash"), self.keys).drop("_part")

@@ -15,11 +15,15 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(shuffle_partitions(table), *keys)
 
 
+def broadcast_threshold(table: DataFrame) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spark_would_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for the table is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+    return int(str(size)) <= broadcast_threshold(table)
 
 
 def column_labels(labels: DataFrame) -> list:

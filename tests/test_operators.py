@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmill.operators import expansion, ordering
 from reelmill.operators.components import connected_components
-from reelmill.operators.joins import RepeatedJoin, lookup_join, member_join
+from reelmill.operators.iteration import Links
+from reelmill.operators.joins import lookup_join, member_join
 from reelmill.operators.sizing import column_labels
 from reelmill.sources.scratch import materialize
 from tests.comparing import assert_rows
@@ -41,11 +42,17 @@ def test_salted_join_equals_the_plain_one_and_is_balanced(
         assert largest_share(plain) > 0.5 and largest_share(salted) < 0.45
 
 
-def test_repeated_join_splits_the_hot_key_and_releases_its_cache(skewed, lookup, without_broadcasts):
-    with RepeatedJoin(skewed, "key") as by_key:
-        assert_rows(by_key.join(lookup), skewed.join(lookup, "key").collect())
-        assert largest_share(by_key.table) < 0.45
-    assert not by_key.table.is_cached
+@pytest.mark.parametrize("threshold, copies", [("10MB", 1), ("1KB", 2)])
+def test_links_broadcast_only_what_fits_and_release_their_cache(skewed, setting, threshold, copies):
+    table = materialize(skewed.dropna().selectExpr("string(key)", "string(id)"))
+    with setting("spark.sql.autoBroadcastJoinThreshold", threshold):
+        with Links(table, ("id", "key"), width=1) as links:
+            assert len(links.placed) == copies
+            assert all(largest_share(placed.table) < 0.45 for placed in links.placed.values())
+            for key in ("id", "key"):
+                values = table.groupBy(key).count()
+                assert_rows(links.join(values), table.join(values, key).collect())
+    assert not any(placed.table.is_cached for placed in links.placed.values())
 
 
 def test_member_join_meets_every_member_once(spark):
