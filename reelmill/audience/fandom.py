@@ -4,7 +4,7 @@ Counting shared fans means pairing the films of each user, which is quadratic in
 most of the catalog. But a set of films matters only if it has at least `least_fans` fans, so the
 `least_fans - 1` keenest users can't make one matter on their own. Their likes are never paired.
 Each film records them as a bit mask, and the bits that the films of a set have in common are added
-to the count from everyone else.
+to the count from everyone else. Of those, users with the very same films are paired only once.
 """
 
 from dataclasses import dataclass
@@ -12,19 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.audience.film_sets import merge_copies
 from reelmill.operators.expansion import tiled_pairs
 from reelmill.operators.joins import lookup_join
 from reelmill.sources.scratch import materialize
 
 MASK_BITS = 63
 
+FILM_SET = ("leader", "copies", "size")
+
 
 @dataclass(frozen=True)
 class Fandom:
     """Likes, split for counting.
 
     `films` has `movieId`, `fans`, the mask `keen` and the number `film`, which rises with `fans`,
-    for the films with enough fans. `likes` has `userId`, `film` and `keen` for the other users.
+    for the films with enough fans. `likes` has `film` and `keen` for the other users, merged into
+    sets with a `leader`, a number of `copies` and a `size`.
     """
 
     films: DataFrame
@@ -47,8 +51,9 @@ def split_fandom(likes: DataFrame, least_fans: int) -> Fandom:
         .orderBy("fans", "movieId")
         .withColumn("film", F.monotonically_increasing_id())
     )
-    others = lookup_join(likes.where(~F.col("userId").isin(keenest)), films, "movieId", weight="fans")
-    return Fandom(films, materialize(others.select("userId", "film", "keen")), least_fans)
+    others = merge_copies(likes.where(~F.col("userId").isin(keenest)), least_films=2).films
+    numbered = lookup_join(others, films, "movieId", weight="fans").select(*FILM_SET, "film", "keen")
+    return Fandom(films, numbered, least_fans)
 
 
 def _both_keen() -> Column:
@@ -56,14 +61,14 @@ def _both_keen() -> Column:
 
 
 def _liked_together(fandom: Fandom) -> DataFrame:
-    """`userId`, two of their films as `first` and `second`, and the mask of both."""
-    return tiled_pairs(fandom.likes, ["userId"], ["film", "keen"]).select(
-        "userId", F.col("a.film").alias("first"), F.col("b.film").alias("second"), _both_keen()
+    """A film set, two of its films as `first` and `second`, and the mask of both."""
+    return tiled_pairs(fandom.likes, FILM_SET, ["film", "keen"], "size").select(
+        *FILM_SET, F.col("a.film").alias("first"), F.col("b.film").alias("second"), _both_keen()
     )
 
 
 def _supported(occurrences: DataFrame, films: list[str], least_fans: int) -> DataFrame:
-    support = F.count("*") + F.max(F.bit_count("keen"))
+    support = F.sum("copies") + F.max(F.bit_count("keen"))
     counted = occurrences.groupBy(*films).agg(support.alias("support"))
     return counted.where(F.col("support") >= least_fans)
 
@@ -80,9 +85,9 @@ def shared_by_three(fandom: Fandom, pairs: DataFrame) -> DataFrame:
     film has the fewest such partners, so little of a user's basket is ever combined.
     """
     steps = lookup_join(_liked_together(fandom), pairs, ["first", "second"], weight="support")
-    steps = materialize(steps.select("userId", "first", F.col("second").alias("film"), "keen"))
-    triples = tiled_pairs(steps, ["userId", "first"], ["film", "keen"]).select(
-        "first", F.col("a.film").alias("second"), F.col("b.film").alias("third"), _both_keen()
+    steps = steps.withColumnRenamed("second", "film")
+    triples = tiled_pairs(steps, [*FILM_SET, "first"], ["film", "keen"], "size").select(
+        "copies", "first", F.col("a.film").alias("second"), F.col("b.film").alias("third"), _both_keen()
     )
     return _supported(triples, ["first", "second", "third"], fandom.least_fans)
 

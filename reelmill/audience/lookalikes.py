@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import views
+from reelmill.audience.film_sets import merge_copies
 from reelmill.operators.expansion import MEMBERS_PER_BLOCK, tiled_pairs
 from reelmill.operators.joins import lookup_join, member_join
 from reelmill.sources.scratch import materialize
@@ -35,17 +36,6 @@ def banding(set_count: int, least_similarity: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_RATE, miss_per_band)), width
 
 
-def _accounts(rated: DataFrame, least_films: int) -> DataFrame:
-    """`userId`, `size`, and `film_set`, a 128-bit fingerprint that ignores the films' order."""
-    halves = [F.bit_xor(F.xxhash64("movieId", F.lit(half))).alias(half) for half in ("x", "y")]
-    return (
-        rated.groupBy("userId")
-        .agg(F.count("*").alias("size"), *halves)
-        .where(F.col("size") >= least_films)
-        .select("userId", "size", F.concat_ws(":", "size", "x", "y").alias("film_set"))
-    )
-
-
 def _proposals(set_films: DataFrame, set_count: int, least_similarity: float) -> DataFrame:
     """Distinct pairs of film sets that agree on a whole band and are near enough in size."""
     hashed = set_films.withColumn("hash", F.xxhash64("movieId"))
@@ -55,12 +45,13 @@ def _proposals(set_films: DataFrame, set_count: int, least_similarity: float) ->
     buckets = materialize(
         hashed.groupBy("leader", "size", "copies")
         .agg(F.expr(f"array({bands})").alias("buckets"))
-        .select("leader", "size", "copies", F.explode("buckets").alias("bucket"))
-        .distinct()
+        .select("leader", "size", "copies", F.explode(F.array_distinct("buckets")).alias("bucket"))
     )
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    meeting = lookup_join(buckets, shared, "bucket", weight="count")
     sizes = F.col("a.size"), F.col("b.size")
     return (
-        tiled_pairs(buckets, ["bucket"], ["leader", "size", "copies"])
+        tiled_pairs(meeting, ["bucket"], ["leader", "size", "copies"], "count")
         .where(F.least(*sizes) / F.greatest(*sizes) >= least_similarity)
         .select("a", "b")
         .distinct()
@@ -103,29 +94,13 @@ def lookalike_raters(
     Every pair is true and carries exact values. About 1% of those right at the threshold are
     missed, fewer above it, and never one with identical films.
     """
-    rated = materialize(views.rated_pairs(ratings))
-    accounts = materialize(_accounts(rated, least_films))
-    film_sets = materialize(
-        accounts.groupBy("film_set", "size").agg(
-            F.min("userId").alias("leader"), F.count("*").alias("copies")
-        )
-    )
-    set_films = materialize(
-        lookup_join(
-            rated.withColumnRenamed("userId", "leader"),
-            film_sets.drop("film_set"),
-            "leader",
-            weight="size",
-        )
-    )
-    proposals = _proposals(set_films, film_sets.count(), least_similarity)
-    near = _verified(proposals, set_films, least_similarity)
+    sets = merge_copies(materialize(views.rated_pairs(ratings)), least_films)
+    proposals = _proposals(sets.films, sets.leaders().count(), least_similarity)
+    near = _verified(proposals, sets.films, least_similarity)
     itself = F.struct("leader", "size", "copies")
-    identical = film_sets.where("copies > 1").select(itself, itself, "size", F.lit(1.0))
+    identical = sets.leaders().where("copies > 1").select(itself, itself, "size", F.lit(1.0))
 
-    members = lookup_join(accounts, film_sets.drop("size"), "film_set", weight="copies").select(
-        "leader", "copies", "userId"
-    )
+    members = sets.members.drop("size")
     pairs = _with_accounts(_with_accounts(near.union(identical), members, "a"), members, "b")
     return pairs.where(
         (F.col("a.leader") != F.col("b.leader")) | (F.col("a_user") < F.col("b_user"))

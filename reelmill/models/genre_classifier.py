@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ TEXT_COLUMNS = ("title", "tagline", "overview")
 VOCABULARY_SIZE = 32_768
 MOST_GENRES = 128
 
-SMOOTHING = 0.05
+SMOOTHING = 0.03
 
 # Every text starts with this word, which keeps the vocabulary from being empty.
 START = "^"
@@ -42,7 +42,7 @@ def _film_texts(films: DataFrame, first_new_year: int) -> DataFrame:
 def predict_genres(films: DataFrame, first_new_year: int = 2015) -> DataFrame:
     """Learn from the earlier films that have a genre, and give all others a `predicted_genre`.
 
-    Word counts are scaled to unit length, which keeps a long text from making its `confidence`
+    TF-IDF weights are scaled to unit length, which keeps a long text from making its `confidence`
     certain. Both columns are null if there is nothing to learn from.
     """
     texts = materialize(_film_texts(films, first_new_year))
@@ -63,7 +63,8 @@ def predict_genres(films: DataFrame, first_new_year: int = 2015) -> DataFrame:
 
     stages = [
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        Normalizer(inputCol="counts", outputCol="features"),
+        IDF(inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
         NaiveBayes(smoothing=SMOOTHING, weightCol="weight"),
     ]
     return (

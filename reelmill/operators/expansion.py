@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup_join
 from reelmill.operators.sizing import spread
 
 ROWS_PER_CHUNK = 1 << 16
@@ -25,23 +24,21 @@ def count_up(table: DataFrame, last: Column, name: str) -> DataFrame:
     )
 
 
-def tiled_pairs(table: DataFrame, group: Sequence[str], member: Sequence[str]) -> DataFrame:
+def tiled_pairs(
+    table: DataFrame, group: Sequence[str], member: Sequence[str], group_size: str
+) -> DataFrame:
     """The unordered pairs of each group's members, as the structs `a` and `b` beside the group.
 
-    The first `member` column must be unique within a group, and `a` is the smaller in it. Large
-    groups are cut into blocks and each pair of blocks is a tile of its own, so no task holds more
-    than two blocks of a group. The output is still quadratic in the group's size: callers first
+    The first `member` column must be unique within a group, and `a` is the smaller in it. The column
+    `group_size` holds an upper bound of the group's size, the same on all its rows.
+
+    Large groups are cut into blocks and each pair of blocks is a tile of its own, so no task holds
+    more than two blocks of a group. The output is still quadratic in the group's size: callers first
     take out the groups, or merge the members, that they can account for more cheaply.
     """
     identity = member[0]
-    large = (
-        table.groupBy(*group)
-        .count()
-        .where(F.col("count") > MEMBERS_PER_BLOCK)
-        .select(*group, F.ceil(F.col("count") / MEMBERS_PER_BLOCK).alias("_blocks"))
-    )
-    blocks = F.coalesce("_blocks", F.lit(1))
-    copies = lookup_join(table, large, group, "left", weight="_blocks").select(
+    blocks = F.ceil(F.col(group_size) / MEMBERS_PER_BLOCK)
+    copies = table.select(
         *group,
         F.struct(*member).alias("_member"),
         F.pmod(F.xxhash64(identity), blocks).alias("_block"),

@@ -54,7 +54,7 @@ class MergeTable:
     counts only once Spark has marked it finished, so a stop midway leaves the previous state. The
     folder is a base, the whole merged table, while that is small and after every `MOST_DELTAS`
     batches. Otherwise it is a delta that holds the batch alone, and reading merges it in.
-    Folders before the latest base are never read again and can be expired.
+    Nothing is ever removed here; `superseded` names what a housekeeping job may empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform = _keep_all):
@@ -84,6 +84,13 @@ class MergeTable:
     def has(self, batch: str | int) -> bool:
         return any(version.batch == str(batch) for version in self._versions())
 
+    def superseded(self) -> list[str]:
+        """The folders before the latest base. Only their `_SUCCESS` marks are still needed."""
+        versions = self._versions()
+        live = self._live_paths(versions)
+        paths = (join_path(self.path, version.folder) for version in versions)
+        return [path for path in paths if path not in live]
+
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current content. `narrow` picks whole keys before the merge, to make it cheap."""
         paths = self._live_paths(self._versions())

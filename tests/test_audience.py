@@ -21,6 +21,7 @@ def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypat
     draw = random.Random(1)
     baskets = {"all": range(14), "most": range(12), "many": range(3, 13)}
     baskets |= {str(user): draw.sample(range(14), 4) for user in range(25)}
+    baskets |= {f"copy{user}": [0, 5, 13] for user in range(5)} | {"single": [2]}
     ratings = liking(spark, baskets)
     fans = {str(film): {user for user in baskets if film in baskets[user]} for film in range(14)}
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -125,6 +126,10 @@ def test_the_latest_rating_wins_in_any_order(spark, tmp_path, table_size):
     batches = [("3", "20"), ("5", "10"), ("3.5", "20"), ("2", "20"), ("n/a", "30")]
     for number, (rating, seconds) in enumerate(batches):
         current.merge(number, ratings_of(spark, [("u", "f", rating, seconds)]))
+    expired = [part for path in current.table.superseded() for part in Path(path).glob("part-*")]
+    assert expired
+    for part in expired:
+        part.unlink()
     assert rows_of(current.read()) == [("u", "f", 3.5, datetime(1970, 1, 1, 0, 0, 20))]
 
 

@@ -66,8 +66,9 @@ def test_member_join_meets_every_member_once(spark):
 def test_tiles_hold_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(expansion, "MEMBERS_PER_BLOCK", 4)
     groups = {"large": range(23), "small": range(3), "single": range(1)}
-    rows = [(name, member) for name, members in groups.items() for member in members]
-    pairs = expansion.tiled_pairs(spark.createDataFrame(rows, "g string, m int"), ["g"], ["m"])
+    rows = [(name, member, len(members)) for name, members in groups.items() for member in members]
+    table = spark.createDataFrame(rows, "g string, m int, size long")
+    pairs = expansion.tiled_pairs(table, ["g"], ["m"], "size")
     expected = [(g, *pair) for g in groups for pair in itertools.combinations(groups[g], 2)]
     assert_rows(pairs.select("g", "a.m", "b.m"), expected)
 
