@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.estimates import activity, distinct
-from reelmill.sources.scratch import store
+from reelmill.sources.folders import join_path
+from reelmill.sources.scratch import scratch_path, store
 from reelmill.sources.tables import films, ratings
 
 
@@ -15,9 +16,10 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_genre_reach(
     spark: SparkSession, data_dir: str, store_path: str | None = None
 ) -> DataFrame:
-    """Distinct raters per genre and year, from summaries that are stored for later questions."""
+    """Distinct raters per genre and year, from sketches kept as `summaries` for later questions."""
+    store_path = store_path or scratch_path(spark, "reach")
     summaries = distinct.genre_audience_summaries(films(spark, data_dir), ratings(spark, data_dir))
-    return distinct.reach_by_year(store(summaries, store_path))
+    return distinct.reach_by_year(store(summaries, join_path(store_path, "summaries")))
 
 
 def approx_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,25 +47,24 @@ def _traits() -> Column:
     )
 
 
-def predict_debuts(films: DataFrame, ratings: DataFrame, first_new_year: int = 2015) -> DataFrame:
-    """Learn from the rated earlier films, and give each later one a `predicted_mean`."""
-    is_new = F.year("release_date") >= first_new_year
-    dated = views.per_film(films, views.first_release()).select("id", is_new.alias("is_new")).dropna()
-    count = F.col("rating_count")
-    subjects = materialize(
-        dated.join(views.film_tallies(ratings), "id", "left")
-        .where(F.col("is_new") | count.isNotNull())
+def _subjects(films: DataFrame, ratings: DataFrame, first_new_year: int) -> DataFrame:
+    """The dated films: those that are `is_new`, and the rated others with a `label` and `weight`."""
+    is_new, count = F.year("release_date") >= first_new_year, F.col("rating_count")
+    return (
+        views.per_film(films, views.first_release())
+        .join(views.film_tallies(ratings), "id", "left")
+        .where(is_new | (~is_new & count.isNotNull()))
         .select(
             "id",
-            "is_new",
-            views.tally_mean().alias("label"),
-            (count / (count + HALF_WEIGHT_RATINGS)).alias("weight"),
+            is_new.alias("is_new"),
+            F.when(~is_new, views.tally_mean()).alias("label"),
+            F.when(~is_new, count / (count + HALF_WEIGHT_RATINGS)).alias("weight"),
         )
     )
-    older, new = subjects.where(~F.col("is_new")), subjects.where("is_new").select("id")
-    total_weight, mean = older.agg(F.sum("weight"), F.avg("label")).first()
 
-    traits = materialize(views.identified(films).select("id", F.explode(_traits()).alias("trait")).distinct())
+
+def _vocabulary(traits: DataFrame, older: DataFrame) -> list[str]:
+    """The commonest traits of the films to learn from."""
     commonest = (
         lookup_join(traits, older.select("id"), "id")
         .groupBy("trait")
@@ -74,19 +73,32 @@ def predict_debuts(films: DataFrame, ratings: DataFrame, first_new_year: int = 2
         .orderBy(F.desc("count"), "trait")
         .limit(MOST_TRAITS)
     )
-    vocabulary = [row.trait for row in commonest.collect()]
-    if not vocabulary:
-        return new.withColumn("predicted_mean", F.lit(mean or MIDDLE_RATING))
+    return [row.trait for row in commonest.collect()]
+
 
-    known = traits.where(F.col("trait").isin(vocabulary)).groupBy("id").agg(F.collect_set("trait").alias("traits"))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
+def _with_features(subjects: DataFrame, traits: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add the vector `features`, with a 1 for each of the vocabulary's traits that the film has."""
+    known = traits.where(F.col("trait").isin(vocabulary))
+    per_film = known.groupBy("id").agg(F.collect_set("trait").alias("traits"))
+    described = subjects.join(per_film, "id", "left")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    return encoder.transform(described.withColumn("traits", F.coalesce("traits", F.array())))
 
-    def encoded(some_films: DataFrame) -> DataFrame:
-        described = some_films.join(known, "id", "left")
-        return encoder.transform(described.withColumn("traits", F.coalesce("traits", F.array())))
 
+def predict_debuts(films: DataFrame, ratings: DataFrame, first_new_year: int = 2015) -> DataFrame:
+    """Learn from the rated earlier films, and give each later one a `predicted_mean`."""
+    is_new = F.col("is_new")
+    subjects = materialize(_subjects(films, ratings, first_new_year))
+    listed = views.identified(films).select("id", F.explode(_traits()).alias("trait"))
+    traits = materialize(listed.distinct())
+    total_weight, mean = subjects.agg(F.sum("weight"), F.avg("label")).first()
+    vocabulary = _vocabulary(traits, subjects.where(~is_new))
+    if not vocabulary:
+        return subjects.where(is_new).select("id", F.lit(mean or MIDDLE_RATING).alias("predicted_mean"))
+
+    encoded = materialize(_with_features(subjects, traits, vocabulary).drop("traits"))
     ridge = LinearRegression(
         weightCol="weight", solver="normal", standardization=False, regParam=PENALTY / total_weight
     )
-    predicted = ridge.fit(materialize(encoded(older))).transform(encoded(new))
+    predicted = ridge.fit(encoded.where(~is_new)).transform(encoded.where(is_new))
     return predicted.select("id", clip_stars(F.col("prediction")).alias("predicted_mean"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.functions.text import words
+from reelmill.operators.sizing import column_labels
 from reelmill.sources.scratch import materialize
 
 TEXT_COLUMNS = ("title", "tagline", "overview")
 
-# The model has a weight per word and genre and must fit every task, so both are the commonest.
-VOCABULARY_SIZE = 32_768
-MOST_GENRES = 128
+# The model has a weight per genre and word and must fit every task, which sets the vocabulary's size.
+MOST_WEIGHTS = 4_000_000
 
 SMOOTHING = 0.03
 
@@ -49,20 +49,23 @@ def predict_genres(films: DataFrame, first_new_year: int = 2015) -> DataFrame:
     lessons = texts.where("is_lesson").withColumn("genre", F.explode("genres"))
     questions = texts.where(~F.col("is_lesson")).select("id", "words")
 
-    commonest = lessons.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(MOST_GENRES)
-    names = F.lit([row.genre for row in commonest.collect()] or [None]).cast("array<string>")
+    genres = column_labels(lessons.select("genre").distinct().orderBy("genre"))
+    if not genres:
+        unknown = F.lit(None)
+        return questions.select(
+            "id",
+            unknown.cast("string").alias("predicted_genre"),
+            unknown.cast("double").alias("confidence"),
+        )
+
+    names = F.lit(genres)
     examples = lessons.select(
         "words",
         (F.array_position(names, F.col("genre")) - 1).alias("label"),
         (1 / F.size("genres")).alias("weight"),
-    ).where(F.col("label") >= 0)
-    if examples.isEmpty():
-        return questions.select(
-            "id", names[0].alias("predicted_genre"), F.lit(None).cast("double").alias("confidence")
-        )
-
+    )
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MOST_WEIGHTS // len(genres)),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         NaiveBayes(smoothing=SMOOTHING, weightCol="weight"),

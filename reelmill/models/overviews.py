@@ -20,6 +20,9 @@ from reelmill.sources.scratch import materialize
 WORD_BUCKETS = 1 << 18
 WORDS_AT_ONCE = 8_192
 
+# The keyword of films that have too few of their own, so that none goes unfiled.
+NO_WORD = -1
+
 MATCH_SCHEMA = "id string, similar_id string, score double"
 
 
@@ -30,10 +33,10 @@ def weighted_words(films: DataFrame) -> DataFrame:
     """
     hashing = HashingTF(inputCol="words", outputCol="used", numFeatures=WORD_BUCKETS, binary=True)
     used = materialize(hashing.transform(views.overview_words(films)).drop("words"))
-    if not used.isEmpty():
-        weighted = IDF(inputCol="used", outputCol="weighted", minDocFreq=2).fit(used).transform(used)
-    else:
+    if used.isEmpty():
         weighted = used.withColumn("weighted", F.col("used"))
+    else:
+        weighted = IDF(inputCol="used", outputCol="weighted", minDocFreq=2).fit(used).transform(used)
     vector = F.unwrap_udt("unit")
     unit = Normalizer(inputCol="weighted", outputCol="unit").transform(weighted)
     return unit.select("id", vector["indices"].alias("terms"), vector["values"].alias("weights"))
@@ -42,7 +45,8 @@ def weighted_words(films: DataFrame) -> DataFrame:
 def _drawers(texts: DataFrame, keywords: int, drawer_size: int) -> DataFrame:
     """`id` and `drawer`, once per keyword. Under a keyword, films are sorted by all their keywords."""
     by_weight = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)["terms"]
-    telling = texts.select("id", F.slice(F.array_append(by_weight, -1), 1, keywords).alias("keywords"))
+    most_telling = F.slice(F.array_append(by_weight, NO_WORD), 1, keywords)
+    telling = texts.select("id", most_telling.alias("keywords"))
     cards = materialize(telling.withColumn("keyword", F.explode("keywords")))
     card_count = cards.count()
     drawer_count = max(1, card_count // drawer_size)
@@ -63,6 +67,7 @@ def similar_overviews(
         raise ValueError(f"a drawer must hold {keywords * (k + 1)} cards to give a film {k} others")
 
     def nearest_in_drawer(drawer: pd.DataFrame) -> pd.DataFrame:
+        """Multiply a film by word matrix with itself, over the words that two of the films share."""
         drawer = drawer.drop_duplicates("id").sort_values("id")
         ids, weights = drawer["id"].to_numpy(), np.concatenate(drawer["weights"].to_numpy())
         film = np.repeat(np.arange(len(ids)), drawer["terms"].map(len))

@@ -1,6 +1,6 @@
 """The models, trained and applied on the tables of a data folder.
 
-What a job stores beside its result goes to `store_path`, or without one to the scratch folder.
+What a job stores beside its result goes under `store_path`, or without one to the scratch folder.
 """
 
 import logging
@@ -8,7 +8,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import views
-from reelmill.models import debuts, genre_classifier, offsets, overviews, recommendations, segments, themes
+from reelmill.models import (
+    debuts,
+    genre_classifier,
+    offsets,
+    overviews,
+    recommendations,
+    segments,
+    themes,
+)
 from reelmill.models.tastes import RatingModel
 from reelmill.sources.folders import join_path
 from reelmill.sources.scratch import scratch_path, store
@@ -57,9 +65,10 @@ def similar_films_by_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rater_segments(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Active users in eight segments by genre. Each segment's size and mean profile is stored."""
+    """Active users in eight segments by genre, whose sizes and profiles are stored as `segments`."""
+    store_path = store_path or scratch_path(spark, "audience")
     segmented = segments.segment_raters(films(spark, data_dir), ratings(spark, data_dir))
-    store(segments.describe_segments(segmented), store_path)
+    store(segments.describe_segments(segmented), join_path(store_path, "segments"))
     return segmented.select("userId", "film_count", "segment")
 
 

@@ -32,9 +32,11 @@ def _is_genre_shelf() -> Column:
 
 def _on_shelves(table: DataFrame) -> DataFrame:
     """Repeat each row for every `shelf` of its film's `genres`, with the `part` that counts there."""
-    shelves = F.transform(F.coalesce("genres", F.array()), lambda genre: F.concat(F.lit(GENRE_SHELF), genre))
+    genres = F.coalesce("genres", F.array())
+    genre_shelves = F.transform(genres, lambda genre: F.concat(F.lit(GENRE_SHELF), genre))
+    shelf = F.explode(F.array_append(genre_shelves, ALL_FILMS))
     part = F.when(_is_genre_shelf(), 1 / F.array_size("genres")).otherwise(1.0)
-    return table.withColumn("shelf", F.explode(F.array_append(shelves, ALL_FILMS))).withColumn("part", part)
+    return table.withColumn("shelf", shelf).withColumn("part", part)
 
 
 def _seen_films(ratings: DataFrame) -> DataFrame:

@@ -24,10 +24,13 @@ def genre_profiles(films: DataFrame, ratings: DataFrame, least_films: int) -> Da
     )
 
 
-def segment_raters(films: DataFrame, ratings: DataFrame, k: int = 8, least_films: int = 10) -> DataFrame:
+def segment_raters(
+    films: DataFrame, ratings: DataFrame, k: int = 8, least_films: int = 10
+) -> DataFrame:
     """The `genre_profiles` of the users with `least_films`, each with one of `k` `segment`s."""
     profiles = materialize(genre_profiles(films, ratings, least_films))
-    genres = column_labels(profiles.select(F.explode(F.map_keys("profile"))).distinct().orderBy("col"))
+    rated_genres = profiles.select(F.explode(F.map_keys("profile")).alias("genre")).distinct()
+    genres = column_labels(rated_genres.orderBy("genre"))
     if not genres:
         return profiles.withColumn("segment", F.lit(0))
     shares = F.transform(
@@ -38,19 +41,19 @@ def segment_raters(films: DataFrame, ratings: DataFrame, k: int = 8, least_films
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
-    """Per `segment`: its `user_count` and `mean_profile`, a map from genre to its mean share."""
+    """Per `segment`: its `user_count` and `mean_profile`, a map from genre to its mean share.
+
+    Each user is counted at the first entry of their profile, which saves a second pass.
+    """
     shares = (
         segmented.select("segment", F.posexplode("profile").alias("index", "genre", "share"))
         .groupBy("segment", "genre")
         .agg(F.sum("share").alias("share"), F.count_if(F.col("index") == 0).alias("firsts"))
     )
     totals = F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre", "share"))))
+    means = F.transform_values("totals", lambda _, total: total / F.col("user_count"))
     return (
         shares.groupBy("segment")
         .agg(F.sum("firsts").alias("user_count"), totals.alias("totals"))
-        .select(
-            "segment",
-            "user_count",
-            F.transform_values("totals", lambda _, total: total / F.col("user_count")).alias("mean_profile"),
-        )
+        .select("segment", "user_count", means.alias("mean_profile"))
     )

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.stars import clip_stars, is_valid_rating
+from reelmill import views
+from reelmill.functions.stars import clip_stars
 from reelmill.functions.vectors import dot, hashed_vector
 from reelmill.models.offsets import centred_pairs
 from reelmill.operators.iteration import Links, iterate
@@ -45,7 +46,8 @@ def _best_fit(rank: int) -> Column:
         row, column = np.triu_indices(rank + 1)
         matrices = np.empty((len(products), rank + 1, rank + 1))
         matrices[:, row, column] = matrices[:, column, row] = np.stack(products)
-        return pd.Series(list(np.linalg.solve(matrices + penalties, np.stack(targets)[..., None])[..., 0]))
+        solutions = np.linalg.solve(matrices + penalties, np.stack(targets)[..., None])
+        return pd.Series(list(solutions[..., 0]))
 
     return solve(F.array(*products), F.array(*targets)).alias("fit")
 
@@ -97,12 +99,13 @@ class RatingModel:
         film, user = F.col("_film"), F.col("_user")
         match = dot(*(F.slice(fit, 2, F.array_size(fit)) for fit in (film, user)))
         terms = (F.coalesce(term, F.lit(0.0)) for term in (film[0], user[0], match))
-        return fitted.select(*pairs.columns, clip_stars(sum(terms, self.mean)).alias("predicted_rating"))
+        predicted = clip_stars(sum(terms, self.mean))
+        return fitted.select(*pairs.columns, predicted.alias("predicted_rating"))
 
     def errors(self, ratings: DataFrame) -> DataFrame:
         """Over the valid ratings: the model's `rmse`, and `baseline_rmse`, that of the mean alone."""
-        judged = self.predict(ratings.where(is_valid_rating("rating")).select("userId", "movieId", "rating"))
-        rating = F.col("rating").cast("double")
+        judged = self.predict(views.scored(ratings).select("userId", "movieId", "stars"))
+        rating = F.col("stars")
         return judged.agg(
             F.count("*").alias("rating_count"),
             F.sqrt(F.avg(F.pow(rating - F.col("predicted_rating"), 2))).alias("rmse"),

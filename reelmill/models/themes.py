@@ -34,7 +34,8 @@ def _pulls(point: str, centres: list) -> Column:
 
 def _theme_words(uses: DataFrame, placed: DataFrame) -> DataFrame:
     """Per `theme`, the words whose films most exceed what the theme's size would give it."""
-    counts = materialize(uses.join(placed.select("id", "theme"), "id").groupBy("word", "theme").count())
+    themed_uses = uses.join(placed.select("id", "theme"), "id")
+    counts = materialize(themed_uses.groupBy("word", "theme").count())
     k_themes = counts.groupBy("theme").agg(F.sum("count").alias("theme_uses"))
     everywhere = counts.groupBy("word").agg(F.sum("count").alias("word_uses"))
     expected = F.col("word_uses") * (F.col("theme_uses") / counts.agg(F.sum("count")).scalar())
@@ -48,7 +49,7 @@ def _theme_words(uses: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def find_themes(films: DataFrame, k: int = 24, iterations: int = 4) -> DataFrame:
-    """Each film with an overview: its `mix` of up to `k` themes, its main `theme` and that one's words.
+    """Each film with an overview: its main `theme` of up to `k`, that one's words, and its `mix`.
 
     `mix` has one share per theme, in the order of their numbers, and adds up to 1.
     """
@@ -66,10 +67,9 @@ def find_themes(films: DataFrame, k: int = 24, iterations: int = 4) -> DataFrame
     )
     k_themes = _theme_words(uses, placed)
     total = F.aggregate("pulls", F.lit(0.0), lambda so_far, pull: so_far + pull)
+    mix = F.transform("pulls", lambda pull: pull / F.col("total"))
     return (
         placed.withColumn("total", total)
         .join(F.broadcast(k_themes), "theme")
-        .select(
-            "id", "theme", "theme_words", F.transform("pulls", lambda pull: pull / F.col("total")).alias("mix")
-        )
+        .select("id", "theme", "theme_words", mix.alias("mix"))
     )

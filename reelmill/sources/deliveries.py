@@ -16,6 +16,10 @@ from reelmill.sources.columns import MissingColumnsError
 from reelmill.sources.scratch import materialize
 
 LINES_PER_BLOCK = 65_536
+NUMBERS_PER_BYTE = 1 << 20
+
+# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
+ROWS_PER_TASK_ID = 1 << 33
 
 OPENS_QUOTED_CELL = r'(?:^|,)"(?:[^"]++|"")*+\z'
 CLOSES_QUOTED_CELL = r'^(?:[^"]++|"")*+"(?:,|\z)'
@@ -24,16 +28,17 @@ CLOSES_QUOTED_CELL = r'^(?:[^"]++|"")*+"(?:,|\z)'
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files under `path` as a table of lines, with each file's path as its `file_id`.
 
-    `line_no` counts on from the byte offset of the line's split: it has gaps, but keeps the order.
+    `line_no` has gaps, but keeps the order without a shuffle: it is the byte offset of the line's
+    split, widened, plus the line's number in its task. The table is stored, because another read
+    might cut the files differently.
     """
+    in_task = F.monotonically_increasing_id() % ROWS_PER_TASK_ID
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("arrival"),
+        (F.col("_metadata.file_block_start") * NUMBERS_PER_BYTE + in_task).alias("line_no"),
         F.col("value").alias("line"),
     )
-    in_split = F.row_number().over(Window.partitionBy("file_id", "offset").orderBy("arrival"))
-    return materialize(lines.select("file_id", (F.col("offset") + in_split).alias("line_no"), "line"))
+    return materialize(lines)
 
 
 def _occurrences(text: Column | str, character: str) -> Column:

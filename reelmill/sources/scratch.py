@@ -63,12 +63,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def store(table: DataFrame, path: str | None) -> DataFrame:
-    """Replace the Parquet table at `path`, or write a scratch table, and return a scan of it."""
-    spark = table.sparkSession
-    path = path or scratch_path(spark, "table")
+def store(table: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at `path` and return a scan of it."""
     table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -77,4 +75,4 @@ def materialize(table: DataFrame) -> DataFrame:
     This cuts the lineage as `checkpoint()` does. Later readers also get column pruning, and the
     planner gets the table's real size in place of an estimate that grows with every join.
     """
-    return store(table, None)
+    return store(table, scratch_path(table.sparkSession, "table"))

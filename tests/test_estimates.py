@@ -35,7 +35,7 @@ def test_many_repeated_titles_stay_within_the_bound(spark):
 def test_reach_per_year_and_for_a_span_from_the_stored_summaries(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     found = queries.approx_genre_reach(spark, data_dir, str(tmp_path)).collect()
-    span = distinct.reach_between(spark.read.parquet(str(tmp_path)), 2014, 2016).collect()
+    span = distinct.reach_between(spark.read.parquet(f"{tmp_path}/summaries"), 2014, 2016).collect()
     in_span = select(data_dir, REACH.format("year(day) BETWEEN 2014 AND 2016"))
     for estimates, exact in (
         (found, select(data_dir, REACH.format("true"))),

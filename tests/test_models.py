@@ -181,7 +181,7 @@ def test_segments_are_tight_and_described(spark, medium_dir, tmp_path):
     tallies = [Counter(g for film in rated[row.userId] for g in genres.get(film, ())) for row in segments]
     profiles = np.array([[tally[name] / tally.total() for name in names] for tally in tallies])
     numbers, within = np.array([row.segment for row in segments]), 0
-    described = spark.read.parquet(str(tmp_path)).collect()
+    described = spark.read.parquet(f"{tmp_path}/segments").collect()
     assert sorted(row.segment for row in described) == list(range(8))
     for segment, user_count, mean_profile in described:
         members = profiles[numbers == segment]
