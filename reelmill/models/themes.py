@@ -13,6 +13,7 @@ from reelmill.functions.vectors import dot
 from reelmill.models.clustering import embed, fit_clusters
 from reelmill.operators.ordering import top_per_group
 from reelmill.operators.sizing import spread
+from reelmill.sources.literals import empty_table
 from reelmill.sources.scratch import materialize
 
 SCHEMA = "id string, theme int, theme_words string, mix array<double>"
@@ -56,7 +57,7 @@ def find_themes(films: DataFrame, k: int = 24, iterations: int = 4) -> DataFrame
     texts = spread(views.overview_words(films), "id")
     uses = materialize(texts.select("id", F.explode(F.array_distinct("words")).alias("word")))
     if uses.isEmpty():
-        return films.sparkSession.createDataFrame([], SCHEMA)
+        return empty_table(films.sparkSession, SCHEMA)
     points = embed(uses, "id", "word", k, iterations)
     themes = fit_clusters(points, k, "theme")
 

@@ -20,6 +20,7 @@ from reelmill.sources.columns import (
 from reelmill.sources.csv_files import read_catalog, read_ratings
 from reelmill.sources.deliveries import Delivery
 from reelmill.sources.json_folders import read_json_folder, table_folder, write_json_folder
+from reelmill.sources.literals import literal_table
 from reelmill.sources.parallel import run_together
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def run_reports(
     finally:
         for table in shared:
             table.unpersist()
-    return films.sparkSession.createDataFrame(sizes, "report string, row_count bigint, column_count int")
+    return literal_table(films.sparkSession, sizes, "report string, row_count bigint, column_count int")
 
 
 def run_report_job(

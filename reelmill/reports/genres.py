@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.list_cells import genre_elements, genre_names
 from reelmill.operators.sizing import column_labels
 from reelmill.sources.columns import require_columns
+from reelmill.sources.literals import empty_table
 from reelmill.sources.scratch import materialize
 
 # How the wide report names its columns: the lower-cased genre, or NAMELESS, plus COLUMN_SUFFIX.
@@ -60,7 +61,7 @@ def report_columns(wide: DataFrame) -> DataFrame:
     """A one-row report turned on its side: `column_position`, `column_name` and `total`."""
     schema = "column_position int, column_name string, total bigint"
     if not wide.columns:
-        return wide.sparkSession.createDataFrame([], schema)
+        return empty_table(wide.sparkSession, schema)
     cells = [
         F.struct(
             F.lit(position).alias("column_position"),

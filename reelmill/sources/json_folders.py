@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.sources.folders import join_path
+from reelmill.sources.literals import empty_table
 from reelmill.sources.parallel import run_together
 
 
@@ -23,7 +24,7 @@ def write_json_folder(table: DataFrame, output_path: str, name: str) -> None:
     if table.columns:
         table.write.mode("overwrite").json(folder, ignoreNullFields=True)
     else:
-        table.sparkSession.createDataFrame([], "line string").write.mode("overwrite").json(folder)
+        empty_table(table.sparkSession, "line string").write.mode("overwrite").json(folder)
 
 
 def write_json_folders(tables: Mapping[str, DataFrame], output_path: str) -> None:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.sources.folders import exists, finished_folders, folder_bytes, join_path
+from reelmill.sources.literals import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-REWRITE_BYTES = 4 << 20
-MOST_DELTAS = 16
+SMALL_FOLDER_BYTES = 4 << 20
 
 
 def _checked(batch: str | int) -> str:
@@ -33,27 +33,39 @@ def _keep_all(rows: DataFrame) -> DataFrame:
 
 
 class _Version(NamedTuple):
+    """A folder that holds the batches from the one numbered `since` up to its own."""
+
     number: int
-    kind: str
+    since: int
     batch: str
 
     @classmethod
     def parse(cls, folder: str) -> "_Version":
-        number, kind, batch = folder.split("-", 2)
-        return cls(int(number), kind, batch)
+        number, since, batch = folder.split("-", 2)
+        return cls(int(number), int(since), batch)
 
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.batch}"
+        return f"{self.number:010d}-{self.since:010d}-{self.batch}"
+
+
+def _live(versions: list[_Version]) -> list[_Version]:
+    """The versions that no later one has taken in."""
+    live = []
+    for version in versions:
+        live = [earlier for earlier in live if earlier.number < version.since] + [version]
+    return live
 
 
 class MergeTable:
     """A table whose content is `merge` applied to all the rows that it was ever given.
 
     `merge` must be associative, like a sum or a maximum per key. Each batch adds one folder, which
-    counts only once Spark has marked it finished, so a stop midway leaves the previous state. The
-    folder is a base, the whole merged table, while that is small and after every `MOST_DELTAS`
-    batches. Otherwise it is a delta that holds the batch alone, and reading merges it in.
+    counts only once Spark has marked it finished, so a stop midway leaves the previous state, and
+    reading merges the folders. A new folder also takes in those that are small, or no larger than
+    all after them together. So n batches leave about log n folders to read, and a large history is
+    rewritten only when as much again has arrived.
+
     Nothing is ever removed here; `superseded` names what a housekeeping job may empty.
     """
 
@@ -66,54 +78,54 @@ class MergeTable:
     def _versions(self) -> list[_Version]:
         return [_Version.parse(folder) for folder in finished_folders(self.spark, self.path)]
 
-    def _live_paths(self, versions: list[_Version]) -> list[str]:
-        start = max((version.number for version in versions if version.kind == "base"), default=0)
-        return [join_path(self.path, v.folder) for v in versions if v.number >= start]
+    def _path(self, version: _Version) -> str:
+        return join_path(self.path, version.folder)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, versions))
 
-    def _commit(self, versions: list[_Version], kind: str, batch: str, rows: DataFrame) -> None:
-        version = _Version(versions[-1].number + 1 if versions else 1, kind, batch)
-        rows.write.options(**MARK_FINISHED).parquet(
-            join_path(self.path, version.folder), mode="overwrite"
-        )
+    def _worth_taking_in(self, live: list[_Version]) -> list[_Version]:
+        sizes = [folder_bytes(self.spark, self._path(version)) for version in live]
+        for index, size in enumerate(sizes):
+            if size <= max(SMALL_FOLDER_BYTES, sum(sizes[index + 1 :])):
+                return live[index:]
+        return []
+
+    def _commit(self, live: list[_Version], taken_in: list[_Version], batch: str, rows: DataFrame):
+        number = live[-1].number + 1 if live else 1
+        version = _Version(number, taken_in[0].since if taken_in else number, batch)
+        rows.write.options(**MARK_FINISHED).parquet(self._path(version), mode="overwrite")
 
     def has(self, batch: str | int) -> bool:
         return any(version.batch == str(batch) for version in self._versions())
 
     def superseded(self) -> list[str]:
-        """The folders before the latest base. Only their `_SUCCESS` marks are still needed."""
+        """The folders that later ones have taken in. Only their `_SUCCESS` marks are still needed."""
         versions = self._versions()
-        live = self._live_paths(versions)
-        paths = (join_path(self.path, version.folder) for version in versions)
-        return [path for path in paths if path not in live]
+        return [self._path(version) for version in sorted(set(versions) - set(_live(versions)))]
 
-    def read(self, narrow: Transform | None = None) -> DataFrame:
+    def read(self, narrow: Transform = _keep_all) -> DataFrame:
         """The current content. `narrow` picks whole keys before the merge, to make it cheap."""
-        paths = self._live_paths(self._versions())
-        rows = narrow(self._scan(paths)) if narrow else self._scan(paths)
-        return self.merge(rows) if len(paths) > 1 else rows
+        live = _live(self._versions())
+        rows = narrow(self._scan(live))
+        return self.merge(rows) if len(live) > 1 else rows
 
     def apply(self, batch: str | int, rows: DataFrame) -> None:
         """Merge a batch in, unless one of that name is in already."""
         batch, versions = _checked(batch), self._versions()
-        if any(version.batch == batch for version in versions):
-            return
-        live = self._live_paths(versions)
-        rewrite = len(live) > MOST_DELTAS or (
-            sum(folder_bytes(self.spark, path) for path in live) <= REWRITE_BYTES
-        )
-        if rewrite and live:
-            rows = self._scan(live).unionByName(rows)
-        self._commit(versions, "base" if rewrite else "delta", batch, self.merge(rows))
+        if all(version.batch != batch for version in versions):
+            live = _live(versions)
+            taken_in = self._worth_taking_in(live)
+            self._commit(live, taken_in, batch, self.merge(self._scan(taken_in).unionByName(rows)))
 
     def replace(self, batch: str | int, rows: DataFrame) -> None:
         """Make the rows the whole content in one step, unless that batch is in already."""
-        if not self.has(batch):
-            self._commit(self._versions(), "base", _checked(batch), rows)
+        batch, versions = _checked(batch), self._versions()
+        if all(version.batch != batch for version in versions):
+            live = _live(versions)
+            self._commit(live, live, batch, rows)
 
 
 class MonthlyLog:
@@ -142,5 +154,5 @@ class MonthlyLog:
             paths = [join_path(self.path, f"month={month}") for month in sorted(set(months))]
         paths = [path for path in paths if exists(self.spark, path)]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)

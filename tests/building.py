@@ -1,5 +1,6 @@
 """Tables from a few literal rows."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.sources.columns import CATALOG_COLUMNS, RATING_COLUMNS
@@ -7,8 +8,8 @@ from reelmill.sources.columns import CATALOG_COLUMNS, RATING_COLUMNS
 
 def text_table(spark: SparkSession, columns, rows) -> DataFrame:
     """Short rows are filled up with nulls."""
-    padded = [(*row, *[None] * (len(columns) - len(row))) for row in rows]
-    return spark.createDataFrame(padded, ", ".join(f"`{name}` string" for name in columns))
+    schema = pa.schema(dict.fromkeys(columns, pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema))
 
 
 def ratings_of(spark: SparkSession, rows) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 
+# Tiny queries end before the optimizing compiler could pay for itself.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +16,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxPlanStringLength", "20000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")

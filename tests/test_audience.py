@@ -29,7 +29,8 @@ def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypat
     for film, own in fans.items():
         scored = [(-len(own & f) / len(own | f), -len(own & f), o) for o, f in fans.items() if o != film]
         best = sorted(one for one in scored if -one[1] >= 3)[:5]
-        nearest += [(film, n, other, -shared, -score) for n, (score, shared, other) in enumerate(best, 1)]
+        for place, (score, shared, other) in enumerate(best, 1):
+            nearest.append((film, place, other, -shared, -score))
     assert_rows(neighbours.similar_films(ratings, k=5), nearest)
 
     rules = []

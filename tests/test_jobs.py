@@ -113,12 +113,22 @@ def test_the_ratings_load_stores_by_month_and_keeps_every_other_row(spark, tmp_p
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), set_aside)
 
 
-@pytest.fixture(params=["rewritten", "in deltas"])
+@pytest.fixture(params=["small", "large"])
 def table_size(request, monkeypatch):
     """Run once as a small stored table would, and once as a large one."""
-    if request.param == "in deltas":
-        monkeypatch.setattr(stored, "REWRITE_BYTES", 0)
-        monkeypatch.setattr(stored, "MOST_DELTAS", 2)
+    if request.param == "large":
+        monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
+
+
+def test_small_batches_leave_few_folders_and_the_history_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
+    table = stored.MergeTable(spark, str(tmp_path), "id bigint")
+    table.apply("history", spark.range(50_000))
+    for number in range(12):
+        table.apply(number, spark.range(1, numPartitions=1))
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(folders) <= 5 and any(folder.endswith("history") for folder in folders)
+    assert table.read().count() == 50_012
 
 
 def test_the_latest_rating_wins_in_any_order(spark, tmp_path, table_size):

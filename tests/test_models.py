@@ -72,11 +72,13 @@ def test_recommendations_are_the_best_by_brute_force(spark, odd_dir, without_bro
         return sum(parts, Counter())
 
     usual = interests(raters.elements())
-    found = grouped((row.userId, row[1:]) for row in queries.film_recommendations(spark, odd_dir).collect())
+    lists = queries.film_recommendations(spark, odd_dir).collect()
+    found = grouped((row.userId, row[1:]) for row in lists)
     assert set(found) <= set(scored)
     for user, films in scored.items():
         scores = {film: float(count) for film, count in raters.items() if film not in seen[user]}
-        for genre, interest in sorted(interests(films).items(), key=lambda i: (-round(i[1], 6), i[0]))[:1]:
+        keenest_first = sorted(interests(films).items(), key=lambda item: (-round(item[1], 6), item[0]))
+        for genre, interest in keenest_first[:1]:
             boost = 1 + interest / (recommendations.PRIOR_FILMS * usual[genre] / raters.total())
             for film in (film for film in scores if genre in genres.get(film, ())):
                 scores[film] *= max(1, boost / len(genres[film]))
@@ -89,7 +91,8 @@ def test_recommendations_are_the_best_by_brute_force(spark, odd_dir, without_bro
 
 
 def test_recommendations_beat_the_most_popular_films(spark, medium_dir, tmp_path):
-    lists = {(r.userId, r.movieId) for r in queries.film_recommendations(spark, medium_dir, str(tmp_path)).collect()}
+    recommended = queries.film_recommendations(spark, medium_dir, str(tmp_path))
+    lists = {(row.userId, row.movieId) for row in recommended.collect()}
     later = set(select(medium_dir, "SELECT userId, movieId FROM feed"))
     seen = grouped(select(medium_dir, "SELECT userId, movieId FROM history"))
     popular = select(
@@ -105,7 +108,8 @@ def test_recommendations_beat_the_most_popular_films(spark, medium_dir, tmp_path
     distinct_films = len({film for _, film in lists})
     assert len(lists & later) >= len(baseline & later)
     assert distinct_films > len({film for _, film in baseline})
-    assert_rows(spark.read.parquet(f"{tmp_path}/hits"), [(len(baseline), len(lists & later), distinct_films)])
+    reported = spark.read.parquet(f"{tmp_path}/hits")
+    assert_rows(reported, [(len(baseline), len(lists & later), distinct_films)])
 
 
 def test_genres_of_recent_films_are_predicted_from_their_text(spark, medium_dir):
@@ -143,8 +147,9 @@ def test_debuts_beat_the_older_mean_without_seeing_their_own_reception(spark, me
 
 def test_similar_overviews_share_genres(spark, medium_dir):
     genres = genres_in(medium_dir)
-    pairs = [(row.id, row.similar_id) for row in queries.similar_films_by_overview(spark, medium_dir).collect()]
-    assert genre_agreement(pairs, genres) >= 1.5 * genre_agreement(itertools.combinations(genres, 2), genres)
+    pairs = queries.similar_films_by_overview(spark, medium_dir).select("id", "similar_id").collect()
+    by_chance = genre_agreement(itertools.combinations(genres, 2), genres)
+    assert genre_agreement(pairs, genres) >= 1.5 * by_chance
 
 
 @pytest.mark.parametrize("drawer_size", [24, 256])
@@ -157,9 +162,11 @@ def test_overview_scores_are_exact_cosines_of_whole_texts(spark, monkeypatch, dr
     uses = Counter(word for words in texts.values() for word in words)
     squares = {word: math.log((len(texts) + 1) / (count + 1)) ** 2 for word, count in uses.items()}
 
+    def product(a, b):
+        return sum(squares[word] for word in texts[a] & texts[b])
+
     def cosine(a, b):
-        shared, *own = (sum(squares[w] for w in words) for words in (texts[a] & texts[b], texts[a], texts[b]))
-        return shared / math.sqrt(math.prod(own))
+        return product(a, b) / math.sqrt(product(a, a) * product(b, b))
 
     found = overviews.similar_overviews(films_of(spark, films), drawer_size=drawer_size).collect()
     assert Counter(row.id for row in found) == dict.fromkeys(texts, 5)
@@ -175,10 +182,12 @@ def test_segments_are_tight_and_described(spark, medium_dir, tmp_path):
     genres = genres_in(medium_dir)
     rated = grouped(select(medium_dir, f"SELECT userId, movieId FROM history WHERE {KNOWN}"))
     counts = {user: len(films & genres.keys()) for user, films in rated.items()}
-    assert {row.userId: row.film_count for row in segments} == {u: n for u, n in counts.items() if n >= 10}
+    active = {user: count for user, count in counts.items() if count >= 10}
+    assert {row.userId: row.film_count for row in segments} == active
 
     names = sorted(set().union(*genres.values()))
-    tallies = [Counter(g for film in rated[row.userId] for g in genres.get(film, ())) for row in segments]
+    baskets = [rated[row.userId] for row in segments]
+    tallies = [Counter(genre for film in films for genre in genres.get(film, ())) for films in baskets]
     profiles = np.array([[tally[name] / tally.total() for name in names] for tally in tallies])
     numbers, within = np.array([row.segment for row in segments]), 0
     described = spark.read.parquet(f"{tmp_path}/segments").collect()
@@ -194,10 +203,8 @@ def test_segments_are_tight_and_described(spark, medium_dir, tmp_path):
 def test_planted_themes_are_found_and_named(spark):
     draw = random.Random(1)
     stems = ["sea", "heist", "opera"]
-    films = [
-        {"id": str(n), "overview": "The " + " ".join(f"{stems[n % 3]}{draw.randrange(15)}" for _ in range(9))}
-        for n in range(150)
-    ]
+    texts = [" ".join(f"{stem}{draw.randrange(15)}" for _ in range(9)) for stem in stems * 50]
+    films = [{"id": str(number), "overview": f"The {text}"} for number, text in enumerate(texts)]
     found = themes.find_themes(films_of(spark, films), k=3).collect()
     assert len(found) == 150 and len({(int(row.id) % 3, row.theme) for row in found}) == 3
     for film, theme, words, mix in found:
@@ -207,9 +214,13 @@ def test_planted_themes_are_found_and_named(spark):
 
 DESCRIBED = r"SELECT DISTINCT id FROM films WHERE id IS NOT NULL AND regexp_matches(overview, '\pL')"
 ANSWERED = {
-    queries.rating_prediction: (f"SELECT delivery_id FROM feed WHERE {KNOWN}", "predicted_rating BETWEEN 0.5 AND 5"),
+    queries.rating_prediction: (
+        f"SELECT delivery_id FROM feed WHERE {KNOWN}",
+        "predicted_rating BETWEEN 0.5 AND 5",
+    ),
     queries.genre_prediction: (
-        "SELECT id FROM film EXCEPT SELECT id FROM film JOIN film_genres USING (id) WHERE year(released) < 2015",
+        "SELECT id FROM film EXCEPT "
+        "SELECT id FROM film JOIN film_genres USING (id) WHERE year(released) < 2015",
         "predicted_genre IS NOT NULL AND confidence BETWEEN 0 AND 1",
     ),
     queries.new_film_rating_prediction: (

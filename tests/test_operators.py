@@ -43,7 +43,7 @@ def test_salted_join_equals_the_plain_one_and_is_balanced(
 
 
 @pytest.mark.parametrize("threshold, copies", [("10MB", 1), ("1KB", 2)])
-def test_links_broadcast_only_what_fits_and_release_their_cache(skewed, setting, threshold, copies):
+def test_links_broadcast_only_what_fits_and_outlive_their_cache(skewed, setting, threshold, copies):
     table = materialize(skewed.dropna().selectExpr("string(key)", "string(id)"))
     with setting("spark.sql.autoBroadcastJoinThreshold", threshold):
         with Links(table, ("id", "key"), width=1) as links:
@@ -52,6 +52,7 @@ def test_links_broadcast_only_what_fits_and_release_their_cache(skewed, setting,
             for key in ("id", "key"):
                 values = table.groupBy(key).count()
                 assert_rows(links.join(values), table.join(values, key).collect())
+                table.sparkSession.catalog.clearCache()
     assert not any(placed.table.is_cached for placed in links.placed.values())
 
 

@@ -28,7 +28,7 @@ def feed(spark, tmp_path, monkeypatch):
 
     The last batch is stopped after its first write, and again after its last one.
     """
-    monkeypatch.setattr(stored, "REWRITE_BYTES", 0)
+    monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
     arrivals, folder = str(tmp_path / "arrivals"), str(tmp_path / "job")
 
     def stop_after(patch, owner, method):
