@@ -12,15 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.audience.film_sets import merge_copies
+from reelmill.audience.film_sets import FILM_SET, merge_copies
 from reelmill.operators.expansion import tiled_pairs
 from reelmill.operators.joins import lookup_join
 from reelmill.sources.scratch import materialize
 
 MASK_BITS = 63
 
-FILM_SET = ("leader", "copies", "size")
-
 
 @dataclass(frozen=True)
 class Fandom:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelmill.operators.joins import lookup_join
 from reelmill.sources.scratch import materialize
 
+FILM_SET = ("leader", "size", "copies")
+
 
 @dataclass(frozen=True)
 class FilmSets:

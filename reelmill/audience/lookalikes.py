@@ -2,7 +2,8 @@
 
 Accounts with identical films are merged first, so a ring of copies costs no more than one account
 until its pairs are listed. MinHash bands then propose pairs of the remaining film sets, and each
-proposal is checked against the real films.
+proposal is checked against the real films. Sets that crowd a bucket only because they all hold the
+same popular films are told apart by their rare ones before any pair is formed.
 """
 
 import math
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.audience.film_sets import merge_copies
+from reelmill.audience.film_sets import FILM_SET, FilmSets, merge_copies
 from reelmill.operators.expansion import MEMBERS_PER_BLOCK, tiled_pairs
 from reelmill.operators.joins import lookup_join, member_join
+from reelmill.operators.ordering import number_rows
 from reelmill.sources.scratch import materialize
 
+CROWDED_BUCKET = 64
 FILMS_PER_BLOCK = 16_384
 LEAST_HASHES_PER_BAND = 6
 
@@ -36,32 +39,62 @@ def banding(set_count: int, least_similarity: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_RATE, miss_per_band)), width
 
 
-def _proposals(set_films: DataFrame, set_count: int, least_similarity: float) -> DataFrame:
-    """Distinct pairs of film sets that agree on a whole band and are near enough in size."""
-    hashed = set_films.withColumn("hash", F.xxhash64("movieId"))
+def _band_buckets(set_films: DataFrame, set_count: int, least_similarity: float) -> DataFrame:
+    """Each film set with one `bucket` per band."""
     count, width = banding(set_count, least_similarity)
     least = [f"min(xxhash64(hash, {seed}))" for seed in range(count * width)]
     bands = ", ".join(f"xxhash64({', '.join(least[band::count])})" for band in range(count))
-    buckets = materialize(
-        hashed.groupBy("leader", "size", "copies")
+    return (
+        set_films.withColumn("hash", F.xxhash64("movieId"))
+        .groupBy(*FILM_SET)
         .agg(F.expr(f"array({bands})").alias("buckets"))
-        .select("leader", "size", "copies", F.explode(F.array_distinct("buckets")).alias("bucket"))
+        .select(*FILM_SET, F.explode(F.array_distinct("buckets")).alias("bucket"))
     )
+
+
+def _in_company(buckets: DataFrame) -> DataFrame:
+    """The rows that aren't alone in their bucket, with its `count`, as a stored table."""
+    buckets = materialize(buckets)
     shared = buckets.groupBy("bucket").count().where("count > 1")
-    meeting = lookup_join(buckets, shared, "bucket", weight="count")
+    return materialize(lookup_join(buckets, shared, "bucket", weight="count"))
+
+
+def _by_rare_films(crowded: DataFrame, set_films: DataFrame, least_similarity: float) -> DataFrame:
+    """Divide buckets by the rarest films of their sets, which loses no true pair.
+
+    Two sets that are alike enough share a film among their rarest, since the other films alone are
+    too few (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins", 2006).
+    """
+    owners = crowded.groupBy("leader").agg(F.collect_list("bucket").alias("buckets"))
+    films = materialize(lookup_join(set_films, owners, "leader"))
+    holders = films.groupBy("movieId").agg(F.count("*").alias("holders"))
+    counted = lookup_join(films, holders, "movieId", weight="holders")
+    ranked = number_rows(counted, ["leader"], ["holders", "movieId"], "rarity")
+    rare = ranked.where((F.col("size") - F.col("rarity") + 1) / F.col("size") >= least_similarity)
+    parts = F.transform("buckets", lambda bucket: F.xxhash64(bucket, "movieId"))
+    return rare.select(*FILM_SET, F.explode(parts).alias("bucket"))
+
+
+def proposals(sets: FilmSets, least_similarity: float) -> DataFrame:
+    """Distinct pairs of film sets, `a` and `b`, that share a bucket and are near enough in size."""
+    buckets = _in_company(_band_buckets(sets.films, sets.leaders().count(), least_similarity))
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    if not buckets.where(is_crowded).isEmpty():
+        divided = _by_rare_films(buckets.where(is_crowded), sets.films, least_similarity)
+        buckets = buckets.where(~is_crowded).unionByName(_in_company(divided))
     sizes = F.col("a.size"), F.col("b.size")
     return (
-        tiled_pairs(meeting, ["bucket"], ["leader", "size", "copies"], "count")
+        tiled_pairs(buckets, ["bucket"], FILM_SET, "count")
         .where(F.least(*sizes) / F.greatest(*sizes) >= least_similarity)
         .select("a", "b")
         .distinct()
     )
 
 
-def _verified(proposals: DataFrame, set_films: DataFrame, least_similarity: float) -> DataFrame:
+def _verified(proposed: DataFrame, set_films: DataFrame, least_similarity: float) -> DataFrame:
     """The proposals that hold, with their exact `shared_films` and `similarity`."""
     films_of_a = member_join(
-        proposals.select("a", "b", "a.leader", "a.size"),
+        proposed.select("a", "b", "a.leader", "a.size"),
         set_films.select("leader", "size", "movieId"),
         on="leader",
         member="movieId",
@@ -95,9 +128,8 @@ def lookalike_raters(
     missed, fewer above it, and never one with identical films.
     """
     sets = merge_copies(materialize(views.rated_pairs(ratings)), least_films)
-    proposals = _proposals(sets.films, sets.leaders().count(), least_similarity)
-    near = _verified(proposals, sets.films, least_similarity)
-    itself = F.struct("leader", "size", "copies")
+    near = _verified(proposals(sets, least_similarity), sets.films, least_similarity)
+    itself = F.struct(*FILM_SET)
     identical = sets.leaders().where("copies > 1").select(itself, itself, "size", F.lit(1.0))
 
     members = sets.members.drop("size")

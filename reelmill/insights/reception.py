@@ -12,6 +12,7 @@ from reelmill.functions.stars import POINTS_PER_STAR, mean_stars
 from reelmill.functions.text import number
 from reelmill.functions.times import month_number, utc_day, utc_month
 from reelmill.operators.joins import lookup_join
+from reelmill.sources.scratch import materialize
 
 
 def _film_ratings(ratings: DataFrame) -> DataFrame:
@@ -72,9 +73,9 @@ def rating_bursts(
 ) -> DataFrame:
     """The days on which a film got `least_ratings` and `factor` times its recent daily average."""
     day = utc_day("seconds").alias("day")
-    days = views.tally(views.timed(_film_ratings(ratings)), "movieId", day)
+    days = materialize(views.tally(views.timed(_film_ratings(ratings)), "movieId", day))
     is_busy = F.col("rating_count") >= least_ratings
-    busy_films = days.where(is_busy).select("movieId").distinct()
+    busy_films = materialize(days.where(is_busy).select("movieId").distinct())
     prior = Window.partitionBy("movieId").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
     return (
         days.join(busy_films, "movieId")

@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from reelmill import views
 from reelmill.audience import communities, lookalikes, neighbours, queries
+from reelmill.audience.film_sets import merge_copies
 from reelmill.operators import expansion
 from tests.building import ratings_of
 from tests.comparing import assert_rows, select
@@ -68,6 +70,16 @@ def test_rings_of_copies_and_near_copies_are_found(spark, without_broadcasts, mo
     assert_finds_lookalikes(lookalikes.lookalike_raters(liking(spark, baskets)), baskets)
 
 
+def test_a_core_of_popular_films_does_not_make_everyone_a_suspect(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "CROWDED_BUCKET", 4)
+    baskets = {str(n): [*range(18), *(f"{n}-{own}" for own in range(6))] for n in range(200)}
+    baskets |= {f"twin{n}": [*baskets[str(n)][:-1], "swapped"] for n in range(20)}
+    ratings = liking(spark, baskets)
+    assert_finds_lookalikes(lookalikes.lookalike_raters(ratings), baskets)
+    sets = merge_copies(views.rated_pairs(ratings), least_films=20)
+    assert lookalikes.proposals(sets, 0.8).count() < 2 * len(baskets)
+
+
 def test_lookalikes_in_the_sample(spark, medium_dir):
     baskets = defaultdict(set)
     for user, film in select(medium_dir, "SELECT userId, movieId FROM ratings"):
