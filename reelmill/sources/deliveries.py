@@ -16,6 +16,7 @@ from reelmill.sources.columns import MissingColumnsError
 from reelmill.sources.scratch import materialize
 
 LINES_PER_BLOCK = 65_536
+RUNAWAY_LINES = 32_768
 NUMBERS_PER_BYTE = 1 << 20
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
@@ -50,7 +51,8 @@ def whole_records(lines: DataFrame) -> DataFrame:
 
     A line with an odd number of quotes is an edge: it opens such a cell or closes it. Counting a
     file's edges, block by block, tells each line whether it is inside one. A quote in the middle
-    of an unquoted cell is no edge, and a cell that never closes doesn't swallow the rest of the file.
+    of an unquoted cell is no edge. Stray quotes can't swallow a file: lines stay records of their own
+    if their cell never closes, or if their block has `RUNAWAY_LINES` and not a single edge.
     """
     line = F.col("line")
     is_edge = (_occurrences(line, '"') % 2 == 1) & (
@@ -70,10 +72,11 @@ def whole_records(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_id")
     blocks = (
         marked.groupBy("file_id", "block")
-        .agg(F.sum("edges").alias("edges"))
+        .agg(F.sum("edges").alias("edges"), F.count("*").alias("lines"))
         .select(
             "file_id",
             "block",
+            ((F.col("edges") == 0) & (F.col("lines") >= RUNAWAY_LINES)).alias("is_runaway"),
             edges_before(file.orderBy("block")).alias("before_block"),
             F.sum("edges").over(file).alias("in_file"),
         )
@@ -84,7 +87,7 @@ def whole_records(lines: DataFrame) -> DataFrame:
     )
     opening_edge = F.col("before") - F.col("before") % 2
     is_inside = (F.col("edges") == 1) | (F.col("before") % 2 == 1)
-    is_closed = opening_edge + 2 <= F.col("in_file")
+    is_closed = (opening_edge + 2 <= F.col("in_file")) & ~F.col("is_runaway")
     placed = materialize(
         placed.select(
             "file_id", "line_no", "line", F.when(is_inside & is_closed, opening_edge).alias("cell")
