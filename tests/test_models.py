@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.audience.queries import film_communities
 from reelmill.models import debuts, genre_classifier, overviews, queries, recommendations, themes
 from reelmill.models.tastes import RatingModel
 from reelmill.sources import tables
@@ -212,6 +213,19 @@ def test_planted_themes_are_found_and_named(spark):
         assert all(word.startswith(stems[int(film) % 3]) for word in words.split())
 
 
+@pytest.mark.parametrize(
+    "query, film, group",
+    [(queries.overview_themes, "id", "theme"), (film_communities, "movieId", "community")],
+    ids=["themes", "communities"],
+)
+def test_groups_found_without_genres_agree_with_them(spark, medium_dir, query, film, group):
+    genres = genres_in(medium_dir)
+    groups = grouped(query(spark, medium_dir).select(group, film).collect())
+    together = (pair for members in groups.values() for pair in itertools.combinations(members, 2))
+    by_chance = genre_agreement(itertools.combinations(genres, 2), genres)
+    assert genre_agreement(together, genres) >= 1.5 * by_chance
+
+
 DESCRIBED = r"SELECT DISTINCT id FROM films WHERE id IS NOT NULL AND regexp_matches(overview, '\pL')"
 ANSWERED = {
     queries.rating_prediction: (

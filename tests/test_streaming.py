@@ -1,6 +1,7 @@
 """The streaming jobs, fed file by file, stopped at the worst moments and started anew."""
 
 import itertools
+import time
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from reelmill.sources import stored
 from reelmill.streaming.activity import DailyGenreRatings, RatingSessions, TrendingFilms
 from reelmill.streaming.ingest import RatingIngest
-from reelmill.streaming.job import CHANGES_SCHEMA, FEED_SCHEMA, arriving_files
+from reelmill.streaming.job import CHANGES_SCHEMA, FEED_SCHEMA, RATINGS_SCHEMA, arriving_files
 from reelmill.streaming.reports import LiveGenreCounts, LiveRatingSummary, LiveTopRated
 from tests.building import films_of, listing, ratings_of
 from tests.comparing import assert_rows, rows_of
@@ -72,6 +73,25 @@ def test_the_summary_counts_every_row_once(spark, tmp_path, feed):
     assert_rows(resumed, [("f", 4.0, 3), (None, 1.0, 0)])
 
 
+def test_a_running_job_follows_csv_files_as_they_arrive(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    job = LiveRatingSummary(spark, str(tmp_path / "job"))
+    stream = arriving_files(spark, str(arrivals), RATINGS_SCHEMA, "csv", header="true")
+    running = job.start(stream, interval="100 milliseconds")
+    try:
+        for count, (rating, average) in enumerate([("4.5", 4.0), ("1.0", 2.5)], 1):
+            unfinished = tmp_path / f"{count}.csv"
+            unfinished.write_text(f"userId,movieId,rating,timestamp\n1,007,{rating},0\n")
+            unfinished.rename(arrivals / unfinished.name)
+            deadline = time.monotonic() + 60
+            while not job.report.has(count - 1) and time.monotonic() < deadline:
+                running.processAllAvailable()
+            assert rows_of(job.read()) == [("007", average, count)]
+    finally:
+        running.stop()
+
+
 def test_a_falling_leader_gives_way_and_the_history_is_read_once(spark, feed):
     films = films_of(spark, [{"id": "1"}, {"id": "2"}])
     history = ratings_of(spark, [("u", "1", "5"), ("u", "2", "4")])
