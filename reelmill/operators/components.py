@@ -2,14 +2,21 @@
 
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps
 grows with the logarithm of a chain's length, and the number of edges never grows. Edges are kept as
-(`high`, `low`) with `high > low`.
+(`high`, `low`) with `high > low`. Once they are few enough for one task, it finishes them in memory.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup_join
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import Generations, materialize
+
+EDGES_PER_TASK = 1 << 20
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -41,13 +48,41 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
-def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def _star_steps(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges, nodes)))
+
+
+def _stars_in_memory(edges: DataFrame) -> DataFrame:
+    """Hook every root to the smallest root beside it and shorten the paths, until nothing moves."""
+
+    def stars(batches):
+        ends = [batch.column(side) for batch in batches for side in ("high", "low")]
+        if not ends:
+            return
+        nodes = pc.unique(pa.chunked_array(ends)).sort()
+        high, low = (pc.index_in(pa.chunked_array(ends[side::2]), nodes).to_numpy() for side in (0, 1))
+        root = np.arange(len(nodes))
+        while (root[high] != root[low]).any():
+            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+
+    return edges.coalesce(1).mapInArrow(stars, edges.schema)
+
+
+def connected_components(
+    links: DataFrame, one_end: str, other_end: str, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every node that isn't a root."""
     ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-    edges = materialize(links.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
-    while True:
-        nodes = materialize(_nodes(edges))
+    edges = Generations(links.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
+    edges.advance()
+    while edges.state.count() > edges_per_task:
+        degrees = _nodes(edges.state)
         # In a star, a node with an edge downward has no other edge.
-        if nodes.where("down > 0 AND down + up > 1").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        edges = materialize(_small_star(materialize(_large_star(edges, nodes))))
+        if degrees.where("down > 0 AND down + up > 1").isEmpty():
+            return edges.state.toDF("node", "root")
+        edges.advance(partial(_star_steps, nodes=degrees))
+    return edges.advance(_stars_in_memory).toDF("node", "root")

@@ -1,6 +1,7 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,7 @@ from reelmill.operators.sizing import shuffle_partitions, spark_would_broadcast,
 from reelmill.sources.scratch import materialize
 
 PARTS_PER_PARTITION = 8
+UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b")
 
 
 class Salt:
@@ -42,7 +44,8 @@ class Salt:
         The partition number separates exact copies. Unlike a random number or a row counter, it is
         the same when a lost task is run again.
         """
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = [name for name, kind in rows.dtypes if not UNHASHABLE_TYPE.search(kind)]
+        draw = F.xxhash64(F.spark_partition_id(), *hashable)
         has_null = reduce(operator.or_, map(F.isnull, self.keys))
         part = F.when(has_null, draw).when(F.isnotnull("_parts"), F.pmod(draw, "_parts"))
         return self._with_parts(rows).select(*rows.columns, part.otherwise(0).alias("_part"))

@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.sources.folders import join_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -50,6 +52,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_path(_scope_folder.get() or _application_folder(spark), label)
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    """Only ever given what `scratch_path` has made up in this application."""
+    file_system, path = locate(spark, own_path)
+    file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block, so that a long-running job doesn't pile up."""
@@ -59,8 +67,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(outer)
-        file_system, path = locate(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 def store(table: DataFrame, path: str) -> DataFrame:
@@ -76,3 +83,49 @@ def materialize(table: DataFrame) -> DataFrame:
     planner gets the table's real size in place of an estimate that grows with every join.
     """
     return store(table, scratch_path(table.sparkSession, "table"))
+
+
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a table: store its result, and remove the scratch tables that led to it."""
+
+    @wraps(build)
+    def stored_result(table: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(table.sparkSession, "table")
+        with scratch_scope(table.sparkSession):
+            return store(build(table, *arguments, **options), path)
+
+    return stored_result
+
+
+class Generations:
+    """The states of a loop. Storing one removes the one before, which nothing may read any more."""
+
+    def __init__(self, first: DataFrame):
+        self.state = first
+        self._path: str | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame] = lambda state: state) -> DataFrame:
+        """Store the step's result as the state. Scratch tables that it makes are removed as well."""
+        spark = self.state.sparkSession
+        path = scratch_path(spark, "table")
+        with scratch_scope(spark):
+            self.state = store(step(self.state), path)
+        if self._path:
+            _remove(spark, self._path)
+        self._path = path
+        return self.state
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as the action ends.
+
+    Otherwise they stay until the JVM happens to collect garbage, and a job of several passes needs
+    the disk of all of them at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
