@@ -57,7 +57,7 @@ class JsonCounter:
     continued = whole
 
 
-def _count(counter: SentencePieceCounter | JsonCounter, texts: pa.Array) -> pa.Array:
+def count_batch(counter: SentencePieceCounter | JsonCounter, texts: pa.Array) -> pa.Array:
     if not counter.can_cut:
         return pa.array(_lengths(texts.fill_null(""), counter.whole))
     pieces, offsets = cut_at_spaces(texts)
@@ -85,7 +85,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text"
 
     def prepare():
         counter = kind(content.value)
-        return lambda texts: _count(counter, texts)
+        return lambda texts: count_batch(counter, texts)
 
     n_bytes = F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0)).cast("bigint")
     n_tokens = text_function(prepare, "bigint")(valid_text(text_col))
