@@ -16,7 +16,7 @@ from reelmill.sources.columns import MissingColumnsError
 from reelmill.sources.scratch import materialize
 
 LINES_PER_BLOCK = 65_536
-RUNAWAY_LINES = 32_768
+MOST_RECORD_BYTES = 256 << 20
 NUMBERS_PER_BYTE = 1 << 20
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
@@ -24,6 +24,8 @@ ROWS_PER_TASK_ID = 1 << 33
 
 OPENS_QUOTED_CELL = r'(?:^|,)"(?:[^"]++|"")*+\z'
 CLOSES_QUOTED_CELL = r'^(?:[^"]++|"")*+"(?:,|\z)'
+STANDARD_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+ESCAPING_QUOTED_CELL = r'"(?:[^"\\]++|\\[\s\S]|"")*+"'
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,8 +53,8 @@ def whole_records(lines: DataFrame) -> DataFrame:
 
     A line with an odd number of quotes is an edge: it opens such a cell or closes it. Counting a
     file's edges, block by block, tells each line whether it is inside one. A quote in the middle
-    of an unquoted cell is no edge. Stray quotes can't swallow a file: lines stay records of their own
-    if their cell never closes, or if their block has `RUNAWAY_LINES` and not a single edge.
+    of an unquoted cell is no edge. Lines stay records of their own if their cell never closes.
+    A record too large for a task, most likely between two stray quotes, raises a `ValueError`.
     """
     line = F.col("line")
     is_edge = (_occurrences(line, '"') % 2 == 1) & (
@@ -72,11 +74,10 @@ def whole_records(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_id")
     blocks = (
         marked.groupBy("file_id", "block")
-        .agg(F.sum("edges").alias("edges"), F.count("*").alias("lines"))
+        .agg(F.sum("edges").alias("edges"))
         .select(
             "file_id",
             "block",
-            ((F.col("edges") == 0) & (F.col("lines") >= RUNAWAY_LINES)).alias("is_runaway"),
             edges_before(file.orderBy("block")).alias("before_block"),
             F.sum("edges").over(file).alias("in_file"),
         )
@@ -87,18 +88,21 @@ def whole_records(lines: DataFrame) -> DataFrame:
     )
     opening_edge = F.col("before") - F.col("before") % 2
     is_inside = (F.col("edges") == 1) | (F.col("before") % 2 == 1)
-    is_closed = (opening_edge + 2 <= F.col("in_file")) & ~F.col("is_runaway")
+    is_closed = opening_edge + 2 <= F.col("in_file")
     placed = materialize(
         placed.select(
             "file_id", "line_no", "line", F.when(is_inside & is_closed, opening_edge).alias("cell")
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = (
-        placed.where(F.col("cell").isNotNull())
-        .groupBy("file_id", "cell")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("line"))
-    )
+    spans, first_line = placed.dropna(subset="cell").groupBy("file_id", "cell"), F.min("line_no")
+    sizes = spans.agg(first_line.alias("line_no"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+    if oversized := sizes.where(F.col("bytes") > MOST_RECORD_BYTES).orderBy("file_id", "line_no").first():
+        raise ValueError(
+            f"file {oversized.file_id}, line {oversized.line_no}: a quoted cell runs on for "
+            f"{oversized.bytes} bytes, and a record may have {MOST_RECORD_BYTES}"
+        )
+    joined = spans.agg(first_line.alias("line_no"), F.array_join(in_order["line"], "\n").alias("line"))
     return placed.where(F.col("cell").isNull()).unionByName(joined).drop("cell")
 
 
@@ -112,31 +116,26 @@ class Delivery:
     def __init__(self, lines: DataFrame, standard: bool = False):
         self._records = whole_records(lines) if standard else lines
         first = F.min(F.when(~is_blank("line"), F.struct("line_no", "line")))
-        files = materialize(
-            self._records.groupBy("file_id").agg(
-                first["line_no"].alias("header_no"),
-                first["line"].alias("line"),
-                F.count("*").alias("records"),
-                F.max(F.octet_length("line")).alias("longest"),
-            )
+        self._quoted_cell = STANDARD_QUOTED_CELL if standard else ESCAPING_QUOTED_CELL
+        self._escape = r'"(")' if standard else r'(?:"(?=")|\\)(["\\])'
+        files = self._records.groupBy("file_id").agg(
+            first["line_no"].alias("header_no"), first["line"].alias("line"), F.count("*").alias("records")
         )
-        commas, longest = files.agg(F.max(_occurrences("line", ",")), F.max("longest")).first()
-        self._width = (commas or 0) + 1
-        # The parser raises at a record with more than maxColumns cells, so it must allow any.
-        self._dialect = {"escape": '"' if standard else "\\", "maxColumns": str((longest or 0) + 2)}
-        self._headers = self._with_cells(files).withColumnRenamed("cells", "names")
+        names = F.transform("cells", self._unquoted).alias("names")
+        self._headers = materialize(self._with_cells(files).select("file_id", "header_no", "records", names))
 
     def _with_cells(self, records: DataFrame) -> DataFrame:
-        """Add the array `cells`. Only records with quotes need the CSV parser."""
-        fields = [f"c{position}" for position in range(self._width)]
-        schema = ", ".join(f"{field} string" for field in fields)
-        has_quotes = F.col("line").contains('"')
-        parsed = records.withColumn(
-            "parsed", F.when(has_quotes, F.from_csv("line", schema, self._dialect))
-        )
-        quoted_cells = F.array(*(f"parsed.{field}" for field in fields))
-        cells = F.when(has_quotes, quoted_cells).otherwise(F.split("line", ","))
-        return parsed.withColumn("cells", cells).drop("line", "parsed")
+        """Add the array `cells`, still quoted. The plan is the same however many a record has."""
+        line = F.col("line")
+        cell = F.lit(f"({self._quoted_cell}(?=,)|[^,]*+),")
+        by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), cell, 1)
+        cells = F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+        return records.withColumn("cells", cells).drop("line")
+
+    def _unquoted(self, cell: Column) -> Column:
+        is_quoted = cell.startswith('"') & cell.rlike(rf"^{self._quoted_cell}\z")
+        inner = cell.substr(F.lit(2), F.length(cell) - 2)
+        return F.when(is_quoted, F.regexp_replace(inner, self._escape, "$1")).otherwise(cell)
 
     def _lacking(self, columns: Sequence[str]) -> Column:
         wanted = F.lit(sorted(columns)).cast("array<string>")
@@ -166,11 +165,10 @@ class Delivery:
         body = lookup_join(
             self._records.where(~is_blank("line")), layouts, "file_id", weight="records"
         ).where(F.col("accepted") & (F.col("line_no") > F.col("header_no")))
-        cells = (
-            F.nullif(F.get("cells", F.col("positions")[index]), F.lit("")).alias(name)
-            for index, name in enumerate(columns)
-        )
-        return self._with_cells(body).select("file_id", *cells)
+        picked = (F.get("cells", F.col("positions")[n]).alias(f"c{n}") for n in range(len(columns)))
+        cells = (F.nullif(self._unquoted(F.col(f"c{n}")), F.lit("")) for n in range(len(columns)))
+        raw = self._with_cells(body).select("file_id", *picked)
+        return raw.select("file_id", *cells).toDF("file_id", *columns)
 
     def load(self, columns: Sequence[str], required: Sequence[str], source: str) -> DataFrame:
         """Like `rows`, but raise for the first file that lacks a required column."""
