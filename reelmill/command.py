@@ -9,6 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.report_job import run_delivery_job, run_report_job
+from reelmill.reports.names import DEFAULT_NOUN
 from reelmill.sources.csv_files import STANDARD_CSV
 from reelmill.sources.deliveries import file_lines
 
@@ -41,7 +42,7 @@ def _session() -> SparkSession:
 
 def _reports(arguments: argparse.Namespace) -> None:
     spark = _session()
-    shared = {"output_path": arguments.output, "dry_run": arguments.dry_run, "exact": arguments.exact}
+    shared = {name: getattr(arguments, name) for name in ("output_path", "dry_run", "exact", "noun")}
     if arguments.mixed_headers:
         lines = (file_lines(spark, path) for path in (arguments.catalog, arguments.ratings))
         sizes = run_delivery_job(*lines, **shared)
@@ -77,9 +78,10 @@ def _parser() -> argparse.ArgumentParser:
     reports = commands.add_parser("reports", help="write the five reports as JSON folders")
     reports.add_argument("catalog", help="the catalog's CSV file or folder")
     reports.add_argument("ratings", help="the ratings' CSV file or folder")
-    reports.add_argument("output", help="the folder under which the report folders are replaced")
+    reports.add_argument("output_path", help="the folder under which the report folders are replaced")
     reports.add_argument("--dry-run", action="store_true", help="compute all, write nothing")
     reports.add_argument("--exact", action="store_true", help="keep the ratings' fractions")
+    reports.add_argument("--noun", default=DEFAULT_NOUN, help="what folder and column names call films")
     reports.add_argument(
         "--standard-csv", action="store_true", help="catalog cells may hold quotes and line breaks"
     )

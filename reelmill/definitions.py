@@ -1,10 +1,13 @@
 """Queries restated in DuckDB's SQL, as an independent definition of what they return.
 
-Each lies in the `sql` folder of its query's package and may use the tables of `terms.sql`.
+Each lies in the `sql` folder of its query's package and may use the tables of `terms.sql`. Where a
+report's name has the word for the catalog's entries, the SQL says `{noun}`.
 """
 
 from importlib.resources import files
 
+from reelmill.reports.names import DEFAULT_NOUN
+
 TERMS = (files("reelmill") / "terms.sql").read_text(encoding="utf-8")
 
 
@@ -12,7 +15,7 @@ def sql_file(package: str, name: str) -> str:
     return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def definition(package: str, name: str, *inputs: str) -> str:
+def definition(package: str, name: str, *inputs: str, noun: str = DEFAULT_NOUN) -> str:
     """One statement over the raw tables. `inputs` are named subqueries that may stand in for some."""
     tables = ",\n".join([sql_file("reelmill.sources", "delivered_rows"), *inputs, TERMS])
-    return f"WITH {tables}SELECT * FROM (\n{sql_file(package, name)})"
+    return f"WITH {tables}SELECT * FROM (\n{sql_file(package, name)})".replace("{noun}", noun)

@@ -3,7 +3,7 @@
 The traits are what is known before a release. Votes, popularity and revenue are not among them.
 """
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,10 @@ from reelmill import views
 from reelmill.functions.list_cells import collection_id, company_elements, genre_names, list_cell
 from reelmill.functions.stars import MIDDLE_RATING, clip_stars
 from reelmill.functions.text import number, positive, whole_number
-from reelmill.operators.joins import lookup_join
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
-# The model is solved in one pass from a square matrix of the commonest traits.
-MOST_TRAITS = 256
-LEAST_FILMS_PER_TRAIT = 5
+# Every trait is hashed to one of these weights, so the model's size doesn't follow the catalog's.
+TRAIT_BUCKETS = 1 << 18
 
 # A film with this many ratings weighs half, as its mean is then about half noise.
 HALF_WEIGHT_RATINGS = 4
@@ -63,42 +61,23 @@ def _subjects(films: DataFrame, ratings: DataFrame, first_new_year: int) -> Data
     )
 
 
-def _vocabulary(traits: DataFrame, older: DataFrame) -> list[str]:
-    """The commonest traits of the films to learn from."""
-    commonest = (
-        lookup_join(traits, older.select("id"), "id")
-        .groupBy("trait")
-        .count()
-        .where(F.col("count") >= LEAST_FILMS_PER_TRAIT)
-        .orderBy(F.desc("count"), "trait")
-        .limit(MOST_TRAITS)
-    )
-    return [row.trait for row in commonest.collect()]
-
-
-def _with_features(subjects: DataFrame, traits: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add the vector `features`, with a 1 for each of the vocabulary's traits that the film has."""
-    known = traits.where(F.col("trait").isin(vocabulary))
-    per_film = known.groupBy("id").agg(F.collect_set("trait").alias("traits"))
-    described = subjects.join(per_film, "id", "left")
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-    return encoder.transform(described.withColumn("traits", F.coalesce("traits", F.array())))
-
-
+@materialized
 def predict_debuts(films: DataFrame, ratings: DataFrame, first_new_year: int = 2015) -> DataFrame:
-    """Learn from the rated earlier films, and give each later one a `predicted_mean`."""
+    """Learn from the rated earlier films, and give each later one a `predicted_mean`.
+
+    All traits take part. The penalty keeps one that few films have from weighing much.
+    """
     is_new = F.col("is_new")
-    subjects = materialize(_subjects(films, ratings, first_new_year))
     listed = views.identified(films).select("id", F.explode(_traits()).alias("trait"))
-    traits = materialize(listed.distinct())
-    total_weight, mean = subjects.agg(F.sum("weight"), F.avg("label")).first()
-    vocabulary = _vocabulary(traits, subjects.where(~is_new))
-    if not vocabulary:
-        return subjects.where(is_new).select("id", F.lit(mean or MIDDLE_RATING).alias("predicted_mean"))
-
-    encoded = materialize(_with_features(subjects, traits, vocabulary).drop("traits"))
-    ridge = LinearRegression(
-        weightCol="weight", solver="normal", standardization=False, regParam=PENALTY / total_weight
-    )
+    traits = listed.groupBy("id").agg(F.collect_set("trait").alias("traits"))
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS, binary=True)
+    described = _subjects(films, ratings, first_new_year).join(traits, "id")
+    encoded = materialize(hashing.transform(described).drop("traits"))
+    total_weight, label_spread = encoded.agg(F.sum("weight"), F.stddev_pop("label")).first()
+    if not total_weight:
+        return encoded.where(is_new).select("id", F.lit(float(MIDDLE_RATING)).alias("predicted_mean"))
+    # MLlib divides its penalty by the labels' spread, and its errors by their total weight.
+    penalty = PENALTY * label_spread / total_weight
+    ridge = LinearRegression(weightCol="weight", solver="l-bfgs", standardization=False, regParam=penalty)
     predicted = ridge.fit(encoded.where(~is_new)).transform(encoded.where(is_new))
     return predicted.select("id", clip_stars(F.col("prediction")).alias("predicted_mean"))

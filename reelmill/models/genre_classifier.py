@@ -1,82 +1,103 @@
-"""A genre for a film from its text alone, by multinomial naive Bayes."""
+"""A genre for a film from its text alone, by multinomial naive Bayes.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+The model is a table with a row for each word and the genres whose films use it, and films are scored
+by a join with it. So neither the vocabulary nor the number of genres has to fit one task.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.functions.text import words
-from reelmill.operators.sizing import column_labels
-from reelmill.sources.scratch import materialize
+from reelmill.operators.joins import lookup_join
+from reelmill.sources.scratch import materialize, materialized
 
 TEXT_COLUMNS = ("title", "tagline", "overview")
 
-# The model has a weight per genre and word and must fit every task, which sets the vocabulary's size.
-MOST_WEIGHTS = 4_000_000
-
 SMOOTHING = 0.03
 
-# Every text starts with this word, which keeps the vocabulary from being empty.
-START = "^"
 
+def _subjects(films: DataFrame, first_new_year: int) -> DataFrame:
+    """`id` and `genres` of every film, and whether it `is_lesson`."""
+    is_lesson = (F.year("release_date") < first_new_year) & (F.size("genres") > 0)
+    merged = views.per_film_with_genres(films, views.first_release())
+    return merged.select("id", "genres", is_lesson.eqNullSafe(True).alias("is_lesson"))
 
-def _longest(column: str) -> Column:
-    return F.max(F.struct(F.length(column), F.col(column)))[column].alias(column)
 
+def _weighted_words(films: DataFrame, subjects: DataFrame, lesson_count: int) -> DataFrame:
+    """Each film's words that some lesson has, over all its different texts, with their `weight`.
 
-def _film_texts(films: DataFrame, first_new_year: int) -> DataFrame:
-    """`id`, `genres` and `words` of every film, and whether it `is_lesson`."""
-    merged = views.per_film_with_genres(films, views.first_release(), *map(_longest, TEXT_COLUMNS))
-    is_lesson = (F.year("release_date") < first_new_year) & (F.size("genres") > 0)
-    return merged.select(
-        "id",
-        "genres",
-        F.array_prepend(words(F.concat_ws(" ", *TEXT_COLUMNS)), START).alias("words"),
-        is_lesson.eqNullSafe(True).alias("is_lesson"),
+    TF-IDF weights are scaled to unit length, which keeps a long text from making its genre certain.
+    """
+    texts = views.identified(films).select("id", F.explode(F.array(*TEXT_COLUMNS)).alias("text"))
+    counts = texts.distinct().select("id", F.explode(words("text")).alias("word")).groupBy("id", "word").count()
+    uses = materialize(lookup_join(counts, subjects, "id"))
+    spread = uses.groupBy("word").agg(F.count_if("is_lesson").alias("lessons"), F.count("*").alias("films"))
+    known = lookup_join(uses, spread.where(F.col("lessons") > 0), "word", weight="films")
+    raw = F.col("count") * F.log((lesson_count + 1) / (F.col("lessons") + 1))
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
+    weighted = known.withColumn("weight", F.try_divide(raw, length)).withColumn(
+        "film_weight", F.sum("weight").over(Window.partitionBy("id"))
     )
+    return weighted.where(F.col("weight") > 0).drop("count", "lessons")
+
+
+def _per_genre(lessons: DataFrame, weight: Column, *keys: str) -> DataFrame:
+    """Sum the `weight` per genre and keys. A film with several genres gives each its share."""
+    shares = lessons.select(*keys, (weight / F.size("genres")).alias("share"), F.explode("genres").alias("genre"))
+    return shares.groupBy("genre", *keys).agg(F.sum("share").alias("weight"))
 
 
+def _model(priors: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per `word`, its `genres`: how much likelier it is in each than an unseen word, and their base rates."""
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    unseen = F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary))
+    genres = (
+        counts.groupBy("genre")
+        .agg(F.sum("weight").alias("total"), F.count("*").alias("words"))
+        .join(priors, "genre")
+        .select("genre", "words", F.log("weight").alias("prior"), unseen.alias("unseen"))
+    )
+    entry = F.struct("genre", "prior", "unseen", F.log1p(F.col("weight") / SMOOTHING).alias("lift"))
+    entries = lookup_join(counts, genres, "genre", weight="words")
+    return entries.groupBy("word").agg(F.collect_list(entry).alias("entries"))
+
+
+@materialized
 def predict_genres(films: DataFrame, first_new_year: int = 2015) -> DataFrame:
     """Learn from the earlier films that have a genre, and give all others a `predicted_genre`.
 
-    TF-IDF weights are scaled to unit length, which keeps a long text from making its `confidence`
-    certain. Both columns are null if there is nothing to learn from.
+    The genres that compete for a film are those that share a word with it, and `confidence` is the
+    winner's probability among them. A film without any known word gets the commonest genre and its
+    share. Both columns are null if there is nothing to learn from.
     """
-    texts = materialize(_film_texts(films, first_new_year))
-    lessons = texts.where("is_lesson").withColumn("genre", F.explode("genres"))
-    questions = texts.where(~F.col("is_lesson")).select("id", "words")
-
-    genres = column_labels(lessons.select("genre").distinct().orderBy("genre"))
-    if not genres:
-        unknown = F.lit(None)
-        return questions.select(
-            "id",
-            unknown.cast("string").alias("predicted_genre"),
-            unknown.cast("double").alias("confidence"),
-        )
+    subjects = materialize(_subjects(films, first_new_year))
+    lesson_count = subjects.where("is_lesson").count()
+    priors = materialize(_per_genre(subjects.where("is_lesson"), F.lit(1.0)))
+    commonest, its_films = priors.orderBy(F.desc("weight"), "genre").first() or (None, None)
 
-    names = F.lit(genres)
-    examples = lessons.select(
-        "words",
-        (F.array_position(names, F.col("genre")) - 1).alias("label"),
-        (1 / F.size("genres")).alias("weight"),
+    weighted = materialize(_weighted_words(films, subjects, lesson_count))
+    counts = materialize(_per_genre(weighted.where("is_lesson"), F.col("weight"), "word"))
+    asked = weighted.where(~F.col("is_lesson")).select("id", "word", "weight", "film_weight")
+    score = F.first("prior") + F.first("film_weight") * F.first("unseen") + F.sum(F.col("weight") * F.col("lift"))
+    scores = (
+        lookup_join(asked, _model(priors, counts), "word")
+        .select("id", "weight", "film_weight", F.inline("entries"))
+        .groupBy("id", "genre")
+        .agg(score.alias("score"))
+        .withColumn("behind", F.round(F.max("score").over(Window.partitionBy("id")) - F.col("score"), 9))
+    )
+    winners = scores.groupBy("id").agg(
+        F.min(F.when(F.col("behind") == 0, F.col("genre"))).alias("genre"),
+        (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
     )
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MOST_WEIGHTS // len(genres)),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        NaiveBayes(smoothing=SMOOTHING, weightCol="weight"),
-    ]
+    its_share = F.lit(its_films and min(its_films / lesson_count, 1.0)).cast("double")
     return (
-        Pipeline(stages=stages)
-        .fit(examples)
-        .transform(questions)
+        subjects.where(~F.col("is_lesson"))
+        .join(winners, "id", "left")
         .select(
             "id",
-            F.get(names, F.col("prediction").cast("int")).alias("predicted_genre"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            F.coalesce("genre", F.lit(commonest)).alias("predicted_genre"),
+            F.coalesce("confidence", its_share).alias("confidence"),
         )
     )

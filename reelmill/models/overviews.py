@@ -1,21 +1,26 @@
 """More like this: the films whose overviews are nearest by the cosine of their TF-IDF weights.
 
-Comparing all texts is quadratic, so this is a sorted-neighbourhood search (Hernández and Stolfo,
-"The Merge/Purge Problem for Large Databases", 1995). Each film is filed under each of its most
-telling words, the file is sorted and cut into drawers of even size, and whole texts are compared
-within a drawer. A word or a text that a third of all films share just fills more drawers.
+The search is exact, in two steps. A quick one gives every film a bar, the score of some k others:
+films are sorted by their most telling words, and compared within drawers of that order. Then an
+inverted index over all words finds whatever beats the bar. Two films whose rarest common word is w
+score at most the product of what remains of their lengths from w on (Anastasiu and Karypis, "L2AP",
+2014). Each word's postings are sorted by that remainder and cut into blocks, and two blocks meet only
+if the product can pass a bar. Common words come last, where little remains, so their long lists
+hardly ever meet.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.operators.ordering import number_rows, top_per_group
 from reelmill.operators.sizing import spread
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
 WORD_BUCKETS = 1 << 18
 WORDS_AT_ONCE = 8_192
@@ -23,6 +28,10 @@ WORDS_AT_ONCE = 8_192
 # The keyword of films that have too few of their own, so that none goes unfiled.
 NO_WORD = -1
 
+SCORE_PLACES = 9
+# Below every cosine.
+NO_BAR = -1.0
+
 MATCH_SCHEMA = "id string, similar_id string, score double"
 
 
@@ -55,54 +64,94 @@ def _drawers(texts: DataFrame, keywords: int, drawer_size: int) -> DataFrame:
     return filed.select("id", drawer.alias("drawer"))
 
 
-def similar_overviews(
-    films: DataFrame, k: int = 5, keywords: int = 4, drawer_size: int = 256
-) -> DataFrame:
-    """Each film's `k` nearest others among those it shares a drawer with, with the exact cosine.
-
-    The work grows with the number of films, `keywords` and `drawer_size`; so does the share of the
-    truly nearest films that are found.
+def _matches(tiles: DataFrame, k: int) -> DataFrame:
+    """For each of a tile's `asking` films, its `k` nearest `offered` ones that beat its bar."""
+
+    def uses_of(films: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        terms, weights = films.field("terms"), films.field("weights")
+        film = np.repeat(np.arange(len(films)), terms.value_lengths().to_numpy())
+        return film, terms.flatten().to_numpy(), weights.flatten().to_numpy()
+
+    def cosines(sides: list[pa.StructArray]) -> np.ndarray:
+        """Multiply two film by word matrices, over the words that both have."""
+        uses = list(map(uses_of, sides))
+        shared = np.intersect1d(uses[0][1], uses[1][1])
+        products = np.zeros(list(map(len, sides)))
+        for first in range(0, len(shared), WORDS_AT_ONCE):
+            columns = shared[first : first + WORDS_AT_ONCE]
+            dense = [np.zeros((len(side), len(columns))) for side in sides]
+            for matrix, (film, terms, weights) in zip(dense, uses):
+                column = np.searchsorted(columns, terms)
+                inside = columns.take(column, mode="clip") == terms
+                matrix[film[inside], column[inside]] = weights[inside]
+            products += dense[0] @ dense[1].T
+        return products.round(SCORE_PLACES)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+            asking, offered = tile["asking"].values, tile["offered"].values.sort(by="id")
+            ids, other_ids = (np.array(side.field("id").to_pylist(), object) for side in (asking, offered))
+            scores = np.where(ids[:, None] == other_ids, NO_BAR, cosines([asking, offered]))
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            scores = np.take_along_axis(scores, best, axis=1)
+            film, place = np.nonzero(scores > asking.field("bar").to_numpy()[:, None])
+            similar = offered.field("id").take(best[film, place])
+            found = {"id": asking.field("id").take(film), "similar_id": similar, "score": scores[film, place]}
+            yield pa.record_batch(found)
+
+    return tiles.select("asking", "offered").mapInArrow(nearest, MATCH_SCHEMA)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    distinct = matches.repartition("id").groupBy("id", "similar_id").agg(F.max("score").alias("score"))
+    return top_per_group(distinct, ["id"], [F.desc("score"), "similar_id"], k)
+
+
+def _gathered() -> Column:
+    return F.collect_list(F.struct("id", "terms", "weights", "bar"))
+
+
+def _index_tiles(texts: DataFrame, block_size: int) -> DataFrame:
+    """The blocks of postings, `asking` and `offered`, in which a film may find one above its `bar`."""
+    commoner = Window.partitionBy("id").orderBy("weight", "term").rowsBetween(Window.unboundedPreceding, 0)
+    postings = (
+        texts.select("id", "bar", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+        .where(F.col("weight") > 0)
+        .withColumn("rest", F.sqrt(F.sum(F.col("weight") ** 2).over(commoner)))
+    )
+    # An asking film's `key` is the least remainder that a better one must have at this word.
+    needed = (F.col("bar") + 10.0**-SCORE_PLACES / 2) / F.col("rest")
+    keys = {True: needed, False: F.col("rest")}
+    sides = (F.struct(F.lit(asks).alias("asks"), key.alias("key")) for asks, key in keys.items())
+    cards = postings.select("id", "term", F.inline(F.array(*sides))).where(~F.col("asks") | (F.col("key") < 1))
+    order = [F.when(F.col("asks"), F.col("key")).otherwise(-F.col("key")), "id"]
+    numbered = number_rows(materialize(cards), ["term", "asks"], order, "position")
+    blocked = materialize(numbered.withColumn("block", F.floor((F.col("position") - 1) / block_size)))
+
+    asking, offered = blocked.where("asks"), blocked.where(~F.col("asks")).withColumnRenamed("block", "other")
+    needs = asking.groupBy("term", "block").agg(F.min("key").alias("needed"))
+    offers = offered.groupBy("term", "other").agg(F.max("key").alias("rest"))
+    tiles = materialize(needs.join(offers, "term").where(F.col("rest") > F.col("needed")).drop("needed", "rest"))
+    filled = tiles
+    for side, block, name in ((asking, "block", "asking"), (offered, "other", "offered")):
+        members = side.join(tiles.select("term", block).distinct(), ["term", block]).join(texts, "id")
+        filled = filled.join(members.groupBy("term", block).agg(_gathered().alias(name)), ["term", block])
+    return spread(filled, "term", "block", "other")
+
+
+@materialized
+def similar_overviews(films: DataFrame, k: int = 5, keywords: int = 4, drawer_size: int = 256) -> DataFrame:
+    """Each film's `k` nearest others of the whole catalog, with their cosines. Ties are open.
+
+    `keywords` and `drawer_size` decide how high the quick step sets the bars, and so the work that
+    is left for the index, but not the scores that are returned.
     """
     if drawer_size < keywords * (k + 1):
         raise ValueError(f"a drawer must hold {keywords * (k + 1)} cards to give a film {k} others")
-
-    def nearest_in_drawer(drawer: pd.DataFrame) -> pd.DataFrame:
-        """Multiply a film by word matrix with itself, over the words that two of the films share."""
-        drawer = drawer.drop_duplicates("id").sort_values("id")
-        ids, weights = drawer["id"].to_numpy(), np.concatenate(drawer["weights"].to_numpy())
-        film = np.repeat(np.arange(len(ids)), drawer["terms"].map(len))
-        _, word, uses = np.unique(
-            np.concatenate(drawer["terms"].to_numpy()), return_inverse=True, return_counts=True
-        )
-        column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[word]
-        width = column.max(initial=-1) + 1
-
-        cosines = np.zeros((len(ids), len(ids)))
-        for first in range(0, width, WORDS_AT_ONCE):
-            inside = (column >= first) & (column < first + WORDS_AT_ONCE)
-            dense = np.zeros((len(ids), min(WORDS_AT_ONCE, width - first)))
-            dense[film[inside], column[inside] - first] = weights[inside]
-            cosines += dense @ dense.T
-        cosines = cosines.round(9)
-        np.fill_diagonal(cosines, -1)
-
-        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
-        return pd.DataFrame(
-            {
-                "id": np.repeat(ids, nearest.shape[1]),
-                "similar_id": ids[nearest.ravel()],
-                "score": np.take_along_axis(cosines, nearest, axis=1).ravel(),
-            }
-        )
-
     texts = materialize(weighted_words(films))
-    filled = spread(_drawers(texts, keywords, drawer_size).join(texts, "id"), "drawer")
-    matches = (
-        filled.groupBy("drawer")
-        .applyInPandas(nearest_in_drawer, MATCH_SCHEMA)
-        .repartition("id")
-        .groupBy("id", "similar_id")
-        .agg(F.max("score").alias("score"))
-    )
-    best = top_per_group(matches, ["id"], [F.desc("score"), "similar_id"], k)
-    return best.select("id", "place", "similar_id", "score")
+    filed = _drawers(texts, keywords, drawer_size).distinct().join(texts, "id").withColumn("bar", F.lit(NO_BAR))
+    drawers = spread(filed, "drawer").groupBy("drawer").agg(_gathered().alias("asking"))
+    quick = materialize(_best(_matches(drawers.withColumn("offered", F.col("asking")), k), k).drop("place"))
+    barred = materialize(texts.join(quick.groupBy("id").agg(F.min("score").alias("bar")), "id"))
+    better = _matches(_index_tiles(barred, drawer_size), k)
+    return _best(quick.union(better), k).select("id", "place", "similar_id", "score")

@@ -1,14 +1,15 @@
 """Audience segments: active users grouped by the genres that they rate."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import views
+from reelmill.functions.vectors import sparse_vector
 from reelmill.insights.raters import films_per_genre
 from reelmill.models.clustering import fit_clusters
-from reelmill.operators.sizing import column_labels
-from reelmill.sources.scratch import materialize
+from reelmill.operators.joins import lookup_join
+from reelmill.operators.ordering import number_rows
+from reelmill.sources.scratch import materialize, materialized
 
 
 def genre_profiles(films: DataFrame, ratings: DataFrame, least_films: int) -> DataFrame:
@@ -24,19 +25,20 @@ def genre_profiles(films: DataFrame, ratings: DataFrame, least_films: int) -> Da
     )
 
 
+@materialized
 def segment_raters(
     films: DataFrame, ratings: DataFrame, k: int = 8, least_films: int = 10
 ) -> DataFrame:
     """The `genre_profiles` of the users with `least_films`, each with one of `k` `segment`s."""
     profiles = materialize(genre_profiles(films, ratings, least_films))
-    rated_genres = profiles.select(F.explode(F.map_keys("profile")).alias("genre")).distinct()
-    genres = column_labels(rated_genres.orderBy("genre"))
-    if not genres:
+    shares = profiles.select("userId", F.explode("profile").alias("genre", "share"))
+    genres = materialize(number_rows(shares.groupBy("genre").count(), [], ["genre"], "number"))
+    if not (genre_count := genres.count()):
         return profiles.withColumn("segment", F.lit(0))
-    shares = F.transform(
-        F.lit(genres), lambda genre: F.coalesce(F.try_element_at("profile", genre), F.lit(0.0))
-    )
-    points = materialize(profiles.withColumn("point", array_to_vector(shares)))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
+    point = sparse_vector(genre_count, entries["index"], entries["share"])
+    vectors = lookup_join(shares, genres, "genre", weight="count").groupBy("userId").agg(point.alias("point"))
+    points = materialize(profiles.join(vectors, "userId"))
     return fit_clusters(points, k, "segment").transform(points).drop("point")
 
 

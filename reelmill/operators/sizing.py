@@ -1,6 +1,6 @@
 """What the session says about sizes and parallelism."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def shuffle_partitions(table: DataFrame) -> int:
@@ -26,10 +26,10 @@ def spark_would_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= broadcast_threshold(table)
 
 
-def column_labels(labels: DataFrame) -> list:
-    """Fetch an ordered column of labels, unless there are more than Spark allows a pivot."""
+def column_labels(labels: DataFrame) -> list[Row]:
+    """Fetch rows that will each be a column, unless there are more than Spark allows a pivot."""
     most = int(labels.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = [label for (label,) in labels.limit(most + 1).collect()]
+    found = labels.limit(most + 1).collect()
     if len(found) > most:
         raise ValueError(f"over {most} labels would each need a column (spark.sql.pivotMaxValues)")
     return found

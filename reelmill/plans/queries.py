@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans import report_job, typed_loads, upserts
+from reelmill.reports.names import DEFAULT_NOUN
 from reelmill.sources import tables
 from reelmill.sources.scratch import scratch_path
 
 
 def report_job_from_files(
-    spark: SparkSession, data_dir: str, store_path: str | None = None
+    spark: SparkSession, data_dir: str, store_path: str | None = None, noun: str = DEFAULT_NOUN
 ) -> DataFrame:
     """The five reports over the delivered CSV files, leaving out those that lack a column."""
     store_path = store_path or scratch_path(spark, "reports")
     film_lines = tables.table(spark, data_dir, "film_file_lines")
     rating_lines = tables.table(spark, data_dir, "rating_file_lines")
-    report_job.run_delivery_job(film_lines, rating_lines, store_path)
-    return report_job.read_reports(spark, store_path)
+    report_job.run_delivery_job(film_lines, rating_lines, store_path, noun=noun)
+    return report_job.read_reports(spark, store_path, noun)
 
 
 def typed_catalog_load(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.reports.genres import genre_counts_wide
+from reelmill.reports.names import DEFAULT_NOUN, ReportNames
 from reelmill.reports.ratings import RATED_CATALOG_SCHEMA, SUMMARY_SCHEMA, rating_summary, top_rated
 from reelmill.reports.titles import distinct_title_count, releases_by_date
 from reelmill.sources.columns import (
@@ -25,24 +26,18 @@ from reelmill.sources.parallel import run_together
 
 log = logging.getLogger(__name__)
 
-# The names of the reports, which are also those of their output folders.
-TITLE_COUNT = "count_of_distinct_movies"
-AVERAGES = "avg_ratings"
-TOP_FIVE = "top_five_rated"
-RELEASES = "movies_per_year"
-GENRES = "count_of_movies_per_genre"
-
 REFUSED_FILES = "refused_files"
 
 
-def build_reports(films: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
-    """The five reports by name, from the catalog and a rating summary."""
+def build_reports(films: DataFrame, summary: DataFrame, noun: str = DEFAULT_NOUN) -> dict[str, DataFrame]:
+    """The five reports by name, from the catalog and a rating summary. `noun` goes into the names."""
+    names = ReportNames(noun)
     return {
-        TITLE_COUNT: distinct_title_count(films),
-        AVERAGES: summary,
-        TOP_FIVE: top_rated(films, summary),
-        RELEASES: releases_by_date(films),
-        GENRES: genre_counts_wide(films),
+        names.title_count: distinct_title_count(films, noun),
+        names.averages: summary,
+        names.top_five: top_rated(films, summary),
+        names.releases: releases_by_date(films, noun),
+        names.genres: genre_counts_wide(films, noun=noun),
     }
 
 
@@ -61,7 +56,12 @@ def _deliver(name: str, report: DataFrame, output_path: str, dry_run: bool) -> t
 
 
 def run_reports(
-    films: DataFrame, ratings: DataFrame, output_path: str, dry_run: bool = False, exact: bool = False
+    films: DataFrame,
+    ratings: DataFrame,
+    output_path: str,
+    dry_run: bool = False,
+    exact: bool = False,
+    noun: str = DEFAULT_NOUN,
 ) -> DataFrame:
     """Replace the five report folders and return each `report`'s `row_count` and `column_count`.
 
@@ -75,7 +75,7 @@ def run_reports(
         run_together(table.count for table in shared)
         sizes = run_together(
             partial(_deliver, name, report, output_path, dry_run)
-            for name, report in build_reports(films, summary).items()
+            for name, report in build_reports(films, summary, noun).items()
         )
     finally:
         for table in shared:
@@ -91,13 +91,14 @@ def run_report_job(
     dry_run: bool = False,
     *,
     exact: bool = False,
+    noun: str = DEFAULT_NOUN,
     catalog_options: Mapping[str, str] | None = None,
     ratings_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """`run_reports` over two CSV inputs with a header. The options are those of Spark's reader."""
     films = read_catalog(spark, catalog_path, catalog_options)
     ratings = read_ratings(spark, ratings_path, ratings_options)
-    return run_reports(films, ratings, output_path, dry_run, exact)
+    return run_reports(films, ratings, output_path, dry_run, exact, noun)
 
 
 def run_delivery_job(
@@ -107,6 +108,7 @@ def run_delivery_job(
     dry_run: bool = False,
     *,
     exact: bool = False,
+    noun: str = DEFAULT_NOUN,
 ) -> DataFrame:
     """`run_reports` over two deliveries of files with differing headers.
 
@@ -128,43 +130,48 @@ def run_delivery_job(
         output_path,
         dry_run,
         exact,
+        noun,
     )
 
 
-def read_reports(spark: SparkSession, output_path: str) -> DataFrame:
+def read_reports(spark: SparkSession, output_path: str, noun: str = DEFAULT_NOUN) -> DataFrame:
     """The five written reports as one table: `report`, `item`, `title`, `avg_rating` and `total`."""
 
     def listing(name: str, rows: DataFrame, **columns: str) -> DataFrame:
         named = {column: F.col(source) for column, source in columns.items()}
         return rows.withColumns(named).select(F.lit(name).alias("report"), *named)
 
-    read = partial(read_json_folder, spark, output_path)
-    genre_cells = spark.read.text(table_folder(output_path, GENRES)).select(
+    names, read = ReportNames(noun), partial(read_json_folder, spark, output_path)
+    genre_cells = spark.read.text(table_folder(output_path, names.genres)).select(
         F.explode(F.from_json("value", "map<string, bigint>")).alias("column", "count")
     )
     listings = [
         listing(
-            TOP_FIVE,
-            read(TOP_FIVE, RATED_CATALOG_SCHEMA),
+            names.top_five,
+            read(names.top_five, RATED_CATALOG_SCHEMA),
             item="id",
             title="title",
             avg_rating="avg_rating",
             total="count_of_ratings",
         ),
         listing(
-            AVERAGES,
-            read(AVERAGES, SUMMARY_SCHEMA),
+            names.averages,
+            read(names.averages, SUMMARY_SCHEMA),
             item="movieId",
             avg_rating="avg_rating",
             total="count_of_ratings",
         ),
-        listing(TITLE_COUNT, read(TITLE_COUNT, f"{TITLE_COUNT} bigint"), total=TITLE_COUNT),
         listing(
-            RELEASES,
-            read(RELEASES, "release_date string, movies_released bigint"),
+            names.title_count,
+            read(names.title_count, f"`{names.title_count}` bigint"),
+            total=names.title_count,
+        ),
+        listing(
+            names.releases,
+            read(names.releases, f"release_date string, `{names.released_column}` bigint"),
             item="release_date",
-            total="movies_released",
+            total=names.released_column,
         ),
-        listing(GENRES, genre_cells, item="column", total="count"),
+        listing(names.genres, genre_cells, item="column", total="count"),
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), listings)

@@ -11,7 +11,7 @@ from reelmill import views
 from reelmill.functions.stars import recency
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows, with_neighbour
-from reelmill.plans.report_job import AVERAGES
+from reelmill.reports.names import ReportNames
 from reelmill.reports.ratings import (
     SUMMARY_SCHEMA,
     TOTALS_SCHEMA,
@@ -143,7 +143,7 @@ class RefreshedSummary:
     def refresh(self, batch: str | int, ratings: DataFrame) -> None:
         """Add raw ratings and replace the report's JSON folder, also when retrying a batch."""
         self.totals.apply(batch, rating_totals(ratings))
-        write_json_folder(summarize_totals(self.totals.read()), self.output_path, AVERAGES)
+        write_json_folder(summarize_totals(self.totals.read()), self.output_path, ReportNames.averages)
 
     def read(self) -> DataFrame:
-        return read_json_folder(self.spark, self.output_path, AVERAGES, SUMMARY_SCHEMA)
+        return read_json_folder(self.spark, self.output_path, ReportNames.averages, SUMMARY_SCHEMA)

@@ -4,6 +4,8 @@ These reports count list elements, not distinct films: a repeated catalog row or
 twice counts each time, and elements without a name form a group of their own.
 """
 
+import zlib
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,13 +13,12 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.list_cells import genre_elements, genre_names
 from reelmill.operators.sizing import column_labels
+from reelmill.reports.names import DEFAULT_NOUN
 from reelmill.sources.columns import require_columns
 from reelmill.sources.literals import empty_table
-from reelmill.sources.scratch import materialize
 
-# How the wide report names its columns: the lower-cased genre, or NAMELESS, plus COLUMN_SUFFIX.
+# What stands for the genre in the name of the column that counts elements without one.
 NAMELESS = "null"
-COLUMN_SUFFIX = " movies"
 
 
 def genre_rows(films: DataFrame) -> DataFrame:
@@ -36,25 +37,25 @@ def genre_counts(films: DataFrame) -> DataFrame:
     return names.groupBy("genre").agg(F.count("*").alias("movie_count"))
 
 
-def genre_counts_wide(films: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
-    """One row with a count column per genre, such as `drama movies`.
+def genre_counts_wide(
+    films: DataFrame, labels: Sequence[str] | None = None, noun: str = DEFAULT_NOUN
+) -> DataFrame:
+    """One row with a count column per genre, named by it and the `noun`, such as `drama films`.
 
     Genres that differ only in case share a column, and columns follow the order of their smallest
     spelling. Give `labels` to fix the columns instead. Without any genre the table has neither
     rows nor columns.
     """
-    column = F.concat(F.lower(F.coalesce("genre", F.lit(NAMELESS))), F.lit(COLUMN_SUFFIX))
-    counts = genre_counts(films).withColumn("column", column)
-    if labels is None:
-        counts = materialize(counts)
-        spellings = counts.groupBy("column").agg(F.min(F.struct("genre")).alias("smallest"))
-        names = column_labels(spellings.orderBy("smallest").select("column"))
-    else:
-        names = list(dict.fromkeys(label.lower() + COLUMN_SUFFIX for label in labels))
-    if not names:
+    totals = dict.fromkeys((label.lower() for label in labels or ()), 0)
+    counts = genre_counts(films).withColumn("label", F.lower(F.coalesce("genre", F.lit(NAMELESS))))
+    counts = counts if labels is None else counts.where(F.col("label").isin(list(totals)))
+    for row in sorted(column_labels(counts), key=lambda row: (row.genre is not None, row.genre)):
+        totals[row.label] = totals.get(row.label, 0) + row.movie_count
+    if not totals:
         return films.sparkSession.range(0).select()
-    totals = (F.sum(F.when(F.col("column") == name, F.col("movie_count"))) for name in names)
-    return counts.agg(*(F.coalesce(total, F.lit(0)) for total in totals)).toDF(*names)
+    cells = (F.lit(total).cast("bigint") for total in totals.values())
+    one_row = films.sparkSession.range(1, numPartitions=1)
+    return one_row.select(*cells).toDF(*(f"{label} {noun}" for label in totals))
 
 
 def report_columns(wide: DataFrame) -> DataFrame:
@@ -74,17 +75,30 @@ def report_columns(wide: DataFrame) -> DataFrame:
     return numbered.select(F.inline(F.array(*cells)))
 
 
+def _headings(labels: Sequence[str | None]) -> list[str]:
+    taken = Counter(name.casefold() for name in ("id", "", *(NAMELESS if n is None else n for n in labels)))
+
+    def heading(label: str | None) -> str:
+        if label is None:
+            return NAMELESS
+        return label if taken[label.casefold()] == 1 else f"{label}_{zlib.crc32(label.encode()):08x}"
+
+    return list(map(heading, labels))
+
+
 def genre_matrix(films: DataFrame, labels: Sequence[str | None] | None = None) -> DataFrame:
     """One row per id that lists a genre, and one count column per label, zero where it's absent.
 
     Without `labels` there is a column for every name in the catalog, in order, at the price of a
-    pass to find them.
+    pass to find them. Elements without a name are counted under `null`. Spark ignores case in column
+    names, so a name that is empty or would then equal `id` or another heading gets a suffix: an
+    underscore and its CRC-32 in hexadecimal.
     """
     names = films.select("id", F.explode(genre_names()).alias("genre"))
     if labels is None:
-        labels = column_labels(names.select("genre").distinct().orderBy("genre"))
+        labels = [row.genre for row in column_labels(names.select("genre").distinct().orderBy("genre"))]
+    labels = list(dict.fromkeys(labels))
     if not labels:
         return names.select("id").distinct()
     counts = (F.count_if(F.col("genre").eqNullSafe(label)) for label in labels)
-    headings = (NAMELESS if label is None else label for label in labels)
-    return names.groupBy("id").agg(*counts).toDF("id", *headings)
+    return names.groupBy("id").agg(*counts).toDF("id", *_headings(labels))

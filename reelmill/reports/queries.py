@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.reports import genres, ratings, titles
+from reelmill.reports.names import DEFAULT_NOUN
 from reelmill.sources import tables
 
 FEATURED_GENRES = ("Melodrama", "Farce", "Suspense", "Caper", "Fable", "Opera")
@@ -13,19 +14,19 @@ def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.distinct_titles(tables.films(spark, data_dir))
 
 
-def distinct_title_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_title_count(spark: SparkSession, data_dir: str, noun: str = DEFAULT_NOUN) -> DataFrame:
     """The number of distinct (title, id) pairs."""
-    return titles.distinct_title_count(tables.films(spark, data_dir))
+    return titles.distinct_title_count(tables.films(spark, data_dir), noun)
 
 
-def releases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def releases_by_date(spark: SparkSession, data_dir: str, noun: str = DEFAULT_NOUN) -> DataFrame:
     """Releases per release date as written."""
-    return titles.releases_by_date(tables.films(spark, data_dir))
+    return titles.releases_by_date(tables.films(spark, data_dir), noun)
 
 
-def releases_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def releases_by_year(spark: SparkSession, data_dir: str, noun: str = DEFAULT_NOUN) -> DataFrame:
     """Releases per calendar year."""
-    return titles.releases_by_year(tables.films(spark, data_dir))
+    return titles.releases_by_year(tables.films(spark, data_dir), noun)
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,9 @@ def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_counts(tables.films(spark, data_dir))
 
 
-def genre_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_counts_wide(spark: SparkSession, data_dir: str, noun: str = DEFAULT_NOUN) -> DataFrame:
     """The one-row genre report, listed column by column because its columns follow the data."""
-    return genres.report_columns(genres.genre_counts_wide(tables.films(spark, data_dir)))
+    return genres.report_columns(genres.genre_counts_wide(tables.films(spark, data_dir), noun=noun))
 
 
 def genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT count(*) AS count_of_distinct_movies FROM (SELECT DISTINCT title, id FROM films)
+SELECT count(*) AS count_of_distinct_{noun} FROM (SELECT DISTINCT title, id FROM films)

@@ -1 +1 @@
-SELECT release_date, count(id) AS movies_released FROM films GROUP BY release_date
+SELECT release_date, count(id) AS {noun}_released FROM films GROUP BY release_date

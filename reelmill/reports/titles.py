@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import valid_date
+from reelmill.reports.names import DEFAULT_NOUN, ReportNames
 
 
 def distinct_titles(films: DataFrame) -> DataFrame:
@@ -11,17 +12,17 @@ def distinct_titles(films: DataFrame) -> DataFrame:
     return films.select("title", "id").distinct()
 
 
-def distinct_title_count(films: DataFrame) -> DataFrame:
+def distinct_title_count(films: DataFrame, noun: str = DEFAULT_NOUN) -> DataFrame:
     """One row with the number of distinct titles. `count_distinct` would skip those with a null."""
-    return distinct_titles(films).agg(F.count("*").alias("count_of_distinct_movies"))
+    return distinct_titles(films).agg(F.count("*").alias(ReportNames(noun).title_count))
 
 
-def releases_by_date(films: DataFrame) -> DataFrame:
+def releases_by_date(films: DataFrame, noun: str = DEFAULT_NOUN) -> DataFrame:
     """Catalog rows with an id per `release_date` as written, so junk dates are groups too."""
-    return films.groupBy("release_date").agg(F.count("id").alias("movies_released"))
+    return films.groupBy("release_date").agg(F.count("id").alias(ReportNames(noun).released_column))
 
 
-def releases_by_year(films: DataFrame) -> DataFrame:
+def releases_by_year(films: DataFrame, noun: str = DEFAULT_NOUN) -> DataFrame:
     """Catalog rows with an id per calendar year; those without a valid date share a null year."""
     year = F.year(valid_date("release_date")).alias("release_year")
-    return films.groupBy(year).agg(F.count("id").alias("movies_released"))
+    return films.groupBy(year).agg(F.count("id").alias(ReportNames(noun).released_column))

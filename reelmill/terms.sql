@@ -126,7 +126,7 @@ genre_elements AS (
 genre_columns AS (
     SELECT
         row_number() OVER (ORDER BY bool_and(genre IS NOT NULL), min(genre))::INT AS column_position,
-        lower(coalesce(genre, 'null')) || ' movies' AS column_name,
+        lower(coalesce(genre, 'null')) || ' {noun}' AS column_name,
         count(*) AS total
     FROM genre_elements GROUP BY column_name
 ),

@@ -21,7 +21,7 @@ CATALOG = """id,title,release_date,genres
 """
 RATINGS = "userId,movieId,rating\n1,1,3.4\n2,1,4.5\n3,1,4.0\n1,3,5.0\n"
 REPORTS = {
-    "count_of_distinct_movies": [{"count_of_distinct_movies": 2}],
+    "count_of_distinct_films": [{"count_of_distinct_films": 2}],
     "avg_ratings": [
         {"movieId": "1", "avg_rating": 3.67, "count_of_ratings": 3},
         {"movieId": "3", "avg_rating": 5.0, "count_of_ratings": 1},
@@ -30,8 +30,8 @@ REPORTS = {
         {"id": "2", "title": "Birch"},
         {"movieId": "1", "id": "1", "avg_rating": 3.67, "title": "Alder", "count_of_ratings": 3},
     ],
-    "movies_per_year": [{"release_date": "2001-03-04", "movies_released": 2}],
-    "count_of_movies_per_genre": [{"drama movies": 2, "farce movies": 1}],
+    "films_per_year": [{"release_date": "2001-03-04", "films_released": 2}],
+    "count_of_films_per_genre": [{"drama films": 2, "farce films": 1}],
 }
 
 

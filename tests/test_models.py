@@ -11,7 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.audience.queries import film_communities
-from reelmill.models import debuts, genre_classifier, overviews, queries, recommendations, themes
+from reelmill.models import (
+    debuts,
+    genre_classifier,
+    overviews,
+    queries,
+    recommendations,
+    segments,
+    themes,
+)
 from reelmill.models.tastes import RatingModel
 from reelmill.sources import tables
 from tests.building import films_of, listing, ratings_of
@@ -173,24 +181,63 @@ def test_overview_scores_are_exact_cosines_of_whole_texts(spark, monkeypatch, dr
     assert Counter(row.id for row in found) == dict.fromkeys(texts, 5)
     for film, place, other, score in found:
         assert other != film and score == pytest.approx(cosine(film, other), abs=1e-8)
-        if drawer_size == 256 or film.startswith("copy"):
-            ranked = sorted((cosine(film, o) for o in texts if o != film), reverse=True)
-            assert score == pytest.approx(ranked[place - 1], abs=1e-8)
+        ranked = sorted((cosine(film, o) for o in texts if o != film), reverse=True)
+        assert score == pytest.approx(ranked[place - 1], abs=1e-8)
+
+
+def test_the_nearest_overviews_of_the_sample_equal_brute_force(spark, medium_dir):
+    texts = overviews.weighted_words(tables.films(spark, medium_dir)).collect()
+    columns = {term: n for n, term in enumerate({term for row in texts for term in row.terms})}
+    matrix = np.zeros((len(texts), len(columns)))
+    for number, row in enumerate(texts):
+        matrix[number, [columns[term] for term in row.terms]] = row.weights
+    cosines = matrix @ matrix.T - 2 * np.eye(len(texts))
+    nearest = dict(zip((row.id for row in texts), -np.sort(-cosines)))
+    for film, place, _, score in queries.similar_films_by_overview(spark, medium_dir).collect():
+        assert score == pytest.approx(nearest[film][place - 1], abs=1e-8)
+
+
+def test_a_rare_trait_moves_a_prediction(spark):
+    def film(film_id: str, year: int, company: int) -> dict:
+        companies = str([{"id": company, "name": "studio"}])
+        return {"id": film_id, "release_date": f"{year}-01-01", "production_companies": companies}
+
+    common = [film(f"{company}-{n}", 2000, company) for company in range(300) for n in range(6)]
+    rare = [film(f"rare-{n}", 2000, 999) for n in range(4)]
+    votes = [("u", f["id"], "5" if f in rare else "3") for f in common + rare] * 8
+    films = films_of(spark, [*common, *rare, film("plain", 2020, 1), film("promising", 2020, 999)])
+    predicted = dict(debuts.predict_debuts(films, ratings_of(spark, votes)).collect())
+    assert predicted["promising"] > predicted["plain"] + 0.3
+
+
+def test_any_number_of_junk_labels_stops_no_model(spark):
+    def film(film_id: str, genre: str, text: str) -> dict:
+        return {"id": film_id, "release_date": "2000-01-01", "genres": listing(genre), "overview": text}
+
+    junk = [film(f"j{n}", f"Company {n}", f"the word{n}") for n in range(20_000)]
+    farces = [film(f"f{n}", "Farce", "the slamming doors") for n in range(30)]
+    asked = [{"id": "new", "overview": "an unheard of and rather long text"}, {"id": "new", "title": "Doors"}]
+    films = films_of(spark, [*junk, *farces, *asked, {"id": "odd", "overview": "word19999"}])
+    predicted = {row.id: row for row in genre_classifier.predict_genres(films).collect()}
+    assert (predicted["new"].predicted_genre, predicted["new"].confidence) == ("Farce", 1.0)
+    assert predicted["odd"].predicted_genre == "Company 19999"
+    votes = [(f"u{n % 100}", f["id"], "3") for n, f in enumerate(junk)]
+    assert segments.segment_raters(films, ratings_of(spark, votes)).count() == 100
 
 
 def test_segments_are_tight_and_described(spark, medium_dir, tmp_path):
-    segments = queries.rater_segments(spark, medium_dir, str(tmp_path)).collect()
+    raters = queries.rater_segments(spark, medium_dir, str(tmp_path)).collect()
     genres = genres_in(medium_dir)
     rated = grouped(select(medium_dir, f"SELECT userId, movieId FROM history WHERE {KNOWN}"))
     counts = {user: len(films & genres.keys()) for user, films in rated.items()}
     active = {user: count for user, count in counts.items() if count >= 10}
-    assert {row.userId: row.film_count for row in segments} == active
+    assert {row.userId: row.film_count for row in raters} == active
 
     names = sorted(set().union(*genres.values()))
-    baskets = [rated[row.userId] for row in segments]
+    baskets = [rated[row.userId] for row in raters]
     tallies = [Counter(genre for film in films for genre in genres.get(film, ())) for films in baskets]
     profiles = np.array([[tally[name] / tally.total() for name in names] for tally in tallies])
-    numbers, within = np.array([row.segment for row in segments]), 0
+    numbers, within = np.array([row.segment for row in raters]), 0
     described = spark.read.parquet(f"{tmp_path}/segments").collect()
     assert sorted(row.segment for row in described) == list(range(8))
     for segment, user_count, mean_profile in described:

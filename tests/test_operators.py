@@ -110,6 +110,6 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
 
 def test_too_many_labels_are_refused_not_cut(spark, setting):
     with setting("spark.sql.pivotMaxValues", "3"):
-        assert column_labels(spark.range(3).orderBy("id")) == [0, 1, 2]
+        assert column_labels(spark.range(3).orderBy("id")) == [(0,), (1,), (2,)]
         with pytest.raises(ValueError, match="over 3 labels"):
             column_labels(spark.range(4))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmill.plans.report_job import build_reports
 from reelmill.reports import genres, queries, titles
 from reelmill.reports.ratings import rating_summary, top_rated
 from reelmill.sources.columns import MissingColumnsError
@@ -59,22 +60,39 @@ def test_releases_are_counted_by_date_as_written_or_by_year(films):
 
 def test_the_genre_report_has_a_column_per_genre(films):
     wide = genres.genre_counts_wide(films)
-    assert wide.columns == ["null movies", "drama movies", "sea story movies"]
+    assert wide.columns == ["null films", "drama films", "sea story films"]
     assert rows_of(wide) == [(2, 2, 1)]
     fixed = genres.genre_counts_wide(films, ["Opera", "DRAMA"])
-    assert (fixed.columns, rows_of(fixed)) == (["opera movies", "drama movies"], [(0, 2)])
+    assert (fixed.columns, rows_of(fixed)) == (["opera films", "drama films"], [(0, 2)])
 
 
 def test_any_genre_name_can_be_a_column(spark):
     films = text_table(spark, ["id", "genres"], [("1", listing("a.b", "b`c", "it's", "A.B", "id"))])
     wide = genres.genre_counts_wide(films)
-    assert wide.columns == ["a.b movies", "b`c movies", "id movies", "it's movies"]
+    assert wide.columns == ["a.b films", "b`c films", "id films", "it's films"]
     assert rows_of(wide) == [(2, 1, 1, 1)]
     matrix = genres.genre_matrix(films)
-    assert matrix.columns == ["id", "A.B", "a.b", "b`c", "id", "it's"]
+    assert [name.partition("_")[0] for name in matrix.columns] == ["id", "A.B", "a.b", "b`c", "id", "it's"]
     assert rows_of(matrix) == [("1", 1, 1, 1, 1, 1)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_matrix_with_colliding_names_can_be_stored(spark, tmp_path, file_format):
+    cell = listing("Ballad", "ballad", "ballad", "id", "null", "", "Farce")[:-1] + ", {'id': 9}]"
+    matrix = genres.genre_matrix(text_table(spark, ["id", "genres"], [("1", cell)]))
+    matrix.write.format(file_format).save(str(tmp_path / "matrix"))
+    stored = spark.read.format(file_format).load(str(tmp_path / "matrix")).first().asDict()
+    assert stored == matrix.first().asDict() and len(stored) == 8
+    assert (stored["id"], stored["null"], stored["Farce"], stored["id_bf396750"]) == ("1", 1, 1, 1)
+
+
+def test_the_noun_goes_into_every_name(films, ratings):
+    reports = build_reports(films, rating_summary(ratings), noun="shows")
+    assert reports["count_of_distinct_shows"].columns == ["count_of_distinct_shows"]
+    assert reports["shows_per_year"].columns == ["release_date", "shows_released"]
+    assert reports["count_of_shows_per_genre"].columns[1] == "drama shows"
+
+
 def test_the_matrix_finds_its_own_columns(films):
     matrix = genres.genre_matrix(films)
     assert matrix.columns == ["id", "null", "Drama", "Sea Story"]
