@@ -77,13 +77,15 @@ def best_first() -> list[Column]:
     ]
 
 
+def contenders(films: DataFrame, k: int) -> DataFrame:
+    """`id` and `title` of each id's first `k` catalog rows, the only ones that can reach a top `k`."""
+    return top_per_group(_titled(films), ["id"], [F.asc_nulls_last("title")], k).drop("place")
+
+
 def top_rated(films: DataFrame, summary: DataFrame, k: int = 5) -> DataFrame:
     """The `k` best catalog rows. A repeated row can take several places; unrated rows come last.
 
-    Only an id's first `k` rows can place, so the rest are left behind before the join. That keeps
-    an id with very many rows from overloading a task.
+    Joining only the `contenders` keeps an id with very many rows from overloading a task.
     """
-    by_title = F.asc_nulls_last("title")
-    contenders = top_per_group(_titled(films), ["id"], [by_title], k)
-    rated = contenders.join(_summary_by_id(summary), "id", "left")
-    return rated.select(*RATED_CATALOG_COLUMNS).orderBy(*best_first(), by_title).limit(k)
+    rated = contenders(films, k).join(_summary_by_id(summary), "id", "left")
+    return rated.select(*RATED_CATALOG_COLUMNS).orderBy(*best_first(), F.asc_nulls_last("title")).limit(k)

@@ -1,5 +1,7 @@
 """Paths on any file system that Hadoop can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,21 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is no such file."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return ""
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     file_system, hadoop_path = locate(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()

@@ -12,7 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.sources.folders import exists, finished_folders, folder_bytes, join_path
+from reelmill.sources.folders import (
+    exists,
+    finished_folders,
+    folder_bytes,
+    join_path,
+    read_text,
+    write_text,
+)
 from reelmill.sources.literals import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -49,14 +56,6 @@ class _Version(NamedTuple):
         return f"{self.number:010d}-{self.since:010d}-{self.batch}"
 
 
-def _live(versions: list[_Version]) -> list[_Version]:
-    """The versions that no later one has taken in."""
-    live = []
-    for version in versions:
-        live = [earlier for earlier in live if earlier.number < version.since] + [version]
-    return live
-
-
 class MergeTable:
     """A table whose content is `merge` applied to all the rows that it was ever given.
 
@@ -66,7 +65,11 @@ class MergeTable:
     all after them together. So n batches leave about log n folders to read, and a large history is
     rewritten only when as much again has arrived.
 
-    Nothing is ever removed here; `superseded` names what a housekeeping job may empty.
+    Two notes are written ahead of each folder: which folders make up that version, and which holds
+    the batch. So a batch costs a few lookups by name, however many came before it.
+
+    Nothing is ever removed here, as a reader may still be at work; `superseded` names what a
+    housekeeping job may empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform = _keep_all):
@@ -74,9 +77,23 @@ class MergeTable:
         self.path = path
         self.schema = schema
         self.merge = merge
-
-    def _versions(self) -> list[_Version]:
-        return [_Version.parse(folder) for folder in finished_folders(self.spark, self.path)]
+        self._last_seen: list[_Version] = []
+
+    def _finished(self, note: str) -> list[_Version]:
+        """The versions that a note names, if it is whole and the last of them has been written."""
+        text = read_text(self.spark, join_path(self.path, note))
+        versions = list(map(_Version.parse, text.split())) if text.endswith("\n") else []
+        is_written = versions and exists(self.spark, join_path(self._path(versions[-1]), "_SUCCESS"))
+        return versions if is_written else []
+
+    def _live(self) -> list[_Version]:
+        """The folders to read. The newest version is sought in doubling steps from the last one seen."""
+        step = 1
+        while step:
+            number = self._last_seen[-1].number if self._last_seen else 0
+            later = self._finished(f"_versions/{number + step}")
+            self._last_seen, step = (later, step * 2) if later else (self._last_seen, step // 2)
+        return self._last_seen
 
     def _path(self, version: _Version) -> str:
         return join_path(self.path, version.folder)
@@ -96,62 +113,64 @@ class MergeTable:
     def _commit(self, live: list[_Version], taken_in: list[_Version], batch: str, rows: DataFrame):
         number = live[-1].number + 1 if live else 1
         version = _Version(number, taken_in[0].since if taken_in else number, batch)
+        folders = " ".join(kept.folder for kept in [*live[: len(live) - len(taken_in)], version])
+        for note in (f"_versions/{number}", f"_batches/{batch}.txt"):
+            write_text(self.spark, join_path(self.path, note), f"{folders}\n")
         rows.write.options(**MARK_FINISHED).parquet(self._path(version), mode="overwrite")
 
     def has(self, batch: str | int) -> bool:
-        return any(version.batch == str(batch) for version in self._versions())
+        return bool(self._finished(f"_batches/{_checked(batch)}.txt"))
 
     def superseded(self) -> list[str]:
         """The folders that later ones have taken in. Only their `_SUCCESS` marks are still needed."""
-        versions = self._versions()
-        return [self._path(version) for version in sorted(set(versions) - set(_live(versions)))]
+        versions = set(map(_Version.parse, finished_folders(self.spark, self.path)))
+        return [self._path(version) for version in sorted(versions - set(self._live()))]
 
     def read(self, narrow: Transform = _keep_all) -> DataFrame:
         """The current content. `narrow` picks whole keys before the merge, to make it cheap."""
-        live = _live(self._versions())
+        live = self._live()
         rows = narrow(self._scan(live))
         return self.merge(rows) if len(live) > 1 else rows
 
     def apply(self, batch: str | int, rows: DataFrame) -> None:
         """Merge a batch in, unless one of that name is in already."""
-        batch, versions = _checked(batch), self._versions()
-        if all(version.batch != batch for version in versions):
-            live = _live(versions)
+        if not self.has(batch):
+            live = self._live()
             taken_in = self._worth_taking_in(live)
-            self._commit(live, taken_in, batch, self.merge(self._scan(taken_in).unionByName(rows)))
+            self._commit(live, taken_in, str(batch), self.merge(self._scan(taken_in).unionByName(rows)))
 
     def replace(self, batch: str | int, rows: DataFrame) -> None:
         """Make the rows the whole content in one step, unless that batch is in already."""
-        batch, versions = _checked(batch), self._versions()
-        if all(version.batch != batch for version in versions):
-            live = _live(versions)
-            self._commit(live, live, batch, rows)
+        if not self.has(batch):
+            live = self._live()
+            self._commit(live, live, str(batch), rows)
 
 
-class MonthlyLog:
-    """An append-only table stored by `month` and `batch`, too large ever to be rewritten.
+class DatedLog:
+    """An append-only table, too large ever to be rewritten, stored by the date `period` and by `batch`.
 
     Appending a batch again replaces that batch's own folders, which mends a stop midway.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: str = "month"):
         self.spark = spark
         self.path = path
-        self.schema = f"{schema}, month date, batch string"
+        self.period = period
+        self.schema = f"{schema}, {period} date, batch string"
 
     def append(self, batch: str | int, rows: DataFrame) -> None:
-        """Add rows that have the table's columns and `month`."""
-        rows = rows.withColumn("batch", F.lit(_checked(batch))).hint("rebalance", "month")
+        """Add rows that have the table's columns and its period."""
+        rows = rows.withColumn("batch", F.lit(_checked(batch))).hint("rebalance", self.period)
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, mode="overwrite", partitionBy=["month", "batch"]
+            self.path, mode="overwrite", partitionBy=[self.period, "batch"]
         )
 
-    def read(self, months: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some months without listing the others' files."""
-        if months is None:
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of some periods without listing the others' files."""
+        if dates is None:
             paths = [self.path]
         else:
-            paths = [join_path(self.path, f"month={month}") for month in sorted(set(months))]
+            paths = [join_path(self.path, f"{self.period}={one}") for one in sorted(set(dates))]
         paths = [path for path in paths if exists(self.spark, path)]
         if not paths:
             return empty_table(self.spark, self.schema)

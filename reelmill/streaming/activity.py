@@ -11,11 +11,12 @@ from reelmill.functions.stars import to_points, valid_rating
 from reelmill.functions.times import SECONDS_PER_DAY, utc_day
 from reelmill.operators.ordering import top_per_group
 from reelmill.sources.scratch import materialize
-from reelmill.sources.stored import MergeTable, MonthlyLog
+from reelmill.sources.stored import MergeTable, DatedLog
 from reelmill.streaming.ingest import received_month
 from reelmill.streaming.job import FEED_SCHEMA, StreamJob
 
 MICROS_PER_SECOND = 1_000_000
+VISITOR = ["userId", "movieId"]
 
 
 def _add_daily_tallies(tallies: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ class DailyGenreRatings(StreamJob):
         self.genre_sets = materialize(views.genre_sets(films))
         schema = "day date, genre string, rating_count bigint, points double"
         self.totals = MergeTable(spark, self.folder("totals"), schema, _add_daily_tallies)
-        self.untimely = MonthlyLog(spark, self.folder("untimely"), FEED_SCHEMA)
+        self.untimely = DatedLog(spark, self.folder("untimely"), FEED_SCHEMA)
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
         timed = views.timed(rows)
@@ -67,36 +68,47 @@ def _leading_films(counts: DataFrame, k: int) -> DataFrame:
 class TrendingFilms(StreamJob):
     """For every day, the `k` films with the most distinct raters over the `days` up to it.
 
-    Who rated what on which day of arrival is logged, and a batch recounts the windows it falls in.
+    Who rated what on which day of arrival is logged. A batch looks up its own raters in the days
+    around it, and adds to a window's tallies only those who are new to that window.
     """
 
     def __init__(self, spark: SparkSession, path: str, k: int = 5, days: int = 7):
         super().__init__(spark, path)
         self.days = days
-        self.visits = MonthlyLog(spark, self.folder("visits"), "userId string, movieId string, day date")
+        self.visits = DatedLog(spark, self.folder("visits"), "userId string, movieId string", "day")
+        self.tallies = DatedLog(spark, self.folder("tallies"), "movieId string, count bigint", "last_day")
         schema = "last_day date, movieId string, rater_count bigint, place int"
         self.lists = MergeTable(spark, self.folder("lists"), schema, partial(_leading_films, k=k))
 
+    def _new_raters(self, visits: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Per `last_day` and film, the `count` of users whom only `visits` put in that window."""
+        returning = earlier.join(visits, VISITOR, "left_semi").select(*visits.columns, F.lit(True).alias("is_old"))
+        windows = F.explode(F.sequence("day", F.date_add("day", self.days - 1))).alias("last_day")
+        return (
+            visits.withColumn("is_old", F.lit(False))
+            .union(returning)
+            .select(*VISITOR, "is_old", windows)
+            .groupBy(*VISITOR, "last_day")
+            .agg(F.bool_or("is_old").alias("is_old"))
+            .where(~F.col("is_old"))
+            .groupBy("last_day", "movieId")
+            .count()
+        )
+
     def absorb(self, batch: int, rows: DataFrame) -> None:
         day = utc_day(F.unix_seconds("received_at")).alias("day")
-        visits = views.attributed(rows).select("userId", "movieId", day, received_month())
-        self.visits.append(batch, visits.distinct())
+        visits = materialize(views.attributed(rows).select(*VISITOR, day).dropna().distinct())
+        self.visits.append(batch, visits)
 
         reach = [timedelta(days=offset) for offset in range(self.days)]
         new_days = [row.day for row in visits.select("day").distinct().collect()]
         last_days = {day + offset for day in new_days for offset in reach}
-        needed_days = {day - offset for day in last_days for offset in reach}
-        windows = F.transform("days", lambda day: F.sequence(day, F.date_add(day, self.days - 1)))
-        counts = (
-            self.visits.read(day.replace(day=1) for day in needed_days)
-            .where(F.col("day").isin(needed_days))
-            .groupBy("userId", "movieId")
-            .agg(F.collect_set("day").alias("days"))
-            .select("movieId", F.explode(F.array_distinct(F.flatten(windows))).alias("last_day"))
-            .where(F.col("last_day").isin(last_days))
-            .groupBy("last_day", "movieId")
-            .agg(F.count("*").alias("rater_count"))
-        )
+        nearby = self.visits.read(day - offset for day in last_days for offset in reach)
+        added = materialize(self._new_raters(visits, nearby.where(F.col("batch") != str(batch))))
+        self.tallies.append(batch, added)
+
+        changed = self.tallies.read(last_days).join(added, ["last_day", "movieId"], "left_semi")
+        counts = changed.groupBy("last_day", "movieId").agg(F.sum("count").alias("rater_count"))
         self.lists.apply(batch, counts.withColumn("place", F.lit(None).cast("int")))
 
     def read(self) -> DataFrame:

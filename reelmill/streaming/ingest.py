@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import utc_month
+from reelmill.functions.times import utc_day, utc_month
 from reelmill.plans.typed_loads import rating_fault, typed_rating_columns
 from reelmill.sources.scratch import materialize
-from reelmill.sources.stored import MonthlyLog
+from reelmill.sources.stored import DatedLog
 from reelmill.streaming.job import FEED_SCHEMA, StreamJob
 
 IDENTITY = ["userId", "movieId", "raw_rating", "raw_timestamp"]
@@ -21,7 +21,7 @@ class RatingIngest(StreamJob):
     """Append each sound rating once, and put faulty deliveries into a quarantine unchanged.
 
     Deliveries that agree in the raw text of user, film, rating and timestamp are one rating, however
-    far apart they arrive. A copy has its original's month, so only the months that a batch touches
+    far apart they arrive. A copy has its original's day, so only the days that a batch touches
     are searched, and no state grows beside the table itself.
     """
 
@@ -31,8 +31,8 @@ class RatingIngest(StreamJob):
             "userId string, movieId string, rating double, rated_at timestamp, "
             "raw_rating string, raw_timestamp string"
         )
-        self.landed = MonthlyLog(spark, self.folder("ratings"), schema)
-        self.quarantine = MonthlyLog(spark, self.folder("quarantine"), f"{FEED_SCHEMA}, fault string")
+        self.landed = DatedLog(spark, self.folder("ratings"), schema, "day")
+        self.quarantine = DatedLog(spark, self.folder("quarantine"), f"{FEED_SCHEMA}, fault string")
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
         checked = rows.withColumn("fault", rating_fault())
@@ -46,10 +46,12 @@ class RatingIngest(StreamJob):
                 F.col("rating").alias("raw_rating"),
                 F.col("timestamp").alias("raw_timestamp"),
             )
+            .withColumn("day", utc_day(F.unix_seconds("rated_at")))
+            .drop("month")
             .distinct()
         )
-        months = [row.month for row in sound.select("month").distinct().collect()]
-        earlier = self.landed.read(months).where(F.col("batch") != str(batch))
+        days = [row.day for row in sound.select("day").distinct().collect()]
+        earlier = self.landed.read(days).where(F.col("batch") != str(batch))
         # Picking the matches first lets Spark broadcast a small batch over the large table.
         sent_again = earlier.select(IDENTITY).join(sound, IDENTITY, "left_semi")
         self.landed.append(batch, sound.join(sent_again, IDENTITY, "left_anti"))

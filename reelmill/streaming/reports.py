@@ -16,6 +16,8 @@ from reelmill.reports.genres import genre_counts
 from reelmill.reports.ratings import (
     RATED_CATALOG_SCHEMA,
     SUMMARY_SCHEMA,
+    best_first,
+    contenders,
     rating_summary,
     rating_totals,
     summarize_totals,
@@ -56,30 +58,62 @@ class LiveRatingSummary(StreamJob):
         return self.report.read().drop("batch")
 
 
+def _ranked(rows: DataFrame, *last: str) -> DataFrame:
+    return rows.orderBy(*best_first(), F.asc_nulls_last("title"), *last)
+
+
 class LiveTopRated(StreamJob):
     """The `k` best catalog rows over the rating history and a stream of further ratings.
 
-    The list is drawn from the totals of all films, because a leader whose average falls gives way
-    to a film that got no new rating. The history is read at the very first start only.
+    A leader whose average falls gives way to a film that got no new rating. So the first
+    `reserve_size` rows of the whole ranking are kept, and a batch ranks only those and the films
+    that it touches. Whatever sinks behind the reserve's last row leaves it. Only when fewer than
+    `k` remain are all films ranked again. Catalog and history are read at the very first start only.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, films: DataFrame, history: DataFrame, k: int = 5
+        self,
+        spark: SparkSession,
+        path: str,
+        films: DataFrame,
+        history: DataFrame,
+        k: int = 5,
+        reserve_size: int = 1000,
     ):
         super().__init__(spark, path)
-        self.films = films
         self.k = k
+        self.reserve_size = max(k, reserve_size)
+        self.catalog = MergeTable(spark, self.folder("catalog"), "id string, title string")
         self.totals = totals_table(spark, self.folder("totals"))
-        self.leaders = MergeTable(spark, self.folder("leaders"), RATED_CATALOG_SCHEMA)
-        self.absorb(FIRST_LOAD, history)
+        self.reserve = MergeTable(spark, self.folder("reserve"), RATED_CATALOG_SCHEMA)
+        self.catalog.apply(FIRST_LOAD, contenders(films, k))
+        self.totals.apply(FIRST_LOAD, rating_totals(history))
+        self.reserve.replace(FIRST_LOAD, self._refilled())
+
+    def _refilled(self) -> DataFrame:
+        return top_rated(self.catalog.read(), summarize_totals(self.totals.read()), self.reserve_size)
+
+    def _reranked(self, touched: DataFrame) -> DataFrame:
+        """The reserve after the `touched` films have moved, up to where its last row stood."""
+        ids, before = touched.toDF("id"), self.reserve.read()
+        totals = self.totals.read(lambda rows: rows.join(touched, "movieId", "left_semi"))
+        films = self.catalog.read().join(ids, "id", "left_semi")
+        moved = top_rated(films, summarize_totals(totals), self.reserve_size)
+        rows = before.join(ids, "id", "left_anti").unionByName(moved).withColumn("is_edge", F.lit(False))
+        edge = _ranked(before).offset(max(before.count() - 1, 0)).withColumn("is_edge", F.lit(True))
+        ranked = _ranked(rows.unionByName(edge), "is_edge").limit(self.reserve_size).toArrow()
+        known = [*ranked["is_edge"].to_pylist(), True].index(True)
+        return self.spark.createDataFrame(ranked[:known].select(before.columns), RATED_CATALOG_SCHEMA)
 
-    def absorb(self, batch: int | str, rows: DataFrame) -> None:
-        self.totals.apply(batch, rating_totals(rows))
-        summary = summarize_totals(self.totals.read())
-        self.leaders.replace(batch, top_rated(self.films, summary, self.k))
+    def absorb(self, batch: int, rows: DataFrame) -> None:
+        added = materialize(rating_totals(rows))
+        self.totals.apply(batch, added)
+        if not self.reserve.has(batch):
+            reserve = self._reranked(added.select("movieId"))
+            self.reserve.replace(batch, reserve if reserve.count() >= self.k else self._refilled())
 
     def read(self) -> DataFrame:
-        return self.leaders.read()
+        return _ranked(self.reserve.read()).limit(self.k)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:

@@ -131,6 +131,18 @@ def test_small_batches_leave_few_folders_and_the_history_alone(spark, tmp_path,
     assert table.read().count() == 50_012
 
 
+def test_a_batch_costs_the_same_lookups_however_many_came_before(spark, tmp_path, monkeypatch):
+    table, read_text, lookups = stored.MergeTable(spark, str(tmp_path), "id bigint"), stored.read_text, []
+    monkeypatch.setattr(stored, "finished_folders", None)
+    monkeypatch.setattr(stored, "read_text", lambda *place: lookups.append(number) or read_text(*place))
+    for number in range(200):
+        table.replace(number, spark.range(number, number + 1, numPartitions=1))
+    assert lookups.count(199) == lookups.count(2) <= 4
+    number, reopened = None, stored.MergeTable(spark, str(tmp_path), "id bigint")
+    assert rows_of(reopened.read()) == [(199,)] and reopened.has(3) and not reopened.has(200)
+    assert lookups.count(None) < 30
+
+
 def test_the_latest_rating_wins_in_any_order(spark, tmp_path, table_size):
     current = CurrentRatings(spark, str(tmp_path))
     batches = [("3", "20"), ("5", "10"), ("3.5", "20"), ("2", "20"), ("n/a", "30")]

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from reelmill.reports.ratings import rating_summary, top_rated
 from reelmill.sources import stored
 from reelmill.streaming.activity import DailyGenreRatings, RatingSessions, TrendingFilms
 from reelmill.streaming.ingest import RatingIngest
@@ -53,7 +54,7 @@ def feed(spark, tmp_path, monkeypatch):
             if number > 0:
                 catch_up()
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(arrivals)
-        first_write = [(stored.MergeTable, "apply"), (stored.MonthlyLog, "append")]
+        first_write = [(stored.MergeTable, "apply"), (stored.DatedLog, "append")]
         for stops in (first_write, [(job_class, "absorb")]):
             with pytest.raises(Exception, match="stopped on purpose"):
                 catch_up(*stops)
@@ -101,6 +102,39 @@ def test_a_falling_leader_gives_way_and_the_history_is_read_once(spark, feed):
     assert rows_of(restarted.read()) == [("2", "2", 4.0, None, 1)]
 
 
+def test_the_reserve_of_leaders_is_refilled_only_when_it_runs_out(spark, tmp_path, monkeypatch):
+    films = films_of(spark, [{"id": str(n)} for n in range(8)] + [{"id": "1"}, {}])
+    votes = [("u", str(n), str(5 - n // 2)) for n in range(7)]
+    job = LiveTopRated(spark, str(tmp_path), films, ratings_of(spark, votes), k=2, reserve_size=4)
+    refills, refill = [], job._refilled
+    monkeypatch.setattr(job, "_refilled", lambda: refills.append(len(votes)) or refill())
+    for number, moves in enumerate([[("7", "5")], [("0", "1")], [("1", "1"), ("7", "1")], [("x", "5")]]):
+        batch = [("v", film, stars) for film, stars in moves]
+        votes += batch
+        job.absorb(number, ratings_of(spark, batch))
+        assert rows_of(job.read()) == rows_of(top_rated(films, rating_summary(ratings_of(spark, votes)), 2))
+    assert refills == [11]
+
+
+@pytest.mark.parametrize("job_class", [RatingIngest, TrendingFilms])
+def test_a_small_batch_reads_only_the_days_around_it(spark, tmp_path, monkeypatch, job_class):
+    def batch_of(days):
+        rows = [delivery(f"u{day}", "f", seconds=day * 86_400, days=day) for day in days]
+        return spark.createDataFrame(rows, FEED_SCHEMA)
+
+    job, read, rows_read = job_class(spark, str(tmp_path)), stored.DatedLog.read, []
+    job.absorb(0, batch_of(range(-28, 1)))
+
+    def counted_read(log, dates):
+        rows = read(log, dates)
+        rows_read.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(stored.DatedLog, "read", counted_read)
+    job.absorb(1, batch_of([0]))
+    assert 0 < max(rows_read) <= 8
+
+
 def test_genre_counts_take_back_replaced_rows(spark, feed):
     def change(number, day, film, *genres):
         return (number, datetime(2025, 1, day), not genres, film, None, None, listing(*genres))
