@@ -5,6 +5,9 @@ most of the catalog. But a set of films matters only if it has at least `least_f
 `least_fans - 1` keenest users can't make one matter on their own. Their likes are never paired.
 Each film records them as a bit mask, and the bits that the films of a set have in common are added
 to the count from everyone else. Of those, users with the very same films are paired only once.
+
+A caller that wants only each film's best partners can have a dozen heavy users masked beyond that.
+It then gets the pairs that have some other fan, and finds the rest by their masks.
 """
 
 from dataclasses import dataclass
@@ -18,6 +21,7 @@ from reelmill.operators.joins import lookup_join
 from reelmill.sources.scratch import materialize
 
 MASK_BITS = 63
+HEAVY_LIKES = 1000
 
 
 @dataclass(frozen=True)
@@ -26,18 +30,23 @@ class Fandom:
 
     `films` has `movieId`, `fans`, the mask `keen` and the number `film`, which rises with `fans`,
     for the films with enough fans. `likes` has `film` and `keen` for the other users, merged into
-    sets with a `leader`, a number of `copies` and a `size`.
+    sets with a `leader`, a number of `copies` and a `size`. `masked_users` is the masks' width.
     """
 
     films: DataFrame
     likes: DataFrame
     least_fans: int
+    masked_users: int
+
 
+def split_fandom(likes: DataFrame, least_fans: int, heavy_users: int = 0) -> Fandom:
+    """Split distinct likes, which are read several times and so should be a stored table.
 
-def split_fandom(likes: DataFrame, least_fans: int) -> Fandom:
-    """Split distinct likes, which are read several times and so should be a stored table."""
+    Up to `heavy_users` with `HEAVY_LIKES` are masked even if they are enough to support a pair.
+    """
     by_zeal = likes.groupBy("userId").count().orderBy(F.desc("count"), "userId")
-    keenest = [row.userId for row in by_zeal.limit(min(least_fans - 1, MASK_BITS)).collect()]
+    leading = by_zeal.limit(min(max(least_fans - 1, heavy_users), MASK_BITS)).collect()
+    keenest = [user for n, (user, count) in enumerate(leading, 1) if n < least_fans or count >= HEAVY_LIKES]
     bit = F.lit(0).cast("bigint")
     for position, user in enumerate(keenest):
         bit = F.when(F.col("userId") == user, 1 << position).otherwise(bit)
@@ -51,7 +60,7 @@ def split_fandom(likes: DataFrame, least_fans: int) -> Fandom:
     )
     others = merge_copies(likes.where(~F.col("userId").isin(keenest)), least_films=2).films
     numbered = lookup_join(others, films, "movieId", weight="fans").select(*FILM_SET, "film", "keen")
-    return Fandom(films, numbered, least_fans)
+    return Fandom(films, numbered, least_fans, len(keenest))
 
 
 def _both_keen() -> Column:

@@ -8,7 +8,7 @@ same popular films are told apart by their rare ones before any pair is formed.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import views
@@ -16,7 +16,7 @@ from reelmill.audience.film_sets import FILM_SET, FilmSets, merge_copies
 from reelmill.operators.expansion import MEMBERS_PER_BLOCK, tiled_pairs
 from reelmill.operators.joins import lookup_join, member_join
 from reelmill.operators.ordering import number_rows
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
 CROWDED_BUCKET = 64
 FILMS_PER_BLOCK = 16_384
@@ -27,21 +27,20 @@ CHANCE_SIMILARITY = 0.15
 MISS_RATE = 0.01
 
 
-def banding(set_count: int, least_similarity: float) -> tuple[int, int]:
+def banding(set_count: int, least_similarity: float, miss_rate: float = MISS_RATE) -> tuple[int, int]:
     """How many bands to use, and how many hashes in each.
 
     Sets of similarity s agree on a band of w hashes with probability s^w. Bands widen with the
     number of sets, so that a set meets about one stranger per band however many there are, and
-    there are as many bands as it then takes to keep to `MISS_RATE`.
+    there are as many bands as it then takes to keep to `miss_rate`.
     """
     width = max(LEAST_HASHES_PER_BAND, math.ceil(math.log(set_count + 1, 1 / CHANCE_SIMILARITY)))
-    miss_per_band = max(1 - least_similarity**width, MISS_RATE)
-    return math.ceil(math.log(MISS_RATE, miss_per_band)), width
+    miss_per_band = max(1 - least_similarity**width, miss_rate)
+    return math.ceil(math.log(miss_rate, miss_per_band)), width
 
 
-def _band_buckets(set_films: DataFrame, set_count: int, least_similarity: float) -> DataFrame:
+def _band_buckets(set_films: DataFrame, count: int, width: int) -> DataFrame:
     """Each film set with one `bucket` per band."""
-    count, width = banding(set_count, least_similarity)
     least = [f"min(xxhash64(hash, {seed}))" for seed in range(count * width)]
     bands = ", ".join(f"xxhash64({', '.join(least[band::count])})" for band in range(count))
     return (
@@ -75,9 +74,10 @@ def _by_rare_films(crowded: DataFrame, set_films: DataFrame, least_similarity: f
     return rare.select(*FILM_SET, F.explode(parts).alias("bucket"))
 
 
-def proposals(sets: FilmSets, least_similarity: float) -> DataFrame:
+def proposals(sets: FilmSets, least_similarity: float, miss_rate: float = MISS_RATE) -> DataFrame:
     """Distinct pairs of film sets, `a` and `b`, that share a bucket and are near enough in size."""
-    buckets = _in_company(_band_buckets(sets.films, sets.leaders().count(), least_similarity))
+    bands = banding(sets.leaders().count(), least_similarity, miss_rate)
+    buckets = _in_company(_band_buckets(sets.films, *bands))
     is_crowded = F.col("count") > CROWDED_BUCKET
     if not buckets.where(is_crowded).isEmpty():
         divided = _by_rare_films(buckets.where(is_crowded), sets.films, least_similarity)
@@ -92,21 +92,35 @@ def proposals(sets: FilmSets, least_similarity: float) -> DataFrame:
 
 
 def _verified(proposed: DataFrame, set_films: DataFrame, least_similarity: float) -> DataFrame:
-    """The proposals that hold, with their exact `shared_films` and `similarity`."""
-    films_of_a = member_join(
-        proposed.select("a", "b", "a.leader", "a.size"),
-        set_films.select("leader", "size", "movieId"),
-        on="leader",
-        member="movieId",
-        group_size="size",
-        block_size=FILMS_PER_BLOCK,
+    """The proposals that hold, with their exact `shared_films` and `similarity`.
+
+    Films travel as arrays, a large set's in blocks by hash. The smaller set of a pair decides how
+    many, in powers of two, so a set is cut in one or two ways whoever its partners are.
+    """
+
+    def halvings(size: Column) -> Column:
+        return F.greatest(F.ceil(F.log2(size / FILMS_PER_BLOCK)), F.lit(0)).cast("int")
+
+    block_count = F.expr("shiftleft(1, cut)")
+    ways = F.sequence(halvings(F.floor(F.col("size") * least_similarity)), halvings(F.col("size")))
+    proposed = materialize(proposed)
+    suspects = proposed.select(F.explode(F.array("a.leader", "b.leader")).alias("leader"))
+    blocks = materialize(
+        lookup_join(set_films, suspects.groupBy("leader").count(), "leader")
+        .withColumn("cut", F.explode(ways))
+        .groupBy("leader", "count", "cut", F.pmod(F.xxhash64("movieId"), block_count).alias("block"))
+        .agg(F.collect_list("movieId").alias("films"))
+    )
+    pairs = proposed.withColumn("cut", halvings(F.least("a.size", "b.size"))).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), block_count - 1).cast("array<bigint>"))
     )
+    for side in "ab":
+        keyed, films = pairs.withColumn("leader", F.col(side).leader), blocks.withColumnRenamed("films", f"{side}_films")
+        pairs = lookup_join(keyed, films, ["leader", "cut", "block"], weight="count").drop("count")
     shared = F.col("shared_films")
     return (
-        films_of_a.select("a", "b", "b.leader", "movieId")
-        .join(set_films.select("leader", "movieId"), ["leader", "movieId"])
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared_films"))
+        pairs.groupBy("a", "b")
+        .agg(F.sum(F.size(F.array_intersect("a_films", "b_films"))).alias("shared_films"))
         .withColumn("similarity", shared / (F.col("a.size") + F.col("b.size") - shared))
         .where(F.col("similarity") >= least_similarity)
     )
@@ -119,16 +133,17 @@ def _with_accounts(matches: DataFrame, members: DataFrame, side: str) -> DataFra
     return joined.select(*matches.columns, F.col("userId").alias(f"{side}_user"))
 
 
+@materialized
 def lookalike_raters(
-    ratings: DataFrame, least_films: int = 20, least_similarity: float = 0.8
+    ratings: DataFrame, least_films: int = 20, least_similarity: float = 0.8, miss_rate: float = MISS_RATE
 ) -> DataFrame:
     """Pairs of accounts whose rated films have a Jaccard similarity of at least `least_similarity`.
 
-    Every pair is true and carries exact values. About 1% of those right at the threshold are
-    missed, fewer above it, and never one with identical films.
+    Every pair is true and carries exact values. At any size, a pair right at the threshold is missed
+    with a probability of at most `miss_rate`, one above it less often, and identical films never.
     """
     sets = merge_copies(materialize(views.rated_pairs(ratings)), least_films)
-    near = _verified(proposals(sets, least_similarity), sets.films, least_similarity)
+    near = _verified(proposals(sets, least_similarity, miss_rate), sets.films, least_similarity)
     itself = F.struct(*FILM_SET)
     identical = sets.leaders().where("copies > 1").select(itself, itself, "size", F.lit(1.0))
 

@@ -5,9 +5,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.audience import communities, lookalikes, neighbours, queries
+from reelmill.audience import communities, fandom, lookalikes, neighbours, queries
 from reelmill.audience.film_sets import merge_copies
 from reelmill.operators import expansion
 from tests.building import ratings_of
@@ -18,7 +19,9 @@ def liking(spark, baskets: dict):
     return ratings_of(spark, [(user, str(film), "5") for user in baskets for film in baskets[user]])
 
 
-def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypatch):
+@pytest.mark.parametrize("heavy_likes", [1000, 4])
+def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypatch, heavy_likes):
+    monkeypatch.setattr(fandom, "HEAVY_LIKES", heavy_likes)
     monkeypatch.setattr(expansion, "MEMBERS_PER_BLOCK", 4)
     draw = random.Random(1)
     baskets = {"all": range(14), "most": range(12), "many": range(3, 13)}
@@ -48,6 +51,23 @@ def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypat
     assert_rows(neighbours.liked_film_rules(ratings, 4, 0.5), rules)
 
 
+def test_ten_users_with_fifty_thousand_likes_each_are_not_paired(spark):
+    rows = spark.range(700_000).select((F.col("id") % 10).alias("user"), F.floor(F.col("id") / 10).alias("film"))
+    liked = rows.where(F.pmod(F.xxhash64("user", "film"), 7) < 5).withColumn("rating", F.lit(5))
+    ratings = liked.select(*(F.col(name).cast("string") for name in liked.columns))
+    ratings = ratings.toDF("userId", "movieId", "rating")
+    assert fandom.split_fandom(views.likes(ratings), 3, neighbours.HEAVY_USERS).likes.isEmpty()
+    fans = dict(ratings.groupBy("movieId").agg(F.collect_set("userId")).collect())
+    found = neighbours.similar_films(ratings)
+    assert found.count() == 10 * sum(len(users) >= 3 for users in fans.values())
+    for film in [film for film, users in fans.items() if len(users) == 3][:2] + ["0", "69999"]:
+        own = set(fans[film])
+        shared = {other: len(own.intersection(users)) for other, users in fans.items() if other != film}
+        best = sorted((-n / (len(own) + len(fans[other]) - n), -n, other) for other, n in shared.items() if n >= 3)
+        listed = found.where(F.col("movieId") == film).orderBy("place").collect()
+        assert [row.similar_id for row in listed] == [other for _, _, other in best[:10]]
+
+
 def assert_finds_lookalikes(found, baskets: dict):
     active = {user: set(films) for user, films in sorted(baskets.items()) if len(set(films)) >= 20}
     true_pairs = {
@@ -63,6 +83,7 @@ def assert_finds_lookalikes(found, baskets: dict):
 
 def test_rings_of_copies_and_near_copies_are_found(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(lookalikes, "MEMBERS_PER_BLOCK", 3)
+    monkeypatch.setattr(lookalikes, "FILMS_PER_BLOCK", 6)
     draw = random.Random(1)
     baskets = {f"copy{n}": range(20) for n in range(8)} | {"short": range(19), "wider": range(25)}
     baskets |= {f"near{n}": draw.sample(range(100, 140), 35) for n in range(30)}
