@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.operators.iteration import Links, iterate
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
 
+@materialized
 def walk_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each liked film's `fan_count` and `score`. Scores add up to 1.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill import views
 from reelmill.functions.stars import MIDDLE_RATING, POINTS_PER_STAR
 from reelmill.operators.iteration import Links, iterate
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
 
 def centred_pairs(ratings: DataFrame) -> tuple[float, DataFrame]:
@@ -20,6 +20,7 @@ def centred_pairs(ratings: DataFrame) -> tuple[float, DataFrame]:
     return mean, pairs.select("userId", "movieId", "rating_count", excess.alias("excess"))
 
 
+@materialized
 def debiased_film_ratings(ratings: DataFrame, iterations: int = 10, damping: float = 10) -> DataFrame:
     """Each film's plain `mean_rating`, and `adjusted_rating`, corrected for who rated it.
 

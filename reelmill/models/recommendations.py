@@ -16,7 +16,7 @@ from reelmill.operators.expansion import count_up
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows, top_per_group
 from reelmill.operators.sizing import spread
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
 # Every user is assumed to have rated this many films like everyone else, which tempers the boost.
 PRIOR_FILMS = 8.0
@@ -91,6 +91,7 @@ def _browsed_shelves(seen: DataFrame, known: DataFrame) -> DataFrame:
     return favourites.drop("place")
 
 
+@materialized
 def recommend_films(films: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For every user with a valid rating, the `k` best catalog films that they haven't rated."""
     seen = materialize(_seen_films(ratings))

@@ -14,7 +14,7 @@ from reelmill.models.clustering import embed, fit_clusters
 from reelmill.operators.ordering import top_per_group
 from reelmill.operators.sizing import spread
 from reelmill.sources.literals import empty_table
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
 SCHEMA = "id string, theme int, theme_words string, mix array<double>"
 
@@ -49,6 +49,7 @@ def _theme_words(uses: DataFrame, placed: DataFrame) -> DataFrame:
     return telling.groupBy("theme").agg(F.array_join(in_order, " ").alias("theme_words"))
 
 
+@materialized
 def find_themes(films: DataFrame, k: int = 24, iterations: int = 4) -> DataFrame:
     """Each film with an overview: its main `theme` of up to `k`, that one's words, and its `mix`.
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import shuffle_partitions, spark_would_broadcast, spread
+from reelmill.operators.sizing import is_shuffled, shuffle_partitions, spark_would_broadcast, spread
 from reelmill.sources.scratch import materialize
 
 PARTS_PER_PARTITION = 8
@@ -68,13 +68,16 @@ def lookup_join(
 
     A lookup within the session's broadcast threshold is left to Spark. A larger one is joined by a
     shuffle with the commonest keys salted. If the lookup has all keys that can be common, and a
-    column that tells how common, name it as `weight` to save the pass that counts them.
+    column that tells how common, name it as `weight` to save the pass that counts them. Without
+    one, rows that took a shuffle to compute are stored first, so that they are computed once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not spark_would_broadcast(lookup):
         lookup = materialize(lookup)
     if spark_would_broadcast(lookup):
         return rows.join(lookup, keys, how)
+    if not weight and is_shuffled(rows):
+        rows = materialize(rows)
     salt = Salt.if_needed(lookup if weight else rows.groupBy(keys).count(), keys, weight or "count")
     if salt is None:
         return rows.join(lookup, keys, how)

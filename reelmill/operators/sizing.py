@@ -1,5 +1,7 @@
 """What the session says about sizes and parallelism."""
 
+import re
+
 from pyspark.sql import DataFrame, Row
 
 
@@ -26,6 +28,11 @@ def spark_would_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= broadcast_threshold(table)
 
 
+def is_shuffled(table: DataFrame) -> bool:
+    """Whether computing the table takes a shuffle, and not only a scan."""
+    return bool(re.search(r"[-:] Exchange ", table._jdf.queryExecution().executedPlan().treeString()))
+
+
 def column_labels(labels: DataFrame) -> list[Row]:
     """Fetch rows that will each be a column, unless there are more than Spark allows a pivot."""
     most = int(labels.sparkSession.conf.get("spark.sql.pivotMaxValues"))

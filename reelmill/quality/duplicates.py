@@ -8,7 +8,7 @@ from reelmill.functions.stars import mean_stars, recency
 from reelmill.functions.text import is_blank, valid_date
 from reelmill.operators.components import connected_components
 from reelmill.operators.joins import lookup_join
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized
 
 OUTSIDE_ID = r"^tt[0-9]+\z"
 
@@ -24,6 +24,7 @@ def _identities(films: DataFrame) -> DataFrame:
     return claims.where(F.col("identity").isNotNull()).distinct()
 
 
+@materialized
 def duplicate_groups(films: DataFrame) -> DataFrame:
     """Every `id` with its group's smallest id, `group_id`, and its `group_size`.
 

@@ -1,16 +1,19 @@
 import itertools
 import random
 import statistics
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.audience.queries import film_walk_rank
 from reelmill.operators import expansion, ordering
 from reelmill.operators.components import connected_components
 from reelmill.operators.iteration import Links
 from reelmill.operators.joins import lookup_join, member_join
 from reelmill.operators.sizing import column_labels
-from reelmill.sources.scratch import materialize
+from reelmill.quality.queries import duplicate_film_groups
+from reelmill.sources.scratch import materialize, shared_folder
 from tests.comparing import assert_rows
 
 
@@ -100,14 +103,32 @@ def test_numbers_neighbours_and_medians_cross_slices(spark, setting):
         assert_rows(medians, [(name, float(statistics.median(groups[name]))) for name in groups])
 
 
-def test_components_follow_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 1000])
+def test_components_follow_a_long_chain_and_a_hub(spark, edges_per_task):
     chain = random.Random(1).sample(range(200), 200)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(300, 340)), (500, 500)]
-    found = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
+    found = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b", edges_per_task)
     expected = [(node, 0) for node in range(1, 200)] + [(n, 300) for n in [*range(301, 340), 999]]
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("query", [film_walk_rank, duplicate_film_groups])
+def test_an_iterative_query_leaves_only_the_table_that_its_result_reads(spark, small_dir, query):
+    def tables() -> set[Path]:
+        return {marker.parent for marker in Path(shared_folder(spark)).rglob("_SUCCESS")}
+
+    before = tables()
+    result = query(spark, small_dir)
+    assert [left.name for left in tables() - before] == [Path(result.inputFiles()[0]).parent.name]
+
+
+def test_an_unweighted_lookup_computes_shuffled_rows_once(spark, without_broadcasts):
+    computed = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda value: computed.add(1) or value, "bigint")
+    rows = spark.range(50).select(noted("id").alias("key")).distinct()
+    assert len(lookup_join(rows, spark.range(50).toDF("key"), "key").collect()) == computed.value == 50
+
+
 def test_too_many_labels_are_refused_not_cut(spark, setting):
     with setting("spark.sql.pivotMaxValues", "3"):
         assert column_labels(spark.range(3).orderBy("id")) == [(0,), (1,), (2,)]
