@@ -10,7 +10,7 @@ only on the few bytes around it. So every pair in the result was seen, with enou
 left half, the window or the right half.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +27,7 @@ from reelmill.llm.arrays import (
     list_array,
     offsets_of,
     ranges,
+    struct_array,
     text_bytes,
 )
 from reelmill.llm.columns import text_digest, text_function, valid_text, with_fields
@@ -34,6 +35,7 @@ from reelmill.llm.pieces import cut_at_spaces, is_plain_byte_level, load_json_to
 
 LEAF_BYTES = 16 << 10
 PIECES_PER_CALL = 128
+OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 # The word pattern looks at no more than this many bytes on either side of a place.
 PATTERN_REACH = 16
@@ -143,56 +145,76 @@ def shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(content)
 
 
-def _encode_long(texts: DataFrame, vocabulary: Broadcast, encode, leaf_bytes: int) -> DataFrame:
-    """Repeated rows are counted before their leaves are shuffled, and so are encoded once."""
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    data = id_lists.flatten().to_numpy().astype("<u4").view(np.uint8)
+    return binary_array(data, 4 * offsets_of(id_lists.value_lengths().to_numpy())).cast(pa.binary())
+
+
+def _outputs(bpe: ByteBpe, id_lists: pa.ListArray, names: Sequence[str]) -> pa.StructArray:
+    make = {"token_ids": lambda same: same, "packed_ids": _packed, "decoded": bpe.decode}
+    return struct_array(**{name: make[name](id_lists) for name in names})
+
+
+def _leaf_ids(texts: DataFrame, vocabulary: Broadcast, leaf_bytes: int) -> DataFrame:
+    """Per distinct row its `id`, `count` and `leaves`. Repeats are counted before leaves are shuffled."""
 
     def cut(batch: pa.Array) -> pa.Array:
         return pa.array([halves(text, leaf_bytes) for text in batch.to_pylist()], pa.list_(pa.string()))
 
-    def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(vocabulary.value)
-        for trees in batches:
-            joined = [bpe.concatenate([leaf.values.to_numpy() for leaf in tree.values]) for tree in trees]
-            yield pa.array(joined, pa.list_(pa.int32()))
-
     leaves = text_function(lambda: cut, "array<string>")("text")
-    encoded = (
+    ids = text_function(lambda: ByteBpe(vocabulary.value).encode, "array<int>")("leaf")
+    return (
         texts.select("id", text_digest("text").alias("digest"), leaves.alias("leaves"))
         .select("id", "digest", F.posexplode("leaves").alias("place", "leaf"))
         .groupBy("id", "digest", "place", "leaf")
         .count()
-        .select("id", "digest", "count", F.struct("place", encode("leaf").alias("ids")).alias("leaf"))
-    )
-    trees = encoded.groupBy("id", "digest", "count").agg(F.sort_array(F.collect_list("leaf")).alias("tree"))
-    token_ids = F.arrow_udf(concatenate, "array<int>")(F.col("tree.ids"))
-    return (
-        trees.select("id", "count", token_ids.alias("token_ids"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-        .select("id", "token_ids")
+        .select("id", "digest", "count", F.struct("place", ids.alias("ids")).alias("leaf"))
+        .groupBy("id", "digest", "count")
+        .agg(F.sort_array(F.collect_list("leaf"))["ids"].alias("leaves"))
     )
 
 
 def encode_texts(
     docs: DataFrame,
     tokenizer_file: str,
+    outputs: Sequence[str] = ("token_ids",),
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_bytes: int = LEAF_BYTES,
 ) -> DataFrame:
-    """Per row: its id and `token_ids`, as the tokenizers library gives them without added specials.
+    """Per row: its id, and its tokens as the tokenizers library gives them without added specials.
+
+    `outputs` names the columns wanted: `token_ids`, `packed_ids` (the ids as little-endian unsigned
+    32-bit integers) and `decoded` (the text that the ids decode to). They come from one Python
+    worker, where a following `decode_tokens` would start a second one beside it.
 
     A text over `leaf_bytes` is encoded by tree concatenation, and a shorter one is its own leaf.
     A null or empty text has no tokens. Repeated rows are returned each time, ids may be null or
     shared by different texts, no rows give no rows, and other columns are ignored.
     """
     vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_file)
-    encode = text_function(lambda: ByteBpe(vocabulary.value).encode, "array<int>")
+    returns = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
+
+    def from_texts():
+        bpe = ByteBpe(vocabulary.value)
+        return lambda texts: _outputs(bpe, bpe.encode(texts), outputs)
+
+    def from_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = ByteBpe(vocabulary.value)
+        for tree in (tree for trees in batches for tree in trees):
+            ids = bpe.concatenate([leaf.values.to_numpy() for leaf in tree.values])
+            yield _outputs(bpe, list_array([0, len(ids)], ids), outputs)
+
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     is_long = F.coalesce(F.octet_length("text") > leaf_bytes, F.lit(False))
-    short = texts.where(~is_long).select("id", encode("text").alias("token_ids"))
-    long = _encode_long(texts.where(is_long), vocabulary, encode, leaf_bytes)
-    return short.union(long).withColumnRenamed("id", id_col)
+    short = texts.where(~is_long).select("id", text_function(from_texts, returns)("text").alias("encoded"))
+    long = (
+        _leaf_ids(texts.where(is_long), vocabulary, leaf_bytes)
+        .withColumn("encoded", F.arrow_udf(from_leaves, returns).asNondeterministic()("leaves"))
+        .select("id", "encoded", F.explode(F.sequence(F.lit(1), "count")))
+    )
+    return short.union(long.select("id", "encoded")).select(F.col("id").alias(id_col), "encoded.*")
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str, *, ids_col: str = "token_ids") -> DataFrame:

@@ -1,9 +1,5 @@
 """The corpus operators applied to the tables of a data folder, with their production settings."""
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,19 +101,12 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similarity_groups(table(spark, data_dir, "documents"))
 
 
-def _id_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for id_lists in batches:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of what they decode to."""
-    tokenizer = tokenizer_path(BYTE_LEVEL_TOKENIZER)
-    decoded = bpe.decode_tokens(bpe.encode_texts(table(spark, data_dir, "documents"), tokenizer), tokenizer)
-    return decoded.select(
+    docs, tokenizer = table(spark, data_dir, "documents"), tokenizer_path(BYTE_LEVEL_TOKENIZER)
+    return bpe.encode_texts(docs, tokenizer, ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
