@@ -7,7 +7,7 @@ operators say, and an empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.bpe import decode_tokens, encode_texts
+from reelmill.llm.bpe import encode_texts
 from reelmill.llm.columns import unpacked, whole_row
 from reelmill.llm.decontamination import decontaminate
 from reelmill.llm.jaccard import drop_near_copies
@@ -62,10 +62,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `token_ids`, `n_tokens`, and the `text` that the ids decode to. Null is empty."""
-    tokenizer = tokenizer_path(BYTE_LEVEL_TOKENIZER)
-    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    encoded = encode_texts(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER), ["token_ids", "decoded"])
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return decoded.select("doc_id", "token_ids", n_tokens, F.col("decoded").alias("text"))
+    return encoded.select("doc_id", "token_ids", n_tokens, F.col("decoded").alias("text"))
 
 
 STAGES = [
