@@ -46,7 +46,9 @@ def split_fandom(likes: DataFrame, least_fans: int, heavy_users: int = 0) -> Fan
     """
     by_zeal = likes.groupBy("userId").count().orderBy(F.desc("count"), "userId")
     leading = by_zeal.limit(min(max(least_fans - 1, heavy_users), MASK_BITS)).collect()
-    keenest = [user for n, (user, count) in enumerate(leading, 1) if n < least_fans or count >= HEAVY_LIKES]
+    keenest = [
+        user for n, (user, count) in enumerate(leading, 1) if n < least_fans or count >= HEAVY_LIKES
+    ]
     bit = F.lit(0).cast("bigint")
     for position, user in enumerate(keenest):
         bit = F.when(F.col("userId") == user, 1 << position).otherwise(bit)

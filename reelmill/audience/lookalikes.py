@@ -115,7 +115,8 @@ def _verified(proposed: DataFrame, set_films: DataFrame, least_similarity: float
         "block", F.explode(F.sequence(F.lit(0), block_count - 1).cast("array<bigint>"))
     )
     for side in "ab":
-        keyed, films = pairs.withColumn("leader", F.col(side).leader), blocks.withColumnRenamed("films", f"{side}_films")
+        keyed = pairs.withColumn("leader", F.col(side).leader)
+        films = blocks.withColumnRenamed("films", f"{side}_films")
         pairs = lookup_join(keyed, films, ["leader", "cut", "block"], weight="count").drop("count")
     shared = F.col("shared_films")
     return (
@@ -135,7 +136,10 @@ def _with_accounts(matches: DataFrame, members: DataFrame, side: str) -> DataFra
 
 @materialized
 def lookalike_raters(
-    ratings: DataFrame, least_films: int = 20, least_similarity: float = 0.8, miss_rate: float = MISS_RATE
+    ratings: DataFrame,
+    least_films: int = 20,
+    least_similarity: float = 0.8,
+    miss_rate: float = MISS_RATE,
 ) -> DataFrame:
     """Pairs of accounts whose rated films have a Jaccard similarity of at least `least_similarity`.
 

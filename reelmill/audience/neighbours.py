@@ -30,7 +30,12 @@ def _partners_by_mask(fandom: Fandom, k: int) -> DataFrame:
     least_shared = fandom.least_fans
     films = fandom.films.where(F.bit_count("keen") >= least_shared)
     firsts = top_per_group(films, ["keen"], ["fans", "movieId"], k + 1)
-    offers = firsts.orderBy("fans", "movieId").select("keen", "movieId", "fans").toArrow().combine_chunks()
+    offers = (
+        firsts.orderBy("fans", "movieId")
+        .select("keen", "movieId", "fans")
+        .toArrow()
+        .combine_chunks()
+    )
     schema = StructType.fromDDL(OFFERS_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
@@ -40,7 +45,11 @@ def _partners_by_mask(fandom: Fandom, k: int) -> DataFrame:
             shared = bits[offers["keen"].to_numpy() & mask]
             levels = range(least_shared, mask.bit_count() + 1)
             chosen = np.concatenate([np.flatnonzero(shared == level)[: k + 1] for level in levels])
-            rows = offers.take(chosen).select(["movieId", "fans"]).append_column("shared", [shared[chosen]])
+            rows = (
+                offers.take(chosen)
+                .select(["movieId", "fans"])
+                .append_column("shared", [shared[chosen]])
+            )
             yield pa.RecordBatch.from_pylist([{"keen": mask, "offers": rows.to_pylist()}], arrow_schema)
 
     by_mask = spread(films.select("keen").distinct(), "keen").mapInArrow(best_offers, schema)

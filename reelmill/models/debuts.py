@@ -78,6 +78,8 @@ def predict_debuts(films: DataFrame, ratings: DataFrame, first_new_year: int = 2
         return encoded.where(is_new).select("id", F.lit(float(MIDDLE_RATING)).alias("predicted_mean"))
     # MLlib divides its penalty by the labels' spread, and its errors by their total weight.
     penalty = PENALTY * label_spread / total_weight
-    ridge = LinearRegression(weightCol="weight", solver="l-bfgs", standardization=False, regParam=penalty)
+    ridge = LinearRegression(
+        weightCol="weight", solver="l-bfgs", standardization=False, regParam=penalty
+    )
     predicted = ridge.fit(encoded.where(~is_new)).transform(encoded.where(is_new))
     return predicted.select("id", clip_stars(F.col("prediction")).alias("predicted_mean"))

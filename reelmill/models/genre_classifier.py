@@ -30,9 +30,16 @@ def _weighted_words(films: DataFrame, subjects: DataFrame, lesson_count: int) ->
     TF-IDF weights are scaled to unit length, which keeps a long text from making its genre certain.
     """
     texts = views.identified(films).select("id", F.explode(F.array(*TEXT_COLUMNS)).alias("text"))
-    counts = texts.distinct().select("id", F.explode(words("text")).alias("word")).groupBy("id", "word").count()
+    counts = (
+        texts.distinct()
+        .select("id", F.explode(words("text")).alias("word"))
+        .groupBy("id", "word")
+        .count()
+    )
     uses = materialize(lookup_join(counts, subjects, "id"))
-    spread = uses.groupBy("word").agg(F.count_if("is_lesson").alias("lessons"), F.count("*").alias("films"))
+    spread = uses.groupBy("word").agg(
+        F.count_if("is_lesson").alias("lessons"), F.count("*").alias("films")
+    )
     known = lookup_join(uses, spread.where(F.col("lessons") > 0), "word", weight="films")
     raw = F.col("count") * F.log((lesson_count + 1) / (F.col("lessons") + 1))
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
@@ -44,12 +51,14 @@ def _weighted_words(films: DataFrame, subjects: DataFrame, lesson_count: int) ->
 
 def _per_genre(lessons: DataFrame, weight: Column, *keys: str) -> DataFrame:
     """Sum the `weight` per genre and keys. A film with several genres gives each its share."""
-    shares = lessons.select(*keys, (weight / F.size("genres")).alias("share"), F.explode("genres").alias("genre"))
+    shares = lessons.select(
+        *keys, (weight / F.size("genres")).alias("share"), F.explode("genres").alias("genre")
+    )
     return shares.groupBy("genre", *keys).agg(F.sum("share").alias("weight"))
 
 
 def _model(priors: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per `word`, its `genres`: how much likelier it is in each than an unseen word, and their base rates."""
+    """Per `word` an entry for each genre that has it, with its `lift` over an `unseen` word there."""
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     unseen = F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary))
     genres = (
@@ -79,7 +88,8 @@ def predict_genres(films: DataFrame, first_new_year: int = 2015) -> DataFrame:
     weighted = materialize(_weighted_words(films, subjects, lesson_count))
     counts = materialize(_per_genre(weighted.where("is_lesson"), F.col("weight"), "word"))
     asked = weighted.where(~F.col("is_lesson")).select("id", "word", "weight", "film_weight")
-    score = F.first("prior") + F.first("film_weight") * F.first("unseen") + F.sum(F.col("weight") * F.col("lift"))
+    if_all_unseen = F.first("prior") + F.first("film_weight") * F.first("unseen")
+    score = if_all_unseen + F.sum(F.col("weight") * F.col("lift"))
     scores = (
         lookup_join(asked, _model(priors, counts), "word")
         .select("id", "weight", "film_weight", F.inline("entries"))

@@ -90,14 +90,16 @@ def _matches(tiles: DataFrame, k: int) -> DataFrame:
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (tile for batch in batches for tile in batch.to_struct_array()):
             asking, offered = tile["asking"].values, tile["offered"].values.sort(by="id")
-            ids, other_ids = (np.array(side.field("id").to_pylist(), object) for side in (asking, offered))
+            ids, other_ids = (
+                np.array(side.field("id").to_pylist(), object) for side in (asking, offered)
+            )
             scores = np.where(ids[:, None] == other_ids, NO_BAR, cosines([asking, offered]))
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             scores = np.take_along_axis(scores, best, axis=1)
             film, place = np.nonzero(scores > asking.field("bar").to_numpy()[:, None])
             similar = offered.field("id").take(best[film, place])
-            found = {"id": asking.field("id").take(film), "similar_id": similar, "score": scores[film, place]}
-            yield pa.record_batch(found)
+            columns = [asking.field("id").take(film), similar, scores[film, place]]
+            yield pa.record_batch(columns, ["id", "similar_id", "score"])
 
     return tiles.select("asking", "offered").mapInArrow(nearest, MATCH_SCHEMA)
 
@@ -113,7 +115,11 @@ def _gathered() -> Column:
 
 def _index_tiles(texts: DataFrame, block_size: int) -> DataFrame:
     """The blocks of postings, `asking` and `offered`, in which a film may find one above its `bar`."""
-    commoner = Window.partitionBy("id").orderBy("weight", "term").rowsBetween(Window.unboundedPreceding, 0)
+    commoner = (
+        Window.partitionBy("id")
+        .orderBy("weight", "term")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     postings = (
         texts.select("id", "bar", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
         .where(F.col("weight") > 0)
@@ -123,24 +129,31 @@ def _index_tiles(texts: DataFrame, block_size: int) -> DataFrame:
     needed = (F.col("bar") + 10.0**-SCORE_PLACES / 2) / F.col("rest")
     keys = {True: needed, False: F.col("rest")}
     sides = (F.struct(F.lit(asks).alias("asks"), key.alias("key")) for asks, key in keys.items())
-    cards = postings.select("id", "term", F.inline(F.array(*sides))).where(~F.col("asks") | (F.col("key") < 1))
+    cards = postings.select("id", "term", F.inline(F.array(*sides))).where("NOT asks OR key < 1")
     order = [F.when(F.col("asks"), F.col("key")).otherwise(-F.col("key")), "id"]
     numbered = number_rows(materialize(cards), ["term", "asks"], order, "position")
     blocked = materialize(numbered.withColumn("block", F.floor((F.col("position") - 1) / block_size)))
 
-    asking, offered = blocked.where("asks"), blocked.where(~F.col("asks")).withColumnRenamed("block", "other")
+    asking = blocked.where("asks")
+    offered = blocked.where("NOT asks").withColumnRenamed("block", "other")
     needs = asking.groupBy("term", "block").agg(F.min("key").alias("needed"))
     offers = offered.groupBy("term", "other").agg(F.max("key").alias("rest"))
-    tiles = materialize(needs.join(offers, "term").where(F.col("rest") > F.col("needed")).drop("needed", "rest"))
+    tiles = materialize(
+        needs.join(offers, "term").where(F.col("rest") > F.col("needed")).drop("needed", "rest")
+    )
     filled = tiles
     for side, block, name in ((asking, "block", "asking"), (offered, "other", "offered")):
         members = side.join(tiles.select("term", block).distinct(), ["term", block]).join(texts, "id")
-        filled = filled.join(members.groupBy("term", block).agg(_gathered().alias(name)), ["term", block])
+        filled = filled.join(
+            members.groupBy("term", block).agg(_gathered().alias(name)), ["term", block]
+        )
     return spread(filled, "term", "block", "other")
 
 
 @materialized
-def similar_overviews(films: DataFrame, k: int = 5, keywords: int = 4, drawer_size: int = 256) -> DataFrame:
+def similar_overviews(
+    films: DataFrame, k: int = 5, keywords: int = 4, drawer_size: int = 256
+) -> DataFrame:
     """Each film's `k` nearest others of the whole catalog, with their cosines. Ties are open.
 
     `keywords` and `drawer_size` decide how high the quick step sets the bars, and so the work that
@@ -149,9 +162,16 @@ def similar_overviews(films: DataFrame, k: int = 5, keywords: int = 4, drawer_si
     if drawer_size < keywords * (k + 1):
         raise ValueError(f"a drawer must hold {keywords * (k + 1)} cards to give a film {k} others")
     texts = materialize(weighted_words(films))
-    filed = _drawers(texts, keywords, drawer_size).distinct().join(texts, "id").withColumn("bar", F.lit(NO_BAR))
+    filed = (
+        _drawers(texts, keywords, drawer_size)
+        .distinct()
+        .join(texts, "id")
+        .withColumn("bar", F.lit(NO_BAR))
+    )
     drawers = spread(filed, "drawer").groupBy("drawer").agg(_gathered().alias("asking"))
-    quick = materialize(_best(_matches(drawers.withColumn("offered", F.col("asking")), k), k).drop("place"))
+    quick = materialize(
+        _best(_matches(drawers.withColumn("offered", F.col("asking")), k), k).drop("place")
+    )
     barred = materialize(texts.join(quick.groupBy("id").agg(F.min("score").alias("bar")), "id"))
     better = _matches(_index_tiles(barred, drawer_size), k)
     return _best(quick.union(better), k).select("id", "place", "similar_id", "score")

@@ -37,7 +37,11 @@ def segment_raters(
         return profiles.withColumn("segment", F.lit(0))
     entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
     point = sparse_vector(genre_count, entries["index"], entries["share"])
-    vectors = lookup_join(shares, genres, "genre", weight="count").groupBy("userId").agg(point.alias("point"))
+    vectors = (
+        lookup_join(shares, genres, "genre", weight="count")
+        .groupBy("userId")
+        .agg(point.alias("point"))
+    )
     points = materialize(profiles.join(vectors, "userId"))
     return fit_clusters(points, k, "segment").transform(points).drop("point")
 

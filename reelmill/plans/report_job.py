@@ -29,7 +29,9 @@ log = logging.getLogger(__name__)
 REFUSED_FILES = "refused_files"
 
 
-def build_reports(films: DataFrame, summary: DataFrame, noun: str = DEFAULT_NOUN) -> dict[str, DataFrame]:
+def build_reports(
+    films: DataFrame, summary: DataFrame, noun: str = DEFAULT_NOUN
+) -> dict[str, DataFrame]:
     """The five reports by name, from the catalog and a rating summary. `noun` goes into the names."""
     names = ReportNames(noun)
     return {

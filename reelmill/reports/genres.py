@@ -76,7 +76,9 @@ def report_columns(wide: DataFrame) -> DataFrame:
 
 
 def _headings(labels: Sequence[str | None]) -> list[str]:
-    taken = Counter(name.casefold() for name in ("id", "", *(NAMELESS if n is None else n for n in labels)))
+    taken = Counter(
+        name.casefold() for name in ("id", "", *(NAMELESS if n is None else n for n in labels))
+    )
 
     def heading(label: str | None) -> str:
         if label is None:

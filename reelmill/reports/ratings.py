@@ -88,4 +88,8 @@ def top_rated(films: DataFrame, summary: DataFrame, k: int = 5) -> DataFrame:
     Joining only the `contenders` keeps an id with very many rows from overloading a task.
     """
     rated = contenders(films, k).join(_summary_by_id(summary), "id", "left")
-    return rated.select(*RATED_CATALOG_COLUMNS).orderBy(*best_first(), F.asc_nulls_last("title")).limit(k)
+    return (
+        rated.select(*RATED_CATALOG_COLUMNS)
+        .orderBy(*best_first(), F.asc_nulls_last("title"))
+        .limit(k)
+    )

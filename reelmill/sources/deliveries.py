@@ -97,7 +97,8 @@ def whole_records(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     spans, first_line = placed.dropna(subset="cell").groupBy("file_id", "cell"), F.min("line_no")
     sizes = spans.agg(first_line.alias("line_no"), F.sum(F.octet_length("line") + 1).alias("bytes"))
-    if oversized := sizes.where(F.col("bytes") > MOST_RECORD_BYTES).orderBy("file_id", "line_no").first():
+    oversized = sizes.where(F.col("bytes") > MOST_RECORD_BYTES).orderBy("file_id", "line_no").first()
+    if oversized:
         raise ValueError(
             f"file {oversized.file_id}, line {oversized.line_no}: a quoted cell runs on for "
             f"{oversized.bytes} bytes, and a record may have {MOST_RECORD_BYTES}"
@@ -119,10 +120,14 @@ class Delivery:
         self._quoted_cell = STANDARD_QUOTED_CELL if standard else ESCAPING_QUOTED_CELL
         self._escape = r'"(")' if standard else r'(?:"(?=")|\\)(["\\])'
         files = self._records.groupBy("file_id").agg(
-            first["line_no"].alias("header_no"), first["line"].alias("line"), F.count("*").alias("records")
+            first["line_no"].alias("header_no"),
+            first["line"].alias("line"),
+            F.count("*").alias("records"),
         )
         names = F.transform("cells", self._unquoted).alias("names")
-        self._headers = materialize(self._with_cells(files).select("file_id", "header_no", "records", names))
+        self._headers = materialize(
+            self._with_cells(files).select("file_id", "header_no", "records", names)
+        )
 
     def _with_cells(self, records: DataFrame) -> DataFrame:
         """Add the array `cells`, still quoted. The plan is the same however many a record has."""

@@ -76,13 +76,17 @@ class TrendingFilms(StreamJob):
         super().__init__(spark, path)
         self.days = days
         self.visits = DatedLog(spark, self.folder("visits"), "userId string, movieId string", "day")
-        self.tallies = DatedLog(spark, self.folder("tallies"), "movieId string, count bigint", "last_day")
+        self.tallies = DatedLog(
+            spark, self.folder("tallies"), "movieId string, count bigint", "last_day"
+        )
         schema = "last_day date, movieId string, rater_count bigint, place int"
         self.lists = MergeTable(spark, self.folder("lists"), schema, partial(_leading_films, k=k))
 
     def _new_raters(self, visits: DataFrame, earlier: DataFrame) -> DataFrame:
         """Per `last_day` and film, the `count` of users whom only `visits` put in that window."""
-        returning = earlier.join(visits, VISITOR, "left_semi").select(*visits.columns, F.lit(True).alias("is_old"))
+        returning = earlier.join(visits, VISITOR, "left_semi").select(
+            *visits.columns, F.lit(True).alias("is_old")
+        )
         windows = F.explode(F.sequence("day", F.date_add("day", self.days - 1))).alias("last_day")
         return (
             visits.withColumn("is_old", F.lit(False))

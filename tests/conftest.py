@@ -58,7 +58,9 @@ def without_broadcasts(setting):
 
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables, such as {name}", False)
+        pytest.fail(
+            f"set TEST_DATA_DIR to the folder that holds the sample tables, such as {name}", False
+        )
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

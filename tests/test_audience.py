@@ -52,7 +52,9 @@ def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypat
 
 
 def test_ten_users_with_fifty_thousand_likes_each_are_not_paired(spark):
-    rows = spark.range(700_000).select((F.col("id") % 10).alias("user"), F.floor(F.col("id") / 10).alias("film"))
+    rows = spark.range(700_000).select(
+        (F.col("id") % 10).alias("user"), F.floor(F.col("id") / 10).alias("film")
+    )
     liked = rows.where(F.pmod(F.xxhash64("user", "film"), 7) < 5).withColumn("rating", F.lit(5))
     ratings = liked.select(*(F.col(name).cast("string") for name in liked.columns))
     ratings = ratings.toDF("userId", "movieId", "rating")
@@ -63,7 +65,9 @@ def test_ten_users_with_fifty_thousand_likes_each_are_not_paired(spark):
     for film in [film for film, users in fans.items() if len(users) == 3][:2] + ["0", "69999"]:
         own = set(fans[film])
         shared = {other: len(own.intersection(users)) for other, users in fans.items() if other != film}
-        best = sorted((-n / (len(own) + len(fans[other]) - n), -n, other) for other, n in shared.items() if n >= 3)
+        best = sorted(
+            (-n / (len(own) + len(fans[other]) - n), -n, other) for other, n in shared.items() if n >= 3
+        )
         listed = found.where(F.col("movieId") == film).orderBy("place").collect()
         assert [row.similar_id for row in listed] == [other for _, _, other in best[:10]]
 

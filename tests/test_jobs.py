@@ -132,7 +132,9 @@ def test_small_batches_leave_few_folders_and_the_history_alone(spark, tmp_path,
 
 
 def test_a_batch_costs_the_same_lookups_however_many_came_before(spark, tmp_path, monkeypatch):
-    table, read_text, lookups = stored.MergeTable(spark, str(tmp_path), "id bigint"), stored.read_text, []
+    table, read_text, lookups = stored.MergeTable(
+        spark, str(tmp_path), "id bigint"
+    ), stored.read_text, []
     monkeypatch.setattr(stored, "finished_folders", None)
     monkeypatch.setattr(stored, "read_text", lambda *place: lookups.append(number) or read_text(*place))
     for number in range(200):

@@ -216,7 +216,9 @@ def test_any_number_of_junk_labels_stops_no_model(spark):
 
     junk = [film(f"j{n}", f"Company {n}", f"the word{n}") for n in range(20_000)]
     farces = [film(f"f{n}", "Farce", "the slamming doors") for n in range(30)]
-    asked = [{"id": "new", "overview": "an unheard of and rather long text"}, {"id": "new", "title": "Doors"}]
+    asked = [
+        {"id": "new", "overview": "an unheard of and rather long text"}, {"id": "new", "title": "Doors"}
+    ]
     films = films_of(spark, [*junk, *farces, *asked, {"id": "odd", "overview": "word19999"}])
     predicted = {row.id: row for row in genre_classifier.predict_genres(films).collect()}
     assert (predicted["new"].predicted_genre, predicted["new"].confidence) == ("Farce", 1.0)

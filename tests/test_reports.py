@@ -72,7 +72,9 @@ def test_any_genre_name_can_be_a_column(spark):
     assert wide.columns == ["a.b films", "b`c films", "id films", "it's films"]
     assert rows_of(wide) == [(2, 1, 1, 1)]
     matrix = genres.genre_matrix(films)
-    assert [name.partition("_")[0] for name in matrix.columns] == ["id", "A.B", "a.b", "b`c", "id", "it's"]
+    assert [
+        name.partition("_")[0] for name in matrix.columns
+    ] == ["id", "A.B", "a.b", "b`c", "id", "it's"]
     assert rows_of(matrix) == [("1", 1, 1, 1, 1, 1)]
 
 

@@ -112,7 +112,9 @@ def test_the_reserve_of_leaders_is_refilled_only_when_it_runs_out(spark, tmp_pat
         batch = [("v", film, stars) for film, stars in moves]
         votes += batch
         job.absorb(number, ratings_of(spark, batch))
-        assert rows_of(job.read()) == rows_of(top_rated(films, rating_summary(ratings_of(spark, votes)), 2))
+        assert rows_of(job.read()) == rows_of(
+            top_rated(films, rating_summary(ratings_of(spark, votes)), 2)
+        )
     assert refills == [11]
 
 

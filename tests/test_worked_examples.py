@@ -161,7 +161,9 @@ def test_a_profile_counts_blanks_and_breaks_ties_by_code_point(spark, tmp_path):
 def test_tied_films_share_a_rank_before_and_after_the_feed(spark, tmp_path):
     feed = [vote("d", "007", "5"), vote("d", "10", "1")]
     moves = run(spark, tmp_path, "leaderboard_moves", films=FILMS, ratings=RATINGS, rating_feed=feed)
-    expected = [("007", None, 5.0, None, 1, None), ("9", 3.5, 3.5, 1, 2, -1), ("10", 3.5, 2.67, 1, 3, -2)]
+    expected = [
+        ("007", None, 5.0, None, 1, None), ("9", 3.5, 3.5, 1, 2, -1), ("10", 3.5, 2.67, 1, 3, -2)
+    ]
     assert_rows(moves, expected)
 
 
@@ -219,7 +221,9 @@ def test_the_history_orders_edits_of_one_instant_by_their_id(spark, tmp_path):
 
     changes = [change(3, 2, "f", None), change(2, 2, "f", "B"), change(1, 5, None, "X")]
     changes += [change(9, 1, "f", "A")] * 2
-    history = run(spark, tmp_path, "catalog_history", film_changes=changes).drop("release_date", "genres")
+    history = run(
+        spark, tmp_path, "catalog_history", film_changes=changes
+    ).drop("release_date", "genres")
     first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
     expected = [
         ("f", 1, 9, first, second, False, "A"),
