@@ -74,6 +74,12 @@ def _by_rare_films(crowded: DataFrame, set_films: DataFrame, least_similarity: f
     return rare.select(*FILM_SET, F.explode(parts).alias("bucket"))
 
 
+def _near_in_size(pairs: DataFrame, least_similarity: float) -> DataFrame:
+    sizes = F.col("a.size"), F.col("b.size")
+    are_near = F.least(*sizes) / F.greatest(*sizes) >= least_similarity
+    return pairs.where(are_near & (F.col("a.leader") != F.col("b.leader"))).select("a", "b").distinct()
+
+
 def proposals(sets: FilmSets, least_similarity: float, miss_rate: float = MISS_RATE) -> DataFrame:
     """Distinct pairs of film sets, `a` and `b`, that share a bucket and are near enough in size."""
     bands = banding(sets.leaders().count(), least_similarity, miss_rate)
@@ -82,13 +88,7 @@ def proposals(sets: FilmSets, least_similarity: float, miss_rate: float = MISS_R
     if not buckets.where(is_crowded).isEmpty():
         divided = _by_rare_films(buckets.where(is_crowded), sets.films, least_similarity)
         buckets = buckets.where(~is_crowded).unionByName(_in_company(divided))
-    sizes = F.col("a.size"), F.col("b.size")
-    return (
-        tiled_pairs(buckets, ["bucket"], FILM_SET, "count")
-        .where(F.least(*sizes) / F.greatest(*sizes) >= least_similarity)
-        .select("a", "b")
-        .distinct()
-    )
+    return _near_in_size(tiled_pairs(buckets, ["bucket"], FILM_SET, "count"), least_similarity)
 
 
 def _verified(proposed: DataFrame, set_films: DataFrame, least_similarity: float) -> DataFrame:
@@ -161,3 +161,31 @@ def lookalike_raters(
         "shared_films",
         "similarity",
     )
+
+
+@materialized
+def accounts_with_lookalikes(
+    ratings: DataFrame, least_films: int = 20, least_similarity: float = 0.8
+) -> DataFrame:
+    """Every `userId` that is in some pair of `lookalike_raters`, with none missed.
+
+    Sets meet under their rarest films, not in bands. One lookalike is proof enough, so each bucket's
+    first set is tried against the others, and only the sets still unproven meet all of theirs. A
+    ring thus costs its size, not its square.
+    """
+    sets = merge_copies(materialize(views.rated_pairs(ratings)), least_films)
+    everyone = sets.leaders().withColumn("bucket", F.lit(0))
+    buckets = _in_company(_by_rare_films(everyone, sets.films, least_similarity))
+    one, other = (F.struct(*FILM_SET).alias(side) for side in "ab")
+
+    def proven(pairs: DataFrame) -> DataFrame:
+        matches = _verified(_near_in_size(pairs, least_similarity), sets.films, least_similarity)
+        return matches.select(F.explode(F.array("a.leader", "b.leader")).alias("leader"))
+
+    firsts = buckets.groupBy("bucket", "count").agg(F.min(F.struct(*FILM_SET)).alias("a"))
+    by_first = proven(lookup_join(buckets.select("bucket", other), firsts, "bucket", weight="count"))
+    known = materialize(by_first.union(sets.leaders().where("copies > 1").select("leader")).distinct())
+    unproven = buckets.join(known, "leader", "left_anti").select("bucket", "count", one)
+    members = buckets.select("bucket", "count", "leader", other)
+    by_rest = proven(member_join(unproven, members, "bucket", "leader", "count", MEMBERS_PER_BLOCK))
+    return lookup_join(sets.members, known.union(by_rest).distinct(), "leader").select("userId")

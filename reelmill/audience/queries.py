@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.audience import communities, influence, lookalikes, neighbours
+from reelmill.audience import communities, influence, lookalikes, neighbours, stuffing
+from reelmill.sources.scratch import scratch_path
 from reelmill.sources.tables import ratings
 
 
@@ -29,3 +30,10 @@ def film_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated films, divided into communities that share an audience."""
     return communities.film_communities(ratings(spark, data_dir))
+
+
+def vote_stuffing_cleanup(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """Average ratings without suspect accounts, which are stored beside their quarantined rows."""
+    return stuffing.clean_ratings(ratings(spark, data_dir), store_path or scratch_path(spark, "cleanup"))

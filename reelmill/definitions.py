@@ -19,3 +19,10 @@ def definition(package: str, name: str, *inputs: str, noun: str = DEFAULT_NOUN)
     """One statement over the raw tables. `inputs` are named subqueries that may stand in for some."""
     tables = ",\n".join([sql_file("reelmill.sources", "delivered_rows"), *inputs, TERMS])
     return f"WITH {tables}SELECT * FROM (\n{sql_file(package, name)})".replace("{noun}", noun)
+
+
+def report_changes_definition() -> str:
+    """The difference between the five reports over the tables as they are and as they end up."""
+    before = definition("reelmill.plans", "five_reports")
+    after = definition("reelmill.plans", "five_reports", sql_file("reelmill.plans", "updated_inputs"))
+    return sql_file("reelmill.plans", "changed_report_rows").format(before=before, after=after)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.plans import report_job, typed_loads, upserts
+from reelmill.plans import relational, report_job, typed_loads, upserts
+from reelmill.plans.editions import ReportEditions
 from reelmill.reports.names import DEFAULT_NOUN
 from reelmill.sources import tables
 from reelmill.sources.scratch import scratch_path
@@ -38,3 +39,23 @@ def typed_ratings_load(
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the catalog said about each edited film, and from when until when."""
     return upserts.catalog_history(tables.film_changes(spark, data_dir))
+
+
+def catalog_relational_load(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """The catalog stored as tables of films, genres, companies, countries, languages and links."""
+    store_path = store_path or scratch_path(spark, "relational")
+    return relational.load_relational(tables.films(spark, data_dir), store_path)
+
+
+def report_change_feed(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, noun: str = DEFAULT_NOUN
+) -> DataFrame:
+    """The rows in which the five reports change once the catalog's edits and the feed are in."""
+    history = tables.films(spark, data_dir), tables.ratings(spark, data_dir)
+    news = tables.film_changes(spark, data_dir), tables.rating_feed(spark, data_dir)
+    editions = ReportEditions(spark, store_path or scratch_path(spark, "editions"), noun)
+    editions.load(*history)
+    editions.update("updated", *news)
+    return editions.changed_rows("updated")

@@ -121,6 +121,10 @@ class MergeTable:
     def has(self, batch: str | int) -> bool:
         return bool(self._finished(f"_batches/{_checked(batch)}.txt"))
 
+    def last_batch(self) -> str | None:
+        live = self._live()
+        return live[-1].batch if live else None
+
     def superseded(self) -> list[str]:
         """The folders that later ones have taken in. Only their `_SUCCESS` marks are still needed."""
         versions = set(map(_Version.parse, finished_folders(self.spark, self.path)))

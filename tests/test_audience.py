@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.audience import communities, fandom, lookalikes, neighbours, queries
+from reelmill.audience import communities, fandom, lookalikes, neighbours, queries, stuffing
 from reelmill.audience.film_sets import merge_copies
 from reelmill.operators import expansion
 from tests.building import ratings_of
@@ -136,3 +136,27 @@ def test_planted_communities_are_found_despite_a_film_that_all_rate(spark, witho
 
 def test_a_single_film_is_its_own_community(spark):
     assert_rows(communities.film_communities(liking(spark, {"u": ["f"]})), [("f", 1, 0, "f", 1)])
+
+
+def test_floods_and_every_lookalike_are_set_aside(spark, tmp_path):
+    draw = random.Random(2)
+    baskets = {f"near{n}": draw.sample(range(100, 140), 33) for n in range(40)}
+    baskets |= {"twin": range(20), "copy": range(20), "wider": range(25), "too wide": range(32)}
+    copying = {
+        one
+        for one, other in itertools.permutations(baskets, 2)
+        if 5 * len({*baskets[one]} & {*baskets[other]}) >= 4 * len({*baskets[one], *baskets[other]})
+    }
+    assert 10 < len(copying) < len(baskets) - 1
+    flood = [(user, "hit", "1", "86400") for user in [*map(str, range(19)), "regular", None]]
+    rows = [(user, str(film), "5", None) for user in baskets for film in baskets[user]]
+    ratings = ratings_of(spark, [*rows, *flood, ("regular", "hit", "4", None)])
+    for _ in range(2):
+        cleaned = stuffing.clean_ratings(ratings, str(tmp_path))
+    assert_rows(cleaned.where("movieId = 'hit'"), [("hit", 19, 1.14, 2.0, 2)])
+    suspects = spark.read.parquet(f"{tmp_path}/suspects").drop("row_count")
+    assert_rows(
+        suspects, [(user, True, False) for user in copying] + [(str(n), False, True) for n in range(19)]
+    )
+    removed = [row for row in rows if row[0] in copying] + flood[:19]
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), removed)

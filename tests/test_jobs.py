@@ -8,11 +8,12 @@ import pytest
 
 from reelmill.command import main
 from reelmill.plans import report_job, typed_loads
+from reelmill.plans.editions import ReportEditions
 from reelmill.plans.upserts import CurrentRatings, RefreshedSummary, StoredCatalog
 from reelmill.sources import stored
 from reelmill.sources.columns import MissingColumnsError
 from reelmill.streaming.job import CHANGES_SCHEMA
-from tests.building import films_of, ratings_of
+from tests.building import films_of, listing, ratings_of
 from tests.comparing import assert_rows, rows_of
 
 CATALOG = """id,title,release_date,genres
@@ -180,3 +181,32 @@ def test_a_stopped_refresh_leaves_the_old_state_and_counts_once(spark, tmp_path,
     for _ in range(2):
         summary.refresh("new", batch)
         assert rows_of(summary.read()) == [("f", 3.5, 2)]
+
+
+def test_a_stopped_run_leaves_the_old_edition_current_and_counts_once(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    reports = ReportEditions(spark, str(tmp_path))
+    film = {"id": "1", "title": "", "genres": listing("Farce")}
+    reports.load(films_of(spark, [film]), ratings_of(spark, [("u", "1", "5")]))
+    first = reports.current_path()
+    edit = [(1, datetime(2025, 1, 1), False, "1", "", None, listing("Caper"))]
+    news = spark.createDataFrame(edit, CHANGES_SCHEMA), ratings_of(spark, [("v", "1", "2")])
+    with pytest.raises(MissingColumnsError, match="catalog changes lacks required columns: genres"):
+        reports.update("next", news[0].drop("genres"), news[1])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(reports.published, "replace", stop)
+        reports.update("next", *news)
+    assert reports.current_path() == first
+
+    for _ in range(2):
+        reports.update("next", *news)
+    expected = [(2, "1", None, 5.0, 1, -1), (2, "1", None, 3.5, 2, 1), (3, "1", "", 5.0, 1, -1)]
+    expected += [
+        (3, "1", "", 3.5, 2, 1), (5, "farce", None, None, 1, -1), (5, "caper", None, None, 1, 1)
+    ]
+    assert_rows(reports.changed_rows("next"), expected)
+    assert {
+        folder.name for folder in Path(reports.current_path()).iterdir()
+    } == {*REPORTS, "changed_rows"}

@@ -9,6 +9,7 @@ import pytest
 from reelmill.reports.ratings import rating_summary, top_rated
 from reelmill.sources import stored
 from reelmill.streaming.activity import DailyGenreRatings, RatingSessions, TrendingFilms
+from reelmill.streaming.enrich import LabelledRatings
 from reelmill.streaming.ingest import RatingIngest
 from reelmill.streaming.job import CHANGES_SCHEMA, FEED_SCHEMA, RATINGS_SCHEMA, arriving_files
 from reelmill.streaming.reports import LiveGenreCounts, LiveRatingSummary, LiveTopRated
@@ -188,3 +189,38 @@ def test_a_late_rating_joins_two_sessions(feed):
     job = feed(RatingSessions, [apart, [delivery("u", "f", "3", 1800, days=20)]])
     first, second, third = (START.replace(tzinfo=None) + timedelta(seconds=s) for s in (0, 3600, 5401))
     assert_rows(job.read(), [("u", first, second, 3, 2.5), ("u", third, third, 1, 5.0)])
+
+
+def test_a_late_change_corrects_the_deliveries_that_it_covers(spark, feed):
+    def rated(number, film, day):
+        return (number, START + timedelta(days=day), film, *[None] * 7)
+
+    def changed(number, film, day, title):
+        return (
+            None, None, None, number, START + timedelta(days=day), title is None, film, title, None, None
+        )
+
+    films = films_of(spark, [{"id": "f"}, {"id": "f", "title": "First"}, {"id": "f", "title": "Other"}])
+    batches = [
+        [
+            rated(1, "f", 0),
+            rated(2, "f", 1),
+            rated(3, "f", 3),
+            rated(4, None, 3),
+            changed(7, "f", 3, None),
+        ],
+        [
+            changed(5, "f", 1, "Lost"),
+            *[changed(6, "f", 1, "Won")] * 2,
+            rated(5, "f", 2),
+            rated(6, "g", 2),
+        ],
+    ]
+    schema = f"delivery_id bigint, received_at timestamp, movieId string, {CHANGES_SCHEMA}"
+    expected = [
+        (1, "f", "listed", None, "First"), (2, "f", "listed", 6, "Won"), (3, "f", "deleted", 7, None)
+    ]
+    expected += [
+        (4, None, "unknown", None, None), (5, "f", "listed", 6, "Won"), (6, "g", "unknown", None, None)
+    ]
+    assert_rows(feed(LabelledRatings, batches, films, schema=schema).read().drop("genres"), expected)
