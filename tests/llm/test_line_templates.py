@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter, defaultdict
+
 from reelmill.llm import queries
 from reelmill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from reelmill.sources.tables import table
@@ -43,6 +47,49 @@ def test_lines_of_mostly_variables_go_only_if_they_recur_word_for_word(spark):
     assert_rows(recurring_templates(docs, RULES), [("2024 1 2 kg", 3, 3)])
 
 
+def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
+    def masked(token: str) -> str:
+        return "<*>" if re.search("[0-9@]|://", token) else token
+
+    def fields(line: str) -> list[tuple]:
+        tokens = line.split()
+        leaf = (len(tokens), *map(masked, tokens[: rules.leading_tokens]))
+        return [(leaf, place, token) for place, token in enumerate(tokens)]
+
+    lines = [(text, line) for text in set(texts) for line in text.split("\n")]
+    support = Counter(field for _, line in lines for field in fields(line))
+
+    def template(line: str) -> str:
+        shown = [masked(f[2]) if support[f] >= rules.least_documents else "<*>" for f in fields(line)]
+        constants = len(shown) - shown.count("<*>")
+        is_telling = constants >= max(rules.least_constants, rules.similarity * len(shown))
+        return " ".join(shown if is_telling else line.split())
+
+    holders = defaultdict(set)
+    for text, line in lines:
+        if len(line.split()) >= rules.least_constants:
+            holders[template(line)].add(text)
+    common = {shape for shape, found in holders.items() if len(found) >= rules.least_documents}
+    return ["\n".join(line for line in text.split("\n") if template(line) not in common) for text in texts]
+
+
+def test_random_lines_against_brute_force(spark):
+    draw = random.Random(3)
+
+    def token() -> str:
+        return draw.choice(["on", "on", "by", "by", "at", str(draw.randrange(3)), prose(draw.random(), 1)])
+
+    def line() -> str:
+        return " ".join(token() for _ in range(draw.randint(0, 6)))
+
+    texts = ["\n".join(line() for _ in range(8)) for _ in range(200)]
+    texts += texts[:20]
+    expected = brute_force(texts, RULES)
+    assert 0.3 < len("".join(expected)) / len("".join(texts)) < 0.9
+    cleaned = drop_template_lines(docs_of(spark, enumerate(texts)), RULES)
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+
+
 def test_no_line_of_the_sample_stays_in_five_texts(spark, small_dir):
     def common_lines(docs) -> list[str]:
         lines = [line for text in {row.text for row in docs.collect()} for line in set(text.split("\n"))]
