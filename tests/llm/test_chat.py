@@ -40,7 +40,9 @@ def expected_digests(rows):
         turns = [turn[2:] for turn in sorted(turns)]
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        size = sum(len("".join(TEMPLATE.markers) + "".join(map(TEMPLATE.escape, turn))) for turn in turns)
+        size = sum(
+            len("".join(TEMPLATE.markers) + "".join(map(TEMPLATE.escape, turn))) for turn in turns
+        )
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained)]
         yield conv_id, len(turns), digests[0], len(trained), digests[1], size
 
@@ -52,7 +54,9 @@ def test_escapes_hide_every_control_string_reversibly(text):
 
 
 def test_shared_turns_are_emitted_once(spark, setting):
-    rows = chats(["hi", "yes", "more", "one"], ["hi", "yes", "else"], ["hi", "no"], ["hi", "yes"], ["bye"])
+    rows = chats(
+        ["hi", "yes", "more", "one"], ["hi", "yes", "else"], ["hi", "no"], ["hi", "yes"], ["bye"]
+    )
     with setting("spark.sql.shuffle.partitions", "1"):
         trees = pack_conversations(turns_of(spark, rows), byte_level_file()).collect()
     tree = max(trees, key=lambda tree: len(tree.nodes))
@@ -61,9 +65,13 @@ def test_shared_turns_are_emitted_once(spark, setting):
     for number, node in enumerate(tree.nodes):
         above, parent = [], node.parent
         while parent is not None:
-            above, parent = [*range(tree.nodes[parent].start, tree.nodes[parent].end), *above], tree.nodes[parent].parent
+            above, parent = [
+                *range(tree.nodes[parent].start, tree.nodes[parent].end), *above
+            ], tree.nodes[parent].parent
         assert [place for part in node.ancestors for place in range(part.start, part.end)] == above
-        assert tree.position_ids[node.start : node.end] == list(range(len(above), len(above) + node.end - node.start))
+        assert tree.position_ids[node.start : node.end] == list(
+            range(len(above), len(above) + node.end - node.start)
+        )
         assert number == 0 or node.parent == number - 1 or tree.nodes[node.parent].start in above
 
 
@@ -77,8 +85,19 @@ def test_a_common_beginning_is_spread_over_bounded_trees(spark):
 
 
 def test_odd_rows_are_read_back(spark):
-    rows = chats(ODD_TEXTS, ODD_TEXTS[1:], CONTROLS * 2, ["ends in \\", "\\", "x", "\\<s>"], ["q", prose(1, 50_000)])
-    ties = [(9, 0, "user", "b"), (9, 0, "user", "a"), (9, None, None, "last"), *[(9, 1, "assistant", "twice")] * 2]
+    rows = chats(
+        ODD_TEXTS,
+        ODD_TEXTS[1:],
+        CONTROLS * 2,
+        ["ends in \\", "\\", "x", "\\<s>"],
+        ["q", prose(1, 50_000)],
+    )
+    ties = [
+        (9, 0, "user", "b"),
+        (9, 0, "user", "a"),
+        (9, None, None, "last"),
+        *[(9, 1, "assistant", "twice")] * 2,
+    ]
     rows += [*ties, (None, 0, "<|im_sep|>", "no id")]
     turns = with_clashing_columns(turns_of(spark, rows), "turns", "path")
     assert_rows(queries.chat_digests(turns), expected_digests(rows))

@@ -38,7 +38,9 @@ def items_of(spark, rows):
 def test_hits_worked_by_hand(spark, bytes_per_pass):
     docs = with_clashing_columns(docs_of(spark, [*DOCS, DOCS[0]]), "n_hit", "new")
     found = find_contamination(docs, items_of(spark, ITEMS), window=4, bytes_per_pass=bytes_per_pass)
-    expected = [(1, 6, 4, [10]), (2, 8, 4, [9]), (3, 4, 2, [9]), (4, 0, 0, []), (5, 0, 0, []), (None, 3, 2, [])]
+    expected = [
+        (1, 6, 4, [10]), (2, 8, 4, [9]), (3, 4, 2, [9]), (4, 0, 0, []), (5, 0, 0, []), (None, 3, 2, [])
+    ]
     expected += [(6, 2, 0, []), (6, 2, 0, []), (7, 60_005, 5, [9, 10]), expected[0]]
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
@@ -46,14 +48,18 @@ def test_hits_worked_by_hand(spark, bytes_per_pass):
 def test_spans_or_documents_are_removed(spark):
     docs, items = with_clashing_columns(docs_of(spark, DOCS[:6]), "n_hit"), items_of(spark, ITEMS)
     cut = decontaminate(docs, items, remove="spans", window=4)
-    assert [row.text for row in cut.collect()] == ["zero ! x", "one two three x ", "Três É ", None, "", "a "]
+    assert [row.text for row in cut.collect()] == [
+        "zero ! x", "one two three x ", "Três É ", None, "", "a "
+    ]
     kept = decontaminate(docs, items, window=4)
     assert kept.columns == cut.columns == docs.columns
     assert_rows(kept.select("doc_id", "n_hit"), [(4, "extra"), (5, "extra")])
 
 
 def test_a_hit_by_hash_alone_is_not_believed(monkeypatch):
-    monkeypatch.setattr(decontamination, "window_hashes", lambda _, starts, size: np.zeros(len(starts), np.uint64))
+    monkeypatch.setattr(
+        decontamination, "window_hashes", lambda _, starts, size: np.zeros(len(starts), np.uint64)
+    )
     windows = WindowSet.of(pa.table({"item_id": [1, 2], "text": ["a b c", "c"]}), 2)
     starts, _ = windows.occurrences(split_words(pa.array(["b a a b"]), ALPHANUMERIC))
     assert starts.tolist() == [2]

@@ -28,7 +28,9 @@ def test_equal_to_brute_force_with_ties_and_copies(spark, spread):
     rows += rows[:3]
     asked = rows[:-3:25] + rows[-7:-3][1:]
     index = build_index(with_clashing_columns(vectors_of(spark, rows), "shard"), shard_rows=100)
-    found = search_index(index, with_clashing_columns(vectors_of(spark, asked * 2), "block"), 5, block_queries=8)
+    found = search_index(
+        index, with_clashing_columns(vectors_of(spark, asked * 2), "block"), 5, block_queries=8
+    )
     assert_rows(found, brute_force(rows, asked, 5))
 
 
@@ -45,7 +47,9 @@ def test_unusable_rows_take_no_part(spark):
     floats += [(5, [-math.inf, 1.0]), (None, [1.0, 1.0])]
     table = table_of(spark, floats, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
     vectors = table.withColumn("vector", fixed_point(F.col("embedding"), 256))
-    assert_rows(search_index(build_index(vectors), vectors, 5), [(0, 1, 1, 127 * 256), (1, 1, 0, 127 * 256)])
+    assert_rows(
+        search_index(build_index(vectors), vectors, 5), [(0, 1, 1, 127 * 256), (1, 1, 0, 127 * 256)]
+    )
 
 
 def test_empty_tables(spark):

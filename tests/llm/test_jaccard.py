@@ -55,7 +55,9 @@ def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, width, threshold
 def test_odd_rows_with_salted_joins(spark, without_broadcasts):
     long_text, at_threshold = prose(1, 40_000), ["a b c d e f g", "a b c d e f g h", "b c d e f g h i j"]
     texts = [*ODD_TEXTS, *at_threshold, "A\tB c", "a b  C", "a b", long_text, long_text[:-20_000]]
-    rows = [*enumerate(texts), (50, None), (51, ""), (None, "a b"), (None, "no id"), (4, "a"), (4, "same id")]
+    rows = [
+        *enumerate(texts), (50, None), (51, ""), (None, "a b"), (None, "no id"), (4, "a"), (4, "same id")
+    ]
     docs = with_clashing_columns(docs_of(spark, rows), "component_id", "first")
     assert_rows(similarity_groups(docs), brute_force_groups(rows, Similarity()))
     kept = drop_near_copies(docs)

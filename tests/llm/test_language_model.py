@@ -17,7 +17,9 @@ def words_of(text: str | None) -> tuple[bytes, ...]:
 
 def brute_force(rows, corpus, order: int):
     own, corpus = int(corpus is None), [words_of(text) for _, text in corpus or rows]
-    counts = Counter(w[i : i + n] for w in corpus for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    counts = Counter(
+        w[i : i + n] for w in corpus for n in range(1, order + 1) for i in range(len(w) - n + 1)
+    )
     size = sum(map(len, corpus))
 
     def score(gram) -> float:

@@ -29,9 +29,17 @@ def test_odd_rows_keep_their_own_lines(spark, without_broadcasts):
     long_own = "\n".join(prose(seed, 9) for seed in range(100, 5100))
     copied = "said twice in this text\nsaid twice in this text"
     rows = [(0, post(0)[1]), (1, post(1)[1]), (None, post(2)[1]), (1, post(1)[1]), (4, None), (5, "")]
-    rows += [(6, "All rights reserved here"), (7, long_own + "\nAll rights reserved here" * 5000), *[(8, copied)] * 4]
-    cleaned = drop_template_lines(with_clashing_columns(docs_of(spark, rows), "n_lines", "dropped"), RULES)
-    expected = [(0, post(0)[0], 5, 2), *[(1, post(1)[0], 5, 2)] * 2, (None, post(2)[0], 5, 2), (4, None, 0, 0)]
+    rows += [
+        (6, "All rights reserved here"),
+        (7, long_own + "\nAll rights reserved here" * 5000),
+        *[(8, copied)] * 4,
+    ]
+    cleaned = drop_template_lines(
+        with_clashing_columns(docs_of(spark, rows), "n_lines", "dropped"), RULES
+    )
+    expected = [
+        (0, post(0)[0], 5, 2), *[(1, post(1)[0], 5, 2)] * 2, (None, post(2)[0], 5, 2), (4, None, 0, 0)
+    ]
     expected += [(5, "", 1, 0), (6, "", 1, 1), (7, long_own, 10_000, 5000), *[(8, copied, 2, 0)] * 4]
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), expected)
 
@@ -70,14 +78,18 @@ def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
         if len(line.split()) >= rules.least_constants:
             holders[template(line)].add(text)
     common = {shape for shape, found in holders.items() if len(found) >= rules.least_documents}
-    return ["\n".join(line for line in text.split("\n") if template(line) not in common) for text in texts]
+    return [
+        "\n".join(line for line in text.split("\n") if template(line) not in common) for text in texts
+    ]
 
 
 def test_random_lines_against_brute_force(spark):
     draw = random.Random(3)
 
     def token() -> str:
-        return draw.choice(["on", "on", "by", "by", "at", str(draw.randrange(3)), prose(draw.random(), 1)])
+        return draw.choice(
+            ["on", "on", "by", "by", "at", str(draw.randrange(3)), prose(draw.random(), 1)]
+        )
 
     def line() -> str:
         return " ".join(token() for _ in range(draw.randint(0, 6)))

@@ -9,7 +9,9 @@ from tests.llm.corpora import prose, table_of, with_clashing_columns
 
 FOOTER = "Subscribe to our letter for more"
 TEST_ITEM = prose(500, 14)
-CLEAN = {n: prose(n, 120, ("ba ko mi tu re", "zél xü qwy jø fyr")[n % 2]) for n in range(12)} | {12: prose(12, 30_000)}
+CLEAN = {
+    n: prose(n, 120, ("ba ko mi tu re", "zél xü qwy jø fyr")[n % 2]) for n in range(12)
+} | {12: prose(12, 30_000)}
 TYPES = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
 
 
@@ -17,7 +19,10 @@ def documents():
     texts = [(n, f"{text}\n{FOOTER}" if n < 6 else text) for n, text in CLEAN.items()]
     unwanted = [(20, None), (21, ""), (22, "12 34 !!"), (23, FOOTER), (24, CLEAN[7]), (None, CLEAN[9])]
     unwanted += [texts[8], (25, CLEAN[10] + " bako"), (26, f"{prose(26, 50)} {TEST_ITEM.upper()}")]
-    return [(n, text, ("aa", "zz")[n % 2] if n in range(11) else None, len(text or "")) for n, text in texts + unwanted]
+    return [
+        (n, text, ("aa", "zz")[n % 2] if n in range(11) else None, len(text or ""))
+        for n, text in texts + unwanted
+    ]
 
 
 @pytest.fixture
@@ -35,7 +40,9 @@ def test_each_stage_takes_out_its_own_kind_and_keeps_the_columns(spark, folder):
         counts.append(docs.count())
     assert counts[2:] == [14, 13] and counts[1] == 18
     expected = CLEAN | {0: f"{CLEAN[0]}\n{FOOTER}"}
-    assert_rows(docs.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in expected.items()])
+    assert_rows(
+        docs.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in expected.items()]
+    )
     encoded = corpus_pipeline.encode(spark, docs, str(folder))
     assert_rows(encoded.select("doc_id", "text"), expected.items())
 

@@ -20,7 +20,9 @@ from tests.llm.corpora import ODD_TEXTS, byte_level_file, docs_of, prose, table_
 
 FRAGMENTS = [*"as'l !\n\té日🎬▁\u00a01", "  ", "'ll", "<|endoftext|>", "<|end", " the", "a" * 40, " " * 40]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join)
-LONG_TEXTS = [prose(1, 30_000), "a" * 70_001, " " * 40_000 + "x", prose(2, 9000).replace(" ", ""), "日本" * 9000]
+LONG_TEXTS = [
+    prose(1, 30_000), "a" * 70_001, " " * 40_000 + "x", prose(2, 9000).replace(" ", ""), "日本" * 9000
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,9 @@ def own():
 
 @pytest.fixture(scope="module")
 def counter():
-    return token_counts.SentencePieceCounter(Path(tokenizer_path(queries.SENTENCEPIECE_TOKENIZER)).read_bytes())
+    return token_counts.SentencePieceCounter(
+        Path(tokenizer_path(queries.SENTENCEPIECE_TOKENIZER)).read_bytes()
+    )
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -70,7 +74,11 @@ def test_counts_of_odd_rows(spark, name):
     rows = [*enumerate(ODD_TEXTS + LONG_TEXTS), (None, "same"), (None, "same")]
     counted = token_counts.count_tokens(with_clashing_columns(docs_of(spark, rows), "n_tokens"), path)
     expected = [
-        (n, len((text or "").encode()), len(ids_of(model, text) if is_json else model.encode(text or "")))
+        (
+            n,
+            len((text or "").encode()),
+            len(ids_of(model, text) if is_json else model.encode(text or "")),
+        )
         for n, text in rows
     ]
     assert_rows(counted.select("doc_id", "n_bytes", "n_tokens"), expected)
@@ -78,8 +86,12 @@ def test_counts_of_odd_rows(spark, name):
 
 
 def test_odd_rows_are_encoded_and_come_back(spark, library):
-    rows = [*enumerate(ODD_TEXTS + LONG_TEXTS), *[(None, LONG_TEXTS[0])] * 2, (0, LONG_TEXTS[1]), (4, "a")]
-    encoded = bpe.encode_texts(with_clashing_columns(docs_of(spark, rows)), byte_level_file(), leaf_bytes=4096)
+    rows = [
+        *enumerate(ODD_TEXTS + LONG_TEXTS), *[(None, LONG_TEXTS[0])] * 2, (0, LONG_TEXTS[1]), (4, "a")
+    ]
+    encoded = bpe.encode_texts(
+        with_clashing_columns(docs_of(spark, rows)), byte_level_file(), leaf_bytes=4096
+    )
     decoded = bpe.decode_tokens(with_clashing_columns(encoded, "decoded"), byte_level_file())
     expected = [(n, ids_of(library, text), text or "") for n, text in rows]
     assert_rows(decoded.select("doc_id", "token_ids", "decoded"), expected)
@@ -88,7 +100,11 @@ def test_odd_rows_are_encoded_and_come_back(spark, library):
 
 def test_any_ids_decode_as_in_the_library(spark, library):
     broken_characters = [ids_of(library, "🎬日")[:cut] for cut in range(5)] + [list(range(90, 260))]
-    rows = table_of(spark, [(ids,) for ids in [*broken_characters, None, [64, None, -1, 99_999]]], token_ids=pa.list_(pa.int32()))
+    rows = table_of(
+        spark,
+        [(ids,) for ids in [*broken_characters, None, [64, None, -1, 99_999]]],
+        token_ids=pa.list_(pa.int32()),
+    )
     expected = [library.decode(ids, skip_special_tokens=False) for ids in broken_characters] + ["", "a"]
     assert [row.decoded for row in bpe.decode_tokens(rows, byte_level_file()).collect()] == expected
 

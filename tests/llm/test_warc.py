@@ -26,20 +26,30 @@ def member(payload: bytes, **fields) -> bytes:
 
 
 def problems(archive: bytes) -> list:
-    return [record.problem and record.problem.split(":")[0] for record in read_records(io.BytesIO(archive))]
+    return [
+        record.problem and record.problem.split(":")[0] for record in read_records(io.BytesIO(archive))
+    ]
 
 
 def test_odd_pages_come_back(spark, tmp_path, without_broadcasts):
     long_page = prose(1, 300_000)
-    responses = [(2, "u", LARGE), (2, "u", LARGE), (5, "a b\r\nX: y", SMALL), (6, None, SMALL), (7, "", None)]
+    responses = [
+        (2, "u", LARGE), (2, "u", LARGE), (5, "a b\r\nX: y", SMALL), (6, None, SMALL), (7, "", None)
+    ]
     responses += [(8, "u", FORGED), (9, "u", long_page)]
     revisits = [(3, "v", LARGE), (None, "w", LARGE)]
     pages = with_clashing_columns(pages_of(spark, responses + revisits), "payload", "copies")
     files = write_archives(pages, str(tmp_path / "odd name%20"), archive_bytes=600)
     records = read_archives(files)
-    expected = [(n, "response", None, len((html or "").encode()), (html or "").encode(), None) for n, _, html in responses]
+    expected = [
+        (n, "response", None, len((html or "").encode()), (html or "").encode(), None)
+        for n, _, html in responses
+    ]
     expected += [(n, "revisit", 2, 100, None, None) for n, _, _ in revisits]
-    assert_rows(records.select("page_id", "record_type", "refers_to", "payload_bytes", "payload", "problem"), expected)
+    assert_rows(
+        records.select("page_id", "record_type", "refers_to", "payload_bytes", "payload", "problem"),
+        expected,
+    )
     by_id = {row.page_id: row for row in records.collect()}
     assert by_id[3].refers_to_record == by_id[2].record_id and by_id[5].url == "a%20b%0D%0AX:%20y"
     assert read_archives(list_archives(spark, str(tmp_path))).count() == len(expected)
@@ -69,11 +79,15 @@ def test_framing_and_digests_are_verified():
         member(b"payload", **{"WARC-Payload-Digest": foreign}),
         gzip.compress(b"hello"),
     ]
-    expected = ["wrong block digest", "wrong content length", "wrong payload digest", None, "not a record"]
+    expected = [
+        "wrong block digest", "wrong content length", "wrong payload digest", None, "not a record"
+    ]
     assert problems(b"".join(archive)) == expected
 
 
 def test_reading_goes_on_after_damage():
     good = member(b"payload")
     broken = good[:40] + bytes(20) + good[60:]
-    assert problems(good + broken + good + good[:-5]) == [None, "damaged gzip member", None, "damaged gzip member"]
+    assert problems(good + broken + good + good[:-5]) == [
+        None, "damaged gzip member", None, "damaged gzip member"
+    ]
