@@ -65,13 +65,11 @@ def test_shared_turns_are_emitted_once(spark, setting):
     for number, node in enumerate(tree.nodes):
         above, parent = [], node.parent
         while parent is not None:
-            above, parent = [
-                *range(tree.nodes[parent].start, tree.nodes[parent].end), *above
-            ], tree.nodes[parent].parent
+            start, end, parent, _ = tree.nodes[parent]
+            above = [*range(start, end), *above]
         assert [place for part in node.ancestors for place in range(part.start, part.end)] == above
-        assert tree.position_ids[node.start : node.end] == list(
-            range(len(above), len(above) + node.end - node.start)
-        )
+        positions = range(len(above), len(above) + node.end - node.start)
+        assert tree.position_ids[node.start : node.end] == list(positions)
         assert number == 0 or node.parent == number - 1 or tree.nodes[node.parent].start in above
 
 

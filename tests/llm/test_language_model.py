@@ -34,7 +34,8 @@ def brute_force(rows, corpus, order: int):
         total = float(sum(math.log10(score(gram)) for gram in grams))
         unknown = sum(counts[(word,)] == own for word in words)
         backed_off = sum(len(gram) > 1 and counts[gram] == own for gram in grams)
-        yield doc_id, len(words), unknown, backed_off, total, 10 ** (-total / len(words)) if words else None
+        perplexity = 10 ** (-total / len(words)) if words else None
+        yield doc_id, len(words), unknown, backed_off, total, perplexity
 
 
 def test_a_score_worked_by_hand(spark):

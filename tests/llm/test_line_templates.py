@@ -15,7 +15,8 @@ NAMES = ["Ada", "Bo", "Cy"]
 def post(number: int) -> tuple[str, str]:
     """A text's own lines, one of them too short to count, and the text with boilerplate around them."""
     own = f"It was {prose(number, 8)}\n\nThe end"
-    return own, f"Posted by {NAMES[number]} on {2020 + number}-01-02 in the news\n{own}\nAll  rights\treserved here\r"
+    byline = f"Posted by {NAMES[number]} on {2020 + number}-01-02 in the news"
+    return own, f"{byline}\n{own}\nAll  rights\treserved here\r"
 
 
 def test_templates_generalise_variable_fields(spark):
