@@ -80,9 +80,8 @@ class LabelledRatings(StreamJob):
         super().__init__(spark, path)
         label_schema = f"delivery_id bigint, movieId string, received_at timestamp, {ENTRY_SCHEMA}"
         self.labels = MergeTable(spark, self.folder("labels"), label_schema, _latest_labels)
-        self.entries = MergeTable(
-            spark, self.folder("entries"), f"movieId string, {ENTRY_SCHEMA}", lambda rows: rows.distinct()
-        )
+        entry_schema = f"movieId string, {ENTRY_SCHEMA}"
+        self.entries = MergeTable(spark, self.folder("entries"), entry_schema, DataFrame.dropDuplicates)
         self.entries.apply(FIRST_LOAD, _first_entries(films))
 
     @staticmethod
