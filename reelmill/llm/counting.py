@@ -9,31 +9,52 @@ their keys. Because a block sends a key once, no key is hot however often it occ
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import BATCH_BYTES, balanced_slices, byte_sizes, offsets_of
+from reelmill.llm.arrays import (
+    BATCH_BYTES,
+    balanced_slices,
+    binary_array,
+    byte_sizes,
+    offsets_of,
+    text_bytes,
+)
 from reelmill.operators.sizing import shuffle_partitions
 from reelmill.sources.scratch import materialize, releasing_shuffles
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 ROWS_PER_BLOCK = 1 << 18
+LARGE_COUNT = 255
 
+# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
+ROWS_PER_TASK_ID = 1 << 33
 
-def _pack_counts(counts: np.ndarray) -> bytes:
-    """In the narrowest type that holds them, whose width is the first byte."""
-    narrow = counts.astype(np.min_scalar_type(int(counts.max())))
-    return bytes([narrow.itemsize]) + narrow.tobytes()
+COUNTS_SCHEMA = "block bigint, shard int, counts binary, overflow binary"
 
 
-def _unpack_counts(packed: Iterable[bytes]) -> np.ndarray:
-    parts = [np.frombuffer(part, f"u{part[0]}", offset=1) for part in packed]
-    return np.concatenate([np.empty(0, np.int64), *parts], dtype=np.int64, casting="unsafe")
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Runs of counts at a byte each. The few that need more follow, in order, in `overflow`."""
+    is_large = counts >= LARGE_COUNT
+    small = binary_array(np.minimum(counts, LARGE_COUNT).astype(np.uint8), offsets)
+    overflow = binary_array(counts[is_large].view(np.uint8), 8 * offsets_of(is_large)[offsets])
+    return {"counts": small.cast(pa.binary()), "overflow": overflow.cast(pa.binary())}
+
+
+def _joined_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return text_bytes(column.combine_chunks())
+
+
+def _unpack_counts(packed: pa.Table) -> np.ndarray:
+    counts = _joined_bytes(packed["counts"])[0].astype(np.int64)
+    counts[counts == LARGE_COUNT] = _joined_bytes(packed["overflow"])[0].view(np.int64)
+    return counts
 
 
 def _pack_rows(rows: pa.RecordBatch) -> bytes:
@@ -51,12 +72,24 @@ def _unpack_rows(packed: bytes) -> pa.RecordBatch:
 
 def _sum_and_join(asked: pa.Table) -> pa.Table:
     """One partition: build its count table, and look up in it the keys of every block."""
-    keys = [np.frombuffer(part, np.uint64) for part in asked["keys"].to_pylist()]
-    rows = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
-    count_table = np.bincount(rows, _unpack_counts(asked["counts"].to_pylist())).astype(np.int64)
-    answers = np.split(count_table[rows], offsets_of(list(map(len, keys)))[1:-1])
-    return asked.select(["block", "shard"]).append_column(
-        "counts", pa.array(map(_pack_counts, answers), pa.binary())
+    keys, offsets = _joined_bytes(asked["keys"])
+    rows = pa.array(keys.view(np.uint64)).dictionary_encode().indices.to_numpy()
+    count_table = np.bincount(rows, _unpack_counts(asked)).astype(np.int64)
+    answers = _pack_counts(count_table[rows], offsets // 8)
+    return pa.table({"block": asked["block"], "shard": asked["shard"], **answers})
+
+
+def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A row for each shard that owns some of the ascending keys. Shards own equal ranges."""
+    owners = np.minimum(keys // np.uint64((1 << 64) // shards - 1), shards - 1).astype(np.int32)
+    offsets = np.r_[np.flatnonzero(np.diff(owners, prepend=-1)), len(keys)]
+    return pa.record_batch(
+        {
+            "block": np.full(len(offsets) - 1, block),
+            "shard": owners[offsets[:-1]],
+            **_pack_counts(counts, offsets),
+            "keys": binary_array(keys.view(np.uint8), 8 * offsets).cast(pa.binary()),
+        }
     )
 
 
@@ -64,21 +97,24 @@ class Blocks:
     """Rows with a `text` column, stored in compressed blocks that keep their numbers between passes."""
 
     def __init__(self, rows: DataFrame, block_bytes: int = BATCH_BYTES):
+        row_overhead = math.ceil(block_bytes / ROWS_PER_BLOCK)
+
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = byte_sizes(batch["text"])
-                for part in balanced_slices(sizes + math.ceil(block_bytes / ROWS_PER_BLOCK), block_bytes):
+                for part in balanced_slices(sizes + row_overhead, block_bytes):
                     packed = _pack_rows(batch[part])
                     yield pa.record_batch({"size": [int(sizes[part].sum())], "rows": [packed]})
 
-        packed = rows.mapInArrow(pack, "size bigint, rows binary")
-        # Dense enough that a block's number and a row's place in it fit one 64-bit id together.
-        serial = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        number = F.shiftleft(F.spark_partition_id().cast("bigint"), 20) + serial
+        packed = rows.mapInArrow(pack, "size bigint, rows binary").withColumns(
+            {"source": F.spark_partition_id(), "serial": F.monotonically_increasing_id() % ROWS_PER_TASK_ID}
+        )
         with releasing_shuffles(rows.sparkSession):
-            self.table = materialize(packed.withColumn("block", number))
-        blocks, text_bytes = self.table.agg(F.count("*"), F.sum("size")).first()
-        self.shards = max(1, math.ceil((text_bytes or 0) / TEXT_BYTES_PER_SHARD))
+            stored = materialize(packed)
+        blocks, size, last_serial = stored.agg(F.count("*"), F.sum("size"), F.max("serial")).first()
+        number = F.col("source").cast("bigint") * ((last_serial or 0) + 1) + F.col("serial")
+        self.table = stored.select(number.alias("block"), "rows")
+        self.shards = max(1, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
         self.partitions = max(1, min(blocks, shuffle_partitions(rows)))
 
     def each(self, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -93,31 +129,16 @@ class Blocks:
     def count(self, tally: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """The corpus-wide sums of what `tally` gives per block: ascending keys, and their counts."""
         shards = self.shards
-        bounds = np.uint64((1 << 64) // shards - 1)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, packed in zip(batch["block"].to_pylist(), batch["rows"]):
-                    keys, counts = tally(_unpack_rows(packed.as_py()))
-                    if len(keys):
-                        owners = np.minimum(keys // bounds, shards - 1).astype(np.int32)
-                        cuts = np.flatnonzero(np.diff(owners)) + 1
-                        yield pa.record_batch(
-                            {
-                                "block": np.full(len(cuts) + 1, block),
-                                "shard": owners[np.r_[0, cuts]],
-                                "keys": [part.tobytes() for part in np.split(keys, cuts)],
-                                "counts": list(map(_pack_counts, np.split(counts, cuts))),
-                            }
-                        )
-
-        asked = self.table.mapInArrow(ask, "block bigint, shard int, keys binary, counts binary")
+                    yield _requests(block, *tally(_unpack_rows(packed.as_py())), shards)
+
+        asked = self.table.mapInArrow(ask, f"{COUNTS_SCHEMA}, keys binary")
         placed = asked.repartitionById(min(shards, shuffle_partitions(asked)), "shard")
-        answers = placed.groupBy("shard").applyInArrow(
-            _sum_and_join, "block bigint, shard int, counts binary"
-        )
         with releasing_shuffles(asked.sparkSession):
-            return materialize(answers)
+            return materialize(placed.groupBy("shard").applyInArrow(_sum_and_join, COUNTS_SCHEMA))
 
     def with_counts(
         self,
@@ -130,14 +151,15 @@ class Blocks:
         Each array is in the order of the keys that the block's tally gave.
         """
         kinds = range(len(counted))
-        texts = self.table.select("block", F.lit(-1).alias("kind"), F.lit(0).alias("shard"), "rows")
-        answers = [counted[kind].select("block", F.lit(kind), "shard", "counts") for kind in kinds]
+        answers = (counted[kind].withColumn("kind", F.lit(kind)) for kind in kinds)
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers, self.table)
 
         def apply(group: pa.Table) -> pa.Table:
-            group = group.sort_by([("kind", "ascending"), ("shard", "ascending")])
-            kind_of, parts = group["kind"].to_numpy(), np.array(group["rows"].to_pylist(), object)
-            totals = [_unpack_counts(parts[kind_of == kind]) for kind in kinds]
-            return compute(group["block"][0].as_py(), _unpack_rows(parts[0]), totals)
-
-        together = reduce(DataFrame.union, answers, texts).repartition(self.partitions, "block")
-        return together.groupBy("block").applyInArrow(apply, schema)
+            answers = (group.filter(pc.field("kind") == kind).sort_by("shard") for kind in kinds)
+            rows = _unpack_rows(group["rows"].drop_null()[0].as_py())
+            return compute(group["block"][0].as_py(), rows, list(map(_unpack_counts, answers)))
+
+        # Blocks are dealt round like cards. A hash would give some tasks twice the share of others.
+        dealt = together.withColumn("task", (F.col("block") % self.partitions).cast("int"))
+        placed = dealt.repartitionById(self.partitions, "task")
+        return placed.groupBy("task", "block").applyInArrow(apply, schema)
