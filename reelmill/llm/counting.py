@@ -8,6 +8,7 @@ Keys travel as one packed array per block and partition, at eight bytes each, an
 their keys. Because a block sends a key once, no key is hot however often it occurs.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
@@ -106,16 +107,21 @@ class Blocks:
                     packed = _pack_rows(batch[part])
                     yield pa.record_batch({"size": [int(sizes[part].sum())], "rows": [packed]})
 
-        packed = rows.mapInArrow(pack, "size bigint, rows binary").withColumns(
-            {"source": F.spark_partition_id(), "serial": F.monotonically_increasing_id() % ROWS_PER_TASK_ID}
+        packed = (
+            rows.mapInArrow(pack, "size bigint, rows binary")
+            .withColumn("source", F.spark_partition_id())
+            .withColumn("serial", F.monotonically_increasing_id() % ROWS_PER_TASK_ID)
         )
         with releasing_shuffles(rows.sparkSession):
             stored = materialize(packed)
         blocks, size, last_serial = stored.agg(F.count("*"), F.sum("size"), F.max("serial")).first()
-        number = F.col("source").cast("bigint") * ((last_serial or 0) + 1) + F.col("serial")
-        self.table = stored.select(number.alias("block"), "rows")
         self.shards = max(1, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
         self.partitions = max(1, min(blocks, shuffle_partitions(rows)))
+        # A stride with no factor of the partitions keeps the sources' first blocks from piling up.
+        strides = itertools.count((last_serial or 0) + 1)
+        stride = next(stride for stride in strides if math.gcd(stride, self.partitions) == 1)
+        number = F.col("source").cast("bigint") * stride + F.col("serial")
+        self.table = stored.select(number.alias("block"), "rows")
 
     def each(self, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
         """What `compute` makes of the rows of every block."""
