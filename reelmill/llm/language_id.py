@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm import recurrent
-from reelmill.llm.arrays import list_array, offsets_of, places_within, struct_array, text_bytes
+from reelmill.llm.arrays import list_array, places_within, struct_array, text_bytes
 from reelmill.llm.columns import text_function, valid_text, with_fields
 from reelmill.operators.ordering import top_per_group
 
@@ -47,6 +47,11 @@ def _sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int, si
     return first.orderBy("place", "draw", "lang").limit(size).select("lang", "excerpt").toArrow()
 
 
+def _symbols(data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes at these places, and padding where a lane's text has ended."""
+    return np.where(places < ends, data.take(places, mode="clip"), np.intp(recurrent.PAD))
+
+
 def fit_languages(
     docs: DataFrame,
     *,
@@ -62,24 +67,23 @@ def fit_languages(
 
     The sample has at most `rows_per_language` rows of each language and `sample_rows` in all, and
     of each an excerpt of 512 characters. It is chosen by a hash of the text, so it doesn't depend on
-    ids or partitioning, and copies in it count once. Languages are drawn equally often in training.
-    Without any such row the model knows no language.
+    ids or partitioning, and copies in it count once. Its rows are drawn evenly in training, so a
+    label that a stray row bears weighs next to nothing. Without any row the model knows no language.
     """
     sample = _sample(docs, text_col, lang_col, rows_per_language, sample_rows)
     order = [("lang", "ascending"), ("excerpt", "ascending")]
     sample = sample.group_by(["lang", "excerpt"]).aggregate([]).sort_by(order)
-    languages, rows_of = np.unique(sample["lang"].to_numpy(), return_counts=True)
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     weights = recurrent.initial_weights(hidden, len(languages), random)
     data, offsets = text_bytes(sample["excerpt"].combine_chunks())
 
     def next_batch() -> tuple[np.ndarray, np.ndarray]:
-        labels = random.integers(len(languages), size=TRAINING_LANES)
-        rows = offsets_of(rows_of)[labels] + random.integers(rows_of[labels])
+        rows = random.integers(len(labels), size=TRAINING_LANES)
         starts, ends = offsets[rows], offsets[rows + 1]
         starts = random.integers(starts, np.maximum(ends - TRAINING_BYTES, starts) + 1)
         places = starts + np.arange(TRAINING_BYTES)[:, None]
-        return np.where(places < ends, data.take(places, mode="clip"), np.intp(recurrent.PAD)), labels
+        return _symbols(data, places, ends), labels[rows]
 
     if len(languages) > 1:
         recurrent.train(weights, next_batch, steps, rate=0.03)
@@ -95,8 +99,7 @@ def _windows(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[np.ndarray
     for first in range(0, len(owners), LANES):
         lanes = slice(first, first + LANES)
         places = starts[lanes] + np.arange(WINDOW_BYTES)[:, None]
-        inside = places < offsets[owners[lanes] + 1]
-        symbols = np.where(inside, data.take(places, mode="clip"), np.intp(recurrent.PAD))
+        symbols = _symbols(data, places, offsets[owners[lanes] + 1])
         yield owners[lanes], symbols, recurrent.position_probabilities(model.weights, symbols)
 
 
