@@ -20,6 +20,7 @@ LETTER = r"\p{L}"
 EXCERPT_CHARS = 512
 TRAINING_BYTES = 48
 TRAINING_LANES = 96
+SPLICED_SHARE = 0.25
 WINDOW_BYTES = 128
 LANES = 512
 
@@ -52,6 +53,16 @@ def _symbols(data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.where(places < ends, data.take(places, mode="clip"), np.intp(recurrent.PAD))
 
 
+def _spliced(
+    symbols: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Let some lanes go on with their neighbour's text, so that the network learns where one ends."""
+    times, lanes = np.indices(symbols.shape)
+    switches = random.integers(round(len(symbols) / SPLICED_SHARE), size=len(labels))
+    sources = lanes - (times > switches)
+    return symbols[times, sources], labels[sources]
+
+
 def fit_languages(
     docs: DataFrame,
     *,
@@ -83,7 +94,7 @@ def fit_languages(
         starts, ends = offsets[rows], offsets[rows + 1]
         starts = random.integers(starts, np.maximum(ends - TRAINING_BYTES, starts) + 1)
         places = starts + np.arange(TRAINING_BYTES)[:, None]
-        return _symbols(data, places, ends), labels[rows]
+        return _spliced(_symbols(data, places, ends), labels[rows], random)
 
     if len(languages) > 1:
         recurrent.train(weights, next_batch, steps, rate=0.03)

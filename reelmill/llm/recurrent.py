@@ -73,12 +73,12 @@ def position_probabilities(weights: Weights, symbols: np.ndarray, tape: list | N
 
 
 def loss_and_gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
-    """The mean cross-entropy of all positions against their lane's label, and its gradients."""
+    """The mean cross-entropy against `labels`, one per lane or per position, and its gradients."""
     tape: list = []
     errors = position_probabilities(weights, symbols, tape)
-    real, lanes = symbols != PAD, np.arange(len(labels))
-    loss = -np.log(errors[:, labels, lanes][real] + 1e-12).mean()
-    errors[:, labels, lanes] -= 1
+    real, (times, lanes) = symbols != PAD, np.indices(symbols.shape)
+    loss = -np.log(errors[times, labels, lanes][real] + 1e-12).mean()
+    errors[times, labels, lanes] -= 1
     errors *= real[:, None] / real.sum()
     gradients = {name: np.zeros_like(values) for name, values in weights.items()}
     gradients["bias"] += errors.sum(axis=(0, 2))[:, None]

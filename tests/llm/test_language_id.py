@@ -59,6 +59,13 @@ def test_odd_rows_and_the_far_end_of_a_long_text(spark, model):
     assert [row.score for row in result[:3]] == [0, 0, 0] and result[0].row == "extra"
 
 
+def test_a_stray_label_takes_nothing_from_a_real_language(spark):
+    rows = [(prose(seed, 30, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(40)]
+    docs = labelled(spark, [*rows, (prose(99, 30, SYLLABLES["aa"]), "stray")])
+    judged = identify_languages(labelled(spark, rows), fit_languages(docs, steps=60)).collect()
+    assert all(row.lang_pred == row.lang and row.score > 0.8 for row in judged)
+
+
 def test_spans_show_where_the_language_changes(spark, model):
     first, second = prose(3, 60, SYLLABLES["aa"]), prose(4, 60, SYLLABLES["zz"])
     docs = docs_of(spark, [(1, None), (2, f"{first} {second}"), (3, "")])
