@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup_join
+from reelmill.operators.sizing import shuffle_partitions
 from reelmill.sources.scratch import materialize
 
 
@@ -39,14 +40,24 @@ def running_total(
     )
     keys = [*group, "_slice"]
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    rows = sliced.withColumn("_amount", amount)
     starts = (
-        sliced.groupBy(*keys)
-        .agg(F.sum(amount).alias("_amount"))
-        .select(*keys, F.coalesce(F.sum("_amount").over(earlier), F.lit(0)).alias("_start"))
+        rows.groupBy(*keys)
+        .agg(F.sum("_amount").alias("_amount"))
+        .withColumn("_amount", F.coalesce(F.sum("_amount").over(earlier), F.lit(0)))
+        .withColumn("_is_start", F.lit(True))
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_start") + F.sum(amount).over(so_far)
-    return sliced.join(starts, keys).select(*table.columns, total.alias(name))
+    # Each start goes ahead of its rows as one more of them, and each slice to a task of its own.
+    placed = rows.unionByName(starts, allowMissingColumns=True).repartitionById(
+        shuffle_partitions(table), "_slice"
+    )
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(F.isnull("_is_start"), *order)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    summed = placed.withColumn("_total", F.sum("_amount").over(so_far)).where(F.isnull("_is_start"))
+    return summed.select(*table.columns, F.col("_total").alias(name))
 
 
 def number_rows(
