@@ -1,5 +1,7 @@
 """Helpers for the Arrow and numpy code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +11,13 @@ import pyarrow.compute as pc
 BATCH_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where each run of these lengths starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]).astype(np.int64)

@@ -20,21 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import (
-    BATCH_BYTES,
+    balanced_batches,
     balanced_slices,
     binary_array,
     byte_sizes,
     list_array,
     offsets_of,
-    ranges,
+    release_memory,
     struct_array,
     text_bytes,
 )
 from reelmill.llm.columns import text_digest, text_function, valid_text, with_fields
-from reelmill.llm.pieces import cut_at_spaces, is_plain_byte_level, load_json_tokenizer
+from reelmill.llm.pieces import ENCODE_BYTES, cut_at_spaces, is_plain_byte_level, load_json_tokenizer
 
 LEAF_BYTES = 16 << 10
 PIECES_PER_CALL = 128
+DECODE_TOKENS = 1 << 17
+NO_IDS = np.empty(0, np.int32)
 OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 # The word pattern looks at no more than this many bytes on either side of a place.
@@ -67,7 +69,7 @@ class ByteBpe:
 
     def _encode_whole(self, texts: list[str]) -> np.ndarray:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.concatenate([np.empty(0, np.int32), *(np.array(e.ids, np.int32) for e in encodings)])
+        return np.concatenate([NO_IDS, *(np.array(e.ids, np.int32) for e in encodings)])
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pieces that can follow one another unchanged share a call, and are parted by their sizes."""
@@ -76,7 +78,8 @@ class ByteBpe:
         follows = (data[offsets[1:-1]] == ord(" ")) & (last > 0x20) & (last < 0x7F)
         follows[::PIECES_PER_CALL] = False
         calls = binary_array(data, offsets[np.r_[True, ~follows, True][-len(offsets) :]])
-        ids = self._encode_whole(calls.cast(pa.large_string()).to_pylist())
+        parts = balanced_batches(calls.cast(pa.large_string()), ENCODE_BYTES)
+        ids = np.concatenate([NO_IDS, *(self._encode_whole(part.to_pylist()) for part in parts)])
         return ids, np.searchsorted(offsets_of(self.sizes[ids]), offsets)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -84,20 +87,24 @@ class ByteBpe:
         pieces, piece_offsets = cut_at_spaces(texts)
         encoded = pieces.dictionary_encode()
         ids, offsets = self._encode_pieces(encoded.dictionary)
-        chosen = encoded.indices.to_numpy()
-        lengths = np.diff(offsets)[chosen]
-        return list_array(offsets_of(lengths)[piece_offsets], ids[ranges(offsets[chosen], lengths)])
+        per_piece = list_array(offsets, ids).take(encoded.indices)
+        return list_array(per_piece.offsets.to_numpy()[piece_offsets], per_piece.values)
 
     def bytes_of(self, ids: np.ndarray) -> bytes:
         return text_bytes(self.token_bytes.take(ids))[0].tobytes()
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """Unknown and null ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
+        lengths = id_lists.value_lengths().fill_null(0).to_numpy()
+        parts = (self._decode(id_lists[rows], lengths[rows]) for rows in balanced_slices(lengths, DECODE_TOKENS))
+        return pa.array([text for part in parts for text in part], pa.string())
+
+    def _decode(self, id_lists: pa.ListArray, lengths: np.ndarray) -> list[str]:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.sizes)))
         data, offsets = text_bytes(self.token_bytes.take(known))
-        texts = binary_array(data, offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        texts = binary_array(data, offsets[offsets_of(lengths)])
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
 
     def _agree(self, old: np.ndarray, new: np.ndarray) -> bool:
         """Whether `new` starts like `old`, to a token beyond the reach of the window's edge."""
@@ -202,6 +209,7 @@ def encode_texts(
 
     def from_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(vocabulary.value)
+        release_memory()
         for tree in (tree for trees in batches for tree in trees):
             ids = bpe.concatenate([leaf.values.to_numpy() for leaf in tree.values])
             yield _outputs(bpe, list_array([0, len(ids)], ids), outputs)
@@ -226,10 +234,7 @@ def decode_tokens(rows: DataFrame, tokenizer_file: str, *, ids_col: str = "token
     vocabulary = shared_vocabulary(rows.sparkSession, tokenizer_file)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(vocabulary.value)
-        for id_lists in batches:
-            lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-            yield from (bpe.decode(id_lists[part]) for part in balanced_slices(lengths, BATCH_BYTES // 4))
+        return map(ByteBpe(vocabulary.value).decode, batches)
 
     decoded = F.arrow_udf(decode, "string")(F.col(ids_col).cast("array<int>"))
     return with_fields(rows, F.struct(decoded.alias("decoded")))

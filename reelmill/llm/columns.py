@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill.llm.arrays import balanced_slices, byte_sizes
+from reelmill.llm.arrays import balanced_slices, byte_sizes, release_memory
 from reelmill.operators.joins import lookup_join
 
 
@@ -23,7 +23,9 @@ def text_function(prepare: Callable[[], Callable[..., pa.Array]], returns: str)
         for batch in batches:
             columns = batch.flatten()
             for rows in balanced_slices(byte_sizes(columns[0])):
+                release_memory()
                 yield compute(*(column[rows] for column in columns))
+        release_memory()
 
     function = F.arrow_udf(apply, returns).asNondeterministic()
     return lambda *columns: function(F.struct(*columns))

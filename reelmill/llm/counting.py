@@ -25,6 +25,7 @@ from reelmill.llm.arrays import (
     binary_array,
     byte_sizes,
     offsets_of,
+    release_memory,
     text_bytes,
 )
 from reelmill.operators.sizing import shuffle_partitions
@@ -67,12 +68,14 @@ def _pack_rows(rows: pa.RecordBatch) -> bytes:
 
 
 def _unpack_rows(packed: bytes) -> pa.RecordBatch:
+    release_memory()
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(packed, options=options).read_next_batch()
 
 
 def _sum_and_join(asked: pa.Table) -> pa.Table:
     """One partition: build its count table, and look up in it the keys of every block."""
+    release_memory()
     keys, offsets = _joined_bytes(asked["keys"])
     rows = pa.array(keys.view(np.uint64)).dictionary_encode().indices.to_numpy()
     count_table = np.bincount(rows, _unpack_counts(asked)).astype(np.int64)

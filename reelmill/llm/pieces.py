@@ -10,6 +10,9 @@ from reelmill.llm.arrays import binary_array, text_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# A tokenizer's results take up to a hundred times the memory of the text, so it gets little at a time.
+ENCODE_BYTES = 128 << 10
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in `folder`, by default the one that the environment names in TOKENIZER_DIR."""

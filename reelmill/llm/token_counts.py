@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import balanced_batches, sums_within
 from reelmill.llm.columns import text_function, valid_text, with_fields
-from reelmill.llm.pieces import cut_at_spaces, is_plain_byte_level, load_json_tokenizer
+from reelmill.llm.pieces import ENCODE_BYTES, cut_at_spaces, is_plain_byte_level, load_json_tokenizer
 
-ENCODE_BYTES = 256 << 10
 SPACE_MARK = "▁"
 
 
