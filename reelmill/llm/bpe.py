@@ -47,7 +47,8 @@ def _byte_of_character() -> dict[str, int]:
     """Vocabularies write printable Latin-1 bytes as themselves, and the others from U+0100 on."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    stand_ins = {chr(256 + n): byte for n, byte in enumerate(others)}
+    return {chr(byte): byte for byte in printable} | stand_ins
 
 
 class ByteBpe:
@@ -61,7 +62,9 @@ class ByteBpe:
         self.first_extra_id = max(vocabulary.values()) + 1
         tokens = [b""] * self.first_extra_id + [token.encode() for token in extra_tokens]
         for token, n in vocabulary.items():
-            tokens[n] = added[n].encode() if n in added else token.translate(as_latin_1).encode("latin-1")
+            tokens[n] = (
+                added[n].encode() if n in added else token.translate(as_latin_1).encode("latin-1")
+            )
         self.token_bytes = pa.array(tokens, pa.large_binary())
         self.sizes = byte_sizes(self.token_bytes)
         self.starts_character = np.array([bool(token) and token[0] >> 6 != 0b10 for token in tokens])
@@ -96,7 +99,10 @@ class ByteBpe:
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """Unknown and null ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
         lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-        parts = (self._decode(id_lists[rows], lengths[rows]) for rows in balanced_slices(lengths, DECODE_TOKENS))
+        parts = (
+            self._decode(id_lists[rows], lengths[rows])
+            for rows in balanced_slices(lengths, DECODE_TOKENS)
+        )
         return pa.array([text for part in parts for text in part], pa.string())
 
     def _decode(self, id_lists: pa.ListArray, lengths: np.ndarray) -> list[str]:
@@ -163,7 +169,7 @@ def _outputs(bpe: ByteBpe, id_lists: pa.ListArray, names: Sequence[str]) -> pa.S
 
 
 def _leaf_ids(texts: DataFrame, vocabulary: Broadcast, leaf_bytes: int) -> DataFrame:
-    """Per distinct row its `id`, `count` and `leaves`. Repeats are counted before leaves are shuffled."""
+    """Per distinct row its `id`, `count` and `leaves`. Repeats are merged before the shuffle."""
 
     def cut(batch: pa.Array) -> pa.Array:
         return pa.array([halves(text, leaf_bytes) for text in batch.to_pylist()], pa.list_(pa.string()))
@@ -216,7 +222,8 @@ def encode_texts(
 
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     is_long = F.coalesce(F.octet_length("text") > leaf_bytes, F.lit(False))
-    short = texts.where(~is_long).select("id", text_function(from_texts, returns)("text").alias("encoded"))
+    in_one_piece = text_function(from_texts, returns)("text")
+    short = texts.where(~is_long).select("id", in_one_piece.alias("encoded"))
     long = (
         _leaf_ids(texts.where(is_long), vocabulary, leaf_bytes)
         .withColumn("encoded", F.arrow_udf(from_leaves, returns).asNondeterministic()("leaves"))

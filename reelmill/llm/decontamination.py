@@ -91,11 +91,14 @@ class WindowSet:
             starts = starts[strangers[starts + size] == strangers[starts]]
             hashes = window_hashes(scrambled, starts, size)
             likely = occupied[hashes % slots]
-            low, high = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
+            low, high = (
+                np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right")
+            )
             starts, windows = np.repeat(starts[likely], high - low), ranges(low, high - low)
             same = self.sizes[windows] == size
             for place in range(size):
-                same &= codes[starts + place] == self.codes.take(self.starts[windows] + place, mode="clip")
+                expected = self.codes.take(self.starts[windows] + place, mode="clip")
+                same &= codes[starts + place] == expected
             found.append(np.stack([starts[same], windows[same]]))
         return tuple(np.concatenate(found, axis=1))
 
@@ -130,8 +133,9 @@ def _span_edges(spans: pa.ListArray, text_offsets: np.ndarray) -> tuple[np.ndarr
 def _scan(windows: WindowSet, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
     words = split_words(texts, ALPHANUMERIC)
     starts, found = windows.occurrences(words)
-    old_starts, old_ends = (np.searchsorted(words.starts, e) for e in _span_edges(earlier, words.text_offsets))
-    hit = _covered(np.r_[starts, old_starts], np.r_[starts + windows.sizes[found], old_ends], len(words.codes))
+    ends, holders = starts + windows.sizes[found], np.searchsorted(words.offsets, starts, "right") - 1
+    old_starts, old_ends = np.searchsorted(words.starts, _span_edges(earlier, words.text_offsets))
+    hit = _covered(np.r_[starts, old_starts], np.r_[ends, old_ends], len(words.codes))
     continues = np.r_[False, hit] & np.r_[hit, False]
     continues[words.offsets] = False
     firsts, lasts = np.flatnonzero(hit & ~continues[:-1]), np.flatnonzero(hit & ~continues[1:])
@@ -141,7 +145,7 @@ def _scan(windows: WindowSet, texts: pa.Array, earlier: pa.ListArray) -> pa.Stru
     return struct_array(
         n_words=words.counts,
         n_hit=sums_within(hit, words.offsets),
-        item_ids=windows.items_of(np.searchsorted(words.offsets, starts, "right") - 1, found, len(texts)),
+        item_ids=windows.items_of(holders, found, len(texts)),
         hit_spans=list_array(span_offsets, spans),
     )
 
@@ -191,7 +195,9 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
     id_type = items.schema["item_id"].dataType.simpleString()
-    nothing = F.struct(F.array(), F.array()).cast(f"struct<item_ids: array<{id_type}>, hit_spans: {SPANS}>")
+    nothing = F.struct(F.array(), F.array()).cast(
+        f"struct<item_ids: array<{id_type}>, hit_spans: {SPANS}>"
+    )
     rows = Generations(docs.select(whole_row(docs).alias("row"), nothing.alias("found")))
     parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == n) for n in range(passes)]
     for part in parts[:-1]:
@@ -212,7 +218,12 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, *, remove: str = "documents", text_col: str = "text", **options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    remove: str = "documents",
+    text_col: str = "text",
+    **options,
 ) -> DataFrame:
     """The rows, with their own columns only, without the contaminated 'documents' or 'spans'.
 

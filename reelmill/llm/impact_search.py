@@ -85,7 +85,11 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "vector", shard_rows: int = SHARD_ROWS
+    vectors: DataFrame,
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "vector",
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """A table with a row per shard, built from integer vectors where they lie, without a shuffle.
 
@@ -119,7 +123,7 @@ class Shard:
     def _postings(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The rows, dimensions and quantised values of the segments between one pause and the next."""
         impacts, dimensions, rows = self.segments.flatten()
-        impacts, dimensions, sizes = impacts.to_numpy(), dimensions.to_numpy(), rows.value_lengths().to_numpy()
+        impacts, dimensions, sizes = map(np.asarray, (impacts, dimensions, rows.value_lengths()))
         first = 0
         for pause in PAUSES:
             part = slice(first, np.searchsorted(-np.abs(impacts), -pause, "right"))
@@ -129,20 +133,24 @@ class Shard:
 
     def _exact(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         parts = [slice(first, first + PAIRS_AT_ONCE) for first in range(0, len(rows) + 1, PAIRS_AT_ONCE)]
-        return np.concatenate([np.einsum("ij,ij->i", queries[asking[p]], self.vectors[rows[p]]) for p in parts])
+        return np.concatenate(
+            [np.einsum("ij,ij->i", queries[asking[p]], self.vectors[rows[p]]) for p in parts]
+        )
 
     def _bar(self, queries: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
         """A score that k rows are known to reach: the least exact one of each query's leaders."""
         if k > len(self.ids):
             return np.full(len(queries), -np.inf)
         leaders = np.argpartition(sums, -k, axis=1)[:, -k:]
-        exact = self._exact(queries, np.repeat(np.arange(len(queries)), k), leaders.ravel()).reshape(-1, k)
+        asking = np.repeat(np.arange(len(queries)), k)
+        exact = self._exact(queries, asking, leaders.ravel()).reshape(-1, k)
         return np.where(np.take_along_axis(sums, leaders, axis=1) > -np.inf, exact, -np.inf).min(axis=1)
 
     def possible_members(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """The (query, row) pairs that no bound could rule out of the top k."""
         sums = np.where(query_ids[:, None] == self.ids, -np.inf, 0.0)
-        active, weights, unread = np.arange(len(queries)), queries.astype(float), self.vectors.astype(float)
+        weights, unread = queries.astype(float), self.vectors.astype(float)
+        active, query_norms = np.arange(len(queries)), np.linalg.norm(weights, axis=1)
         rounding = SLACK * np.linalg.norm(unread, axis=1).max()
         found = []
         for pause, (rows, dimensions, values) in zip(PAUSES, self._postings()):
@@ -150,9 +158,11 @@ class Shard:
             read[rows, dimensions] = values
             unread -= read
             sums += weights[active] @ read.T
-            best = np.outer(np.linalg.norm(weights[active], axis=1), np.linalg.norm(unread, axis=1) + rounding)
+            best = np.outer(query_norms[active], np.linalg.norm(unread, axis=1) + rounding)
             best += sums
-            possible = best >= np.maximum(self._bar(queries[active], sums, k), np.finfo(float).min)[:, None]
+            # A finite bar keeps out the query's own rows, whose sums are minus infinity.
+            bar = np.maximum(self._bar(queries[active], sums, k), np.finfo(float).min)
+            possible = best >= bar[:, None]
             is_few = np.count_nonzero(possible, axis=1) <= k + len(self.ids) // ROWS_PER_RESCORE
             stops = is_few | (pause == PAUSES[-1])
             asking, members = np.nonzero(possible[stops])
@@ -163,7 +173,8 @@ class Shard:
         return np.concatenate(found, axis=1)
 
     def search(self, block: pa.StructArray, k: int) -> pa.RecordBatch:
-        query_ids, queries = block.field("id").to_numpy(), _matrix(block.field("vector"), self.vectors.shape[1])
+        query_ids = block.field("id").to_numpy()
+        queries = _matrix(block.field("vector"), self.vectors.shape[1])
         asking, rows = self.possible_members(query_ids, queries, k)
         scores = self._exact(queries, asking, rows)
         order = np.lexsort((rows, -scores, asking))

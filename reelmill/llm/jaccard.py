@@ -106,7 +106,9 @@ def _bitmaps(shingles: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
     return np.packbits(np.bincount(slots, minlength=sets * bits) & 1).view(np.int64)
 
 
-def _signatures(block: int, rows: pa.RecordBatch, totals: list[np.ndarray], rule: Similarity) -> pa.Table:
+def _signatures(
+    block: int, rows: pa.RecordBatch, totals: list[np.ndarray], rule: Similarity
+) -> pa.Table:
     """Describe each text of a block. Only those that can link carry their set, bitmap and `prefix`.
 
     The prefix is what the text may share first with a smaller partner, in order of rarity. With a
@@ -131,7 +133,9 @@ def _signatures(block: int, rows: pa.RecordBatch, totals: list[np.ndarray], rule
             "size": sizes,
             "n_leading": n_leading,
             "prefix": list_array(offsets_of(n_prefix), prefixes.view(np.int64)),
-            "bitmap": list_array(offsets_of(can_link * BITMAP_WORDS), _bitmaps(shingles, owners, can_link.sum())),
+            "bitmap": list_array(
+                offsets_of(can_link * BITMAP_WORDS), _bitmaps(shingles, owners, can_link.sum())
+            ),
             "shingles": binary_array(shingles.view(np.uint8), 8 * set_offsets).cast(pa.binary()),
         }
     )
@@ -165,7 +169,14 @@ def _postings(sets: DataFrame, rule: Similarity, *carried: str) -> DataFrame:
     leads = (F.col("band") == own_band) & (F.col("place") < F.col("n_leading"))
     return (
         sets.withColumn("band", F.explode(bands))
-        .select("node", "size", "n_leading", "band", *carried, F.posexplode("prefix").alias("place", "shingle"))
+        .select(
+            "node",
+            "size",
+            "n_leading",
+            "band",
+            *carried,
+            F.posexplode("prefix").alias("place", "shingle"),
+        )
         .select("node", "size", *CELL, *carried, leads.alias("leads"))
     )
 
@@ -175,7 +186,9 @@ def _star_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
     postings = _postings(sets, rule)
     hub = F.min(F.when(F.col("leads"), F.struct("size", "node")))
     cells = postings.groupBy(CELL).agg(hub.alias("hub"), F.count("*").alias("members"))
-    paired = lookup_join(postings, cells.where("hub IS NOT NULL AND members > 1"), CELL, weight="members")
+    paired = lookup_join(
+        postings, cells.where("hub IS NOT NULL AND members > 1"), CELL, weight="members"
+    )
     sizes = F.col("hub.size"), F.col("size")
     fits = (F.col("hub") < F.struct("size", "node")) & rule.reached(sizes[0], *sizes)
     return paired.where(fits).select(F.col("hub.node").alias("one"), F.col("node").alias("other"))
@@ -202,7 +215,8 @@ def _tile_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
     rest_blocks = F.ceil((F.col("members") - F.col("largest.members")) / rule.tile_members)
     largest_blocks = F.ceil(F.col("largest.members") / rule.tile_members)
     in_largest, draw = F.col("group") == F.col("largest.group"), F.xxhash64("node")
-    block = F.when(in_largest, rest_blocks + F.pmod(draw, largest_blocks)).otherwise(F.pmod(draw, rest_blocks))
+    block_in_largest = rest_blocks + F.pmod(draw, largest_blocks)
+    block = F.when(in_largest, block_in_largest).otherwise(F.pmod(draw, rest_blocks))
     partners = rest_blocks + F.when(in_largest, 0).otherwise(largest_blocks)
     members = materialize(
         lookup_join(postings, cells, CELL, weight="members")
@@ -267,7 +281,9 @@ def _links(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     )
     overlap, sizes = F.col("overlap"), (F.col("sizes")[0], F.col("sizes")[1])
     jaccard = overlap / (sizes[0] + sizes[1] - overlap)
-    return measured.where(rule.reached(overlap, *sizes)).select("one", "other", "ids", jaccard.alias("jaccard"))
+    return measured.where(rule.reached(overlap, *sizes)).select(
+        "one", "other", "ids", jaccard.alias("jaccard")
+    )
 
 
 def _linkable(texts: DataFrame) -> DataFrame:
@@ -326,7 +342,8 @@ def drop_near_copies(
     has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[^ \t-\r]"), F.lit(False))
     first_copy = F.min_by(whole_row(docs), F.struct(F.isnull(id_col), F.col(id_col))).alias("row")
     distinct = docs.where(has_words).groupBy(text_digest(text_col).alias("digest")).agg(first_copy)
-    return unpacked(distinct.join(later_texts, "digest", "left_anti"), "row", {}).union(docs.where(~has_words))
+    firsts = unpacked(distinct.join(later_texts, "digest", "left_anti"), "row", {})
+    return firsts.union(docs.where(~has_words))
 
 
 @materialized

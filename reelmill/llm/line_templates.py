@@ -42,7 +42,9 @@ def _tokens(line: Column) -> Column:
 
 
 def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike(ALWAYS_VARIABLE), WILDCARD).otherwise(token))
+    return F.transform(
+        tokens, lambda token: F.when(token.rlike(ALWAYS_VARIABLE), WILDCARD).otherwise(token)
+    )
 
 
 def _lines_in_leaves(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules) -> DataFrame:
@@ -72,7 +74,9 @@ def _candidates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .groupBy("digest", "line_no", "leaf", "line")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("tokens", _tokens(F.col("line")))
-        .select("digest", "line_no", "leaf", "id", "copies", "tokens", F.xxhash64("tokens").alias("wording"))
+        .select(
+            "digest", "line_no", "leaf", "id", "copies", "tokens", F.xxhash64("tokens").alias("wording")
+        )
     )
 
 
@@ -82,7 +86,11 @@ def _templates(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
         candidates.groupBy("leaf", "wording", "tokens").agg(F.count("*").alias("lines"))
     )
     fields = wordings.select(
-        "leaf", "wording", "lines", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token")
+        "leaf",
+        "wording",
+        "lines",
+        F.size("tokens").alias("size"),
+        F.posexplode("tokens").alias("place", "token"),
     )
     field = ["leaf", "place", "token"]
     constants = (
@@ -92,15 +100,17 @@ def _templates(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
         .where(F.col("support") >= rules.least_documents)
     )
     shown = F.when(F.isnotnull("support"), F.col("token")).otherwise(WILDCARD)
+    both_forms = F.struct("place", shown.alias("shown"), "token")
     generalised = (
         lookup_join(fields, constants, field, "left", weight="wordings")
         .groupBy("wording", "lines", "size")
         .agg(
             F.count("support").alias("constants"),
-            F.sort_array(F.collect_list(F.struct("place", shown.alias("shown"), "token"))).alias("fields"),
+            F.sort_array(F.collect_list(both_forms)).alias("fields"),
         )
     )
-    is_telling = F.col("constants") >= F.greatest(F.lit(rules.least_constants), F.col("size") * rules.similarity)
+    enough = F.greatest(F.lit(rules.least_constants), F.col("size") * rules.similarity)
+    is_telling = F.col("constants") >= enough
     template = F.when(is_telling, F.col("fields.shown")).otherwise(F.col("fields.token"))
     return generalised.where(is_telling | (F.col("lines") >= rules.least_documents)).select(
         "wording", "lines", F.array_join(template, " ").alias("template")
@@ -128,15 +138,25 @@ def _boilerplate(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRul
 def _lines_to_drop(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules, spare_first: bool):
     lines = _boilerplate(docs, id_col, text_col, rules)
     lines = lines.where(F.col("digest") != F.col("first")) if spare_first else lines
-    return lines.groupBy("digest").agg(F.collect_list("line_no").alias("dropped"), F.max("copies").alias("copies"))
+    return lines.groupBy("digest").agg(
+        F.collect_list("line_no").alias("dropped"), F.max("copies").alias("copies")
+    )
 
 
 @materialized
 def recurring_templates(
-    docs: DataFrame, rules: TemplateRules = TemplateRules(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    rules: TemplateRules = TemplateRules(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Each `template` that `drop_template_lines` removes, with its `n_documents` and `n_lines`."""
-    return _boilerplate(docs, id_col, text_col, rules).select("template", "n_documents", "n_lines").distinct()
+    return (
+        _boilerplate(docs, id_col, text_col, rules)
+        .select("template", "n_documents", "n_lines")
+        .distinct()
+    )
 
 
 def drop_template_lines(

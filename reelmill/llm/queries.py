@@ -71,7 +71,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Write the pages as web archives, into `store` if given, and list the records read back."""
-    files = warc.write_archives(table(spark, data_dir, "pages"), store or scratch_path(spark, "archives"))
+    files = warc.write_archives(
+        table(spark, data_dir, "pages"), store or scratch_path(spark, "archives")
+    )
     return warc.read_archives(files, with_payloads=False).select(
         "page_id",
         "payload_bytes",

@@ -53,12 +53,16 @@ def _times(direction: int, length: int) -> range:
     return range(length)[:: -1 if direction else 1]
 
 
-def position_probabilities(weights: Weights, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
+def position_probabilities(
+    weights: Weights, symbols: np.ndarray, tape: list | None = None
+) -> np.ndarray:
     """The (time, class, lane) probabilities. With a `tape`, every step is recorded on it."""
     length, lanes = symbols.shape
     logits = np.tile(weights["bias"], (length, 1, lanes))
     for direction in (0, 1):
-        inputs, recurrent, output = (weights[name][direction] for name in ("inputs", "recurrent", "output"))
+        inputs, recurrent, output = (
+            weights[name][direction] for name in ("inputs", "recurrent", "output")
+        )
         state = np.zeros((lanes, recurrent.shape[-1]), recurrent.dtype)
         for time in _times(direction, length):
             following, gates, offered = _step(inputs, recurrent, symbols[time], state)
@@ -72,7 +76,9 @@ def position_probabilities(weights: Weights, symbols: np.ndarray, tape: list | N
     return logits
 
 
-def loss_and_gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
+def loss_and_gradients(
+    weights: Weights, symbols: np.ndarray, labels: np.ndarray
+) -> tuple[float, Weights]:
     """The mean cross-entropy against `labels`, one per lane or per position, and its gradients."""
     tape: list = []
     errors = position_probabilities(weights, symbols, tape)
@@ -115,7 +121,9 @@ def train(
     weights: Weights, next_batch: Callable[[], tuple[np.ndarray, np.ndarray]], steps: int, rate: float
 ) -> Weights:
     """Adam (Kingma and Ba, 2015) with clipped gradients and a rate that falls to zero, in place."""
-    means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
+    means, squares = (
+        {name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2)
+    )
     for step in range(1, steps + 1):
         _, gradients = loss_and_gradients(weights, *next_batch())
         norm = max(1.0, sum(float(np.square(values).sum()) for values in gradients.values()) ** 0.5)

@@ -155,7 +155,9 @@ def write_archives(
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of every `.warc.gz` file under a folder."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     return reader.load(folder).select("path")
 
 

@@ -32,7 +32,7 @@ def http_header(payload_bytes: int) -> bytes:
 
 
 def gzip_member(fields: dict[str, object], block: bytes) -> bytes:
-    """A whole record, with the block's digest and length added to its fields. Null fields are left out."""
+    """A whole record. The block's digest and length join the fields, and null ones are left out."""
     framing = {"WARC-Block-Digest": digest(block), "Content-Length": len(block)}
     return zlib.compress(_header(VERSION, fields | framing) + block + BLANK_LINE, wbits=GZIP_WINDOW)
 
