@@ -61,7 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, `token_ids`, `n_tokens`, and the `text` that the ids decode to. Null is empty."""
+    """Per row: `doc_id`, `token_ids`, `n_tokens` and the `text` they decode to. Null is empty."""
     encoded = encode_texts(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER), ["token_ids", "decoded"])
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "token_ids", n_tokens, F.col("decoded").alias("text"))
