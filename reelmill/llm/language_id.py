@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from reelmill.llm import recurrent
 from reelmill.llm.arrays import list_array, places_within, struct_array, text_bytes
 from reelmill.llm.columns import text_function, valid_text, with_fields
+from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
+OVERSAMPLING = 2
 EXCERPT_CHARS = 512
 TRAINING_BYTES = 48
 TRAINING_LANES = 96
@@ -37,14 +39,22 @@ class LanguageModel:
 
 
 def _sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int, size: int) -> pa.Table:
-    """An excerpt, from anywhere in the text, of the first rows of each language in hash order."""
-    labelled = docs.select(valid_text(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    """An excerpt, from anywhere in the text, of the first rows of each language in hash order.
+
+    Each language's texts are counted first, so that only about twice the rows wanted leave the scan.
+    """
+    lang = F.col(lang_col).cast("string").alias("lang")
+    labelled = docs.select(valid_text(text_col).alias("text"), lang).where(F.isnotnull("lang"))
+    sizes = labelled.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
+    )
+    counted = lookup_join(labelled, sizes, "lang", weight="rows")
     draw = F.xxhash64("text")
+    drawn = counted.where(F.pmod(draw, F.greatest("texts", F.lit(1))) < OVERSAMPLING * per_language)
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
-        "lang", draw.alias("draw"), F.substring("text", start.cast("int"), EXCERPT_CHARS).alias("excerpt")
-    )
-    first = top_per_group(excerpts, ["lang"], ["draw"], per_language)
+    excerpt = F.substring("text", start.cast("int"), EXCERPT_CHARS).alias("excerpt")
+    excerpts = drawn.select("lang", draw.alias("draw"), excerpt).where(F.col("excerpt").rlike(LETTER))
+    first = top_per_group(excerpts.distinct(), ["lang"], ["draw"], per_language)
     return first.orderBy("place", "draw", "lang").limit(size).select("lang", "excerpt").toArrow()
 
 
@@ -101,7 +111,9 @@ def fit_languages(
     return LanguageModel(tuple(languages), weights)
 
 
-def _windows(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _windows(
+    model: LanguageModel, texts: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For some windows at a time: the text of each, its bytes, and the probabilities of each byte."""
     data, offsets = text_bytes(texts)
     windows = -(-np.diff(offsets) // WINDOW_BYTES)
@@ -156,7 +168,9 @@ def _runs(model: LanguageModel, texts: pa.Array) -> pa.ListArray:
     first_runs = np.searchsorted(edges, offsets)
     base = np.repeat(offsets[:-1], np.diff(first_runs))
     languages = pa.array(model.languages, pa.string()).take(labels[edges[:-1]])
-    return list_array(first_runs, struct_array(start=edges[:-1] - base, end=edges[1:] - base, lang=languages))
+    return list_array(
+        first_runs, struct_array(start=edges[:-1] - base, end=edges[1:] - base, lang=languages)
+    )
 
 
 def label_spans(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
