@@ -1,15 +1,18 @@
 """Computing columns from texts and attaching them to rows, whatever other columns the rows have."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill.llm.arrays import balanced_slices, byte_sizes, release_memory
+from reelmill.llm.arrays import BATCH_BYTES, balanced_slices, byte_sizes, release_memory
 from reelmill.operators.joins import lookup_join
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_function(prepare: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
     """An Arrow function of a text column, and any more, that gets its rows in batches of even bytes.
@@ -31,6 +34,17 @@ def text_function(prepare: Callable[[], Callable[..., pa.Array]], returns: str)
     return lambda *columns: function(F.struct(*columns))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the actions in the block send Python few bytes at a time. Both sides buffer whole batches."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(2 * BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def valid_text(name: str) -> Column:
     """The column with any bytes that aren't UTF-8 replaced, as Python would refuse them."""
     return F.make_valid_utf8(F.col(name).cast("string"))

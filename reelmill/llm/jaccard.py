@@ -32,7 +32,7 @@ from reelmill.llm.arrays import (
     ranges,
     sums_within,
 )
-from reelmill.llm.columns import text_digest, unpacked, whole_row
+from reelmill.llm.columns import small_batches, text_digest, unpacked, whole_row
 from reelmill.llm.counting import ROWS_PER_BLOCK, Blocks
 from reelmill.llm.words import NOT_WHITE_SPACE, split_words, window_hashes
 from reelmill.operators.components import connected_components
@@ -320,7 +320,7 @@ def similarity_groups(
     are returned each time, rows that share only an id are not linked by it, a null id counts as the
     largest, other columns are ignored, and no rows give no rows.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         texts = _grouped_texts(docs, id_col, text_col, rule)
     rows = docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
     component = F.when(F.col("size") > 0, F.col("first.id")).otherwise(F.col("id"))
@@ -336,7 +336,7 @@ def drop_near_copies(
 
     If several have that id, one of them stays. Rows without words are in no group and all stay.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         texts = _grouped_texts(docs, id_col, text_col, rule)
     later_texts = texts.where(F.col("digest") != F.col("first.digest")).select("digest")
     has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[^ \t-\r]"), F.lit(False))
