@@ -1,7 +1,8 @@
-"""The text form of a conversation: markers around each turn, and escapes that keep texts from forging them."""
+"""The text form of a conversation: markers around each turn, and escapes so that none is forged."""
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 ESCAPE = "\\"
 
@@ -29,9 +30,13 @@ class ChatTemplate:
     def markers(self) -> tuple[str, str, str]:
         return self.opening, self.separator, self.closing
 
-    def escape(self, text: str) -> str:
+    @cached_property
+    def _escaped_characters(self) -> re.Pattern:
         starts = (f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in (*self.markers, *self.reserved))
-        return re.sub("|".join([re.escape(ESCAPE), *starts]), lambda found: found[0] + ESCAPE, text)
+        return re.compile("|".join([re.escape(ESCAPE), *starts]))
+
+    def escape(self, text: str) -> str:
+        return self._escaped_characters.sub(lambda found: found[0] + ESCAPE, text)
 
     @staticmethod
     def unescape(text: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmill.llm.arrays import BATCH_BYTES, balanced_slices, offsets_of
+from reelmill.llm.arrays import BATCH_BYTES, balanced_slices, offsets_of, text_bytes
 from reelmill.llm.bpe import ByteBpe, shared_vocabulary
 from reelmill.llm.chat_template import ChatTemplate
 from reelmill.llm.columns import valid_text
@@ -27,11 +27,13 @@ TOKENS_PER_BATCH = 1 << 19
 
 TREE_SCHEMA = (
     "token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
-    "nodes array<struct<start: int, end: int, parent: int, ancestors: array<struct<start: int, end: int>>>>, "
+    "nodes array<struct<start: int, end: int, parent: int, "
+    "ancestors: array<struct<start: int, end: int>>>>, "
     "conversations array<struct<conv_id: {id_type}, node: int>>"
 )
 CONVERSATION_SCHEMA = (
-    "conv_id {id_type}, turns array<struct<role: string, text: string>>, formatted string, loss_text string"
+    "conv_id {id_type}, turns array<struct<role: string, text: string>>, "
+    "formatted string, loss_text string"
 )
 
 
@@ -59,7 +61,9 @@ class Tree:
         return self.nodes[-1]["end"] if self.nodes else 0
 
     def shared_turns(self, turns: list[Turn]) -> int:
-        same = [np.array_equal(self.turns[node].tokens, turn.tokens) for node, turn in zip(self.path, turns)]
+        same = [
+            np.array_equal(self.turns[node].tokens, turn.tokens) for node, turn in zip(self.path, turns)
+        ]
         return [*same, False].index(False)
 
     def _visible_below(self, parent: int) -> list[dict]:
@@ -78,7 +82,9 @@ class Tree:
             self.path.append(len(self.nodes))
             end = self.size + len(turn.tokens)
             self.nodes.append({"start": self.size, "end": end, "parent": parent, "ancestors": ancestors})
-            self.first_positions.append(sum(interval["end"] - interval["start"] for interval in ancestors))
+            self.first_positions.append(
+                sum(interval["end"] - interval["start"] for interval in ancestors)
+            )
             self.turns.append(turn)
             self.passing.append(0)
         for node in self.path:
@@ -87,7 +93,9 @@ class Tree:
 
     def row(self) -> dict:
         positions, weights = np.empty(self.size, np.int32), np.zeros(self.size, np.int32)
-        for turn, node, first, passing in zip(self.turns, self.nodes, self.first_positions, self.passing):
+        for turn, node, first, passing in zip(
+            self.turns, self.nodes, self.first_positions, self.passing
+        ):
             positions[node["start"] : node["end"]] = np.arange(first, first + len(turn.tokens))
             weights[node["start"] : node["end"]][turn.trained] = passing
         return {
@@ -99,16 +107,23 @@ class Tree:
         }
 
 
-def _tokenized(batch: pa.RecordBatch, bpe: ByteBpe, template: ChatTemplate) -> Iterator[tuple[object, list[Turn]]]:
+def _tokenized(
+    batch: pa.RecordBatch, bpe: ByteBpe, template: ChatTemplate
+) -> Iterator[tuple[object, list[Turn]]]:
     """Roles and texts are encoded apart, and markers have ids of their own, so no token mixes them."""
     turns = batch["turns"].flatten()
     roles, texts = (turns.field(name).to_pylist() for name in ("role", "text"))
-    role_ids, text_ids = (bpe.encode(pa.array(map(template.escape, part), pa.string())) for part in (roles, texts))
+    role_ids, text_ids = (
+        bpe.encode(pa.array(map(template.escape, part), pa.string())) for part in (roles, texts)
+    )
     opening, separator, closing = (np.array([bpe.first_extra_id + n], np.int32) for n in range(3))
     formatted = []
     for role, header, body in zip(roles, role_ids, text_ids):
-        tokens = np.concatenate([opening, header.values.to_numpy(), separator, body.values.to_numpy(), closing])
-        formatted.append(Turn(tokens, slice(len(header) + 2, -1) if role == template.trained_role else slice(0)))
+        tokens = np.concatenate(
+            [opening, header.values.to_numpy(), separator, body.values.to_numpy(), closing]
+        )
+        trained = slice(len(header) + 2, -1) if role == template.trained_role else slice(0)
+        formatted.append(Turn(tokens, trained))
     offsets = offsets_of(batch["turns"].value_lengths().to_numpy())
     for conv_id, start, stop in zip(batch["conv_id"].to_pylist(), offsets, offsets[1:]):
         yield conv_id, formatted[start:stop]
@@ -119,7 +134,8 @@ def _trees(conversations: Iterable[tuple[object, list[Turn]]], tree_tokens: int)
     for conv_id, turns in conversations:
         shared = tree.shared_turns(turns)
         new_tokens = sum(len(turn.tokens) for turn in turns[shared:])
-        is_full = len(tree.conversations) >= TREE_CONVERSATIONS or tree.size + new_tokens > max(tree_tokens, tree.size)
+        outgrows = new_tokens > 0 and tree.size + new_tokens > tree_tokens
+        is_full = outgrows or len(tree.conversations) >= TREE_CONVERSATIONS
         if tree.nodes and (is_full or not shared):
             yield tree.row()
             tree, shared = Tree(), 0
@@ -167,10 +183,15 @@ def pack_conversations(
     """
     vocabulary = shared_vocabulary(turns.sparkSession, tokenizer_file)
     role, text = (F.coalesce(valid_text(name), F.lit("")) for name in (role_col, text_col))
-    turn = F.struct(F.isnull(turn_col), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
+    turn = F.struct(
+        F.isnull(turn_col), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text")
+    )
     conversations = (
         turns.groupBy(F.col(id_col).alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(F.octet_length(text) + 1).alias("size"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.sum(F.octet_length(text) + 1).alias("size"),
+        )
         .withColumn("path", F.transform("turns", lambda one: F.xxhash64(one.role, one.text)))
         .repartitionByRange(shuffle_partitions(turns), "path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
@@ -187,32 +208,35 @@ def pack_conversations(
     return conversations.mapInArrow(pack, schema)
 
 
+def _read_conversation(
+    tokens: np.ndarray, trained: np.ndarray, bpe: ByteBpe, template: ChatTemplate
+) -> dict:
+    data, offsets = text_bytes(bpe.token_bytes.take(tokens))
+    formatted, marks = data.tobytes(), np.flatnonzero(tokens >= bpe.first_extra_id)
+    # Between the markers lie a turn's role, its text, and nothing before the next turn.
+    parts = [formatted[start:end].decode() for start, end in zip(offsets[marks + 1], offsets[marks[1:]])]
+    roles, texts = (map(template.unescape, parts[first::3]) for first in (0, 1))
+    return {
+        "turns": [{"role": role, "text": text} for role, text in zip(roles, texts)],
+        "formatted": formatted.decode(),
+        "loss_text": template.unescape(data[np.repeat(trained, np.diff(offsets))].tobytes().decode()),
+    }
+
+
 def _read_tree(tree: pa.StructScalar, bpe: ByteBpe, template: ChatTemplate) -> Iterator[dict]:
     """Follow each conversation's attention intervals, as a model would see them."""
     token_ids, position_ids, weights = (
         tree[name].values.to_numpy() for name in ("token_ids", "position_ids", "loss_weights")
     )
-    nodes = tree["nodes"].as_py()
     for conversation in tree["conversations"].as_py():
-        last = nodes[conversation["node"]]
-        seen = np.concatenate([np.arange(part["start"], part["end"]) for part in (*last["ancestors"], last)])
+        conv_id, last = conversation["conv_id"], tree["nodes"][conversation["node"]].as_py()
+        seen = np.concatenate(
+            [np.arange(one["start"], one["end"]) for one in (*last["ancestors"], last)]
+        )
         if not np.array_equal(position_ids[seen], np.arange(len(seen))):
-            raise ValueError(f"the positions of conversation {conversation['conv_id']} are not consecutive")
-        tokens = token_ids[seen]
-        marks = np.flatnonzero(tokens >= bpe.first_extra_id)
-        turns = [
-            {
-                "role": template.unescape(bpe.bytes_of(tokens[opening + 1 : separator]).decode()),
-                "text": template.unescape(bpe.bytes_of(tokens[separator + 1 : closing]).decode()),
-            }
-            for opening, separator, closing in marks.reshape(-1, 3)
-        ]
-        yield {
-            "conv_id": conversation["conv_id"],
-            "turns": turns,
-            "formatted": bpe.bytes_of(tokens).decode(),
-            "loss_text": template.unescape(bpe.bytes_of(tokens[weights[seen] > 0]).decode()),
-        }
+            raise ValueError(f"the positions of conversation {conv_id} are not consecutive")
+        read = _read_conversation(token_ids[seen], weights[seen] > 0, bpe, template)
+        yield {"conv_id": conv_id, **read}
 
 
 def unpack_conversations(
