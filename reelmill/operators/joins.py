@@ -5,13 +5,14 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.sizing import is_shuffled, shuffle_partitions, spark_would_broadcast, spread
 from reelmill.sources.scratch import materialize
 
 PARTS_PER_PARTITION = 8
+COMMON_KEY_ROWS = 1000
 UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b")
 
 
@@ -84,6 +85,19 @@ def lookup_join(
     return salt.scatter(rows).join(salt.replicate(lookup), [*keys, "_part"], how).drop("_part")
 
 
+def selective_join(
+    rows: DataFrame, counted: DataFrame, on: str | Sequence[str], wanted: Column, *, weight: str
+) -> DataFrame:
+    """Join `rows` to the `wanted` ones of their keys, which `counted` has once each with a `weight`.
+
+    Rows are shuffled before they turn out to match nothing, and an unwanted key may be the commonest
+    of all. So keys of over `COMMON_KEY_ROWS` rows stay in the lookup until they have been salted.
+    """
+    is_common = F.col(weight) > COMMON_KEY_ROWS
+    lookup = counted.withColumn("_wanted", wanted).where(F.col("_wanted") | is_common)
+    return lookup_join(rows, lookup, on, weight=weight).where("_wanted").drop("_wanted")
+
+
 def member_join(
     rows: DataFrame, members: DataFrame, on: str, member: str, group_size: str, block_size: int
 ) -> DataFrame:

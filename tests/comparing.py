@@ -74,3 +74,13 @@ def select(data_dir: str, sql: str) -> list[tuple]:
     """The rows of a statement that may use the terms of the SQL definitions."""
     with connect(data_dir) as connection:
         return connection.sql(f"WITH {TERMS}SELECT * FROM ({sql})").fetchall()
+
+
+def largest_shuffled_share(table: DataFrame) -> float:
+    """Compute a table, and give the share of its last large shuffle that one partition received."""
+    table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    stages = [leaves.apply(n) for n in range(leaves.size())]
+    shuffles = [stage.mapStats().get() for stage in stages if stage.nodeName() == "ShuffleQueryStage"]
+    sizes = max((list(shuffle.bytesByPartitionId()) for shuffle in shuffles), key=sum)
+    return max(sizes) / sum(sizes)

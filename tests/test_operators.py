@@ -10,11 +10,11 @@ from reelmill.audience.queries import film_walk_rank
 from reelmill.operators import expansion, ordering
 from reelmill.operators.components import connected_components
 from reelmill.operators.iteration import Links
-from reelmill.operators.joins import lookup_join, member_join
+from reelmill.operators.joins import lookup_join, member_join, selective_join
 from reelmill.operators.sizing import column_labels
 from reelmill.quality.queries import duplicate_film_groups
 from reelmill.sources.scratch import materialize, shared_folder
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, largest_shuffled_share
 
 
 def largest_share(table) -> float:
@@ -45,6 +45,15 @@ def test_salted_join_equals_the_plain_one_and_is_balanced(
         assert largest_share(plain) > 0.5 and largest_share(salted) < 0.45
 
 
+def test_an_unwanted_hot_key_is_salted_too(skewed, without_broadcasts):
+    rows = skewed.dropna()
+    counted, wanted = rows.groupBy("key").count(), F.col("count") < 100
+    plain = rows.join(materialize(counted.where(wanted)), "key")
+    salted = selective_join(rows, counted, "key", wanted, weight="count")
+    assert_rows(salted, plain.collect())
+    assert largest_shuffled_share(plain) > 0.5 and largest_shuffled_share(salted) < 0.45
+
+
 @pytest.mark.parametrize("threshold, copies", [("10MB", 1), ("1KB", 2)])
 def test_links_broadcast_only_what_fits_and_outlive_their_cache(skewed, setting, threshold, copies):
     table = materialize(skewed.dropna().selectExpr("string(key)", "string(id)"))
