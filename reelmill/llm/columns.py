@@ -82,7 +82,7 @@ def with_fields(rows: DataFrame, computed: Column) -> DataFrame:
 def join_by_text(rows: DataFrame, text_col: str, per_text: DataFrame) -> DataFrame:
     """Each `row`, as a struct, beside what `per_text` has under its text's `digest`, if anything.
 
-    `per_text` says in `copies` how many rows have the text, so that a large group is salted.
+    A large group of copies is salted whether or not `per_text` has its text.
     """
     packed = rows.select(whole_row(rows).alias("row"), text_digest(text_col).alias("digest"))
-    return lookup_join(packed, per_text, "digest", "left", weight="copies")
+    return lookup_join(packed, per_text, "digest", "left")

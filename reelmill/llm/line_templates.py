@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.columns import join_by_text, text_digest, unpacked
-from reelmill.operators.joins import lookup_join
+from reelmill.operators.joins import lookup_join, selective_join
 from reelmill.sources.scratch import materialize, materialized, releasing_shuffles
 
 WILDCARD = "<*>"
@@ -62,21 +62,16 @@ def _lines_in_leaves(docs: DataFrame, id_col: str, text_col: str, rules: Templat
 def _candidates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines of leaves that enough texts reach, once for all copies of a text."""
     texts = F.count_distinct("digest")
-    busy = (
-        lines.groupBy("leaf")
-        .agg(texts.alias("texts"), F.count("*").alias("lines"))
-        .where(F.col("texts") >= rules.least_documents)
-    )
+    leaves = lines.groupBy("leaf").agg(texts.alias("texts"), F.count("*").alias("lines")).dropna()
+    is_busy = F.col("texts") >= rules.least_documents
     # A line too short to count is in no leaf. Spreading those by text keeps them from forming a hot key.
     placed = lines.withColumn("leaf", F.coalesce("leaf", F.xxhash64("digest", "line_no")))
     return (
-        lookup_join(placed, busy.dropna(), "leaf", weight="lines")
+        selective_join(placed, leaves, "leaf", is_busy, weight="lines")
         .groupBy("digest", "line_no", "leaf", "line")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .agg(F.min("id").alias("id"))
         .withColumn("tokens", _tokens(F.col("line")))
-        .select(
-            "digest", "line_no", "leaf", "id", "copies", "tokens", F.xxhash64("tokens").alias("wording")
-        )
+        .select("digest", "line_no", "leaf", "id", "tokens", F.xxhash64("tokens").alias("wording"))
     )
 
 
@@ -93,19 +88,20 @@ def _templates(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
         F.posexplode("tokens").alias("place", "token"),
     )
     field = ["leaf", "place", "token"]
-    constants = (
-        fields.where(~F.col("token").rlike(ALWAYS_VARIABLE))
-        .groupBy(field)
+    # A common number or date is no constant, but has to be among the keys that the join salts.
+    supported = (
+        fields.groupBy(field)
         .agg(F.sum("lines").alias("support"), F.count("*").alias("wordings"))
         .where(F.col("support") >= rules.least_documents)
     )
-    shown = F.when(F.isnotnull("support"), F.col("token")).otherwise(WILDCARD)
+    is_constant = F.isnotnull("support") & ~F.col("token").rlike(ALWAYS_VARIABLE)
+    shown = F.when(is_constant, F.col("token")).otherwise(WILDCARD)
     both_forms = F.struct("place", shown.alias("shown"), "token")
     generalised = (
-        lookup_join(fields, constants, field, "left", weight="wordings")
+        lookup_join(fields, supported, field, "left", weight="wordings")
         .groupBy("wording", "lines", "size")
         .agg(
-            F.count("support").alias("constants"),
+            F.count_if(is_constant).alias("constants"),
             F.sort_array(F.collect_list(both_forms)).alias("fields"),
         )
     )
@@ -120,7 +116,7 @@ def _templates(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
 def _boilerplate(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules) -> DataFrame:
     """Each line of a distinct text that fills a recurring template, and the template's `first` text."""
     candidates = materialize(_candidates(_lines_in_leaves(docs, id_col, text_col, rules), rules))
-    lines = candidates.select("digest", "line_no", "id", "copies", "wording")
+    lines = candidates.select("digest", "line_no", "id", "wording")
     filled = materialize(lookup_join(lines, _templates(candidates, rules), "wording", weight="lines"))
     recurring = (
         filled.groupBy("template")
@@ -138,9 +134,7 @@ def _boilerplate(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRul
 def _lines_to_drop(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules, spare_first: bool):
     lines = _boilerplate(docs, id_col, text_col, rules)
     lines = lines.where(F.col("digest") != F.col("first")) if spare_first else lines
-    return lines.groupBy("digest").agg(
-        F.collect_list("line_no").alias("dropped"), F.max("copies").alias("copies")
-    )
+    return lines.groupBy("digest").agg(F.collect_list("line_no").alias("dropped"))
 
 
 @materialized

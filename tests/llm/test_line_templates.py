@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from reelmill.llm import queries
 from reelmill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from reelmill.sources.tables import table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, largest_shuffled_share
 from tests.llm.corpora import docs_of, prose, with_clashing_columns
 
 RULES = TemplateRules(least_documents=3)
@@ -45,6 +45,15 @@ def test_odd_rows_keep_their_own_lines(spark, without_broadcasts):
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), expected)
 
 
+def test_many_copies_of_a_clean_text_are_shared_between_tasks(spark, without_broadcasts):
+    posts = [(number, post(number)[1]) for number in range(3)]
+    copies = [(number, "a line that only copies have") for number in range(3, 6000)]
+    cleaned = drop_template_lines(docs_of(spark, posts + copies), RULES)
+    assert largest_shuffled_share(cleaned) < 0.45
+    expected = [(number, post(number)[0]) for number in range(3)] + copies
+    assert_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_the_first_document_can_keep_the_lines(spark):
     docs = docs_of(spark, [(None, post(0)[1]), (5, post(1)[1]), (6, post(2)[1])])
     cleaned = drop_template_lines(docs, RULES, spare_first=True)
