@@ -95,10 +95,11 @@ def _write_files(members: Iterator[bytes], folder: str, archive_bytes: int) -> I
 def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Name in `original` the page that each revisit repeats, and drop the revisit's payload."""
     identity = F.struct(F.isnull("page_id").alias("is_nameless"), "page_id", "url")
+    # A small payload has no original, but is counted so that the join salts it if it is common.
+    original = F.min(F.when(F.col("size") >= least_bytes, identity))
     originals = (
-        pages.where(F.col("size") >= least_bytes)
-        .groupBy("digest")
-        .agg(F.min(identity).alias("original"), F.count("*").alias("copies"))
+        pages.groupBy("digest")
+        .agg(original.alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     joined = lookup_join(pages, originals, "digest", "left", weight="copies")

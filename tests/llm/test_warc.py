@@ -7,10 +7,12 @@ import os
 from base64 import b32encode
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from reelmill.llm import warc
 from reelmill.llm.warc import list_archives, read_archives, write_archives
 from reelmill.llm.warc_format import gzip_member, read_records
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, largest_shuffled_share
 from tests.llm.corpora import prose, table_of, with_clashing_columns
 
 LARGE, SMALL = "é" * 50, "x" * 99
@@ -57,6 +59,21 @@ def test_odd_pages_come_back(spark, tmp_path, without_broadcasts):
         assert gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
+def test_many_empty_pages_are_shared_between_tasks(spark, without_broadcasts):
+    payload = F.when(F.col("id") < 3, LARGE).otherwise("")
+    pages = spark.range(6000).select(
+        F.col("id").alias("page_id"),
+        F.lit("u").alias("url"),
+        payload.alias("payload"),
+        F.octet_length(payload).alias("size"),
+        F.sha2(payload, 256).alias("digest"),
+    )
+    marked = warc._with_originals(pages, least_bytes=100)
+    assert largest_shuffled_share(marked) < 0.45
+    revisits = marked.where(F.isnotnull("original"))
+    assert_rows(revisits.select("page_id", "original.page_id"), [(1, 0), (2, 0)])
+
+
 def test_no_pages_give_no_files(spark, tmp_path):
     assert read_archives(write_archives(pages_of(spark, []), str(tmp_path))).isEmpty()
     assert problems(b"") == []
