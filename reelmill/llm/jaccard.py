@@ -36,7 +36,7 @@ from reelmill.llm.columns import small_batches, text_digest, unpacked, whole_row
 from reelmill.llm.counting import ROWS_PER_BLOCK, Blocks
 from reelmill.llm.words import NOT_WHITE_SPACE, split_words, window_hashes
 from reelmill.operators.components import connected_components
-from reelmill.operators.joins import Salt, lookup_join
+from reelmill.operators.joins import Salt, lookup_join, selective_join
 from reelmill.operators.sizing import spread
 from reelmill.sources.scratch import materialize, materialized, releasing_shuffles
 
@@ -186,9 +186,8 @@ def _star_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
     postings = _postings(sets, rule)
     hub = F.min(F.when(F.col("leads"), F.struct("size", "node")))
     cells = postings.groupBy(CELL).agg(hub.alias("hub"), F.count("*").alias("members"))
-    paired = lookup_join(
-        postings, cells.where("hub IS NOT NULL AND members > 1"), CELL, weight="members"
-    )
+    has_pairs = F.isnotnull("hub") & (F.col("members") > 1)
+    paired = selective_join(postings, cells, CELL, has_pairs, weight="members")
     sizes = F.col("hub.size"), F.col("size")
     fits = (F.col("hub") < F.struct("size", "node")) & rule.reached(sizes[0], *sizes)
     return paired.where(fits).select(F.col("hub.node").alias("one"), F.col("node").alias("other"))
@@ -210,8 +209,8 @@ def _tile_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
             F.sum("members").alias("members"),
             F.bool_or("leads").alias("is_led"),
         )
-        .where(F.col("is_led") & (F.col("members") > F.col("largest.members")))
     )
+    is_mixed = F.col("is_led") & (F.col("members") > F.col("largest.members"))
     rest_blocks = F.ceil((F.col("members") - F.col("largest.members")) / rule.tile_members)
     largest_blocks = F.ceil(F.col("largest.members") / rule.tile_members)
     in_largest, draw = F.col("group") == F.col("largest.group"), F.xxhash64("node")
@@ -219,7 +218,7 @@ def _tile_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
     block = F.when(in_largest, block_in_largest).otherwise(F.pmod(draw, rest_blocks))
     partners = rest_blocks + F.when(in_largest, 0).otherwise(largest_blocks)
     members = materialize(
-        lookup_join(postings, cells, CELL, weight="members")
+        selective_join(postings, cells, CELL, is_mixed, weight="members")
         .join(sets.select("node", "bitmap"), "node")
         .select(
             *CELL,

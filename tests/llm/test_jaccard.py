@@ -5,6 +5,7 @@ import pytest
 
 from reelmill.llm import counting
 from reelmill.llm.jaccard import Similarity, drop_near_copies, similar_pairs, similarity_groups
+from reelmill.operators.joins import COMMON_KEY_ROWS
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, with_clashing_columns
 
@@ -66,5 +67,12 @@ def test_odd_rows_with_salted_joins(spark, without_broadcasts):
     assert_rows(kept.select("doc_id", "text"), set(rows) - set(later))
 
 
+def test_a_large_group_of_near_copies_with_salted_joins(spark, without_broadcasts):
+    shared, size = prose(1, 60), COMMON_KEY_ROWS + 200
+    rows = [(number, f"{shared} own{number}") for number in range(size)] + [(-1, prose(2, 60))]
+    expected = [(number, 57, 0) for number in range(size)] + [(-1, 56, -1)]
+    assert_rows(similarity_groups(docs_of(spark, rows)), expected)
+
+
 def test_no_rows(spark):
     assert similarity_groups(docs_of(spark, [])).isEmpty()
