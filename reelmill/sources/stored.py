@@ -1,15 +1,15 @@
 """Parquet tables that take in batches, each batch exactly once.
 
-Both kinds expect one writer at a time and need nothing from the file system beyond what Spark's own
+All kinds expect one writer at a time and need nothing from the file system beyond what Spark's own
 writer does.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.sources.folders import (
@@ -26,6 +26,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 SMALL_FOLDER_BYTES = 4 << 20
+FEW_KEYS = 1000
+
+# Parquet checks each value of a list up to this long against its pages, and only the range of others.
+SHORT_LIST = 10
 
 
 def _checked(batch: str | int) -> str:
@@ -39,6 +43,13 @@ def _keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _is_among(column: str, values: Sequence) -> Column:
+    if len(values) <= SHORT_LIST:
+        return F.col(column).isin(*values)
+    middle = len(values) // 2
+    return _is_among(column, values[:middle]) | _is_among(column, values[middle:])
+
+
 class _Version(NamedTuple):
     """A folder that holds the batches from the one numbered `since` up to its own."""
 
@@ -150,6 +161,27 @@ class MergeTable:
             self._commit(live, live, str(batch), rows)
 
 
+class KeyedTable(MergeTable):
+    """A `MergeTable` whose folders are sorted by `key`, so that a few keys cost a few Parquet pages."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, merge: Transform = _keep_all
+    ):
+        super().__init__(spark, path, schema, merge)
+        self.key = key
+
+    def _commit(self, live: list[_Version], taken_in: list[_Version], batch: str, rows: DataFrame):
+        super()._commit(live, taken_in, batch, rows.orderBy(self.key))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The content under the non-null values of a column. More than `FEW_KEYS` take a whole scan."""
+        keys = keys.toDF(self.key).dropna()
+        few = [key for (key,) in keys.limit(FEW_KEYS + 1).collect()]
+        if len(few) > FEW_KEYS:
+            return self.read(lambda rows: rows.join(keys, self.key, "left_semi"))
+        return self.read(lambda rows: rows.where(_is_among(self.key, few)))
+
+
 class DatedLog:
     """An append-only table, too large ever to be rewritten, stored by the date `period` and by `batch`.
 

@@ -9,13 +9,14 @@ from reelmill.plans.upserts import (
     StoredCatalog,
     present_films,
     settle_catalog,
-    totals_table,
     usable_changes,
 )
 from reelmill.reports.genres import genre_counts
 from reelmill.reports.ratings import (
     RATED_CATALOG_SCHEMA,
     SUMMARY_SCHEMA,
+    TOTALS_SCHEMA,
+    add_totals,
     best_first,
     contenders,
     rating_summary,
@@ -24,7 +25,7 @@ from reelmill.reports.ratings import (
     top_rated,
 )
 from reelmill.sources.scratch import materialize
-from reelmill.sources.stored import MergeTable
+from reelmill.sources.stored import KeyedTable, MergeTable
 from reelmill.streaming.job import StreamJob
 
 
@@ -83,8 +84,8 @@ class LiveTopRated(StreamJob):
         super().__init__(spark, path)
         self.k = k
         self.reserve_size = max(k, reserve_size)
-        self.catalog = MergeTable(spark, self.folder("catalog"), "id string, title string")
-        self.totals = totals_table(spark, self.folder("totals"))
+        self.catalog = KeyedTable(spark, self.folder("catalog"), "id string, title string", "id")
+        self.totals = KeyedTable(spark, self.folder("totals"), TOTALS_SCHEMA, "movieId", add_totals)
         self.reserve = MergeTable(spark, self.folder("reserve"), RATED_CATALOG_SCHEMA)
         self.catalog.apply(FIRST_LOAD, contenders(films, k))
         self.totals.apply(FIRST_LOAD, rating_totals(history))
@@ -96,8 +97,7 @@ class LiveTopRated(StreamJob):
     def _reranked(self, touched: DataFrame) -> DataFrame:
         """The reserve after the `touched` films have moved, up to where its last row stood."""
         ids, before = touched.toDF("id"), self.reserve.read()
-        totals = self.totals.read(lambda rows: rows.join(touched, "movieId", "left_semi"))
-        films = self.catalog.read().join(ids, "id", "left_semi")
+        films, totals = self.catalog.lookup(touched), self.totals.lookup(touched)
         moved = top_rated(films, summarize_totals(totals), self.reserve_size)
         rows = before.join(ids, "id", "left_anti").unionByName(moved).withColumn("is_edge", F.lit(False))
         edge = _ranked(before).offset(max(before.count() - 1, 0)).withColumn("is_edge", F.lit(True))

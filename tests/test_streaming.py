@@ -5,6 +5,7 @@ import time
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.reports.ratings import rating_summary, top_rated
 from reelmill.sources import stored
@@ -138,6 +139,27 @@ def test_a_small_batch_reads_only_the_days_around_it(spark, tmp_path, monkeypatc
     assert 0 < max(rows_read) <= 8
 
 
+def scanned_rows(table) -> int:
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_a_few_keys_cost_the_same_in_a_larger_table(spark, tmp_path, setting, monkeypatch):
+    keys = [str(number) for number in (*range(1000, 1020), *range(9980, 10_000))]
+    asked, costs = spark.createDataFrame([(key,) for key in [*keys, "absent", None]], "id string"), []
+    for size in (200_000, 2_000_000):
+        table = stored.KeyedTable(spark, str(tmp_path / str(size)), "id string", "id")
+        table.apply("all", spark.range(size).select(F.col("id").cast("string")))
+        with setting("spark.sql.adaptive.enabled", "false"):
+            found = table.lookup(asked)
+            assert sorted(row.id for row in found.collect()) == keys
+            costs.append(scanned_rows(found))
+    assert 0 < costs[1] <= 2 * costs[0] < 200_000
+    assert table.lookup(asked.limit(0)).isEmpty()
+    monkeypatch.setattr(stored, "FEW_KEYS", 5)
+    assert_rows(table.lookup(asked), [(key,) for key in keys])
+
+
 def test_genre_counts_take_back_replaced_rows(spark, feed):
     def change(number, day, film, *genres):
         return (number, datetime(2025, 1, day), not genres, film, None, None, listing(*genres))
