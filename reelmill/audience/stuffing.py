@@ -75,8 +75,7 @@ def clean_ratings(ratings: DataFrame, output_path: str) -> DataFrame:
     spark = ratings.sparkSession
     with scratch_scope(spark):
         suspects = store(suspect_accounts(ratings), join_path(output_path, SUSPECTS))
-        sizes = suspects.select("userId", F.col("row_count").alias("_rows"))
-        rows = lookup_join(ratings, sizes, "userId", weight="_rows").select(ratings.columns)
+        rows = lookup_join(ratings, suspects.select("userId"), "userId").select(ratings.columns)
         removed = store(rows, join_path(output_path, QUARANTINE))
         write_json_folder(_cleaned_averages(ratings, removed), output_path, CLEANED)
     return read_json_folder(spark, output_path, CLEANED, CLEANED_SCHEMA)

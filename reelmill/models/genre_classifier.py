@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.functions.text import words
-from reelmill.operators.joins import lookup_join
+from reelmill.operators.joins import lookup_join, selective_join
 from reelmill.sources.scratch import materialize, materialized
 
 TEXT_COLUMNS = ("title", "tagline", "overview")
@@ -40,7 +40,7 @@ def _weighted_words(films: DataFrame, subjects: DataFrame, lesson_count: int) ->
     spread = uses.groupBy("word").agg(
         F.count_if("is_lesson").alias("lessons"), F.count("*").alias("films")
     )
-    known = lookup_join(uses, spread.where(F.col("lessons") > 0), "word", weight="films")
+    known = selective_join(uses, spread, "word", F.col("lessons") > 0, weight="films")
     raw = F.col("count") * F.log((lesson_count + 1) / (F.col("lessons") + 1))
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
     weighted = known.withColumn("weight", F.try_divide(raw, length)).withColumn(
