@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelmill.audience.film_sets import FILM_SET, merge_copies
 from reelmill.operators.expansion import tiled_pairs
 from reelmill.operators.joins import lookup_join
+from reelmill.operators.sizing import spark_would_broadcast
 from reelmill.sources.scratch import materialize
 
 MASK_BITS = 63
@@ -91,13 +92,17 @@ def shared_by_three(fandom: Fandom, pairs: DataFrame) -> DataFrame:
     """The same for `first < second < third`, given the stored result of `shared_by_two`.
 
     A triple is grown from its least liked film and only along pairs that have enough fans. That
-    film has the fewest such partners, so little of a user's basket is ever combined.
+    film has the fewest such partners, so little of a user's basket is ever combined. The other two
+    must be such a pair as well, which is tested ahead of the count wherever that takes no shuffle.
     """
     steps = lookup_join(_liked_together(fandom), pairs, ["first", "second"], weight="support")
     steps = steps.withColumnRenamed("second", "film")
     triples = tiled_pairs(steps, [*FILM_SET, "first"], ["film", "keen"], "size").select(
         "copies", "first", F.col("a.film").alias("second"), F.col("b.film").alias("third"), _both_keen()
     )
+    last_two = pairs.select("first", "second").toDF("second", "third")
+    if spark_would_broadcast(last_two):
+        triples = triples.join(last_two, ["second", "third"], "left_semi")
     return _supported(triples, ["first", "second", "third"], fandom.least_fans)
 
 
