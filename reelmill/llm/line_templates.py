@@ -27,7 +27,8 @@ class TemplateRules:
     """A template is boilerplate if `least_documents` different texts have a line that fills it.
 
     It must also keep `least_constants` tokens, and the share `similarity` of all, as constants: a
-    line of mostly variables says too little to be called a repeat, unless it recurs word for word.
+    short line, or one of mostly variables, says too little to be called a repeat, unless it recurs word
+    for word. Blank lines always stay.
     """
 
     leading_tokens: int = 2
@@ -55,7 +56,7 @@ def _lines_in_leaves(docs: DataFrame, id_col: str, text_col: str, rules: Templat
         .withColumn("tokens", _tokens(F.col("line")))
     )
     path = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rules.leading_tokens)))
-    leaf = F.when(F.size("tokens") >= rules.least_constants, path)
+    leaf = F.when(F.size("tokens") > 0, path)
     return lines.select("id", "digest", "line_no", "line", leaf.alias("leaf"))
 
 
@@ -64,7 +65,7 @@ def _candidates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     texts = F.count_distinct("digest")
     leaves = lines.groupBy("leaf").agg(texts.alias("texts"), F.count("*").alias("lines")).dropna()
     is_busy = F.col("texts") >= rules.least_documents
-    # A line too short to count is in no leaf. Spreading those by text keeps them from forming a hot key.
+    # A blank line is in no leaf. Spreading those by text keeps them from forming a hot key.
     placed = lines.withColumn("leaf", F.coalesce("leaf", F.xxhash64("digest", "line_no")))
     return (
         selective_join(placed, leaves, "leaf", is_busy, weight="lines")

@@ -13,15 +13,16 @@ NAMES = ["Ada", "Bo", "Cy"]
 
 
 def post(number: int) -> tuple[str, str]:
-    """A text's own lines, one of them too short to count, and the text with boilerplate around them."""
-    own = f"It was {prose(number, 8)}\n\nThe end"
+    """A text's own lines, one of them blank, and the text with boilerplate around them."""
+    own = f"It was {prose(number, 8)}\n\nPage {number}"
     byline = f"Posted by {NAMES[number]} on {2020 + number}-01-02 in the news"
-    return own, f"{byline}\n{own}\nAll  rights\treserved here\r"
+    return own, f"{byline}\n{own}\nThe end\nAll  rights\treserved here\r"
 
 
 def test_templates_generalise_variable_fields(spark):
     docs = docs_of(spark, [(number, post(number)[1]) for number in range(3)])
     expected = [("Posted by <*> on <*> in the news", 3, 3), ("All rights reserved here", 3, 3)]
+    expected += [("The end", 3, 3)]
     assert_rows(recurring_templates(docs, RULES), expected)
     assert recurring_templates(docs, TemplateRules(least_documents=4)).isEmpty()
 
@@ -39,7 +40,7 @@ def test_odd_rows_keep_their_own_lines(spark, without_broadcasts):
         with_clashing_columns(docs_of(spark, rows), "n_lines", "dropped"), RULES
     )
     expected = [
-        (0, post(0)[0], 5, 2), *[(1, post(1)[0], 5, 2)] * 2, (None, post(2)[0], 5, 2), (4, None, 0, 0)
+        (0, post(0)[0], 6, 3), *[(1, post(1)[0], 6, 3)] * 2, (None, post(2)[0], 6, 3), (4, None, 0, 0)
     ]
     expected += [(5, "", 1, 0), (6, "", 1, 1), (7, long_own, 10_000, 5000), *[(8, copied, 2, 0)] * 4]
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), expected)
@@ -57,7 +58,7 @@ def test_many_copies_of_a_clean_text_are_shared_between_tasks(spark, without_bro
 def test_the_first_document_can_keep_the_lines(spark):
     docs = docs_of(spark, [(None, post(0)[1]), (5, post(1)[1]), (6, post(2)[1])])
     cleaned = drop_template_lines(docs, RULES, spare_first=True)
-    assert_rows(cleaned.select("doc_id", "n_dropped"), [(None, 2), (5, 0), (6, 2)])
+    assert_rows(cleaned.select("doc_id", "n_dropped"), [(None, 3), (5, 0), (6, 3)])
 
 
 def test_lines_of_mostly_variables_go_only_if_they_recur_word_for_word(spark):
@@ -65,6 +66,13 @@ def test_lines_of_mostly_variables_go_only_if_they_recur_word_for_word(spark):
     assert_rows(recurring_templates(docs, RULES), [("2024 1 2 kg", 3, 3)])
 
 
+def test_short_lines_go_only_if_they_recur_word_for_word(spark):
+    own = [f"Page {n}\n\n \t\r\nBy {name}" + "\nTwice" * (n > 0) for n, name in enumerate(NAMES)]
+    texts = [f"Advertisement\n{text}\nRead  more\n続きを読む" for text in own]
+    cleaned = drop_template_lines(docs_of(spark, enumerate(texts)), RULES)
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(own))
+
+
 def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
     def masked(token: str) -> str:
         return "<*>" if re.search("[0-9@]|://", token) else token
@@ -85,7 +93,7 @@ def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
 
     holders = defaultdict(set)
     for text, line in lines:
-        if len(line.split()) >= rules.least_constants:
+        if line.split():
             holders[template(line)].add(text)
     common = {shape for shape, found in holders.items() if len(found) >= rules.least_documents}
     return [
@@ -115,7 +123,7 @@ def test_random_lines_against_brute_force(spark):
 def test_no_line_of_the_sample_stays_in_five_texts(spark, small_dir):
     def common_lines(docs) -> list[str]:
         lines = [line for text in {row.text for row in docs.collect()} for line in set(text.split("\n"))]
-        return [line for line in set(lines) if len(line.split()) >= 3 and lines.count(line) >= 5]
+        return [line for line in set(lines) if line.split() and lines.count(line) >= 5]
 
     assert common_lines(table(spark, small_dir, "documents"))
     assert not common_lines(queries.documents_without_boilerplate(spark, small_dir))
