@@ -2,9 +2,14 @@
 
 Lines descend a tree of fixed depth, as in the log parser Drain (He et al., ICWS 2017): first by their
 number of tokens, then by each of their leading tokens. Within a leaf, Drain merges lines one at a
-time, which depends on their order and needs the whole leaf in one place. Here a token is constant if
-enough lines of the leaf have it at that position, and a variable field otherwise. That is a sum, so
-a leaf of any size is shared between tasks and the result doesn't depend on partitioning.
+time, which depends on their order and needs the whole leaf in one place. Here a token is judged by
+its support, the number of lines of the leaf that have it at that position. That is a sum, so a leaf of
+any size is shared between tasks and the result doesn't depend on partitioning.
+
+In a large corpus every name recurs, so supports are compared with each other. A line's anchor is the
+last of the tokens, taken by falling support, that a template needs as constants. Its broad template
+makes a variable field of every token much rarer than the anchor. Where that template may be chance, as
+in prose, the narrow one holds, whose fields are only the tokens that hardly recur at all.
 """
 
 from dataclasses import dataclass
@@ -21,6 +26,8 @@ WILDCARD = "<*>"
 # Numbers, dates, ids, mail addresses and links are variable wherever they stand.
 ALWAYS_VARIABLE = r"[0-9@]|://"
 
+CONSTANT_SHARE_OF_ANCHOR = 0.5
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -29,12 +36,16 @@ class TemplateRules:
     It must also keep `least_constants` tokens, and the share `similarity` of all, as constants: a
     short line, or one of mostly variables, says too little to be called a repeat, unless it recurs word
     for word. Blank lines always stay.
+
+    A broad template holds if its anchor is in `least_share` of the leaf's lines, or if its constants go
+    together: that share of the lines with its second rarest constant fill it.
     """
 
     leading_tokens: int = 2
     least_documents: int = 5
     least_constants: int = 3
     similarity: float = 0.5
+    least_share: float = 0.1
 
 
 def _tokens(line: Column) -> Column:
@@ -42,10 +53,8 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(
-        tokens, lambda token: F.when(token.rlike(ALWAYS_VARIABLE), WILDCARD).otherwise(token)
-    )
+def _mask(token: Column) -> Column:
+    return F.when(token.rlike(ALWAYS_VARIABLE), WILDCARD).otherwise(token)
 
 
 def _lines_in_leaves(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules) -> DataFrame:
@@ -55,7 +64,8 @@ def _lines_in_leaves(docs: DataFrame, id_col: str, text_col: str, rules: Templat
         .select("id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("tokens", _tokens(F.col("line")))
     )
-    path = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rules.leading_tokens)))
+    leading = F.transform(F.slice("tokens", 1, rules.leading_tokens), _mask)
+    path = F.xxhash64(F.size("tokens"), leading)
     leaf = F.when(F.size("tokens") > 0, path)
     return lines.select("id", "digest", "line_no", "line", leaf.alias("leaf"))
 
@@ -76,44 +86,73 @@ def _candidates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _templates(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each distinct `wording`, its `template` and how many candidate `lines` have it."""
+def _supported_wordings(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each distinct `wording`, its `lines`, its `leaf_lines` and its `fields` of token and support.
+
+    The support is 0 for a token that can't be a constant.
+    """
     wordings = materialize(
         candidates.groupBy("leaf", "wording", "tokens").agg(F.count("*").alias("lines"))
     )
     fields = wordings.select(
-        "leaf",
-        "wording",
-        "lines",
-        F.size("tokens").alias("size"),
-        F.posexplode("tokens").alias("place", "token"),
-    )
-    field = ["leaf", "place", "token"]
+        "leaf", "wording", "lines", F.posexplode("tokens").alias("place", "token")
+    ).withColumn("masked", _mask(F.col("token")))
+    field = ["leaf", "place", "masked"]
     # A common number or date is no constant, but has to be among the keys that the join salts.
     supported = (
         fields.groupBy(field)
         .agg(F.sum("lines").alias("support"), F.count("*").alias("wordings"))
         .where(F.col("support") >= rules.least_documents)
     )
-    is_constant = F.isnotnull("support") & ~F.col("token").rlike(ALWAYS_VARIABLE)
-    shown = F.when(is_constant, F.col("token")).otherwise(WILDCARD)
-    both_forms = F.struct("place", shown.alias("shown"), "token")
-    generalised = (
+    support = F.coalesce(F.when(F.col("masked") != WILDCARD, F.col("support")), F.lit(0))
+    placed = F.struct("place", "token", support.alias("support"))
+    # All lines of a leaf have its leading tokens, so the highest support is the leaf's size.
+    return (
         lookup_join(fields, supported, field, "left", weight="wordings")
-        .groupBy("wording", "lines", "size")
-        .agg(
-            F.count_if(is_constant).alias("constants"),
-            F.sort_array(F.collect_list(both_forms)).alias("fields"),
-        )
+        .groupBy("wording", "lines")
+        .agg(F.max("support").alias("leaf_lines"), F.sort_array(F.collect_list(placed)).alias("fields"))
     )
-    enough = F.greatest(F.lit(rules.least_constants), F.col("size") * rules.similarity)
-    is_telling = F.col("constants") >= enough
-    template = F.when(is_telling, F.col("fields.shown")).otherwise(F.col("fields.token"))
-    return generalised.where(is_telling | (F.col("lines") >= rules.least_documents)).select(
-        "wording", "lines", F.array_join(template, " ").alias("template")
+
+
+def _shapes(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each wording's `narrow` and `broad` template, and the lines `needed` for the broad one to hold."""
+    ranked, anchor = F.col("ranked"), F.col("anchor")
+    enough = F.greatest(F.lit(max(rules.least_constants, 1)), F.ceil(F.size(ranked) * rules.similarity))
+    is_telling = anchor > 0
+    bar = anchor * CONSTANT_SHARE_OF_ANCHOR
+
+    def template(least_support: Column | int) -> Column:
+        def shown(field: Column) -> Column:
+            return F.when(is_telling & (field.support < least_support), WILDCARD).otherwise(field.token)
+
+        return F.array_join(F.transform("fields", shown), " ")
+
+    constants = F.size(F.filter(ranked, lambda support: support >= bar))
+    second_rarest = F.coalesce(F.get(ranked, constants - 2), "leaf_lines")
+    is_rare = anchor < F.col("leaf_lines") * rules.least_share
+    return (
+        wordings.withColumn("ranked", F.sort_array("fields.support", asc=False))
+        .withColumn("anchor", F.coalesce(F.get(ranked, enough.cast("int") - 1), F.lit(0)))
+        .where(is_telling | (F.col("lines") >= rules.least_documents))
+        .select(
+            "wording",
+            "lines",
+            template(1).alias("narrow"),
+            template(bar).alias("broad"),
+            F.when(is_rare, second_rarest * rules.least_share).otherwise(0).alias("needed"),
+        )
     )
 
 
+def _templates(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each distinct `wording`, its `template` and how many candidate `lines` have it."""
+    shapes = materialize(_shapes(_supported_wordings(candidates, rules), rules))
+    totals = shapes.groupBy("broad").agg(F.sum("lines").alias("filled"), F.count("*").alias("wordings"))
+    template = F.when(F.col("filled") >= F.col("needed"), F.col("broad")).otherwise(F.col("narrow"))
+    joined = lookup_join(shapes, totals, "broad", weight="wordings")
+    return materialize(joined.select("wording", "lines", template.alias("template")))
+
+
 def _boilerplate(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules) -> DataFrame:
     """Each line of a distinct text that fills a recurring template, and the template's `first` text."""
     candidates = materialize(_candidates(_lines_in_leaves(docs, id_col, text_col, rules), rules))

@@ -1,7 +1,10 @@
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from reelmill.llm import queries
 from reelmill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from reelmill.sources.tables import table
@@ -73,6 +76,33 @@ def test_short_lines_go_only_if_they_recur_word_for_word(spark):
     assert_rows(cleaned.select("doc_id", "text"), enumerate(own))
 
 
+def byline(number: int, form: str = "Posted by {} {} in {} today") -> str:
+    """Made-up names: 200 first names, 200 last names and 100 cities."""
+    draw = random.Random(number)
+    values = [f"{kind}{draw.randrange(count)}" for kind, count in [("F", 200), ("L", 200), ("C", 100)]]
+    return form.format(*values).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+@pytest.mark.parametrize("count", [100, 10_000])
+def test_a_byline_with_word_fields_goes_at_any_size_and_prose_stays(spark, count):
+    own = [f"It was {prose(n, 8)}" for n in range(count)]
+    docs = docs_of(spark, [(n, f"{byline(n)}\n{text}") for n, text in enumerate(own)])
+    assert_rows(drop_template_lines(docs).select("doc_id", "text"), enumerate(own))
+
+
+def test_rare_templates_go_beside_a_common_one_of_their_leaf(spark, without_broadcasts):
+    lines = [byline(n) for n in range(5000)]
+    lines += [byline(n, "Posted by {} {} from {} yesterday") for n in range(5000, 5250)]
+    lines += ["Posted by our own staff last night"] * 5
+    docs = docs_of(spark, [(n, f"{line}\n{n}") for n, line in enumerate(lines)])
+    expected = [
+        ("Posted by <*> <*> in <*> today", 5000, 5000),
+        ("Posted by <*> <*> from <*> yesterday", 250, 250),
+        ("Posted by our own staff last night", 5, 5),
+    ]
+    assert_rows(recurring_templates(docs), expected)
+
+
 def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
     def masked(token: str) -> str:
         return "<*>" if re.search("[0-9@]|://", token) else token
@@ -80,16 +110,31 @@ def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
     def fields(line: str) -> list[tuple]:
         tokens = line.split()
         leaf = (len(tokens), *map(masked, tokens[: rules.leading_tokens]))
-        return [(leaf, place, token) for place, token in enumerate(tokens)]
+        return [(leaf, place, masked(token)) for place, token in enumerate(tokens)]
 
     lines = [(text, line) for text in set(texts) for line in text.split("\n")]
     support = Counter(field for _, line in lines for field in fields(line))
 
+    def shapes(line: str) -> tuple[str, str, float]:
+        counts = [support[f] * (f[2] != "<*>") for f in fields(line)]
+        ranked = sorted((count for count in counts if count >= rules.least_documents), reverse=True)
+        enough = max(rules.least_constants, math.ceil(rules.similarity * len(counts)))
+        if len(ranked) < enough:
+            return " ".join(line.split()), " ".join(line.split()), 0
+        anchor = ranked[enough - 1]
+        kept = [count for count in ranked if 2 * count >= anchor]
+        narrow, broad = (
+            " ".join(word if count in constants else "<*>" for word, count in zip(line.split(), counts))
+            for constants in (ranked, kept)
+        )
+        is_rare = anchor < rules.least_share * support[fields(line)[0]]
+        return narrow, broad, is_rare * rules.least_share * kept[-2]
+
+    filled = Counter(shapes(line)[1] for _, line in lines)
+
     def template(line: str) -> str:
-        shown = [masked(f[2]) if support[f] >= rules.least_documents else "<*>" for f in fields(line)]
-        constants = len(shown) - shown.count("<*>")
-        is_telling = constants >= max(rules.least_constants, rules.similarity * len(shown))
-        return " ".join(shown if is_telling else line.split())
+        narrow, broad, needed = shapes(line)
+        return broad if filled[broad] >= needed else narrow
 
     holders = defaultdict(set)
     for text, line in lines:
