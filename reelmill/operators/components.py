@@ -2,7 +2,8 @@
 
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps
 grows with the logarithm of a chain's length, and the number of edges never grows. Edges are kept as
-(`high`, `low`) with `high > low`. Once they are few enough for one task, it finishes them in memory.
+(`high`, `low`) with `high > low`. First all partitions contract their own edges in memory, side by
+side, which saves steps. The steps then join what the partitions found, at every size.
 """
 
 from functools import partial
@@ -52,13 +53,13 @@ def _star_steps(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return _small_star(materialize(_large_star(edges, nodes)))
 
 
-def _stars_in_memory(edges: DataFrame) -> DataFrame:
-    """Hook every root to the smallest root beside it and shorten the paths, until nothing moves."""
+def _local_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Replace each block of a partition's edges by stars that connect the same nodes."""
+    block_size = max(edges_per_task, 1)
 
-    def stars(batches):
-        ends = [batch.column(side) for batch in batches for side in ("high", "low")]
-        if not ends:
-            return
+    def stars(block):
+        """Hook every root to the smallest root beside it and shorten the paths, until nothing moves."""
+        ends = [batch.column(side) for batch in block for side in ("high", "low")]
         nodes = pc.unique(pa.chunked_array(ends)).sort()
         high, low = (pc.index_in(pa.chunked_array(ends[side::2]), nodes).to_numpy() for side in (0, 1))
         root = np.arange(len(nodes))
@@ -67,22 +68,37 @@ def _stars_in_memory(edges: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+        return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
-    return edges.coalesce(1).mapInArrow(stars, edges.schema)
+    def contracted(batches):
+        block, held = [], 0
+        for batch in batches:
+            for start in range(0, len(batch), block_size):
+                piece = batch.slice(start, block_size)
+                if held + len(piece) > block_size:
+                    yield stars(block)
+                    block, held = [], 0
+                block.append(piece)
+                held += len(piece)
+        if block:
+            yield stars(block)
+
+    return edges.mapInArrow(contracted, edges.schema).distinct()
 
 
 def connected_components(
     links: DataFrame, one_end: str, other_end: str, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """`node` and `root`, the smallest node of its component, for every node that isn't a root."""
+    """`node` and `root`, the smallest node of its component, for every node that isn't a root.
+
+    A task holds at most `edges_per_task` edges in memory at a time.
+    """
     ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     edges = Generations(links.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
-    edges.advance()
-    while edges.state.count() > edges_per_task:
+    edges.advance(partial(_local_stars, edges_per_task=edges_per_task))
+    while True:
         degrees = _nodes(edges.state)
         # In a star, a node with an edge downward has no other edge.
         if degrees.where("down > 0 AND down + up > 1").isEmpty():
             return edges.state.toDF("node", "root")
         edges.advance(partial(_star_steps, nodes=degrees))
-    return edges.advance(_stars_in_memory).toDF("node", "root")

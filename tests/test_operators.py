@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.audience.queries import film_walk_rank
-from reelmill.operators import expansion, ordering
+from reelmill.operators import components, expansion, ordering
 from reelmill.operators.components import connected_components
 from reelmill.operators.iteration import Links
 from reelmill.operators.joins import lookup_join, member_join, selective_join
@@ -121,6 +121,21 @@ def test_components_follow_a_long_chain_and_a_hub(spark, edges_per_task):
     assert_rows(found, expected)
 
 
+def test_a_small_graph_is_contracted_by_partition_and_joined_by_star_steps(spark, setting, monkeypatch):
+    star_steps, counts = components._star_steps, []
+
+    def counted_steps(edges, nodes):
+        counts.append(edges.count())
+        return star_steps(edges, nodes)
+
+    monkeypatch.setattr(components, "_star_steps", counted_steps)
+    clique_and_chain = [*itertools.combinations(range(12), 2), *itertools.pairwise(range(11, 20))]
+    links = spark.createDataFrame(clique_and_chain, "a int, b int")
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert_rows(connected_components(links, "a", "b"), [(node, 0) for node in range(1, 20)])
+    assert counts and counts[0] < len(clique_and_chain)
+
+
 @pytest.mark.parametrize("query", [film_walk_rank, duplicate_film_groups])
 def test_an_iterative_query_leaves_only_the_table_that_its_result_reads(spark, small_dir, query):
     def tables() -> set[Path]:
