@@ -12,6 +12,7 @@ from reelmill.operators.components import connected_components
 from reelmill.operators.iteration import Links
 from reelmill.operators.joins import lookup_join, member_join, selective_join
 from reelmill.operators.sizing import column_labels
+from reelmill.operators.sums import commonest, merge_in_two_levels
 from reelmill.quality.queries import duplicate_film_groups
 from reelmill.sources.scratch import materialize, shared_folder
 from tests.comparing import assert_rows, largest_shuffled_share
@@ -158,3 +159,15 @@ def test_too_many_labels_are_refused_not_cut(spark, setting):
         assert column_labels(spark.range(3).orderBy("id")) == [(0,), (1,), (2,)]
         with pytest.raises(ValueError, match="over 3 labels"):
             column_labels(spark.range(4))
+
+
+def test_merging_in_two_levels_gives_the_plain_aggregate(skewed):
+    rows = skewed.withColumn("least", F.col("id"))
+    merged = merge_in_two_levels(rows, ["key"], id=F.sum, least=F.min)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert_rows(merged, rows.groupBy("key").agg(F.sum("id"), F.min("least")).collect())
+
+
+@pytest.mark.parametrize("most, least", [(0, 128), (36, 128), (37, 64), (70, 32), (100, 1)])
+def test_the_commonest_rows_stay_within_their_bound(spark, most, least):
+    assert_rows(commonest(spark.range(1, 101), "id", most), [(n,) for n in range(least, 101)])
