@@ -1,11 +1,13 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from reelmill.llm import counting, queries
-from reelmill.llm.language_model import backoff_scores
+from reelmill.llm import language_model, queries
+from reelmill.llm.language_model import BackoffModel, backoff_scores, count_ngrams, score_texts
 from reelmill.sources.tables import table
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, with_clashing_columns
@@ -44,16 +46,33 @@ def test_a_score_worked_by_hand(spark):
 
 
 @pytest.mark.parametrize("order, against_other_texts", [(1, False), (3, False), (4, True)])
-def test_odd_rows_over_many_blocks_and_shards(spark, monkeypatch, order, against_other_texts):
-    monkeypatch.setattr(counting, "TEXT_BYTES_PER_SHARD", 30_000)
+def test_odd_rows_with_most_ngrams_shuffled(
+    spark, monkeypatch, without_broadcasts, order, against_other_texts
+):
+    monkeypatch.setattr(language_model, "BROADCAST_NGRAMS", 10)
     texts = [*ODD_TEXTS, *(prose(seed, 80, "a b c") for seed in range(30)), "the " * 70_000]
     rows = [*enumerate(texts), (None, texts[12]), (12, texts[12]), (12, "other")]
     corpus = [(0, prose(99, 3000, "a b c")), (1, None)] if against_other_texts else None
     docs = with_clashing_columns(docs_of(spark, rows), "scored", "block")
-    scores = backoff_scores(docs, corpus and docs_of(spark, corpus), order=order, block_bytes=2000)
+    scores = backoff_scores(docs, corpus and docs_of(spark, corpus), order=order, parts=2)
     assert_rows(scores, brute_force(rows, corpus, order))
 
 
+def test_a_stored_model_scores_other_texts(spark, tmp_path):
+    texts = [(n, prose(n, 60, "a b c")) for n in range(50)]
+    corpus, rows = texts[:40], texts[35:]
+    path = str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        BackoffModel.load(spark, path)
+    count_ngrams(docs_of(spark, corpus), path)
+    model = BackoffModel.load(spark, path)
+    assert_rows(score_texts(docs_of(spark, rows), model), brute_force(rows, corpus, 3))
+    pairs = Counter(pair for _, text in corpus for pair in pairwise(words_of(text)))
+    assert_rows(model.counts(spark, 2).select("count"), [(count,) for count in pairs.values()])
+    with pytest.raises(AnalysisException, match="already exists"):
+        count_ngrams(docs_of(spark, rows), path)
+
+
 def test_the_sample_documents(spark, small_dir):
     rows = table(spark, small_dir, "documents").select("doc_id", "text").collect()
     assert_rows(queries.document_perplexities(spark, small_dir), brute_force(rows, None, 3))
