@@ -31,7 +31,8 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the ranges, one range after the other."""
-    return np.repeat(starts, lengths) + places_within(lengths)
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
 def sums_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

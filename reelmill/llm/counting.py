@@ -1,22 +1,22 @@
-"""Count 64-bit keys, such as n-grams, over a whole corpus, and join the counts back to the texts.
+"""Count 64-bit keys, such as shingles, over a whole corpus, and join the counts back to the texts.
 
 The corpus is stored as blocks of a few megabytes of text. Each block sends its distinct keys, with
 their counts in the block, to the hash partition that owns them. That partition sums them into its
 part of the count table and joins every sender's keys to it. The answers then meet their block.
 
-Keys travel as one packed array per block and partition, at eight bytes each, and answers without
-their keys. Because a block sends a key once, no key is hot however often it occurs.
+Keys travel as one packed array per sender and partition, at eight bytes each, and answers without
+their keys. The blocks of a large corpus first sum their keys in teams, whose partitions then ask like
+blocks. So the arrays stay long, and no task hears of a common key from every block.
 """
 
 import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import (
@@ -32,6 +32,7 @@ from reelmill.operators.sizing import shuffle_partitions
 from reelmill.sources.scratch import materialize, releasing_shuffles
 
 TEXT_BYTES_PER_SHARD = 8 << 20
+BLOCKS_PER_TEAM = 4096
 ROWS_PER_BLOCK = 1 << 18
 LARGE_COUNT = 255
 
@@ -39,6 +40,9 @@ LARGE_COUNT = 255
 ROWS_PER_TASK_ID = 1 << 33
 
 COUNTS_SCHEMA = "block bigint, shard int, counts binary, overflow binary"
+REQUESTS_SCHEMA = f"{COUNTS_SCHEMA}, keys binary"
+
+Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
@@ -73,16 +77,6 @@ def _unpack_rows(packed: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed, options=options).read_next_batch()
 
 
-def _sum_and_join(asked: pa.Table) -> pa.Table:
-    """One partition: build its count table, and look up in it the keys of every block."""
-    release_memory()
-    keys, offsets = _joined_bytes(asked["keys"])
-    rows = pa.array(keys.view(np.uint64)).dictionary_encode().indices.to_numpy()
-    count_table = np.bincount(rows, _unpack_counts(asked)).astype(np.int64)
-    answers = _pack_counts(count_table[rows], offsets // 8)
-    return pa.table({"block": asked["block"], "shard": asked["shard"], **answers})
-
-
 def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """A row for each shard that owns some of the ascending keys. Shards own equal ranges."""
     owners = np.minimum(keys // np.uint64((1 << 64) // shards - 1), shards - 1).astype(np.int32)
@@ -97,6 +91,44 @@ def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) ->
     )
 
 
+def _keys(asked: pa.Table) -> np.ndarray:
+    release_memory()
+    return _joined_bytes(asked["keys"])[0].view(np.uint64)
+
+
+def _answers(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    packed = _pack_counts(totals, offsets_of(byte_sizes(asked["keys"]) // 8))
+    return pa.table({"block": asked["block"], "shard": asked["shard"], **packed})
+
+
+def _sum_and_join(asked: pa.Table) -> pa.Table:
+    """One partition: build its count table, and look up in it the keys of every sender."""
+    rows = pa.array(_keys(asked)).dictionary_encode().indices.to_numpy()
+    return _answers(asked, np.bincount(rows, _unpack_counts(asked)).astype(np.int64)[rows])
+
+
+def _sum_and_ask(asked: pa.Table, shards: int) -> pa.Table:
+    """A team's partition, its `desk`: ask once for each key that the team's blocks ask for."""
+    keys, rows = np.unique(_keys(asked), return_inverse=True)
+    sums = np.bincount(rows, _unpack_counts(asked)).astype(np.int64)
+    return pa.table(_requests(asked["desk"][0].as_py(), keys, sums, shards))
+
+
+def _hand_on(at_desk: pa.Table) -> pa.Table:
+    """Answer a team's blocks from the answers, the rows without keys, that their desk has got."""
+    is_answer = pc.field("keys").is_null()
+    asked, answers = at_desk.filter(~is_answer), at_desk.filter(is_answer)
+    totals = _unpack_counts(answers.sort_by("shard"))
+    return _answers(asked, totals[np.unique(_keys(asked), return_inverse=True)[1]])
+
+
+def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Groups are dealt round like cards. A hash would give some tasks twice the share of others."""
+    tasks = max(1, min(groups, shuffle_partitions(rows)))
+    numbered = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+    return numbered.repartitionById(tasks, "task").groupBy("task", number)
+
+
 class Blocks:
     """Rows with a `text` column, stored in compressed blocks that keep their numbers between passes."""
 
@@ -117,58 +149,51 @@ class Blocks:
         )
         with releasing_shuffles(rows.sparkSession):
             stored = materialize(packed)
-        blocks, size, last_serial = stored.agg(F.count("*"), F.sum("size"), F.max("serial")).first()
+        self.blocks, size, last_serial = stored.agg(F.count("*"), F.sum("size"), F.max("serial")).first()
         self.shards = max(1, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
-        self.partitions = max(1, min(blocks, shuffle_partitions(rows)))
-        # A stride with no factor of the partitions keeps the sources' first blocks from piling up.
-        strides = itertools.count((last_serial or 0) + 1)
-        stride = next(stride for stride in strides if math.gcd(stride, self.partitions) == 1)
+        # A stride with no factor of the tasks' number keeps the sources' first blocks from piling up.
+        tasks = max(1, min(self.blocks, shuffle_partitions(rows)))
+        stride = next(n for n in itertools.count((last_serial or 0) + 1) if math.gcd(n, tasks) == 1)
         number = F.col("source").cast("bigint") * stride + F.col("serial")
         self.table = stored.select(number.alias("block"), "rows")
 
-    def each(self, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-        """What `compute` makes of the rows of every block."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from (compute(_unpack_rows(packed.as_py())) for packed in batch["rows"])
-
-        return self.table.select("rows").mapInArrow(apply, schema)
-
-    def count(self, tally: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """The corpus-wide sums of what `tally` gives per block: ascending keys, and their counts."""
-        shards = self.shards
+    def _totals(self, tally: Tally) -> DataFrame:
+        teams = max(1, math.ceil(self.blocks / BLOCKS_PER_TEAM))
+        shards, team_shards = self.shards, math.ceil(self.shards / teams)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, packed in zip(batch["block"].to_pylist(), batch["rows"]):
-                    yield _requests(block, *tally(_unpack_rows(packed.as_py())), shards)
+                    yield _requests(block, *tally(_unpack_rows(packed.as_py())), team_shards)
 
-        asked = self.table.mapInArrow(ask, f"{COUNTS_SCHEMA}, keys binary")
-        placed = asked.repartitionById(min(shards, shuffle_partitions(asked)), "shard")
-        with releasing_shuffles(asked.sparkSession):
-            return materialize(placed.groupBy("shard").applyInArrow(_sum_and_join, COUNTS_SCHEMA))
+        def ask_again(at_desk: pa.Table) -> pa.Table:
+            return _sum_and_ask(at_desk, shards)
+
+        def answered(requests: DataFrame) -> DataFrame:
+            return _dealt(requests, "shard", shards).applyInArrow(_sum_and_join, COUNTS_SCHEMA)
+
+        asked = self.table.mapInArrow(ask, REQUESTS_SCHEMA)
+        if teams == 1:
+            return answered(asked)
+        desk = F.pmod(F.xxhash64("block"), teams) * team_shards + F.col("shard")
+        asked, desks = materialize(asked.withColumn("desk", desk)), teams * team_shards
+        totals = answered(_dealt(asked, "desk", desks).applyInArrow(ask_again, REQUESTS_SCHEMA))
+        at_desks = asked.unionByName(totals.withColumn("desk", F.col("block")), allowMissingColumns=True)
+        return _dealt(at_desks, "desk", desks).applyInArrow(_hand_on, COUNTS_SCHEMA)
 
     def with_counts(
-        self,
-        counted: Sequence[DataFrame],
-        compute: Callable[[int, pa.RecordBatch, list[np.ndarray]], pa.Table],
-        schema: str,
+        self, tally: Tally, compute: Callable[[pa.RecordBatch, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
-        """Call `compute(block, rows, totals)` per block, with one array for each result of `count`.
+        """Call `compute(rows, totals)` per block.
 
-        Each array is in the order of the keys that the block's tally gave.
+        `tally` gives a block's ascending keys and their counts, and the totals are those keys' sums
+        over all blocks.
         """
-        kinds = range(len(counted))
-        answers = (counted[kind].withColumn("kind", F.lit(kind)) for kind in kinds)
-        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers, self.table)
+        with releasing_shuffles(self.table.sparkSession):
+            together = self.table.unionByName(materialize(self._totals(tally)), allowMissingColumns=True)
 
         def apply(group: pa.Table) -> pa.Table:
-            answers = (group.filter(pc.field("kind") == kind).sort_by("shard") for kind in kinds)
-            rows = _unpack_rows(group["rows"].drop_null()[0].as_py())
-            return compute(group["block"][0].as_py(), rows, list(map(_unpack_counts, answers)))
-
-        # Blocks are dealt round like cards. A hash would give some tasks twice the share of others.
-        dealt = together.withColumn("task", (F.col("block") % self.partitions).cast("int"))
-        placed = dealt.repartitionById(self.partitions, "task")
-        return placed.groupBy("task", "block").applyInArrow(apply, schema)
+            totals = _unpack_counts(group.filter(pc.field("shard").is_valid()).sort_by("shard"))
+            return compute(_unpack_rows(group["rows"].drop_null()[0].as_py()), totals)
+
+        return _dealt(together, "block", self.blocks).applyInArrow(apply, schema)

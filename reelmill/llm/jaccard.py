@@ -3,19 +3,20 @@
 1. Copies of a text are merged, and every shingle is counted over the remaining texts.
 2. Two sets that are similar enough share one of the rarest few shingles of each (Bayardo et al., WWW
    2007). Such a shingle and a band of set sizes make a cell, and only sets in one cell can link.
-   A shingle that no other text has makes none, so most texts leave here.
-3. Cells are cut into tiles of bounded size. Each set has a hashed bitmap, and the bits in which two
-   differ bound their overlap from above (Sandes et al., Information Systems 2020).
-4. Pairs that pass are decided by intersecting their sorted arrays of 64-bit shingle hashes.
-
-Groups need only enough links to hold them together. So each cell first tries one member against the
-others, and the tiles then leave out the pairs that those links have already connected. A large group
+   A shingle that no other text has makes none, so most texts leave here. A set also leaves a cell if
+   too few of its shingles come after that one in order of rarity (Xiao et al., WWW 2008).
+3. Every set has one home, which it shares with a bounded number of its band and fullest cell. A set
+   visits a home once, however many cells lead it there, and a home with a bounded number of its
+   visitors is a tile. A pair is tried only in the home of its smaller set, and so never twice.
+4. In a tile, bit counts of hashed bitmaps bound each pair's overlap from above. Pairs that pass are
+   decided by intersecting their sorted arrays of 64-bit shingle hashes.
+
+Groups need only enough links to hold them together. So the smallest set of each cell, its hub, is
+visited first, and the other visits leave out what those links have already connected. A large group
 of near copies thus costs its size, not its square.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -23,289 +24,258 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import (
-    BATCH_BYTES,
-    binary_array,
-    list_array,
-    offsets_of,
-    places_within,
-    ranges,
-    sums_within,
+from reelmill.llm.arrays import list_array, offsets_of, ranges, sums_within
+from reelmill.llm.bitmaps import bitmaps, folded, most_overlap
+from reelmill.llm.columns import small_batches
+from reelmill.llm.counting import Blocks
+from reelmill.llm.shingles import Similarity, confirmed_links, packed_sets, shingle_sets, with_both_ends
+from reelmill.llm.text_groups import (
+    distinct_texts,
+    first_rows,
+    first_texts,
+    groups_of_rows,
+    merged_groups,
+    no_groups,
+    with_groups,
 )
-from reelmill.llm.columns import small_batches, text_digest, unpacked, whole_row
-from reelmill.llm.counting import ROWS_PER_BLOCK, Blocks
-from reelmill.llm.words import NOT_WHITE_SPACE, split_words, window_hashes
-from reelmill.operators.components import connected_components
-from reelmill.operators.joins import Salt, lookup_join, selective_join
+from reelmill.operators.joins import lookup_join, selective_join
 from reelmill.operators.sizing import spread
 from reelmill.sources.scratch import materialize, materialized, releasing_shuffles
 
-BITMAP_WORDS = 16
 CELL = ["shingle", "band"]
-TILE = [*CELL, "smaller_block", "larger_block"]
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link if the Jaccard similarity of their `shingle_words`-grams reaches `threshold`.
+TILE = ["home", "part"]
 
-    The other two settings bound the memory of a task and don't change any result.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.75
-    tile_members: int = 512
-    block_bytes: int = BATCH_BYTES
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as a fraction, so that every comparison is between integers."""
-        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
-
-    def reached(self, overlap: Column, one_size: Column, other_size: Column) -> Column:
-        above, below = self.ratio
-        return overlap * below >= (one_size + other_size - overlap) * above
-
-    def band(self, size: Column) -> Column:
-        """Bands are as wide as the sizes of a link may differ, so a set's partners span two or three."""
-        return F.floor(F.log(max(1 / self.threshold, 1.1), size.cast("double")))
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every text's distinct shingle hashes in ascending order, and where each text's begin."""
-    words = split_words(texts, NOT_WHITE_SPACE)
-    hashes, owners = words.hashes(), words.owners()
-    shingles = np.zeros(len(hashes), np.uint64)
-    starts = np.flatnonzero(words.remaining() >= width)
-    shingles[starts] = window_hashes(hashes, starts, width)
-    for size in range(1, width):
-        whole = words.offsets[:-1][words.counts == size]
-        shingles[whole] = window_hashes(hashes, whole, size)
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    chosen = ranges(words.offsets[:-1], counts)
-    shingles, owners, offsets = shingles[chosen], owners[chosen], offsets_of(counts)
-    for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        shingles[start:stop].sort()
-    is_new = np.ones(len(shingles), bool)
-    is_new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-    return shingles[is_new], offsets_of(is_new)[offsets]
+# A set takes a seat of its tile for every so many shingles, which bounds the tile's bytes.
+SHINGLES_PER_SEAT = 8192
+MEMBERS_PER_ROUTE = 4096
 
 
 def _tally(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_shingle_sets(rows["text"], width)[0], return_counts=True)
-
+    return np.unique(shingle_sets(rows["text"], width)[0], return_counts=True)
 
-def _bitmaps(shingles: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
-    """Each shingle flips one bit, so bitmaps differ in no more bits than their sets in shingles."""
-    bits = 64 * BITMAP_WORDS
-    slots = owners * bits + (shingles % np.uint64(bits)).astype(np.int64)
-    return np.packbits(np.bincount(slots, minlength=sets * bits) & 1).view(np.int64)
 
-
-def _signatures(
-    block: int, rows: pa.RecordBatch, totals: list[np.ndarray], rule: Similarity
-) -> pa.Table:
+def _signatures(rows: pa.RecordBatch, totals: np.ndarray, rule: Similarity) -> pa.Table:
     """Describe each text of a block. Only those that can link carry their set, bitmap and `prefix`.
 
-    The prefix is what the text may share first with a smaller partner, in order of rarity. With a
-    larger partner it must share more, and so one of the first `n_leading` of these.
+    A text has `n_shared` shingles that others have too. The prefix is those that it may share first
+    with a smaller partner, in order of rarity. With a larger partner it must share more, and so one
+    of the first `n_leading` of these.
     """
     above, below = rule.ratio
-    shingles, offsets = _shingle_sets(rows["text"], rule.shingle_words)
-    sizes, holders = np.diff(offsets), totals[0][np.unique(shingles, return_inverse=True)[1]]
+    shingles, offsets = shingle_sets(rows["text"], rule.shingle_words)
+    sizes, holders = np.diff(offsets), totals[np.unique(shingles, return_inverse=True)[1]]
     unshared = sums_within(holders == 1, offsets)
     n_prefix = np.clip(sizes - -(-sizes * above // below) + 1 - unshared, 0, sizes)
     n_leading = np.clip(sizes - -(-sizes * 2 * above // (above + below)) + 1 - unshared, 0, sizes)
-    can_link = n_prefix > 0
-    kept = ranges(offsets[:-1][can_link], sizes[can_link])
-    shingles, owners = shingles[kept], np.repeat(np.arange(can_link.sum()), sizes[can_link])
+    kept_sizes = np.where(n_prefix > 0, sizes, 0)
+    kept, set_offsets = ranges(offsets[:-1], kept_sizes), offsets_of(kept_sizes)
+    shingles, owners = shingles[kept], np.repeat(np.arange(len(rows)), kept_sizes)
     by_rarity = shingles[np.lexsort((shingles, holders[kept], owners))]
-    set_offsets = offsets_of(sizes * can_link)
-    prefixes = by_rarity[np.repeat(set_offsets[:-1] + unshared, n_prefix) + places_within(n_prefix)]
+    prefixes = by_rarity[ranges(set_offsets[:-1] + unshared, n_prefix)]
     return pa.table(
         {
-            "node": block * ROWS_PER_BLOCK + np.arange(len(rows)),
-            **{name: rows[name] for name in ("digest", "id", "copies")},
+            **{name: rows[name] for name in rows.schema.names if name != "text"},
             "size": sizes,
+            "n_shared": sizes - unshared,
             "n_leading": n_leading,
             "prefix": list_array(offsets_of(n_prefix), prefixes.view(np.int64)),
-            "bitmap": list_array(
-                offsets_of(can_link * BITMAP_WORDS), _bitmaps(shingles, owners, can_link.sum())
-            ),
-            "shingles": binary_array(shingles.view(np.uint8), 8 * set_offsets).cast(pa.binary()),
+            "bitmap": packed_sets(*bitmaps(shingles, kept_sizes)),
+            "shingles": packed_sets(shingles, set_offsets),
         }
     )
 
 
 @materialized
-def _distinct_texts(docs: DataFrame, id_col: str, text_col: str, rule: Similarity) -> DataFrame:
-    """A row per distinct text, under a `node` number, with the smallest `id` among its `copies`."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    texts = (
-        docs.select(F.col(id_col).alias("id"), text)
-        .groupBy("text")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("digest", text_digest("text"))
-    )
-    blocks = Blocks(texts, rule.block_bytes)
-    id_type = texts.schema["id"].dataType.simpleString()
-    return blocks.with_counts(
-        [blocks.count(partial(_tally, width=rule.shingle_words))],
+def _signed(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The rows with the `_signatures` of their distinct texts in place of the texts."""
+    carried = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
+    return Blocks(texts, rule.block_bytes).with_counts(
+        partial(_tally, width=rule.shingle_words),
         partial(_signatures, rule=rule),
-        f"node bigint, digest binary, id {id_type}, copies bigint, size bigint, n_leading bigint, "
-        "prefix array<bigint>, bitmap array<bigint>, shingles binary",
+        f"{carried}, size bigint, n_shared bigint, n_leading bigint, "
+        "prefix array<bigint>, bitmap binary, shingles binary",
     )
 
 
-def _postings(sets: DataFrame, rule: Similarity, *carried: str) -> DataFrame:
-    """The cells in which each set can be the larger of a pair. Where it `leads`, also the smaller."""
+def _linkable(signed: DataFrame) -> DataFrame:
+    return materialize(signed.where(F.size("prefix") > 0))
+
+
+def _band(size: Column, rule: Similarity) -> Column:
+    """Bands are as wide as the sizes of a link may differ, so a set's partners span two or three."""
+    return F.floor(F.log(max(1 / rule.threshold, 1.1), size.cast("double")))
+
+
+def _seats() -> Column:
+    return F.sum(F.ceil(F.col("size") / SHINGLES_PER_SEAT)).alias("seats")
+
+
+@materialized
+def _members(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The cells in which each set can be the larger of a pair. Where it `leads`, also the smaller.
+
+    Each comes with its `hub`. If the cell's shingle is the first that two sets share, they can share
+    only that and the later ones, which must be enough for a link at least with the hub.
+    """
     above, below = rule.ratio
-    size, own_band = F.col("size"), rule.band(F.col("size"))
-    bands = F.sequence(rule.band(F.greatest(F.floor(size * above / below), F.lit(1))), own_band)
+    size, own_band = F.col("size"), _band(F.col("size"), rule)
+    bands = F.sequence(_band(F.greatest(F.floor(size * above / below), F.lit(1)), rule), own_band)
     leads = (F.col("band") == own_band) & (F.col("place") < F.col("n_leading"))
-    return (
+    room = F.col("n_shared") - F.col("place")
+    postings = (
         sets.withColumn("band", F.explode(bands))
-        .select(
-            "node",
-            "size",
-            "n_leading",
-            "band",
-            *carried,
-            F.posexplode("prefix").alias("place", "shingle"),
-        )
-        .select("node", "size", *CELL, *carried, leads.alias("leads"))
+        .select("*", F.posexplode("prefix").alias("place", "shingle"))
+        .select("node", "size", *CELL, leads.alias("leads"), room.alias("room"))
     )
-
-
-def _star_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Each cell's smallest set, paired with its other members whose size allows a link."""
-    postings = _postings(sets, rule)
     hub = F.min(F.when(F.col("leads"), F.struct("size", "node")))
     cells = postings.groupBy(CELL).agg(hub.alias("hub"), F.count("*").alias("members"))
     has_pairs = F.isnotnull("hub") & (F.col("members") > 1)
-    paired = selective_join(postings, cells, CELL, has_pairs, weight="members")
-    sizes = F.col("hub.size"), F.col("size")
-    fits = (F.col("hub") < F.struct("size", "node")) & rule.reached(sizes[0], *sizes)
-    return paired.where(fits).select(F.col("hub.node").alias("one"), F.col("node").alias("other"))
+    has_room = rule.reached(F.col("room"), F.col("hub.size"), size)
+    return (
+        selective_join(postings, cells, CELL, has_pairs, weight="members")
+        .where((F.col("hub") <= F.struct("size", "node")) & has_room)
+        .select("node", "size", *CELL, "leads", F.col("hub.node").alias("hub"))
+    )
 
 
-def _tile_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs from one cell and different `group`s whose bitmaps allow a link.
+@materialized
+def _in_mixed_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of cells with several groups, and whether each is `in_largest` of those.
 
-    A cell's members are dealt into blocks, those of its largest group apart from the rest. Every two
-    blocks are a tile, except that the largest group's blocks needn't meet each other.
+    The cell has so many `members`, and so many `outsiders` beside its largest group.
     """
-    postings = _postings(sets, rule, "group")
+    grouped = with_groups(members, roots)
     cells = (
-        postings.groupBy(*CELL, "group")
-        .agg(F.count("*").alias("members"), F.bool_or("leads").alias("leads"))
+        grouped.groupBy(*CELL, "group")
+        .count()
         .groupBy(CELL)
-        .agg(
-            F.max(F.struct("members", "group")).alias("largest"),
-            F.sum("members").alias("members"),
-            F.bool_or("leads").alias("is_led"),
-        )
-    )
-    is_mixed = F.col("is_led") & (F.col("members") > F.col("largest.members"))
-    rest_blocks = F.ceil((F.col("members") - F.col("largest.members")) / rule.tile_members)
-    largest_blocks = F.ceil(F.col("largest.members") / rule.tile_members)
-    in_largest, draw = F.col("group") == F.col("largest.group"), F.xxhash64("node")
-    block_in_largest = rest_blocks + F.pmod(draw, largest_blocks)
-    block = F.when(in_largest, block_in_largest).otherwise(F.pmod(draw, rest_blocks))
-    partners = rest_blocks + F.when(in_largest, 0).otherwise(largest_blocks)
-    members = materialize(
-        selective_join(postings, cells, CELL, is_mixed, weight="members")
-        .join(sets.select("node", "bitmap"), "node")
-        .select(
-            *CELL,
-            "leads",
-            F.struct("size", "node", "group", "bitmap").alias("member"),
-            block.alias("block"),
-            partners.alias("partners"),
-        )
+        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("members"))
+        .withColumn("outsiders", F.col("members") - F.col("largest.count"))
     )
-    copies = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-    smaller = copies.where("leads").select(*CELL, "block", "partner", "member").toDF(*TILE, "a")
-    larger = copies.select(*CELL, "partner", "block", "member").toDF(*TILE, "b")
-    in_order = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
-    return (
-        spread(smaller, *TILE)
-        .join(spread(larger, *TILE).hint("merge"), TILE)
-        .where(in_order & (F.col("a.group") != F.col("b.group")) & _may_link(rule))
-        .select(F.col("a.node").alias("one"), F.col("b.node").alias("other"))
+    mixed = selective_join(grouped, cells, CELL, F.col("outsiders") > 0, weight="members")
+    return mixed.withColumn("in_largest", F.col("group") == F.col("largest.group")).drop("largest")
+
+
+@materialized
+def _homes(mixed: DataFrame, rule: Similarity) -> DataFrame:
+    """The `home` of each `node` that leads. A hub lives alone, in a home named after it."""
+    fullest = F.max(F.struct("members", *CELL, "in_largest"))
+    leaders = materialize(
+        mixed.where("leads")
+        .groupBy("node", "size")
+        .agg(F.xxhash64(fullest).alias("family"), F.expr("bool_or(node = hub)").alias("is_hub"))
     )
+    seated = lookup_join(leaders, leaders.groupBy("family").agg(_seats()), "family", weight="seats")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("seats") / rule.tile_members))
+    home = F.when(F.col("is_hub"), F.col("node")).otherwise(F.xxhash64("family", block))
+    return seated.select("node", home.alias("home"))
 
 
-def _may_link(rule: Similarity) -> Column:
-    """Whether the structs `a` and `b` of `size` and `bitmap` leave room for enough overlap."""
-    one, other = F.col("a"), F.col("b")
-    differing = sum(F.bit_count(one.bitmap[n].bitwiseXOR(other.bitmap[n])) for n in range(BITMAP_WORDS))
-    sizes = one["size"], other["size"]
-    return rule.reached(F.least(F.shiftright(sizes[0] + sizes[1] - differing, 1), *sizes), *sizes)
+def _visits(mixed: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each `node`, its `size`, and once each `home` of a leader of its cells.
 
+    Those in a cell's largest group visit only the outsiders. A route lists a bounded share of the
+    homes to visit. Cells of one passage have equal routes, and a set follows only one of them.
+    """
+    route = [*CELL, "in_largest", "share"]
+    hosts = F.when(F.col("in_largest"), F.col("outsiders")).otherwise(F.col("members"))
+    shares = F.ceil(hosts / MEMBERS_PER_ROUTE)
+    visited_by = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
+    routes = (
+        mixed.where("leads")
+        .join(homes, "node")
+        .withColumn("in_largest", F.explode(visited_by))
+        .withColumn("share", F.pmod(F.xxhash64("home"), shares))
+        .groupBy(route)
+        .agg(F.sort_array(F.collect_set("home")).alias("homes"))
+    )
+    asking = mixed.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    followed = lookup_join(asking.select("node", "size", *route), routes, route)
+    distinct_routes = followed.select("node", "size", "homes").distinct()
+    return distinct_routes.select("node", "size", F.explode("homes").alias("home")).distinct()
+
+
+def _tiles(homes: DataFrame, visits: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """A row per tile, whose `sets` say of themselves whether each `is_resident`."""
+    parts = F.ceil(F.col("seats") / rule.tile_members)
+    visited = materialize(visits.groupBy("home").agg(_seats()))
+    visitors = lookup_join(visits, visited, "home", weight="seats").select(
+        "node",
+        "home",
+        F.pmod(F.xxhash64("node"), parts).alias("part"),
+        F.lit(False).alias("is_resident"),
+    )
+    residents = homes.join(visited, "home").select(
+        "node", "home", F.explode(F.sequence(F.lit(0), parts - 1)), F.lit(True)
+    )
+    described = sets.select("node", "size", "n_shared", "group", "bitmap")
+    seated = spread(visitors.union(residents).join(described, "node"), *TILE)
+    gathered = F.collect_list(F.struct("is_resident", *described.columns))
+    return seated.groupBy(TILE).agg(gathered.alias("sets")).select("sets")
 
-def _overlaps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for ones, others in batches:
-        overlaps = np.empty(len(ones), np.int64)
-        for row, pair in enumerate(zip(ones, others)):
-            one, other = (np.frombuffer(packed.as_buffer(), np.uint64) for packed in pair)
-            overlaps[row] = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-        yield pa.array(overlaps)
+
+def pairs_of_tile(sets: pa.StructArray, rule: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """Each resident, and the larger visitors from other groups that share enough with anyone."""
+    is_resident, nodes, sizes, n_shared, groups = (
+        sets.field(name).to_numpy(zero_copy_only=False)
+        for name in ("is_resident", "node", "size", "n_shared", "group")
+    )
+    hosts, guests = np.flatnonzero(is_resident)[:, None], np.flatnonzero(~is_resident)
+    ranks = np.argsort(np.lexsort((nodes, sizes)))
+    is_open = (ranks[hosts] < ranks[guests]) & (groups[hosts] != groups[guests])
+    is_open &= rule.reached(np.minimum(n_shared[hosts], n_shared[guests]), sizes[hosts], sizes[guests])
+    return ((hosts[row, 0], guests[is_open[row]]) for row in np.flatnonzero(is_open.any(axis=1)))
+
+
+def _passing_pairs(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+    """Per tile, each resident as `one` with the `others` whose bitmaps leave room for a link."""
+    for sets in (tile.values for batch in batches for tile in batch["sets"]):
+        if not (pairs := list(pairs_of_tile(sets, rule))):
+            continue
+        nodes, sizes = sets.field("node").to_numpy(), sets.field("size").to_numpy()
+        bits, passing = folded(sets.field("bitmap")), []
+        for host, guests in pairs:
+            overlaps = most_overlap(bits[host], sizes[host], bits[guests], sizes[guests])
+            passing.append(nodes[guests[rule.reached(overlaps, sizes[host], sizes[guests])]])
+        if any(counts := list(map(len, passing))):
+            others = list_array(offsets_of(counts), np.concatenate(passing))
+            yield pa.record_batch({"one": nodes[[host for host, _ in pairs]], "others": others})
 
 
 @materialized
-def _links(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Those of the distinct pairs of nodes, `one` and `other`, that link, with their `jaccard`."""
-    pairs = materialize(pairs.distinct())
-    degrees = pairs.select(F.explode(F.array("one", "other")).alias("node")).groupBy("node").count()
-    salt = Salt.if_needed(degrees.where(F.col("count") > rule.tile_members), ["node"], "count")
-    described = F.struct("id", "size", "bitmap", "shingles")
-    for end, side in (("other", "b"), ("one", "a")):
-        rows, lookup = pairs.withColumn("node", F.col(end)), sets.select("node", described.alias(side))
-        if salt:
-            pairs = salt.scatter(rows).join(salt.replicate(lookup), ["node", "_part"]).drop("_part")
-        else:
-            pairs = rows.join(lookup, "node")
-    intersect = F.arrow_udf(_overlaps, "bigint").asNondeterministic()
-    measured = pairs.where(_may_link(rule)).select(
-        "one",
-        "other",
-        F.array("a.id", "b.id").alias("ids"),
-        F.array("a.size", "b.size").alias("sizes"),
-        intersect("a.shingles", "b.shingles").alias("overlap"),
-    )
-    overlap, sizes = F.col("overlap"), (F.col("sizes")[0], F.col("sizes")[1])
-    jaccard = overlap / (sizes[0] + sizes[1] - overlap)
-    return measured.where(rule.reached(overlap, *sizes)).select(
-        "one", "other", "ids", jaccard.alias("jaccard")
-    )
+def _links(homes: DataFrame, visits: DataFrame, sets: DataFrame, roots: DataFrame, rule: Similarity):
+    """The links between residents and their larger visitors that lie in different groups."""
+    tiles = _tiles(homes, materialize(visits), with_groups(sets, roots), rule)
+    passing = tiles.mapInArrow(partial(_passing_pairs, rule=rule), "one bigint, others array<bigint>")
+    return confirmed_links(passing.select("one", F.explode("others").alias("other")), sets, rule)
+
+
+def _connected(signed: DataFrame, roots: DataFrame, rule: Similarity) -> DataFrame:
+    sets = _linkable(signed)
+    members = _members(sets, rule)
+    to_hubs = materialize(members.select("node", "size", F.col("hub").alias("home")).distinct())
+    is_hub = F.col("node") == F.col("home")
+    hub_links = _links(to_hubs.where(is_hub), to_hubs.where(~is_hub), sets, roots, rule)
+    roots = merged_groups(roots, hub_links)
+    mixed = _in_mixed_cells(members, roots)
+    if mixed.isEmpty():
+        return roots
+    homes = _homes(mixed, rule)
+    further = _visits(mixed, homes).join(to_hubs, ["node", "home"], "left_anti")
+    return merged_groups(roots, _links(homes, further, sets, roots, rule))
 
 
-def _linkable(texts: DataFrame) -> DataFrame:
-    return materialize(texts.where(F.size("prefix") > 0))
+@materialized
+def completed_groups(texts: DataFrame, roots: DataFrame, rule: Similarity) -> DataFrame:
+    """The groups `roots`, merged wherever two of these rows of `node` and `text` link."""
+    return _connected(_signed(texts.select("node", "text"), rule), roots, rule)
 
 
 @materialized
-def _grouped_texts(docs: DataFrame, id_col: str, text_col: str, rule: Similarity) -> DataFrame:
-    """Per distinct text its `digest`, `copies` and `size`, and the `first` text of its group."""
-    texts = _distinct_texts(docs, id_col, text_col, rule)
-    sets = _linkable(texts)
-    roots = connected_components(_links(_star_pairs(sets, rule), sets, rule), "one", "other")
-    group = F.coalesce("root", "node")
-    grouped = materialize(sets.drop("shingles").join(roots, "node", "left").withColumn("group", group))
-    further = _links(_tile_pairs(grouped, rule), sets, rule).select("one", "other")
-    roots = connected_components(further.union(roots), "one", "other")
-    identity = F.struct(F.isnull("id").alias("is_nameless"), "id", "digest")
-    placed = texts.join(roots, "node", "left").select(
-        "digest", "copies", "size", group.alias("group"), identity.alias("own")
-    )
-    firsts = placed.groupBy("group").agg(F.min("own").alias("first"), F.count("*").alias("texts"))
-    joined = lookup_join(placed, firsts.where(F.col("texts") > 1), "group", "left", weight="texts")
-    return joined.select("digest", "copies", "size", F.coalesce("first", "own").alias("first"))
+def _first_texts(docs: DataFrame, id_col: str, text_col: str, rule: Similarity) -> DataFrame:
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
+        texts = _signed(distinct_texts(docs, id_col, text_col), rule)
+        return first_texts(texts, _connected(texts, no_groups(docs.sparkSession), rule))
 
 
 def similarity_groups(
@@ -319,13 +289,7 @@ def similarity_groups(
     are returned each time, rows that share only an id are not linked by it, a null id counts as the
     largest, other columns are ignored, and no rows give no rows.
     """
-    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
-        texts = _grouped_texts(docs, id_col, text_col, rule)
-    rows = docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
-    component = F.when(F.col("size") > 0, F.col("first.id")).otherwise(F.col("id"))
-    return lookup_join(rows, texts, "digest", weight="copies").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component.alias("component_id")
-    )
+    return groups_of_rows(docs, _first_texts(docs, id_col, text_col, rule), id_col, text_col)
 
 
 def drop_near_copies(
@@ -335,14 +299,7 @@ def drop_near_copies(
 
     If several have that id, one of them stays. Rows without words are in no group and all stay.
     """
-    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
-        texts = _grouped_texts(docs, id_col, text_col, rule)
-    later_texts = texts.where(F.col("digest") != F.col("first.digest")).select("digest")
-    has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[^ \t-\r]"), F.lit(False))
-    first_copy = F.min_by(whole_row(docs), F.struct(F.isnull(id_col), F.col(id_col))).alias("row")
-    distinct = docs.where(has_words).groupBy(text_digest(text_col).alias("digest")).agg(first_copy)
-    firsts = unpacked(distinct.join(later_texts, "digest", "left_anti"), "row", {})
-    return firsts.union(docs.where(~has_words))
+    return first_rows(docs, _first_texts(docs, id_col, text_col, rule), id_col, text_col)
 
 
 @materialized
@@ -354,7 +311,11 @@ def similar_pairs(
     A text stands under the smallest id of its exact copies. The result grows with the square of a
     group of near copies; `similarity_groups` doesn't, and says how odd rows are treated.
     """
-    sets = _linkable(_distinct_texts(docs, id_col, text_col, rule))
-    links = _links(_tile_pairs(sets.withColumn("group", F.col("node")), rule), sets, rule)
-    ids = F.array_sort("ids")
-    return links.select(ids[0].alias("smaller_id"), ids[1].alias("larger_id"), "jaccard")
+    sets = _linkable(_signed(distinct_texts(docs, id_col, text_col), rule))
+    apart = no_groups(docs.sparkSession)
+    mixed = _in_mixed_cells(_members(sets, rule), apart)
+    homes = _homes(mixed, rule)
+    links = _links(homes, _visits(mixed, homes), sets, apart, rule)
+    ids = F.array_sort(F.array("a.id", "b.id"))
+    named = with_both_ends(links, sets.select("node", "id"), rule)
+    return named.select(ids[0].alias("smaller_id"), ids[1].alias("larger_id"), "jaccard")

@@ -1,52 +1,23 @@
-import random
-from itertools import combinations
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from reelmill.llm import counting
-from reelmill.llm.jaccard import Similarity, drop_near_copies, similar_pairs, similarity_groups
+from reelmill.llm import counting, jaccard
+from reelmill.llm.bitmaps import bitmaps, folded, most_overlap
+from reelmill.llm.jaccard import drop_near_copies, similar_pairs, similarity_groups
+from reelmill.llm.shingles import Similarity, packed_sets
 from reelmill.operators.joins import COMMON_KEY_ROWS
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, with_clashing_columns
+from tests.llm.near_copies import brute_force_groups, brute_force_links, drifting_texts, templated_texts
 
 
-def shingles_of(text: str | None, width: int) -> set:
-    words = tuple((text or "").encode().lower().split())
-    return {words[i : i + width] for i in range(max(len(words) - width, 0) + 1)} if words else set()
-
-
-def brute_force_links(rows, rule: Similarity):
-    sets = [shingles_of(text, rule.shingle_words) for _, text in rows]
-    for one, other in combinations(range(len(rows)), 2):
-        shared, either = len(sets[one] & sets[other]), len(sets[one] | sets[other])
-        if shared and 100 * shared >= round(100 * rule.threshold) * either:
-            yield one, other, shared / either
-
-
-def brute_force_groups(rows, rule: Similarity):
-    groups = [{place} for place in range(len(rows))]
-    for one, other, _ in brute_force_links(rows, rule):
-        merged = groups[one] | groups[other]
-        groups = [merged if place in merged else group for place, group in enumerate(groups)]
-    for (doc_id, text), group in zip(rows, groups):
-        ids = [rows[place][0] for place in group if rows[place][0] is not None]
-        yield doc_id, len(shingles_of(text, rule.shingle_words)), min(ids, default=None)
-
-
-def drifting_texts(count: int) -> list[str]:
-    """Each text is an earlier one slightly changed, so that many similarities lie near any threshold."""
-    draw, texts = random.Random(5), [prose(seed, size).split() for seed, size in enumerate((12, 40, 90))]
-    while len(texts) < count:
-        words = list(draw.choice(texts))
-        place = draw.randrange(len(words))
-        words[place : place + draw.randint(0, 3)] = prose(len(texts), draw.randint(0, 3), "a b").split()
-        texts.append(words)
-    return list(dict.fromkeys(map(" ".join, texts)))
-
-
-@pytest.mark.parametrize("width, threshold", [(5, 0.75), (2, 0.9)])
-def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, width, threshold):
+@pytest.mark.parametrize("width, threshold, team_size", [(5, 0.75, 4096), (2, 0.9, 5)])
+def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, width, threshold, team_size):
     monkeypatch.setattr(counting, "TEXT_BYTES_PER_SHARD", 20_000)
+    monkeypatch.setattr(counting, "BLOCKS_PER_TEAM", team_size)
+    monkeypatch.setattr(jaccard, "MEMBERS_PER_ROUTE", 6)
     rows = list(enumerate(reversed(drifting_texts(250))))
     rule = Similarity(width, threshold, tile_members=8, block_bytes=5000)
     assert_rows(similarity_groups(docs_of(spark, rows), rule), brute_force_groups(rows, rule))
@@ -74,5 +45,37 @@ def test_a_large_group_of_near_copies_with_salted_joins(spark, without_broadcast
     assert_rows(similarity_groups(docs_of(spark, rows)), expected)
 
 
+def test_templated_texts_try_no_pair_twice(spark, monkeypatch):
+    tiles, make_tiles, rule = [], jaccard._tiles, Similarity(tile_members=128)
+
+    def recorded(*arguments):
+        made = make_tiles(*arguments)
+        tiles.extend(tile.values for tile in made.toArrow()["sets"])
+        return made
+
+    monkeypatch.setattr(jaccard, "_tiles", recorded)
+    groups = similarity_groups(docs_of(spark, enumerate(templated_texts(1000, 1500, 35))), rule)
+    assert groups.where("doc_id = component_id").count() == 1000
+    tried = Counter()
+    for tile in tiles:
+        nodes = tile.field("node").to_numpy()
+        for host, guests in jaccard.pairs_of_tile(tile, rule):
+            tried.update(frozenset((nodes[host], guest)) for guest in nodes[guests])
+    assert set(tried.values()) == {1} and len(tried) > 100_000
+    assert sum(map(len, tiles)) < 1000 * 999 / 2 / 5
+
+
+@pytest.mark.parametrize("size, other_size", [(10, 12), (1000, 1300), (8000, 8000), (70_000, 60_000)])
+def test_bitmaps_bound_the_overlap_and_rule_out_disjoint_sets_of_any_size(size, other_size):
+    elements = np.random.default_rng(size).integers(1 << 64, size=size + other_size, dtype=np.uint64)
+    sizes = np.array([size, other_size])
+    for shared in (0, size // 2, min(sizes)):
+        sets = np.r_[elements[:size], elements[size - shared :][:other_size]]
+        bits = folded(packed_sets(*bitmaps(sets, sizes)))
+        (bound,) = most_overlap(bits[0], size, bits[1:], sizes[1:])
+        assert bound >= shared
+        assert Similarity().reached(bound, *sizes) == (shared == min(sizes))
+
+
 def test_no_rows(spark):
     assert similarity_groups(docs_of(spark, [])).isEmpty()
