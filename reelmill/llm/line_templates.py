@@ -8,10 +8,15 @@ any size is shared between tasks and the result doesn't depend on partitioning.
 
 In a large corpus every name recurs, so supports are compared with each other. A line's anchor is the
 last of the tokens, taken by falling support, that a template needs as constants. Its broad template
-makes a variable field of every token much rarer than the anchor. Where that template may be chance, as
-in prose, the narrow one holds, whose fields are only the tokens that hardly recur at all.
+makes a variable field of every token much rarer than the anchor, and its narrow one only of the tokens
+that hardly recur at all.
+
+In a large corpus prose also fills such templates, since lines happen to share common words. So a
+template must beat chance: far more distinct lines must fill it than the frequencies of its constants
+in the leaf predict. A line whose two templates both fail that test stands only for itself.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.columns import join_by_text, text_digest, unpacked
 from reelmill.operators.joins import lookup_join, selective_join
+from reelmill.operators.sums import merge_in_two_levels
 from reelmill.sources.scratch import materialize, materialized, releasing_shuffles
 
 WILDCARD = "<*>"
@@ -28,6 +34,12 @@ ALWAYS_VARIABLE = r"[0-9@]|://"
 
 CONSTANT_SHARE_OF_ANCHOR = 0.5
 
+# No word of prose fills a place in more than this share of the lines. Where all constants of a
+# template exceed it, their frequencies are the template's own doing, and this stands in for them.
+COMMONEST_WORD = 0.25
+
+KINDS = ("broad", "narrow")
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -37,8 +49,10 @@ class TemplateRules:
     short line, or one of mostly variables, says too little to be called a repeat, unless it recurs word
     for word. Blank lines always stay.
 
-    A broad template holds if its anchor is in `least_share` of the leaf's lines, or if its constants go
-    together: that share of the lines with its second rarest constant fill it.
+    A template with variables must be filled by `least_lift` times the distinct lines that chance
+    predicts, and by so many that a line of independent words passes with a probability under
+    `false_alarms`. A broad one also needs its anchor in `least_share` of the leaf's lines, or its
+    constants to go together: that share of the lines with its second rarest constant fill it.
     """
 
     leading_tokens: int = 2
@@ -46,6 +60,8 @@ class TemplateRules:
     least_constants: int = 3
     similarity: float = 0.5
     least_share: float = 0.1
+    least_lift: float = 3.0
+    false_alarms: float = 1e-4
 
 
 def _tokens(line: Column) -> Column:
@@ -87,9 +103,10 @@ def _candidates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _supported_wordings(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each distinct `wording`, its `lines`, its `leaf_lines` and its `fields` of token and support.
+    """Each distinct `wording`, its `lines`, its leaf's lines and wordings, and its `fields`.
 
-    The support is 0 for a token that can't be a constant.
+    A field has a `token`, the `wordings` of the leaf that share it, and its `support`, which is 0 for
+    a token that can't be a constant.
     """
     wordings = materialize(
         candidates.groupBy("leaf", "wording", "tokens").agg(F.count("*").alias("lines"))
@@ -105,31 +122,51 @@ def _supported_wordings(candidates: DataFrame, rules: TemplateRules) -> DataFram
         .where(F.col("support") >= rules.least_documents)
     )
     support = F.coalesce(F.when(F.col("masked") != WILDCARD, F.col("support")), F.lit(0))
-    placed = F.struct("place", "token", support.alias("support"))
-    # All lines of a leaf have its leading tokens, so the highest support is the leaf's size.
+    placed = F.struct("place", "token", support.alias("support"), "wordings")
+    # All lines of a leaf have its leading tokens, so the highest counts are the leaf's own.
     return (
         lookup_join(fields, supported, field, "left", weight="wordings")
         .groupBy("wording", "lines")
-        .agg(F.max("support").alias("leaf_lines"), F.sort_array(F.collect_list(placed)).alias("fields"))
+        .agg(
+            F.max("support").alias("leaf_lines"),
+            F.max("wordings").alias("leaf_wordings"),
+            F.sort_array(F.collect_list(placed)).alias("fields"),
+        )
     )
 
 
+def _template(least_support: Column | int, rules: TemplateRules) -> Column:
+    """The `text` that keeps the tokens of this support, and the log of the `chance` to fill it."""
+
+    def shown(field: Column) -> Column:
+        return F.when(field.support < least_support, WILDCARD).otherwise(field.token)
+
+    def is_evidence(field: Column) -> Column:
+        is_masked = (field.support == 0) & F.isnotnull(field.wordings)
+        return (field.place >= rules.leading_tokens) & (is_masked | (field.support >= least_support))
+
+    counts = F.filter("fields", is_evidence).getField("wordings")
+    leaf = F.col("leaf_wordings")
+    independent = F.aggregate(counts, F.lit(0.0), lambda total, count: total + F.log(count / leaf))
+    is_whole_leaf = F.array_min(counts) > leaf * COMMONEST_WORD
+    chance = F.when(is_whole_leaf, F.size(counts) * math.log(COMMONEST_WORD)).otherwise(independent)
+    text = F.array_join(F.transform("fields", shown), " ")
+    return F.struct(text.alias("text"), chance.alias("chance"))
+
+
 def _shapes(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each wording's `narrow` and `broad` template, and the lines `needed` for the broad one to hold."""
+    """Each wording's `literal` text, and if it has enough constants its `narrow` and `broad` template.
+
+    The broad one must be filled by the lines `needed`.
+    """
     ranked, anchor = F.col("ranked"), F.col("anchor")
     enough = F.greatest(F.lit(max(rules.least_constants, 1)), F.ceil(F.size(ranked) * rules.similarity))
     is_telling = anchor > 0
     bar = anchor * CONSTANT_SHARE_OF_ANCHOR
-
-    def template(least_support: Column | int) -> Column:
-        def shown(field: Column) -> Column:
-            return F.when(is_telling & (field.support < least_support), WILDCARD).otherwise(field.token)
-
-        return F.array_join(F.transform("fields", shown), " ")
-
     constants = F.size(F.filter(ranked, lambda support: support >= bar))
     second_rarest = F.coalesce(F.get(ranked, constants - 2), "leaf_lines")
     is_rare = anchor < F.col("leaf_lines") * rules.least_share
+    needed = F.when(is_rare, second_rarest * rules.least_share).otherwise(0.0)
     return (
         wordings.withColumn("ranked", F.sort_array("fields.support", asc=False))
         .withColumn("anchor", F.coalesce(F.get(ranked, enough.cast("int") - 1), F.lit(0)))
@@ -137,44 +174,88 @@ def _shapes(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
         .select(
             "wording",
             "lines",
-            template(1).alias("narrow"),
-            template(bar).alias("broad"),
-            F.when(is_rare, second_rarest * rules.least_share).otherwise(0).alias("needed"),
+            "leaf_wordings",
+            F.array_join("fields.token", " ").alias("literal"),
+            F.when(is_telling, _template(1, rules).withField("needed", F.lit(0.0))).alias("narrow"),
+            F.when(is_telling, _template(bar, rules).withField("needed", needed)).alias("broad"),
         )
     )
 
 
+def _beats_chance(rules: TemplateRules) -> Column:
+    """Whether so many of the leaf's other wordings can hardly fill a wording's template by `chance`.
+
+    That is Chernoff's bound, with allowance for every way to pick constants among its `free_tokens`.
+    """
+    trials, hits = F.col("leaf_wordings") - 1, F.col("wordings") - 1
+    share, log_chance = F.try_divide(hits, trials), F.col("chance")
+    log_lift = F.log(share) - log_chance
+    misses = F.coalesce((trials - hits) * (F.log1p(-share) - F.log1p(-F.exp(log_chance))), F.lit(0.0))
+    least_surprise = F.col("free_tokens") * math.log(2) - math.log(rules.false_alarms)
+    is_surprising = hits * log_lift + misses >= least_surprise
+    return F.coalesce(is_surprising & (log_lift >= math.log(rules.least_lift)), F.lit(False))
+
+
 def _templates(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each distinct `wording`, its `template` and how many candidate `lines` have it."""
+    """The wordings that may recur: their `lines`, and their template's `text` and hash, `template`."""
     shapes = materialize(_shapes(_supported_wordings(candidates, rules), rules))
-    totals = shapes.groupBy("broad").agg(F.sum("lines").alias("filled"), F.count("*").alias("wordings"))
-    template = F.when(F.col("filled") >= F.col("needed"), F.col("broad")).otherwise(F.col("narrow"))
-    joined = lookup_join(shapes, totals, "broad", weight="wordings")
-    return materialize(joined.select("wording", "lines", template.alias("template")))
+    broad, narrow = (F.col(kind).withField("is_broad", F.lit(kind == "broad")) for kind in KINDS)
+    differ = F.col("broad.text") != F.col("narrow.text")
+    offers = (
+        shapes.where(F.isnotnull("narrow"))
+        .select("*", F.inline(F.when(differ, F.array(broad, narrow)).otherwise(F.array(narrow))))
+        .withColumn("template", F.xxhash64("text"))
+    )
+    free_tokens = F.size(F.split("text", " ")) - rules.leading_tokens
+    totals = merge_in_two_levels(
+        offers.withColumns({"wordings": F.lit(1), "filled": F.col("lines"), "free_tokens": free_tokens}),
+        ["template"],
+        wordings=F.sum,
+        filled=F.sum,
+        **dict.fromkeys(["leaf_wordings", "free_tokens", "chance"], F.max),
+    )
+    judged = totals.select("template", "wordings", "filled", _beats_chance(rules).alias("holds"))
+    held = selective_join(offers, judged, "template", F.col("holds"), weight="wordings")
+    choices = held.where("filled >= needed").select("wording", "lines", "is_broad", "text")
+    repeats = shapes.where(F.col("lines") >= rules.least_documents)
+    broadest = F.max(F.struct("is_broad", "text")).getField("text").alias("text")
+    return materialize(
+        choices.union(repeats.select("wording", "lines", F.lit(None), "literal"))
+        .groupBy("wording", "lines")
+        .agg(broadest)
+        .withColumn("template", F.xxhash64("text"))
+    )
+
 
+def _boilerplate(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules):
+    """The wordings' templates, the distinct texts' lines that fill one, and the templates that recur.
 
-def _boilerplate(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules) -> DataFrame:
-    """Each line of a distinct text that fills a recurring template, and the template's `first` text."""
+    A recurring `template` has its `n_documents`, its `n_lines` and its `first` text.
+    """
     candidates = materialize(_candidates(_lines_in_leaves(docs, id_col, text_col, rules), rules))
+    templates = _templates(candidates, rules)
     lines = candidates.select("digest", "line_no", "id", "wording")
-    filled = materialize(lookup_join(lines, _templates(candidates, rules), "wording", weight="lines"))
-    recurring = (
-        filled.groupBy("template")
-        .agg(
-            F.count_distinct("digest").alias("n_documents"),
-            F.count("*").alias("n_lines"),
-            F.min(F.struct(F.isnull("id"), "id", "digest")).getField("digest").alias("first"),
-        )
-        .where(F.col("n_documents") >= rules.least_documents)
+    filled = materialize(
+        lookup_join(lines, templates.drop("text"), "wording", weight="lines")
+        .groupBy("template", "digest", "id")
+        .agg(F.collect_list("line_no").alias("line_nos"))
+    )
+    counted = filled.select(
+        "template",
+        F.lit(1).alias("n_documents"),
+        F.size("line_nos").alias("n_lines"),
+        F.struct(F.isnull("id").alias("is_nameless"), "id", "digest").alias("first"),
     )
-    return lookup_join(filled, recurring, "template", weight="n_lines")
+    totals = merge_in_two_levels(counted, ["template"], n_documents=F.sum, n_lines=F.sum, first=F.min)
+    return templates, filled, totals.where(F.col("n_documents") >= rules.least_documents)
 
 
 @materialized
 def _lines_to_drop(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules, spare_first: bool):
-    lines = _boilerplate(docs, id_col, text_col, rules)
-    lines = lines.where(F.col("digest") != F.col("first")) if spare_first else lines
-    return lines.groupBy("digest").agg(F.collect_list("line_no").alias("dropped"))
+    _, filled, recurring = _boilerplate(docs, id_col, text_col, rules)
+    lines = lookup_join(filled, recurring, "template", weight="n_documents")
+    lines = lines.where(F.col("digest") != F.col("first.digest")) if spare_first else lines
+    return lines.groupBy("digest").agg(F.flatten(F.collect_list("line_nos")).alias("dropped"))
 
 
 @materialized
@@ -186,11 +267,9 @@ def recurring_templates(
     text_col: str = "text",
 ) -> DataFrame:
     """Each `template` that `drop_template_lines` removes, with its `n_documents` and `n_lines`."""
-    return (
-        _boilerplate(docs, id_col, text_col, rules)
-        .select("template", "n_documents", "n_lines")
-        .distinct()
-    )
+    templates, _, recurring = _boilerplate(docs, id_col, text_col, rules)
+    named = recurring.join(templates.select("template", "text").distinct(), "template")
+    return named.select(F.col("text").alias("template"), "n_documents", "n_lines")
 
 
 def drop_template_lines(
@@ -208,6 +287,9 @@ def drop_template_lines(
     the same result. With `spare_first` a template's lines stay in the text with the smallest id
     (nulls last, ties by digest), so that no content leaves the corpus altogether.
 
+    The leading tokens choose a line's leaf, so a template with a variable word among them, such as a
+    name, goes unnoticed. Rules with fewer `leading_tokens` find it, at the price of larger leaves.
+
     A null text stays null with 0 lines, an empty text is one empty line, and a text that loses all
     its lines becomes empty. Texts of any length are read whole. Every row is kept, repeated ones
     too, with all its columns, except that any named like the new ones are replaced. No rows give

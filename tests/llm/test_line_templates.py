@@ -2,8 +2,10 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.llm import queries
 from reelmill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
@@ -103,6 +105,35 @@ def test_rare_templates_go_beside_a_common_one_of_their_leaf(spark, without_broa
     assert_rows(recurring_templates(docs), expected)
 
 
+def zipf_lines(count: int, opening: str, words: int, vocabulary: int) -> list[str]:
+    """Distinct lines of independent words, the n-th commonest of which has the weight 1 / n."""
+    draw, lines = random.Random(count), {}
+    as_letters = str.maketrans("0123456789", "abcdefghij")
+    names = [f"w{rank}".translate(as_letters) for rank in range(vocabulary)]
+    weights = list(accumulate(1 / rank for rank in range(1, vocabulary + 1)))
+    while len(lines) < count:
+        lines[opening + " ".join(draw.choices(names, cum_weights=weights, k=words))] = None
+    return list(lines)
+
+
+@pytest.mark.parametrize("count", [2000, 50_000])
+def test_lines_that_share_common_words_by_chance_stay_at_any_size(spark, count):
+    kinds = [("", 6, 5000), ("It was ", 4, 5000), ("We saw ", 4, 100), ("So it is ", 5, 1000)]
+    unique = [line for kind in kinds for line in zipf_lines(count, *kind)]
+    planted = [byline(n, "It was written by {} {}") for n in range(count // 50)]
+    docs = docs_of(spark, enumerate(unique + planted))
+    dropped = {row.doc_id for row in drop_template_lines(docs).where("n_dropped > 0").collect()}
+    boilerplate = set(range(len(unique), len(unique) + len(planted)))
+    assert boilerplate <= dropped and len(dropped - boilerplate) < 0.001 * count
+
+
+def test_a_leading_name_hides_a_template_unless_no_token_leads(spark):
+    docs = docs_of(spark, [(n, byline(n, "{} liked this post by {}")) for n in range(500)])
+    assert recurring_templates(docs).agg(F.sum("n_lines")).first()[0] < 250
+    found = recurring_templates(docs, TemplateRules(leading_tokens=0))
+    assert_rows(found, [("<*> liked this post by <*>", *[docs.select("text").distinct().count()] * 2)])
+
+
 def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
     def masked(token: str) -> str:
         return "<*>" if re.search("[0-9@]|://", token) else token
@@ -114,27 +145,48 @@ def brute_force(texts: list[str], rules: TemplateRules) -> list[str]:
 
     lines = [(text, line) for text in set(texts) for line in text.split("\n")]
     support = Counter(field for _, line in lines for field in fields(line))
+    wordings = Counter(" ".join(line.split()) for _, line in lines)
+    spread = Counter(field for wording in wordings for field in fields(wording))
 
-    def shapes(line: str) -> tuple[str, str, float]:
+    def offers(line: str) -> dict[str, tuple[float, float]]:
+        """The broad and then the narrow template, with the chance to fill it and the lines needed."""
         counts = [support[f] * (f[2] != "<*>") for f in fields(line)]
         ranked = sorted((count for count in counts if count >= rules.least_documents), reverse=True)
         enough = max(rules.least_constants, math.ceil(rules.similarity * len(counts)))
         if len(ranked) < enough:
-            return " ".join(line.split()), " ".join(line.split()), 0
-        anchor = ranked[enough - 1]
+            return {}
+        anchor, leaf, found = ranked[enough - 1], fields(line)[0], {}
         kept = [count for count in ranked if 2 * count >= anchor]
-        narrow, broad = (
-            " ".join(word if count in constants else "<*>" for word, count in zip(line.split(), counts))
-            for constants in (ranked, kept)
-        )
-        is_rare = anchor < rules.least_share * support[fields(line)[0]]
-        return narrow, broad, is_rare * rules.least_share * kept[-2]
-
-    filled = Counter(shapes(line)[1] for _, line in lines)
+        is_rare = anchor < rules.least_share * support[leaf]
+        for constants, needed in ((kept, is_rare * rules.least_share * kept[-2]), (ranked, 0)):
+            shares = [
+                spread[f] / spread[leaf]
+                for f, count in list(zip(fields(line), counts))[rules.leading_tokens :]
+                if count in constants or (not count and support[f] >= rules.least_documents)
+            ]
+            chance = 0.25 ** len(shares) if min(shares) > 0.25 else math.prod(shares)
+            text = " ".join(word if n in constants else "<*>" for word, n in zip(line.split(), counts))
+            found[text] = chance, needed
+        return found
+
+    fillers = defaultdict(list)
+    for wording in wordings:
+        for text in offers(wording):
+            fillers[text].append(wording)
+
+    def beats_chance(text: str) -> bool:
+        chance = max(offers(wording)[text][0] for wording in fillers[text])
+        trials, hits = spread[fields(fillers[text][0])[0]] - 1, len(fillers[text]) - 1
+        outcomes = (hits, chance), (trials - hits, 1 - chance)
+        tail = math.exp(-sum(n * math.log(n / trials / p) for n, p in outcomes if n))
+        ways = 2 ** (len(text.split()) - rules.leading_tokens)
+        return hits >= rules.least_lift * trials * chance and tail * ways <= rules.false_alarms
 
     def template(line: str) -> str:
-        narrow, broad, needed = shapes(line)
-        return broad if filled[broad] >= needed else narrow
+        for text, (_, needed) in offers(line).items():
+            if beats_chance(text) and sum(map(wordings.get, fillers[text])) >= needed:
+                return text
+        return " ".join(line.split())
 
     holders = defaultdict(set)
     for text, line in lines:
@@ -155,6 +207,9 @@ def test_random_lines_against_brute_force(spark):
         )
 
     def line() -> str:
+        if draw.random() < 0.1:
+            form = draw.choice(["on by {} said the {}", "on by {} at {} noon", "at at one {} of us"])
+            return form.format(prose(draw.random(), 1), token())
         return " ".join(token() for _ in range(draw.randint(0, 6)))
 
     texts = ["\n".join(line() for _ in range(8)) for _ in range(200)]
