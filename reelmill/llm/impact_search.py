@@ -1,42 +1,68 @@
 """Exact top-k inner-product search over an impact-ordered index, score at a time.
 
-The index is cut into shards of rows. In a shard every component is quantised to a small signed
-impact, and the rows with one impact in one dimension form a posting segment. Queries add up the
-segments from the highest impacts down. What is still unread of a row, quantisation error included,
-can change its score by at most the product of its norm and the query's. A query stops once that
-proves all but a few rows to lie below k scores that it knows exactly, and those few are rescored
-from their real components. Shards and blocks of queries meet in tiles, so memory is bounded.
+The index is cut into shards of rows. In a shard every non-zero component is quantised to a small signed
+impact. The rows with one impact in one dimension form a posting segment, which stores the least and
+greatest of their components. A query reads the segments in descending order of what they can do to a
+score, and adds that to the accumulators of their rows alone. The unread segments bound what any row
+can still gain. The query stops once that proves all but a few rows to lie below k scores that it knows
+exactly, and those few are rescored from their real components.
+
+The shards stay where they are stored. Queries pass over them in broadcast blocks of bounded size, and
+carry their k best scores from shard to shard, so that the proofs come ever sooner.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import list_array, places_within, struct_array
+from reelmill.llm.arrays import list_array, offsets_of, places_within, ranges, struct_array
+from reelmill.llm.columns import small_batches
 from reelmill.operators.ordering import top_per_group
-from reelmill.operators.sizing import shuffle_partitions, spread
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import materialize, materialized, scratch_path
 
 SHARD_ROWS = 4096
-BLOCK_QUERIES = 256
-PAIRS_AT_ONCE = 1 << 15
-
-HIGHEST_IMPACT = 31
-# A proof is tried after the segments down to each of these impacts.
-PAUSES = (8, 4, 2, 1)
-# Rescoring a row costs about as much as reading this many rows' postings in one more step.
-ROWS_PER_RESCORE = 64
-# Far above the rounding error of the bounds, which are doubles.
+MOST_SHARD_ROWS = 1 << 16
+BLOCK_QUERIES = 1 << 14
+BLOCK_COMPONENTS = 1 << 21
+
+HIGHEST_IMPACT = 127
+# A segment that lowers scores proves less than one that raises them as much, and counts this share.
+LOSS_WEIGHT = 0.25
+# A proof is tried after each of so many equal shares of a query's postings, if they are that large.
+STEPS, LEAST_STEP_POSTINGS = 16, 256
+# A query stops when no more than k rows and this share of the shard may still be among its best.
+RESCORED_SHARE = 1 / 40
+# Far above the relative rounding error of the bounds, which are doubles.
 SLACK = 1e-9
 
 INDEX_SCHEMA = (
-    "ids array<bigint>, width int, components array<bigint>, step bigint, "
-    "segments array<struct<impact: int, dimension: int, rows: array<int>>>"
+    "ids array<bigint>, width int, components binary, postings binary, "
+    "segments array<struct<dimension: bigint, least: bigint, greatest: bigint, size: bigint>>"
 )
+FOUND_SCHEMA = "query_id bigint, variant bigint, vec_id bigint, score bigint"
+
+
+class Effort:
+    """What searches have cost, summed over queries. A task that runs twice counts twice throughout."""
+
+    def __init__(self, spark: SparkSession):
+        self.postings_read, self.postings, self.rows_rescored, self.rows = (
+            spark.sparkContext.accumulator(0) for _ in range(4)
+        )
+
+    @property
+    def share_read(self) -> float:
+        return self.postings_read.value / max(self.postings.value, 1)
+
+    @property
+    def share_rescored(self) -> float:
+        return self.rows_rescored.value / max(self.rows.value, 1)
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
@@ -45,34 +71,37 @@ def fixed_point(vector: Column, scale: int) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """Vectors are filled up with zeros, or cut, to one width. Neither changes an inner product."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 1)), np.int64)
-    matrix[np.repeat(np.arange(len(vectors)), lengths), places_within(lengths)] = vectors.flatten()
-    if np.square(matrix, dtype=np.float64).sum(axis=1).max() >= 2.0**62:
+def _checked(vectors: np.ndarray) -> np.ndarray:
+    if np.square(vectors, dtype=np.float64).sum(axis=-1).max() >= 2.0**62:
         raise ValueError("a vector is so long that its scores may not fit in 64 bits")
-    return matrix[:, :width]
+    return vectors
 
 
 def _shard(rows: pa.Table) -> pa.RecordBatch:
-    rows = rows.sort_by("id")
-    vectors = _matrix(rows["vector"].combine_chunks())
-    step = max(1, -(-int(np.abs(vectors).max()) // HIGHEST_IMPACT))
-    impacts = np.rint(vectors / step).astype(np.int32)
-    places, dimensions = np.nonzero(impacts)
-    impacts = impacts[places, dimensions]
+    """Vectors are filled up with zeros to one width, and kept in the narrowest type that holds them."""
+    lists = rows["vector"].combine_chunks()
+    lengths = lists.value_lengths().to_numpy()
+    vectors = np.zeros((len(rows), max(lengths.max(), 1)), np.int64)
+    vectors[np.repeat(np.arange(len(rows)), lengths), places_within(lengths)] = lists.flatten()
+    largest = int(np.abs(_checked(vectors)).max())
+    places, dimensions = np.nonzero(vectors)
+    values = vectors[places, dimensions]
+    impacts = np.sign(values) * -(-np.abs(values) * HIGHEST_IMPACT // max(largest, 1))
     order = np.lexsort((dimensions, impacts, -np.abs(impacts)))
-    impacts, dimensions = impacts[order], dimensions[order].astype(np.int32)
+    values, impacts, dimensions = values[order], impacts[order], dimensions[order]
     starts = np.flatnonzero(np.diff(impacts, prepend=0) | np.diff(dimensions, prepend=0))
-    postings = list_array(np.r_[starts, len(order)], places[order].astype(np.int32))
-    segments = struct_array(impact=impacts[starts], dimension=dimensions[starts], rows=postings)
+    segments = struct_array(
+        dimension=dimensions[starts],
+        least=np.minimum.reduceat(values, starts),
+        greatest=np.maximum.reduceat(values, starts),
+        size=np.diff(starts, append=len(values)),
+    )
     return pa.record_batch(
         {
             "ids": list_array([0, len(rows)], rows["id"].combine_chunks()),
             "width": pa.array([vectors.shape[1]], pa.int32()),
-            "components": list_array([0, vectors.size], vectors.ravel()),
-            "step": [step],
+            "components": [vectors.astype(np.min_scalar_type(-largest - 1)).tobytes()],
+            "postings": [places[order].astype(np.uint16).tobytes()],
             "segments": list_array([0, len(segments)], segments),
         }
     )
@@ -96,6 +125,8 @@ def build_index(
     Rows with a null id, vector or component take no part. Repeated rows are indexed each time,
     other columns are ignored, and no rows give an empty index. It can be stored and searched again.
     """
+    if not 1 <= shard_rows <= MOST_SHARD_ROWS:
+        raise ValueError(f"shard_rows must be from 1 to {MOST_SHARD_ROWS}")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
@@ -107,88 +138,105 @@ def build_index(
         if waiting:
             yield _shard(waiting)
 
-    shards = _usable(vectors, id_col, vector_col).mapInArrow(build, INDEX_SCHEMA)
-    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
+    return materialize(_usable(vectors, id_col, vector_col).mapInArrow(build, INDEX_SCHEMA))
+
+
+class Query:
+    """A query on its way through a task's shards, with the `k` best rows so far."""
+
+    def __init__(self, own_id: int, vector: np.ndarray, k: int):
+        self.id, self.vector, self.k = own_id, _checked(vector), k
+        self.best_ids = self.best_scores = np.empty(0, np.int64)
+
+    def bar(self, further_scores: np.ndarray) -> float:
+        """A score that k rows are known to reach."""
+        known = np.sort(np.concatenate([self.best_scores, further_scores]))
+        return known[-self.k] if len(known) >= self.k else -math.inf
+
+    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids, scores = np.concatenate([self.best_ids, ids]), np.concatenate([self.best_scores, scores])
+        best = np.lexsort((ids, -scores))[: self.k]
+        self.best_ids, self.best_scores = ids[best], scores[best]
 
 
 class Shard:
     """One row of the index, opened for searching."""
 
     def __init__(self, row: pa.StructScalar):
-        self.ids = row["ids"].values.to_numpy()
-        self.vectors = row["components"].values.to_numpy().reshape(len(self.ids), row["width"].as_py())
-        self.step = row["step"].as_py()
-        self.segments = row["segments"].values
-
-    def _postings(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The rows, dimensions and quantised values of the segments between one pause and the next."""
-        impacts, dimensions, rows = self.segments.flatten()
-        impacts, dimensions, sizes = map(np.asarray, (impacts, dimensions, rows.value_lengths()))
-        first = 0
-        for pause in PAUSES:
-            part = slice(first, np.searchsorted(-np.abs(impacts), -pause, "right"))
-            values = np.repeat(impacts[part], sizes[part]) * float(self.step)
-            yield rows[part].flatten().to_numpy(), np.repeat(dimensions[part], sizes[part]), values
-            first = part.stop
-
-    def _exact(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        parts = [slice(first, first + PAIRS_AT_ONCE) for first in range(0, len(rows) + 1, PAIRS_AT_ONCE)]
-        return np.concatenate(
-            [np.einsum("ij,ij->i", queries[asking[p]], self.vectors[rows[p]]) for p in parts]
+        self.ids, width = row["ids"].values.to_numpy(), row["width"].as_py()
+        components = row["components"].as_buffer()
+        kind = f"i{components.size // (len(self.ids) * width)}"
+        self.vectors = np.frombuffer(components, kind).reshape(-1, width)
+        self.postings = np.frombuffer(row["postings"].as_buffer(), np.uint16).astype(np.intp)
+        self.dimensions, self.least, self.greatest, self.sizes = (
+            field.to_numpy() for field in row["segments"].values.flatten()
         )
-
-    def _bar(self, queries: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
-        """A score that k rows are known to reach: the least exact one of each query's leaders."""
-        if k > len(self.ids):
-            return np.full(len(queries), -np.inf)
-        leaders = np.argpartition(sums, -k, axis=1)[:, -k:]
-        asking = np.repeat(np.arange(len(queries)), k)
-        exact = self._exact(queries, asking, leaders.ravel()).reshape(-1, k)
-        return np.where(np.take_along_axis(sums, leaders, axis=1) > -np.inf, exact, -np.inf).min(axis=1)
-
-    def possible_members(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """The (query, row) pairs that no bound could rule out of the top k."""
-        sums = np.where(query_ids[:, None] == self.ids, -np.inf, 0.0)
-        weights, unread = queries.astype(float), self.vectors.astype(float)
-        active, query_norms = np.arange(len(queries)), np.linalg.norm(weights, axis=1)
-        rounding = SLACK * np.linalg.norm(unread, axis=1).max()
-        found = []
-        for pause, (rows, dimensions, values) in zip(PAUSES, self._postings()):
-            read = np.zeros_like(unread)
-            read[rows, dimensions] = values
-            unread -= read
-            sums += weights[active] @ read.T
-            best = np.outer(query_norms[active], np.linalg.norm(unread, axis=1) + rounding)
-            best += sums
-            # A finite bar keeps out the query's own rows, whose sums are minus infinity.
-            bar = np.maximum(self._bar(queries[active], sums, k), np.finfo(float).min)
-            possible = best >= bar[:, None]
-            is_few = np.count_nonzero(possible, axis=1) <= k + len(self.ids) // ROWS_PER_RESCORE
-            stops = is_few | (pause == PAUSES[-1])
-            asking, members = np.nonzero(possible[stops])
-            found.append(np.stack([active[stops][asking], members]))
-            active, sums = active[~stops], sums[~stops]
-            if not len(active):
+        self.starts, self.terms = offsets_of(self.sizes), np.count_nonzero(self.vectors, axis=1)
+
+    def _pauses(self, order: np.ndarray) -> np.ndarray:
+        """After how many of these segments a proof is tried: before the first, and at last after all."""
+        read = offsets_of(self.sizes[order])
+        steps = min(max(read[-1] // LEAST_STEP_POSTINGS, 1), STEPS)
+        return np.searchsorted(read, np.arange(steps + 1) * read[-1] // steps)
+
+    def possible_members(self, query: Query, weights: np.ndarray) -> tuple[np.ndarray, int]:
+        """The rows that no bound rules out of the query's best, and the postings read to prove it."""
+        factors = weights[self.dimensions].astype(float)
+        ceilings = np.maximum(factors * self.least, factors * self.greatest)
+        order = np.argsort(np.minimum(-ceilings, LOSS_WEIGHT * ceilings))[: np.count_nonzero(factors)]
+        terms, slack = np.minimum(self.terms, np.count_nonzero(weights)), SLACK * np.abs(ceilings).sum()
+        sums, hits = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.intp)
+        possible, done = np.flatnonzero(self.ids != query.id), 0
+        for pause in self._pauses(order):
+            step, unread, done = order[done:pause], order[pause:], pause
+            rows = self.postings[ranges(self.starts[step], self.sizes[step])]
+            np.add.at(sums, rows, np.repeat(ceilings[step], self.sizes[step]))
+            np.add.at(hits, rows, 1)
+            # A row can gain only in the dimensions in which it hasn't been seen, at best the richest.
+            left = np.zeros(len(weights))
+            np.maximum.at(left, self.dimensions[unread], ceilings[unread])
+            most_gain = np.concatenate([[0], np.cumsum(np.sort(left)[::-1])]) + slack
+            bounds = sums[possible] + most_gain[terms[possible] - hits[possible]]
+            leaders = possible
+            if len(possible) > query.k:
+                leaders = possible[np.argpartition(sums[possible], -query.k)[-query.k :]]
+            possible = possible[bounds >= query.bar(self.vectors[leaders] @ weights)]
+            if len(possible) <= query.k + RESCORED_SHARE * len(self.ids):
                 break
-        return np.concatenate(found, axis=1)
-
-    def search(self, block: pa.StructArray, k: int) -> pa.RecordBatch:
-        query_ids = block.field("id").to_numpy()
-        queries = _matrix(block.field("vector"), self.vectors.shape[1])
-        asking, rows = self.possible_members(query_ids, queries, k)
-        scores = self._exact(queries, asking, rows)
-        order = np.lexsort((rows, -scores, asking))
-        best = order[places_within(np.bincount(asking, minlength=len(block))) < k]
-        return pa.record_batch(
+        return possible, int(hits.sum())
+
+    def search(self, query: Query, effort: Effort) -> None:
+        """Offer the query those rows of this shard that may be among its best, with exact scores."""
+        weights = np.zeros(self.vectors.shape[1], np.int64)
+        weights[: len(query.vector)] = query.vector[: len(weights)]
+        members, postings_read = self.possible_members(query, weights)
+        query.offer(self.ids[members], self.vectors[members] @ weights)
+        effort.postings_read.add(postings_read)
+        effort.postings.add(len(self.postings))
+        effort.rows_rescored.add(len(members))
+        effort.rows.add(len(self.ids))
+
+
+def _search(batches: Iterator[pa.RecordBatch], block: Broadcast, k: int, effort: Effort):
+    """Take a block of queries through all shards of a task."""
+    asked = block.value
+    queries = [Query(n.as_py(), v.values.to_numpy(), k) for n, v in zip(asked["id"], asked["vector"])]
+    for shard in (Shard(row) for batch in batches for row in batch.to_struct_array()):
+        for query in queries:
+            shard.search(query, effort)
+    if queries:
+        owners = np.repeat(np.arange(len(queries)), [len(query.best_ids) for query in queries])
+        yield pa.record_batch(
             {
-                "query_id": query_ids[asking[best]],
-                "variant": block.field("variant").take(asking[best]),
-                "vec_id": self.ids[rows[best]],
-                "score": scores[best],
+                "query_id": asked["id"].to_numpy()[owners],
+                "variant": owners,
+                "vec_id": np.concatenate([query.best_ids for query in queries]),
+                "score": np.concatenate([query.best_scores for query in queries]),
             }
         )
 
 
+@materialized
 def search_index(
     index: DataFrame,
     queries: DataFrame,
@@ -197,35 +245,34 @@ def search_index(
     id_col: str = "vec_id",
     vector_col: str = "vector",
     block_queries: int = BLOCK_QUERIES,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """Each query's `k` highest inner products, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
+    The queries are measured, and dealt into blocks of about `block_queries` and two million components
+    at most. The index is read once per block and never shuffled. An `effort` is told what was read.
+
     Ties go to the smaller id, and rows with the query's own id are no candidates. A shorter vector,
     an empty one too, counts as filled up with zeros. Queries with a null id, vector or component take
     no part, repeated ones are answered once, and an id with several vectors gets a list for each.
     Other columns are ignored, and no queries or an empty index give no rows. A vector with a norm of
     2^31 or more is refused, as its scores could overflow.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    spark = index.sparkSession
     asked = materialize(_usable(queries, id_col, vector_col).distinct())
-    n_blocks = max(1, math.ceil(asked.count() / block_queries))
-    # Shards are dealt into lanes, so that even one block of queries keeps the whole cluster busy.
-    n_lanes = max(1, min(index.count(), math.ceil(4 * shuffle_partitions(index) / n_blocks)))
-    blocks = (
-        asked.withColumn("variant", F.xxhash64("vector"))
-        .groupBy(F.pmod(F.xxhash64("id", "vector"), n_blocks).alias("block"))
-        .agg(F.collect_list(F.struct("id", "variant", "vector")).alias("queries"))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)).cast("array<bigint>")))
-    )
-    shards = index.withColumn("lane", F.pmod(F.xxhash64("shard"), n_lanes)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>"))
-    )
-    tile = ["block", "lane"]
-    tiles = spread(shards, *tile).join(spread(blocks, *tile).hint("shuffle_hash"), tile)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (Shard(row).search(row["queries"].values, k) for row in batch.to_struct_array())
-
-    found = tiles.mapInArrow(search, "query_id bigint, variant bigint, vec_id bigint, score bigint")
-    best = top_per_group(found, ["query_id", "variant"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    count, components = asked.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    blocks = math.ceil(max(1, count / block_queries, (components or 0) / BLOCK_COMPONENTS))
+    path = scratch_path(spark, "found")
+    for number in range(blocks):
+        is_due = F.pmod(F.xxhash64("id", "vector"), blocks) == number
+        block = spark.sparkContext.broadcast(asked.where(is_due).toArrow())
+        search = partial(_search, block=block, k=k, effort=effort or Effort(spark))
+        found = index.mapInArrow(search, FOUND_SCHEMA)
+        best = top_per_group(found, ["variant"], [F.desc("score"), "vec_id"], k)
+        with small_batches(spark):
+            best.write.parquet(path, mode="append")
+        block.destroy()
+    found = spark.read.schema(best.schema).parquet(path)
+    return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

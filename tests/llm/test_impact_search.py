@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.llm.impact_search import Shard, build_index, fixed_point, search_index
+from reelmill.llm.impact_search import Effort, build_index, fixed_point, search_index
 from tests.comparing import assert_rows
 from tests.llm.corpora import table_of, with_clashing_columns
 
@@ -34,12 +34,28 @@ def test_equal_to_brute_force_with_ties_and_copies(spark, spread):
     assert_rows(found, brute_force(rows, asked, 5))
 
 
-def test_the_proof_leaves_few_rows_to_rescore(spark):
-    vectors = np.random.default_rng(0).normal(0, 32, (3000, 64)).astype(int)
-    index = build_index(vectors_of(spark, enumerate(vectors.tolist())).coalesce(1)).toArrow()
-    shard = Shard(index.to_struct_array()[0])
-    asking, _ = shard.possible_members(np.arange(20), vectors[:20], 5)
-    assert 5 * 20 <= len(asking) < 0.03 * 3000 * 20
+@pytest.mark.parametrize("is_sparse, most_read", [(False, 0.65), (True, 0.05)])
+def test_the_proof_leaves_postings_unread_and_few_rows_to_rescore(spark, is_sparse, most_read):
+    random = np.random.default_rng(0)
+    vectors = random.normal(0, 32, (3000, 64))
+    if is_sparse:
+        vectors = random.lognormal(3, 1, vectors.shape) * (random.random(vectors.shape) < 0.15)
+    rows, effort = list(enumerate(vectors.astype(int).tolist())), Effort(spark)
+    index = build_index(vectors_of(spark, rows).coalesce(1))
+    found = search_index(index, vectors_of(spark, rows[:20]), 5, effort=effort)
+    assert_rows(found, brute_force(rows, rows[:20], 5))
+    assert 5 * 20 <= effort.rows_rescored.value < 0.03 * 3000 * 20
+    assert 0 < effort.share_read < most_read
+
+
+def test_scores_carried_from_an_earlier_shard_spare_a_weak_one_any_reading(spark):
+    vectors = np.random.default_rng(0).integers(1, 9, (400, 16))
+    vectors[:100] *= 1000
+    rows, effort = list(enumerate(vectors.tolist())), Effort(spark)
+    index = build_index(vectors_of(spark, rows).coalesce(1), shard_rows=100)
+    found = search_index(index, vectors_of(spark, rows[:3]), 5, effort=effort)
+    assert_rows(found, brute_force(rows, rows[:3], 5))
+    assert effort.share_read <= 0.25
 
 
 def test_unusable_rows_take_no_part(spark):
