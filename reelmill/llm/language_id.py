@@ -1,7 +1,9 @@
 """Which language a text is in, from a recurrent network that labels each of its bytes."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,55 +14,80 @@ from pyspark.sql import functions as F
 from reelmill.llm import recurrent
 from reelmill.llm.arrays import list_array, places_within, struct_array, text_bytes
 from reelmill.llm.columns import text_function, valid_text, with_fields
+from reelmill.llm.familiarity import IS_LETTER_BYTE, familiarity, known_runs
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import top_per_group
+from reelmill.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 OVERSAMPLING = 2
-EXCERPT_CHARS = 512
 TRAINING_BYTES = 48
 TRAINING_LANES = 96
 SPLICED_SHARE = 0.25
-WINDOW_BYTES = 128
-LANES = 512
 
-# ASCII letters, and every byte of a character beyond ASCII.
-_IS_LETTER_BYTE = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)] + [False])
+WINDOW_BYTES = 512
+CONTEXT_BYTES = 64
+MOST_LANES = 512
+PROBABILITIES_AT_ONCE = 1 << 22
+
+# A text's spelling is held against the languages that have at least this much of the best one's share.
+MINOR_LANGUAGE_RATIO = 0.25
+
+_IS_LETTER_SYMBOL = np.append(IS_LETTER_BYTE, False)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's weights, and the language that each of its outputs stands for."""
+    """The network's weights, the language of each of its outputs, and the spelling known from each."""
 
     languages: tuple[str, ...]
     weights: recurrent.Weights
+    spelling: np.ndarray
 
 
-def _sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int, size: int) -> pa.Table:
-    """An excerpt, from anywhere in the text, of the first rows of each language in hash order.
+def _sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int, size: int):
+    """The first whole texts of each language in hash order, the languages, and their numbers of texts.
 
-    Each language's texts are counted first, so that only about twice the rows wanted leave the scan.
+    Each `text` comes with its hash, `draw`, and the number of its language, `label`. Each language's
+    texts are counted first, so that only about twice the rows wanted leave the scan.
     """
     lang = F.col(lang_col).cast("string").alias("lang")
     labelled = docs.select(valid_text(text_col).alias("text"), lang).where(F.isnotnull("lang"))
     sizes = labelled.groupBy("lang").agg(
         F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
     )
-    counted = lookup_join(labelled, sizes, "lang", weight="rows")
-    draw = F.xxhash64("text")
-    drawn = counted.where(F.pmod(draw, F.greatest("texts", F.lit(1))) < OVERSAMPLING * per_language)
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), EXCERPT_CHARS).alias("excerpt")
-    excerpts = drawn.select("lang", draw.alias("draw"), excerpt).where(F.col("excerpt").rlike(LETTER))
-    first = top_per_group(excerpts.distinct(), ["lang"], ["draw"], per_language)
-    return first.orderBy("place", "draw", "lang").limit(size).select("lang", "excerpt").toArrow()
-
-
-def _symbols(data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The bytes at these places, and padding where a lane's text has ended."""
-    return np.where(places < ends, data.take(places, mode="clip"), np.intp(recurrent.PAD))
+    counted = lookup_join(labelled, sizes, "lang", weight="rows").withColumn("draw", F.xxhash64("text"))
+    drawn = counted.where(F.pmod("draw", F.greatest("texts", F.lit(1))) < OVERSAMPLING * per_language)
+    with_letters = drawn.where(F.col("text").rlike(LETTER))
+    texts = materialize(with_letters.select("lang", "draw", "text").distinct())
+    first = top_per_group(texts.drop("text"), ["lang"], ["draw"], per_language)
+    chosen = first.orderBy("place", "draw", "lang").limit(size).drop("place").toArrow()
+    names = chosen["lang"].to_numpy()
+    languages, labels, counts = np.unique(names, return_inverse=True, return_counts=True)
+    keys = docs.sparkSession.createDataFrame(chosen.append_column("label", pa.array(labels, pa.int32())))
+    return texts.join(F.broadcast(keys), ["lang", "draw"]).drop("lang"), tuple(languages), counts
+
+
+def _symbols(data: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes at these places, and padding outside a lane's text."""
+    is_inside = (places >= starts) & (places < ends)
+    return np.where(is_inside, data.take(places, mode="clip"), np.intp(recurrent.PAD))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], per_text: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Training sequences from anywhere in each text, drawn where the text lies."""
+    for batch in batches:
+        data, offsets = text_bytes(batch["text"])
+        seeds = batch["draw"].to_numpy().view(np.uint64).tolist()
+        draws = np.array([np.random.default_rng([seed, own]).random(per_text) for own in seeds]).ravel()
+        starts, ends = np.repeat(offsets[:-1], per_text), np.repeat(offsets[1:], per_text)
+        firsts = starts + (draws * np.maximum(ends - starts - TRAINING_BYTES + 1, 1)).astype(np.int64)
+        symbols = _symbols(data, firsts + np.arange(TRAINING_BYTES)[:, None], starts, ends)
+        edges = np.arange(len(batch) + 1) * per_text * TRAINING_BYTES
+        listed = list_array(edges, symbols.T.ravel().astype(np.int16))
+        yield batch.select(["label", "draw"]).append_column("symbols", listed)
 
 
 def _spliced(
@@ -73,6 +100,19 @@ def _spliced(
     return symbols[times, sources], labels[sources]
 
 
+def _train(weights: recurrent.Weights, sample: DataFrame, texts: int, steps: int, seed: int) -> None:
+    """Only the sequences that training will read come to the driver, however long the texts are."""
+    per_text, random = math.ceil(steps * TRAINING_LANES / texts), np.random.default_rng(seed)
+    draw = partial(_stretches, per_text=per_text, seed=seed)
+    drawn = sample.mapInArrow(draw, "label int, draw bigint, symbols array<smallint>").toArrow()
+    drawn = drawn.sort_by([("label", "ascending"), ("draw", "ascending")])
+    symbols = pc.list_flatten(drawn["symbols"]).to_numpy().reshape(-1, TRAINING_BYTES)
+    labels = np.repeat(drawn["label"].to_numpy(), per_text)
+    lanes = random.permutation(len(labels))[: steps * TRAINING_LANES].reshape(steps, TRAINING_LANES)
+    batches = (_spliced(symbols[rows].T, labels[rows], random) for rows in lanes)
+    recurrent.train(weights, batches, steps, rate=0.03)
+
+
 def fit_languages(
     docs: DataFrame,
     *,
@@ -80,50 +120,51 @@ def fit_languages(
     lang_col: str = "lang",
     rows_per_language: int = 1000,
     sample_rows: int = 50_000,
-    hidden: int = 8,
-    steps: int = 200,
+    hidden: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on a bounded sample of the rows that have a language and a text with a letter.
 
-    The sample has at most `rows_per_language` rows of each language and `sample_rows` in all, and
-    of each an excerpt of 512 characters. It is chosen by a hash of the text, so it doesn't depend on
-    ids or partitioning, and copies in it count once. Its rows are drawn evenly in training, so a
+    The sample has at most `rows_per_language` whole texts of each language and `sample_rows` in all.
+    It is chosen by a hash of the text, so it doesn't depend on ids or partitioning, and copies in it
+    count once. Every step draws short sequences from anywhere in those texts, evenly by text, so a
     label that a stray row bears weighs next to nothing. Without any row the model knows no language.
+
+    Unless given, the `hidden` units and the `steps` grow with the number of languages that have real
+    weight in the sample: from 8 and 200 for four of them, to 64 and 4,000 for some hundreds.
     """
-    sample = _sample(docs, text_col, lang_col, rows_per_language, sample_rows)
-    order = [("lang", "ascending"), ("excerpt", "ascending")]
-    sample = sample.group_by(["lang", "excerpt"]).aggregate([]).sort_by(order)
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    random = np.random.default_rng(seed)
-    weights = recurrent.initial_weights(hidden, len(languages), random)
-    data, offsets = text_bytes(sample["excerpt"].combine_chunks())
-
-    def next_batch() -> tuple[np.ndarray, np.ndarray]:
-        rows = random.integers(len(labels), size=TRAINING_LANES)
-        starts, ends = offsets[rows], offsets[rows + 1]
-        starts = random.integers(starts, np.maximum(ends - TRAINING_BYTES, starts) + 1)
-        places = starts + np.arange(TRAINING_BYTES)[:, None]
-        return _spliced(_symbols(data, places, ends), labels[rows], random)
-
-    if len(languages) > 1:
-        recurrent.train(weights, next_batch, steps, rate=0.03)
-    return LanguageModel(tuple(languages), weights)
+    with scratch_scope(docs.sparkSession):
+        sample, languages, counts = _sample(docs, text_col, lang_col, rows_per_language, sample_rows)
+        variety = counts.sum() ** 2 / max(np.square(counts).sum(), 1)
+        hidden = hidden or min(max(4 * round(math.sqrt(variety)), 8), 64)
+        steps = steps or min(max(round(25 * variety), 200), 4000)
+        weights = recurrent.initial_weights(hidden, len(languages), np.random.default_rng(seed))
+        if len(languages) > 1:
+            _train(weights, sample, counts.sum(), steps, seed)
+        return LanguageModel(languages, weights, known_runs(sample))
 
 
 def _windows(
     model: LanguageModel, texts: pa.Array
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For some windows at a time: the text of each, its bytes, and the probabilities of each byte."""
+    """For some windows at a time: the text of each, its bytes, and the probabilities of each byte.
+
+    Windows are read side by side. They overlap, so that each direction enters a window with the state
+    that the bytes before it have left.
+    """
     data, offsets = text_bytes(texts)
     windows = -(-np.diff(offsets) // WINDOW_BYTES)
     owners = np.repeat(np.arange(len(texts)), windows)
     starts = offsets[owners] + places_within(windows) * WINDOW_BYTES
-    for first in range(0, len(owners), LANES):
-        lanes = slice(first, first + LANES)
-        places = starts[lanes] + np.arange(WINDOW_BYTES)[:, None]
-        symbols = _symbols(data, places, offsets[owners[lanes] + 1])
-        yield owners[lanes], symbols, recurrent.position_probabilities(model.weights, symbols)
+    at_once = min(MOST_LANES, PROBABILITIES_AT_ONCE // (WINDOW_BYTES * len(model.languages) or 1) + 1)
+    for first in range(0, len(owners), at_once):
+        rows = owners[first : first + at_once]
+        reach = np.arange(-CONTEXT_BYTES, WINDOW_BYTES + CONTEXT_BYTES)[:, None]
+        places = starts[first : first + at_once] + reach
+        symbols = _symbols(data, places, offsets[rows], offsets[rows + 1])
+        probabilities = recurrent.position_probabilities(model.weights, symbols, margin=CONTEXT_BYTES)
+        yield rows, symbols[CONTEXT_BYTES:][:WINDOW_BYTES], probabilities
 
 
 def _pooled(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
@@ -131,27 +172,33 @@ def _pooled(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     known &= bool(model.languages)
     sums = np.zeros((len(texts), len(model.languages) + 1))
     for rows, symbols, probabilities in _windows(model, texts.filter(known)):
-        probabilities *= _IS_LETTER_BYTE.take(symbols)[:, None]
+        probabilities *= _IS_LETTER_SYMBOL.take(symbols)[:, None]
         np.add.at(sums[:, 1:], np.flatnonzero(known)[rows], probabilities.sum(axis=0).T)
     shares = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-30)
-    languages = pa.array([UNDETERMINED, *model.languages])
+    languages, scores = pa.array([UNDETERMINED, *model.languages]), shares.max(axis=1)
+    is_in_language = shares[:, 1:] >= MINOR_LANGUAGE_RATIO * scores[:, None]
     return struct_array(
         lang_pred=languages.take(shares.argmax(axis=1)),
-        score=shares.max(axis=1),
+        score=scores,
+        familiarity=familiarity(model.spelling, texts, is_in_language) * known,
         lang_shares=list_array(np.arange(len(texts) + 1) * len(model.languages), shares[:, 1:].ravel()),
     )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
-    """Add `lang_pred`, its probability `score`, and `lang_shares` in the order of `model.languages`.
+    """Add `lang_pred`, its probability `score`, `familiarity`, and the `lang_shares` of all languages.
+
+    Every byte of a text of any length is labelled by the network, which reads in both directions,
+    and the probabilities of the letters are averaged. Ties go to the first language by name, which is
+    the order of `model.languages`. The prediction is always a learned language. Whether the text
+    resembles it is told by `familiarity`, the share of its spelling that is known from the languages
+    found in it: near 1 for their own texts, and low for foreign ones and noise.
 
-    Every byte of the text is labelled, in windows of 128 bytes that the network reads in both
-    directions, and the probabilities of the letters are averaged. Ties go to the first language by
-    name. A null text or one without a letter is `und` with a score of 0, as is every text if the
-    model knows no language. Every row is kept, repeated ones too, with all its columns, except that
-    any named like the new ones are replaced. No rows give no rows.
+    A null text or one without a letter is `und` with a score and familiarity of 0, as is every text
+    if the model knows no language. Every row is kept, repeated ones too, with all its columns, except
+    that any named like the new ones are replaced. No rows give no rows.
     """
-    returns = "lang_pred string, score double, lang_shares array<double>"
+    returns = "lang_pred string, score double, familiarity double, lang_shares array<double>"
     pooled = text_function(lambda: lambda texts: _pooled(model, texts), returns)
     return with_fields(docs, pooled(valid_text(text_col)))
 

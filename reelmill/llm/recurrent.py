@@ -4,7 +4,7 @@ Sequences are columns of a (time, lane) array of bytes, filled up with `PAD`. Th
 stacked on a leading axis, as are the three gates: reset, update and candidate.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -54,19 +54,23 @@ def _times(direction: int, length: int) -> range:
 
 
 def position_probabilities(
-    weights: Weights, symbols: np.ndarray, tape: list | None = None
+    weights: Weights, symbols: np.ndarray, tape: list | None = None, margin: int = 0
 ) -> np.ndarray:
-    """The (time, class, lane) probabilities. With a `tape`, every step is recorded on it."""
+    """The (time, class, lane) probabilities. With a `tape`, every step is recorded on it.
+
+    The first and last `margin` symbols get none. They only build up the state that enters the rest.
+    """
     length, lanes = symbols.shape
-    logits = np.tile(weights["bias"], (length, 1, lanes))
+    logits = np.tile(weights["bias"], (length - 2 * margin, 1, lanes))
     for direction in (0, 1):
         inputs, recurrent, output = (
             weights[name][direction] for name in ("inputs", "recurrent", "output")
         )
         state = np.zeros((lanes, recurrent.shape[-1]), recurrent.dtype)
-        for time in _times(direction, length):
+        for done, time in enumerate(_times(direction, length)[: length - margin]):
             following, gates, offered = _step(inputs, recurrent, symbols[time], state)
-            logits[time] += output @ following.T
+            if done >= margin:
+                logits[time - margin] += output @ following.T
             if tape is not None:
                 tape.append((state, gates, offered, following))
             state = following
@@ -118,14 +122,14 @@ def _summed_by_symbol(at_inputs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 
 def train(
-    weights: Weights, next_batch: Callable[[], tuple[np.ndarray, np.ndarray]], steps: int, rate: float
+    weights: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float
 ) -> Weights:
     """Adam (Kingma and Ba, 2015) with clipped gradients and a rate that falls to zero, in place."""
     means, squares = (
         {name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2)
     )
-    for step in range(1, steps + 1):
-        _, gradients = loss_and_gradients(weights, *next_batch())
+    for step, (symbols, labels) in zip(range(1, steps + 1), batches):
+        _, gradients = loss_and_gradients(weights, symbols, labels)
         norm = max(1.0, sum(float(np.square(values).sum()) for values in gradients.values()) ** 0.5)
         size = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in gradients.items():

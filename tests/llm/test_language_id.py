@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -21,18 +23,73 @@ def model(spark):
     return fit_languages(with_clashing_columns(labelled(spark, rows + odd), "draw", "place"), steps=60)
 
 
-def test_gradients_match_finite_differences():
-    random = np.random.default_rng(1)
-    weights = {name: w.astype(float) for name, w in recurrent.initial_weights(3, 2, random).items()}
+def test_every_gradient_matches_finite_differences():
+    drawn = recurrent.initial_weights(2, 2, np.random.default_rng(1))
+    weights = {name: values.astype(float) for name, values in drawn.items()}
     symbols, labels = np.array([[1, 2], [3, 1], [2, recurrent.PAD]]), np.array([0, 1])
     _, gradients = recurrent.loss_and_gradients(weights, symbols, labels)
+
+    def loss_after(values: np.ndarray, entry: tuple, step: float) -> float:
+        values[entry] += step
+        chances = recurrent.position_probabilities(weights, symbols)[:, labels, [0, 1]]
+        values[entry] -= step
+        return -np.log(chances[symbols != recurrent.PAD]).mean()
+
     for name, values in weights.items():
-        direction = random.normal(size=values.shape) * (gradients[name] != 0)
-        ahead, behind = (
-            recurrent.loss_and_gradients(weights | {name: values + step * direction}, symbols, labels)[0]
-            for step in (1e-6, -1e-6)
-        )
-        assert (ahead - behind) / 2e-6 == pytest.approx((gradients[name] * direction).sum(), rel=1e-4)
+        for entry in np.ndindex(values.shape):
+            slope = (loss_after(values, entry, 1e-6) - loss_after(values, entry, -1e-6)) / 2e-6
+            assert gradients[name][entry] == pytest.approx(slope, rel=1e-4, abs=1e-8), (name, entry)
+
+
+def brute_force(weights: recurrent.Weights, data: bytes) -> np.ndarray:
+    """Each byte's probabilities from one unbroken pass each way, by the textbook equations."""
+    logits = np.tile(weights["bias"].T, (len(data), 1)).astype(float)
+    for direction, times in enumerate([range(len(data)), reversed(range(len(data)))]):
+        inputs, carried, output = (weights[n][direction] for n in ("inputs", "recurrent", "output"))
+        state = np.zeros(carried.shape[-1])
+        for time in times:
+            reset, update = 1 / (1 + np.exp(-inputs[:2, data[time]] - state @ carried[:2]))
+            candidate = np.tanh(inputs[2, data[time]] + reset * (state @ carried[2]))
+            state = update * state + (1 - update) * candidate
+            logits[time] += output @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def test_windows_give_what_one_unbroken_pass_gives(spark, small_dir):
+    docs = table(spark, small_dir, "documents")
+    model = fit_languages(docs)
+    text = " ".join(row.text[:150] for row in docs.orderBy("doc_id").take(60))
+    data = text.encode()
+    expected = brute_force(model.weights, data)
+    found = label_spans(identify_languages(docs_of(spark, [(1, text)]), model), model).first()
+    letters = [byte >= 0x80 or chr(byte).isalpha() for byte in data]
+    assert found.lang_shares == pytest.approx(expected[letters].mean(axis=0), abs=2e-4)
+    labels = [model.languages.index(span.lang) for span in found.lang_spans for _ in range(*span[:2])]
+    assert np.mean(labels == expected.argmax(axis=1)) > 0.999
+
+
+def test_training_reads_all_of_a_long_text(spark):
+    parts = {"aa": ["ba ko", "mi tu", "re lan"], "zz": ["zél xü", "qwy jø", "fyr ñö"]}
+    rows = [(" ".join(prose(1, 2000, part) for part in parts[lang]), lang) for lang in parts]
+    probes = labelled(spark, [(prose(2, 20, part), lang) for lang in parts for part in parts[lang]])
+    for row in identify_languages(probes, fit_languages(labelled(spark, rows), steps=60)).collect():
+        assert row.lang_pred == row.lang and min(row.score, row.familiarity) > 0.9
+
+
+def test_the_network_grows_with_forty_languages(spark):
+    draw, pairs = random.Random(0), [c + v for c in "bdfgklmnprst" for v in "aeiou"]
+    syllables = [" ".join(draw.sample(pairs, 12)) for _ in range(40)]
+    rows = [(prose(100 * n + k, 40, syllables[n]), f"l{n}") for k in range(25) for n in range(40)]
+    judged = identify_languages(labelled(spark, rows[800:]), fit_languages(labelled(spark, rows[:800])))
+    assert judged.where("lang_pred = lang AND familiarity > 0.5").count() >= 0.98 * 200
+
+
+def test_familiarity_is_low_for_unknown_spelling_only(spark, model):
+    own = [prose(77, 50, parts) for parts in SYLLABLES.values()]
+    unknown = [prose(1, 50, "ab ok im ut er"), "bbbb " * 9, "тексты", None]
+    docs = docs_of(spark, enumerate([*own, own[1].upper(), " ".join(own), *unknown]))
+    found = [row.familiarity for row in identify_languages(docs, model).collect()]
+    assert min(found[:4]) > 0.9 and max(found[4:]) < 0.3
 
 
 def test_padding_changes_no_position(model):
