@@ -19,7 +19,14 @@ from pyspark.sql.types import StructType
 
 from reelmill.llm.arrays import BATCH_BYTES
 from reelmill.llm.columns import valid_text
-from reelmill.llm.warc_format import Record, gzip_member, http_header, read_records, whole_number
+from reelmill.llm.warc_format import (
+    MOST_RECORD_BYTES,
+    Record,
+    gzip_member,
+    http_header,
+    read_records,
+    whole_number,
+)
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.sizing import spread
 from reelmill.sources.folders import locate
@@ -55,7 +62,7 @@ def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((page_id, url, digest))).urn}>"
 
 
-def _member(page: dict, date: str) -> bytes:
+def _member(page: dict, date: str, most_bytes: int) -> bytes:
     original = page["original"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
@@ -74,7 +81,7 @@ def _member(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    return gzip_member(fields, http_header(page["size"]) + (page["payload"] or b""))
+    return gzip_member(fields, http_header(page["size"]) + (page["payload"] or b""), most_bytes)
 
 
 def _write_files(members: Iterator[bytes], folder: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -119,6 +126,7 @@ def write_archives(
     date: datetime | None = None,
     least_revisit_bytes: int = LEAST_REVISIT_BYTES,
     archive_bytes: int = ARCHIVE_BYTES,
+    most_record_bytes: int = MOST_RECORD_BYTES,
 ) -> DataFrame:
     """Write a record per row into new files of `folder`, and return their `path`, `records`, `bytes`.
 
@@ -126,7 +134,8 @@ def write_archives(
     response and the others are revisits of it. Rows that tie for that id are all responses, and a
     null id counts as the largest. A null html is the empty payload, a null url or id is left out of
     the header, and white space in a url is percent-encoded. Other columns are ignored, and no rows
-    give no files.
+    give no files. A page of any length is written whole, but a task holds its record, so one of over
+    `most_record_bytes`, 1 GiB by default, stops the job with an error that names its url.
 
     The returned table is the list of finished files, as only successful tasks add to it. Read by
     that list: a task that was lost or run twice may leave a further file in the folder.
@@ -146,7 +155,8 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (_member(page, stamp) for batch in batches for page in batch.to_pylist())
+        pages = (page for batch in batches for page in batch.to_pylist())
+        members = (_member(page, stamp, most_record_bytes) for page in pages)
         return _write_files(members, folder, archive_bytes)
 
     with releasing_shuffles(spark):
@@ -182,20 +192,30 @@ def _row(path: str, record: Record) -> dict:
     }
 
 
-def _read_files(paths: Iterable[str]) -> Iterator[dict]:
+def _read_files(paths: Iterable[str], most_bytes: int) -> Iterator[dict]:
     for path in paths:
         file_system, location = _file_system(path)
         with file_system.open_input_file(location) as archive:
-            yield from (_row(path, record) for record in read_records(archive))
+            try:
+                yield from (_row(path, record) for record in read_records(archive, most_bytes))
+            except ValueError as error:
+                raise ValueError(f"{path}: {error}") from error
 
 
-def read_archives(files: DataFrame, *, path_col: str = "path", with_payloads: bool = True) -> DataFrame:
+def read_archives(
+    files: DataFrame,
+    *,
+    path_col: str = "path",
+    with_payloads: bool = True,
+    most_record_bytes: int = MOST_RECORD_BYTES,
+) -> DataFrame:
     """A row per record of the listed files, each of which one task reads from start to end.
 
     Framing and digests are verified. What fails is returned with its `problem`, and the records
     after it are still read. A revisit has no `payload`, but the size and digest of the one that it
     stands for. Null paths are skipped, a file listed twice is read once, other columns are ignored,
-    and no files or empty ones give no rows.
+    and no files or empty ones give no rows. A record of over `most_record_bytes`, 1 GiB by default as
+    for writing, stops the job with an error that names its file.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA)
     schema = schema if with_payloads else StructType(schema.fields[:-1])
@@ -203,7 +223,8 @@ def read_archives(files: DataFrame, *, path_col: str = "path", with_payloads: bo
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in _read_files(path for batch in batches for path in batch["path"].to_pylist()):
+        listed = (path for batch in batches for path in batch["path"].to_pylist())
+        for row in _read_files(listed, most_record_bytes):
             rows.append(row)
             size += len(row["payload"] or b"") + RECORD_OVERHEAD_BYTES
             if size >= BATCH_BYTES:

@@ -31,10 +31,17 @@ def http_header(payload_bytes: int) -> bytes:
     return _header(b"HTTP/1.1 200 OK", fields)
 
 
-def gzip_member(fields: dict[str, object], block: bytes) -> bytes:
+def _too_large(record: str, most_bytes: int) -> ValueError:
+    return ValueError(f"{record} has over {most_bytes} bytes; raise most_record_bytes to allow it")
+
+
+def gzip_member(fields: dict[str, object], block: bytes, most_bytes: int = MOST_RECORD_BYTES) -> bytes:
     """A whole record. The block's digest and length join the fields, and null ones are left out."""
     framing = {"WARC-Block-Digest": digest(block), "Content-Length": len(block)}
-    return zlib.compress(_header(VERSION, fields | framing) + block + BLANK_LINE, wbits=GZIP_WINDOW)
+    record = _header(VERSION, fields | framing) + block + BLANK_LINE
+    if len(record) > most_bytes:
+        raise _too_large(f"the record of {fields.get('WARC-Target-URI')}", most_bytes)
+    return zlib.compress(record, wbits=GZIP_WINDOW)
 
 
 def _split_header(data: bytes) -> tuple[bytes, dict[str, str], bytes]:
@@ -103,29 +110,30 @@ def _next_member(stream: BinaryIO, start: int) -> int | None:
         start += len(chunk) - len(GZIP_MAGIC) + 1
 
 
-def _inflate(stream: BinaryIO, pending: bytes) -> tuple[bytes, bytes]:
+def _inflate(stream: BinaryIO, pending: bytes, most_bytes: int) -> tuple[bytes, bytes]:
     """Decompress one member as its bytes come in. Returns it, and what was read beyond its end."""
     inflater, member = zlib.decompressobj(GZIP_WINDOW), bytearray()
     while True:
         member += inflater.decompress(pending)
+        if len(member) > most_bytes:
+            raise _too_large(f"the record that reaches offset {stream.tell()}", most_bytes)
         if inflater.eof:
             return bytes(member), inflater.unused_data
-        if len(member) > MOST_RECORD_BYTES:
-            raise zlib.error("record too large")
         if not (pending := stream.read(READ_BYTES)):
             raise zlib.error("file ends within a record")
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
+def read_records(stream: BinaryIO, most_bytes: int = MOST_RECORD_BYTES) -> Iterator[Record]:
     """The records of a seekable stream, in order, holding one at a time.
 
     A stretch that doesn't decompress is reported once, and reading goes on at the next member.
+    A record of over `most_bytes` is no damage, and raises an error.
     """
     pending, in_damage = b"", False
     while pending := pending or stream.read(READ_BYTES):
         offset = stream.tell() - len(pending)
         try:
-            member, pending = _inflate(stream, pending)
+            member, pending = _inflate(stream, pending, most_bytes)
         except zlib.error as error:
             if not in_damage:
                 yield Record(offset, f"damaged gzip member: {error}")

@@ -4,12 +4,15 @@ import gzip
 import hashlib
 import io
 import os
+import random
 from base64 import b32encode
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from reelmill.llm import warc
+from reelmill.llm import queries, warc
 from reelmill.llm.warc import list_archives, read_archives, write_archives
 from reelmill.llm.warc_format import gzip_member, read_records
 from tests.comparing import assert_rows, largest_shuffled_share
@@ -59,6 +62,32 @@ def test_odd_pages_come_back(spark, tmp_path, without_broadcasts):
         assert gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
+def test_random_pages_against_brute_force(spark, tmp_path):
+    draw = random.Random(4)
+    bodies = [None, "", SMALL, LARGE, FORGED, *(prose(seed, seed) for seed in range(40))]
+    rows = [(n, f"u{n}", draw.choice(bodies)) for n in draw.sample(range(-99, 999), 200)]
+    pages_of(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html in rows:
+        payload = (html or "").encode()
+        first = min(other for other, _, same in rows if same == html) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record, None))
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
+def test_a_record_over_the_limit_stops_writer_and_reader_alike(spark, tmp_path):
+    pages = pages_of(spark, [(1, "big", "x" * 50_000)])
+    files = write_archives(pages, str(tmp_path / "written"))
+    (archive,) = tmp_path.rglob("*.warc.gz")
+    size = len(gzip.decompress(archive.read_bytes()))
+    assert_rows(read_archives(files, most_record_bytes=size).select("page_id", "problem"), [(1, None)])
+    with pytest.raises(PythonException, match=f"{archive.name}: .* raise most_record_bytes"):
+        read_archives(files, most_record_bytes=size - 1).collect()
+    with pytest.raises(Exception, match="record of big .* raise most_record_bytes"):
+        write_archives(pages, str(tmp_path / "refused"), most_record_bytes=size - 1)
+
+
 def test_many_empty_pages_are_shared_between_tasks(spark, without_broadcasts):
     payload = F.when(F.col("id") < 3, LARGE).otherwise("")
     pages = spark.range(6000).select(
