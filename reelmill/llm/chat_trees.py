@@ -129,13 +129,15 @@ def _tokenized(
         yield conv_id, formatted[start:stop]
 
 
-def _trees(conversations: Iterable[tuple[object, list[Turn]]], tree_tokens: int) -> Iterator[dict]:
+def _trees(
+    conversations: Iterable[tuple[object, list[Turn]]], tree_tokens: int, tree_conversations: int
+) -> Iterator[dict]:
     tree = Tree()
     for conv_id, turns in conversations:
         shared = tree.shared_turns(turns)
         new_tokens = sum(len(turn.tokens) for turn in turns[shared:])
         outgrows = new_tokens > 0 and tree.size + new_tokens > tree_tokens
-        is_full = outgrows or len(tree.conversations) >= TREE_CONVERSATIONS
+        is_full = outgrows or len(tree.conversations) >= tree_conversations
         if tree.nodes and (is_full or not shared):
             yield tree.row()
             tree, shared = Tree(), 0
@@ -165,6 +167,7 @@ def pack_conversations(
     role_col: str = "role",
     text_col: str = "text",
     tree_tokens: int = TREE_TOKENS,
+    tree_conversations: int = TREE_CONVERSATIONS,
 ) -> DataFrame:
     """A row per tree of conversations that begin with the same turn, each shared turn emitted once.
 
@@ -174,8 +177,9 @@ def pack_conversations(
     share the token. A token attends to its node up to itself and to that node's `ancestors`, which
     are half-open intervals. `conversations` names the node at which each ends.
 
-    A tree that would outgrow `tree_tokens`, or its task's range, is continued in another row that
-    repeats the shared turns. A conversation is one record: it is never cut, and must fit a task.
+    A tree that would outgrow `tree_tokens`, `tree_conversations` or its task's range is continued in
+    another row that repeats the shared turns. The second limit bounds a row of copies, which add no
+    tokens. A conversation is one record: it is never cut, and must fit a task.
 
     Turns are in order of `turn`, nulls last, and ties in order of role and text. Repeated rows are
     repeated turns. A null role or text is empty, rows with a null id form one conversation, other
@@ -203,7 +207,7 @@ def pack_conversations(
         bpe = ByteBpe(vocabulary.value, template.markers)
         parts = (b[rows] for b in batches for rows in balanced_slices(b["size"].to_numpy(), BATCH_BYTES))
         tokenized = (conversation for part in parts for conversation in _tokenized(part, bpe, template))
-        return _in_batches(_trees(tokenized, tree_tokens), "token_ids", arrow_schema)
+        return _in_batches(_trees(tokenized, tree_tokens, tree_conversations), "token_ids", arrow_schema)
 
     return conversations.mapInArrow(pack, schema)
 

@@ -82,6 +82,15 @@ def test_a_common_beginning_is_spread_over_bounded_trees(spark):
     assert_rows(read, [(seed, prose(seed, 20)) for seed in range(200)])
 
 
+@pytest.mark.parametrize("limit, sizes", [(2000, [1500]), (600, [600, 600, 300])])
+def test_copies_share_a_tree_up_to_the_limit_of_conversations(spark, setting, limit, sizes):
+    turns = turns_of(spark, chats(*[["hi", "yes"]] * 1500))
+    with setting("spark.sql.shuffle.partitions", "1"):
+        trees = pack_conversations(turns, byte_level_file(), tree_conversations=limit).collect()
+    assert [len(tree.conversations) for tree in trees] == sizes
+    assert [max(tree.loss_weights) for tree in trees] == sizes
+
+
 def test_odd_rows_are_read_back(spark):
     rows = chats(
         ODD_TEXTS,
