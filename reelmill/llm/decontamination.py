@@ -185,10 +185,10 @@ def find_contamination(
     The benchmark is measured first. Up to `bytes_per_pass` of it is broadcast as one hash set, and
     a larger one is dealt by hash into parts of about that size, with a pass over the corpus each.
 
-    A null or empty text, of a document or an item, has no words. An item without an id hits words
-    but isn't listed, and one whose id repeats is listed once. Every row is kept, repeated ones too,
-    with all its columns, except that any named like the new ones are replaced. An empty benchmark
-    hits nothing, and no rows give no rows.
+    A null or empty text, of a document or an item, has no words. Texts of any length are scanned
+    whole, and one must fit a task. An item without an id hits words but isn't listed, and one whose
+    id repeats is listed once. Every row is kept, repeated ones too, with all its columns, except that
+    any named like the new ones are replaced. An empty benchmark hits nothing, and no rows give no rows.
     """
     item_id = F.col(item_id_col).alias("item_id")
     items = benchmark.select(item_id, F.col(item_text_col).cast("string").alias("text")).distinct()

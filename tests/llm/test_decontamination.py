@@ -1,3 +1,6 @@
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +9,7 @@ from reelmill.llm import decontamination
 from reelmill.llm.decontamination import WindowSet, decontaminate, find_contamination
 from reelmill.llm.words import ALPHANUMERIC, split_words
 from tests.comparing import assert_rows
-from tests.llm.corpora import docs_of, prose, table_of, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, docs_of, prose, table_of, with_clashing_columns
 
 ITEMS = [
     (10, "One two three four five."),
@@ -45,6 +48,35 @@ def test_hits_worked_by_hand(spark, bytes_per_pass):
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+def brute_force(docs, items, window: int):
+    def words_of(text: str | None) -> list[bytes]:
+        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+    for doc_id, text in docs:
+        words, hit, found = words_of(text), set(), set()
+        for item_id, item in ((item_id, words_of(item)) for item_id, item in items if words_of(item)):
+            size = min(window, len(item))
+            runs = [item[start : start + size] for start in range(len(item) - size + 1)]
+            for start in (n for n in range(len(words)) if words[n : n + size] in runs):
+                hit.update(range(start, start + size))
+                found.add(item_id)
+        yield doc_id, len(words), len(hit), sorted(found)
+
+
+def test_random_texts_against_brute_force(spark):
+    draw = random.Random(2)
+
+    def text(words: int) -> str:
+        return "".join(draw.choice("aAbcé7") + draw.choice([" ", ", ", "-\n"]) for _ in range(words))
+
+    docs = list(enumerate([*ODD_TEXTS, *(text(draw.randrange(80)) for _ in range(150))]))
+    items = list(enumerate([*ODD_TEXTS[:4], *(text(draw.randint(3, 9)) for _ in range(12))]))
+    expected = list(brute_force(docs, items, 5))
+    assert 30 < sum(n_hit > 0 for _, _, n_hit, _ in expected) < 140
+    found = find_contamination(docs_of(spark, docs), items_of(spark, items), window=5)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+
+
 def test_spans_or_documents_are_removed(spark):
     docs, items = with_clashing_columns(docs_of(spark, DOCS[:6]), "n_hit"), items_of(spark, ITEMS)
     cut = decontaminate(docs, items, remove="spans", window=4)
