@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm import bpe, chat_trees, impact_search, jaccard, language_id, warc
+from reelmill.llm import alignment, bpe, chat_trees, impact_search, jaccard, language_id, warc, whitening
+from reelmill.llm.columns import small_batches
 from reelmill.llm.decontamination import find_contamination
 from reelmill.llm.language_model import backoff_scores
 from reelmill.llm.line_templates import drop_template_lines
+from reelmill.llm.lsh_forest import minhash_groups
 from reelmill.llm.pieces import tokenizer_path
+from reelmill.llm.shingles import Similarity
 from reelmill.llm.token_counts import count_tokens
-from reelmill.sources.scratch import scratch_path
+from reelmill.sources.scratch import materialize, materialized, scratch_path
 from reelmill.sources.tables import table
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -18,6 +21,8 @@ SENTENCEPIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 FOLDS, HELD_OUT_FOLD = 4, 2
 VECTOR_SCALE, QUERY_STRIDE, NEIGHBOURS = 256, 50, 5
+WHITENED_COMPONENTS = 4
+CLOSE_COPIES = Similarity(shingle_words=4, threshold=0.8)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +30,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     docs = table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))
     model = language_id.fit_languages(docs.where(~F.col("held_out")))
-    return language_id.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    judged = language_id.identify_languages(docs, model)
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "familiarity")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +96,14 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
 
 
+def _fixed_point_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    vector = impact_search.fixed_point(F.col("embedding"), VECTOR_SCALE)
+    return table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest fixed-point inner product."""
-    vector = impact_search.fixed_point(F.col("embedding"), VECTOR_SCALE)
-    vectors = table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    vectors = _fixed_point_embeddings(spark, data_dir)
     asked = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
     return impact_search.search_index(impact_search.build_index(vectors), asked, NEIGHBOURS)
 
@@ -112,3 +122,58 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+@materialized
+def alignment_digests(docs: DataFrame) -> DataFrame:
+    """Per row, how its byte-level and sentencepiece tokens group, and how common its links are."""
+    files = map(tokenizer_path, (BYTE_LEVEL_TOKENIZER, SENTENCEPIECE_TOKENIZER))
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    sizes = [F.size(column).cast("bigint").alias(name) for name, column in counted.items()]
+    with small_batches(docs.sparkSession):
+        aligned = materialize(alignment.align_tokens(numbered, *files).drop("text", "byte_sizes"))
+        digest = F.sha2(alignment.written_groups(), 256).alias("digest")
+        digested = materialize(aligned.select("row_no", "doc_id", *sizes, digest))
+    scores = alignment.score_links(aligned, alignment.count_links(aligned), id_col="row_no")
+    return digested.join(scores, "row_no").select(
+        "doc_id",
+        *counted,
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("n_groups") > 0, F.col("digest")).otherwise("").alias("groups_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's alignment of two tokenizers, with its links weighed against the whole corpus."""
+    return alignment_digests(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the first four whitened components of the distinct fixed-point vectors.
+
+    From some ten million vectors on, `deviation` outgrows 64 bits and is null. `wide_deviation` has it.
+    """
+    vectors = _fixed_point_embeddings(spark, data_dir)
+    distinct = materialize(vectors.select("vector").distinct())
+    model = whitening.fit_whitening(distinct).leading(WHITENED_COMPONENTS)
+    deviation = whitening.squared_deviation(F.col("vector"), model)
+    rows = whitening.whiten(vectors.withColumn("wide_deviation", deviation), model)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "wide_deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        F.col("wide_deviation").try_cast("bigint").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by MinHash, under links of 0.8 Jaccard similarity on four-word shingles."""
+    return minhash_groups(table(spark, data_dir, "documents"), CLOSE_COPIES)
