@@ -1,7 +1,7 @@
 """From raw documents to token ids: five stages, each stored as Parquet and read by the next.
 
-All stages but the last return the columns that they were given. Odd rows are treated as the stages'
-operators say, and an empty table passes through every stage.
+All stages but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts of any length, and an empty table passes through each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +20,34 @@ from reelmill.sources.tables import table
 
 # How much likelier than a blind guess among the known languages the best one must be.
 LEAST_ODDS_OVER_CHANCE = 2.0
+# The share of a text's spelling that must be known from its languages.
+LEAST_FAMILIARITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+    """Drop texts that are null, empty or without a letter, or resemble none of the labelled languages.
 
-    The network learns from the rows with a `lang`, and judges those without one too. With fewer than
-    two languages it has nothing to tell apart, and every text with a letter stays.
+    The network learns from the rows with a `lang`, and judges those without one too. A text goes if
+    the network can't decide, a tie included, or if most of its spelling is unknown from its languages,
+    as with a foreign script or noise. Without any label every text with a letter stays. A long text
+    is judged by all its bytes, repeated rows stay or go together, and other columns are untouched.
     """
     model = fit_languages(docs)
-    if len(model.languages) < 2:
+    if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
     least_score = LEAST_ODDS_OVER_CHANCE / (LEAST_ODDS_OVER_CHANCE + len(model.languages) - 1)
     judged = identify_languages(docs.select(whole_row(docs).alias("original"), "text"), model)
-    return unpacked(judged.where(F.col("score") >= least_score), "original", {})
+    is_known = (F.col("score") >= least_score) & (F.col("familiarity") >= LEAST_FAMILIARITY)
+    return unpacked(judged.where(is_known), "original", {})
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines whose template recurs, and drop the documents that this leaves blank.
 
     A template's first document keeps it, so a large group of near copies still has a whole member.
-    `n_chars` follows a changed text. Null and empty texts lose nothing, and so stay.
+    That is the one with the smallest id, nulls last and ties by digest. `n_chars` follows a changed
+    text, and other columns are untouched. Null and empty texts lose nothing, and so stay. Every line
+    of a long text counts. Repeated rows count as one text, and all stay or go alike.
     """
     packed = docs.select(whole_row(docs).alias("original"), "doc_id", "text")
     cleaned = drop_template_lines(packed, spare_first=True)
@@ -51,17 +58,30 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, keep the row with the smallest id. Wordless rows all stay."""
+    """Of exact and near copies, keep the row with the smallest id, with all its columns.
+
+    A null id counts as the largest, and of repeated rows or a tie for that id one row stays. Long texts
+    are compared whole. Null, empty and wordless texts are copies of nothing, and all stay.
+    """
     return drop_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with an item of the folder's benchmark."""
+    """Drop the documents that share ten words in a row with an item of the folder's benchmark.
+
+    An item of under ten words hits where it occurs whole. A hit counts anywhere in a long text. Null
+    and empty texts stay, and null and empty items hit nothing. Repeated rows stay or go together, no
+    order decides anything, and other columns are untouched.
+    """
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, `token_ids`, `n_tokens` and the `text` they decode to. Null is empty."""
+    """Per row: `doc_id`, `token_ids`, `n_tokens` and the `text` they decode to.
+
+    A null text is empty and has no tokens, and a long one is encoded whole. Repeated rows, and those
+    with a null or shared id, each get their row. Other columns are left out.
+    """
     encoded = encode_texts(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER), ["token_ids", "decoded"])
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "token_ids", n_tokens, F.col("decoded").alias("text"))
