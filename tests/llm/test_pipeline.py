@@ -1,9 +1,12 @@
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from reelmill.sources.scratch import materialize
+from reelmill.sources.tables import table
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, table_of, with_clashing_columns
 
@@ -47,6 +50,41 @@ def test_each_stage_takes_out_its_own_kind_and_keeps_the_columns(spark, folder):
     assert_rows(encoded.select("doc_id", "text"), expected.items())
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_by_itself(spark, folder, name, stage):
+    rows = [(1, None), (1, None), (2, ""), (None, " \n")]
+    rows += [(None, CLEAN[0]), (3, CLEAN[12]), (3, CLEAN[1])]
+    repeated = [(4, CLEAN[2])] * 2
+    docs = with_clashing_columns(table_of(spark, rows + repeated, **TYPES), "token_ids", "node", "n_hit")
+    expected = rows + (repeated[:1] if name == "near_dedup" else repeated)
+    if name == "bpe_encoding":
+        expected = [(doc_id, text or "") for doc_id, text in expected]
+    assert_rows(stage(spark, docs, str(folder)).select("doc_id", "text"), expected)
+
+
+def test_unseen_scripts_and_noise_go_and_the_sample_stays(spark, medium_dir):
+    # Foreign sentences and keyboard noise, made up for the test.
+    draw = random.Random(0)
+    strangers = [
+        "これは日本語の文章です。今日は天気がとても良いので、公園へ散歩に行きます。" * 3,
+        "Это текст на русском языке. Сегодня хорошая погода, и мы идём гулять в парк. " * 3,
+        "Tämä teksti on kirjoitettu suomeksi, ja kävelemme tänään yhdessä puistoon.",
+        "aaaa " * 40,
+        "".join(draw.choices("asdfghjklqwertzuiop   ", k=400)),
+    ]
+    docs = table(spark, medium_dir, "documents").select(*TYPES)
+    mixed = docs.union(table_of(spark, [(-1, text) for text in strangers], **TYPES))
+    known = corpus_pipeline.keep_known_languages(spark, mixed, medium_dir)
+    kept = [row.doc_id for row in known.collect()]
+    assert -1 not in kept and len(kept) >= 0.99 * docs.count()
+
+
+def test_a_whole_run(spark, folder):
+    table_of(spark, documents(), **TYPES).write.parquet(str(folder / "documents.parquet"))
+    expected = CLEAN | {0: f"{CLEAN[0]}\n{FOOTER}"}
+    assert_rows(corpus_pipeline.run(spark, str(folder)).select("doc_id", "text"), expected.items())
+
+
 def test_a_run_on_no_documents(spark, folder):
     pq.write_table(pa.schema(TYPES).empty_table(), folder / "documents.parquet")
     result = corpus_pipeline.run(spark, str(folder))
