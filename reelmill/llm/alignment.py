@@ -11,8 +11,9 @@ broadcast to score the texts, and the rest are joined, so the table of pairs may
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +40,19 @@ from reelmill.llm.token_counts import SPACE_MARK, SentencePieceCounter
 from reelmill.operators.sums import commonest
 from reelmill.sources.scratch import materialize, materialized
 
-ALIGNMENT = ["a_ids", "b_ids", "a_sizes", "b_sizes", "byte_sizes"]
-GROUPS = ALIGNMENT[:4]
+GROUPS_SCHEMA = "groups array<struct<start: bigint, end: bigint, a_ids: array<int>, b_ids: array<int>>>"
+PACKED_SCHEMA = "alignment struct<a_ids: binary, a_ends: binary, b_ids: binary, b_ends: binary>"
 
 TOKENS_AT_ONCE = 1 << 17
+REMEMBERED_BYTES = 16 << 20
 BROADCAST_PAIRS = 1 << 19
 
 # Two ids and a row's place among `TOKENS_AT_ONCE` share 64 bits.
 ID_BITS = 22
 ID_MASK = (1 << ID_BITS) - 1
 
+NO_LISTS = pa.array([], pa.list_(pa.int32()))
+
 
 class SentencePieces(SentencePieceCounter):
     """A sentencepiece model that, like `ByteBpe`, gives ids and knows the bytes of each."""
@@ -66,14 +70,10 @@ class SentencePieces(SentencePieceCounter):
 
     def encode(self, spaced: pa.Array) -> pa.ListArray:
         """The ids of texts whose first byte is the space that the model puts before a text."""
-        pieces, offsets = cut_at_spaces(spaced) if self.can_cut else (spaced, np.arange(len(spaced) + 1))
-        encoded = pieces.dictionary_encode()
-        calls = balanced_batches(encoded.dictionary.cast(pa.large_string()), ENCODE_BYTES)
-        unspaced = ([piece[1:] for piece in call.to_pylist()] for call in calls)
-        found = (self.model.encode(call, num_threads=1) for call in unspaced)
-        as_lists = partial(pa.array, type=pa.list_(pa.int32()))
-        per_piece = pa.concat_arrays([as_lists([]), *map(as_lists, found)]).take(encoded.indices)
-        return list_array(per_piece.offsets.to_numpy()[offsets], per_piece.values)
+        calls = balanced_batches(spaced.cast(pa.large_string()), ENCODE_BYTES)
+        unspaced = ([text[1:] for text in call.to_pylist()] for call in calls)
+        found = (pa.array(self.model.encode(call, num_threads=1), NO_LISTS.type) for call in unspaced)
+        return pa.concat_arrays([NO_LISTS, *found])
 
 
 Tokenizer = ByteBpe | SentencePieces
@@ -132,89 +132,149 @@ def shared_cuts(a_edges: np.ndarray, b_edges: np.ndarray, text_edges: np.ndarray
     return np.flatnonzero(is_cut)
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of some lists in one row, and where each list starts."""
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+class Side(NamedTuple):
+    """One tokenizer's `ids` of some texts in a row, and the places that part texts and groups."""
+
+    ids: np.ndarray
+    text_starts: np.ndarray
+    cuts: np.ndarray
 
 
-def _token_slices(id_lists: pa.ListArray) -> Iterator[slice]:
-    return balanced_slices(id_lists.value_lengths().fill_null(0).to_numpy() + 1, TOKENS_AT_ONCE)
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some lists in one row, and where each list starts."""
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
 
 def _spells(tokenizer: Tokenizer, id_lists: pa.ListArray, texts: pa.Array) -> pa.BooleanArray:
     ids, starts = _flat(id_lists)
     data, edges = text_bytes(tokenizer.token_bytes.take(ids))
-    return pc.equal(binary_array(data, edges[starts]), texts.cast(pa.large_binary()))
+    return pc.equal(binary_array(data, edges[starts]), texts)
 
 
-def _grouped(a: Tokenizer, b: Tokenizer, a_lists: pa.Array, b_lists: pa.Array, spaced: pa.Array):
-    agree = pc.and_(_spells(a, a_lists, spaced), _spells(b, b_lists, spaced))
-    no_tokens = pa.scalar([], a_lists.type)
-    (a_ids, a_starts), (b_ids, b_starts) = (
-        _flat(pc.if_else(agree, lists, no_tokens)) for lists in (a_lists, b_lists)
-    )
-    a_edges, b_edges = offsets_of(a.sizes[a_ids]), offsets_of(b.sizes[b_ids])
-    a_cuts = shared_cuts(a_edges, b_edges, a_starts)
-    byte_cuts, first_groups = a_edges[a_cuts], np.searchsorted(a_cuts, a_starts)
-    cuts = {"a_sizes": a_cuts, "b_sizes": np.searchsorted(b_edges, byte_cuts), "byte_sizes": byte_cuts}
-    sizes = {name: list_array(first_groups, np.diff(at).astype(np.int32)) for name, at in cuts.items()}
-    return struct_array(a_ids=list_array(a_starts, a_ids), b_ids=list_array(b_starts, b_ids), **sizes)
-
-
-def align_batch(a: Tokenizer, b: Tokenizer, texts: pa.Array) -> pa.StructArray:
-    texts = texts.cast(pa.string()).fill_null("")
-    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-    a_lists, b_lists = a.encode(spaced), b.encode(spaced)
-    return pa.concat_arrays(
-        [_grouped(a, b, a_lists[rows], b_lists[rows], spaced[rows]) for rows in _token_slices(a_lists)]
-    )
+def _packed(side: Side, tokenizer: Tokenizer) -> list[pa.Array]:
+    ids = side.ids.astype("<u2" if len(tokenizer.sizes) <= 1 << 16 else "<u4")
+    ends = np.zeros(len(ids), np.uint8)
+    ends[side.cuts[1:] - 1] = 1
+    cells = (binary_array(one.view(np.uint8), one.itemsize * side.text_starts) for one in (ids, ends))
+    return [cell.cast(pa.binary()) for cell in cells]
+
 
+def _unpacked(rows: pa.StructArray, name: str) -> Side:
+    (ids, _), (ends, starts) = (text_bytes(rows.field(f"{name}_{part}")) for part in ("ids", "ends"))
+    ids = ids.view("<u2" if len(ids) == 2 * len(ends) else "<u4")
+    return Side(ids, starts, np.r_[0, np.flatnonzero(ends.view(bool)) + 1])
 
-def align_tokens(docs: DataFrame, a_file: str, b_file: str, *, text_col: str = "text") -> DataFrame:
-    """Add each text's `a_ids` and `b_ids`, and its groups' `a_sizes`, `b_sizes` and `byte_sizes`.
+
+class Aligner:
+    """Two tokenizers inside a task. They encode a word only once while there is room to keep it."""
+
+    def __init__(self, a: Tokenizer, b: Tokenizer, packed: bool):
+        self.a, self.b, self.packed = a, b, packed
+        self.can_cut = all(isinstance(one, ByteBpe) or one.can_cut for one in (a, b))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces, self.ids = pa.array([], pa.large_binary()), [NO_LISTS, NO_LISTS]
+
+    def _encode(self, spaced: pa.Array) -> list[pa.ListArray]:
+        pieces, offsets = cut_at_spaces(spaced) if self.can_cut else (spaced, np.arange(len(spaced) + 1))
+        if self.pieces.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        known, encoded = len(self.pieces), pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
+        self.pieces = encoded.dictionary
+        new = (tokenizer.encode(self.pieces[known:]) for tokenizer in (self.a, self.b))
+        self.ids = list(map(pa.concat_arrays, zip(self.ids, new)))
+        per_piece = (ids.take(encoded.indices[known:]) for ids in self.ids)
+        return [list_array(lists.offsets.to_numpy()[offsets], lists.values) for lists in per_piece]
+
+    def _grouped(self, a_lists: pa.Array, b_lists: pa.Array, spaced: pa.Array) -> pa.StructArray:
+        agree = pc.and_(_spells(self.a, a_lists, spaced), _spells(self.b, b_lists, spaced))
+        (a_ids, a_starts), (b_ids, b_starts) = (
+            _flat(pc.if_else(agree, lists, pa.scalar([], lists.type))) for lists in (a_lists, b_lists)
+        )
+        a_edges, b_edges = offsets_of(self.a.sizes[a_ids]), offsets_of(self.b.sizes[b_ids])
+        a = Side(a_ids, a_starts, shared_cuts(a_edges, b_edges, a_starts))
+        byte_cuts, first_groups = a_edges[a.cuts], np.searchsorted(a.cuts, a_starts)
+        b = Side(b_ids, b_starts, np.searchsorted(b_edges, byte_cuts))
+        counts = {"n_a": np.diff(a_starts), "n_b": np.diff(b_starts), "n_groups": np.diff(first_groups)}
+        if self.packed:
+            cells = zip(["a_ids", "a_ends", "b_ids", "b_ends"], _packed(a, self.a) + _packed(b, self.b))
+            return struct_array(**counts, alignment=struct_array(**dict(cells)))
+        text_starts = np.repeat(a_edges[a_starts[:-1]], counts["n_groups"])
+        groups = struct_array(
+            start=byte_cuts[:-1] - text_starts,
+            end=byte_cuts[1:] - text_starts,
+            a_ids=list_array(a.cuts, a_ids),
+            b_ids=list_array(b.cuts, b_ids),
+        )
+        return struct_array(**counts, groups=list_array(first_groups, groups))
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        texts = texts.cast(pa.string()).fill_null("")
+        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        spaced = spaced.cast(pa.large_binary())
+        a, b = self._encode(spaced)
+        slices = balanced_slices(a.value_lengths().to_numpy(), TOKENS_AT_ONCE)
+        return pa.concat_arrays([self._grouped(a[rows], b[rows], spaced[rows]) for rows in slices])
+
+
+def align_tokens(
+    docs: DataFrame, a_file: str, b_file: str, *, packed: bool = False, text_col: str = "text"
+) -> DataFrame:
+    """Add each text's numbers of tokens, `n_a` and `n_b`, its `n_groups`, and the `groups` themselves.
 
     A file is a byte-level BPE `.json` or a sentencepiece `.model`. Both sides spell a space and then
-    the text, without special tokens, whose strings are plain text. Group n takes the next
-    `a_sizes[n]` ids of A and the next `b_sizes[n]` of B, which spell the same `byte_sizes[n]` bytes.
+    the text, without special tokens, whose strings are plain text. A group has the `a_ids` and the
+    `b_ids` that spell those bytes from `start` to `end`.
 
-    A text that is null or empty, or that either side doesn't spell byte for byte, gets five empty
-    lists. Texts of any length are aligned whole, and one must fit a task. Every row is kept, repeated
-    ones too, with all its columns, except that any named like the new ones are replaced. No rows give
-    no rows.
+    With `packed`, the far smaller `alignment` stands for the groups, and the other functions here read
+    it. It has each side's ids as little-endian integers, and a byte per token, 1 if it ends a group.
+
+    A text that is null or empty, or that either side doesn't spell byte for byte, has no tokens and
+    no groups. Texts of any length are aligned whole, and one must fit a task. Every row is kept,
+    repeated ones too, with all its columns, except that any named like the new ones are replaced. No
+    rows give no rows.
     """
     load_a, load_b = (_loader(docs.sparkSession, file) for file in (a_file, b_file))
-    returns = ", ".join(f"{name} array<int>" for name in ALIGNMENT)
-    aligned = text_function(lambda: partial(align_batch, load_a(), load_b()), returns)
+    returns = f"n_a bigint, n_b bigint, n_groups bigint, {PACKED_SCHEMA if packed else GROUPS_SCHEMA}"
+    aligned = text_function(lambda: Aligner(load_a(), load_b(), packed), returns)
     return with_fields(docs, aligned(valid_text(text_col)))
 
 
-def _written(rows: pa.StructArray) -> pa.Array:
-    (a_ids, a_starts), (b_ids, b_starts), (a_sizes, _), (b_sizes, _) = map(_flat, rows.flatten())
-    runs, starts = np.column_stack([a_sizes, b_sizes]).ravel(), a_starts + b_starts
+def _token_slices(alignments: pa.StructArray) -> Iterator[slice]:
+    return balanced_slices(byte_sizes(alignments.field("a_ends")) + 1, TOKENS_AT_ONCE)
+
+
+def _spellings(bits: int) -> pa.Array:
+    """Every id of so many bits before each of the four things that can follow it."""
+    return pa.array([f"{n}{mark}" for n in range(1 << bits) for mark in (",", "|", ";", "")])
+
+
+def _written(rows: pa.StructArray, spellings: Callable[[int], pa.Array]) -> pa.Array:
+    a, b = _unpacked(rows, "a"), _unpacked(rows, "b")
+    runs = np.column_stack([np.diff(a.cuts), np.diff(b.cuts)]).ravel()
     is_a = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
-    ids, marks = np.empty(len(is_a), np.int32), np.zeros(len(is_a), np.int8)
-    ids[is_a], ids[~is_a] = a_ids, b_ids
-    lasts = np.cumsum(runs) - 1
+    ids, marks = np.empty(len(is_a), np.int32), np.zeros(len(is_a), np.int32)
+    ids[is_a], ids[~is_a] = a.ids, b.ids
+    lasts, starts = np.cumsum(runs) - 1, a.text_starts + b.text_starts
     marks[lasts[::2]], marks[lasts[1::2]], marks[starts[starts > 0] - 1] = 1, 2, 3
-    separators = pa.array([",", "|", ";", ""]).take(marks)
-    data, edges = text_bytes(pc.binary_join_element_wise(pc.cast(ids, pa.string()), separators, ""))
+    data, edges = text_bytes(spellings(int(ids.max(initial=0)).bit_length()).take(4 * ids + marks))
     return binary_array(data, edges[starts]).cast(pa.string())
 
 
-def written_groups() -> Column:
-    """An aligned row's groups as text, such as `1,2|7;3|8,9`. It is empty if there are none."""
+def written_groups(alignment: Column) -> Column:
+    """A packed alignment as text, such as `1,2|7;3|8,9` for two groups. It is empty without any."""
 
     def write(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from (_written(batch[rows]) for rows in _token_slices(batch.field("a_ids")))
+        as_text = partial(_written, spellings=cache(_spellings))
+        return (as_text(batch[rows]) for batch in batches for rows in _token_slices(batch))
 
-    return F.arrow_udf(write, "string").asNondeterministic()(F.struct(*GROUPS))
+    return F.arrow_udf(write, "string").asNondeterministic()(alignment)
 
 
-def _members(ids: pa.ListArray, sizes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids of each group on one side: the group, the id, and how often it stands there."""
-    sizes = _flat(sizes)[0]
-    keys = np.repeat(np.arange(len(sizes)) << ID_BITS, sizes) | _flat(ids)[0]
+def _members(side: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each group: the group, the id, and how often it stands there."""
+    keys = np.repeat(np.arange(len(side.cuts) - 1) << ID_BITS, np.diff(side.cuts)) | side.ids
     keys, times = np.unique(keys, return_counts=True)
     return keys >> ID_BITS, keys & ID_MASK, times
 
@@ -224,18 +284,18 @@ def _links(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Repeated ids are merged first, so a long run without a cut costs its length, not its square.
     """
-    a_groups, a_ids, a_times = _members(rows["a_ids"], rows["a_sizes"])
-    b_groups, b_ids, b_times = _members(rows["b_ids"], rows["b_sizes"])
+    a, b = (_unpacked(rows["alignment"], name) for name in "ab")
+    (a_groups, a_ids, a_times), (b_groups, b_ids, b_times) = _members(a), _members(b)
     b_counts = np.bincount(b_groups)
     partners = b_counts[a_groups]
     chosen = ranges(offsets_of(b_counts)[a_groups], partners)
-    owners = np.repeat(np.arange(len(rows)), np.diff(_flat(rows["a_sizes"])[1]))[a_groups]
+    owners = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(a.cuts, a.text_starts)))[a_groups]
     pairs = np.repeat(a_ids << ID_BITS, partners) | b_ids[chosen]
     return np.repeat(owners, partners), pairs, np.repeat(a_times, partners) * b_times[chosen]
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in _token_slices(batch["a_ids"]))
+    return (batch[rows] for batch in batches for rows in _token_slices(batch["alignment"]))
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,11 +310,11 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_links(aligned: DataFrame) -> DataFrame:
     """Each linked `a_id` and `b_id`, the `n_documents` rows that link them, and whether it `is_best`.
 
-    A pair is best if no other of its `a_id` is in more rows, so ties all are. Repeated rows count
-    each time, and no links give no rows. The result is stored.
+    The rows have a packed `alignment`. A pair is best if no other of its `a_id` is in more rows, so
+    ties all are. Repeated rows count each time, and no links give no rows. The result is stored.
     """
     schema = "a_id int, b_id int, n_documents bigint"
-    partial_counts = aligned.select(GROUPS).mapInArrow(_holders, schema)
+    partial_counts = aligned.select("alignment").mapInArrow(_holders, schema)
     counts = partial_counts.groupBy("a_id", "b_id").agg(F.sum("n_documents").alias("n_documents"))
     # An id has no more partners than the other vocabulary has tokens.
     highest = F.max("n_documents").over(Window.partitionBy("a_id"))
@@ -296,7 +356,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, *, id_col: str = "doc_id"
     # An entry beyond all pairs ends every search within the arrays.
     ended = {name: np.append(head[name].to_numpy(), 1 << 2 * ID_BITS) for name in head.column_names}
     common = aligned.sparkSession.sparkContext.broadcast(ended)
-    rows = aligned.select(F.col(id_col).alias("id"), *GROUPS)
+    rows = aligned.select(F.col(id_col).alias("id"), "alignment")
     scored = rows.mapInArrow(
         lambda batches: (_known_sums(part, common.value) for part in _in_slices(batches)),
         f"id {rows.dtypes[0][1]}, n_links bigint, n_best bigint, count_sum bigint, "

@@ -129,12 +129,11 @@ def alignment_digests(docs: DataFrame) -> DataFrame:
     """Per row, how its byte-level and sentencepiece tokens group, and how common its links are."""
     files = map(tokenizer_path, (BYTE_LEVEL_TOKENIZER, SENTENCEPIECE_TOKENIZER))
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"))
-    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    sizes = [F.size(column).cast("bigint").alias(name) for name, column in counted.items()]
+    counted = ["n_a", "n_b", "n_groups"]
     with small_batches(docs.sparkSession):
-        aligned = materialize(alignment.align_tokens(numbered, *files).drop("text", "byte_sizes"))
-        digest = F.sha2(alignment.written_groups(), 256).alias("digest")
-        digested = materialize(aligned.select("row_no", "doc_id", *sizes, digest))
+        aligned = materialize(alignment.align_tokens(numbered, *files, packed=True).drop("text"))
+        digest = F.sha2(alignment.written_groups(F.col("alignment")), 256).alias("digest")
+        digested = materialize(aligned.select("row_no", "doc_id", *counted, digest))
     scores = alignment.score_links(aligned, alignment.count_links(aligned), id_col="row_no")
     return digested.join(scores, "row_no").select(
         "doc_id",

@@ -17,8 +17,6 @@ from reelmill.sources.tables import table
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, byte_level_file, docs_of, prose, with_clashing_columns
 
-GROUPS_SCHEMA = "doc_id int, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 HIDDEN = sorted(set(range(256)) - set(VISIBLE))
@@ -91,7 +89,7 @@ def test_odd_rows_equal_brute_force_however_many_pairs_are_joined(spark, monkeyp
     monkeypatch.setattr(alignment, "BROADCAST_PAIRS", broadcast_pairs)
     texts = [*ODD_TEXTS, "<0x41> ", "a" * 301, " " * 70, "=" * 200, prose(1, 70_000), prose(2, 50)]
     rows = [*enumerate(texts), (None, texts[5]), (6, texts[6]), (6, "same id")]
-    docs = with_clashing_columns(docs_of(spark, rows), "row_no", "a_ids", "n_links")
+    docs = with_clashing_columns(docs_of(spark, rows), "row_no", "alignment", "n_links")
     assert_rows(queries.alignment_digests(docs), brute_force(rows))
 
 
@@ -100,25 +98,41 @@ def test_the_sample_documents(spark, small_dir):
     assert_rows(queries.token_alignments(spark, small_dir), brute_force(rows))
 
 
-def test_rows_keep_their_columns_and_the_sides_can_be_swapped(spark):
-    text = "Übergröße  tokenisation 🎬"
-    docs = with_clashing_columns(docs_of(spark, [(1, text)]), "b_ids")
-    row, groups = align_tokens(docs, piece_file(), byte_level_file()).first(), groups_of(text)
-    assert row.row == "extra" and row.text == text
-    assert row.b_ids == [token for tokens, _ in groups for token in tokens]
-    assert list(zip(row.b_sizes, row.a_sizes)) == [tuple(map(len, group)) for group in groups]
-    assert sum(row.byte_sizes) == len(text.encode()) + 1 and len(row.byte_sizes) == len(groups)
+def test_groups_have_their_bytes_and_the_sides_can_be_swapped(spark):
+    texts = [*ODD_TEXTS, "Übergröße  tokenisation 🎬"]
+    docs = with_clashing_columns(docs_of(spark, enumerate(texts)), "groups").coalesce(1)
+    for row in align_tokens(docs, piece_file(), byte_level_file()).collect():
+        assert row.row == "extra" and row.n_groups == len(row.groups)
+        assert [(group.b_ids, group.a_ids) for group in row.groups] == groups_of(row.text)
+        for start, end, _, ids in row.groups:
+            spelled = f" {row.text}".encode()[start:end].decode(errors="replace")
+            assert spelled == libraries()[0].decode(ids)
+
+
+def test_words_are_remembered_and_forgotten_between_batches(spark, setting, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED_BYTES", 2000)
+    rows = [(seed, prose(seed // 4, 30)) for seed in range(40)]
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        assert_rows(queries.alignment_digests(docs_of(spark, rows).coalesce(1)), brute_force(rows))
+
+
+def packed_table(spark, rows):
+    """Rows of an id and its groups, with ids of four bytes."""
+
+    def cells(runs) -> list[bytes]:
+        ends = b"".join(bytes(len(run) - 1) + b"\1" for run in runs)
+        return [np.concatenate(runs).astype("<u4").tobytes(), ends]
+
+    packed = [(n, [cell for side in zip(*groups) for cell in cells(side)]) for n, groups in rows]
+    return spark.createDataFrame(packed, f"doc_id int, {alignment.PACKED_SCHEMA}")
 
 
 def test_a_huge_group_is_counted_without_pairing_its_tokens(spark):
-    huge = (1, [5, 6] * 100_000, [7] * 300_000, [200_000], [300_000])
-    rows = [huge, (2, [5, 5], [7, 8], [1, 1], [1, 1])]
-    aligned = spark.createDataFrame(rows, GROUPS_SCHEMA)
-    counts = count_links(aligned)
-    assert_rows(counts, [(5, 7, 2, True), (5, 8, 1, False), (6, 7, 1, True)])
-    unseen = spark.createDataFrame([(3, [9], [7], [1], [1])], GROUPS_SCHEMA)
+    rows = [(1, [([5, 6] * 100_000, [7] * 300_000)]), (2, [([5], [7]), ([5], [80_000])])]
+    counts = count_links(packed_table(spark, rows))
+    assert_rows(counts, [(5, 7, 2, True), (5, 80_000, 1, False), (6, 7, 1, True)])
     expected = [(1, 6 * 10**10, 6 * 10**10, 9 * 10**10), (2, 2, 1, 3), (3, 1, 0, 0)]
-    assert_rows(score_links(aligned.union(unseen), counts), expected)
+    assert_rows(score_links(packed_table(spark, [*rows, (3, [([9], [7])])]), counts), expected)
 
 
 def test_no_rows_and_no_tokens(spark):
