@@ -1,9 +1,10 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by alternating large-star steps and contraction within partitions.
 
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps
-grows with the logarithm of a chain's length, and the number of edges never grows. Edges are kept as
-(`high`, `low`) with `high > low`. First all partitions contract their own edges in memory, side by
-side, which saves steps. The steps then join what the partitions found, at every size.
+After Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Edges are kept as
+(`high`, `low`) with `high > low`. A large-star step halves the length of every chain. Their small-star
+step, which joins all smaller neighbours of a node, is done by sorting the edges by `high` and
+contracting them in memory block by block, which joins more besides. The number of edges never grows,
+and since a block leaves each node one edge downward, no `high` is a hot key.
 """
 
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup_join
-from reelmill.sources.scratch import Generations, materialize
+from reelmill.sources.scratch import Generations
 
 EDGES_PER_TASK = 1 << 20
 
@@ -35,26 +36,11 @@ def _nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Hang every node's larger neighbours on its parent."""
-    linked = lookup_join(edges, nodes.withColumnRenamed("node", "low"), "low", weight="up")
-    return linked.select("high", F.coalesce("parent", "low").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang every node, and its smaller neighbours, on its parent."""
-    parents = edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("down"))
-    linked = lookup_join(edges, parents, "high", weight="down")
-    child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return linked.select(child.alias("high"), F.col("parent").alias("low")).distinct()
-
-
-def _star_steps(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    return _small_star(materialize(_large_star(edges, nodes)))
-
-
 def _local_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Replace each block of a partition's edges by stars that connect the same nodes."""
+    """Replace each block of a partition's edges by stars that connect the same nodes.
+
+    The edge that a block leaves its last `high` goes into the next block, where that node may go on.
+    """
     block_size = max(edges_per_task, 1)
 
     def stars(block):
@@ -76,14 +62,24 @@ def _local_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
             for start in range(0, len(batch), block_size):
                 piece = batch.slice(start, block_size)
                 if held + len(piece) > block_size:
-                    yield stars(block)
-                    block, held = [], 0
+                    done = stars(block)
+                    goes_on = pc.equal(done["high"], block[-1]["high"][-1])
+                    yield done.filter(pc.invert(goes_on))
+                    block, held = [done.filter(goes_on)], 0
                 block.append(piece)
                 held += len(piece)
         if block:
             yield stars(block)
 
-    return edges.mapInArrow(contracted, edges.schema).distinct()
+    return edges.mapInArrow(contracted, edges.schema)
+
+
+def _star_steps(edges: DataFrame, nodes: DataFrame, edges_per_task: int) -> DataFrame:
+    """Hang every node's larger neighbours on its parent, and then join its smaller ones."""
+    centres = nodes.where("up > 0").withColumnRenamed("node", "low")
+    linked = lookup_join(edges, centres, "low", weight="up")
+    moved = linked.select("high", F.coalesce("parent", "low").alias("low"))
+    return _local_stars(moved.repartition("high").sortWithinPartitions("high"), edges_per_task)
 
 
 def connected_components(
@@ -91,14 +87,14 @@ def connected_components(
 ) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every node that isn't a root.
 
-    A task holds at most `edges_per_task` edges in memory at a time.
+    A task holds about `edges_per_task` edges in memory at a time.
     """
     ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-    edges = Generations(links.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
+    edges = Generations(links.where(F.col(one_end) != F.col(other_end)).select(*ends))
     edges.advance(partial(_local_stars, edges_per_task=edges_per_task))
     while True:
         degrees = _nodes(edges.state)
         # In a star, a node with an edge downward has no other edge.
         if degrees.where("down > 0 AND down + up > 1").isEmpty():
             return edges.state.toDF("node", "root")
-        edges.advance(partial(_star_steps, nodes=degrees))
+        edges.advance(partial(_star_steps, nodes=degrees, edges_per_task=edges_per_task))

@@ -125,9 +125,9 @@ def test_components_follow_a_long_chain_and_a_hub(spark, edges_per_task):
 def test_a_small_graph_is_contracted_by_partition_and_joined_by_star_steps(spark, setting, monkeypatch):
     star_steps, counts = components._star_steps, []
 
-    def counted_steps(edges, nodes):
+    def counted_steps(edges, **options):
         counts.append(edges.count())
-        return star_steps(edges, nodes)
+        return star_steps(edges, **options)
 
     monkeypatch.setattr(components, "_star_steps", counted_steps)
     clique_and_chain = [*itertools.combinations(range(12), 2), *itertools.pairwise(range(11, 20))]
