@@ -5,18 +5,15 @@
    2007). Such a shingle and a band of set sizes make a cell, and only sets in one cell can link.
    A shingle that no other text has makes none, so most texts leave here. A set also leaves a cell if
    too few of its shingles come after that one in order of rarity (Xiao et al., WWW 2008).
-3. Every set has one home, which it shares with a bounded number of its band and fullest cell. A set
-   visits a home once, however many cells lead it there, and a home with a bounded number of its
-   visitors is a tile. A pair is tried only in the home of its smaller set, and so never twice.
-4. In a tile, bit counts of hashed bitmaps bound each pair's overlap from above. Pairs that pass are
-   decided by intersecting their sorted arrays of 64-bit shingle hashes.
-
-Groups need only enough links to hold them together. So the smallest set of each cell, its hub, is
-visited first, and the other visits leave out what those links have already connected. A large group
-of near copies thus costs its size, not its square.
+3. Sets meet in tiles of bounded size. There, bit counts of hashed bitmaps bound each pair's overlap from
+   above, and pairs that pass are decided by intersecting their sorted arrays of 64-bit shingle hashes.
+4. Groups need only enough links to hold them together. So each set first sits in a tile of its fullest
+   cell, or two, which connects a large group of near copies at the cost of its size, not its square.
+5. Cells that still hold several groups are settled in homes. A set has one home, with a bounded number
+   of its band, and visits another once, however many cells lead it there. A pair is tried only in the
+   home of its smaller set, and only if it hasn't met before, so never twice.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import list_array, offsets_of, ranges, sums_within
-from reelmill.llm.bitmaps import bitmaps, folded, most_overlap
+from reelmill.llm.bitmaps import bitmaps
 from reelmill.llm.columns import small_batches
 from reelmill.llm.counting import Blocks
-from reelmill.llm.shingles import Similarity, confirmed_links, packed_sets, shingle_sets, with_both_ends
+from reelmill.llm.shingles import Similarity, packed_sets, shingle_sets
 from reelmill.llm.text_groups import (
     distinct_texts,
     first_rows,
@@ -38,16 +35,16 @@ from reelmill.llm.text_groups import (
     no_groups,
     with_groups,
 )
+from reelmill.llm.tiles import tile_links
 from reelmill.operators.joins import lookup_join, selective_join
-from reelmill.operators.sizing import spread
+from reelmill.sources.literals import empty_table
 from reelmill.sources.scratch import materialize, materialized, releasing_shuffles
 
 CELL = ["shingle", "band"]
-TILE = ["home", "part"]
 
 # A set takes a seat of its tile for every so many shingles, which bounds the tile's bytes.
-SHINGLES_PER_SEAT = 8192
-MEMBERS_PER_ROUTE = 4096
+SHINGLES_PER_SEAT = 2048
+SEATS_PER_ROUTE = 4096
 
 
 def _tally(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,10 +94,6 @@ def _signed(texts: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _linkable(signed: DataFrame) -> DataFrame:
-    return materialize(signed.where(F.size("prefix") > 0))
-
-
 def _band(size: Column, rule: Similarity) -> Column:
     """Bands are as wide as the sizes of a link may differ, so a set's partners span two or three."""
     return F.floor(F.log(max(1 / rule.threshold, 1.1), size.cast("double")))
@@ -110,12 +103,21 @@ def _seats() -> Column:
     return F.sum(F.ceil(F.col("size") / SHINGLES_PER_SEAT)).alias("seats")
 
 
+def _blocks(rule: Similarity) -> Column:
+    return F.ceil(F.col("seats") / rule.tile_members)
+
+
+def _block_of(keys: list[str], rule: Similarity) -> Column:
+    """A name for the node's block among those into which the `seats` of these keys are dealt."""
+    return F.xxhash64(*keys, F.pmod(F.xxhash64("node", *keys), _blocks(rule)))
+
+
 @materialized
 def _members(sets: DataFrame, rule: Similarity) -> DataFrame:
     """The cells in which each set can be the larger of a pair. Where it `leads`, also the smaller.
 
-    Each comes with its `hub`. If the cell's shingle is the first that two sets share, they can share
-    only that and the later ones, which must be enough for a link at least with the hub.
+    If the cell's shingle is the first that two sets share, they can share only that and the later
+    ones. Those must be enough for a link at least with the cell's smallest leader.
     """
     above, below = rule.ratio
     size, own_band = F.col("size"), _band(F.col("size"), rule)
@@ -123,159 +125,143 @@ def _members(sets: DataFrame, rule: Similarity) -> DataFrame:
     leads = (F.col("band") == own_band) & (F.col("place") < F.col("n_leading"))
     room = F.col("n_shared") - F.col("place")
     postings = (
-        sets.withColumn("band", F.explode(bands))
+        sets.where(F.size("prefix") > 0)
+        .withColumn("band", F.explode(bands))
         .select("*", F.posexplode("prefix").alias("place", "shingle"))
         .select("node", "size", *CELL, leads.alias("leads"), room.alias("room"))
     )
-    hub = F.min(F.when(F.col("leads"), F.struct("size", "node")))
-    cells = postings.groupBy(CELL).agg(hub.alias("hub"), F.count("*").alias("members"))
-    has_pairs = F.isnotnull("hub") & (F.col("members") > 1)
-    has_room = rule.reached(F.col("room"), F.col("hub.size"), size)
+    smallest = F.min(F.when(F.col("leads"), F.struct("size", "node"))).alias("smallest")
+    cells = postings.groupBy(CELL).agg(smallest, F.count("*").alias("members"), _seats())
+    has_pairs = F.isnotnull("smallest") & (F.col("members") > 1)
+    has_room = rule.reached(F.col("room"), F.col("smallest.size"), size)
     return (
         selective_join(postings, cells, CELL, has_pairs, weight="members")
-        .where((F.col("hub") <= F.struct("size", "node")) & has_room)
-        .select("node", "size", *CELL, "leads", F.col("hub.node").alias("hub"))
+        .where((F.col("smallest") <= F.struct("size", "node")) & has_room)
+        .select("node", "size", *CELL, "leads", "seats")
     )
 
 
+def _with_first_tiles(sets: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
+    """Name in `met` a tile of each set's fullest cell, and one of the next if that has several too."""
+    offers = F.collect_list(F.struct("seats", *CELL, _block_of(CELL, rule).alias("tile")))
+    best = members.groupBy("node").agg(F.slice(F.sort_array(offers, asc=False), 1, 2).alias("best"))
+    fullest, second = F.get("best", 0), F.get("best", 1)
+    other = F.when(second.seats > rule.tile_members, second.tile).otherwise(fullest.tile)
+    return sets.join(best.select("node", F.array(fullest.tile, other).alias("met")), "node")
+
+
+def _first_seats(sets: DataFrame) -> DataFrame:
+    """Two sets that share both their first tiles are tried in the one with the smaller name."""
+    seats = sets.withColumn("tile", F.explode(F.array_distinct("met")))
+    earlier = F.transform("met", lambda one: F.when(one < F.col("tile"), one).otherwise(F.col("node")))
+    roles = dict.fromkeys(["is_host", "is_guest"], F.lit(True))
+    return seats.withColumns({"met": earlier, "group": F.col("node"), **roles})
+
+
+def _unmet(sets: DataFrame) -> DataFrame:
+    return sets.where(F.size("prefix") > 0).withColumn("met", F.array("node", "node"))
+
+
 @materialized
-def _in_mixed_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of cells with several groups, and whether each is `in_largest` of those.
+def _in_open_cells(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The members of the cells with several groups that haven't all met in one tile.
 
-    The cell has so many `members`, and so many `outsiders` beside its largest group.
+    Each knows whether it is `in_largest` of the groups, the cell's `seats`, and those of `outsiders`.
     """
-    grouped = with_groups(members, roots)
+    placed = members.drop("seats").join(grouped.select("node", "group", "met"), "node")
+    tile = F.col("met")[0]
     cells = (
-        grouped.groupBy(*CELL, "group")
-        .count()
+        placed.groupBy(*CELL, "group")
+        .agg(_seats(), F.min(tile).alias("low"), F.max(tile).alias("high"))
         .groupBy(CELL)
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("members"))
-        .withColumn("outsiders", F.col("members") - F.col("largest.count"))
+        .agg(
+            F.max(F.struct("seats", "group")).alias("largest"),
+            F.sum("seats").alias("seats"),
+            (F.min("low") == F.max("high")).alias("have_met"),
+        )
+        .withColumn("outsiders", F.col("seats") - F.col("largest.seats"))
+    )
+    is_open = (F.col("outsiders") > 0) & ~F.col("have_met")
+    in_largest = (F.col("group") == F.col("largest.group")).alias("in_largest")
+    return selective_join(placed.drop("met"), cells, CELL, is_open, weight="seats").select(
+        "node", "size", *CELL, "leads", in_largest, "seats", "outsiders"
     )
-    mixed = selective_join(grouped, cells, CELL, F.col("outsiders") > 0, weight="members")
-    return mixed.withColumn("in_largest", F.col("group") == F.col("largest.group")).drop("largest")
 
 
-@materialized
-def _homes(mixed: DataFrame, rule: Similarity) -> DataFrame:
-    """The `home` of each `node` that leads. A hub lives alone, in a home named after it."""
-    fullest = F.max(F.struct("members", *CELL, "in_largest"))
-    leaders = materialize(
-        mixed.where("leads")
-        .groupBy("node", "size")
-        .agg(F.xxhash64(fullest).alias("family"), F.expr("bool_or(node = hub)").alias("is_hub"))
-    )
+def _homes(members: DataFrame, rule: Similarity) -> DataFrame:
+    """The `home` of each `node` that leads, among those that have the same fullest cell."""
+    family = F.xxhash64(F.max(F.struct("seats", *CELL, "in_largest"))).alias("family")
+    leaders = materialize(members.where("leads").groupBy("node", "size").agg(family))
     seated = lookup_join(leaders, leaders.groupBy("family").agg(_seats()), "family", weight="seats")
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("seats") / rule.tile_members))
-    home = F.when(F.col("is_hub"), F.col("node")).otherwise(F.xxhash64("family", block))
-    return seated.select("node", home.alias("home"))
+    return materialize(seated.select("node", _block_of(["family"], rule).alias("home")))
 
 
-def _visits(mixed: DataFrame, homes: DataFrame) -> DataFrame:
+def _visits(members: DataFrame, homes: DataFrame) -> DataFrame:
     """Each `node`, its `size`, and once each `home` of a leader of its cells.
 
     Those in a cell's largest group visit only the outsiders. A route lists a bounded share of the
     homes to visit. Cells of one passage have equal routes, and a set follows only one of them.
     """
     route = [*CELL, "in_largest", "share"]
-    hosts = F.when(F.col("in_largest"), F.col("outsiders")).otherwise(F.col("members"))
-    shares = F.ceil(hosts / MEMBERS_PER_ROUTE)
+    hosts = F.when(F.col("in_largest"), F.col("outsiders")).otherwise(F.col("seats"))
+    shares = F.ceil(hosts / SEATS_PER_ROUTE)
     visited_by = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
     routes = (
-        mixed.where("leads")
+        members.where("leads")
         .join(homes, "node")
         .withColumn("in_largest", F.explode(visited_by))
         .withColumn("share", F.pmod(F.xxhash64("home"), shares))
         .groupBy(route)
         .agg(F.sort_array(F.collect_set("home")).alias("homes"))
     )
-    asking = mixed.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    asking = members.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     followed = lookup_join(asking.select("node", "size", *route), routes, route)
-    distinct_routes = followed.select("node", "size", "homes").distinct()
+    distinct_routes = followed.select("node", "size", "homes").repartition("node").distinct()
     return distinct_routes.select("node", "size", F.explode("homes").alias("home")).distinct()
 
 
-def _tiles(homes: DataFrame, visits: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """A row per tile, whose `sets` say of themselves whether each `is_resident`."""
-    parts = F.ceil(F.col("seats") / rule.tile_members)
+def _seats_in_homes(homes: DataFrame, visits: DataFrame, rule: Similarity) -> DataFrame:
+    """A `tile` is a home's hosts with one block of its guests."""
     visited = materialize(visits.groupBy("home").agg(_seats()))
-    visitors = lookup_join(visits, visited, "home", weight="seats").select(
-        "node",
-        "home",
-        F.pmod(F.xxhash64("node"), parts).alias("part"),
-        F.lit(False).alias("is_resident"),
-    )
-    residents = homes.join(visited, "home").select(
-        "node", "home", F.explode(F.sequence(F.lit(0), parts - 1)), F.lit(True)
-    )
-    described = sets.select("node", "size", "n_shared", "group", "bitmap")
-    seated = spread(visitors.union(residents).join(described, "node"), *TILE)
-    gathered = F.collect_list(F.struct("is_resident", *described.columns))
-    return seated.groupBy(TILE).agg(gathered.alias("sets")).select("sets")
-
-
-def pairs_of_tile(sets: pa.StructArray, rule: Similarity) -> Iterator[tuple[int, np.ndarray]]:
-    """Each resident, and the larger visitors from other groups that share enough with anyone."""
-    is_resident, nodes, sizes, n_shared, groups = (
-        sets.field(name).to_numpy(zero_copy_only=False)
-        for name in ("is_resident", "node", "size", "n_shared", "group")
+    guests = lookup_join(visits, visited, "home", weight="seats")
+    every_block = F.explode(F.sequence(F.lit(0), _blocks(rule) - 1))
+    hosts = homes.join(visited, "home").withColumn("block", every_block)
+    return (
+        guests.select("node", _block_of(["home"], rule).alias("tile"), F.lit(False).alias("is_host"))
+        .union(hosts.select("node", F.xxhash64("home", "block"), F.lit(True)))
+        .withColumn("is_guest", ~F.col("is_host"))
     )
-    hosts, guests = np.flatnonzero(is_resident)[:, None], np.flatnonzero(~is_resident)
-    ranks = np.argsort(np.lexsort((nodes, sizes)))
-    is_open = (ranks[hosts] < ranks[guests]) & (groups[hosts] != groups[guests])
-    is_open &= rule.reached(np.minimum(n_shared[hosts], n_shared[guests]), sizes[hosts], sizes[guests])
-    return ((hosts[row, 0], guests[is_open[row]]) for row in np.flatnonzero(is_open.any(axis=1)))
-
-
-def _passing_pairs(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
-    """Per tile, each resident as `one` with the `others` whose bitmaps leave room for a link."""
-    for sets in (tile.values for batch in batches for tile in batch["sets"]):
-        if not (pairs := list(pairs_of_tile(sets, rule))):
-            continue
-        nodes, sizes = sets.field("node").to_numpy(), sets.field("size").to_numpy()
-        bits, passing = folded(sets.field("bitmap")), []
-        for host, guests in pairs:
-            overlaps = most_overlap(bits[host], sizes[host], bits[guests], sizes[guests])
-            passing.append(nodes[guests[rule.reached(overlaps, sizes[host], sizes[guests])]])
-        if any(counts := list(map(len, passing))):
-            others = list_array(offsets_of(counts), np.concatenate(passing))
-            yield pa.record_batch({"one": nodes[[host for host, _ in pairs]], "others": others})
 
 
 @materialized
-def _links(homes: DataFrame, visits: DataFrame, sets: DataFrame, roots: DataFrame, rule: Similarity):
-    """The links between residents and their larger visitors that lie in different groups."""
-    tiles = _tiles(homes, materialize(visits), with_groups(sets, roots), rule)
-    passing = tiles.mapInArrow(partial(_passing_pairs, rule=rule), "one bigint, others array<bigint>")
-    return confirmed_links(passing.select("one", F.explode("others").alias("other")), sets, rule)
-
-
-def _connected(signed: DataFrame, roots: DataFrame, rule: Similarity) -> DataFrame:
-    sets = _linkable(signed)
-    members = _members(sets, rule)
-    to_hubs = materialize(members.select("node", "size", F.col("hub").alias("home")).distinct())
-    is_hub = F.col("node") == F.col("home")
-    hub_links = _links(to_hubs.where(is_hub), to_hubs.where(~is_hub), sets, roots, rule)
-    roots = merged_groups(roots, hub_links)
-    mixed = _in_mixed_cells(members, roots)
-    if mixed.isEmpty():
-        return roots
-    homes = _homes(mixed, rule)
-    further = _visits(mixed, homes).join(to_hubs, ["node", "home"], "left_anti")
-    return merged_groups(roots, _links(homes, further, sets, roots, rule))
+def _remaining_links(
+    sets: DataFrame, members: DataFrame, roots: DataFrame, rule: Similarity, every_link: bool = False
+) -> DataFrame:
+    """The `tile_links` between the groups `roots`, among the sets that haven't `met`."""
+    grouped = with_groups(sets, roots)
+    members = _in_open_cells(members, grouped)
+    if members.isEmpty():
+        return empty_table(sets.sparkSession, "one bigint, other bigint, jaccard double")
+    homes = _homes(members, rule)
+    seats = _seats_in_homes(homes, materialize(_visits(members, homes)), rule)
+    return tile_links(seats.join(grouped, "node"), rule, every_link)
 
 
-@materialized
-def completed_groups(texts: DataFrame, roots: DataFrame, rule: Similarity) -> DataFrame:
-    """The groups `roots`, merged wherever two of these rows of `node` and `text` link."""
-    return _connected(_signed(texts.select("node", "text"), rule), roots, rule)
+def links_between_groups(texts: DataFrame, roots: DataFrame, rule: Similarity) -> DataFrame:
+    """Stored links, `one` and `other`, that merge the groups wherever rows of `node` and `text` link."""
+    sets = _signed(texts.select("node", "text"), rule)
+    return _remaining_links(_unmet(sets), _members(sets, rule), roots, rule)
 
 
 @materialized
 def _first_texts(docs: DataFrame, id_col: str, text_col: str, rule: Similarity) -> DataFrame:
     with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         texts = _signed(distinct_texts(docs, id_col, text_col), rule)
-        return first_texts(texts, _connected(texts, no_groups(docs.sparkSession), rule))
+        members = _members(texts, rule)
+        sets = materialize(_with_first_tiles(texts, members, rule))
+        first_links = materialize(tile_links(_first_seats(sets), rule))
+        roots = merged_groups(no_groups(docs.sparkSession), first_links)
+        return first_texts(texts, merged_groups(roots, _remaining_links(sets, members, roots, rule)))
 
 
 def similarity_groups(
@@ -311,11 +297,9 @@ def similar_pairs(
     A text stands under the smallest id of its exact copies. The result grows with the square of a
     group of near copies; `similarity_groups` doesn't, and says how odd rows are treated.
     """
-    sets = _linkable(_signed(distinct_texts(docs, id_col, text_col), rule))
-    apart = no_groups(docs.sparkSession)
-    mixed = _in_mixed_cells(_members(sets, rule), apart)
-    homes = _homes(mixed, rule)
-    links = _links(homes, _visits(mixed, homes), sets, apart, rule)
-    ids = F.array_sort(F.array("a.id", "b.id"))
-    named = with_both_ends(links, sets.select("node", "id"), rule)
-    return named.select(ids[0].alias("smaller_id"), ids[1].alias("larger_id"), "jaccard")
+    sets, apart = _signed(distinct_texts(docs, id_col, text_col), rule), no_groups(docs.sparkSession)
+    links = _remaining_links(_unmet(sets), _members(sets, rule), apart, rule, every_link=True)
+    for end in ("one", "other"):
+        links = lookup_join(links, sets.select("node", "id").toDF(end, f"{end}_id"), end)
+    ids = F.array_sort(F.array("one_id", "other_id"))
+    return links.select(ids[0].alias("smaller_id"), ids[1].alias("larger_id"), "jaccard")

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import balanced_slices, list_array, struct_array
 from reelmill.llm.columns import small_batches, text_function, with_fields
-from reelmill.llm.jaccard import completed_groups
-from reelmill.llm.shingles import Similarity, confirmed_links, packed_sets, shingle_sets, with_both_ends
+from reelmill.llm.jaccard import links_between_groups
+from reelmill.llm.shingles import Similarity, overlap_of, packed_sets, shingle_sets
 from reelmill.llm.text_groups import (
     distinct_texts,
     first_rows,
@@ -39,6 +39,7 @@ from reelmill.llm.text_groups import (
     with_groups,
 )
 from reelmill.llm.words import mixed
+from reelmill.operators.joins import Salt
 from reelmill.sources.scratch import materialize, materialized, releasing_shuffles
 
 # Below its region a path has one byte for each level, and they share a positive 64-bit number.
@@ -182,12 +183,17 @@ def _look_alike(rule: Similarity, forest: Forest) -> Column:
     return sizes_fit & (differing <= forest.most_differing_bits(rule.threshold))
 
 
+def _distinct_pairs(paired: DataFrame) -> DataFrame:
+    ends = "a.node", "b.node"
+    return paired.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
+
+
 def _nearest_pairs(near: DataFrame, rule: Similarity, forest: Forest) -> DataFrame:
-    ends = near.select("node", F.explode(F.array("neighbour", "first")).alias("partner"))
-    pairs = ends.select(F.least(*ends.columns).alias("one"), F.greatest(*ends.columns).alias("other"))
-    pairs = materialize(pairs.where("one < other").distinct())
-    described = with_both_ends(pairs, near.select("node", "size", "sketch"), rule)
-    return described.where(_look_alike(rule, forest)).select("one", "other")
+    """A text is first only within one batch of each tree, which bounds how many can choose it."""
+    described = F.struct("node", "size", "sketch")
+    choosing = near.select(described.alias("a"), F.explode(F.array("neighbour", "first")).alias("node"))
+    paired = choosing.join(near.select("node", described.alias("b")), "node")
+    return _distinct_pairs(paired.where((F.col("a.node") != F.col("node")) & _look_alike(rule, forest)))
 
 
 def _leaf_pairs(places: DataFrame, grouped: DataFrame, rule: Similarity, forest: Forest) -> DataFrame:
@@ -201,27 +207,38 @@ def _leaf_pairs(places: DataFrame, grouped: DataFrame, rule: Similarity, forest:
         .where(F.array_min("texts.group") < F.array_max("texts.group"))
     )
     is_open = (F.col("a.group") < F.col("b.group")) & ~(F.col("a.is_unsure") & F.col("b.is_unsure"))
-    return (
-        leaves.withColumn("a", F.explode("texts"))
-        .withColumn("b", F.explode("texts"))
-        .where(is_open & _look_alike(rule, forest))
-        .select(F.least("a.node", "b.node").alias("one"), F.greatest("a.node", "b.node").alias("other"))
-        .distinct()
-    )
+    paired = leaves.withColumn("a", F.explode("texts")).withColumn("b", F.explode("texts"))
+    return _distinct_pairs(paired.where(is_open & _look_alike(rule, forest)))
 
 
 def _packed_shingles(texts: pa.Array, width: int) -> pa.Array:
     return packed_sets(*shingle_sets(texts, width))
 
 
+def _overlaps(ones: pa.Array, others: pa.Array) -> pa.Array:
+    sides = ((np.frombuffer(cell.as_buffer(), np.uint64) for cell in side) for side in (ones, others))
+    return pa.array(map(overlap_of, *sides), pa.int64())
+
+
 @materialized
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The stored pairs that link. Only their texts are turned into sets again."""
-    ends = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
+    """The stored pairs that link by their full sets. Only their texts are turned into sets again."""
+    degrees = pairs.select(F.explode(F.array("one", "other")).alias("node")).groupBy("node").count()
     as_set = text_function(lambda: partial(_packed_shingles, width=rule.shingle_words), "binary")
-    needed = texts.join(materialize(ends), "node", "left_semi")
-    sets = materialize(needed.select("node", as_set("text").alias("shingles")))
-    return confirmed_links(pairs, sets, rule)
+    described = F.struct("size", as_set("text").alias("shingles")).alias("set")
+    sets = materialize(texts.join(materialize(degrees), "node").select("node", "count", described))
+    salt = Salt.if_needed(sets, ["node"], "count")
+    for end, side in (("other", "b"), ("one", "a")):
+        rows, lookup = pairs.withColumn("node", F.col(end)), sets.drop("count").toDF("node", side)
+        if salt:
+            pairs = salt.scatter(rows).join(salt.replicate(lookup), ["node", "_part"]).drop("_part")
+        else:
+            pairs = rows.join(lookup, "node")
+    overlap = F.arrow_udf(_overlaps, "bigint").asNondeterministic()("a.shingles", "b.shingles")
+    measured = pairs.select("one", "other", overlap, "a.size", "b.size")
+    measured = measured.toDF("one", "other", "overlap", "one_size", "other_size")
+    is_link = rule.reached(F.col("overlap"), F.col("one_size"), F.col("other_size"))
+    return measured.where(is_link).select("one", "other")
 
 
 def _connected(texts: DataFrame, rule: Similarity, forest: Forest, sure_meetings: int) -> DataFrame:
@@ -237,12 +254,11 @@ def _connected(texts: DataFrame, rule: Similarity, forest: Forest, sure_meetings
     roots = merged_groups(no_groups(texts.sparkSession), _confirmed(tried, texts, rule))
     in_leaves = _leaf_pairs(places, with_groups(near, roots), rule, forest)
     untried = materialize(in_leaves.join(tried, ["one", "other"], "left_anti"))
-    if not untried.isEmpty():
-        roots = merged_groups(roots, _confirmed(untried, texts, rule))
+    further = [] if untried.isEmpty() else [_confirmed(untried, texts, rule)]
     unsure = materialize(near.where("is_unsure").select("node"))
-    if unsure.isEmpty():
-        return roots
-    return completed_groups(texts.join(unsure, "node", "left_semi"), roots, rule)
+    if not unsure.isEmpty():
+        further.append(links_between_groups(texts.join(unsure, "node", "left_semi"), roots, rule))
+    return merged_groups(roots, *further)
 
 
 @materialized

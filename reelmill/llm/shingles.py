@@ -1,18 +1,14 @@
 """Texts as sets of word shingles, and the exact test of whether two of them link."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from reelmill.llm.arrays import BATCH_BYTES, binary_array, offsets_of, ranges
 from reelmill.llm.words import NOT_WHITE_SPACE, split_words, window_hashes
-from reelmill.operators.joins import Salt
-from reelmill.sources.scratch import materialize, materialized
 
 Numbers = Column | np.ndarray
 
@@ -68,43 +64,6 @@ def packed_sets(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return binary_array(values.view(np.uint8), 8 * offsets).cast(pa.binary())
 
 
-def _overlaps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for ones, others in batches:
-        overlaps = np.empty(len(ones), np.int64)
-        for row, pair in enumerate(zip(ones, others)):
-            one, other = (np.frombuffer(packed.as_buffer(), np.uint64) for packed in pair)
-            overlaps[row] = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-        yield pa.array(overlaps)
-
-
-def with_both_ends(pairs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """Add to stored pairs of nodes, `one` and `other`, their columns as the structs `a` and `b`."""
-    degrees = pairs.select(F.explode(F.array("one", "other")).alias("node")).groupBy("node").count()
-    salt = Salt.if_needed(degrees.where(F.col("count") > rule.tile_members), ["node"], "count")
-    described = F.struct(*nodes.drop("node").columns)
-    for end, side in (("other", "b"), ("one", "a")):
-        rows, lookup = pairs.withColumn("node", F.col(end)), nodes.select("node", described.alias(side))
-        if salt:
-            pairs = salt.scatter(rows).join(salt.replicate(lookup), ["node", "_part"]).drop("_part")
-        else:
-            pairs = rows.join(lookup, "node")
-    return pairs.drop("node")
-
-
-@materialized
-def confirmed_links(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Those of the distinct pairs of nodes, `one` and `other`, that link, with their `jaccard`.
-
-    They are decided by intersecting the `shingles` that `sets` has for each `node`, sorted and packed.
-    """
-    sized = sets.select("node", (F.length("shingles") / 8).cast("bigint").alias("size"), "shingles")
-    intersect = F.arrow_udf(_overlaps, "bigint").asNondeterministic()
-    measured = with_both_ends(materialize(pairs), sized, rule).select(
-        "one",
-        "other",
-        F.array("a.size", "b.size").alias("sizes"),
-        intersect("a.shingles", "b.shingles").alias("overlap"),
-    )
-    overlap, sizes = F.col("overlap"), (F.col("sizes")[0], F.col("sizes")[1])
-    jaccard = overlap / (sizes[0] + sizes[1] - overlap)
-    return measured.where(rule.reached(overlap, *sizes)).select("one", "other", jaccard.alias("jaccard"))
+def overlap_of(one: np.ndarray, other: np.ndarray) -> int:
+    """The size of the intersection of two sorted sets, of which the other isn't empty."""
+    return np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)

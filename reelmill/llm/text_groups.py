@@ -4,6 +4,8 @@ A distinct text is a `node`. Groups are tables of `node` and `root`, with a row
 isn't the root of its group.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,10 @@ def no_groups(spark: SparkSession) -> DataFrame:
     return empty_table(spark, "node bigint, root bigint")
 
 
-def merged_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+def merged_groups(roots: DataFrame, *links: DataFrame) -> DataFrame:
     """The groups once the stored `links` between the nodes `one` and `other` hold as well."""
-    if links.isEmpty():
-        return roots
-    return connected_components(links.select("one", "other").union(roots), "one", "other")
+    new = [table.select("one", "other") for table in links if not table.isEmpty()]
+    return connected_components(reduce(DataFrame.union, new, roots), "node", "root") if new else roots
 
 
 def with_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:

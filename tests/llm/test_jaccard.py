@@ -2,11 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.llm import counting, jaccard
 from reelmill.llm.bitmaps import bitmaps, folded, most_overlap
 from reelmill.llm.jaccard import drop_near_copies, similar_pairs, similarity_groups
 from reelmill.llm.shingles import Similarity, packed_sets
+from reelmill.llm.tiles import SEAT, open_pairs, tile_links
 from reelmill.operators.joins import COMMON_KEY_ROWS
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, with_clashing_columns
@@ -17,7 +19,7 @@ from tests.llm.near_copies import brute_force_groups, brute_force_links, driftin
 def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, width, threshold, team_size):
     monkeypatch.setattr(counting, "TEXT_BYTES_PER_SHARD", 20_000)
     monkeypatch.setattr(counting, "BLOCKS_PER_TEAM", team_size)
-    monkeypatch.setattr(jaccard, "MEMBERS_PER_ROUTE", 6)
+    monkeypatch.setattr(jaccard, "SEATS_PER_ROUTE", 6)
     rows = list(enumerate(reversed(drifting_texts(250))))
     rule = Similarity(width, threshold, tile_members=8, block_bytes=5000)
     assert_rows(similarity_groups(docs_of(spark, rows), rule), brute_force_groups(rows, rule))
@@ -46,20 +48,20 @@ def test_a_large_group_of_near_copies_with_salted_joins(spark, without_broadcast
 
 
 def test_templated_texts_try_no_pair_twice(spark, monkeypatch):
-    tiles, make_tiles, rule = [], jaccard._tiles, Similarity(tile_members=128)
+    tiles, rule = [], Similarity(tile_members=128)
 
-    def recorded(*arguments):
-        made = make_tiles(*arguments)
-        tiles.extend(tile.values for tile in made.toArrow()["sets"])
-        return made
+    def recorded(seats, *options):
+        gathered = seats.groupBy("tile").agg(F.collect_list(F.struct(*SEAT[:-2])).alias("seats"))
+        tiles.extend(tile.values for tile in gathered.toArrow()["seats"])
+        return tile_links(seats, *options)
 
-    monkeypatch.setattr(jaccard, "_tiles", recorded)
+    monkeypatch.setattr(jaccard, "tile_links", recorded)
     groups = similarity_groups(docs_of(spark, enumerate(templated_texts(1000, 1500, 35))), rule)
     assert groups.where("doc_id = component_id").count() == 1000
     tried = Counter()
     for tile in tiles:
         nodes = tile.field("node").to_numpy()
-        for host, guests in jaccard.pairs_of_tile(tile, rule):
+        for host, guests in open_pairs(tile, rule):
             tried.update(frozenset((nodes[host], guest)) for guest in nodes[guests])
     assert set(tried.values()) == {1} and len(tried) > 100_000
     assert sum(map(len, tiles)) < 1000 * 999 / 2 / 5

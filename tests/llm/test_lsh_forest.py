@@ -18,7 +18,7 @@ def expected_groups(rows, rule: Similarity):
 @pytest.fixture
 def forest_alone(monkeypatch):
     """Leave out the exact join of the texts in crowded regions."""
-    monkeypatch.setattr(lsh_forest, "completed_groups", lambda texts, roots, rule: roots)
+    monkeypatch.setattr(lsh_forest, "links_between_groups", lambda texts, roots, rule: roots.limit(0))
 
 
 @pytest.mark.parametrize("size", [9, 900])
@@ -62,9 +62,9 @@ def test_the_forest_alone_finds_every_link_of_small_groups(spark, forest_alone):
 def test_the_forest_alone_connects_a_large_group_with_few_pairs(
     spark, forest_alone, without_broadcasts, monkeypatch
 ):
-    pairs, confirm = [], lsh_forest.confirmed_links
+    pairs, confirm = [], lsh_forest._confirmed
     monkeypatch.setattr(
-        lsh_forest, "confirmed_links", lambda *given: pairs.append(given[0].count()) or confirm(*given)
+        lsh_forest, "_confirmed", lambda *given: pairs.append(given[0].count()) or confirm(*given)
     )
     rows = [(number, f"{prose(1, 60)} own{number}") for number in range(3000)] + [(-1, prose(2, 60))]
     expected = [(number, 57, 0, number == 0) for number in range(3000)] + [(-1, 56, -1, True)]
