@@ -64,6 +64,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def packed_runs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Runs of numbers as one binary cell each, which Spark moves without looking at every number."""
+    return binary_array(values.view(np.uint8), values.itemsize * offsets).cast(pa.binary())
+
+
 def balanced_slices(sizes: np.ndarray, budget: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to `budget` at most. A larger row is a slice of its own."""
     offsets = offsets_of(sizes)

@@ -1,8 +1,9 @@
-"""Count 64-bit keys, such as shingles, over a whole corpus, and join the counts back to the texts.
+"""Count 64-bit keys, such as n-grams, over a whole corpus, and join counts to the texts that have them.
 
 The corpus is stored as blocks of a few megabytes of text. Each block sends its distinct keys, with
 their counts in the block, to the hash partition that owns them. That partition sums them into its
-part of the count table and joins every sender's keys to it. The answers then meet their block.
+part of a count table, or is handed its part of a stored one, and joins every sender's keys to it. The
+answers then meet their block.
 
 Keys travel as one packed array per sender and partition, at eight bytes each, and answers without
 their keys. The blocks of a large corpus first sum their keys in teams, whose partitions then ask like
@@ -11,7 +12,8 @@ blocks. So the arrays stay long, and no task hears of a common key from every bl
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,9 @@ from pyspark.sql import functions as F
 from reelmill.llm.arrays import (
     BATCH_BYTES,
     balanced_slices,
-    binary_array,
     byte_sizes,
     offsets_of,
+    packed_runs,
     release_memory,
     text_bytes,
 )
@@ -32,6 +34,7 @@ from reelmill.operators.sizing import shuffle_partitions
 from reelmill.sources.scratch import materialize, releasing_shuffles
 
 TEXT_BYTES_PER_SHARD = 8 << 20
+TABLE_ROWS_PER_SHARD = 1 << 20
 BLOCKS_PER_TEAM = 4096
 ROWS_PER_BLOCK = 1 << 18
 LARGE_COUNT = 255
@@ -48,9 +51,8 @@ Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     """Runs of counts at a byte each. The few that need more follow, in order, in `overflow`."""
     is_large = counts >= LARGE_COUNT
-    small = binary_array(np.minimum(counts, LARGE_COUNT).astype(np.uint8), offsets)
-    overflow = binary_array(counts[is_large].view(np.uint8), 8 * offsets_of(is_large)[offsets])
-    return {"counts": small.cast(pa.binary()), "overflow": overflow.cast(pa.binary())}
+    small = packed_runs(np.minimum(counts, LARGE_COUNT).astype(np.uint8), offsets)
+    return {"counts": small, "overflow": packed_runs(counts[is_large], offsets_of(is_large)[offsets])}
 
 
 def _joined_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,14 +81,14 @@ def _unpack_rows(packed: bytes) -> pa.RecordBatch:
 
 def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """A row for each shard that owns some of the ascending keys. Shards own equal ranges."""
-    owners = np.minimum(keys // np.uint64((1 << 64) // shards - 1), shards - 1).astype(np.int32)
+    owners = ((keys >> 32) * shards >> 32).astype(np.int32)
     offsets = np.r_[np.flatnonzero(np.diff(owners, prepend=-1)), len(keys)]
     return pa.record_batch(
         {
             "block": np.full(len(offsets) - 1, block),
             "shard": owners[offsets[:-1]],
             **_pack_counts(counts, offsets),
-            "keys": binary_array(keys.view(np.uint8), 8 * offsets).cast(pa.binary()),
+            "keys": packed_runs(keys, offsets),
         }
     )
 
@@ -107,6 +109,19 @@ def _sum_and_join(asked: pa.Table) -> pa.Table:
     return _answers(asked, np.bincount(rows, _unpack_counts(asked)).astype(np.int64)[rows])
 
 
+def _sums(asked: pa.Table) -> pa.Table:
+    """One partition of the count table."""
+    encoded = pa.array(_keys(asked).view(np.int64)).dictionary_encode()
+    counts = np.bincount(encoded.indices.to_numpy(), _unpack_counts(asked)).astype(np.int64)
+    return pa.table({"key": encoded.dictionary, "count": counts})
+
+
+def _join(asked: pa.Table, count_table: pa.Table) -> pa.Table:
+    """One partition: look up the keys of every sender in its share of a stored count table."""
+    rows = pc.index_in(pa.array(_keys(asked).view(np.int64)), count_table["key"])
+    return _answers(asked, count_table["count"].take(rows).fill_null(0).to_numpy())
+
+
 def _sum_and_ask(asked: pa.Table, shards: int) -> pa.Table:
     """A team's partition, its `desk`: ask once for each key that the team's blocks ask for."""
     keys, rows = np.unique(_keys(asked), return_inverse=True)
@@ -130,16 +145,24 @@ def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
 
 
 class Blocks:
-    """Rows with a `text` column, stored in compressed blocks that keep their numbers between passes."""
+    """Rows with a `text` column, stored in compressed blocks that keep their numbers between passes.
+
+    What is stored of a block is what `prepare` makes of its rows.
+    """
 
-    def __init__(self, rows: DataFrame, block_bytes: int = BATCH_BYTES):
+    def __init__(
+        self,
+        rows: DataFrame,
+        block_bytes: int = BATCH_BYTES,
+        prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda same: same,
+    ):
         row_overhead = math.ceil(block_bytes / ROWS_PER_BLOCK)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = byte_sizes(batch["text"])
                 for part in balanced_slices(sizes + row_overhead, block_bytes):
-                    packed = _pack_rows(batch[part])
+                    packed = _pack_rows(prepare(batch[part]))
                     yield pa.record_batch({"size": [int(sizes[part].sum())], "rows": [packed]})
 
         packed = (
@@ -151,49 +174,77 @@ class Blocks:
             stored = materialize(packed)
         self.blocks, size, last_serial = stored.agg(F.count("*"), F.sum("size"), F.max("serial")).first()
         self.shards = max(1, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
+        self.teams = max(1, math.ceil(self.blocks / BLOCKS_PER_TEAM))
         # A stride with no factor of the tasks' number keeps the sources' first blocks from piling up.
         tasks = max(1, min(self.blocks, shuffle_partitions(rows)))
         stride = next(n for n in itertools.count((last_serial or 0) + 1) if math.gcd(n, tasks) == 1)
         number = F.col("source").cast("bigint") * stride + F.col("serial")
         self.table = stored.select(number.alias("block"), "rows")
 
-    def _totals(self, tally: Tally) -> DataFrame:
-        teams = max(1, math.ceil(self.blocks / BLOCKS_PER_TEAM))
-        shards, team_shards = self.shards, math.ceil(self.shards / teams)
+    def each(self, compute: Callable[[int, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+        """What `compute` makes of the number and the rows of every block."""
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, packed in zip(batch["block"].to_pylist(), batch["rows"]):
-                    yield _requests(block, *tally(_unpack_rows(packed.as_py())), team_shards)
+                    yield compute(block, _unpack_rows(packed.as_py()))
+
+        return self.table.mapInArrow(apply, schema)
+
+    def _asked(self, tally: Tally, shards: int) -> tuple[GroupedData, Callable[[DataFrame], DataFrame]]:
+        """The requests by shard, and what takes the shards' answers back to the blocks."""
+        team_shards = shards if self.teams == 1 else math.ceil(self.shards / self.teams)
+        asked = self.each(lambda n, rows: _requests(n, *tally(rows), team_shards), REQUESTS_SCHEMA)
+        if self.teams == 1:
+            return _dealt(asked, "shard", shards), materialize
+        desk = F.pmod(F.xxhash64("block"), self.teams) * team_shards + F.col("shard")
+        asked, desks = materialize(asked.withColumn("desk", desk)), self.teams * team_shards
 
         def ask_again(at_desk: pa.Table) -> pa.Table:
             return _sum_and_ask(at_desk, shards)
 
-        def answered(requests: DataFrame) -> DataFrame:
-            return _dealt(requests, "shard", shards).applyInArrow(_sum_and_join, COUNTS_SCHEMA)
+        def hand_on(answers: DataFrame) -> DataFrame:
+            answers = answers.withColumn("desk", F.col("block"))
+            both = asked.unionByName(answers, allowMissingColumns=True)
+            return materialize(_dealt(both, "desk", desks).applyInArrow(_hand_on, COUNTS_SCHEMA))
+
+        merged = _dealt(asked, "desk", desks).applyInArrow(ask_again, REQUESTS_SCHEMA)
+        return _dealt(merged, "shard", shards), hand_on
+
+    def count_table(self, tally: Tally, least_count: int = 1) -> DataFrame:
+        """Each `key` and its `count` in all blocks. `tally` gives a block's sorted keys and counts."""
+
+        def add_up(asked: pa.Table) -> pa.Table:
+            return _sums(asked).filter(pc.field("count") >= least_count)
+
+        return self._asked(tally, self.shards)[0].applyInArrow(add_up, "key bigint, count bigint")
+
+    def joined_to(self, tally: Tally, count_table: DataFrame) -> DataFrame:
+        """Stored answers: the count that a stored table has for each key of each block, or else 0."""
+        shards = max(self.shards, math.ceil(count_table.count() / TABLE_ROWS_PER_SHARD))
+        shard = F.shiftright(F.shiftrightunsigned("key", 32) * shards, 32).cast("int")
+        asked, hand_on = self._asked(tally, shards)
+        partitions = asked.cogroup(_dealt(count_table.withColumn("shard", shard), "shard", shards))
+        return hand_on(partitions.applyInArrow(_join, COUNTS_SCHEMA))
 
-        asked = self.table.mapInArrow(ask, REQUESTS_SCHEMA)
-        if teams == 1:
-            return answered(asked)
-        desk = F.pmod(F.xxhash64("block"), teams) * team_shards + F.col("shard")
-        asked, desks = materialize(asked.withColumn("desk", desk)), teams * team_shards
-        totals = answered(_dealt(asked, "desk", desks).applyInArrow(ask_again, REQUESTS_SCHEMA))
-        at_desks = asked.unionByName(totals.withColumn("desk", F.col("block")), allowMissingColumns=True)
-        return _dealt(at_desks, "desk", desks).applyInArrow(_hand_on, COUNTS_SCHEMA)
+    def joined_to_own_counts(self, tally: Tally) -> DataFrame:
+        """The same for the blocks' own `count_table`, which is summed and joined in one shuffle."""
+        asked, hand_on = self._asked(tally, self.shards)
+        return hand_on(asked.applyInArrow(_sum_and_join, COUNTS_SCHEMA))
 
-    def with_counts(
-        self, tally: Tally, compute: Callable[[pa.RecordBatch, np.ndarray], pa.Table], schema: str
+    def with_answers(
+        self, answered: Sequence[DataFrame], compute: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
-        """Call `compute(rows, totals)` per block.
+        """Call `compute(rows, *counts)` per block, with an array for each table of answers.
 
-        `tally` gives a block's ascending keys and their counts, and the totals are those keys' sums
-        over all blocks.
+        Each array is in the order of the keys that the block's tally gave.
         """
-        with releasing_shuffles(self.table.sparkSession):
-            together = self.table.unionByName(materialize(self._totals(tally)), allowMissingColumns=True)
+        kinds = range(len(answered))
+        answers = (answered[kind].withColumn("kind", F.lit(kind)) for kind in kinds)
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers, self.table)
 
         def apply(group: pa.Table) -> pa.Table:
-            totals = _unpack_counts(group.filter(pc.field("shard").is_valid()).sort_by("shard"))
-            return compute(_unpack_rows(group["rows"].drop_null()[0].as_py()), totals)
+            own = (group.filter(pc.field("kind") == kind).sort_by("shard") for kind in kinds)
+            return compute(_unpack_rows(group["rows"].drop_null()[0].as_py()), *map(_unpack_counts, own))
 
         return _dealt(together, "block", self.blocks).applyInArrow(apply, schema)

@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import list_array, offsets_of, ranges, sums_within
+from reelmill.llm.arrays import list_array, offsets_of, packed_runs, ranges, sums_within
 from reelmill.llm.bitmaps import bitmaps
 from reelmill.llm.columns import small_batches
 from reelmill.llm.counting import Blocks
-from reelmill.llm.shingles import Similarity, packed_sets, shingle_sets
+from reelmill.llm.shingles import Similarity, shingle_sets
 from reelmill.llm.text_groups import (
     distinct_texts,
     first_rows,
@@ -76,8 +76,8 @@ def _signatures(rows: pa.RecordBatch, totals: np.ndarray, rule: Similarity) -> p
             "n_shared": sizes - unshared,
             "n_leading": n_leading,
             "prefix": list_array(offsets_of(n_prefix), prefixes.view(np.int64)),
-            "bitmap": packed_sets(*bitmaps(shingles, kept_sizes)),
-            "shingles": packed_sets(shingles, set_offsets),
+            "bitmap": packed_runs(*bitmaps(shingles, kept_sizes)),
+            "shingles": packed_runs(shingles, set_offsets),
         }
     )
 
@@ -86,8 +86,9 @@ def _signatures(rows: pa.RecordBatch, totals: np.ndarray, rule: Similarity) -> p
 def _signed(texts: DataFrame, rule: Similarity) -> DataFrame:
     """The rows with the `_signatures` of their distinct texts in place of the texts."""
     carried = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
-    return Blocks(texts, rule.block_bytes).with_counts(
-        partial(_tally, width=rule.shingle_words),
+    blocks = Blocks(texts, rule.block_bytes)
+    return blocks.with_answers(
+        [blocks.joined_to_own_counts(partial(_tally, width=rule.shingle_words))],
         partial(_signatures, rule=rule),
         f"{carried}, size bigint, n_shared bigint, n_leading bigint, "
         "prefix array<bigint>, bitmap binary, shingles binary",

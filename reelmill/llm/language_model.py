@@ -4,51 +4,30 @@ Brants et al., "Large Language Models in Machine Translation" (EMNLP 2007). A wo
 count(context, word) / count(context) for its longest context in which it was seen, times `backoff`
 for every word of context given up.
 
-In logarithms that is a sum. Every word starts with the score of an unknown one, and each n-gram of
-the model that ends at it adds what it gains over the next shorter one. So texts are exploded into
-n-grams, joined to the count table of each order, and the gains are summed per text.
-
-The tables are partitioned by a hash of the n-gram, and counted and joined one part at a time, which
-bounds the shuffle on disk. The commonest n-grams are broadcast, so that no key of a shuffle is hot.
+The model is a stored table of `key` and `count` for each order and hash part. Texts are split into
+words once and exploded into n-grams. Spark partitions those and a table alike and joins them, and the
+words' scores are summed per text. One part is shuffled at a time, which bounds the disk in use. As
+`counting` explains, n-grams travel as packed arrays, at less than half the cost of a row for each.
 """
 
 import json
-from collections.abc import Iterator
+import math
 from dataclasses import asdict, dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import list_array
-from reelmill.llm.columns import small_batches, text_function
-from reelmill.llm.words import ALPHANUMERIC, split_words
-from reelmill.operators.joins import lookup_join
-from reelmill.operators.sums import commonest
+from reelmill.llm.arrays import BATCH_BYTES, list_array, offsets_of, places_within, ranges, sums_within
+from reelmill.llm.counting import Blocks
+from reelmill.llm.words import ALPHANUMERIC, split_words, window_hashes
 from reelmill.sources.folders import join_path, read_text, write_text
-from reelmill.sources.scratch import (
-    materialize,
-    materialized,
-    releasing_shuffles,
-    scratch_path,
-    scratch_scope,
-)
-
-PARTS = 3
-BROADCAST_NGRAMS = 1 << 18
-SUMMARY_FILE = "model.json"
+from reelmill.sources.scratch import materialized, releasing_shuffles, scratch_path, scratch_scope
 
-# The last two columns are the count and context count of the n-gram without its first word.
-COUNTS_SCHEMA = (
-    "key bigint, count bigint, context_count bigint, shorter_count bigint, shorter_context bigint"
-)
-
-# Logarithms are added as integers, in two halves, so that a sum doesn't depend on its order.
-FRACTION_BITS = 56
-LOW_BITS = 28
+PARTS = 2
+SUMMARY_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -68,77 +47,62 @@ class BackoffModel:
             raise FileNotFoundError(f"{path} holds no finished model")
         return cls(**json.loads(summary) | {"path": path})
 
-    def parts_of(self, order: int) -> int:
-        """Words are few beside their sequences, and make one part."""
-        return self.parts if order > 1 else 1
+    def tables(self) -> list[tuple[int, int, int]]:
+        """Each table's order and part, and its order's number of parts. Words are few, and make one."""
+        parts = {order: self.parts if order > 1 else 1 for order in range(1, self.order + 1)}
+        return [(order, part, parts[order]) for order in parts for part in range(parts[order])]
 
     def folder(self, order: int, part: int) -> str:
         return join_path(self.path, f"order={order}", f"part={part}")
 
     def counts(self, spark: SparkSession, order: int, part: int | None = None) -> DataFrame:
-        """The count table of an order, or one part of it. A word's context is the whole corpus."""
-        parts = range(self.parts_of(order)) if part is None else [part]
-        return spark.read.schema(COUNTS_SCHEMA).parquet(*(self.folder(order, one) for one in parts))
+        """The `key` and `count` of an order's n-grams, or of one part of them."""
+        parts = [one for size, one, _ in self.tables() if size == order and part in (one, None)]
+        folders = (self.folder(order, one) for one in parts)
+        return spark.read.schema("key bigint, count bigint").parquet(*folders)
 
 
-def _hashed_words(texts: pa.Array) -> pa.ListArray:
-    words = split_words(texts, ALPHANUMERIC)
-    return list_array(words.offsets, words.hashes().view(np.int64))
+def _tokenized(rows: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(rows["text"], ALPHANUMERIC)
+    hashes = pa.DictionaryArray.from_arrays(words.codes, words.vocabulary_hashes())
+    return pa.record_batch({"id": rows["id"], "words": list_array(words.offsets, hashes)})
 
 
-def _tokenized(docs: DataFrame, doc_id: Column, text_col: str) -> DataFrame:
-    """Each row's `id` and hashed `words` under a `row` number, stored so that texts are split once."""
-    words = text_function(lambda: _hashed_words, "array<bigint>")(F.col(text_col).cast("string"))
-    rows = docs.select(doc_id.alias("id"), words.alias("words")).withColumns(
-        {"row": F.monotonically_increasing_id(), "n_words": F.size("words").cast("bigint")}
-    )
-    path = scratch_path(docs.sparkSession, "words")
-    with small_batches(docs.sparkSession):
-        rows.write.parquet(path, compression="zstd")
-    return docs.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """Each occurrence's `row` and `start`, and the keys of its `context` and of the `shorter` n-gram."""
-    ends = texts.select("row", "words", F.posexplode("words")).where(F.col("pos") >= order - 1)
-    start = F.col("pos") - (order - 1)
-    halves = [(F.lit(0), F.get("words", start + place)) for place in range(order)]
-    while len(halves) > 1:
-        halves = list(pairwise(F.xxhash64(*pair) for pair in halves))
-    ((context, shorter),) = halves
-    return ends.select("row", start.alias("start"), context.alias("context"), shorter.alias("shorter"))
-
-
-def _key() -> Column:
-    """An n-gram is known by its two overlapping halves."""
-    return F.xxhash64("context", "shorter")
-
-
-def _count_part(texts: DataFrame, model: BackoffModel, order: int, part: int) -> DataFrame:
-    ngrams = _ngrams(texts, order).where(F.pmod(_key(), model.parts_of(order)) == part)
-    counts = ngrams.groupBy("context", "shorter").count().where(F.col("count") >= model.least_count)
-    if order == 1:
-        words, unseen = (F.lit(number).cast("bigint") for number in (model.words, 0))
-        beyond = {"context_count": words, "shorter_count": unseen, "shorter_context": words}
-        return counts.withColumns(beyond)
-    lower = model.counts(texts.sparkSession, order - 1).select("key", "count", "context_count")
-    contexts = lower.select("key", "count").toDF("context", "context_count")
-    shorter = lower.toDF("shorter", "shorter_count", "shorter_context")
-    in_context = lookup_join(materialize(counts), contexts, "context", weight="context_count")
-    return lookup_join(materialize(in_context), shorter, "shorter", weight="shorter_count")
-
-
-def _count(texts: DataFrame, path: str, order: int, least_count: int, parts: int) -> BackoffModel:
+def _blocks(docs: DataFrame, doc_id: Column, text_col: str, block_bytes: int) -> Blocks:
+    texts = docs.select(doc_id.alias("id"), F.col(text_col).cast("string").alias("text"))
+    return Blocks(texts, block_bytes, _tokenized)
+
+
+def _lengths(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["words"].value_lengths().to_numpy().astype(np.int64)
+
+
+def _ngrams(rows: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions at which an n-gram ends, and its key."""
+    words, lengths = rows["words"].flatten(), _lengths(rows)
+    starts = ranges(offsets_of(lengths)[:-1], np.maximum(lengths - order + 1, 0))
+    return starts + (order - 1), window_hashes(words.dictionary_decode().to_numpy(), starts, order)
+
+
+def _in_part(keys: np.ndarray, part: int, parts: int) -> np.ndarray:
+    return np.flatnonzero(keys.astype(np.uint32) % np.uint32(parts) == part)
+
+
+def _tally(rows: pa.RecordBatch, order: int, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    _, keys = _ngrams(rows, order)
+    return np.unique(keys[_in_part(keys, part, parts)], return_counts=True)
+
+
+def _count(blocks: Blocks, path: str, order: int, least_count: int, parts: int) -> BackoffModel:
     if min(order, least_count, parts) < 1:
         raise ValueError("order, least_count and parts must be at least 1")
-    spark = texts.sparkSession
-    model = BackoffModel(path, order, texts.agg(F.sum("n_words")).first()[0] or 0, least_count, parts)
-    for size in range(1, order + 1):
-        for part in range(model.parts_of(size)):
-            with scratch_scope(spark):
-                counts = _count_part(texts, model, size, part).withColumn("key", _key())
-                counts.drop("context", "shorter").write.parquet(model.folder(size, part))
-    write_text(spark, join_path(path, SUMMARY_FILE), json.dumps(asdict(model)))
+    sizes = blocks.each(lambda _, rows: pa.record_batch({"words": _lengths(rows)}), "words bigint")
+    model = BackoffModel(path, order, sizes.agg(F.sum("words")).first()[0] or 0, least_count, parts)
+    for size, part, of_parts in model.tables():
+        with scratch_scope(sizes.sparkSession):
+            tally = partial(_tally, order=size, part=part, parts=of_parts)
+            blocks.count_table(tally, least_count).write.parquet(model.folder(size, part))
+    write_text(sizes.sparkSession, join_path(path, SUMMARY_FILE), json.dumps(asdict(model)))
     return model
 
 
@@ -150,6 +114,7 @@ def count_ngrams(
     least_count: int = 1,
     parts: int = PARTS,
     text_col: str = "text",
+    block_bytes: int = BATCH_BYTES,
 ) -> BackoffModel:
     """Count the n-grams of all whole texts into a new folder, from which the model can be loaded.
 
@@ -158,81 +123,59 @@ def count_ngrams(
     that knows no word, and a folder that already holds a model is refused.
     """
     with scratch_scope(corpus.sparkSession), releasing_shuffles(corpus.sparkSession):
-        return _count(_tokenized(corpus, F.lit(0), text_col), path, order, least_count, parts)
-
-
-def _log(ratio: Column) -> Column:
-    return (F.log10(ratio) * 2.0**FRACTION_BITS).cast("bigint")
-
-
-def _log_ratio(count: Column, context_count: Column, order: int, own: int) -> Column:
-    """A word without context gets one more of each, so that none scores zero."""
-    added = (order <= 1) - own
-    return _log((count + added) / F.greatest(context_count + added, F.lit(1)))
-
-
-def _gains(counts: DataFrame, order: int, backoff: float, own: int) -> DataFrame:
-    longer = _log_ratio(F.col("count"), F.col("context_count"), order, own)
-    shorter_count = F.greatest("shorter_count", F.lit(own))
-    shorter = _log_ratio(shorter_count, F.col("shorter_context"), order - 1, own)
-    gain = longer - shorter - _log(F.lit(backoff if order > 1 else 1.0))
-    return counts.select("key", gain.alias("gain"))
-
-
-def _matches(texts: DataFrame, model: BackoffModel, order: int, backoff: float, own: int) -> Iterator:
-    """The occurrences of an order's n-grams with their gains: the commonest, then part after part."""
-    spark, parts = texts.sparkSession, model.parts_of(order)
-    has_all_context = F.lit(True) if order == model.order else F.col("start") == 0
-    ngrams = _ngrams(texts, order).select("row", _key().alias("key"), has_all_context.alias("is_full"))
-    counts = model.counts(spark, order)
-    head = materialize(_gains(commonest(counts, "count", BROADCAST_NGRAMS), order, backoff, own))
-    yield ngrams.join(F.broadcast(head), "key")
-    if head.count() < counts.count():
-        for part in range(parts):
-            rare = ngrams.where(F.pmod("key", parts) == part).join(F.broadcast(head), "key", "left_anti")
-            yield rare.join(_gains(model.counts(spark, order, part), order, backoff, own), "key")
-
-
-def _summed(matches: DataFrame, order: int) -> DataFrame:
-    return matches.groupBy("row").agg(
-        F.sum(F.shiftright("gain", LOW_BITS)).alias("high"),
-        F.sum(F.col("gain").bitwiseAND((1 << LOW_BITS) - 1)).alias("low"),
-        F.count_if(F.lit(order == 1)).alias("known"),
-        F.count_if(F.lit(order > 1) & F.col("is_full")).alias("full"),
+        return _count(_blocks(corpus, F.lit(0), text_col, block_bytes), path, order, least_count, parts)
+
+
+def _score_block(
+    rows: pa.RecordBatch, *counts: np.ndarray, tables: list, words: int, backoff: float, own: int
+) -> pa.Table:
+    lengths, top_order = _lengths(rows), tables[-1][0]
+    # Row n: how often the n-gram of order n + 1 that ends at each word occurs elsewhere.
+    others = np.zeros((top_order, lengths.sum()), np.int64)
+    for (order, part, parts), found in zip(tables, counts):
+        if part == 0:
+            ends, keys = _ngrams(rows, order)
+        chosen = _in_part(keys, part, parts)
+        places = np.unique(keys[chosen], return_inverse=True)[1]
+        others[order - 1, ends[chosen]] = np.maximum(found - own, 0)[places]
+    ratio, matched = (others[0] + 1) / max(words - own + 1, 1), np.ones(lengths.sum(), np.int64)
+    for order in range(2, top_order + 1):
+        seen = np.flatnonzero(others[order - 1])
+        contexts = np.maximum(others[order - 2, seen - 1], 1)
+        ratio[seen], matched[seen] = others[order - 1, seen] / contexts, order
+    given_up = np.minimum(places_within(lengths) + 1, top_order) - matched
+    scores = np.log10(ratio) + given_up * math.log10(backoff)
+    owners, offsets = np.repeat(np.arange(len(rows)), lengths), offsets_of(lengths)
+    return pa.table(
+        {
+            "id": rows["id"],
+            "n_words": lengths,
+            "n_unknown": sums_within(others[0] == 0, offsets),
+            "n_backed_off": sums_within(given_up > 0, offsets),
+            "log10_score": np.bincount(owners, scores, len(rows)).astype(np.float64),
+        }
     )
 
 
-def _scores(texts: DataFrame, model: BackoffModel, backoff: float, own: int, id_col: str) -> DataFrame:
-    """`own` is 1 if the texts were counted themselves, with a least count of 2, and otherwise 0."""
+def _scores(ids: DataFrame, blocks: Blocks, model: BackoffModel, backoff: float, own: int) -> DataFrame:
+    """`own` is 1 if the texts were counted themselves, and otherwise 0."""
     if not 0 < backoff <= 1:
         raise ValueError("backoff must be above 0 and at most 1")
-    partial_sums = [
-        materialize(_summed(matches, order))
-        for order in range(1, model.order + 1)
-        for matches in _matches(texts, model, order, backoff, own)
-    ]
-    names = ["high", "low", "known", "full"]
-    sums = reduce(DataFrame.union, partial_sums).groupBy("row").agg(*(F.sum(n).alias(n) for n in names))
-    words, wide = F.col("n_words"), "decimal(38)"
-    first = F.least(words, F.lit(model.order))
-    context_words = F.shiftright(first * (first - 1), 1) + (words - first) * (model.order - 1)
-    all_unknown = words.cast(wide) * _log_ratio(F.lit(own), F.lit(model.words), 1, own)
-    all_unknown += context_words.cast(wide) * _log(F.lit(backoff))
-    exact = all_unknown + F.col("high").cast(wide) * (1 << LOW_BITS) + F.col("low")
-    score = exact.cast("double") / 2.0**FRACTION_BITS
-    with_context = F.greatest(words - 1, F.lit(0)) * int(model.order > 1)
-    return (
-        texts.join(sums, "row", "left")
-        .fillna(0, names)
-        .select(
-            F.col("id").alias(id_col),
-            "n_words",
-            (words - F.col("known")).alias("n_unknown"),
-            (with_context - F.col("full")).alias("n_backed_off"),
-            score.alias("log10_score"),
-            F.pow(10.0, -F.try_divide(score, words)).alias("perplexity"),
+    ((id_col, id_type),) = ids.dtypes
+    joined = [
+        blocks.joined_to(
+            partial(_tally, order=order, part=part, parts=parts),
+            model.counts(ids.sparkSession, order, part),
         )
+        for order, part, parts in model.tables()
+    ]
+    scores = blocks.with_answers(
+        joined,
+        partial(_score_block, tables=model.tables(), words=model.words, backoff=backoff, own=own),
+        f"id {id_type}, n_words bigint, n_unknown bigint, n_backed_off bigint, log10_score double",
     )
+    perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
+    return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", id_col)
 
 
 @materialized
@@ -243,10 +186,12 @@ def score_texts(
     backoff: float = 0.4,
     id_col: str = "doc_id",
     text_col: str = "text",
+    block_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The `backoff_scores` of texts under a stored model of other texts."""
     with releasing_shuffles(docs.sparkSession):
-        return _scores(_tokenized(docs, F.col(id_col), text_col), model, backoff, 0, id_col)
+        blocks = _blocks(docs, F.col(id_col), text_col, block_bytes)
+        return _scores(docs.select(id_col), blocks, model, backoff, own=0)
 
 
 @materialized
@@ -259,6 +204,7 @@ def backoff_scores(
     parts: int = PARTS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    block_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Per row of `docs`: its id, `n_words`, `n_unknown`, `n_backed_off`, `log10_score`, `perplexity`.
 
@@ -274,9 +220,11 @@ def backoff_scores(
     """
     path = scratch_path(docs.sparkSession, "model")
     if corpus is not None:
-        model = count_ngrams(corpus, path, order=order, parts=parts, text_col=text_col)
-        return score_texts(docs, model, backoff=backoff, id_col=id_col, text_col=text_col)
+        reading = {"text_col": text_col, "block_bytes": block_bytes}
+        model = count_ngrams(corpus, path, order=order, parts=parts, **reading)
+        return score_texts(docs, model, backoff=backoff, id_col=id_col, **reading)
     with releasing_shuffles(docs.sparkSession):
-        texts = _tokenized(docs, F.col(id_col), text_col)
+        blocks = _blocks(docs, F.col(id_col), text_col, block_bytes)
         # An n-gram that occurs once has no other occurrence, so leaving it out changes no score.
-        return _scores(texts, _count(texts, path, order, 2, parts), backoff, 1, id_col)
+        model = _count(blocks, path, order, least_count=2, parts=parts)
+        return _scores(docs.select(id_col), blocks, model, backoff, own=1)

@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import balanced_slices, list_array, struct_array
+from reelmill.llm.arrays import balanced_slices, list_array, packed_runs, struct_array
 from reelmill.llm.columns import small_batches, text_function, with_fields
 from reelmill.llm.jaccard import links_between_groups
-from reelmill.llm.shingles import Similarity, overlap_of, packed_sets, shingle_sets
+from reelmill.llm.shingles import Similarity, overlap_of, shingle_sets
 from reelmill.llm.text_groups import (
     distinct_texts,
     first_rows,
@@ -212,7 +212,7 @@ def _leaf_pairs(places: DataFrame, grouped: DataFrame, rule: Similarity, forest:
 
 
 def _packed_shingles(texts: pa.Array, width: int) -> pa.Array:
-    return packed_sets(*shingle_sets(texts, width))
+    return packed_runs(*shingle_sets(texts, width))
 
 
 def _overlaps(ones: pa.Array, others: pa.Array) -> pa.Array:

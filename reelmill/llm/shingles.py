@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from reelmill.llm.arrays import BATCH_BYTES, binary_array, offsets_of, ranges
+from reelmill.llm.arrays import BATCH_BYTES, offsets_of, ranges
 from reelmill.llm.words import NOT_WHITE_SPACE, split_words, window_hashes
 
 Numbers = Column | np.ndarray
@@ -59,11 +59,6 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], offsets_of(is_new)[offsets]
 
 
-def packed_sets(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Runs of 64-bit values as one binary cell each."""
-    return binary_array(values.view(np.uint8), 8 * offsets).cast(pa.binary())
-
-
 def overlap_of(one: np.ndarray, other: np.ndarray) -> int:
     """The size of the intersection of two sorted sets, of which the other isn't empty."""
     return np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)

@@ -45,10 +45,13 @@ class Words:
         """For each word, how many its text has from there on."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.codes))
 
+    def vocabulary_hashes(self) -> np.ndarray:
+        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist())
+        return np.fromiter(distinct, np.uint64, len(self.vocabulary))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist())
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.codes]
+        return self.vocabulary_hashes()[self.codes]
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.llm import counting, jaccard
+from reelmill.llm.arrays import packed_runs
 from reelmill.llm.bitmaps import bitmaps, folded, most_overlap
 from reelmill.llm.jaccard import drop_near_copies, similar_pairs, similarity_groups
-from reelmill.llm.shingles import Similarity, packed_sets
+from reelmill.llm.shingles import Similarity
 from reelmill.llm.tiles import SEAT, open_pairs, tile_links
 from reelmill.operators.joins import COMMON_KEY_ROWS
 from tests.comparing import assert_rows
@@ -73,7 +74,7 @@ def test_bitmaps_bound_the_overlap_and_rule_out_disjoint_sets_of_any_size(size,
     sizes = np.array([size, other_size])
     for shared in (0, size // 2, min(sizes)):
         sets = np.r_[elements[:size], elements[size - shared :][:other_size]]
-        bits = folded(packed_sets(*bitmaps(sets, sizes)))
+        bits = folded(packed_runs(*bitmaps(sets, sizes)))
         (bound,) = most_overlap(bits[0], size, bits[1:], sizes[1:])
         assert bound >= shared
         assert Similarity().reached(bound, *sizes) == (shared == min(sizes))

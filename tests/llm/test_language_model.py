@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import AnalysisException
 
-from reelmill.llm import language_model, queries
+from reelmill.llm import counting, queries
 from reelmill.llm.language_model import BackoffModel, backoff_scores, count_ngrams, score_texts
 from reelmill.sources.tables import table
 from tests.comparing import assert_rows
@@ -45,26 +45,28 @@ def test_a_score_worked_by_hand(spark):
     assert 10**scored.log10_score == pytest.approx((3 / 6) * (1 / 2) * (0.4 * 0.4 / 6))
 
 
-@pytest.mark.parametrize("order, against_other_texts", [(1, False), (3, False), (4, True)])
-def test_odd_rows_with_most_ngrams_shuffled(
-    spark, monkeypatch, without_broadcasts, order, against_other_texts
-):
-    monkeypatch.setattr(language_model, "BROADCAST_NGRAMS", 10)
+@pytest.mark.parametrize(
+    "order, against_other_texts, team_size", [(1, False, 4096), (3, False, 5), (4, True, 4096)]
+)
+def test_odd_rows_over_many_blocks_and_shards(spark, monkeypatch, order, against_other_texts, team_size):
+    monkeypatch.setattr(counting, "TEXT_BYTES_PER_SHARD", 30_000)
+    monkeypatch.setattr(counting, "BLOCKS_PER_TEAM", team_size)
     texts = [*ODD_TEXTS, *(prose(seed, 80, "a b c") for seed in range(30)), "the " * 70_000]
     rows = [*enumerate(texts), (None, texts[12]), (12, texts[12]), (12, "other")]
     corpus = [(0, prose(99, 3000, "a b c")), (1, None)] if against_other_texts else None
     docs = with_clashing_columns(docs_of(spark, rows), "scored", "block")
-    scores = backoff_scores(docs, corpus and docs_of(spark, corpus), order=order, parts=2)
+    scores = backoff_scores(docs, corpus and docs_of(spark, corpus), order=order, block_bytes=2000)
     assert_rows(scores, brute_force(rows, corpus, order))
 
 
-def test_a_stored_model_scores_other_texts(spark, tmp_path):
+def test_a_stored_model_scores_other_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counting, "TABLE_ROWS_PER_SHARD", 20)
     texts = [(n, prose(n, 60, "a b c")) for n in range(50)]
     corpus, rows = texts[:40], texts[35:]
     path = str(tmp_path / "model")
     with pytest.raises(FileNotFoundError):
         BackoffModel.load(spark, path)
-    count_ngrams(docs_of(spark, corpus), path)
+    count_ngrams(docs_of(spark, corpus), path, parts=3)
     model = BackoffModel.load(spark, path)
     assert_rows(score_texts(docs_of(spark, rows), model), brute_force(rows, corpus, 3))
     pairs = Counter(pair for _, text in corpus for pair in pairwise(words_of(text)))
