@@ -24,6 +24,7 @@ from reelmill.models.tastes import RatingModel
 from reelmill.sources import tables
 from tests.building import films_of, listing, ratings_of
 from tests.comparing import assert_rows, select
+from tests.conftest import sample_dir
 
 KNOWN = "userId IS NOT NULL AND movieId IS NOT NULL"
 
@@ -197,6 +198,36 @@ def test_the_nearest_overviews_of_the_sample_equal_brute_force(spark, medium_dir
         assert score == pytest.approx(nearest[film][place - 1], abs=1e-8)
 
 
+def test_ten_times_the_overviews_take_about_ten_times_the_pairs(spark, medium_dir, monkeypatch):
+    scored, read, matches, shortlists = [], [], overviews._matches, overviews._shortlists
+
+    def counted_matches(tiles, k):
+        scored[-1] += tiles.agg(F.sum(F.size("asking") * F.size("offered"))).first()[0]
+        return matches(tiles, k)
+
+    def counted_shortlists(postings, length):
+        read.append(postings.agg(F.sum(F.size("postings.film"))).first()[0])
+        return shortlists(postings, length)
+
+    monkeypatch.setattr(overviews, "_matches", counted_matches)
+    monkeypatch.setattr(overviews, "_shortlists", counted_shortlists)
+    for folder in (medium_dir, sample_dir("sf0.1")):
+        scored.append(0)
+        found = queries.similar_films_by_overview(spark, folder).collect()
+    assert scored[1] < 12 * scored[0] and read[1] < 15 * read[0]
+
+    texts = overviews.weighted_words(tables.films(spark, folder)).collect()
+    owners = np.repeat(np.arange(len(texts)), [len(row.terms) for row in texts])
+    terms, weights = (np.concatenate([row[name] for row in texts]) for name in ("terms", "weights"))
+    fifth_best = {}
+    for number in range(0, len(texts), 20):
+        dense = np.bincount(texts[number].terms, texts[number].weights, overviews.WORD_BUCKETS)
+        cosines = np.delete(np.bincount(owners, dense[terms] * weights), number)
+        fifth_best[texts[number].id] = np.sort(cosines)[-5]
+    is_true = [row.score > fifth_best[row.id] - 1e-8 for row in found if row.id in fifth_best]
+    assert len(is_true) == 5 * len(fifth_best) and np.mean(is_true) >= 0.9
+
+
 def test_a_rare_trait_moves_a_prediction(spark):
     def film(film_id: str, year: int, company: int) -> dict:
         companies = str([{"id": company, "name": "studio"}])
