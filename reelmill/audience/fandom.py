@@ -6,32 +6,38 @@ most of the catalog. But a set of films matters only if it has at least `least_f
 Each film records them as a bit mask, and the bits that the films of a set have in common are added
 to the count from everyone else. Of those, users with the very same films are paired only once.
 
-A caller that wants only each film's best partners can have a dozen heavy users masked beyond that.
-It then gets the pairs that have some other fan, and finds the rest by their masks.
+Heavy users are masked as well, however many there are. They can make a set matter on their own, and
+such sets are found by comparing the films' masks.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.audience.film_sets import FILM_SET, merge_copies
+from reelmill.audience.masks import bits_in_all, pairs_by_mask
 from reelmill.operators.expansion import tiled_pairs
 from reelmill.operators.joins import lookup_join
+from reelmill.operators.ordering import number_rows
 from reelmill.operators.sizing import spark_would_broadcast
 from reelmill.sources.scratch import materialize
 
-MASK_BITS = 63
+WORD_BITS = 64
 HEAVY_LIKES = 1000
 
+# Below this share of the films that heavy users like, a user is cheaper to pair than to mask.
+LEAST_HEAVY_SHARE = 1 / 128
+
 
 @dataclass(frozen=True)
 class Fandom:
     """Likes, split for counting.
 
-    `films` has `movieId`, `fans`, the mask `keen` and the number `film`, which rises with `fans`,
-    for the films with enough fans. `likes` has `film` and `keen` for the other users, merged into
-    sets with a `leader`, a number of `copies` and a `size`. `masked_users` is the masks' width.
+    `films` has `movieId`, `fans`, the words of a `mask` and the number `film`, which rises with `fans`,
+    for the films with enough fans. `likes` has `film` and its mask's first word, `keen`, for the other
+    users, merged into sets with a `leader`, a number of `copies` and a `size`.
     """
 
     films: DataFrame
@@ -39,31 +45,56 @@ class Fandom:
     least_fans: int
     masked_users: int
 
-
-def split_fandom(likes: DataFrame, least_fans: int, heavy_users: int = 0) -> Fandom:
-    """Split distinct likes, which are read several times and so should be a stored table.
-
-    Up to `heavy_users` with `HEAVY_LIKES` are masked even if they are enough to support a pair.
-    """
-    by_zeal = likes.groupBy("userId").count().orderBy(F.desc("count"), "userId")
-    leading = by_zeal.limit(min(max(least_fans - 1, heavy_users), MASK_BITS)).collect()
-    keenest = [
-        user for n, (user, count) in enumerate(leading, 1) if n < least_fans or count >= HEAVY_LIKES
-    ]
-    bit = F.lit(0).cast("bigint")
-    for position, user in enumerate(keenest):
-        bit = F.when(F.col("userId") == user, 1 << position).otherwise(bit)
-
+    @property
+    def words(self) -> int:
+        return max(1, math.ceil(self.masked_users / WORD_BITS))
+
+    @property
+    def masks_suffice(self) -> bool:
+        """Whether the masked users are enough to make a set of films matter."""
+        return self.masked_users >= self.least_fans
+
+
+def _masked_users(likes: DataFrame, least_fans: int) -> DataFrame:
+    """The `userId` of the keenest and of all heavy users, each with a `number` from 1 on."""
+    zeal = likes.groupBy("userId").count()
+    order = [F.desc("count"), F.asc("userId")]
+    keenest = zeal.orderBy(*order).limit(min(least_fans, WORD_BITS)).toArrow()
+    spared = keenest[: min(least_fans, WORD_BITS) - 1]
+    if len(spared) == len(keenest) or keenest["count"][-1].as_py() < HEAVY_LIKES:
+        numbered = spared.append_column("number", [range(1, len(spared) + 1)])
+        return likes.sparkSession.createDataFrame(numbered, "userId string, count bigint, number bigint")
+    heavy = materialize(zeal.where(F.col("count") >= HEAVY_LIKES))
+    their_likes = lookup_join(likes, heavy, "userId", weight="count")
+    their_films = their_likes.select("movieId").distinct().count()
+    is_cheaper = (F.col("number") <= len(spared)) | (F.col("count") >= LEAST_HEAVY_SHARE * their_films)
+    return materialize(number_rows(heavy, [], order, "number").where(is_cheaper))
+
+
+def split_fandom(likes: DataFrame, least_fans: int) -> Fandom:
+    """Split distinct likes, which are read several times and so should be a stored table."""
+    masked = _masked_users(likes, least_fans)
+    masked_users = masked.count()
+    marked = lookup_join(likes, masked, "userId", "left", weight="count")
+    place = F.coalesce(F.col("number") - 1, F.lit(0))
+    is_masked = F.isnotnull("number").cast("bigint")
+    bit = F.call_function("shiftleft", is_masked, (place % WORD_BITS).cast("int"))
+    words = F.sequence(F.lit(0), F.lit(max(masked_users - 1, 0) // WORD_BITS))
     films = materialize(
-        likes.groupBy("movieId")
-        .agg(F.count("*").alias("fans"), F.bit_or(bit).alias("keen"))
+        marked.groupBy("movieId", F.floor(place / WORD_BITS).alias("word"))
+        .agg(F.count("*").alias("fans"), F.bit_or(bit).alias("bits"))
+        .groupBy("movieId")
+        .agg(F.sum("fans").alias("fans"), F.collect_list(F.struct("word", "bits")).alias("mask"))
         .where(F.col("fans") >= least_fans)
+        .withColumn("mask", F.map_from_entries("mask"))
+        .withColumn("mask", F.transform(words, lambda n: F.coalesce(F.col("mask")[n], F.lit(0))))
         .orderBy("fans", "movieId")
         .withColumn("film", F.monotonically_increasing_id())
     )
-    others = merge_copies(likes.where(~F.col("userId").isin(keenest)), least_films=2).films
-    numbered = lookup_join(others, films, "movieId", weight="fans").select(*FILM_SET, "film", "keen")
-    return Fandom(films, numbered, least_fans, len(keenest))
+    others = merge_copies(marked.where(F.isnull("number")).select(likes.columns), least_films=2).films
+    first_words = films.withColumn("keen", F.col("mask")[0]).drop("mask")
+    numbered = lookup_join(others, first_words, "movieId", weight="fans")
+    return Fandom(films, numbered.select(*FILM_SET, "film", "keen"), least_fans, masked_users)
 
 
 def _both_keen() -> Column:
@@ -77,15 +108,52 @@ def _liked_together(fandom: Fandom) -> DataFrame:
     )
 
 
-def _supported(occurrences: DataFrame, films: list[str], least_fans: int) -> DataFrame:
-    support = F.sum("copies") + F.max(F.bit_count("keen"))
-    counted = occurrences.groupBy(*films).agg(support.alias("support"))
-    return counted.where(F.col("support") >= least_fans)
+def _with_mask(table: DataFrame, fandom: Fandom, film: str) -> DataFrame:
+    masks = fandom.films.select("film", "mask", "fans").toDF(film, f"{film}_mask", "fans")
+    return lookup_join(table, masks, film, weight="fans").drop("fans")
+
+
+def _supported(occurrences: DataFrame, films: list[str], fandom: Fandom) -> DataFrame:
+    """A mask of one word has come along with the films. Longer ones are fetched after counting."""
+    counted = occurrences.groupBy(*films).agg(
+        F.sum("copies").alias("paired"), F.max(F.bit_count("keen")).alias("masked")
+    )
+    if fandom.words > 1:
+        for film in films:
+            counted = _with_mask(counted, fandom, film)
+        counted = counted.withColumn("masked", bits_in_all(*(f"{film}_mask" for film in films)))
+    summed = counted.select(*films, (F.col("paired") + F.col("masked")).alias("support"))
+    return summed.where(F.col("support") >= fandom.least_fans)
+
+
+def _with_masked_sets(counted: DataFrame, masked: DataFrame) -> DataFrame:
+    """A set that other users share too is in both tables, and its higher count is the true one."""
+    return counted.union(masked).groupBy(counted.columns[:-1]).agg(F.max("support").alias("support"))
+
+
+def paired_by_two(fandom: Fandom) -> DataFrame:
+    """Those rows of `shared_by_two` that at least one user without a mask has a part in."""
+    return _supported(_liked_together(fandom), ["first", "second"], fandom)
 
 
 def shared_by_two(fandom: Fandom) -> DataFrame:
     """The films `first < second` that have enough fans in common, and their number, `support`."""
-    return _supported(_liked_together(fandom), ["first", "second"], fandom.least_fans)
+    if not fandom.masks_suffice:
+        return paired_by_two(fandom)
+    masked = pairs_by_mask(fandom.films, fandom.words, fandom.least_fans)
+    return _with_masked_sets(paired_by_two(fandom), masked)
+
+
+def _triples_by_mask(fandom: Fandom, pairs: DataFrame) -> DataFrame:
+    """The triples that masked users alone support, grown along the pairs that they alone support."""
+    masked = _with_mask(_with_mask(pairs, fandom, "first"), fandom, "second")
+    both = F.zip_with("first_mask", "second_mask", lambda a, b: a.bitwiseAND(b)).alias("mask")
+    has_enough = bits_in_all("mask") >= fandom.least_fans
+    steps = materialize(masked.select("first", "second", both).where(has_enough))
+    sized = lookup_join(steps, steps.groupBy("first").count(), "first", weight="count")
+    grown = tiled_pairs(sized, ["first"], ["second", "mask"], "count")
+    triples = grown.select("first", "a.second", "b.second", bits_in_all("a.mask", "b.mask").alias("n"))
+    return triples.where(F.col("n") >= fandom.least_fans)
 
 
 def shared_by_three(fandom: Fandom, pairs: DataFrame) -> DataFrame:
@@ -103,7 +171,8 @@ def shared_by_three(fandom: Fandom, pairs: DataFrame) -> DataFrame:
     last_two = pairs.select("first", "second").toDF("second", "third")
     if spark_would_broadcast(last_two):
         triples = triples.join(last_two, ["second", "third"], "left_semi")
-    return _supported(triples, ["first", "second", "third"], fandom.least_fans)
+    paired = _supported(triples, ["first", "second", "third"], fandom)
+    return _with_masked_sets(paired, _triples_by_mask(fandom, pairs)) if fandom.masks_suffice else paired
 
 
 def name_film(table: DataFrame, fandom: Fandom, film: str) -> DataFrame:

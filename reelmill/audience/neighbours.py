@@ -1,70 +1,27 @@
 """People who liked this also liked."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelmill import views
-from reelmill.audience.fandom import Fandom, name_film, shared_by_three, shared_by_two, split_fandom
+from reelmill.audience.fandom import (
+    name_film,
+    paired_by_two,
+    shared_by_three,
+    shared_by_two,
+    split_fandom,
+)
+from reelmill.audience.masks import partners_by_mask
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import top_per_group
-from reelmill.operators.sizing import spread
 from reelmill.sources.scratch import materialize, materialized
 
-HEAVY_USERS = 12
-OFFERS_SCHEMA = "keen bigint, offers array<struct<movieId: string, fans: bigint, shared: bigint>>"
-
-
-def _partners_by_mask(fandom: Fandom, k: int) -> DataFrame:
-    """Each film's best partners by the masked users alone, with that number of `shared_fans`.
-
-    Among partners that share equally many, those with the fewest fans are the most similar. So only
-    the first k + 1 of each mask can be anyone's best, and there are at most 2^`HEAVY_USERS` masks.
-    That bound lets every task hold them all, and look them over once per mask, not per film.
-    """
-    least_shared = fandom.least_fans
-    films = fandom.films.where(F.bit_count("keen") >= least_shared)
-    firsts = top_per_group(films, ["keen"], ["fans", "movieId"], k + 1)
-    offers = (
-        firsts.orderBy("fans", "movieId")
-        .select("keen", "movieId", "fans")
-        .toArrow()
-        .combine_chunks()
-    )
-    schema = StructType.fromDDL(OFFERS_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def best_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.array([mask.bit_count() for mask in range(1 << HEAVY_USERS)], np.int8)
-        for mask in (mask for batch in batches for mask in batch["keen"].to_pylist()):
-            shared = bits[offers["keen"].to_numpy() & mask]
-            levels = range(least_shared, mask.bit_count() + 1)
-            chosen = np.concatenate([np.flatnonzero(shared == level)[: k + 1] for level in levels])
-            rows = (
-                offers.take(chosen)
-                .select(["movieId", "fans"])
-                .append_column("shared", [shared[chosen]])
-            )
-            yield pa.RecordBatch.from_pylist([{"keen": mask, "offers": rows.to_pylist()}], arrow_schema)
-
-    by_mask = spread(films.select("keen").distinct(), "keen").mapInArrow(best_offers, schema)
-    offered = films.join(F.broadcast(by_mask), "keen").withColumn("offer", F.explode("offers"))
-    fans = F.col("fans") + F.col("offer.fans")
-    return offered.where(F.col("movieId") != F.col("offer.movieId")).select(
-        "movieId", F.col("offer.movieId"), "offer.shared", fans
-    )
-
 
 @materialized
 def similar_films(ratings: DataFrame, k: int = 10, least_shared: int = 3) -> DataFrame:
     """Each film's `k` nearest films by the Jaccard similarity of their fans, exactly."""
-    fandom = split_fandom(materialize(views.likes(ratings)), least_shared, HEAVY_USERS)
-    pairs = name_film(name_film(materialize(shared_by_two(fandom)), fandom, "first"), fandom, "second")
+    fandom = split_fandom(materialize(views.likes(ratings)), least_shared)
+    pairs = name_film(name_film(materialize(paired_by_two(fandom)), fandom, "first"), fandom, "second")
     directions = F.array(
         F.struct(F.col("first_id").alias("movieId"), F.col("second_id").alias("similar_id")),
         F.struct(F.col("second_id").alias("movieId"), F.col("first_id").alias("similar_id")),
@@ -78,9 +35,10 @@ def similar_films(ratings: DataFrame, k: int = 10, least_shared: int = 3) -> Dat
     def best(candidates: DataFrame, places: int) -> DataFrame:
         return top_per_group(candidates.withColumn("similarity", similarity), ["movieId"], order, places)
 
-    if fandom.masked_users >= least_shared:
+    if fandom.masks_suffice:
         # A pair that other users share too is in both lists, and its higher count is the true one.
-        both = best(partners.union(_partners_by_mask(fandom, k)), 2 * k)
+        masked = partners_by_mask(fandom.films, fandom.words, least_shared, k)
+        both = best(partners.union(masked), 2 * k)
         partners = both.groupBy("movieId", "similar_id", "fans").agg(F.max(shared).alias("shared_fans"))
     return best(partners, k).select("movieId", "place", "similar_id", "shared_fans", "similarity")
 

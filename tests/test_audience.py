@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.audience import communities, fandom, lookalikes, neighbours, queries, stuffing
+from reelmill.audience import communities, fandom, lookalikes, masks, neighbours, queries, stuffing
 from reelmill.audience.film_sets import merge_copies
 from reelmill.operators import expansion
 from tests.building import ratings_of
@@ -19,16 +19,11 @@ def liking(spark, baskets: dict):
     return ratings_of(spark, [(user, str(film), "5") for user in baskets for film in baskets[user]])
 
 
-@pytest.mark.parametrize("heavy_likes", [1000, 4])
-def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypatch, heavy_likes):
-    monkeypatch.setattr(fandom, "HEAVY_LIKES", heavy_likes)
-    monkeypatch.setattr(expansion, "MEMBERS_PER_BLOCK", 4)
-    draw = random.Random(1)
-    baskets = {"all": range(14), "most": range(12), "many": range(3, 13)}
-    baskets |= {str(user): draw.sample(range(14), 4) for user in range(25)}
-    baskets |= {f"copy{user}": [0, 5, 13] for user in range(5)} | {"single": [2]}
-    ratings = liking(spark, baskets)
-    fans = {str(film): {user for user in baskets if film in baskets[user]} for film in range(14)}
+def assert_neighbours_equal_brute_force(spark, baskets: dict, least_support: int):
+    ratings, fans = liking(spark, baskets), defaultdict(set)
+    for user, films in baskets.items():
+        for film in films:
+            fans[str(film)].add(user)
 
     nearest = []
     for film, own in fans.items():
@@ -43,12 +38,36 @@ def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypat
         holders = fans[premise[0]] & fans[premise[1] or premise[0]]
         for film in set(fans) - set(premise):
             support = len(holders & fans[film])
-            if support >= 4 and support / len(holders) >= 0.5:
+            if support >= least_support and support / len(holders) >= 0.5:
                 confidence = support / len(holders)
                 lift = confidence * len(baskets) / len(fans[film])
                 rules.append((*premise, film, support, confidence, lift))
     assert any(rule[1] for rule in rules)
-    assert_rows(neighbours.liked_film_rules(ratings, 4, 0.5), rules)
+    assert_rows(neighbours.liked_film_rules(ratings, least_support, 0.5), rules)
+
+
+@pytest.mark.parametrize("heavy_likes", [1000, 4])
+def test_keen_users_count_although_their_films_are_never_paired(spark, monkeypatch, heavy_likes):
+    monkeypatch.setattr(fandom, "HEAVY_LIKES", heavy_likes)
+    monkeypatch.setattr(expansion, "MEMBERS_PER_BLOCK", 4)
+    draw = random.Random(1)
+    baskets = {"all": range(14), "most": range(12), "many": range(3, 13)}
+    baskets |= {str(user): draw.sample(range(14), 4) for user in range(25)}
+    baskets |= {f"copy{user}": [0, 5, 13] for user in range(5)} | {"single": [2]}
+    assert_neighbours_equal_brute_force(spark, baskets, least_support=4)
+
+
+@pytest.mark.parametrize("heavy_users, least_support", [(50, 6), (150, 12)])
+def test_any_number_of_heavy_users_is_counted_by_masks(spark, monkeypatch, heavy_users, least_support):
+    monkeypatch.setattr(fandom, "HEAVY_LIKES", 20)
+    monkeypatch.setattr(masks, "FILMS_PER_BLOCK", 16)
+    draw = random.Random(heavy_users)
+    baskets = {f"heavy{n}": draw.sample(range(70), 25) for n in range(heavy_users)}
+    baskets |= {f"heavy{n}": [*baskets[f"heavy{n}"], *range(70, 80)] for n in range(4)}
+    baskets |= {f"light{n}": draw.sample(range(50, 90), 5) for n in range(120)}
+    split = fandom.split_fandom(views.likes(liking(spark, baskets)), 3)
+    assert split.masked_users == heavy_users and split.likes.where("size > 5").isEmpty()
+    assert_neighbours_equal_brute_force(spark, baskets, least_support)
 
 
 def test_ten_users_with_fifty_thousand_likes_each_are_not_paired(spark):
@@ -58,7 +77,7 @@ def test_ten_users_with_fifty_thousand_likes_each_are_not_paired(spark):
     liked = rows.where(F.pmod(F.xxhash64("user", "film"), 7) < 5).withColumn("rating", F.lit(5))
     ratings = liked.select(*(F.col(name).cast("string") for name in liked.columns))
     ratings = ratings.toDF("userId", "movieId", "rating")
-    assert fandom.split_fandom(views.likes(ratings), 3, neighbours.HEAVY_USERS).likes.isEmpty()
+    assert fandom.split_fandom(views.likes(ratings), 3).likes.isEmpty()
     fans = dict(ratings.groupBy("movieId").agg(F.collect_set("userId")).collect())
     found = neighbours.similar_films(ratings)
     assert found.count() == 10 * sum(len(users) >= 3 for users in fans.values())
