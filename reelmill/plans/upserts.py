@@ -22,7 +22,7 @@ from reelmill.reports.ratings import (
 from reelmill.sources.columns import checked_catalog
 from reelmill.sources.folders import join_path
 from reelmill.sources.json_folders import read_json_folder, write_json_folder
-from reelmill.sources.stored import MergeTable
+from reelmill.sources.stored import SMALL_PAGE_ROWS, KeyedTable, MergeTable
 
 FIRST_LOAD = "first-load"
 
@@ -106,7 +106,7 @@ class StoredCatalog:
             "id string, title string, release_date string, genres string, "
             "changed_at timestamp, change_id bigint, is_delete boolean"
         )
-        self.table = MergeTable(spark, path, schema, settle_catalog)
+        self.table = KeyedTable(spark, path, schema, "id", settle_catalog, page_rows=SMALL_PAGE_ROWS)
 
     def load(self, films: DataFrame) -> None:
         """Take in the catalog that the changes apply to. Only the first call has an effect."""

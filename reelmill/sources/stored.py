@@ -7,11 +7,13 @@ writer does.
 import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.joins import lookup_join
 from reelmill.sources.folders import (
     exists,
     finished_folders,
@@ -26,7 +28,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 SMALL_FOLDER_BYTES = 4 << 20
-FEW_KEYS = 1000
+FEW_KEYS, MOST_KEYS = 1000, 50_000
+
+# Parquet's own page, one for tables that every batch picks from, and a stored row's rough size.
+PAGE_ROWS, SMALL_PAGE_ROWS, ROW_BYTES = 20_000, 1000, 32
 
 # Parquet checks each value of a list up to this long against its pages, and only the range of others.
 SHORT_LIST = 10
@@ -121,13 +126,16 @@ class MergeTable:
                 return live[index:]
         return []
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _commit(self, live: list[_Version], taken_in: list[_Version], batch: str, rows: DataFrame):
         number = live[-1].number + 1 if live else 1
         version = _Version(number, taken_in[0].since if taken_in else number, batch)
         folders = " ".join(kept.folder for kept in [*live[: len(live) - len(taken_in)], version])
         for note in (f"_versions/{number}", f"_batches/{batch}.txt"):
             write_text(self.spark, join_path(self.path, note), f"{folders}\n")
-        rows.write.options(**MARK_FINISHED).parquet(self._path(version), mode="overwrite")
+        self._writer(rows).options(**MARK_FINISHED).parquet(self._path(version), mode="overwrite")
 
     def has(self, batch: str | int) -> bool:
         return bool(self._finished(f"_batches/{_checked(batch)}.txt"))
@@ -162,24 +170,48 @@ class MergeTable:
 
 
 class KeyedTable(MergeTable):
-    """A `MergeTable` whose folders are sorted by `key`, so that a few keys cost a few Parquet pages."""
+    """A `MergeTable` whose folders are sorted by `key`, so that a key costs a Parquet page or so.
+
+    If a column is named as `period`, such as a row's day, folders are sorted by that first.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, merge: Transform = _keep_all
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        merge: Transform = _keep_all,
+        period: str | None = None,
+        page_rows: int = PAGE_ROWS,
     ):
         super().__init__(spark, path, schema, merge)
         self.key = key
-
-    def _commit(self, live: list[_Version], taken_in: list[_Version], batch: str, rows: DataFrame):
-        super()._commit(live, taken_in, batch, rows.orderBy(self.key))
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The content under the non-null values of a column. More than `FEW_KEYS` take a whole scan."""
-        keys = keys.toDF(self.key).dropna()
-        few = [key for (key,) in keys.limit(FEW_KEYS + 1).collect()]
-        if len(few) > FEW_KEYS:
-            return self.read(lambda rows: rows.join(keys, self.key, "left_semi"))
-        return self.read(lambda rows: rows.where(_is_among(self.key, few)))
+        self.order = [period, key] if period else [key]
+        self.page_rows = page_rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.orderBy(*self.order).write.option("parquet.page.row.count.limit", self.page_rows)
+
+    def lookup(self, keys: DataFrame, narrow: Transform = _keep_all) -> DataFrame:
+        """The content under the non-null values of a stored column, narrowed as for `read`.
+
+        The keys go to the scans as filters, `FEW_KEYS` to each. They are joined to one whole scan
+        instead if they would touch most of its pages anyway, or are more than `MOST_KEYS`.
+        """
+        keys, live = keys.toDF(self.key).dropna().distinct(), self._live()
+        size = sum(folder_bytes(self.spark, self._path(version)) for version in live)
+        most = max(FEW_KEYS, min(size // (self.page_rows * ROW_BYTES), MOST_KEYS))
+        wanted = sorted(key for (key,) in keys.limit(most + 1).collect())
+        if len(wanted) > most:
+            return self.read(lambda rows: lookup_join(narrow(rows), keys, self.key).select(rows.columns))
+        lists = [wanted[first : first + FEW_KEYS] for first in range(0, max(len(wanted), 1), FEW_KEYS)]
+
+        def fetch(rows: DataFrame) -> DataFrame:
+            scans = (narrow(rows).where(_is_among(self.key, few)) for few in lists)
+            return reduce(DataFrame.union, scans)
+
+        return self.read(fetch)
 
 
 class DatedLog:

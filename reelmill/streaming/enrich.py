@@ -1,28 +1,37 @@
 """Live ratings labelled with the catalog entry that held when they arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import views
+from reelmill.functions.times import SECONDS_PER_DAY
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import running_total
 from reelmill.plans.upserts import FIRST_LOAD
 from reelmill.sources.columns import require_columns
 from reelmill.sources.scratch import materialize
-from reelmill.sources.stored import MergeTable
+from reelmill.sources.stored import SMALL_PAGE_ROWS, KeyedTable
 from reelmill.streaming.job import StreamJob
 
 DELIVERY = ["delivery_id", "movieId", "received_at"]
 ENTRY = ["changed_at", "change_id", "state", "title", "genres"]
 ENTRY_SCHEMA = "changed_at timestamp, change_id bigint, state string, title string, genres string"
+LABEL_SCHEMA = f"delivery_id bigint, movieId string, received_at timestamp, day bigint, {ENTRY_SCHEMA}"
+
+
+def _day(instant: str) -> Column:
+    """The UTC day as a number. Parquet keeps the statistics of those, but not of Spark's timestamps."""
+    return F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY)
 
 
 def _latest_labels(labels: DataFrame) -> DataFrame:
     """A change that arrives late can only put a later entry in force, so the latest label is right."""
     return (
-        labels.groupBy(DELIVERY)
+        labels.groupBy(*DELIVERY, "day")
         .agg(F.max(F.struct(*ENTRY)).alias("entry"))
-        .select(*DELIVERY, "entry.*")
+        .select(*DELIVERY, "day", "entry.*")
     )
 
 
@@ -74,14 +83,17 @@ class LabelledRatings(StreamJob):
     The state is 'listed', 'deleted' or 'unknown'. A batch labels its own deliveries, and again the
     stored ones that its changes may cover, so it doesn't matter which stream runs ahead. Start it on
     `both` streams.
+
+    Entries are stored by film, and labels by day of arrival and film. So a batch reads the entries of
+    its own films, and the labels of the films that it changes from the day of its earliest change on.
     """
 
     def __init__(self, spark: SparkSession, path: str, films: DataFrame):
         super().__init__(spark, path)
-        label_schema = f"delivery_id bigint, movieId string, received_at timestamp, {ENTRY_SCHEMA}"
-        self.labels = MergeTable(spark, self.folder("labels"), label_schema, _latest_labels)
+        by_film = partial(KeyedTable, spark, key="movieId", page_rows=SMALL_PAGE_ROWS)
+        self.labels = by_film(self.folder("labels"), LABEL_SCHEMA, merge=_latest_labels, period="day")
         entry_schema = f"movieId string, {ENTRY_SCHEMA}"
-        self.entries = MergeTable(spark, self.folder("entries"), entry_schema, DataFrame.dropDuplicates)
+        self.entries = by_film(self.folder("entries"), entry_schema, merge=DataFrame.dropDuplicates)
         self.entries.apply(FIRST_LOAD, _first_entries(films))
 
     @staticmethod
@@ -89,21 +101,23 @@ class LabelledRatings(StreamJob):
         """The two streams as one, whose checkpoint records how far each has come."""
         return feed.select(DELIVERY).unionByName(changes, allowMissingColumns=True)
 
+    def _covered(self, changed: DataFrame) -> DataFrame:
+        """The stored labels of deliveries that arrived at or after a change of their film."""
+        since = changed.groupBy("movieId").agg(F.min("changed_at").alias("since"))
+        first_day = changed.agg(F.min(_day("changed_at"))).first()[0]
+        is_recent = F.isnull("day") | (F.col("day") >= first_day)
+        recent = self.labels.lookup(since.select("movieId"), lambda labels: labels.where(is_recent))
+        return lookup_join(recent, since, "movieId").where("received_at >= since")
+
     def absorb(self, batch: int, rows: DataFrame) -> None:
         if self.labels.has(batch):
             return
         changed = materialize(_changed_entries(rows))
         self.entries.apply(batch, changed)
-        since = changed.groupBy("movieId").agg(F.min("changed_at").alias("since"))
-
-        def covered(labels: DataFrame) -> DataFrame:
-            return lookup_join(labels, since, "movieId").where("received_at >= since").drop("since")
-
         arrived = rows.where(F.isnotnull("delivery_id")).select(DELIVERY)
-        deliveries = materialize(arrived.union(self.labels.read(covered).select(DELIVERY)))
-        films = deliveries.select("movieId").distinct()
-        entries = self.entries.read(lambda stored: lookup_join(stored, films, "movieId"))
-        self.labels.apply(batch, label_as_of(deliveries, entries))
+        deliveries = materialize(arrived.union(self._covered(changed).select(DELIVERY)))
+        entries = materialize(self.entries.lookup(deliveries.select("movieId")))
+        self.labels.apply(batch, label_as_of(deliveries, entries).withColumn("day", _day("received_at")))
 
     def read(self) -> DataFrame:
         return self.labels.read().select(

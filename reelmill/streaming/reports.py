@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import lookup_join
 from reelmill.plans.upserts import (
     FIRST_LOAD,
     StoredCatalog,
@@ -124,8 +123,8 @@ def _add_counts(counts: DataFrame) -> DataFrame:
 class LiveGenreCounts(StreamJob):
     """The genre counts of a catalog under a stream of edits and deletes.
 
-    A batch takes back what the films it touches counted for and adds what they count for now. The
-    counts are stored before the catalog, so a retry still finds the rows to take back.
+    A batch fetches only the films that it touches, takes back what they counted for and adds what they
+    count for now. The counts are stored before the catalog, so a retry still finds what to take back.
     """
 
     def __init__(self, spark: SparkSession, path: str, films: DataFrame):
@@ -137,8 +136,7 @@ class LiveGenreCounts(StreamJob):
         self.catalog.load(films)
 
     def _difference(self, changes: DataFrame) -> DataFrame:
-        touched = changes.select("id").distinct()
-        before = materialize(self.catalog.table.read(lambda rows: lookup_join(rows, touched, "id")))
+        before = materialize(self.catalog.table.lookup(changes.select("id")))
         after = settle_catalog(before.unionByName(changes))
         taken_back = genre_counts(present_films(before)).withColumn(
             "movie_count", -F.col("movie_count")

@@ -160,6 +160,55 @@ def test_a_few_keys_cost_the_same_in_a_larger_table(spark, tmp_path, setting, mo
     assert_rows(table.lookup(asked), [(key,) for key in keys])
 
 
+def test_many_keys_of_a_large_table_are_fetched_in_several_scans(spark, tmp_path, setting, monkeypatch):
+    monkeypatch.setattr(stored, "FEW_KEYS", 7)
+    monkeypatch.setattr(stored, "ROW_BYTES", 4)
+    table = stored.KeyedTable(spark, str(tmp_path), "id bigint", "id", page_rows=1000)
+    table.apply("all", spark.range(500_000))
+    with setting("spark.sql.adaptive.enabled", "false"):
+        found = table.lookup(spark.range(0, 500_000, 20_000))
+        assert sorted(row.id for row in found.collect()) == list(range(0, 500_000, 20_000))
+        assert scanned_rows(found) <= 2 * 25 * 1000
+
+
+@pytest.mark.parametrize("job_class", [LabelledRatings, LiveGenreCounts])
+def test_a_batch_reads_no_more_of_a_store_ten_times_as_large(
+    spark, tmp_path, setting, monkeypatch, job_class
+):
+    monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
+    schema = f"delivery_id bigint, received_at timestamp, movieId string, {CHANGES_SCHEMA}"
+    edit = (None, None, None, 1, START - timedelta(days=2), False, "12", "New", None, listing("Y"))
+    batch = spark.createDataFrame([edit, (-1, START, "345", *[None] * 7)], schema)
+    read, costs = stored.MergeTable.read, []
+
+    def counted_read(table, narrow=lambda rows: rows):
+        with setting("spark.sql.adaptive.enabled", "false"):
+            rows = narrow(table._scan(table._live()))
+            rows.collect()
+            costs[-1] += scanned_rows(rows)
+        return read(table, narrow)
+
+    for size in (20_000, 200_000):
+        number = F.col("id")
+        cells = dict.fromkeys(["title", "release_date", "genres"], F.lit(listing("X")))
+        films = spark.range(size).select(number.cast("string")).withColumns(cells)
+        job = job_class(spark, str(tmp_path / str(size)), films)
+        history = spark.range(size).select(
+            number, F.timestamp_seconds(NOW - 60 * number), (number % 500).cast("string")
+        )
+        job.absorb(0, batch.limit(0).unionByName(history.toDF(*batch.columns[:3]), True))
+        costs.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(stored.MergeTable, "read", counted_read)
+            job.absorb(1, batch)
+    assert 0 < costs[1] <= 2 * costs[0] < 20_000
+    if job_class is LabelledRatings:
+        relabelled = job.read().where("title = 'New'").select("delivery_id")
+        assert_rows(relabelled, [(minutes,) for minutes in range(12, 2 * 24 * 60, 500)])
+    else:
+        assert_rows(job.read(), [("X", size - 1), ("Y", 1)])
+
+
 def test_genre_counts_take_back_replaced_rows(spark, feed):
     def change(number, day, film, *genres):
         return (number, datetime(2025, 1, day), not genres, film, None, None, listing(*genres))
