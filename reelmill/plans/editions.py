@@ -20,6 +20,10 @@ ROW_SCHEMA = "report_no int, item string, title string, avg_rating double, total
 CHANGED_ROWS = "changed_rows"
 
 
+def checked_changes(changes: DataFrame) -> DataFrame:
+    return require_columns(changes, ["id", *FILM_FIELDS, *CHANGE_FIELDS], "catalog changes")
+
+
 class ReportEditions:
     """Each named run gets a folder with the five reports and the rows in which they changed.
 
@@ -85,8 +89,7 @@ class ReportEditions:
 
     def update(self, run: str, changes: DataFrame, ratings: DataFrame) -> None:
         """Take in catalog edits and new ratings, and publish the edition `run`."""
-        changes = require_columns(changes, ["id", *FILM_FIELDS, *CHANGE_FIELDS], "catalog changes")
-        ratings = checked_ratings(ratings)
+        changes, ratings = checked_changes(changes), checked_ratings(ratings)
         self.catalog.merge(run, changes)
         self.totals.apply(run, rating_totals(ratings))
         self._publish(run)

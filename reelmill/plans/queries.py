@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans import relational, report_job, typed_loads, upserts
-from reelmill.plans.editions import ReportEditions
+from reelmill.plans.editions import ReportEditions, checked_changes
 from reelmill.reports.names import DEFAULT_NOUN
 from reelmill.sources import tables
 from reelmill.sources.scratch import scratch_path
@@ -52,9 +52,12 @@ def catalog_relational_load(
 def report_change_feed(
     spark: SparkSession, data_dir: str, store_path: str | None = None, noun: str = DEFAULT_NOUN
 ) -> DataFrame:
-    """The rows in which the five reports change once the catalog's edits and the feed are in."""
+    """The rows in which the five reports change once the catalog's edits and the feed are in.
+
+    All four inputs are checked for their columns before anything is written.
+    """
     history = tables.films(spark, data_dir), tables.ratings(spark, data_dir)
-    news = tables.film_changes(spark, data_dir), tables.rating_feed(spark, data_dir)
+    news = checked_changes(tables.film_changes(spark, data_dir)), tables.rating_feed(spark, data_dir)
     editions = ReportEditions(spark, store_path or scratch_path(spark, "editions"), noun)
     editions.load(*history)
     editions.update("updated", *news)

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from reelmill.command import main
-from reelmill.plans import report_job, typed_loads
+from reelmill.plans import queries, relational, report_job, typed_loads
 from reelmill.plans.editions import ReportEditions
 from reelmill.plans.upserts import CurrentRatings, RefreshedSummary, StoredCatalog
-from reelmill.sources import stored
+from reelmill.sources import stored, tables
 from reelmill.sources.columns import MissingColumnsError
 from reelmill.streaming.job import CHANGES_SCHEMA
 from tests.building import films_of, listing, ratings_of
@@ -210,3 +210,58 @@ def test_a_stopped_run_leaves_the_old_edition_current_and_counts_once(spark, tmp
     assert {
         folder.name for folder in Path(reports.current_path()).iterdir()
     } == {*REPORTS, "changed_rows"}
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [("films", "title"), ("ratings", "rating"), ("film_changes", "genres"), ("rating_feed", "movieId")],
+)
+def test_the_change_feed_writes_nothing_if_any_input_lacks_a_column(
+    spark, small_dir, tmp_path, monkeypatch, name, column
+):
+    def without_column(session, folder, wanted):
+        return read(session, folder, wanted).drop(*[column] * (wanted == name))
+
+    read = tables.table
+    monkeypatch.setattr(tables, "table", without_column)
+    with pytest.raises(MissingColumnsError, match=column):
+        queries.report_change_feed(spark, small_dir, str(tmp_path / "editions"))
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_relational_load_writes_linked_tables_and_a_rerun_replaces_them(spark, tmp_path):
+    def written() -> dict[str, list]:
+        found = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
+        return {name: sorted(rows_of(table.drop("mentions"))) for name, table in found.items()}
+
+    first = {
+        "id": "1",
+        "title": "Birch",
+        "genres": "[{'id': 7, 'name': 'farce'}, {'id': 7, 'name': 'farce'}, {'name': 'No code'}]",
+        "production_companies": "[{'name': 'Zed', 'id': 9000000000}, {'name': 'Abe', 'id': 9000000000}]",
+    }
+    films = [first, first, {"id": "1", "title": "Alder", "spoken_languages": "{'iso_639_1': 'xx'}"}]
+    films += [{"id": film, "genres": "[{'id': 7, 'name': 'Farce'}]"} for film in ("2", "3", None)]
+    films += [{"id": "4", "production_countries": "[{'iso_3166_1': 'QQ', 'name': None}]"}]
+    joined = relational.load_relational(films_of(spark, films), str(tmp_path))
+    expected = [(n, title, "genre", "7", "Farce") for n, title in zip("123", ["Alder", None, None])]
+    expected += [("1", "Alder", "company", "9000000000", "Abe"), ("1", "Alder", "language", "xx", None)]
+    assert_rows(joined, [*expected, ("4", None, None, None, None)])
+    stored_tables = {
+        "films": [("1", "Alder"), ("2", None), ("3", None), ("4", None)],
+        "genres": [(7, "Farce")],
+        "film_genres": [("1", 7), ("2", 7), ("3", 7)],
+        "companies": [(9_000_000_000, "Abe")],
+        "film_companies": [("1", 9_000_000_000)],
+        "countries": [],
+        "film_countries": [],
+        "languages": [("xx", None)],
+        "film_languages": [("1", "xx")],
+    }
+    assert written() == stored_tables
+
+    other = {"id": "5", "production_countries": "[{'iso_3166_1': 'QQ', 'name': 'Quay'}]"}
+    rerun = relational.load_relational(films_of(spark, [other]), str(tmp_path))
+    assert rows_of(rerun) == [("5", None, "country", "QQ", "Quay")]
+    replaced = {"films": [("5", None)], "countries": [("QQ", "Quay")], "film_countries": [("5", "QQ")]}
+    assert written() == dict.fromkeys(stored_tables, []) | replaced
