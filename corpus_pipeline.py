@@ -20,17 +20,19 @@ from reelmill.sources.tables import table
 
 # How much likelier than a blind guess among the known languages the best one must be.
 LEAST_ODDS_OVER_CHANCE = 2.0
-# The share of a text's spelling that must be known from its languages.
-LEAST_FAMILIARITY = 0.5
+# The share of a text's spelling that must be known from its languages. Foreign scripts and noise stay
+# under a tenth. Prose full of codes, or with many words that the sample lacks, can fall to a quarter.
+LEAST_FAMILIARITY = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, empty or without a letter, or resemble none of the labelled languages.
 
     The network learns from the rows with a `lang`, and judges those without one too. A text goes if
-    the network can't decide, a tie included, or if most of its spelling is unknown from its languages,
-    as with a foreign script or noise. Without any label every text with a letter stays. A long text
-    is judged by all its bytes, repeated rows stay or go together, and other columns are untouched.
+    the network can't decide, a tie included, or if next to none of its spelling is known from its
+    languages, as with a foreign script or noise. Without any label every text with a letter stays. A
+    long text is judged by all its bytes, repeated rows stay or go together, and other columns are
+    untouched.
     """
     model = fit_languages(docs)
     if not model.languages:
