@@ -34,7 +34,7 @@ from reelmill.operators.sizing import shuffle_partitions
 from reelmill.sources.scratch import materialize, releasing_shuffles
 
 TEXT_BYTES_PER_SHARD = 8 << 20
-TABLE_ROWS_PER_SHARD = 1 << 20
+TABLE_ROWS_PER_SHARD = 1 << 19
 BLOCKS_PER_TEAM = 4096
 ROWS_PER_BLOCK = 1 << 18
 LARGE_COUNT = 255
@@ -103,17 +103,22 @@ def _answers(asked: pa.Table, totals: np.ndarray) -> pa.Table:
     return pa.table({"block": asked["block"], "shard": asked["shard"], **packed})
 
 
+def _summed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, their sums, and each asked key's place. A hash table would be far larger."""
+    keys, places = np.unique(_keys(asked), return_inverse=True)
+    return keys, np.bincount(places, _unpack_counts(asked)).astype(np.int64), places
+
+
 def _sum_and_join(asked: pa.Table) -> pa.Table:
     """One partition: build its count table, and look up in it the keys of every sender."""
-    rows = pa.array(_keys(asked)).dictionary_encode().indices.to_numpy()
-    return _answers(asked, np.bincount(rows, _unpack_counts(asked)).astype(np.int64)[rows])
+    _, sums, places = _summed(asked)
+    return _answers(asked, sums[places])
 
 
 def _sums(asked: pa.Table) -> pa.Table:
     """One partition of the count table."""
-    encoded = pa.array(_keys(asked).view(np.int64)).dictionary_encode()
-    counts = np.bincount(encoded.indices.to_numpy(), _unpack_counts(asked)).astype(np.int64)
-    return pa.table({"key": encoded.dictionary, "count": counts})
+    keys, sums, _ = _summed(asked)
+    return pa.table({"key": keys.view(np.int64), "count": sums})
 
 
 def _join(asked: pa.Table, count_table: pa.Table) -> pa.Table:
@@ -124,8 +129,7 @@ def _join(asked: pa.Table, count_table: pa.Table) -> pa.Table:
 
 def _sum_and_ask(asked: pa.Table, shards: int) -> pa.Table:
     """A team's partition, its `desk`: ask once for each key that the team's blocks ask for."""
-    keys, rows = np.unique(_keys(asked), return_inverse=True)
-    sums = np.bincount(rows, _unpack_counts(asked)).astype(np.int64)
+    keys, sums, _ = _summed(asked)
     return pa.table(_requests(asked["desk"][0].as_py(), keys, sums, shards))
 
 
@@ -188,6 +192,7 @@ class Blocks:
             for batch in batches:
                 for block, packed in zip(batch["block"].to_pylist(), batch["rows"]):
                     yield compute(block, _unpack_rows(packed.as_py()))
+            release_memory()
 
         return self.table.mapInArrow(apply, schema)
 
@@ -245,6 +250,9 @@ class Blocks:
 
         def apply(group: pa.Table) -> pa.Table:
             own = (group.filter(pc.field("kind") == kind).sort_by("shard") for kind in kinds)
-            return compute(_unpack_rows(group["rows"].drop_null()[0].as_py()), *map(_unpack_counts, own))
+            rows = _unpack_rows(group["rows"].drop_null()[0].as_py())
+            computed = compute(rows, *map(_unpack_counts, own))
+            release_memory()
+            return computed
 
         return _dealt(together, "block", self.blocks).applyInArrow(apply, schema)

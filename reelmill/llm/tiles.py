@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import text_bytes
+from reelmill.llm.arrays import release_memory, text_bytes
 from reelmill.llm.bitmaps import folded, most_overlap
 from reelmill.llm.shingles import Similarity, overlap_of
 from reelmill.operators.sizing import spread
@@ -62,6 +62,7 @@ def tile_links(seats: DataFrame, rule: Similarity, every_link: bool = False) ->
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             links = [link for tile in batch["seats"] for link in _links(tile.values, rule, every_link)]
             if links:
                 yield pa.record_batch(list(map(np.array, zip(*links))), ["one", "other", "jaccard"])
