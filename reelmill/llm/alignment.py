@@ -28,7 +28,9 @@ from reelmill.llm.arrays import (
     byte_sizes,
     list_array,
     offsets_of,
+    packed_runs,
     ranges,
+    release_memory,
     struct_array,
     sums_within,
     text_bytes,
@@ -44,7 +46,8 @@ GROUPS_SCHEMA = "groups array<struct<start: bigint, end: bigint, a_ids: array<in
 PACKED_SCHEMA = "alignment struct<a_ids: binary, a_ends: binary, b_ids: binary, b_ends: binary>"
 
 TOKENS_AT_ONCE = 1 << 17
-REMEMBERED_BYTES = 16 << 20
+BYTES_AT_ONCE = 2 << 20
+REMEMBERED_BYTES = 6 << 20
 BROADCAST_PAIRS = 1 << 19
 
 # Two ids and a row's place among `TOKENS_AT_ONCE` share 64 bits.
@@ -155,8 +158,7 @@ def _packed(side: Side, tokenizer: Tokenizer) -> list[pa.Array]:
     ids = side.ids.astype("<u2" if len(tokenizer.sizes) <= 1 << 16 else "<u4")
     ends = np.zeros(len(ids), np.uint8)
     ends[side.cuts[1:] - 1] = 1
-    cells = (binary_array(one.view(np.uint8), one.itemsize * side.text_starts) for one in (ids, ends))
-    return [cell.cast(pa.binary()) for cell in cells]
+    return [packed_runs(ids, side.text_starts), packed_runs(ends, side.text_starts)]
 
 
 def _unpacked(rows: pa.StructArray, name: str) -> Side:
@@ -237,11 +239,12 @@ def align_tokens(
     """
     load_a, load_b = (_loader(docs.sparkSession, file) for file in (a_file, b_file))
     returns = f"n_a bigint, n_b bigint, n_groups bigint, {PACKED_SCHEMA if packed else GROUPS_SCHEMA}"
-    aligned = text_function(lambda: Aligner(load_a(), load_b(), packed), returns)
+    aligned = text_function(lambda: Aligner(load_a(), load_b(), packed), returns, BYTES_AT_ONCE)
     return with_fields(docs, aligned(valid_text(text_col)))
 
 
 def _token_slices(alignments: pa.StructArray) -> Iterator[slice]:
+    release_memory()
     return balanced_slices(byte_sizes(alignments.field("a_ends")) + 1, TOKENS_AT_ONCE)
 
 

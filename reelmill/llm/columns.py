@@ -14,7 +14,9 @@ from reelmill.operators.joins import lookup_join
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def text_function(prepare: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
+def text_function(
+    prepare: Callable[[], Callable[..., pa.Array]], returns: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[..., Column]:
     """An Arrow function of a text column, and any more, that gets its rows in batches of even bytes.
 
     `prepare` runs once per task and returns the function of a batch. The result is declared
@@ -25,7 +27,7 @@ def text_function(prepare: Callable[[], Callable[..., pa.Array]], returns: str)
         compute = prepare()
         for batch in batches:
             columns = batch.flatten()
-            for rows in balanced_slices(byte_sizes(columns[0])):
+            for rows in balanced_slices(byte_sizes(columns[0]), batch_bytes):
                 release_memory()
                 yield compute(*(column[rows] for column in columns))
         release_memory()
