@@ -6,14 +6,16 @@ its sample, and a foreign script, another language or noise consists mostly of o
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import balanced_slices, byte_sizes, sums_within, text_bytes
+from reelmill.sources.scratch import materialize
 
 BUCKET_BITS = 20
 BYTES_AT_ONCE = 256 << 10
@@ -59,11 +61,16 @@ def known_runs(sample: DataFrame) -> np.ndarray:
 
     A run counts once in a text, so that a long one can't outweigh the others.
     """
-    counts = sample.mapInArrow(_holders, "label int, bucket bigint").groupBy("label", "bucket").count()
-    # A language has no more rows here than there are buckets.
-    language = Window.partitionBy("label")
-    as_rare = F.sum("count").over(language.orderBy("count")) / F.sum("count").over(language)
-    known = counts.withColumn("as_rare", as_rare).where(F.col("as_rare") > STRAY_SHARE)
+    holders = sample.mapInArrow(_holders, "label int, bucket bigint")
+    counts = materialize(holders.groupBy("label", "bucket").agg(F.count("*").alias("texts")))
+    # A language has no more rows in this histogram than it has texts in the sample.
+    histogram = sorted(counts.groupBy("label", "texts").agg(F.sum("texts")).collect())
+    least_texts = {}
+    for label, rows in groupby(histogram, lambda row: row.label):
+        _, texts, uses = np.transpose(list(rows))
+        least_texts[label] = int(texts[np.cumsum(uses) > STRAY_SHARE * uses.sum()][0])
+    by_label = F.lit([least_texts.get(label, 1) for label in range(max(least_texts, default=0) + 1)])
+    known = counts.where(F.col("texts") >= F.get(by_label, "label"))
     bit = F.expr(f"shiftleft(1L, label % {LANGUAGE_BITS})")
     buckets, masks = (c.to_numpy() for c in known.groupBy("bucket").agg(F.bit_or(bit)).toArrow().columns)
     table = np.zeros(1 << BUCKET_BITS, np.min_scalar_type(masks.max(initial=0)))
