@@ -1,4 +1,4 @@
-"""The command line: the report job over CSV files, or any query over a folder of Parquet tables."""
+"""The command line: reports and extracts from CSV files, or any query over a folder of Parquet tables."""
 
 import argparse
 import inspect
@@ -8,9 +8,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.plans.extracts import DEFAULT_SHARE, write_extract
 from reelmill.plans.report_job import run_delivery_job, run_report_job
 from reelmill.reports.names import DEFAULT_NOUN
-from reelmill.sources.csv_files import STANDARD_CSV
+from reelmill.sources.csv_files import STANDARD_CSV, read_catalog, read_ratings
 from reelmill.sources.deliveries import file_lines
 
 QUERY_PACKAGES = (
@@ -54,6 +55,13 @@ def _reports(arguments: argparse.Namespace) -> None:
     sizes.show(truncate=False)
 
 
+def _extract(arguments: argparse.Namespace) -> None:
+    spark = _session()
+    films = read_catalog(spark, arguments.catalog, STANDARD_CSV if arguments.standard_csv else None)
+    ratings = read_ratings(spark, arguments.ratings)
+    write_extract(films, ratings, arguments.output_path, arguments.share, arguments.seed)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = folder_queries()[arguments.name]
     stores = {"store_path": arguments.store} if arguments.store else {}
@@ -75,21 +83,29 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    reports = commands.add_parser("reports", help="write the five reports as JSON folders")
-    reports.add_argument("catalog", help="the catalog's CSV file or folder")
-    reports.add_argument("ratings", help="the ratings' CSV file or folder")
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("catalog", help="the catalog's CSV file or folder")
+    inputs.add_argument("ratings", help="the ratings' CSV file or folder")
+    inputs.add_argument(
+        "--standard-csv", action="store_true", help="catalog cells may hold quotes and line breaks"
+    )
+
+    reports = commands.add_parser("reports", parents=[inputs], help="write the five reports as JSON")
     reports.add_argument("output_path", help="the folder under which the report folders are replaced")
     reports.add_argument("--dry-run", action="store_true", help="compute all, write nothing")
     reports.add_argument("--exact", action="store_true", help="keep the ratings' fractions")
     reports.add_argument("--noun", default=DEFAULT_NOUN, help="what folder and column names call films")
-    reports.add_argument(
-        "--standard-csv", action="store_true", help="catalog cells may hold quotes and line breaks"
-    )
     reports.add_argument(
         "--mixed-headers", action="store_true", help="read each file by its own header"
     )
     reports.set_defaults(run=_reports)
 
+    extract = commands.add_parser("extract", parents=[inputs], help="cut small inputs for trial runs")
+    extract.add_argument("output_path", help="the folder under which the two extracts are replaced")
+    extract.add_argument("--share", type=float, default=DEFAULT_SHARE, help="the share of the users")
+    extract.add_argument("--seed", type=int, default=0, help="another seed chooses other users")
+    extract.set_defaults(run=_extract)
+
     query = commands.add_parser("query", help="run one query over a folder of Parquet tables")
     query.add_argument("name", choices=folder_queries(), metavar="name", help="see the list command")
     query.add_argument("data", help="the folder with films.parquet, ratings.parquet and so on")

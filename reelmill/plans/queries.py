@@ -1,8 +1,9 @@
 """The batch jobs over the tables of a data folder. Without an output path they write to scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmill.plans import relational, report_job, typed_loads, upserts
+from reelmill.plans import extracts, relational, report_job, typed_loads, upserts
 from reelmill.plans.editions import ReportEditions, checked_changes
 from reelmill.reports.names import DEFAULT_NOUN
 from reelmill.sources import tables
@@ -62,3 +63,15 @@ def report_change_feed(
     editions.load(*history)
     editions.update("updated", *news)
     return editions.changed_rows("updated")
+
+
+def small_input_extract(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """CSV files for trial runs, with a tenth of the users, and the rows that these files hold."""
+    inputs = tables.films(spark, data_dir), tables.ratings(spark, data_dir)
+    films, ratings = extracts.write_extract(*inputs, store_path or scratch_path(spark, "extract"))
+    catalog = films.select(F.lit("catalog").alias("source"), F.col("id").alias("film_id"), "title")
+    rated = ratings.withColumns({"source": F.lit("ratings"), "film_id": F.col("movieId")})
+    listed = rated.select("source", "film_id", "userId", "rating", "timestamp")
+    return catalog.unionByName(listed, allowMissingColumns=True)

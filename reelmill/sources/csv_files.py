@@ -10,6 +10,16 @@ from reelmill.sources.columns import checked_catalog, checked_ratings
 # such a file between tasks; `deliveries` can.
 STANDARD_CSV = {"escape": '"', "multiLine": "true"}
 
+# The same with line feeds alone as line ends, so that a carriage return in a cell stays what it is.
+EXACT_CSV = {**STANDARD_CSV, "lineSep": "\n"}
+
+
+def write_csv(table: DataFrame, path: str) -> None:
+    """Replace a folder of CSV files with a header. Under `EXACT_CSV`, only empty text reads as null."""
+    table.write.options(**EXACT_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+        path, mode="overwrite", header=True
+    )
+
 
 def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV files with a header, every column as text and empty cells as null.
