@@ -8,18 +8,20 @@ eigenvalues and their directions the components. Unlike most solvers, this keeps
 accurate when the dimensions differ widely in scale.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from reelmill.llm.arrays import list_array, offsets_of, places_within
 from reelmill.llm.columns import with_fields
+from reelmill.sources.folders import join_path, read_text, write_text
 
 MOST_DIMENSIONS = 4096
 MOST_SWEEPS = 60
@@ -31,6 +33,8 @@ SPENT_SIZE = 1e-14
 
 EXACT_DIGITS = 38
 
+COMPONENTS_FOLDER, TOTALS_FILE = "components", "totals.json"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -54,6 +58,28 @@ class Whitening:
         """The same with only the first `most` components."""
         return replace(self, variances=self.variances[:most], components=self.components[:, :most])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model without loss, so that vectors that come later are whitened alike.
+
+        A folder that holds one already is refused. The totals are written last, and mark it as whole.
+        """
+        width, rank = self.components.shape
+        directions = list_array(np.arange(rank + 1) * width, self.components.T.ravel())
+        columns = {"component": np.arange(rank) + 1, "variance": self.variances, "direction": directions}
+        spark.createDataFrame(pa.table(columns)).write.parquet(join_path(path, COMPONENTS_FOLDER))
+        totals = {"count": self.count, "sums": self.sums, "total_variance": self.total_variance}
+        write_text(spark, join_path(path, TOTALS_FILE), json.dumps(totals))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        if not (text := read_text(spark, join_path(path, TOTALS_FILE))):
+            raise FileNotFoundError(f"{path} holds no finished whitening model")
+        totals = json.loads(text)
+        rows = spark.read.parquet(join_path(path, COMPONENTS_FOLDER)).toArrow().sort_by("component")
+        sums, variances = tuple(totals["sums"]), rows["variance"].to_numpy()
+        components = _matrix(rows["direction"].combine_chunks(), len(sums)).T
+        return cls(totals["count"], sums, totals["total_variance"], variances, components)
+
 
 def pivoted_cholesky(scatter: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """A factor L of `scatter` = L Lᵀ, with a column per unit of rank, triangular in its pivots' order.

@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelmill.llm import queries
 from reelmill.llm.whitening import (
+    Whitening,
     fit_whitening,
     identity_error,
     one_sided_jacobi,
@@ -112,3 +114,19 @@ def test_deviations_are_exact_beyond_64_bits(spark):
     vectors = vectors_of(spark, rows, pa.int64())
     found = vectors.select(squared_deviation(F.col("vector"), fit_whitening(vectors))).collect()
     assert [int(value) for (value,) in found] == [(3 * x - 6) ** 2 + (3 * y - 13) ** 2 for x, y in rows]
+
+
+@pytest.mark.parametrize("rows", [0, 1, 30])
+def test_a_stored_model_comes_back_exactly(spark, tmp_path, rows):
+    vectors = np.random.default_rng(0).integers(2**58, 2**59, (rows, 5)).tolist()
+    model = fit_whitening(vectors_of(spark, vectors, pa.int64())).leading(3)
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert loaded.sums == model.sums == tuple(map(sum, zip(*vectors)))
+    assert (loaded.count, loaded.total_variance) == (rows, model.total_variance)
+    assert np.array_equal(loaded.variances, model.variances)
+    assert np.array_equal(loaded.components, model.components)
+    with pytest.raises(AnalysisException):
+        model.save(spark, str(tmp_path))
