@@ -40,6 +40,18 @@ def sums_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def distinct_and_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's place among them, in half `np.unique`'s memory."""
+    ordered = np.sort(values)
+    is_new = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    ordered = ordered[is_new]
+    places = np.empty(len(values), np.min_scalar_type(len(values)))
+    places[np.argsort(values)] = np.cumsum(is_new, dtype=places.dtype)
+    places -= 1
+    return ordered, places
+
+
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -58,6 +70,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def python_texts(texts: pa.Array) -> list:
+    """Strings or binary values as Python's own, many times faster than `to_pylist` makes them."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The reverse of `text_bytes`, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]

@@ -25,6 +25,7 @@ from reelmill.llm.arrays import (
     BATCH_BYTES,
     balanced_slices,
     byte_sizes,
+    distinct_and_places,
     offsets_of,
     packed_runs,
     release_memory,
@@ -50,9 +51,10 @@ Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     """Runs of counts at a byte each. The few that need more follow, in order, in `overflow`."""
-    is_large = counts >= LARGE_COUNT
-    small = packed_runs(np.minimum(counts, LARGE_COUNT).astype(np.uint8), offsets)
-    return {"counts": small, "overflow": packed_runs(counts[is_large], offsets_of(is_large)[offsets])}
+    small, large = counts.astype(np.uint8), np.flatnonzero(counts >= LARGE_COUNT)
+    small[large] = LARGE_COUNT
+    overflow = packed_runs(counts[large], np.searchsorted(large, offsets))
+    return {"counts": packed_runs(small, offsets), "overflow": overflow}
 
 
 def _joined_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,13 +107,15 @@ def _answers(asked: pa.Table, totals: np.ndarray) -> pa.Table:
 
 def _summed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, their sums, and each asked key's place. A hash table would be far larger."""
-    keys, places = np.unique(_keys(asked), return_inverse=True)
-    return keys, np.bincount(places, _unpack_counts(asked)).astype(np.int64), places
+    keys, places = distinct_and_places(_keys(asked))
+    sums = np.zeros(len(keys), np.int64)
+    np.add.at(sums, places, _unpack_counts(asked))
+    return keys, sums, places
 
 
 def _sum_and_join(asked: pa.Table) -> pa.Table:
     """One partition: build its count table, and look up in it the keys of every sender."""
-    _, sums, places = _summed(asked)
+    sums, places = _summed(asked)[1:]
     return _answers(asked, sums[places])
 
 
@@ -138,7 +142,7 @@ def _hand_on(at_desk: pa.Table) -> pa.Table:
     is_answer = pc.field("keys").is_null()
     asked, answers = at_desk.filter(~is_answer), at_desk.filter(is_answer)
     totals = _unpack_counts(answers.sort_by("shard"))
-    return _answers(asked, totals[np.unique(_keys(asked), return_inverse=True)[1]])
+    return _answers(asked, totals[distinct_and_places(_keys(asked))[1]])
 
 
 def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:

@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import list_array, offsets_of, packed_runs, ranges, sums_within
+from reelmill.llm.arrays import (
+    balanced_slices,
+    distinct_and_places,
+    list_array,
+    offsets_of,
+    packed_runs,
+    ranges,
+    sums_within,
+)
 from reelmill.llm.bitmaps import bitmaps
 from reelmill.llm.columns import small_batches
 from reelmill.llm.counting import Blocks
@@ -45,41 +53,50 @@ CELL = ["shingle", "band"]
 # A set takes a seat of its tile for every so many shingles, which bounds the tile's bytes.
 SHINGLES_PER_SEAT = 2048
 SEATS_PER_ROUTE = 4096
+SHINGLES_AT_ONCE = 1 << 16
 
 
 def _tally(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingle_sets(rows["text"], width)[0], return_counts=True)
 
 
-def _signatures(rows: pa.RecordBatch, totals: np.ndarray, rule: Similarity) -> pa.Table:
-    """Describe each text of a block. Only those that can link carry their set, bitmap and `prefix`.
+def _described(shingles: np.ndarray, holders: np.ndarray, sizes: np.ndarray, rule: Similarity) -> dict:
+    """Columns for sets of these sizes. Only those that can link carry their set, bitmap and `prefix`.
 
     A text has `n_shared` shingles that others have too. The prefix is those that it may share first
     with a smaller partner, in order of rarity. With a larger partner it must share more, and so one
     of the first `n_leading` of these.
     """
     above, below = rule.ratio
-    shingles, offsets = shingle_sets(rows["text"], rule.shingle_words)
-    sizes, holders = np.diff(offsets), totals[np.unique(shingles, return_inverse=True)[1]]
+    offsets = offsets_of(sizes)
     unshared = sums_within(holders == 1, offsets)
     n_prefix = np.clip(sizes - -(-sizes * above // below) + 1 - unshared, 0, sizes)
     n_leading = np.clip(sizes - -(-sizes * 2 * above // (above + below)) + 1 - unshared, 0, sizes)
     kept_sizes = np.where(n_prefix > 0, sizes, 0)
     kept, set_offsets = ranges(offsets[:-1], kept_sizes), offsets_of(kept_sizes)
-    shingles, owners = shingles[kept], np.repeat(np.arange(len(rows)), kept_sizes)
-    by_rarity = shingles[np.lexsort((shingles, holders[kept], owners))]
+    shingles, owners = shingles[kept], np.repeat(np.arange(len(sizes)), kept_sizes)
+    # The sort is stable, so equally rare shingles stay in the order of their hashes.
+    by_rarity = shingles[np.lexsort((holders[kept], owners))]
     prefixes = by_rarity[ranges(set_offsets[:-1] + unshared, n_prefix)]
-    return pa.table(
-        {
-            **{name: rows[name] for name in rows.schema.names if name != "text"},
-            "size": sizes,
-            "n_shared": sizes - unshared,
-            "n_leading": n_leading,
-            "prefix": list_array(offsets_of(n_prefix), prefixes.view(np.int64)),
-            "bitmap": packed_runs(*bitmaps(shingles, kept_sizes)),
-            "shingles": packed_runs(shingles, set_offsets),
-        }
-    )
+    return {
+        "size": sizes,
+        "n_shared": sizes - unshared,
+        "n_leading": n_leading,
+        "prefix": list_array(offsets_of(n_prefix), prefixes.view(np.int64)),
+        "bitmap": packed_runs(*bitmaps(shingles, kept_sizes)),
+        "shingles": packed_runs(shingles, set_offsets),
+    }
+
+
+def _signatures(rows: pa.RecordBatch, totals: np.ndarray, rule: Similarity) -> pa.Table:
+    """A block's rows with their sets `_described` in place of their texts, a few at a time."""
+    shingles, offsets = shingle_sets(rows["text"], rule.shingle_words)
+    sizes, places, parts = np.diff(offsets), distinct_and_places(shingles)[1], []
+    for few in balanced_slices(sizes, SHINGLES_AT_ONCE):
+        own = slice(offsets[few.start], offsets[few.stop])
+        carried = {name: rows[name][few] for name in rows.schema.names if name != "text"}
+        parts.append(carried | _described(shingles[own], totals[places[own]], sizes[few], rule))
+    return pa.concat_tables(map(pa.table, parts))
 
 
 @materialized

@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from reelmill.llm.arrays import BATCH_BYTES, offsets_of, ranges
+from reelmill.llm.arrays import BATCH_BYTES, balanced_batches, offsets_of, ranges, sums_within
 from reelmill.llm.words import NOT_WHITE_SPACE, split_words, window_hashes
 
 Numbers = Column | np.ndarray
 
+# Finding the words takes twenty times the memory of the text, and their sets only about as much as it.
+BYTES_AT_ONCE = 512 << 10
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -39,8 +42,7 @@ class Similarity:
         return overlap * below >= (one_size + other_size - overlap) * above
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every text's distinct shingle hashes in ascending order, and where each text's begin."""
+def _sets_and_sizes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, NOT_WHITE_SPACE)
     hashes, owners = words.hashes(), words.owners()
     shingles = np.zeros(len(hashes), np.uint64)
@@ -56,7 +58,14 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         shingles[start:stop].sort()
     is_new = np.ones(len(shingles), bool)
     is_new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-    return shingles[is_new], offsets_of(is_new)[offsets]
+    return shingles[is_new], sums_within(is_new, offsets)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every text's distinct shingle hashes in ascending order, and where each text's begin."""
+    parts = (_sets_and_sizes(few, width) for few in balanced_batches(texts, BYTES_AT_ONCE))
+    sets, sizes = zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts)
+    return np.concatenate(sets), offsets_of(np.concatenate(sizes))
 
 
 def overlap_of(one: np.ndarray, other: np.ndarray) -> int:
