@@ -29,6 +29,7 @@ from reelmill.llm.arrays import (
     list_array,
     offsets_of,
     packed_runs,
+    python_texts,
     ranges,
     release_memory,
     struct_array,
@@ -74,7 +75,7 @@ class SentencePieces(SentencePieceCounter):
     def encode(self, spaced: pa.Array) -> pa.ListArray:
         """The ids of texts whose first byte is the space that the model puts before a text."""
         calls = balanced_batches(spaced.cast(pa.large_string()), ENCODE_BYTES)
-        unspaced = ([text[1:] for text in call.to_pylist()] for call in calls)
+        unspaced = ([text[1:] for text in python_texts(call)] for call in calls)
         found = (pa.array(self.model.encode(call, num_threads=1), NO_LISTS.type) for call in unspaced)
         return pa.concat_arrays([NO_LISTS, *found])
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelmill.llm.arrays import binary_array, offsets_of, text_bytes
+from reelmill.llm.arrays import binary_array, offsets_of, python_texts, text_bytes
 
 _BYTES = np.arange(256)
 
@@ -46,7 +46,7 @@ class Words:
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.codes))
 
     def vocabulary_hashes(self) -> np.ndarray:
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist())
+        distinct = map(xxhash.xxh3_64_intdigest, python_texts(self.vocabulary))
         return np.fromiter(distinct, np.uint64, len(self.vocabulary))
 
     def hashes(self) -> np.ndarray:
