@@ -36,11 +36,16 @@ def text_function(
     return lambda *columns: function(F.struct(*columns))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python few bytes at a time from now on. Both sides buffer whole batches."""
+    spark.conf.set(BATCH_SETTING, str(2 * BATCH_BYTES))
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have the actions in the block send Python few bytes at a time. Both sides buffer whole batches."""
+    """`use_small_batches` for the actions in the block alone."""
     before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, str(2 * BATCH_BYTES))
+    use_small_batches(spark)
     try:
         yield
     finally:
