@@ -2,13 +2,16 @@
 
 All stages but the last return the columns that they were given, whatever their names. Every stage
 reads whole texts of any length, and an empty table passes through each.
+
+A stage's table is computed when its caller writes it. So the stages that then send texts to Python lower
+the session's limit on Arrow batches, and leave it so. `run` puts it back when it ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.bpe import encode_texts
-from reelmill.llm.columns import unpacked, whole_row
+from reelmill.llm.columns import small_batches, unpacked, use_small_batches, whole_row
 from reelmill.llm.decontamination import decontaminate
 from reelmill.llm.jaccard import drop_near_copies
 from reelmill.llm.language_id import LETTER, fit_languages, identify_languages
@@ -34,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     long text is judged by all its bytes, repeated rows stay or go together, and other columns are
     untouched.
     """
+    use_small_batches(spark)
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
@@ -75,6 +79,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     and empty texts stay, and null and empty items hit nothing. Repeated rows stay or go together, no
     order decides anything, and other columns are untouched.
     """
+    use_small_batches(spark)
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
@@ -84,6 +89,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is empty and has no tokens, and a long one is encoded whole. Repeated rows, and those
     with a null or shared id, each get their row. Other columns are left out.
     """
+    use_small_batches(spark)
     encoded = encode_texts(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER), ["token_ids", "decoded"])
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "token_ids", n_tokens, F.col("decoded").alias("text"))
@@ -101,7 +107,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. A stage's table is removed once the next is stored."""
     docs = Generations(table(spark, sf_dir, "documents"))
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), small_batches(spark):
         for _, stage in STAGES:
             docs.advance(lambda kept, stage=stage: stage(spark, kept, sf_dir))
     return docs.state
