@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelmill.llm.arrays import BATCH_BYTES
+from reelmill.llm.columns import BATCH_SETTING
 from reelmill.sources.scratch import materialize
 from reelmill.sources.tables import table
 from tests.comparing import assert_rows
@@ -28,6 +30,12 @@ def documents():
     ]
 
 
+@pytest.fixture(autouse=True)
+def large_batches(setting):
+    with setting(BATCH_SETTING, "64MB"):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path):
     pq.write_table(pa.table({"item_id": [1], "text": [TEST_ITEM]}), tmp_path / "benchmark.parquet")
@@ -89,3 +97,9 @@ def test_a_run_on_no_documents(spark, folder):
     pq.write_table(pa.schema(TYPES).empty_table(), folder / "documents.parquet")
     result = corpus_pipeline.run(spark, str(folder))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "text"] and result.isEmpty()
+    assert spark.conf.get(BATCH_SETTING) == "64MB"
+
+
+def test_batches_are_still_small_when_the_caller_writes_a_stage(spark, folder):
+    corpus_pipeline.encode(spark, table_of(spark, [], **TYPES), str(folder))
+    assert int(spark.conf.get(BATCH_SETTING)) <= 2 * BATCH_BYTES
