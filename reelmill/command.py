@@ -1,4 +1,4 @@
-"""The command line: reports and extracts from CSV files, or any query over a folder of Parquet tables."""
+"""The command line: reports and extracts from CSV files, or any query over Parquet tables."""
 
 import argparse
 import inspect
