@@ -6,9 +6,14 @@ a budget goes, and adds up what each contributes to the cosine with the films li
 carry nearly all the weight, so the films with the best partial sums are nearly always the nearest, and
 only their whole vectors are fetched. Besides, films are sorted by their most telling words and compared
 within drawers of that order. That gives neighbours also to those whose every word is too common.
+
+How many of the true nearest a budget finds depends on the catalog. It is measured on a few probe films,
+which are compared with all others, and the budget can be raised until that share is high enough.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from reelmill import views
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows, top_per_group
 from reelmill.operators.sizing import spread
-from reelmill.sources.scratch import materialize, materialized
+from reelmill.sources.scratch import materialize, materialized, scratch_scope
 
 WORD_BUCKETS = 1 << 18
 WORDS_AT_ONCE = 8_192
@@ -36,6 +41,11 @@ POSTINGS_PER_BLOCK = 1024
 # A shorter overview has the budget of one with this many words.
 LEAST_BUDGET_WORDS = 32
 
+PROBES = 200
+# Probes are broadcast in blocks of about so many words, and meet so many films at a time.
+PROBE_BLOCK_WORDS, PROBED_AT_ONCE = 1 << 20, 256
+BUDGET_GROWTH = 4
+
 MATCH_SCHEMA = "id string, similar_id string, score double"
 
 
@@ -68,8 +78,8 @@ def _drawers(texts: DataFrame, keywords: int, drawer_size: int) -> DataFrame:
     return filed.select("id", drawer.alias("drawer"))
 
 
-def _matches(tiles: DataFrame, k: int) -> DataFrame:
-    """For each of a tile's `asking` films, its `k` nearest `offered` ones."""
+def _matcher(k: int) -> Callable[[pa.StructArray, pa.StructArray], pa.RecordBatch]:
+    """A function for tasks that gives each of some asking films its `k` nearest offered ones."""
 
     def uses_of(films: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         terms, weights = films.field("terms"), films.field("weights")
@@ -91,21 +101,29 @@ def _matches(tiles: DataFrame, k: int) -> DataFrame:
             products += dense[0] @ dense[1].T
         return products.round(SCORE_PLACES)
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nearest(asking: pa.StructArray, offered: pa.StructArray) -> pa.RecordBatch:
+        offered = offered.sort(by="id")
+        ids, other_ids = (np.array(side.field("id").to_pylist(), object) for side in (asking, offered))
+        scores = np.where(ids[:, None] == other_ids, NO_SCORE, cosines([asking, offered]))
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        scores = np.take_along_axis(scores, best, axis=1)
+        film, place = np.nonzero(scores > NO_SCORE)
+        similar = offered.field("id").take(best[film, place])
+        columns = [asking.field("id").take(film), similar, scores[film, place]]
+        return pa.record_batch(columns, ["id", "similar_id", "score"])
+
+    return nearest
+
+
+def _matches(tiles: DataFrame, k: int) -> DataFrame:
+    """For each of a tile's `asking` films, its `k` nearest `offered` ones."""
+    nearest = _matcher(k)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-            asking, offered = tile["asking"].values, tile["offered"].values.sort(by="id")
-            ids, other_ids = (
-                np.array(side.field("id").to_pylist(), object) for side in (asking, offered)
-            )
-            scores = np.where(ids[:, None] == other_ids, NO_SCORE, cosines([asking, offered]))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            scores = np.take_along_axis(scores, best, axis=1)
-            film, place = np.nonzero(scores > NO_SCORE)
-            similar = offered.field("id").take(best[film, place])
-            columns = [asking.field("id").take(film), similar, scores[film, place]]
-            yield pa.record_batch(columns, ["id", "similar_id", "score"])
+            yield nearest(tile["asking"].values, tile["offered"].values)
 
-    return tiles.select("asking", "offered").mapInArrow(nearest, MATCH_SCHEMA)
+    return tiles.select("asking", "offered").mapInArrow(match, MATCH_SCHEMA)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -168,6 +186,46 @@ def _shortlist_tiles(texts: DataFrame, shortlists: DataFrame) -> DataFrame:
     return offered.join(asking, "film")
 
 
+def _matches_among_all(texts: DataFrame, block: DataFrame, k: int) -> DataFrame:
+    """The matches of a bounded block of films with all `texts`, which stay where they are."""
+    nearest, asking = _matcher(k), texts.sparkSession.sparkContext.broadcast(block.toArrow())
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [part.to_struct_array() for part in asking.value.combine_chunks().to_batches()]
+        for offered in (batch.to_struct_array() for batch in batches):
+            for first in range(0, len(offered), PROBED_AT_ONCE):
+                yield from (nearest(part, offered.slice(first, PROBED_AT_ONCE)) for part in parts)
+
+    return texts.mapInArrow(match, MATCH_SCHEMA)
+
+
+def _probe_bars(texts: DataFrame, k: int, probes: int) -> DataFrame:
+    """For films drawn by a hash of their `id`: the `places` to fill, and the last one's true `bar`."""
+    drawn = materialize(texts.orderBy(F.xxhash64("id"), "id").limit(probes))
+    words = drawn.agg(F.sum(F.size("terms"))).first()[0]
+    count = math.ceil((words or 1) / PROBE_BLOCK_WORDS)
+    blocks = (drawn.where(F.pmod(F.hash("id"), count) == number) for number in range(count))
+    true = _best(reduce(DataFrame.union, (_matches_among_all(texts, block, k) for block in blocks)), k)
+    return materialize(true.groupBy("id").agg(F.count("*").alias("places"), F.min("score").alias("bar")))
+
+
+def _recall(neighbours: DataFrame, bars: DataFrame) -> float:
+    is_as_near = F.col("score") >= F.col("bar") - 2 * 10**-SCORE_PLACES
+    found = neighbours.join(bars, "id").where(is_as_near & (F.col("place") <= F.col("places"))).count()
+    wanted = bars.agg(F.sum("places")).first()[0]
+    return found / wanted if wanted else 1.0
+
+
+def overview_recall(films: DataFrame, neighbours: DataFrame, k: int = 5, probes: int = PROBES) -> float:
+    """The share of the true `k` nearest that a result of `similar_overviews` has, by `probes` films.
+
+    Each probe is compared with the whole catalog. A neighbour that ties with a true one is as good as
+    it, and where there is nothing to find the share is 1.
+    """
+    with scratch_scope(films.sparkSession):
+        return _recall(neighbours, _probe_bars(materialize(weighted_words(films)), k, probes))
+
+
 @materialized
 def similar_overviews(
     films: DataFrame,
@@ -176,6 +234,9 @@ def similar_overviews(
     drawer_size: int = 64,
     postings_per_word: int = 64,
     shortlist_factor: int = 10,
+    least_recall: float = 0.0,
+    most_postings_per_word: int = 1024,
+    probes: int = PROBES,
 ) -> DataFrame:
     """For each film, `k` others that are nearly always its nearest, with exact cosines. Ties are open.
 
@@ -183,13 +244,29 @@ def similar_overviews(
     candidates are scored in full. With the defaults that finds over nine in ten of the true nearest
     among ten thousand films. The share falls as the lists of a fixed vocabulary lengthen, and a budget
     that grows with them holds it, at a cost that grows with the square of the catalog.
+
+    With a `least_recall`, the share is measured as by `overview_recall`, and the budget is raised until
+    it is reached. The job fails if `most_postings_per_word`, which bounds a task's memory, won't do.
     """
     if drawer_size < keywords * (k + 1):
         raise ValueError(f"a drawer must hold {keywords * (k + 1)} cards to give a film {k} others")
     texts = materialize(weighted_words(films))
     filed = _drawers(texts, keywords, drawer_size).distinct().join(texts, "id")
     drawers = spread(filed, "drawer").groupBy("drawer").agg(_gathered().alias("asking"))
-    shortlists = _shortlists(_postings_to_read(texts, postings_per_word), shortlist_factor * k)
-    tiles = drawers.withColumn("offered", F.col("asking")), _shortlist_tiles(texts, shortlists)
-    matches = _matches(tiles[0], k).union(_matches(tiles[1], k))
-    return _best(matches, k).select("id", "place", "similar_id", "score")
+    in_drawers = _matches(drawers.withColumn("offered", F.col("asking")), k)
+
+    def improved(known: DataFrame, budget: int) -> DataFrame:
+        shortlists = _shortlists(_postings_to_read(texts, budget), shortlist_factor * k)
+        matches = known.drop("place").union(_matches(_shortlist_tiles(texts, shortlists), k))
+        return _best(matches, k).select("id", "place", "similar_id", "score")
+
+    found, budget = improved(in_drawers, postings_per_word), postings_per_word
+    if not least_recall:
+        return found
+    found, bars = materialize(found), _probe_bars(texts, k, probes)
+    while (recall := _recall(found, bars)) < least_recall:
+        if budget >= most_postings_per_word:
+            raise ValueError(f"the recall is only {recall:.3f} at most_postings_per_word, {budget}")
+        budget = min(max(budget * BUDGET_GROWTH, 1), most_postings_per_word)
+        found = materialize(improved(found, budget))
+    return found

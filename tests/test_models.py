@@ -186,18 +186,45 @@ def test_overview_scores_are_exact_cosines_of_whole_texts(spark, monkeypatch, dr
         assert score == pytest.approx(ranked[place - 1], abs=1e-8)
 
 
-def test_the_nearest_overviews_of_the_sample_equal_brute_force(spark, medium_dir):
-    texts = overviews.weighted_words(tables.films(spark, medium_dir)).collect()
+def falling_cosines(films) -> dict[str, np.ndarray]:
+    """Each film's cosines with all others."""
+    texts = overviews.weighted_words(films).collect()
     columns = {term: n for n, term in enumerate({term for row in texts for term in row.terms})}
     matrix = np.zeros((len(texts), len(columns)))
     for number, row in enumerate(texts):
         matrix[number, [columns[term] for term in row.terms]] = row.weights
     cosines = matrix @ matrix.T - 2 * np.eye(len(texts))
-    nearest = dict(zip((row.id for row in texts), -np.sort(-cosines)))
+    return dict(zip((row.id for row in texts), -np.sort(-cosines)))
+
+
+def test_the_nearest_overviews_of_the_sample_equal_brute_force(spark, medium_dir):
+    nearest = falling_cosines(tables.films(spark, medium_dir))
     for film, place, _, score in queries.similar_films_by_overview(spark, medium_dir).collect():
         assert score == pytest.approx(nearest[film][place - 1], abs=1e-8)
 
 
+def test_a_low_overview_recall_is_measured_and_the_budget_raised(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(overviews, "PROBE_BLOCK_WORDS", 15_000)
+    films = tables.films(spark, medium_dir)
+    nearest = falling_cosines(films)
+
+    def true_recall(found) -> float:
+        return np.mean([row.score > nearest[row.id][4] - 1e-8 for row in found.collect()])
+
+    poor = overviews.similar_overviews(films, postings_per_word=1)
+    measured = overviews.overview_recall(films, poor, probes=len(nearest))
+    assert measured == pytest.approx(true_recall(poor)) and measured < 0.9
+    raised = overviews.similar_overviews(films, postings_per_word=1, least_recall=0.95)
+    assert raised.count() == 5 * len(nearest) and true_recall(raised) >= 0.93
+
+
+def test_an_overview_recall_beyond_the_largest_budget_is_refused(spark, medium_dir):
+    budgets = {"postings_per_word": 1, "most_postings_per_word": 1, "least_recall": 1.0}
+    with pytest.raises(ValueError, match="most_postings_per_word"):
+        overviews.similar_overviews(tables.films(spark, medium_dir), **budgets)
+    assert overviews.similar_overviews(films_of(spark, []), **budgets).isEmpty()
+
+
 def test_ten_times_the_overviews_take_about_ten_times_the_pairs(spark, medium_dir, monkeypatch):
     scored, read, matches, shortlists = [], [], overviews._matches, overviews._shortlists
 
