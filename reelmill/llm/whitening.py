@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from reelmill.llm.arrays import list_array, offsets_of, places_within
+from reelmill.llm.arrays import list_array, offsets_of, places_within, sums_within
 from reelmill.llm.columns import with_fields
 from reelmill.sources.folders import join_path, read_text, write_text
 
@@ -33,6 +34,9 @@ SPENT_SIZE = 1e-14
 
 EXACT_DIGITS = 38
 
+# The number of vectors is summed beside their dimensions, as one before the first.
+COUNT_PLACE = -1
+
 COMPONENTS_FOLDER, TOTALS_FILE = "components", "totals.json"
 
 
@@ -130,13 +134,22 @@ def one_sided_jacobi(factor: np.ndarray) -> np.ndarray:
     raise ArithmeticError(f"the columns aren't orthogonal after {MOST_SWEEPS} sweeps")
 
 
-def _if_finite(vector: Column) -> Column:
-    return F.when(F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")), vector)
+def _lengths(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.value_lengths().fill_null(0).to_numpy()
+
+
+def _if_finite(vectors: pa.ListArray) -> pa.ListArray:
+    """The vectors, with a null for each that holds a null or non-finite entry."""
+    is_faulty = ~pc.is_finite(vectors.flatten()).fill_null(False).to_numpy(zero_copy_only=False)
+    if not is_faulty.any():
+        return vectors
+    has_fault = sums_within(is_faulty, offsets_of(_lengths(vectors))) > 0
+    return vectors.take(pa.array(np.arange(len(vectors)), mask=has_fault))
 
 
 def _matrix(vectors: pa.ListArray, width: int, kind: type = np.float64) -> np.ndarray:
     """The vectors as rows, filled up with zeros. A null is all zeros."""
-    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    lengths = _lengths(vectors)
     if lengths.max(initial=0) > width:
         raise ValueError(f"a vector has more than the {width} dimensions that were fitted")
     matrix = np.zeros((len(vectors), width), kind)
@@ -148,22 +161,51 @@ def _mean(count: int, sums: tuple) -> np.ndarray:
     return np.array([total / count for total in sums], float)
 
 
-def _moments(vectors: DataFrame, vector_col: str, most_dimensions: int) -> tuple[int, tuple, np.ndarray]:
-    """The number of finite vectors, their sums, and their scatter about the mean."""
-    rows = vectors.select(_if_finite(F.col(vector_col)).alias("vector")).dropna()
-    count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    if width > most_dimensions:
-        raise ValueError(f"a vector has {width} dimensions, and most_dimensions is {most_dimensions}")
+def _exact_sums(matrix: np.ndarray) -> np.ndarray:
+    """The columns' sums as Python's integers. The halves of a 64-bit number can't overflow theirs."""
+    high, low = (half.sum(axis=0).astype(object) for half in np.divmod(matrix, 1 << 32))
+    return (high << 32) + low
+
+
+def _task_totals(batches: Iterator[pa.RecordBatch], is_whole: bool, most_dimensions: int):
+    """The `total` of each `place`. Of the dimensions that are too many, only the first is summed."""
+    count, sums = 0, np.zeros(0, object)
+    for batch in batches:
+        vectors = _if_finite(batch["vector"]).drop_null()
+        if _lengths(vectors).max(initial=0) > most_dimensions:
+            vectors = pc.list_slice(vectors, 0, most_dimensions + 1)
+        width = max(len(sums), _lengths(vectors).max(initial=0))
+        matrix = _matrix(vectors, width, np.int64 if is_whole else np.float64)
+        found = _exact_sums(matrix) if is_whole else matrix.sum(axis=0).astype(object)
+        found[: len(sums)] += sums
+        count, sums = count + len(vectors), found
+    totals = pa.array([count, *sums], pa.decimal128(EXACT_DIGITS) if is_whole else pa.float64())
+    yield pa.record_batch({"place": np.arange(COUNT_PLACE, len(sums)), "total": totals})
+
+
+def _totals(rows: DataFrame, most_dimensions: int) -> tuple[int, tuple]:
+    """The number of finite vectors and their sums, from one pass."""
     is_whole = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
     summed, number = (f"decimal({EXACT_DIGITS})", int) if is_whole else ("double", float)
-    totals = rows.select(F.posexplode("vector")).groupBy("pos").agg(F.sum(F.col("col").cast(summed)))
-    sums = tuple(number(total) for _, total in sorted(totals.collect()))
-    mean = _mean(count, sums)
+    add_up = partial(_task_totals, is_whole=is_whole, most_dimensions=most_dimensions)
+    by_task = rows.mapInArrow(add_up, f"place bigint, total {summed}")
+    totals = dict(by_task.groupBy("place").sum("total").collect())
+    count = int(totals.pop(COUNT_PLACE, 0))
+    if len(totals) > most_dimensions:
+        raise ValueError(f"a vector has more dimensions than most_dimensions, {most_dimensions}")
+    return count, tuple(number(totals[place]) for place in range(len(totals)))
+
+
+def _moments(vectors: DataFrame, vector_col: str, most_dimensions: int) -> tuple[int, tuple, np.ndarray]:
+    """The number of finite vectors, their sums, and their scatter about the mean."""
+    rows = vectors.select(F.col(vector_col).alias("vector"))
+    count, sums = _totals(rows, most_dimensions)
+    mean, width = _mean(count, sums), len(sums)
 
     def task_scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scatter = np.zeros((width, width))
         for batch in batches:
-            centred = _matrix(batch["vector"], width) - mean
+            centred = _matrix(_if_finite(batch["vector"]).drop_null(), width) - mean
             scatter += centred.T @ centred
         cells = np.flatnonzero(np.tril(scatter))
         yield pa.record_batch({"cell": cells, "product": scatter.ravel()[cells]})
@@ -180,7 +222,7 @@ def _moments(vectors: DataFrame, vector_col: str, most_dimensions: int) -> tuple
 def fit_whitening(
     vectors: DataFrame, *, vector_col: str = "vector", most_dimensions: int = MOST_DIMENSIONS
 ) -> Whitening:
-    """Learn the mean and the principal components from all rows, which are read three times.
+    """Learn the mean and the principal components from all rows, which are read twice.
 
     Vectors that are null or hold a null or non-finite entry take no part, and shorter ones, empty ones
     too, count as filled up with zeros. Repeated rows count each time and other columns are ignored.
@@ -210,12 +252,13 @@ def whiten(vectors: DataFrame, model: Whitening, *, vector_col: str = "vector")
     mean, projection = _mean(model.count, model.sums), model.components / np.sqrt(model.variances)
 
     def project(batch: pa.Array) -> pa.Array:
+        batch = _if_finite(batch)
         whitened = (_matrix(batch, len(mean)) - mean) @ projection
         lists = list_array(offsets_of(np.full(len(batch), projection.shape[1])), whitened.ravel())
         return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=batch.is_null())
 
     whitened = F.arrow_udf(project, "array<double>").asNondeterministic()
-    return with_fields(vectors, F.struct(whitened(_if_finite(F.col(vector_col))).alias("whitened")))
+    return with_fields(vectors, F.struct(whitened(vector_col).alias("whitened")))
 
 
 def identity_error(vectors: DataFrame, model: Whitening, *, vector_col: str = "vector") -> float:
@@ -234,6 +277,7 @@ def squared_deviation(vector: Column, model: Whitening) -> Column:
     count, sums = model.count, [int(total) for total in model.sums]
 
     def deviations(batch: pa.Array) -> pa.Array:
+        batch = _if_finite(batch)
         matrix = _matrix(batch, len(sums), np.int64)
         largest = max(int(matrix.max(initial=1)), -int(matrix.min(initial=0)))
         if largest * max([largest, *map(abs, sums)]) * len(sums) >= 1 << 63:
@@ -244,4 +288,4 @@ def squared_deviation(vector: Column, model: Whitening) -> Column:
         unfit = (exact >= 10**EXACT_DIGITS) | batch.is_null().to_numpy(zero_copy_only=False)
         return pa.array(np.where(unfit, None, exact), pa.decimal128(EXACT_DIGITS))
 
-    return F.arrow_udf(deviations, f"decimal({EXACT_DIGITS})").asNondeterministic()(_if_finite(vector))
+    return F.arrow_udf(deviations, f"decimal({EXACT_DIGITS})").asNondeterministic()(vector)

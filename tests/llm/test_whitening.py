@@ -109,6 +109,14 @@ def test_tied_variances_ragged_vectors_and_other_columns(spark):
         fit_whitening(vectors, most_dimensions=1)
 
 
+def test_sums_are_exact_over_batches_that_widen_and_hold_faulty_vectors(spark, setting):
+    large = 2**63 - 1
+    rows = [None, [None], [large], [large - 2], [large, None, 7, 7], [large, -large], [1, -large, 3], []]
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        model = fit_whitening(vectors_of(spark, rows, pa.int64()).coalesce(1), most_dimensions=3)
+    assert (model.count, model.sums) == (5, (3 * large - 1, -2 * large, 3))
+
+
 def test_deviations_are_exact_beyond_64_bits(spark):
     rows = [[10**17 + 1, 3], [-(10**17), 4], [5, 6]]
     vectors = vectors_of(spark, rows, pa.int64())
