@@ -38,8 +38,10 @@ LOSS_WEIGHT = 0.25
 STEPS, LEAST_STEP_POSTINGS = 16, 256
 # A query stops when no more than k rows and this share of the shard may still be among its best.
 RESCORED_SHARE = 1 / 40
-# Far above the relative rounding error of the bounds, which are doubles.
-SLACK = 1e-9
+# An open shard holds its segments in pages of so many postings, which are fetched whole.
+PAGE_POSTINGS, SPARE_ROWS = 8, 61
+# Below every score.
+NO_BAR = -(1 << 63)
 
 INDEX_SCHEMA = (
     "ids array<bigint>, width int, components binary, postings binary, "
@@ -148,10 +150,10 @@ class Query:
         self.id, self.vector, self.k = own_id, _checked(vector), k
         self.best_ids = self.best_scores = np.empty(0, np.int64)
 
-    def bar(self, further_scores: np.ndarray) -> float:
+    def bar(self, further_scores: np.ndarray) -> int:
         """A score that k rows are known to reach."""
-        known = np.sort(np.concatenate([self.best_scores, further_scores]))
-        return known[-self.k] if len(known) >= self.k else -math.inf
+        known = sorted(self.best_scores.tolist() + further_scores.tolist())
+        return known[-self.k] if len(known) >= self.k else NO_BAR
 
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         ids, scores = np.concatenate([self.best_ids, ids]), np.concatenate([self.best_scores, scores])
@@ -159,6 +161,17 @@ class Query:
         self.best_ids, self.best_scores = ids[best], scores[best]
 
 
+def _by_promise(ceilings: np.ndarray) -> np.ndarray:
+    """The segments that move a score at all, by how far they do.
+
+    The 16 bits after a float's sign order it to within a hundredth, and are sorted in linear time.
+    """
+    promise = ceilings.astype(np.float32)
+    promise = np.abs(np.maximum(promise, -LOSS_WEIGHT * promise))
+    ranks = ~(promise.view(np.uint32) >> 15).astype(np.uint16)
+    return np.argsort(ranks, kind="stable")[: np.count_nonzero(ceilings)]
+
+
 class Shard:
     """One row of the index, opened for searching."""
 
@@ -167,11 +180,17 @@ class Shard:
         components = row["components"].as_buffer()
         kind = f"i{components.size // (len(self.ids) * width)}"
         self.vectors = np.frombuffer(components, kind).reshape(-1, width)
-        self.postings = np.frombuffer(row["postings"].as_buffer(), np.uint16).astype(np.intp)
         self.dimensions, self.least, self.greatest, self.sizes = (
             field.to_numpy() for field in row["segments"].values.flatten()
         )
-        self.starts, self.terms = offsets_of(self.sizes), np.count_nonzero(self.vectors, axis=1)
+        postings = np.frombuffer(row["postings"].as_buffer(), np.uint16)
+        self.posting_count, self.terms = len(postings), np.count_nonzero(self.vectors, axis=1)
+        self.page_counts = -(-self.sizes // PAGE_POSTINGS)
+        self.first_pages = offsets_of(self.page_counts)
+        # A segment's last page is filled up with spare rows, which lie beyond the real ones.
+        pages = len(self.ids) + np.arange(self.first_pages[-1] * PAGE_POSTINGS) % SPARE_ROWS
+        pages[ranges(self.first_pages[:-1] * PAGE_POSTINGS, self.sizes)] = postings
+        self.pages = pages.reshape(-1, PAGE_POSTINGS).astype(np.min_scalar_type(pages.max(initial=0)))
 
     def _pauses(self, order: np.ndarray) -> np.ndarray:
         """After how many of these segments a proof is tried: before the first, and at last after all."""
@@ -179,31 +198,48 @@ class Shard:
         steps = min(max(read[-1] // LEAST_STEP_POSTINGS, 1), STEPS)
         return np.searchsorted(read, np.arange(steps + 1) * read[-1] // steps)
 
+    def _most_gains(self, order: np.ndarray, ceilings: np.ndarray, pauses: np.ndarray) -> np.ndarray:
+        """Per pause and number of dimensions: the most that so many can still add to a row's sum."""
+        width = self.vectors.shape[1]
+        cells = np.repeat(np.arange(len(pauses) - 1) * width, np.diff(pauses)) + self.dimensions[order]
+        richest = np.zeros((len(pauses), width), np.int64)
+        np.maximum.at(richest.ravel(), cells, ceilings)
+        unread = np.maximum.accumulate(richest[::-1])[::-1]
+        gains = np.zeros((len(pauses), width + 1), np.int64)
+        np.cumsum(np.sort(unread)[:, ::-1], axis=1, out=gains[:, 1:])
+        return gains
+
     def possible_members(self, query: Query, weights: np.ndarray) -> tuple[np.ndarray, int]:
-        """The rows that no bound rules out of the query's best, and the postings read to prove it."""
-        factors = weights[self.dimensions].astype(float)
+        """The rows that no bound rules out of the query's best, and the postings read to prove it.
+
+        A row's accumulator counts its postings in the low bits, and sums their ceilings in the others.
+        Ceilings too large for that lose their last bits, rounded up, so that the bounds still hold.
+        """
+        factors = weights[self.dimensions]
         ceilings = np.maximum(factors * self.least, factors * self.greatest)
-        order = np.argsort(np.minimum(-ceilings, LOSS_WEIGHT * ceilings))[: np.count_nonzero(factors)]
-        terms, slack = np.minimum(self.terms, np.count_nonzero(weights)), SLACK * np.abs(ceilings).sum()
-        sums, hits = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.intp)
+        order = _by_promise(ceilings)
+        hit_bits = len(weights).bit_length()
+        hit_mask = (1 << hit_bits) - 1
+        lost_bits = max(int(np.abs(ceilings).max(initial=0)).bit_length() + 2 * hit_bits - 62, 0)
+        ceilings, pauses = -(-ceilings[order] >> lost_bits), self._pauses(order)
+        terms, page_counts = np.minimum(self.terms, np.count_nonzero(weights)), self.page_counts[order]
+        pages = ranges(self.first_pages[order], page_counts)
+        additions = np.repeat((ceilings << hit_bits) + 1, page_counts)
+        page_pauses = offsets_of(page_counts)[pauses]
+        accumulators = np.zeros(len(self.ids) + SPARE_ROWS, np.int64)
         possible, done = np.flatnonzero(self.ids != query.id), 0
-        for pause in self._pauses(order):
-            step, unread, done = order[done:pause], order[pause:], pause
-            rows = self.postings[ranges(self.starts[step], self.sizes[step])]
-            np.add.at(sums, rows, np.repeat(ceilings[step], self.sizes[step]))
-            np.add.at(hits, rows, 1)
+        for pause, most_gain in zip(page_pauses, self._most_gains(order, ceilings, pauses)):
+            rows = self.pages.take(pages[done:pause], axis=0).T.astype(np.intp, order="C")
+            np.add.at(accumulators, rows.ravel(), np.tile(additions[done:pause], PAGE_POSTINGS))
+            held, leaders, done = accumulators[possible], possible, pause
             # A row can gain only in the dimensions in which it hasn't been seen, at best the richest.
-            left = np.zeros(len(weights))
-            np.maximum.at(left, self.dimensions[unread], ceilings[unread])
-            most_gain = np.concatenate([[0], np.cumsum(np.sort(left)[::-1])]) + slack
-            bounds = sums[possible] + most_gain[terms[possible] - hits[possible]]
-            leaders = possible
+            bounds = (held >> hit_bits) + most_gain[terms[possible] - (held & hit_mask)]
             if len(possible) > query.k:
-                leaders = possible[np.argpartition(sums[possible], -query.k)[-query.k :]]
-            possible = possible[bounds >= query.bar(self.vectors[leaders] @ weights)]
+                leaders = possible[held.argpartition(-query.k)[-query.k :]]
+            possible = possible[bounds >= query.bar(self.vectors[leaders] @ weights) >> lost_bits]
             if len(possible) <= query.k + RESCORED_SHARE * len(self.ids):
                 break
-        return possible, int(hits.sum())
+        return possible, int((accumulators[: len(self.ids)] & hit_mask).sum())
 
     def search(self, query: Query, effort: Effort) -> None:
         """Offer the query those rows of this shard that may be among its best, with exact scores."""
@@ -212,7 +248,7 @@ class Shard:
         members, postings_read = self.possible_members(query, weights)
         query.offer(self.ids[members], self.vectors[members] @ weights)
         effort.postings_read.add(postings_read)
-        effort.postings.add(len(self.postings))
+        effort.postings.add(self.posting_count)
         effort.rows_rescored.add(len(members))
         effort.rows.add(len(self.ids))
 

@@ -34,6 +34,16 @@ def test_equal_to_brute_force_with_ties_and_copies(spark, spread):
     assert_rows(found, brute_force(rows, asked, 5))
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_huge_scores_that_differ_in_their_last_bits_keep_their_order(spark, sign):
+    small = np.random.default_rng(0).integers(-3, 4, (600, 40)).tolist()
+    rows = [(n, [2**31 - 9, *rest]) for n, rest in enumerate(small)]
+    rows += [(n, [0]) for n in range(600, 603)]
+    asked = [(n, [sign * x for x in vector]) for n, vector in rows[:600:60]]
+    index = build_index(vectors_of(spark, rows).coalesce(1), shard_rows=200)
+    assert_rows(search_index(index, vectors_of(spark, asked), 5), brute_force(rows, asked, 5))
+
+
 @pytest.mark.parametrize("is_sparse, most_read", [(False, 0.65), (True, 0.05)])
 def test_the_proof_leaves_postings_unread_and_few_rows_to_rescore(spark, is_sparse, most_read):
     random = np.random.default_rng(0)
