@@ -70,7 +70,8 @@ def lookup_join(
     A lookup within the session's broadcast threshold is left to Spark. A larger one is joined by a
     shuffle with the commonest keys salted. If the lookup has all keys that can be common, and a
     column that tells how common, name it as `weight` to save the pass that counts them. Without
-    one, rows that took a shuffle to compute are stored first, so that they are computed once.
+    one, rows that took a shuffle to compute are stored first, so that they are computed once, and
+    the lookup may also have several rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not spark_would_broadcast(lookup):

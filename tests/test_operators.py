@@ -171,3 +171,10 @@ def test_merging_in_two_levels_gives_the_plain_aggregate(skewed):
 @pytest.mark.parametrize("most, least", [(0, 128), (36, 128), (37, 64), (70, 32), (100, 1)])
 def test_the_commonest_rows_stay_within_their_bound(spark, most, least):
     assert_rows(commonest(spark.range(1, 101), "id", most), [(n,) for n in range(least, 101)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_without_a_weight_may_repeat_its_keys(spark, without_broadcasts, how):
+    rows = spark.range(600).select(F.greatest(F.col("id") - 500, F.lit(0)).alias("key"), "id")
+    lookup = spark.range(6).select((F.col("id") % 3).alias("key"), F.col("id").alias("value"))
+    assert_rows(lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how).collect())
