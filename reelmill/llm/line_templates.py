@@ -73,6 +73,12 @@ def _mask(token: Column) -> Column:
     return F.when(token.rlike(ALWAYS_VARIABLE), WILDCARD).otherwise(token)
 
 
+def _leaf(tokens: Column, rules: TemplateRules) -> Column:
+    """Where a line or template of these tokens ends up in the tree. It is null for a blank one."""
+    leading = F.transform(F.slice(tokens, 1, rules.leading_tokens), _mask)
+    return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), leading))
+
+
 def _lines_in_leaves(docs: DataFrame, id_col: str, text_col: str, rules: TemplateRules) -> DataFrame:
     text = F.col(text_col).cast("string")
     lines = (
@@ -80,10 +86,7 @@ def _lines_in_leaves(docs: DataFrame, id_col: str, text_col: str, rules: Templat
         .select("id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("tokens", _tokens(F.col("line")))
     )
-    leading = F.transform(F.slice("tokens", 1, rules.leading_tokens), _mask)
-    path = F.xxhash64(F.size("tokens"), leading)
-    leaf = F.when(F.size("tokens") > 0, path)
-    return lines.select("id", "digest", "line_no", "line", leaf.alias("leaf"))
+    return lines.select("id", "digest", "line_no", "line", _leaf(F.col("tokens"), rules).alias("leaf"))
 
 
 def _candidates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -258,6 +261,52 @@ def _lines_to_drop(docs: DataFrame, id_col: str, text_col: str, rules: TemplateR
     return lines.groupBy("digest").agg(F.flatten(F.collect_list("line_nos")).alias("dropped"))
 
 
+@materialized
+def _lines_that_fill(docs: DataFrame, templates: DataFrame, text_col: str, rules: TemplateRules):
+    """A line is rewritten once for each `layout` of wildcards in its leaf, and looked up by hash.
+
+    So its cost doesn't grow with the templates of the leaf that differ only in their constants.
+    """
+    tokens = F.col("tokens")
+    has_constant = F.exists(tokens, lambda token: token != WILDCARD)
+    wildcards = F.transform(tokens, lambda token: token == WILDCARD)
+    known = templates.select(_tokens(F.col("template").cast("string")).alias("tokens")).select(
+        _leaf(tokens, rules),
+        F.when(has_constant, wildcards).otherwise(F.array_repeat(F.lit(False), F.size(tokens))),
+        F.xxhash64(tokens),
+    )
+    known = materialize(known.toDF("leaf", "layout", "template").dropna().distinct())
+    numbered = F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line_no", "line")
+    lines = (
+        docs.select(text_digest(text_col).alias("digest"), numbered)
+        .select("digest", "line_no", _tokens(F.col("line")).alias("tokens"))
+        .withColumn("leaf", _leaf(tokens, rules))
+    )
+    filled = F.zip_with(tokens, "layout", lambda token, hide: F.when(hide, WILDCARD).otherwise(token))
+    offers = lookup_join(lines, known.select("leaf", "layout").distinct(), "leaf").select(
+        "digest", "line_no", "leaf", "layout", F.xxhash64(filled).alias("template")
+    )
+    matches = lookup_join(offers, known, ["leaf", "layout", "template"])
+    return matches.groupBy("digest").agg(F.collect_set("line_no").alias("dropped"))
+
+
+def _without_lines(docs: DataFrame, to_drop: DataFrame, text_col: str) -> DataFrame:
+    """The rows without the lines whose numbers `to_drop` lists as `dropped` under a text's `digest`."""
+    text, lines = F.col("row").getField(text_col).cast("string"), F.col("lines")
+    joined = join_by_text(docs, text_col, to_drop).withColumn("lines", F.split(text, "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    cleaned = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+    return unpacked(
+        joined,
+        "row",
+        {
+            text_col: F.when(F.isnull("dropped"), text).otherwise(cleaned),
+            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint"),
+            "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"),
+        },
+    )
+
+
 @materialized
 def recurring_templates(
     docs: DataFrame,
@@ -297,16 +346,28 @@ def drop_template_lines(
     """
     with releasing_shuffles(docs.sparkSession):
         to_drop = _lines_to_drop(docs, id_col, text_col, rules, spare_first)
-    text, lines = F.col("row").getField(text_col).cast("string"), F.col("lines")
-    joined = join_by_text(docs, text_col, to_drop).withColumn("lines", F.split(text, "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    cleaned = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
-    return unpacked(
-        joined,
-        "row",
-        {
-            text_col: F.when(F.isnull("dropped"), text).otherwise(cleaned),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint"),
-            "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"),
-        },
-    )
+    return _without_lines(docs, to_drop, text_col)
+
+
+def drop_known_templates(
+    docs: DataFrame,
+    templates: DataFrame,
+    rules: TemplateRules = TemplateRules(),
+    *,
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows without the lines that fill one of `templates`, and `n_lines` and `n_dropped`.
+
+    This cleans a batch too small for its boilerplate to recur, by what `recurring_templates` found in
+    a large corpus under the same `rules`. The table needs only the column `template`, may have any
+    size, and may be edited by hand. Null, blank and repeated templates change nothing.
+
+    A line fills a template if it reaches the same leaf and has all its constants in their places. So
+    a wildcard stands for any one token, but among the leading ones only for a number, an address or
+    a link. A template of wildcards alone matches only itself, and a line that fills several counts
+    once. Null, empty and long texts, repeated rows, other columns and empty tables fare as in
+    `drop_template_lines`.
+    """
+    with releasing_shuffles(docs.sparkSession):
+        to_drop = _lines_that_fill(docs, templates, text_col, rules)
+    return _without_lines(docs, to_drop, text_col)

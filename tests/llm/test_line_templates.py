@@ -4,14 +4,20 @@ import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelmill.llm import queries
-from reelmill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
+from reelmill.llm.line_templates import (
+    TemplateRules,
+    drop_known_templates,
+    drop_template_lines,
+    recurring_templates,
+)
 from reelmill.sources.tables import table
 from tests.comparing import assert_rows, largest_shuffled_share
-from tests.llm.corpora import docs_of, prose, with_clashing_columns
+from tests.llm.corpora import docs_of, prose, table_of, with_clashing_columns
 
 RULES = TemplateRules(least_documents=3)
 NAMES = ["Ada", "Bo", "Cy"]
@@ -231,3 +237,50 @@ def test_no_line_of_the_sample_stays_in_five_texts(spark, small_dir):
 
 def test_no_rows(spark):
     assert drop_template_lines(docs_of(spark, [])).isEmpty()
+
+
+def templates_of(spark, *templates):
+    return table_of(spark, zip(templates), template=pa.string())
+
+
+def test_stored_templates_clean_a_batch_in_which_nothing_recurs(spark, tmp_path):
+    corpus = docs_of(spark, [(n, f"{byline(n)}\nIt was {prose(n, 8)}\nRead more") for n in range(100)])
+    recurring_templates(corpus).write.parquet(str(tmp_path / "templates"))
+    own = "Posted by our own staff last night\n\nRead more of it"
+    batch = docs_of(spark, [(1, f"Posted by New Comer in Newtown today\n{own}\nRead\tmore")])
+    cleaned = drop_known_templates(batch, spark.read.parquet(str(tmp_path / "templates")))
+    assert_rows(cleaned, [(1, own, 5, 2)])
+
+
+def test_known_templates_on_odd_rows(spark):
+    known = templates_of(spark, None, " ", "<*>", "<*> likes", "a b <*> d", "a b <*> d", "a b c <*>")
+    long_own = "\n".join(prose(seed, 4) for seed in range(5000))
+    rows = [(0, None), (1, ""), *[(None, "a b c d\n \na b c")] * 2, (2, "7\n<*>\n7 likes\nBo likes")]
+    rows += [(3, long_own + "\na b x d" * 5000), (4, "a b c e")]
+    docs = with_clashing_columns(docs_of(spark, rows), "n_lines", "template", "line", "leaf")
+    expected = [(0, None, 0, 0), (1, "", 1, 0), *[(None, " \na b c", 3, 1)] * 2]
+    expected += [(2, "7\nBo likes", 4, 2), (3, long_own, 10_000, 5000), (4, "", 1, 1)]
+    cleaned = drop_known_templates(docs, known)
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), expected)
+    assert_rows(drop_known_templates(docs, templates_of(spark)).select("doc_id", "text"), rows)
+    assert drop_known_templates(docs_of(spark, []), known).isEmpty()
+
+
+def test_known_templates_against_brute_force_with_salted_leaves(spark, without_broadcasts):
+    draw = random.Random(5)
+
+    def line(words: list[str]) -> str:
+        return " ".join([draw.choice("aaab"), "on", *draw.choices(words, k=draw.randint(2, 4))])
+
+    def fills(text: str, template: str) -> bool:
+        tokens, wanted = text.split(), template.split()
+        return len(tokens) == len(wanted) and all(w in (t, "<*>") for t, w in zip(tokens, wanted))
+
+    known = [line(["<*>", *"uvwxyz"]) for _ in range(40)]
+    texts = [[line(list("uvwxyz")) for _ in range(6)] for _ in range(300)]
+    texts += texts[:1] * 150
+    kept = [[one for one in lines if not any(fills(one, t) for t in known)] for lines in texts]
+    assert 0.3 < sum(map(len, kept)) / sum(map(len, texts)) < 0.95
+    docs = docs_of(spark, enumerate(map("\n".join, texts)))
+    cleaned = drop_known_templates(docs, templates_of(spark, *known))
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(map("\n".join, kept)))
