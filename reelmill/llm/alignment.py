@@ -276,6 +276,35 @@ def written_groups(alignment: Column) -> Column:
     return F.arrow_udf(write, "string").asNondeterministic()(alignment)
 
 
+def _carried(rows: pa.StructArray, values: pa.ListArray) -> pa.ListArray:
+    a, b = _unpacked(rows, "a"), _unpacked(rows, "b")
+    a_counts, b_sizes = np.diff(a.text_starts), np.diff(b.cuts)
+    fits = a_counts == values.value_lengths().fill_null(-1).to_numpy()
+    per_token = np.zeros(len(a.ids))
+    per_token[np.repeat(fits, a_counts)] = values.filter(fits).flatten().to_numpy(zero_copy_only=False)
+    shares = np.repeat(np.add.reduceat(per_token, a.cuts[:-1]) / b_sizes, b_sizes)
+    starts = pa.array(b.text_starts, pa.int32())
+    return pa.ListArray.from_arrays(starts, pa.array(shares, from_pandas=True), mask=pa.array(~fits))
+
+
+def carried_values(alignment: Column, a_values: Column) -> Column:
+    """A number for each B token of a packed alignment, from `a_values`, which has one for each A token.
+
+    A group's sum is shared equally between its B tokens. So a teacher's log-probabilities become
+    targets for a student with another vocabulary, and every group and text keeps its total. A null
+    or NaN makes the shares of its group null. The result is null if the list is null or hasn't one
+    number per A token, and empty for a text without tokens and an empty list.
+    """
+
+    def carry(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            alignments, values = batch.flatten()
+            yield from (_carried(alignments[rows], values[rows]) for rows in _token_slices(alignments))
+
+    both = F.struct(alignment.alias("alignment"), a_values.cast("array<double>").alias("values"))
+    return F.arrow_udf(carry, "array<double>").asNondeterministic()(both)
+
+
 def _members(side: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids of each group: the group, the id, and how often it stands there."""
     keys = np.repeat(np.arange(len(side.cuts) - 1) << ID_BITS, np.diff(side.cuts)) | side.ids

@@ -6,16 +6,18 @@ from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelmill.llm import alignment, queries
-from reelmill.llm.alignment import align_tokens, count_links, score_links, shared_cuts
+from reelmill.llm.alignment import align_tokens, carried_values, count_links, score_links, shared_cuts
 from reelmill.llm.pieces import tokenizer_path
 from reelmill.sources.tables import table
 from tests.comparing import assert_rows
-from tests.llm.corpora import ODD_TEXTS, byte_level_file, docs_of, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, byte_level_file, docs_of, prose, table_of, with_clashing_columns
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -138,3 +140,32 @@ def test_a_huge_group_is_counted_without_pairing_its_tokens(spark):
 def test_no_rows_and_no_tokens(spark):
     assert queries.alignment_digests(docs_of(spark, [])).isEmpty()
     assert_rows(queries.alignment_digests(docs_of(spark, [(1, None)])), [(1, 0, 0, 0, 0, 0, 0, "")])
+
+
+def carried(spark, rows) -> list:
+    """The values carried to B, for rows of a text and its values on A."""
+    types = {"n": pa.int64(), "text": pa.string(), "scores": pa.list_(pa.float64())}
+    docs = table_of(spark, [(n, *row) for n, row in enumerate(rows)], **types)
+    aligned = align_tokens(docs, byte_level_file(), piece_file(), packed=True)
+    shares = aligned.select("n", carried_values(F.col("alignment"), F.col("scores")))
+    return [values for _, values in sorted(shares.collect())]
+
+
+def test_carried_values_keep_each_groups_total(spark):
+    draw, rows, expected = random.Random(2), [], []
+    for text in [*ODD_TEXTS, prose(1, 80_000), *[prose(2, 30)] * 2]:
+        groups = [([-draw.random() for _ in a_ids], len(b_ids)) for a_ids, b_ids in groups_of(text)]
+        rows.append((text, [score for scores, _ in groups for score in scores]))
+        expected.append([sum(scores) / size for scores, size in groups for _ in range(size)])
+    for found, wanted in zip(carried(spark, rows), expected, strict=True):
+        np.testing.assert_allclose(np.array(found), np.array(wanted), rtol=1e-12, strict=True)
+
+
+def test_values_that_are_missing_or_of_another_length(spark):
+    text = "the end"
+    assert [(len(a_ids), len(b_ids)) for a_ids, b_ids in groups_of(text)] == [(1, 1), (1, 1)]
+    lists = [None, [], [1.0], [None, 2.0], [-np.inf, np.nan], [1.0, 2.0, 3.0], [1.0, 2.0]]
+    expected = [None, None, None, [None, 2.0], [-np.inf, None], None, [1.0, 2.0]]
+    assert carried(spark, [(text, values) for values in lists]) == expected
+    assert carried(spark, [(None, []), (None, None), ("", [1.0])]) == [[], None, None]
+    assert carried(spark, []) == []
