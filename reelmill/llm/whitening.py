@@ -9,7 +9,7 @@ accurate when the dimensions differ widely in scale.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -241,6 +241,18 @@ def fit_whitening(
     return Whitening(count, sums, float(scatter.trace()) / max(count, 1), variances, components)
 
 
+def _mapped(vector_col: str, width: int, transform: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Each finite vector of a column after a `transform` of a matrix of them, and null for others."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        batch = _if_finite(batch)
+        matrix = transform(_matrix(batch, width))
+        lists = list_array(offsets_of(np.full(len(batch), matrix.shape[1])), matrix.ravel())
+        return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=batch.is_null())
+
+    return F.arrow_udf(apply, "array<double>").asNondeterministic()(vector_col)
+
+
 def whiten(vectors: DataFrame, model: Whitening, *, vector_col: str = "vector") -> DataFrame:
     """Add `whitened`: the centred vector's length along each component, in standard deviations.
 
@@ -250,15 +262,21 @@ def whiten(vectors: DataFrame, model: Whitening, *, vector_col: str = "vector")
     give no rows.
     """
     mean, projection = _mean(model.count, model.sums), model.components / np.sqrt(model.variances)
+    whitened = _mapped(vector_col, len(mean), lambda matrix: (matrix - mean) @ projection)
+    return with_fields(vectors, F.struct(whitened.alias("whitened")))
 
-    def project(batch: pa.Array) -> pa.Array:
-        batch = _if_finite(batch)
-        whitened = (_matrix(batch, len(mean)) - mean) @ projection
-        lists = list_array(offsets_of(np.full(len(batch), projection.shape[1])), whitened.ravel())
-        return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=batch.is_null())
 
-    whitened = F.arrow_udf(project, "array<double>").asNondeterministic()
-    return with_fields(vectors, F.struct(whitened(vector_col).alias("whitened")))
+def unwhiten(rows: DataFrame, model: Whitening, *, whitened_col: str = "whitened") -> DataFrame:
+    """Add `restored`: the vector, in the fitted space, that has these whitened values.
+
+    With all components that undoes `whiten` for the fitted rows. With the leading ones it gives the
+    nearest point that they span from the mean, as does a shorter list; a longer one is refused. It is
+    null for a list that is null or holds a null or non-finite entry. Every row is kept, repeated ones
+    too, with all its columns, except that one named `restored` is replaced. No rows give no rows.
+    """
+    mean, stretch = _mean(model.count, model.sums), (model.components * np.sqrt(model.variances)).T
+    restored = _mapped(whitened_col, len(stretch), lambda matrix: matrix @ stretch + mean)
+    return with_fields(rows, F.struct(restored.alias("restored")))
 
 
 def identity_error(vectors: DataFrame, model: Whitening, *, vector_col: str = "vector") -> float:

@@ -15,6 +15,7 @@ from reelmill.llm.whitening import (
     one_sided_jacobi,
     pivoted_cholesky,
     squared_deviation,
+    unwhiten,
     whiten,
 )
 from reelmill.sources.tables import table
@@ -138,3 +139,19 @@ def test_a_stored_model_comes_back_exactly(spark, tmp_path, rows):
     assert np.array_equal(loaded.components, model.components)
     with pytest.raises(AnalysisException):
         model.save(spark, str(tmp_path))
+
+
+def test_unwhitening_restores_the_vectors_or_their_nearest_points(spark):
+    draw = np.random.default_rng(4)
+    matrix = draw.normal(size=(60, 5)) @ draw.normal(size=(5, 5)) + 100
+    vectors = vectors_of(spark, [*matrix.tolist(), None, [1.0, math.inf]])
+    full = fit_whitening(vectors)
+    centred = matrix - matrix.mean(axis=0)
+    plane = np.linalg.svd(centred).Vh[:2]
+    nearest = matrix.mean(axis=0) + centred @ plane.T @ plane
+    for model, expected in (full, matrix), (full.leading(2), nearest):
+        whitened = with_clashing_columns(whiten(vectors, model), "restored")
+        restored = [row.restored for row in unwhiten(whitened, model).orderBy("vec_id").collect()]
+        np.testing.assert_allclose(restored[:-2], expected, rtol=1e-12)
+        assert restored[-2:] == [None, None]
+    assert unwhiten(whiten(vectors_of(spark, []), full), full).isEmpty()
