@@ -10,13 +10,15 @@ from reelmill.sources.scratch import materialize, materialized
 
 
 def centred_pairs(ratings: DataFrame) -> tuple[float, DataFrame]:
-    """The mean valid rating, and a stored table with a row per user and film.
+    """The mean valid rating, and a stored table with the user and film of each valid rating.
 
-    A row has the `rating_count` of the pair and its `excess`: the sum of its ratings less the mean.
+    A row has a `rating_count` of 1 and its `excess`: the rating less the mean. Everything that is
+    fitted to them is a sum, so a repeated pair is not worth a shuffle to merge.
     """
-    pairs = materialize(views.tally(views.attributed(views.scored(ratings)), "userId", "movieId"))
+    rows = materialize(views.attributed(views.scored(ratings)).select("userId", "movieId", "points"))
+    pairs = rows.withColumn("rating_count", F.lit(1))
     mean = pairs.agg(views.pooled_mean()).first().mean_rating or MIDDLE_RATING
-    excess = F.col("points") / POINTS_PER_STAR - F.col("rating_count") * mean
+    excess = F.col("points") / POINTS_PER_STAR - mean
     return mean, pairs.select("userId", "movieId", "rating_count", excess.alias("excess"))
 
 

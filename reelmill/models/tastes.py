@@ -72,12 +72,13 @@ class RatingModel:
         with Links(pairs, ("movieId", "userId"), width=rank + 3) as links:
 
             def fit_users(films: DataFrame) -> DataFrame:
-                return links.join(films).groupBy("userId").agg(best_fit)
+                # Spark forgets how rows are partitioned once they have passed through Python.
+                return links.gather(films, best_fit).drop("_block")
 
             def refit(films: DataFrame) -> DataFrame:
-                return links.join(fit_users(films)).groupBy("movieId").agg(best_fit)
+                return links.gather(fit_users(films), best_fit).drop("_block")
 
-            films = iterate(pairs.groupBy("movieId").agg(start.alias("fit")), refit, iterations)
+            films = iterate(links.totals("movieId", start.alias("fit")), refit, iterations)
             overall = spark.range(1).select(F.lit(mean).alias("mean"))
             tables = {"overall": overall, "films": films, "users": fit_users(films)}
             _, films, users = run_together(
