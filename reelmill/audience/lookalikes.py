@@ -16,6 +16,7 @@ from reelmill.audience.film_sets import FILM_SET, FilmSets, merge_copies
 from reelmill.operators.expansion import MEMBERS_PER_BLOCK, tiled_pairs
 from reelmill.operators.joins import lookup_join, member_join
 from reelmill.operators.ordering import number_rows
+from reelmill.operators.sizing import spread
 from reelmill.sources.scratch import materialize, materialized
 
 CROWDED_BUCKET = 64
@@ -40,11 +41,16 @@ def banding(set_count: int, least_similarity: float, miss_rate: float = MISS_RAT
 
 
 def _band_buckets(set_films: DataFrame, count: int, width: int) -> DataFrame:
-    """Each film set with one `bucket` per band."""
+    """Each film set with one `bucket` per band.
+
+    A set's films come together first. Its hundreds of hashes far outweigh them, and would otherwise be
+    shuffled from every task that holds one of the films.
+    """
     least = [f"min(xxhash64(hash, {seed}))" for seed in range(count * width)]
     bands = ", ".join(f"xxhash64({', '.join(least[band::count])})" for band in range(count))
     return (
-        set_films.withColumn("hash", F.xxhash64("movieId"))
+        spread(set_films, "leader")
+        .withColumn("hash", F.xxhash64("movieId"))
         .groupBy(*FILM_SET)
         .agg(F.expr(f"array({bands})").alias("buckets"))
         .select(*FILM_SET, F.explode(F.array_distinct("buckets")).alias("bucket"))
