@@ -8,20 +8,21 @@ same popular films are told apart by their rare ones before any pair is formed.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill import views
+from reelmill.audience.fandom import WORD_BITS
 from reelmill.audience.film_sets import FILM_SET, FilmSets, merge_copies
 from reelmill.operators.expansion import MEMBERS_PER_BLOCK, tiled_pairs
 from reelmill.operators.joins import lookup_join, member_join
-from reelmill.operators.ordering import number_rows
 from reelmill.operators.sizing import spread
 from reelmill.sources.scratch import materialize, materialized
 
 CROWDED_BUCKET = 64
 FILMS_PER_BLOCK = 16_384
 LEAST_HASHES_PER_BAND = 6
+SKETCH_WORDS = ("low", "high")
 
 # How alike unrelated accounts can be through popular films, and the share of true pairs to miss.
 CHANCE_SIMILARITY = 0.15
@@ -64,18 +65,39 @@ def _in_company(buckets: DataFrame) -> DataFrame:
     return materialize(lookup_join(buckets, shared, "bucket", weight="count"))
 
 
-def _by_rare_films(crowded: DataFrame, set_films: DataFrame, least_similarity: float) -> DataFrame:
-    """Divide buckets by the rarest films of their sets, which loses no true pair.
+def _rare_films(set_films: DataFrame, least_similarity: float) -> DataFrame:
+    """The rows of a stored table that hold each set's rarest films, with a `sketch` of all its films.
 
     Two sets that are alike enough share a film among their rarest, since the other films alone are
-    too few (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins", 2006).
+    too few (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins", 2006). In the
+    sketch, every film flips one bit.
     """
-    owners = crowded.groupBy("leader").agg(F.collect_list("bucket").alias("buckets"))
-    films = materialize(lookup_join(set_films, owners, "leader"))
-    holders = films.groupBy("movieId").agg(F.count("*").alias("holders"))
-    counted = lookup_join(films, holders, "movieId", weight="holders")
-    ranked = number_rows(counted, ["leader"], ["holders", "movieId"], "rarity")
+    holders = set_films.groupBy("movieId").agg(F.count("*").alias("holders"))
+    counted = spread(lookup_join(set_films, holders, "movieId", weight="holders"), "leader")
+    by_rarity = Window.partitionBy("leader").orderBy("holders", "movieId")
+    whole_set = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.pmod(F.xxhash64("movieId"), WORD_BITS * len(SKETCH_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % WORD_BITS).cast("int"))
+    words = (
+        F.bit_xor(F.when(F.floor(place / WORD_BITS) == n, bit).otherwise(0)).over(whole_set).alias(word)
+        for n, word in enumerate(SKETCH_WORDS)
+    )
+    ranked = counted.withColumns({"rarity": F.row_number().over(by_rarity), "sketch": F.struct(*words)})
     rare = ranked.where((F.col("size") - F.col("rarity") + 1) / F.col("size") >= least_similarity)
+    return rare.select(*set_films.columns, "sketch")
+
+
+def _sketches_allow(least_similarity: float) -> Column:
+    """Each bit in which the sketches of `a` and `b` differ takes a film that only one of them has."""
+    apart = sum(F.bit_count(F.col("a.sketch")[w].bitwiseXOR(F.col("b.sketch")[w])) for w in SKETCH_WORDS)
+    sizes = F.col("a.size") + F.col("b.size")
+    return (sizes - apart) / (sizes + apart) >= least_similarity
+
+
+def _by_rare_films(crowded: DataFrame, set_films: DataFrame, least_similarity: float) -> DataFrame:
+    """Divide buckets by the rarest films of their sets, which loses no true pair."""
+    owners = crowded.groupBy("leader").agg(F.collect_list("bucket").alias("buckets"))
+    rare = _rare_films(materialize(lookup_join(set_films, owners, "leader")), least_similarity)
     parts = F.transform("buckets", lambda bucket: F.xxhash64(bucket, "movieId"))
     return rare.select(*FILM_SET, F.explode(parts).alias("bucket"))
 
@@ -177,18 +199,21 @@ def accounts_with_lookalikes(
 
     Sets meet under their rarest films, not in bands. One lookalike is proof enough, so each bucket's
     first set is tried against the others, and only the sets still unproven meet all of theirs. A
-    ring thus costs its size, not its square.
+    ring thus costs its size, not its square. Sets that meet by chance are nearly all told apart by
+    their sketches, on the spot, so their films are never fetched.
     """
     sets = merge_copies(materialize(views.rated_pairs(ratings)), least_films)
-    everyone = sets.leaders().withColumn("bucket", F.lit(0))
-    buckets = _in_company(_by_rare_films(everyone, sets.films, least_similarity))
-    one, other = (F.struct(*FILM_SET).alias(side) for side in "ab")
+    rare = _rare_films(sets.films, least_similarity)
+    buckets = _in_company(rare.withColumnRenamed("movieId", "bucket"))
+    card = F.struct(*FILM_SET, "sketch")
+    one, other = card.alias("a"), card.alias("b")
 
     def proven(pairs: DataFrame) -> DataFrame:
-        matches = _verified(_near_in_size(pairs, least_similarity), sets.films, least_similarity)
+        hopeful = _near_in_size(pairs.where(_sketches_allow(least_similarity)), least_similarity)
+        matches = _verified(hopeful, sets.films, least_similarity)
         return matches.select(F.explode(F.array("a.leader", "b.leader")).alias("leader"))
 
-    firsts = buckets.groupBy("bucket", "count").agg(F.min(F.struct(*FILM_SET)).alias("a"))
+    firsts = buckets.groupBy("bucket", "count").agg(F.min(card).alias("a"))
     by_first = proven(lookup_join(buckets.select("bucket", other), firsts, "bucket", weight="count"))
     known = materialize(by_first.union(sets.leaders().where("copies > 1").select("leader")).distinct())
     unproven = buckets.join(known, "leader", "left_anti").select("bucket", "count", one)
