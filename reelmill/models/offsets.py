@@ -27,21 +27,22 @@ def debiased_film_ratings(ratings: DataFrame, iterations: int = 10, damping: flo
     """Each film's plain `mean_rating`, and `adjusted_rating`, corrected for who rated it.
 
     Films and users take turns to set their offset from the overall mean: the sum of what the other
-    side leaves unexplained, over their number of ratings plus `damping`. The ratings stay where
-    they are; only per-film and per-user sums are shuffled.
+    side leaves unexplained, over their number of ratings plus `damping`. The ratings stay in
+    the blocks of their users; only the offsets and sums of films are shuffled.
     """
     mean, pairs = centred_pairs(ratings)
+    damped_count = F.sum("rating_count") + damping
     unexplained = F.sum(F.col("excess") - F.col("rating_count") * F.col("offset"))
-    offset = (unexplained / (F.sum("rating_count") + damping)).alias("offset")
+    offset = (unexplained / damped_count).alias("offset")
     plain_mean = (mean + F.sum("excess") / F.sum("rating_count")).alias("mean_rating")
-    film_line = [views.pooled_count(), plain_mean, offset]
 
     with Links(pairs, ("movieId", "userId"), width=1) as links:
 
         def refit(films: DataFrame) -> DataFrame:
-            users = links.join(films.select("movieId", "offset")).groupBy("userId").agg(offset)
-            return links.join(users).groupBy("movieId").agg(*film_line)
+            return links.gather(links.gather(films, offset), offset)
 
-        first = pairs.withColumn("offset", F.lit(0.0)).groupBy("movieId").agg(*film_line)
-        films = iterate(first, refit, iterations - 1)
-    return films.withColumn("adjusted_rating", mean + F.col("offset")).drop("offset")
+        first = links.totals("movieId", (F.sum("excess") / damped_count).alias("offset"))
+        offsets = iterate(first, refit, iterations - 1)
+        plain = materialize(links.totals("movieId", views.pooled_count(), plain_mean))
+    adjusted = (mean + F.col("offset")).alias("adjusted_rating")
+    return plain.join(offsets, "movieId").select("movieId", "rating_count", "mean_rating", adjusted)
