@@ -14,20 +14,20 @@ def walk_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
     In an iteration every film splits its score among its fans, and every fan splits what they got
     among their films. A film keeps `damping` of what comes back, and the rest is shared evenly.
-    Likes stay where they are; only per-film and per-user sums are shuffled.
+    Likes stay in the blocks of their users; only the shares and sums of films are shuffled.
     """
     likes = materialize(views.likes(ratings))
     fan_count = F.count("*").alias("fan_count")
-    fans = materialize(likes.groupBy("movieId").agg(fan_count))
-    even_share = 1 / max(fans.count(), 1)
-    sent = (F.col("score") / F.col("fan_count")).alias("share")
     passed_on = F.avg("share").alias("share")
-    score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
 
     with Links(likes, ("movieId", "userId"), width=1) as links:
+        fans = materialize(links.totals("movieId", fan_count).drop("_block"))
+        even_share = 1 / max(fans.count(), 1)
+        score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
 
         def walk(films: DataFrame) -> DataFrame:
-            users = links.join(films.select("movieId", sent)).groupBy("userId").agg(passed_on)
-            return links.join(users).groupBy("movieId").agg(fan_count, score)
+            sent = films.withColumn("share", F.col("score") / F.col("fan_count"))
+            users = links.gather(sent.drop("score", "fan_count"), passed_on)
+            return links.gather(users, fan_count, score)
 
         return iterate(fans.withColumn("score", F.lit(even_share)), walk, iterations)
