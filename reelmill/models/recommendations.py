@@ -4,7 +4,8 @@ Films stand on shelves in the order of their appeal. On the shelf of all films t
 of raters, and the shelves of their genres divide that number among them. A user browses the first
 shelf and that of their favourite genre, whose films are boosted by how far their interest in it
 exceeds everyone's. Someone who has seen n films of a shelf finds k new ones among its first n + k,
-which gives the exact best k without ever setting every film against every user.
+which gives the exact best k without ever setting every film against every user. The positions that
+a user has seen are struck out first, so only k films a shelf are fetched and ranked.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reelmill import views
 from reelmill.functions.stars import is_valid_rating
-from reelmill.operators.expansion import count_up
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows, top_per_group
 from reelmill.operators.sizing import spread
@@ -91,24 +91,44 @@ def _browsed_shelves(seen: DataFrame, known: DataFrame) -> DataFrame:
     return favourites.drop("place")
 
 
+def _within_reach(stock: DataFrame, browsed: DataFrame, k: int) -> DataFrame:
+    """The front of each shelf, as far as any user gets. It is short, however large the catalog."""
+    reach = browsed.groupBy("shelf").agg((F.max("seen") + k).alias("reach"))
+    fronts = lookup_join(stock, materialize(reach), "shelf")
+    return fronts.where(F.col("position") <= F.col("reach")).drop("reach")
+
+
+def _new_positions(browsed: DataFrame, seen: DataFrame, stock: DataFrame, k: int) -> DataFrame:
+    """Each browsed shelf with the first `k` of its `position`s whose film the user hasn't seen."""
+    visits = spread(seen.select("userId", "movieId"), "userId").join(
+        browsed.drop("interest").hint("shuffle_hash"), "userId"
+    )
+    passed = (
+        lookup_join(visits, stock, ["shelf", "movieId"])
+        .where(F.col("position") <= F.col("seen") + k)
+        .groupBy("userId", "shelf")
+        .agg(F.collect_list("position").alias("passed"))
+    )
+    positions = F.coalesce("passed", F.array().cast("array<bigint>"))
+    front = F.sequence(F.lit(1).cast("bigint"), F.size(positions).cast("bigint") + k)
+    new = F.slice(F.array_except(front, positions), 1, k)
+    shelves = spread(browsed.join(passed, ["userId", "shelf"], "left"), "userId")
+    return shelves.select("userId", "shelf", "interest", F.explode(new).alias("position"))
+
+
 @materialized
 def recommend_films(films: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For every user with a valid rating, the `k` best catalog films that they haven't rated."""
     seen = materialize(_seen_films(ratings))
     known = materialize(_known_films(films, seen))
-    stock = materialize(_stock(known.where(F.col("genres").isNotNull())))
-    reached = count_up(materialize(_browsed_shelves(seen, known)), F.col("seen") + k, "position")
+    browsed = materialize(_browsed_shelves(seen, known))
+    stock = materialize(_within_reach(_stock(known.where(F.col("genres").isNotNull())), browsed, k))
+    offers = lookup_join(_new_positions(browsed, seen, stock, k), stock, ["shelf", "position"])
+    # A film can be offered by both shelves.
     score = F.col("appeal") * (1 + F.col("interest") * F.col("boost"))
-    offers = (
-        lookup_join(reached, stock, ["shelf", "position"])
-        .select("userId", "movieId", score.alias("score"))
-        .join(seen, ["userId", "movieId"], "left_anti")
-    )
-    # A film can be offered by both shelves, so 2k offers hold the best k films.
-    order = [F.desc("score"), "movieId"]
-    leading = top_per_group(offers, ["userId"], order, 2 * k)
-    once = leading.groupBy("userId", "movieId").agg(F.max("score").alias("score"))
-    return top_per_group(once, ["userId"], order, k).select("userId", "place", "movieId", "score")
+    once = offers.groupBy("userId", "movieId").agg(F.max(score).alias("score"))
+    best = top_per_group(once, ["userId"], [F.desc("score"), "movieId"], k)
+    return best.select("userId", "place", "movieId", "score")
 
 
 def count_hits(recommendations: DataFrame, later_ratings: DataFrame) -> DataFrame:
