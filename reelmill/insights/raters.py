@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill import views
-from reelmill.functions.stars import recency
+from reelmill.functions.stars import is_liking, recency
 from reelmill.functions.times import SECONDS_PER_DAY, month_number, unix_seconds, utc_day, utc_month
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import top_per_group
+from reelmill.operators.sizing import spread_rows
 from reelmill.sources.scratch import materialize
 
 
@@ -46,15 +47,22 @@ def rater_profile(ratings: DataFrame) -> DataFrame:
 
 
 def films_per_genre(user_films: DataFrame, films: DataFrame) -> DataFrame:
-    """From distinct users and films: `genre_films` per user and genre, and the user's `film_count`.
+    """From users and films: distinct `genre_films` per user and genre, and the user's `film_count`.
 
     Films without a genre are left out of both counts. A user's films are first counted by their
     combination of genres, which bounds the rows of a user, and are unpacked after the last shuffle.
+    Both shuffles have more partitions the more rows there are, so a task's memory stays the same.
     """
-    return (
-        lookup_join(user_films, views.genre_sets(films), "movieId")
+    rows = user_films.count()
+    named = user_films.select("userId", "movieId")
+    with_genres = lookup_join(named, views.genre_sets(films), "movieId", hashed=True)
+    combinations = (
+        spread_rows(with_genres, rows, "userId", "genres")
         .groupBy("userId", "genres")
-        .count()
+        .agg(F.count_distinct("movieId").alias("count"))
+    )
+    return (
+        spread_rows(combinations, rows, "userId")
         .withColumn("film_count", F.sum("count").over(Window.partitionBy("userId")))
         .withColumn("genre", F.explode("genres"))
         .groupBy("userId", "film_count", "genre")
@@ -64,7 +72,7 @@ def films_per_genre(user_films: DataFrame, films: DataFrame) -> DataFrame:
 
 def favourite_genres(films: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
     """The `k` genres in which each user likes the most films, with their share of those liked."""
-    liked = films_per_genre(views.likes(ratings), films)
+    liked = films_per_genre(views.attributed(ratings.where(is_liking("rating"))), films)
     return top_per_group(liked, ["userId"], [F.desc("genre_films"), "genre"], k).select(
         "userId",
         "place",

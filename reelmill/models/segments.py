@@ -9,12 +9,13 @@ from reelmill.insights.raters import films_per_genre
 from reelmill.models.clustering import fit_clusters
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows
+from reelmill.operators.sizing import spread_rows
 from reelmill.sources.scratch import materialize, materialized
 
 
 def genre_profiles(films: DataFrame, ratings: DataFrame, least_films: int) -> DataFrame:
     """`userId`, `film_count` and `profile`: a map from genre to its share, which adds up to 1."""
-    counts = films_per_genre(views.rated_pairs(ratings), films)
+    counts = films_per_genre(views.attributed(ratings), films)
     per_genre = F.map_from_entries(F.collect_list(F.struct("genre", "genre_films")))
     return (
         counts.where(F.col("film_count") >= least_films)
@@ -37,12 +38,10 @@ def segment_raters(
         return profiles.withColumn("segment", F.lit(0))
     entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
     point = sparse_vector(genre_count, entries["index"], entries["share"])
-    vectors = (
-        lookup_join(shares, genres, "genre", weight="count")
-        .groupBy("userId")
-        .agg(point.alias("point"))
-    )
-    points = materialize(profiles.join(vectors, "userId"))
+    rows = genres.agg(F.sum("count")).first()[0]
+    numbered = lookup_join(shares, genres, "genre", weight="count", hashed=True)
+    vectors = spread_rows(numbered, rows, "userId").groupBy("userId").agg(point.alias("point"))
+    points = materialize(spread_rows(profiles, rows, "userId").join(vectors, "userId"))
     return fit_clusters(points, k, "segment").transform(points).drop("point")
 
 
