@@ -13,12 +13,12 @@ such sets are found by comparing the films' masks.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.audience.film_sets import FILM_SET, merge_copies
 from reelmill.audience.masks import bits_in_all, pairs_by_mask
-from reelmill.operators.expansion import tiled_pairs
+from reelmill.operators.expansion import TILE, tiled_pairs
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows
 from reelmill.operators.sizing import spark_would_broadcast
@@ -115,7 +115,8 @@ def _with_mask(table: DataFrame, fandom: Fandom, film: str) -> DataFrame:
 
 def _supported(occurrences: DataFrame, films: list[str], fandom: Fandom) -> DataFrame:
     """A mask of one word has come along with the films. Longer ones are fetched after counting."""
-    counted = occurrences.groupBy(*films).agg(
+    tile = [name for name in TILE if name in occurrences.columns]
+    counted = occurrences.groupBy(*films, *tile).agg(
         F.sum("copies").alias("paired"), F.max(F.bit_count("keen")).alias("masked")
     )
     if fandom.words > 1:
@@ -162,12 +163,15 @@ def shared_by_three(fandom: Fandom, pairs: DataFrame) -> DataFrame:
     A triple is grown from its least liked film and only along pairs that have enough fans. That
     film has the fewest such partners, so little of a user's basket is ever combined. The other two
     must be such a pair as well, which is tested ahead of the count wherever that takes no shuffle.
+    All users' triples of one first film and tile are formed in one task and counted there, so the
+    many that are too rare are never shuffled.
     """
-    steps = lookup_join(_liked_together(fandom), pairs, ["first", "second"], weight="support")
+    partnered = pairs.withColumn("partners", F.count("*").over(Window.partitionBy("first")))
+    steps = lookup_join(_liked_together(fandom), partnered, ["first", "second"], weight="support")
     steps = steps.withColumnRenamed("second", "film")
-    triples = tiled_pairs(steps, [*FILM_SET, "first"], ["film", "keen"], "size").select(
-        "copies", "first", F.col("a.film").alias("second"), F.col("b.film").alias("third"), _both_keen()
-    )
+    grown = tiled_pairs(steps, ["leader", "copies", "first"], ["film", "keen"], "partners", ["first"])
+    later = F.col("a.film").alias("second"), F.col("b.film").alias("third")
+    triples = grown.select("copies", "first", *later, _both_keen(), *TILE)
     last_two = pairs.select("first", "second").toDF("second", "third")
     if spark_would_broadcast(last_two):
         triples = triples.join(last_two, ["second", "third"], "left_semi")

@@ -9,6 +9,7 @@ from reelmill.operators.sizing import spread
 
 ROWS_PER_CHUNK = 1 << 16
 MEMBERS_PER_BLOCK = 512
+TILE = ("_low", "_high")
 
 
 def count_up(table: DataFrame, last: Column, name: str) -> DataFrame:
@@ -25,7 +26,11 @@ def count_up(table: DataFrame, last: Column, name: str) -> DataFrame:
 
 
 def tiled_pairs(
-    table: DataFrame, group: Sequence[str], member: Sequence[str], group_size: str
+    table: DataFrame,
+    group: Sequence[str],
+    member: Sequence[str],
+    group_size: str,
+    family: Sequence[str] = (),
 ) -> DataFrame:
     """The unordered pairs of each group's members, as the structs `a` and `b` beside the group.
 
@@ -35,6 +40,10 @@ def tiled_pairs(
     Large groups are cut into blocks and each pair of blocks is a tile of its own, so no task holds
     more than two blocks of a group. The output is still quadratic in the group's size: callers first
     take out the groups, or merge the members, that they can account for more cheaply.
+
+    Groups that agree in the `family` columns, which are some of the `group`, must have one `group_size`
+    and are then cut alike. The result has the columns `TILE` too, and is partitioned by family and tile,
+    so a pair can be counted over its family without a shuffle.
     """
     identity = member[0]
     blocks = F.ceil(F.col(group_size) / MEMBERS_PER_BLOCK)
@@ -47,10 +56,9 @@ def tiled_pairs(
     copies = copies.withColumns(
         {"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")}
     )
-    tile = [*group, "_low", "_high"]
     tiles = (
-        spread(copies, *tile)
-        .groupBy(*tile)
+        spread(copies, *(family or group), *TILE)
+        .groupBy(*group, *TILE)
         .agg(
             F.collect_list(F.when(F.col("_block") == F.col("_low"), F.col("_member"))).alias("_xs"),
             F.collect_list(F.when(F.col("_block") == F.col("_high"), F.col("_member"))).alias("_ys"),
@@ -64,6 +72,7 @@ def tiled_pairs(
         .where(in_order | (F.col("_low") < F.col("_high")))
         .select(
             *group,
+            *(TILE if family else ()),
             F.when(in_order, x).otherwise(y).alias("a"),
             F.when(in_order, y).otherwise(x).alias("b"),
         )
