vote_stuffing_cleanup: tally each account once and reuse the tally

Symptom: The cleanup scanned the ratings six times, and twice reread the films of accounts too small to have a lookalike.
Evidence: For 5 M ratings it read 59.5 M rows; row counts and flood counts took a scan each, and only 2.5 M of 4.8 M stored user-film pairs were of accounts with 20 rows.
Fix: One scan stores each account's row and flood counts; that table keeps small accounts out of the lookalike search and names the hot keys of the quarantine join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1296 s, shuffle 4.11 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.36 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7128 -> 4791 s, shuffle 35.54 -> 23.98 GB, spill 0.00 -> 0.00 GB, read 27.42 -> 22.59 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1234 -> 1043 s, shuffle 2.88 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.38 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -21,6 +21,7 @@ from reelmill.sources.scratch import materialize, materialized
 
 CROWDED_BUCKET = 64
 FILMS_PER_BLOCK = 16_384
+LEAST_FILMS = 20
 LEAST_HASHES_PER_BAND = 6
 SKETCH_WORDS = ("low", "high")
 
@@ -165,7 +166,7 @@ def _with_accounts(matches: DataFrame, members: DataFrame, side: str) -> DataFra
 @materialized
 def lookalike_raters(
     ratings: DataFrame,
-    least_films: int = 20,
+    least_films: int = LEAST_FILMS,
     least_similarity: float = 0.8,
     miss_rate: float = MISS_RATE,
 ) -> DataFrame:
@@ -193,7 +194,7 @@ def lookalike_raters(
 
 @materialized
 def accounts_with_lookalikes(
-    ratings: DataFrame, least_films: int = 20, least_similarity: float = 0.8
+    ratings: DataFrame, least_films: int = LEAST_FILMS, least_similarity: float = 0.8
 ) -> DataFrame:
     """Every `userId` that is in some pair of `lookalike_raters`, with none missed.
 

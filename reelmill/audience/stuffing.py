@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill import views
-from reelmill.audience.lookalikes import accounts_with_lookalikes
-from reelmill.functions.stars import rounded_mean
-from reelmill.functions.times import utc_day
+from reelmill.audience.lookalikes import LEAST_FILMS, accounts_with_lookalikes
+from reelmill.functions.stars import is_valid_rating, rounded_mean
+from reelmill.functions.times import unix_seconds, utc_day
 from reelmill.insights.reception import rating_bursts
-from reelmill.operators.joins import lookup_join
+from reelmill.operators.joins import lookup_join, selective_join
+from reelmill.operators.sizing import spark_would_broadcast
 from reelmill.reports.ratings import rating_totals
 from reelmill.sources.folders import join_path
 from reelmill.sources.json_folders import read_json_folder, write_json_folder
-from reelmill.sources.scratch import scratch_scope, store
+from reelmill.sources.scratch import materialize, scratch_scope, store
 
 SUSPECTS, QUARANTINE, CLEANED = "suspects", "quarantine", "cleaned_averages"
 CLEANED_SCHEMA = (
@@ -20,22 +20,33 @@ CLEANED_SCHEMA = (
 )
 
 
-def suspect_accounts(ratings: DataFrame) -> DataFrame:
+def _account_tallies(ratings: DataFrame) -> DataFrame:
+    """A stored table of each `userId`, its `row_count`, and how many of those are `burst_rows`."""
+    day = F.when(is_valid_rating("rating"), utc_day(unix_seconds("timestamp")))
+    rows = ratings.where(F.isnotnull("userId")).select("userId", "movieId", day.alias("day"))
+    bursts = rating_bursts(ratings).select("movieId", "day", F.lit(True).alias("in_burst"))
+    return materialize(
+        lookup_join(rows, bursts, ["movieId", "day"], "left")
+        .groupBy("userId")
+        .agg(F.count("*").alias("row_count"), F.count("in_burst").alias("burst_rows"))
+    )
+
+
+def suspect_accounts(ratings: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Each suspect `userId`, its `row_count`, and whether it `has_lookalike` or `only_floods`.
 
-    An account only floods if every one of its rows is part of one of the `rating_bursts`.
+    An account only floods if every one of its rows is part of one of the `rating_bursts`. One with
+    fewer rows than a lookalike needs films is left out of the search for those. A caller that has
+    the accounts' `tallies` already can pass them.
     """
-    votes = views.timed(views.scored(views.attributed(ratings)))
-    votes = votes.select("userId", "movieId", utc_day("seconds").alias("day"))
-    in_bursts = lookup_join(votes, rating_bursts(ratings), ["movieId", "day"])
-    flooding = in_bursts.groupBy("userId").agg(F.count("*").alias("burst_rows"))
-    copying = accounts_with_lookalikes(ratings).withColumn("has_lookalike", F.lit(True))
+    if tallies is None:
+        tallies = _account_tallies(ratings)
+    active = tallies.where(F.col("row_count") >= LEAST_FILMS).select("userId", "row_count")
+    rated = ratings.select("userId", "movieId")
+    by_active = lookup_join(rated, active, "userId", weight="row_count", hashed=True)
+    copying = accounts_with_lookalikes(by_active).withColumn("has_lookalike", F.lit(True))
     return (
-        ratings.where(F.isnotnull("userId"))
-        .groupBy("userId")
-        .agg(F.count("*").alias("row_count"))
-        .join(flooding, "userId", "left")
-        .join(copying, "userId", "left")
+        tallies.join(copying, "userId", "left")
         .select(
             "userId",
             "row_count",
@@ -46,6 +57,17 @@ def suspect_accounts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _rows_of(suspects: DataFrame, ratings: DataFrame, tallies: DataFrame) -> DataFrame:
+    """If the join takes a shuffle, the tallies name the accounts to salt, which saves counting again."""
+    names = suspects.select("userId")
+    if spark_would_broadcast(names):
+        return lookup_join(ratings, names, "userId").select(ratings.columns)
+    accounts = tallies.select("userId", F.col("row_count").alias("_rows"))
+    marked = accounts.join(names.withColumn("_suspect", F.lit(True)), "userId", "left")
+    rows = selective_join(ratings, marked, "userId", F.isnotnull("_suspect"), weight="_rows")
+    return rows.select(ratings.columns)
+
+
 def _cleaned_averages(ratings: DataFrame, removed: DataFrame) -> DataFrame:
     """What remains is the totals of all rows less those of the removed ones, so it needs no join."""
     is_removed = F.col("is_removed")
@@ -74,8 +96,8 @@ def clean_ratings(ratings: DataFrame, output_path: str) -> DataFrame:
     """
     spark = ratings.sparkSession
     with scratch_scope(spark):
-        suspects = store(suspect_accounts(ratings), join_path(output_path, SUSPECTS))
-        rows = lookup_join(ratings, suspects.select("userId"), "userId").select(ratings.columns)
-        removed = store(rows, join_path(output_path, QUARANTINE))
+        tallies = _account_tallies(ratings)
+        suspects = store(suspect_accounts(ratings, tallies), join_path(output_path, SUSPECTS))
+        removed = store(_rows_of(suspects, ratings, tallies), join_path(output_path, QUARANTINE))
         write_json_folder(_cleaned_averages(ratings, removed), output_path, CLEANED)
     return read_json_folder(spark, output_path, CLEANED, CLEANED_SCHEMA)

@@ -1,4 +1,7 @@
-from reelmill.audience import lookalikes
+import pytest
+
+from reelmill.audience import lookalikes, stuffing
+from tests.building import ratings_of
 from tests.comparing import assert_rows
 from tests.shuffling import drawn_ratings
 
@@ -17,3 +20,47 @@ def test_strangers_who_share_a_rare_film_are_not_compared_in_full(spark, monkeyp
     ratings = strangers.union(spark.createDataFrame(near, strangers.schema.simpleString()))
     assert_rows(lookalikes.accounts_with_lookalikes(ratings), [("a",), ("b",)])
     assert sum(proposed) < 10
+
+
+@pytest.mark.parametrize("broadcast_bytes, most_passes", [("10m", 5), ("-1", 6)])
+def test_odd_rows_are_cleaned_in_few_passes(spark, setting, tmp_path, broadcast_bytes, most_passes):
+    # Made up for the test: a flood of one film, two copies, and accounts that are nearly one of those.
+    def vote(user):
+        return user, "hit", "1", "86400"
+
+    removed = [vote("flooder")] * 25 + [(user, str(n), None, None) for user in "ab" for n in range(20)]
+    removed += [("a", None, "3", "junk")]
+    excuses = [
+        ("no film", None, "1", "86400"),
+        ("no stars", "hit", "9", "86400"),
+        ("no time", "hit", "1", None),
+    ]
+    kept = [vote(None), *excuses, *(vote(row[0]) for row in excuses)]
+    kept += [(user, str(n % 19), "4", None) for user in ("few", "few too") for n in range(1100)]
+    table, rows_read = ratings_of(spark, removed + kept), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        stuffing.clean_ratings(table.mapInArrow(counted, table.schema), str(tmp_path))
+    suspects = [("flooder", 25, False, True), ("a", 21, True, False), ("b", 20, True, False)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/suspects"), suspects)
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), removed)
+    assert rows_read.value <= most_passes * len(removed + kept)
+
+
+def test_small_accounts_are_left_out_of_the_search_for_lookalikes(spark, monkeypatch):
+    searched, merge_copies = set(), lookalikes.merge_copies
+
+    def watched(user_films, least_films):
+        searched.update(row.userId for row in user_films.collect())
+        return merge_copies(user_films, least_films)
+
+    monkeypatch.setattr(lookalikes, "merge_copies", watched)
+    sizes = {"a": 20, "b": 20, "small": 19}
+    ratings = ratings_of(spark, [(user, str(n)) for user in sizes for n in range(sizes[user])])
+    assert_rows(stuffing.suspect_accounts(ratings), [(user, 20, True, False) for user in "ab"])
+    assert searched == {"a", "b"}
