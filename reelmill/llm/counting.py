op4_lm_scoring: join n-grams where they were counted

Symptom: Scoring a corpus against its own counts shuffled 9.51 times its size.
Evidence: On 0.51 GB of text, the same 1950 MB of n-grams were derived and shuffled twice, to build the count tables and again to look them up.
Fix: Each table's n-grams stay on their executors' disks, at most eight shards to a task, until the stored table has been joined to them, and are then freed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 892 -> 789 s, shuffle 5.20 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 8.71 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5315 -> 5034 s, shuffle 52.31 -> 32.01 GB, spill 0.00 -> 0.00 GB, read 72.19 -> 86.90 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 118 -> 210 MB; with hot keys, at 0.6 GB of input CPU 388 -> 426 s, shuffle 1.47 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,11 +13,14 @@ blocks. So the arrays stay long, and no task hears of a common key from every bl
 import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -37,6 +40,7 @@ from reelmill.sources.scratch import materialize, releasing_shuffles
 TEXT_BYTES_PER_SHARD = 8 << 20
 TABLE_ROWS_PER_SHARD = 1 << 19
 BLOCKS_PER_TEAM = 4096
+GROUPS_PER_TASK = 8
 ROWS_PER_BLOCK = 1 << 18
 LARGE_COUNT = 255
 
@@ -145,11 +149,30 @@ def _hand_on(at_desk: pa.Table) -> pa.Table:
     return _answers(asked, totals[distinct_and_places(_keys(asked))[1]])
 
 
-def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Groups are dealt round like cards. A hash would give some tasks twice the share of others."""
-    tasks = max(1, min(groups, shuffle_partitions(rows)))
+def _partitioned(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Groups are dealt round like cards, to enough tasks that each gets only a few.
+
+    A hash would give some tasks twice the share of others.
+    """
+    tasks = max(1, min(groups, shuffle_partitions(rows)), math.ceil(groups / GROUPS_PER_TASK))
     numbered = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
-    return numbered.repartitionById(tasks, "task").groupBy("task", number)
+    return numbered.repartitionById(tasks, "task")
+
+
+def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    return _partitioned(rows, number, groups).groupBy("task", number)
+
+
+@dataclass(frozen=True)
+class Requests:
+    """A tally's keys, partitioned among so many `shards`. `hand_on` takes answers back to the blocks."""
+
+    rows: DataFrame
+    shards: int
+    hand_on: Callable[[DataFrame], DataFrame]
+
+    def by_shard(self) -> GroupedData:
+        return self.rows.groupBy("task", "shard")
 
 
 class Blocks:
@@ -200,12 +223,11 @@ class Blocks:
 
         return self.table.mapInArrow(apply, schema)
 
-    def _asked(self, tally: Tally, shards: int) -> tuple[GroupedData, Callable[[DataFrame], DataFrame]]:
-        """The requests by shard, and what takes the shards' answers back to the blocks."""
+    def _asked(self, tally: Tally, shards: int) -> Requests:
         team_shards = shards if self.teams == 1 else math.ceil(self.shards / self.teams)
         asked = self.each(lambda n, rows: _requests(n, *tally(rows), team_shards), REQUESTS_SCHEMA)
         if self.teams == 1:
-            return _dealt(asked, "shard", shards), materialize
+            return Requests(_partitioned(asked, "shard", shards), shards, materialize)
         desk = F.pmod(F.xxhash64("block"), self.teams) * team_shards + F.col("shard")
         asked, desks = materialize(asked.withColumn("desk", desk)), self.teams * team_shards
 
@@ -218,28 +240,47 @@ class Blocks:
             return materialize(_dealt(both, "desk", desks).applyInArrow(_hand_on, COUNTS_SCHEMA))
 
         merged = _dealt(asked, "desk", desks).applyInArrow(ask_again, REQUESTS_SCHEMA)
-        return _dealt(merged, "shard", shards), hand_on
-
-    def count_table(self, tally: Tally, least_count: int = 1) -> DataFrame:
+        return Requests(_partitioned(merged, "shard", shards), shards, hand_on)
+
+    @contextmanager
+    def asking_once(self, tally: Tally) -> Iterator[Requests]:
+        """Requests that stay on their shards' disks, for `count_table` and `joined_to` to share."""
+        asked = self._asked(tally, self.shards)
+        asked.rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield asked
+        finally:
+            asked.rows.unpersist(blocking=True)
+
+    def count_table(
+        self, tally: Tally, least_count: int = 1, asked: Requests | None = None
+    ) -> DataFrame:
         """Each `key` and its `count` in all blocks. `tally` gives a block's sorted keys and counts."""
 
-        def add_up(asked: pa.Table) -> pa.Table:
-            return _sums(asked).filter(pc.field("count") >= least_count)
+        def add_up(at_shard: pa.Table) -> pa.Table:
+            return _sums(at_shard).filter(pc.field("count") >= least_count)
 
-        return self._asked(tally, self.shards)[0].applyInArrow(add_up, "key bigint, count bigint")
+        asked = asked or self._asked(tally, self.shards)
+        return asked.by_shard().applyInArrow(add_up, "key bigint, count bigint")
 
-    def joined_to(self, tally: Tally, count_table: DataFrame) -> DataFrame:
-        """Stored answers: the count that a stored table has for each key of each block, or else 0."""
+    def joined_to(
+        self, tally: Tally, count_table: DataFrame, asked: Requests | None = None
+    ) -> DataFrame:
+        """Stored answers: the count that a stored table has for each key of each block, or else 0.
+
+        Keys that were `asked` already stay where they are, unless the table needs more shards.
+        """
         shards = max(self.shards, math.ceil(count_table.count() / TABLE_ROWS_PER_SHARD))
         shard = F.shiftright(F.shiftrightunsigned("key", 32) * shards, 32).cast("int")
-        asked, hand_on = self._asked(tally, shards)
-        partitions = asked.cogroup(_dealt(count_table.withColumn("shard", shard), "shard", shards))
-        return hand_on(partitions.applyInArrow(_join, COUNTS_SCHEMA))
+        if not asked or asked.shards != shards:
+            asked = self._asked(tally, shards)
+        counts = _dealt(count_table.withColumn("shard", shard), "shard", shards)
+        return asked.hand_on(asked.by_shard().cogroup(counts).applyInArrow(_join, COUNTS_SCHEMA))
 
     def joined_to_own_counts(self, tally: Tally) -> DataFrame:
         """The same for the blocks' own `count_table`, which is summed and joined in one shuffle."""
-        asked, hand_on = self._asked(tally, self.shards)
-        return hand_on(asked.applyInArrow(_sum_and_join, COUNTS_SCHEMA))
+        asked = self._asked(tally, self.shards)
+        return asked.hand_on(asked.by_shard().applyInArrow(_sum_and_join, COUNTS_SCHEMA))
 
     def with_answers(
         self, answered: Sequence[DataFrame], compute: Callable[..., pa.Table], schema: str

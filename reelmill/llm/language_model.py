@@ -93,17 +93,30 @@ def _tally(rows: pa.RecordBatch, order: int, part: int, parts: int) -> tuple[np.
     return np.unique(keys[_in_part(keys, part, parts)], return_counts=True)
 
 
-def _count(blocks: Blocks, path: str, order: int, least_count: int, parts: int) -> BackoffModel:
+def _count(
+    blocks: Blocks, path: str, order: int, least_count: int, parts: int, join_back: bool = False
+) -> tuple[BackoffModel, list[DataFrame]]:
+    """Store the blocks' model. With `join_back`, also give their answers from each of its tables.
+
+    A table is then joined as soon as it is stored, while its n-grams still lie where they were counted.
+    The longest n-grams take the most disk, so they go first, when little else is stored.
+    """
     if min(order, least_count, parts) < 1:
         raise ValueError("order, least_count and parts must be at least 1")
     sizes = blocks.each(lambda _, rows: pa.record_batch({"words": _lengths(rows)}), "words bigint")
     model = BackoffModel(path, order, sizes.agg(F.sum("words")).first()[0] or 0, least_count, parts)
-    for size, part, of_parts in model.tables():
-        with scratch_scope(sizes.sparkSession):
-            tally = partial(_tally, order=size, part=part, parts=of_parts)
-            blocks.count_table(tally, least_count).write.parquet(model.folder(size, part))
-    write_text(sizes.sparkSession, join_path(path, SUMMARY_FILE), json.dumps(asdict(model)))
-    return model
+    spark, joined = sizes.sparkSession, []
+    for size, part, of_parts in reversed(model.tables()):
+        tally, folder = partial(_tally, order=size, part=part, parts=of_parts), model.folder(size, part)
+        if join_back:
+            with blocks.asking_once(tally) as asked:
+                blocks.count_table(tally, least_count, asked).write.parquet(folder)
+                joined.insert(0, blocks.joined_to(tally, model.counts(spark, size, part), asked))
+        else:
+            with scratch_scope(spark):
+                blocks.count_table(tally, least_count).write.parquet(folder)
+    write_text(spark, join_path(path, SUMMARY_FILE), json.dumps(asdict(model)))
+    return model, joined
 
 
 def count_ngrams(
@@ -123,7 +136,8 @@ def count_ngrams(
     that knows no word, and a folder that already holds a model is refused.
     """
     with scratch_scope(corpus.sparkSession), releasing_shuffles(corpus.sparkSession):
-        return _count(_blocks(corpus, F.lit(0), text_col, block_bytes), path, order, least_count, parts)
+        blocks = _blocks(corpus, F.lit(0), text_col, block_bytes)
+        return _count(blocks, path, order, least_count, parts)[0]
 
 
 def _score_block(
@@ -157,12 +171,19 @@ def _score_block(
     )
 
 
-def _scores(ids: DataFrame, blocks: Blocks, model: BackoffModel, backoff: float, own: int) -> DataFrame:
-    """`own` is 1 if the texts were counted themselves, and otherwise 0."""
+def _scores(
+    ids: DataFrame,
+    blocks: Blocks,
+    model: BackoffModel,
+    backoff: float,
+    own: int,
+    joined: list[DataFrame] | None = None,
+) -> DataFrame:
+    """`own` is 1 if the texts were counted themselves, and otherwise 0. They may be `joined` already."""
     if not 0 < backoff <= 1:
         raise ValueError("backoff must be above 0 and at most 1")
     ((id_col, id_type),) = ids.dtypes
-    joined = [
+    joined = joined or [
         blocks.joined_to(
             partial(_tally, order=order, part=part, parts=parts),
             model.counts(ids.sparkSession, order, part),
@@ -226,5 +247,5 @@ def backoff_scores(
     with releasing_shuffles(docs.sparkSession):
         blocks = _blocks(docs, F.col(id_col), text_col, block_bytes)
         # An n-gram that occurs once has no other occurrence, so leaving it out changes no score.
-        model = _count(blocks, path, order, least_count=2, parts=parts)
-        return _scores(docs.select(id_col), blocks, model, backoff, own=1)
+        model, joined = _count(blocks, path, order, least_count=2, parts=parts, join_back=True)
+        return _scores(docs.select(id_col), blocks, model, backoff, own=1, joined=joined)

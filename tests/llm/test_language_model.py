@@ -11,6 +11,7 @@ from reelmill.llm.language_model import BackoffModel, backoff_scores, count_ngra
 from reelmill.sources.tables import table
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, with_clashing_columns
+from tests.shuffling import shuffles_of
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -59,6 +60,27 @@ def test_odd_rows_over_many_blocks_and_shards(spark, monkeypatch, order, against
     assert_rows(scores, brute_force(rows, corpus, order))
 
 
+def test_ngrams_are_joined_where_they_were_counted(spark, monkeypatch):
+    monkeypatch.setattr(counting, "TEXT_BYTES_PER_SHARD", 1000)
+    monkeypatch.setattr(counting, "GROUPS_PER_TASK", 1, raising=False)
+    texts = [None, "", *(prose(seed, 80, "a b c") for seed in range(40))]
+    rows = [*enumerate(texts), (None, texts[5]), (5, texts[5]), (5, "other")]
+    cached, scores = spark.sparkContext._jsc.getPersistentRDDs, []
+    cached_before = set(cached())
+    shuffles = shuffles_of(lambda: scores.append(backoff_scores(docs_of(spark, rows), block_bytes=2000)))
+    assert_rows(scores[0], brute_force(rows, None, 3))
+    assert not any("keys" in shuffle.columns for shuffle in shuffles)
+    count_tables = [shuffle for shuffle in shuffles if "key" in shuffle.columns]
+    assert len(count_tables) == 5 and all(shuffle.partitions > 4 for shuffle in count_tables)
+    assert set(cached()) <= cached_before
+
+
+def test_own_count_tables_that_need_more_shards_than_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(counting, "TABLE_ROWS_PER_SHARD", 2)
+    rows = [(n, prose(n, 60, "a b c")) for n in range(5)]
+    assert_rows(backoff_scores(docs_of(spark, rows), order=2), brute_force(rows, None, 2))
+
+
 def test_a_stored_model_scores_other_texts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(counting, "TABLE_ROWS_PER_SHARD", 20)
     texts = [(n, prose(n, 60, "a b c")) for n in range(50)]
