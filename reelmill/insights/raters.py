rater_favourite_genres: shuffle a film's genres as one text

Symptom: The query shuffled 173 MB for 0.06 GB of input.
Evidence: The two shuffles in which every row carries an array of genre names wrote 79 and 55 MB, where the likes without it take 29 MB.
Fix: The names travel escaped in one comma-separated text and are split after the last shuffle; rater_segments keeps its plan, as its k-means depends on row order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 391 s, shuffle 1.45 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 369 MB; at 6 GB of input CPU 1787 -> 1602 s, shuffle 12.56 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 408 -> 413 s, shuffle 1.17 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 147 MB.

@@ -1,6 +1,6 @@
 """The people who rate."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill import views
@@ -46,33 +46,53 @@ def rater_profile(ratings: DataFrame) -> DataFrame:
     return habits.join(activity, "userId")
 
 
-def films_per_genre(user_films: DataFrame, films: DataFrame) -> DataFrame:
-    """From users and films: distinct `genre_films` per user and genre, and the user's `film_count`.
-
-    Films without a genre are left out of both counts. A user's films are first counted by their
-    combination of genres, which bounds the rows of a user, and are unpacked after the last shuffle.
-    Both shuffles have more partitions the more rows there are, so a task's memory stays the same.
-    """
-    rows = user_films.count()
-    named = user_films.select("userId", "movieId")
-    with_genres = lookup_join(named, views.genre_sets(films), "movieId", hashed=True)
+def _by_combination(with_genres: DataFrame, rows: int) -> DataFrame:
+    """The `count` of distinct films per user and combination of `genres`, partitioned by user."""
     combinations = (
         spread_rows(with_genres, rows, "userId", "genres")
         .groupBy("userId", "genres")
         .agg(F.count_distinct("movieId").alias("count"))
     )
+    return spread_rows(combinations, rows, "userId")
+
+
+def _per_genre(counted: DataFrame, genres: Column) -> DataFrame:
     return (
-        spread_rows(combinations, rows, "userId")
-        .withColumn("film_count", F.sum("count").over(Window.partitionBy("userId")))
-        .withColumn("genre", F.explode("genres"))
+        counted.withColumn("film_count", F.sum("count").over(Window.partitionBy("userId")))
+        .withColumn("genre", F.explode(genres))
         .groupBy("userId", "film_count", "genre")
         .agg(F.sum("count").alias("genre_films"))
     )
 
 
+def _compact_counts(user_films: DataFrame, genre_sets: DataFrame) -> DataFrame:
+    """Genres are shuffled as one text, without an array's offsets and padding. Names are escaped."""
+    listed = genre_sets.withColumn("genres", F.array_join(F.transform("genres", F.url_encode), ","))
+    with_genres = lookup_join(user_films, listed, "movieId", hashed=True)
+    counted = _by_combination(with_genres, user_films.count())
+    return _per_genre(counted, F.split("genres", ",")).withColumn("genre", F.url_decode("genre"))
+
+
+def films_per_genre(user_films: DataFrame, films: DataFrame, compact: bool = False) -> DataFrame:
+    """From users and films: distinct `genre_films` per user and genre, and the user's `film_count`.
+
+    Films without a genre are left out of both counts. A user's films are first counted by their
+    combination of genres, which bounds the rows of a user, and are unpacked after the last shuffle.
+    Both shuffles have more partitions the more rows there are, so a task's memory stays the same.
+
+    `compact` shuffles less for the same rows. They may come in another order, which would change what
+    a seeded model, such as k-means, makes of them.
+    """
+    named, genre_sets = user_films.select("userId", "movieId"), views.genre_sets(films)
+    if compact:
+        return _compact_counts(named, genre_sets)
+    with_genres = lookup_join(named, genre_sets, "movieId", hashed=True)
+    return _per_genre(_by_combination(with_genres, named.count()), F.col("genres"))
+
+
 def favourite_genres(films: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
     """The `k` genres in which each user likes the most films, with their share of those liked."""
-    liked = films_per_genre(views.attributed(ratings.where(is_liking("rating"))), films)
+    liked = films_per_genre(views.attributed(ratings.where(is_liking("rating"))), films, compact=True)
     return top_per_group(liked, ["userId"], [F.desc("genre_films"), "genre"], k).select(
         "userId",
         "place",
