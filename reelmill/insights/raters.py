rater_favourite_genres: send likes to their users in one shuffle

Symptom: All likes were shuffled by user and genre combination and then again by user, which only a very heavy user needs.
Evidence: For 5 M ratings the first of the two merely cut 2.2 M rows to 1.8 M, and the second wrote 35 of the query's 127 MB.
Fix: The pass that counts the likes also finds the heaviest user; unless that one would crowd a task, likes go straight to their users, over the tasks of both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 391 s, shuffle 1.45 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 369 MB; at 6 GB of input CPU 1787 -> 1602 s, shuffle 12.56 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 408 -> 413 s, shuffle 1.17 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 147 MB.

@@ -8,9 +8,11 @@ from reelmill.functions.stars import is_liking, recency
 from reelmill.functions.times import SECONDS_PER_DAY, month_number, unix_seconds, utc_day, utc_month
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import top_per_group
-from reelmill.operators.sizing import spread_rows
+from reelmill.operators.sizing import ROWS_PER_TASK, spread_rows
 from reelmill.sources.scratch import materialize
 
+HEAVY_USER_ROWS = ROWS_PER_TASK // 8
+
 
 def rater_profile(ratings: DataFrame) -> DataFrame:
     """Per user: how much they rate, over what time, and how generously.
@@ -56,6 +58,14 @@ def _by_combination(with_genres: DataFrame, rows: int) -> DataFrame:
     return spread_rows(combinations, rows, "userId")
 
 
+def _by_film(with_genres: DataFrame, rows: int) -> DataFrame:
+    """The rows partitioned by user, with a `count` of 1, or of 0 where they repeat a user's film."""
+    previous = F.lag("movieId").over(Window.partitionBy("userId").orderBy("movieId"))
+    count = F.when(F.col("movieId") == previous, 0).otherwise(1)
+    by_user = spread_rows(with_genres, rows, "userId", steps=2)
+    return by_user.select("userId", "genres", count.alias("count"))
+
+
 def _per_genre(counted: DataFrame, genres: Column) -> DataFrame:
     return (
         counted.withColumn("film_count", F.sum("count").over(Window.partitionBy("userId")))
@@ -66,10 +76,16 @@ def _per_genre(counted: DataFrame, genres: Column) -> DataFrame:
 
 
 def _compact_counts(user_films: DataFrame, genre_sets: DataFrame) -> DataFrame:
-    """Genres are shuffled as one text, without an array's offsets and padding. Names are escaped."""
+    """Genres are shuffled as one text, without an array's offsets and padding. Names are escaped.
+
+    Counting by combination takes a shuffle of its own, which pays only if a user would crowd a task.
+    """
+    sizes = user_films.groupBy("userId").count()
+    rows, most_rows = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    count_films = _by_combination if most_rows > HEAVY_USER_ROWS else _by_film
     listed = genre_sets.withColumn("genres", F.array_join(F.transform("genres", F.url_encode), ","))
     with_genres = lookup_join(user_films, listed, "movieId", hashed=True)
-    counted = _by_combination(with_genres, user_films.count())
+    counted = count_films(with_genres, rows)
     return _per_genre(counted, F.split("genres", ",")).withColumn("genre", F.url_decode("genre"))
 
 

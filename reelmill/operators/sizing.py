@@ -20,11 +20,15 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(shuffle_partitions(table), *keys)
 
 
-def spread_rows(table: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """Partition a table of up to so many `rows` finely enough that no task gets too many of them."""
+def spread_rows(table: DataFrame, rows: int, *keys: str, steps: int = 1) -> DataFrame:
+    """Partition a table of up to so many `rows` finely enough that no task gets too many of them.
+
+    A stage that holds its rows for several `steps` at once gets the tasks of them all.
+    """
     if rows <= ROWS_PER_TASK:
         return table.repartition(*keys)
-    return table.repartition(max(shuffle_partitions(table), math.ceil(rows / ROWS_PER_TASK)), *keys)
+    tasks = max(shuffle_partitions(table), math.ceil(rows / ROWS_PER_TASK))
+    return table.repartition(steps * tasks, *keys)
 
 
 def broadcast_threshold(table: DataFrame) -> int:

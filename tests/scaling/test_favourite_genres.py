@@ -1,6 +1,9 @@
 import json
 
+import pytest
+
 from reelmill.insights import raters
+from reelmill.operators import sizing
 from reelmill.sources.scratch import materialize
 from tests.building import films_of, listing, ratings_of
 from tests.comparing import assert_rows
@@ -19,7 +22,21 @@ def test_likes_carry_their_genres_in_few_bytes(spark, without_broadcasts):
     assert max(shuffle.size / shuffle.rows for shuffle in shuffles) <= 64
 
 
-def test_odd_names_and_rows(spark, without_broadcasts):
+def test_likes_reach_their_users_in_one_shuffle_of_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    (shuffle,) = shuffles_to_users(spark, drawn_ratings(spark, users=100, films=200, each=10))
+    assert shuffle.rows / shuffle.partitions <= 100
+
+
+def test_a_heavy_user_arrives_as_one_row_per_combination_of_genres(spark, monkeypatch):
+    monkeypatch.setattr(raters, "HEAVY_USER_ROWS", 500, raising=False)
+    shuffles = shuffles_to_users(spark, drawn_ratings(spark, users=1, films=200, each=1000))
+    assert [shuffle.rows for shuffle in shuffles] == [3 * 5, 1000]
+
+
+@pytest.mark.parametrize("heavy_rows", [1, 100])
+def test_odd_names_and_rows(spark, without_broadcasts, monkeypatch, heavy_rows):
+    monkeypatch.setattr(raters, "HEAVY_USER_ROWS", heavy_rows, raising=False)
     # Made up for the test: names that hold the separator, look escaped, or sort otherwise when escaped.
     names = ["", " ", ",", "a,b", "a b", "a+b", "%2C", "100%", "\0", "Z", "é", "\U0001f3ac"]
     cell = json.dumps([{"name": name} for name in [*names, None]])
