vote_stuffing_cleanup: find each bucket's first set while counting it

Symptom: The lookalike search grouped its buckets and joined the result back twice, for their sizes and then for their first sets.
Evidence: For 5 M ratings the second pass read 0.5 M bucket rows twice and shuffled 26 MB.
Fix: The aggregation that counts a bucket also takes its first set, so one join brings both to its rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1296 s, shuffle 4.11 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.36 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7128 -> 4791 s, shuffle 35.54 -> 23.98 GB, spill 0.00 -> 0.00 GB, read 27.42 -> 22.59 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1234 -> 1043 s, shuffle 2.88 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.38 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -59,10 +59,10 @@ def _band_buckets(set_films: DataFrame, count: int, width: int) -> DataFrame:
     )
 
 
-def _in_company(buckets: DataFrame) -> DataFrame:
-    """The rows that aren't alone in their bucket, with its `count`, as a stored table."""
+def _in_company(buckets: DataFrame, *facts: Column) -> DataFrame:
+    """The rows that aren't alone in their bucket, with its `count` and `facts`, as a stored table."""
     buckets = materialize(buckets)
-    shared = buckets.groupBy("bucket").count().where("count > 1")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("count"), *facts).where("count > 1")
     return materialize(lookup_join(buckets, shared, "bucket", weight="count"))
 
 
@@ -205,8 +205,8 @@ def accounts_with_lookalikes(
     """
     sets = merge_copies(materialize(views.rated_pairs(ratings)), least_films)
     rare = _rare_films(sets.films, least_similarity)
-    buckets = _in_company(rare.withColumnRenamed("movieId", "bucket"))
     card = F.struct(*FILM_SET, "sketch")
+    buckets = _in_company(rare.withColumnRenamed("movieId", "bucket"), F.min(card).alias("first"))
     one, other = card.alias("a"), card.alias("b")
 
     def proven(pairs: DataFrame) -> DataFrame:
@@ -214,8 +214,7 @@ def accounts_with_lookalikes(
         matches = _verified(hopeful, sets.films, least_similarity)
         return matches.select(F.explode(F.array("a.leader", "b.leader")).alias("leader"))
 
-    firsts = buckets.groupBy("bucket", "count").agg(F.min(card).alias("a"))
-    by_first = proven(lookup_join(buckets.select("bucket", other), firsts, "bucket", weight="count"))
+    by_first = proven(buckets.select(F.col("first").alias("a"), other))
     known = materialize(by_first.union(sets.leaders().where("copies > 1").select("leader")).distinct())
     unproven = buckets.join(known, "leader", "left_anti").select("bucket", "count", one)
     members = buckets.select("bucket", "count", "leader", other)

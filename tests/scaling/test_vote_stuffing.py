@@ -3,7 +3,7 @@ import pytest
 from reelmill.audience import lookalikes, stuffing
 from tests.building import ratings_of
 from tests.comparing import assert_rows
-from tests.shuffling import drawn_ratings
+from tests.shuffling import drawn_ratings, shuffles_of
 
 
 def test_strangers_who_share_a_rare_film_are_not_compared_in_full(spark, monkeypatch):
@@ -64,3 +64,13 @@ def test_small_accounts_are_left_out_of_the_search_for_lookalikes(spark, monkeyp
     ratings = ratings_of(spark, [(user, str(n)) for user in sizes for n in range(sizes[user])])
     assert_rows(stuffing.suspect_accounts(ratings), [(user, 20, True, False) for user in "ab"])
     assert searched == {"a", "b"}
+
+
+def test_a_bucket_finds_its_first_set_while_it_is_counted(spark):
+    # Made up for the test: a ring of accounts that each lack another of thirty films, and odd rows.
+    ring = [(str(user), str(film)) for user in range(10) for film in range(30) if film != user]
+    ratings, found = ratings_of(spark, [*ring, *ring[:40], (None, "1"), ("1", None)]), []
+    shuffles = shuffles_of(lambda: found.append(lookalikes.accounts_with_lookalikes(ratings)))
+    assert_rows(found[0], [(str(user),) for user in range(10)])
+    per_bucket = [one for one in shuffles if {"bucket"} < one.columns <= {"bucket", "count", "min"}]
+    assert len(per_bucket) == 1
